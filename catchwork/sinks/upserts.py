@@ -1,0 +1,81 @@
+"""A keyed Parquet table that takes numbered batches of changes, each exactly once."""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from catchwork.operators.keyed import keep_last
+from catchwork.sinks.tables import OutputFolder
+from catchwork.storage import list_folder, literal
+
+BATCHES_PER_SNAPSHOT = 16
+
+_BATCH, _REMOVED = "_batch", "_removed"
+_PART_NAME = re.compile(r"(\d{12})-(changes|snapshot)")
+
+
+@dataclass(frozen=True)
+class UpsertTable:
+    """A batch writes only the rows it changes, into a folder of its own; readers take each key's latest.
+
+    A folder counts once it is finished, so a stop leaves the table as it was before the batch. Every
+    so often a batch writes the whole table instead, which keeps reads short. Folders before the last
+    such snapshot are no longer read and can be left to the storage's retention rules.
+    """
+
+    folder: OutputFolder
+    key: Sequence[str]
+    columns: str
+
+    def _parts(self) -> list[str]:
+        """The finished folders from the newest back to the last snapshot."""
+        parts = []
+        for entry in reversed(list_folder(self.folder.spark, self.folder.root)):
+            if _PART_NAME.fullmatch(entry.name) and self.folder.has(entry.name):
+                parts.append(entry.name)
+                if entry.name.endswith("snapshot"):
+                    break
+        return parts
+
+    def _versions(self, parts: Sequence[str]) -> DataFrame:
+        schema = f"{self.columns}, {_BATCH} bigint, {_REMOVED} boolean"
+        if not parts:
+            return self.folder.spark.createDataFrame([], schema).limit(0)
+        return self.folder.spark.read.schema(schema).parquet(*(literal(self.folder.path(part)) for part in parts))
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        return keep_last(versions, self.key, [_BATCH]).where(~F.col(_REMOVED)).select(versions.columns)
+
+    def next_batch(self) -> int:
+        """The number after that of the last finished batch."""
+        parts = self._parts()
+        return int(_PART_NAME.fullmatch(parts[0]).group(1)) + 1 if parts else 0
+
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those that agree with a row of `matching`, which holds key columns."""
+        parts = self._parts()
+        versions = self._versions(parts)
+        if matching is not None:
+            versions = versions.join(matching, matching.columns, "semi").select(versions.columns)
+        current = self._latest(versions) if len(parts) > 1 else versions.where(~F.col(_REMOVED))
+        return current.drop(_BATCH, _REMOVED)
+
+    def apply(self, batch: int, changed: DataFrame, removed: DataFrame | None = None) -> None:
+        """Store `changed` rows and drop the other keys in `removed`, unless this batch is in already."""
+        if batch < self.next_batch():
+            return
+        changes = changed.select(*StructType.fromDDL(self.columns).names, F.lit(False).alias(_REMOVED))
+        if removed is not None:
+            changes = changes.unionByName(removed.select(*self.key, F.lit(True).alias(_REMOVED)), allowMissingColumns=True)
+        changes = changes.withColumn(_BATCH, F.lit(batch).cast("bigint"))
+        parts = self._parts()
+        if len(parts) < BATCHES_PER_SNAPSHOT:
+            self.folder.write(f"{batch:012d}-changes", changes)
+        else:
+            self.folder.write(f"{batch:012d}-snapshot", self._latest(changes.unionByName(self._versions(parts))))
