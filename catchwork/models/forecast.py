@@ -1,9 +1,9 @@
 """Each facility's final need for nets, forecast while registration is still running.
 
-This is the insurer's problem of claims that are not yet reported. Older catchments show what share
-of its final need a catchment has reported so many days after its first upload (a chain ladder).
-The rest is expected partly from its own pace and partly from the usual catchment (Benktander's
-method). Catchments of the tree that are still silent count as far as new ones are still starting.
+Registrations come in spells: a worker goes through a catchment and then moves on. What is still to
+come is therefore the rest of the running spells, first spells in catchments of the tree that are
+still silent, and further spells in the others. The last week shows how often each of these happens
+and how much it brings, and the fall of weekly starts since their peak shows for how much longer.
 """
 
 from __future__ import annotations
@@ -11,76 +11,84 @@ from __future__ import annotations
 from datetime import datetime
 from statistics import NormalDist
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from catchwork.functions.clock import DAY, period_number
+from catchwork.functions.clock import DAY
 from catchwork.functions.names import facility_of
-from catchwork.functions.nets import NETS_PER_BALE, nets_for, whole_times
+from catchwork.functions.nets import NETS_PER_BALE, nets_for, total, whole_times
 from catchwork.plans.hierarchy.units import CATCHMENT_LEVEL, find_units
 from catchwork.storage import materialize
 
-# A catchment counts as finished this many days after its first upload.
-HORIZON_DAYS = 180
-TREND_DAYS = 7
-# A few towns dwarf all other catchments, so the usual size is taken with the top hundredth levelled.
-USUAL_SIZE_PERCENTILE = 0.99
-
-
-def _maturity_by_age(daily: DataFrame) -> list[float]:
-    """The share of its final nets that a catchment has reported, by days since its first upload."""
-    age, days_open = (F.least(column, F.lit(HORIZON_DAYS)) for column in ("age", "days_open"))
-    growth = daily.select(age.alias("age"), (F.col("nets") / F.col("so_far")).alias("growth"), F.lit(0).alias("aged"))
-    exposure = daily.where(F.col("age") == 0).select(days_open, F.lit(0.0), F.lit(1))
-    by_age = {row[0]: row[1:] for row in growth.union(exposure).groupBy("age").sum("growth", "aged").collect()}
-
-    maturity, at_least_as_old = [1.0], 0
-    for days in range(HORIZON_DAYS, 0, -1):
-        grown, aged = by_age.get(days, (0.0, 0))
-        at_least_as_old += aged
-        maturity.append(round(maturity[-1] * (1 - grown / max(at_least_as_old, 1)), 9))
-    return maturity[::-1]
-
-
-def catchment_progress(registrations: DataFrame, org_units: DataFrame) -> DataFrame:
-    """Every catchment's `observed` nets, `days_open` and `maturity`; a silent one has zeros and no days."""
-    uploads = registrations.where(F.col("members") > 0).withColumn("day", period_number("synced_at", DAY))
-    per_day = materialize(uploads.groupBy("org_unit_name", "day").agg(F.sum(nets_for("members")).alias("nets")))
-    (today,) = per_day.agg(F.max("day")).first()
-    by_day = Window.partitionBy("org_unit_name").orderBy("day")
-    first_day = F.min("day").over(by_day)
-    daily = materialize(
-        per_day.withColumns(
-            {"age": F.col("day") - first_day, "days_open": (today or 0) - first_day, "so_far": F.sum("nets").over(by_day)}
+WEEK = 7 * DAY
+HORIZON_WEEKS = 52
+# A few towns dwarf all other catchments, so rates are taken with the top hundredth levelled.
+LEVELLED_ABOVE = 0.99
+# A spell's next week brings at most this share of its last, which is also assumed until it can be measured.
+MOST_CARRY_OVER = 0.5
+# Relative variances of a spell's remainder and of the national outlook, set by forecasting past weeks.
+REMAINDER_VARIANCE = 2.0
+OUTLOOK_VARIANCE = 0.1
+
+
+def catchment_weeks(registrations: DataFrame, org_units: DataFrame) -> DataFrame:
+    """Every catchment's nets `so_far`, `last_week` and the `week_before`, and how many weeks ago it `started`."""
+    (now,) = registrations.agg(F.max(F.unix_seconds("synced_at"))).first()
+    weeks_ago = whole_times((now or 0) - F.unix_seconds("synced_at"), WEEK)
+    uploads = registrations.select("org_unit_name", nets_for("members").alias("nets"), weeks_ago.alias("weeks_ago"))
+    in_tree = find_units(org_units, unit_level=CATCHMENT_LEVEL).select(F.col("unit_name").alias("org_unit_name"))
+    return (
+        uploads.unionByName(in_tree, allowMissingColumns=True)
+        .groupBy("org_unit_name")
+        .agg(
+            total("nets").alias("so_far"),
+            total("nets", F.col("weeks_ago") == 0).alias("last_week"),
+            total("nets", F.col("weeks_ago") == 1).alias("week_before"),
+            F.max("weeks_ago").alias("started"),
         )
     )
 
-    maturity = F.get(F.lit(_maturity_by_age(daily)), F.least("days_open", F.lit(HORIZON_DAYS)).cast("int"))
-    started = daily.groupBy("org_unit_name", "days_open").agg(F.sum("nets").alias("observed")).withColumn("maturity", maturity)
-    in_tree = find_units(org_units, unit_level=CATCHMENT_LEVEL).select(F.col("unit_name").alias("org_unit_name"))
-    silent = in_tree.subtract(started.select("org_unit_name"))
-    return materialize(started.unionByName(silent, allowMissingColumns=True).fillna(0, ["observed", "maturity"]))
-
-
-def _usual_size(catchments: DataFrame) -> tuple[float, float]:
-    """The mean final nets of a catchment and their relative variance, trusting mature catchments most."""
-    maturity = F.col("maturity")
-    started = catchments.where(maturity > 0).withColumn("final", F.round(F.col("observed") / maturity))
-    (ceiling,) = started.agg(F.percentile("final", USUAL_SIZE_PERCENTILE)).first()
-    if ceiling is None:
-        return 0.0, 0.0
-    final = F.least("final", F.lit(ceiling))
-    mean, mean_square = started.agg(*(F.sum(maturity * value) / F.sum(maturity) for value in (final, final * final))).first()
-    return mean, max(mean_square / mean**2 - 1, 0.0)
-
-
-def _chance_of_starting(catchments: DataFrame) -> float:
-    """The share of silent catchments that will start, if weekly starts keep falling as they last did."""
-    week = F.floor(F.col("days_open") / TREND_DAYS)
-    last, before, silent = catchments.agg(F.count_if(week == 0), F.count_if(week == 1), F.count_if(week.isNull())).first()
-    if last == 0 or silent == 0:
+
+def _weeks_to_go(catchments: DataFrame) -> float:
+    """How many more weeks' worth of last week's starts will come, if weekly starts follow a bell curve."""
+    recent = catchments.where(F.isnull("started") | (F.col("started") < HORIZON_WEEKS))
+    starts = dict(recent.groupBy("started").count().collect())
+    silent = starts.pop(None, 0)
+    if 0 not in starts:
         return 0.0
-    return 1.0 if last >= before else min(last * last / (before - last) / silent, 1.0)
+    until_none_is_silent = silent / starts[0]
+    since_peak = max(sorted(starts), key=starts.get)
+    if since_peak == 0:
+        return until_none_is_silent
+    fall = starts[0] / starts[since_peak]
+    on_the_curve = sum(fall ** ((1 + ahead / since_peak) ** 2 - 1) for ahead in range(1, HORIZON_WEEKS))
+    return min(on_the_curve, until_none_is_silent)
+
+
+def _still_to_come(catchments: DataFrame) -> tuple[Column, Column]:
+    """The mean and the variance of the nets that a catchment has yet to report."""
+    last_week, week_before, started = F.col("last_week"), F.col("week_before"), F.col("started")
+    (ceiling,) = catchments.where(last_week > 0).agg(F.percentile(last_week, LEVELLED_ABOVE)).first()
+    levelled, levelled_before = (F.least(nets, F.lit(round(ceiling or 0))) for nets in (last_week, week_before))
+
+    def per_catchment(spells: Column, among: Column) -> Column:
+        moments = (total(amount, spells) / F.greatest(F.count_if(among), F.lit(1)) for amount in (levelled, levelled * levelled))
+        return F.array(*moments)
+
+    carry_over, first_spells, further_spells = catchments.agg(
+        F.least(F.try_divide(total(levelled, week_before > 0), F.sum(levelled_before)), F.lit(MOST_CARRY_OVER)),
+        per_catchment(started == 0, started.isNull()),
+        per_catchment((started > 0) & (week_before == 0), started.isNotNull()),
+    ).first()
+
+    # New spells arrive by chance, so their variance is the mean square of what they bring.
+    weekly = F.when(started.isNull(), F.lit(first_spells)).otherwise(F.lit(further_spells))
+    weeks, whole_spell = _weeks_to_go(catchments), 1 / (1 - carry_over)
+    remainder = last_week * carry_over * whole_spell
+    return (
+        remainder + weeks * whole_spell * weekly[0],
+        REMAINDER_VARIANCE * remainder * remainder + weeks * whole_spell**2 * weekly[1],
+    )
 
 
 def _gamma_quantile(mean: Column, variance: Column, probability: float) -> Column:
@@ -98,19 +106,14 @@ def forecast_demand(
     """
     if as_of is not None:
         registrations = registrations.where(F.col("synced_at") <= as_of)
-    catchments = catchment_progress(registrations, org_units)
-    usual, relative_variance = _usual_size(catchments)
-    chance = F.when(F.isnull("days_open"), _chance_of_starting(catchments)).otherwise(1.0)
-
-    observed, open_share = F.col("observed"), 1 - F.col("maturity")
-    to_come = open_share * (observed + open_share * usual)
-    variance = open_share * relative_variance * F.pow(observed + to_come, 2)
+    catchments = materialize(catchment_weeks(registrations, org_units))
+    to_come, variance = _still_to_come(catchments)
     facilities = catchments.groupBy(facility_of("org_unit_name").alias("facility")).agg(
-        F.count("days_open").alias("started_catchments"),
-        F.count_if(F.isnull("days_open")).alias("silent_catchments"),
-        F.sum(observed).alias("nets_so_far"),
-        F.sum(chance * to_come).alias("mean"),
-        F.sum(chance * variance + chance * (1 - chance) * to_come * to_come).alias("variance"),
+        F.count("started").alias("started_catchments"),
+        F.count_if(F.isnull("started")).alias("silent_catchments"),
+        F.sum("so_far").alias("nets_so_far"),
+        F.sum(to_come).alias("mean"),
+        (F.sum(variance) + OUTLOOK_VARIANCE * F.pow(F.sum(to_come), 2)).alias("variance"),
     )
 
     mean, tail = F.col("mean"), (1 - confidence) / 2
@@ -119,8 +122,6 @@ def forecast_demand(
         "low_nets": F.least(mean, _gamma_quantile(mean, F.col("variance"), tail)),
         "high_nets": F.greatest(mean, _gamma_quantile(mean, F.col("variance"), 1 - tail)),
     }
-    return (
-        facilities.withColumns({name: F.col("nets_so_far") + F.round(more).cast("bigint") for name, more in additions.items()})
-        .withColumn("bales_to_ship_now", whole_times("low_nets", NETS_PER_BALE))
-        .drop("mean", "variance")
-    )
+    totals = {name: F.col("nets_so_far") + F.round(more).cast("bigint") for name, more in additions.items()}
+    bales = whole_times("low_nets", NETS_PER_BALE)
+    return facilities.withColumns(totals).withColumn("bales_to_ship_now", bales).drop("mean", "variance")

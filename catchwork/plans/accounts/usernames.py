@@ -24,21 +24,26 @@ def with_choices(roster: DataFrame) -> DataFrame:
     return named.select("row_order", username_choices(F.col("words")).alias("choices"))
 
 
+def candidates(roster: DataFrame) -> DataFrame:
+    """Each row's natural usernames as `candidate`s, numbered by `choice_no`."""
+    listed = with_choices(roster).select("row_order", F.posexplode("choices").alias("choice_no", "candidate"))
+    return listed.withColumn("choice_no", F.col("choice_no") + 1)
+
+
 def candidate_holders(roster: DataFrame, existing_users: DataFrame) -> DataFrame:
-    """Each natural `candidate` of each row, whether it is `taken`, and by whom."""
-    candidates = with_choices(roster).select("row_order", F.posexplode("choices").alias("place", "candidate"))
+    """The `candidates`, with whether each is `taken` and by whom."""
     holders = existing_users.groupBy(F.col("username").alias("candidate")).agg(F.min("user_id").alias("holder_id"))
-    return lookup(candidates, holders, "candidate").select(
-        "row_order", (F.col("place") + 1).alias("choice_no"), "candidate", F.isnotnull("holder_id").alias("taken"), "holder_id"
+    return lookup(candidates(roster), holders, "candidate").select(
+        "row_order", "choice_no", "candidate", F.isnotnull("holder_id").alias("taken"), "holder_id"
     )
 
 
 def check_availability(roster: DataFrame, existing_users: DataFrame) -> DataFrame:
     """`candidate_holders`, with the number of roster rows that want each candidate."""
     wishes = with_choices(roster).select(F.explode(F.array_distinct("choices")).alias("candidate"))
-    candidates = candidate_holders(roster, existing_users)
+    checked = candidate_holders(roster, existing_users)
     demand = wishes.groupBy("candidate").agg(F.count("*").alias("wanted_by"))
-    return lookup(candidates, demand, "candidate").select(*candidates.columns, "wanted_by")
+    return lookup(checked, demand, "candidate").select(*checked.columns, "wanted_by")
 
 
 def unique_usernames(roster: DataFrame, existing_users: DataFrame) -> DataFrame:

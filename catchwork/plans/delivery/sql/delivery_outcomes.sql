@@ -1,19 +1,6 @@
-WITH attempts AS (
-    SELECT DISTINCT *, if(json_valid(body), body, NULL) AS document, coalesce(if(
-        job = 'location',
-        http_status IN (200, 201) AND json_type(document, '$.uuid') = 'VARCHAR' AND (document ->> '$.uuid') <> '',
-        http_status = 201
-    ), false) AS success
-    FROM responses
-)
 SELECT job, source_row, count(*) OVER request AS attempts, if(success, 'created', 'failed') AS outcome, http_status,
-    if(success, document ->> '$.uuid', NULL) AS created_uuid, CASE
-        WHEN success THEN NULL
-        WHEN job = 'user_fuzzy' THEN coalesce(document ->> '$.message', 'Unknown error')
-        WHEN job = 'user_exact' THEN coalesce(document ->> '$.response.errorReports[0].message', 'Unknown error')
-        WHEN job = 'concept' THEN coalesce(document ->> '$.error.message', body)
-        ELSE body END AS error
-FROM attempts
+    uuid AS created_uuid, error
+FROM (SELECT DISTINCT * FROM judged_responses)
 WINDOW request AS (PARTITION BY job, source_row)
 QUALIFY 1 = if(
     bool_or(success) OVER request,

@@ -13,7 +13,7 @@ from catchwork.plans.distribution.facility import facility_rows, facility_totals
 from catchwork.plans.distribution.worker import report_suffix
 from catchwork.session import together
 from catchwork.sinks.tables import OutputFolder
-from catchwork.sources.csv_files import CSV_SUFFIX, has_columns, read_csv_lines
+from catchwork.sources.csv_files import CSV_SUFFIX, has_columns
 from catchwork.sources.exports import (
     EXPORT_HEADERS,
     FACILITY_PLAN_NEEDS,
@@ -23,11 +23,12 @@ from catchwork.sources.exports import (
     export_layouts,
     is_csv,
     is_ok,
+    load_drop_folders,
     newest_layouts,
     parse_exports,
     quarantined,
 )
-from catchwork.sources.tables import Source, as_table
+from catchwork.sources.tables import Source
 from catchwork.storage import materialize
 
 
@@ -82,13 +83,11 @@ def compare_exports(lines: DataFrame) -> DataFrame:
 
 def _parse_newest(spark: SparkSession, exports: Source) -> tuple[DataFrame, DataFrame]:
     """The records of each folder's newest file, and every folder with the `problem` it may have."""
-    lines = as_table(spark, exports)
-    if lines is None:
-        lines = materialize(read_csv_lines(spark, exports))
+    lines, folders = load_drop_folders(spark, exports)
     newest = materialize(newest_layouts(lines))
     missing = F.when(F.isnotnull("file_name"), _column_list(FACILITY_PLAN_NEEDS, present=False))
     problem = F.when(F.isnull("file_name"), "no_csv").when(missing != "", "missing_columns")
-    folders = lines.select("folder").distinct().join(newest, "folder", "left")
+    folders = folders.join(newest, "folder", "left")
     return together(
         spark,
         lambda: materialize(parse_exports(lines, newest)),

@@ -21,8 +21,10 @@ from catchwork.storage import child, list_folder, literal, materialize
 CSV_SUFFIX = ".csv"
 
 _ENDS_IN_OPEN_CELL = rf'\A(?:{CELL},)*+"{QUOTED_TEXT}\z'
-_KEEPS_CELL_OPEN = rf'\A{QUOTED_TEXT}(?:",(?:{CELL},)*+"{QUOTED_TEXT})?+\z'
-_CLOSES_OPEN_CELL = rf'\A{QUOTED_TEXT}"(?:,{CELL})*+\r?\z'
+# Allowing stray quotes after a line break would let the start of a record pass for the rest of one.
+_TIDY_CELL = rf'(?:"{QUOTED_TEXT}"|[^",\r]*+)'
+_KEEPS_CELL_OPEN = rf'\A{QUOTED_TEXT}(?:",(?:{_TIDY_CELL},)*+"{QUOTED_TEXT})?+\z'
+_CLOSES_OPEN_CELL = rf'\A{QUOTED_TEXT}"(?:,{_TIDY_CELL})*+\r?\z'
 
 
 def newest_csv(spark: SparkSession, folder: str) -> str:
@@ -33,13 +35,25 @@ def newest_csv(spark: SparkSession, folder: str) -> str:
     return child(folder, min(files, key=lambda entry: (-entry.modified_ms, entry.name)).name)
 
 
-def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The records of a UTF-8 CSV file, or of all below a folder, shaped like the `export_lines` table.
+def _file_columns(uri: Column | str) -> tuple[Column, Column]:
+    path = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(path, "/[^/]*+$", "").alias("folder"), F.substring_index(path, "/", -1).alias("file_name")
+
+
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """`folder`, `file_name` and `modified_at` of every file below a folder that is not empty. None is opened."""
+    files = spark.read.load(literal(root), "binaryFile", recursiveFileLookup=True)
+    return files.select(*_file_columns("_metadata.file_path"), F.col("modificationTime").alias("modified_at"))
+
+
+def read_csv_lines(spark: SparkSession, *paths: str) -> DataFrame:
+    """The records of UTF-8 CSV files, or of all below a folder, shaped like the `export_lines` table.
 
     `line_no` is the line of its file on which a record starts, from 0. `line_id` rises with path and
     line, and is the same whenever the same files are read.
     """
-    text = spark.read.text(literal(path), lineSep="\n", pathGlobFilter=f"*{CSV_SUFFIX}", recursiveFileLookup=True)
+    reader = spark.read.options(pathGlobFilter=f"*{CSV_SUFFIX}", recursiveFileLookup=True)
+    text = reader.text([literal(path) for path in paths], lineSep="\n")
     physical = materialize(
         text.select(
             F.col("value").alias("line_text"),
@@ -55,11 +69,9 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     lines = materialize(running_totals(physical, counts, ["path", "split", "in_split"]).drop("split", "in_split"))
 
     first_lines = lines.groupBy("path").agg(F.min("line_id").alias("first_line"))
-    plain_path = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
     return lookup(_join_broken_records(lines), first_lines, "path").select(
         "line_id",
-        F.regexp_replace(plain_path, "/[^/]*+$", "").alias("folder"),
-        F.substring_index(plain_path, "/", -1).alias("file_name"),
+        *_file_columns("path"),
         "modified_at",
         (F.col("line_id") - F.col("first_line")).alias("line_no"),
         without_line_end("line_text").alias("line_text"),

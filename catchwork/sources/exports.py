@@ -15,13 +15,14 @@ from catchwork.sources.csv_files import (
     has_columns,
     header_layouts,
     is_record,
+    list_files,
     newest_csv,
     read_csv_lines,
     shared_columns,
     split_records,
 )
-from catchwork.sources.tables import Source, as_table
-from catchwork.storage import base_name, materialize
+from catchwork.sources.tables import Source, as_table, empty_table
+from catchwork.storage import base_name, child, materialize
 
 # The columns of an export and the headers under which the registration system writes them.
 EXPORT_HEADERS = {
@@ -121,6 +122,20 @@ def read_export(spark: SparkSession, path: str, required: Sequence[str] = FACILI
     return Export(base_name(path).removesuffix(CSV_SUFFIX), registrations, quarantined(parsed))
 
 
+def load_drop_folders(spark: SparkSession, source: Source) -> tuple[DataFrame, DataFrame]:
+    """The export lines and the distinct folders of a table of lines, or of the drop folders below a path.
+
+    Below a path, only each folder's newest CSV file is opened.
+    """
+    files = lines = as_table(spark, source)
+    if lines is None:
+        files = materialize(list_files(spark, source))
+        # One path per folder is less than the listing that Spark holds for any read of these files.
+        newest = [child(*file) for file in newest_files(files).select(FILE_KEY).collect()]
+        lines = materialize(read_csv_lines(spark, *newest)) if newest else empty_table(spark, "export_lines")
+    return lines, files.select("folder").distinct()
+
+
 def load_registrations(spark: SparkSession, source: Source, required: Sequence[str]) -> Export:
     """A plan's input: a table, a CSV file, or the newest CSV file of a folder."""
     table = as_table(spark, source)
