@@ -16,9 +16,10 @@ from catchwork.functions.similarity import grams
 from catchwork.functions.text import match_text, words
 from catchwork.models.training import DECIMALS, in_fixed_order, in_split, split_of
 from catchwork.operators.keyed import lookup
-from catchwork.operators.name_matching import NAME_KEY, plausible_pairs
+from catchwork.operators.name_matching import NAME_KEY, leading_pairs
 from catchwork.plans.accounts.matching import CHOICE_KEY, candidate_units, distinct_choices, typed_names
 from catchwork.plans.hierarchy.catchments import extract_catchments
+from catchwork.session import parallelism
 from catchwork.sinks.tables import OutputFolder
 from catchwork.sources.snapshots import load_snapshot
 from catchwork.sources.tables import Source, load_table
@@ -26,6 +27,23 @@ from catchwork.storage import materialize
 
 REGULARISATION = 1e-3
 MOST_ITERATIONS = 30
+RUNNERS_UP = 2
+
+
+def propose_pairs(names: DataFrame, choices: DataFrame) -> DataFrame:
+    """The leading choices of each name, read as typed and with its first word last, with their better edit `score`."""
+    turned = F.regexp_replace("name", r"\A(\S++) ++(.*+)", "$2 $1")
+    readings = names.withColumnRenamed("name", "typed").withColumn("name", F.col("typed"))
+    readings = materialize(readings.withColumn("name", F.explode(F.array_distinct(F.array("name", turned)))))
+    pair = ["scope", "typed", "choice"]
+    return (
+        leading_pairs(readings.select(NAME_KEY).distinct(), choices, places=1 + RUNNERS_UP)
+        .join(readings, NAME_KEY)
+        .repartition(parallelism(names.sparkSession), *pair)
+        .groupBy(pair)
+        .agg(F.max("score").alias("score"))
+        .withColumnRenamed("typed", "name")
+    )
 
 
 def _share(part: Column, whole: Column) -> Column:
@@ -94,7 +112,7 @@ def run_unit_matcher(spark: SparkSession, roster: Source, org_units: Source, out
         .select("row_order", split_of(F.isnotnull("choice")).alias("split"), *NAME_KEY, "choice", "confirmed_unit_id")
     )
 
-    proposed = plausible_pairs(rows.select(NAME_KEY).distinct(), choices).join(choices, CHOICE_KEY)
+    proposed = propose_pairs(rows.select(NAME_KEY).distinct(), choices).join(choices, CHOICE_KEY)
     pairs = materialize(pair_features(proposed).select(*NAME_KEY, "choice", "rank", "unit_id", "likeness"))
     confirmed = rows.where(in_split("train")).select(*NAME_KEY, "choice").distinct()
 

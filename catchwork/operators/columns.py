@@ -44,6 +44,16 @@ def split_null_keys(rows: DataFrame, key: str, reason: str) -> tuple[DataFrame,
     return rows.where(F.isnotnull(key)), rows.where(F.isnull(key)).withColumn("reason", F.lit(reason))
 
 
+def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns so that each is computed once per row.
+
+    Catalyst pushes a later filter below a plain projection by copying the expressions into it, once
+    for every use. It leaves the output of a generator alone.
+    """
+    values = F.struct(*(value.alias(name) for name, value in columns.items()))
+    return rows.select(*(name for name in rows.columns if name not in columns), F.inline(F.array(values)))
+
+
 def names_that_apply(conditions: Mapping[str, Column]) -> Column:
     """An array of the names whose condition is true for the row."""
     return F.array_compact(F.array(*(F.when(condition, name) for name, condition in conditions.items())))

@@ -21,8 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catchwork.functions.nets import units_needed, whole_times
-from catchwork.functions.similarity import block_score, edit_score, grams
-from catchwork.operators.keyed import lookup, top_per_group
+from catchwork.functions.similarity import block_score, edit_score
+from catchwork.operators.columns import computed_once
+from catchwork.operators.keyed import keep_last, lookup, top_per_group
 from catchwork.operators.score_tiles import TileScorer, block_tile, edit_tile, tile_leaders
 from catchwork.session import parallelism
 from catchwork.storage import materialize
@@ -44,12 +45,22 @@ class Scorer:
 
     pair: Callable[[Column, Column], Column]
     tile: TileScorer
-    # The greatest score of a choice that this many seeds of a name of this length can miss.
-    ceiling: Callable[[int, Column], Column]
+    # For a name of some length, the greatest score of a choice that the rarest seeds can miss.
+    ceiling: Callable[[Column], Column]
 
 
-EDIT = Scorer(edit_score, edit_tile, lambda seeds, size: F.greatest(F.lit(79), F.floor(100 - 100 * seeds / size)))
-BLOCKS = Scorer(block_score, block_tile, lambda seeds, size: F.greatest(F.lit(90), F.round(100 - 50 * seeds / size)))
+def _edit_ceiling(size: Column) -> Column:
+    """A missed choice has an edit in each seed that was tried; if those were all, it is not acceptable."""
+    return F.greatest(F.floor(100 - F.try_divide(F.lit(100 * RAREST_SEEDS), size)), F.lit(ACCEPTED_SCORE - 1))
+
+
+def _block_ceiling(size: Column) -> Column:
+    """The block score is a share of both texts, so an edit may cost it only half as much."""
+    return F.greatest(F.round(100 - F.try_divide(F.lit(50 * RAREST_SEEDS), size)), F.lit((100 + ACCEPTED_SCORE) / 2))
+
+
+EDIT = Scorer(edit_score, edit_tile, _edit_ceiling)
+BLOCKS = Scorer(block_score, block_tile, _block_ceiling)
 SCORERS = {"edit": EDIT, "blocks": BLOCKS}
 
 
@@ -62,50 +73,70 @@ def _both_sides(names: DataFrame, choices: DataFrame) -> DataFrame:
     )
 
 
-def _seeds(text: str) -> Column:
-    size = F.length(text)
+def _seeds(texts: DataFrame) -> DataFrame:
+    """Each text's disjoint seeds, to be looked for on the other side."""
+    size, piece = F.length("text"), F.col("piece")
     pieces = whole_times(size, CHARACTERS_PER_EDIT) + 1
-
-    def seed(piece: Column) -> Column:
-        start, end = whole_times(piece * size, pieces), whole_times((piece + 1) * size, pieces)
-        return F.substr(text, (start + 1).cast("int"), F.least(end - start, F.lit(LONGEST_SEED)).cast("int"))
-
-    return F.transform(F.sequence(F.lit(0), pieces - 1), seed)
+    start, end = (whole_times(number * size, pieces).cast("int") for number in (piece, piece + 1))
+    return texts.withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1))).select(
+        "scope",
+        (~F.col("is_name")).alias("in_name"),
+        F.substr("text", start + 1, F.least(end - start, F.lit(LONGEST_SEED))).alias("seed"),
+        start.alias("seed_at"),
+        F.struct("text", "rank", "copies").alias("short"),
+    )
 
 
-def _compute_tasks(rows: DataFrame) -> int:
-    """Scoring is heavy for the bytes it reads, so its stages must not be coalesced by size."""
-    spark = rows.sparkSession
-    return 2 * parallelism(spark)
+def _runs(texts: DataFrame) -> DataFrame:
+    """Every run of characters in each text that a seed could equal."""
+    sized = texts.withColumn("size", F.explode(F.sequence(F.lit(1), F.lit(LONGEST_SEED))))
+    last = F.length("text") - F.col("size")
+    return sized.where(last >= 0).withColumn("run_at", F.explode(F.sequence(F.lit(0), last))).select(
+        "scope",
+        F.col("is_name").alias("in_name"),
+        F.substr("text", F.col("run_at") + 1, "size").alias("seed"),
+        "run_at",
+        F.struct("text", "rank", "copies").alias("long"),
+    )
 
 
-def seeded_pairs(names: DataFrame, choices: DataFrame, rarest: int | None = RAREST_SEEDS) -> DataFrame:
-    """The pairs whose longer text holds one of the shorter's `rarest` seeds, or any of its seeds for None."""
-    texts = _both_sides(names, choices).repartition(_compute_tasks(names), "scope", "text")
+def close_pairs(names: DataFrame, choices: DataFrame, rarest: int | None = RAREST_SEEDS) -> DataFrame:
+    """All acceptable pairs with fewer than `rarest` edits, or with any number for None, and few other pairs."""
+    tasks = parallelism(names.sparkSession)
+    texts = _both_sides(names, choices).repartition(tasks, "scope", "text")
     key = ["scope", "in_name", "seed"]
-    all_grams = F.concat(*(grams("text", size) for size in range(1, LONGEST_SEED + 1)))
-    holders = texts.select("*", F.col("is_name").alias("in_name"), F.explode(all_grams).alias("seed"))
-    probes = texts.select("*", (~F.col("is_name")).alias("in_name"), F.explode(_seeds("text")).alias("seed"))
     # Spark sizes an exploded table like its input, so these joins must not be left to broadcast.
+    seeds, runs = _seeds(texts), _runs(texts).hint("merge")
+    edits = whole_times(F.length("short.text"), CHARACTERS_PER_EDIT)
     if rarest is not None:
-        frequency = holders.groupBy(*key).count().hint("rebalance").hint("merge")
-        probes = top_per_group(probes.join(frequency, key, "left"), ["scope", "is_name", "text"], ["count", "seed"], rarest)
-
-    side = F.struct("text", "rank", "copies")
-    met = probes.select(*key, side.alias("short")).join(holders.select(*key, side.alias("long")).hint("merge"), key)
+        counted = seeds.join(_runs(texts).groupBy(key).count().hint("rebalance").hint("merge"), key, "left")
+        seeds = top_per_group(counted, ["scope", "in_name", "short"], ["count", "seed_at"], rarest)
+        edits = F.least(edits, F.lit(rarest - 1))
+
+    # The seed lines the texts up to within the edits, so one comparison drops chance meetings before any shuffle.
+    short, long = F.col("short.text"), F.col("long.text")
+    lined_up = F.substr(long, F.greatest(F.col("run_at") - F.col("seed_at"), F.lit(0)) + 1, F.length(short))
+    near = F.call_function("levenshtein", short, lined_up, (2 * edits).cast("int")) >= 0
     name = F.when(F.col("in_name"), F.col("long")).otherwise(F.col("short"))
     choice = F.when(F.col("in_name"), F.col("short")).otherwise(F.col("long"))
     return (
-        met.where(F.length("short.text") <= F.length("long.text"))
+        seeds.join(runs, key)
+        .where((F.length(short) <= F.length(long)) & near)
         .select("scope", name["text"], choice["text"], choice["rank"], choice["copies"])
-        .toDF("scope", "name", "choice", "rank", "copies")
-        .repartition(_compute_tasks(names), "scope", "name", "choice")
+        .toDF(*NAME_KEY, "choice", "rank", "copies")
+        .repartition(tasks, *NAME_KEY, "choice")
         .distinct()
     )
 
 
 def _scored(pairs: DataFrame, scorer: Scorer) -> DataFrame:
-    return pairs.withColumn("score", scorer.pair(F.col("name"), F.col("choice")))
+    return computed_once(pairs, score=scorer.pair(F.col("name"), F.col("choice")))
+
+
+def _settling_pairs(names: DataFrame, choices: DataFrame, scorer: Scorer) -> DataFrame:
+    """The scored pairs that nothing missed by the rarest seeds can beat or tie."""
+    scored = _scored(close_pairs(names, choices), scorer)
+    return materialize(scored.where(F.col("score") > scorer.ceiling(F.length("name"))))
 
 
 def scan_leaders(names: DataFrame, choices: DataFrame, scorer: Scorer = EDIT, places: int = 1) -> DataFrame:
@@ -128,51 +159,39 @@ def scan_leaders(names: DataFrame, choices: DataFrame, scorer: Scorer = EDIT, pl
         .withColumn("tile_row", spread("tile_rows", is_name))
         .withColumn("tile_column", spread("tile_columns", ~is_name))
         .select(*texts.columns, "tile_row", "tile_column")
-        .repartition(_compute_tasks(names), *tile_key)
+        .repartition(parallelism(names.sparkSession), *tile_key)
         .groupBy(*tile_key)
         .applyInPandas(lambda tile: tile_leaders(tile, tile_scorer, places), _SCORED)
     )
 
 
+def leading_pairs(names: DataFrame, choices: DataFrame, scorer: Scorer = EDIT, places: int = 1) -> DataFrame:
+    """Scored pairs that hold every name's best choice and some runners-up, more of them for more `places`."""
+    large_scopes = choices.groupBy("scope").count().where(F.col("count") > TILE_CHOICES)
+    if large_scopes.isEmpty():
+        return scan_leaders(names, choices, scorer, places)
+    settled = _settling_pairs(*(lookup(side, large_scopes, "scope", "semi") for side in (names, choices)), scorer)
+    return settled.unionByName(scan_leaders(materialize(names.join(settled, NAME_KEY, "anti")), choices, scorer, places))
+
+
 def _winners(scored: DataFrame) -> DataFrame:
     """Each name's best `choice`, its `score`, and `n_tied`, the units with that score."""
     per_score = scored.groupBy(*NAME_KEY, "score").agg(
         F.min_by("choice", F.struct("rank", "choice")).alias("choice"), F.sum("copies").alias("n_tied")
     )
-    return per_score.groupBy(*NAME_KEY).agg(
-        F.max_by("choice", "score").alias("choice"), F.max("score").alias("score"), F.max_by("n_tied", "score").alias("n_tied")
-    )
-
-
-def is_settled(scorer: Scorer = EDIT) -> Column:
-    """True if `score` beats everything that the rarest seeds of `name` can have missed."""
-    return F.col("score") > scorer.ceiling(RAREST_SEEDS, F.greatest(F.length("name"), F.lit(1)))
+    return keep_last(per_score, NAME_KEY, ["score"])
 
 
 def best_choices(names: DataFrame, choices: DataFrame, scorer: Scorer = EDIT) -> DataFrame:
     """`choice`, `score` and `n_tied` for every name whose scope has choices, however poor its best is."""
-    large_scopes = choices.groupBy("scope").count().where(F.col("count") > TILE_CHOICES)
-    if large_scopes.isEmpty():
-        return _winners(scan_leaders(names, choices, scorer))
-    indexed = (lookup(side, large_scopes, "scope", "semi") for side in (names, choices))
-    settled = materialize(_winners(_scored(seeded_pairs(*indexed), scorer)).where(is_settled(scorer)))
-    return settled.unionByName(_winners(scan_leaders(names.join(settled, NAME_KEY, "anti"), choices, scorer)))
+    return _winners(leading_pairs(names, choices, scorer))
 
 
 def accepted_choices(names: DataFrame, choices: DataFrame) -> DataFrame:
-    """A best `choice` and its edit `score` for every name that has an acceptable one.
+    """The best `choice` and its edit `score` for every name that has an acceptable one.
 
     An acceptable pair always shares one of all its seeds, so unsettled names need no tiles here.
     """
-    settled = materialize(_winners(_scored(seeded_pairs(names, choices), EDIT)).where(is_settled()))
-    others = _winners(_scored(seeded_pairs(names.join(settled, NAME_KEY, "anti"), choices, rarest=None), EDIT))
-    return settled.unionByName(others.where(F.col("score") >= ACCEPTED_SCORE)).drop("n_tied")
-
-
-def plausible_pairs(names: DataFrame, choices: DataFrame) -> DataFrame:
-    """Each name's `choice`s worth a closer look, with their edit `score`: all that share a rare seed, and the best."""
-    pair = [*NAME_KEY, "choice", "score"]
-    seeded = materialize(_scored(seeded_pairs(names, choices), EDIT))
-    unsettled = names.join(seeded.where(is_settled()), NAME_KEY, "anti")
-    pairs = seeded.select(pair).unionByName(_winners(scan_leaders(unsettled, choices)).select(pair))
-    return pairs.repartition(_compute_tasks(names), *pair).distinct()
+    settled = _settling_pairs(names, choices, EDIT)
+    others = _scored(close_pairs(names.join(settled, NAME_KEY, "anti"), choices, rarest=None), EDIT)
+    return _winners(settled.unionByName(others.where(F.col("score") >= ACCEPTED_SCORE))).drop("n_tied")

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from catchwork.functions.nets import total
 from catchwork.session import parallelism
 
 ONE_SLICE_ROWS = 20_000
@@ -45,9 +46,7 @@ class _Slices:
         size = keys.count()
         if size <= ONE_SLICE_ROWS:
             return []
-        spark = keys.sparkSession
-        tasks = max(parallelism(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
-        wanted = min(SLICES_PER_TASK * tasks, size // LEAST_SLICE_ROWS, MOST_SLICES)
+        wanted = min(SLICES_PER_TASK * parallelism(keys.sparkSession), size // LEAST_SLICE_ROWS, MOST_SLICES)
         sample = keys.sample(wanted / size, seed=0).orderBy("key").limit(2 * wanted)
         return [cut for (cut,) in sample.select(F.to_json("key")).collect()]
 
@@ -78,8 +77,8 @@ class _Slices:
         """For each cut, the totals of its group up to the cut: an array with one array per cut."""
         tails = {}
         if self.cuts:
-            at_cut = sliced.where(self.splits_own_group(F.col(_SLICE)))
-            tails = {row[0]: row[1:] for row in at_cut.groupBy(_SLICE).agg(*map(F.sum, amounts)).collect()}
+            totals = (total(amount, self.splits_own_group(F.col(_SLICE))) for amount in amounts)
+            tails = {row[0]: row[1:] for row in sliced.groupBy(_SLICE).agg(*totals).collect()}
         nothing = [0] * len(amounts)
         so_far: dict[tuple, list[int]] = {}
         carried = []

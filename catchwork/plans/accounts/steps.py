@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from catchwork.functions.clock import DEFAULT_RUN_AT
 from catchwork.functions.names import name_columns
 from catchwork.functions.text import is_blank, words
-from catchwork.operators.name_matching import NAME_KEY, SCORERS, seeded_pairs
+from catchwork.operators.name_matching import NAME_KEY, SCORERS, close_pairs
 from catchwork.plans.accounts import exact, fuzzy, matching, usernames
 from catchwork.plans.accounts.passwords import PasswordPolicy
 from catchwork.plans.delivery.outcomes import with_delivery
@@ -61,10 +61,10 @@ def allocate_usernames_capped(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_name_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed and the known names that share a rare seed, with the score that each scorer gives them."""
+    """The typed and the known names that come close to each other, with the score that each scorer gives them."""
     roster, catchments = _roster_and_catchments(spark, data_dir)
     names = matching.typed_names(roster, F.col("district")).select(NAME_KEY).distinct()
-    pairs = seeded_pairs(names, matching.distinct_choices(matching.candidate_units(catchments, F.col("district"))))
+    pairs = close_pairs(names, matching.distinct_choices(matching.candidate_units(catchments, F.col("district"))))
     scores = (scorer.pair(F.col("name"), F.col("choice")).alias(f"{name}_score") for name, scorer in SCORERS.items())
     return pairs.select(F.col("scope").alias("district"), "name", "choice", *scores)
 

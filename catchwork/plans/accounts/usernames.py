@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catchwork.functions.names import capped_username_choices, username_choices
 from catchwork.functions.text import is_blank, words
-from catchwork.operators.keyed import lookup
-from catchwork.operators.ordering import number_rows
+from catchwork.operators.keyed import keep_first, lookup
+from catchwork.operators.ordering import number_rows, running_totals
 from catchwork.storage import materialize
 
 MOST_CHOICES = 3
+_DIGITS = "0123456789"
 # Longer endings are beyond any number that a roster could reach.
-_NUMERIC_ENDING = r"[0-9]{0,18}\z"
+_MOST_DIGITS = 18
 
 
 def with_choices(roster: DataFrame) -> DataFrame:
@@ -53,66 +52,53 @@ def unique_usernames(roster: DataFrame, existing_users: DataFrame) -> DataFrame:
     name goes to the earliest row. Whoever is left gets the last choice with the least free number.
     """
     wishes = materialize(with_choices(roster))
-    existing = existing_users.select("username")
-    bids = wishes.select("row_order", F.posexplode("choices").alias("place", "username"))
-    bids = materialize(bids.join(existing, "username", "anti"))
+    held = existing_users.select("username", F.lit(None).cast("bigint").alias("row_order"), F.lit(-1).alias("place"))
 
-    natural = bids.select("username", "row_order").limit(0)
-    for place in range(MOST_CHOICES):
-        still_open = bids.where(F.col("place") == place).join(natural, "row_order", "anti")
-        earliest = still_open.groupBy("username").agg(F.min("row_order").alias("row_order"))
-        natural = natural.unionByName(earliest.join(natural, "username", "anti"))
-    natural = materialize(natural)
+    def still_waiting() -> DataFrame:
+        return wishes.join(held, "row_order", "anti")
 
-    waiting = wishes.join(natural, "row_order", "anti").select("row_order", F.element_at("choices", -1).alias("stem"))
-    numbered = _numbered_usernames(waiting, existing.unionByName(natural.select("username")))
-    first_choices = wishes.select("row_order", F.get("choices", 0).alias("first_choice"))
-    return first_choices.join(natural.unionByName(numbered), "row_order")
+    for place in range(MOST_CHOICES):
+        asking = (still_waiting() if place else wishes).where(F.size("choices") > place)
+        bids = asking.select(F.get("choices", place), "row_order", F.lit(place))
+        held = materialize(keep_first(held.union(bids), ["username"], ["place", "row_order"]))
 
+    # Stems can reach one name, as 'ab1' + '1' and 'ab' + '11' do, but not if they end in equally many digits.
+    stem = F.element_at("choices", -1)
+    waiting = materialize(still_waiting().select("row_order", stem.alias("stem"), _final_digits(stem).alias("digits")))
+    held = held.drop("place")
+    for (digits,) in sorted(waiting.select("digits").distinct().collect()):
+        held = held.unionByName(materialize(_least_free_numbers(waiting.where(F.col("digits") == digits), held)))
+    return wishes.select("row_order", F.get("choices", 0).alias("first_choice")).join(held, "row_order")
 
-def _numbered_usernames(waiting: DataFrame, taken: DataFrame) -> DataFrame:
-    """A numbered `username` for each waiting `row_order` and `stem`.
 
-    Stems that end in digits can reach one name, as 'ab1' + '1' and 'ab' + '11' do. The longer stem
-    then starts again as a whole, so that its rows still get their numbers in order.
-    """
-    granted = []
-    while True:
-        offers = materialize(_least_free_numbers(waiting, taken))
-        clashes = offers.groupBy("username").agg(F.min("stem").alias("winner"), F.count("*").alias("stems"))
-        losers = offers.join(clashes.where(F.col("stems") > 1), "username").where(F.col("stem") != F.col("winner"))
-        losers = materialize(losers.select("stem").distinct())
-        if losers.isEmpty():
-            return reduce(DataFrame.unionByName, granted, offers).drop("stem")
-        granted.append(offers.join(losers, "stem", "anti"))
-        waiting = offers.join(losers, "stem", "semi").drop("username")
-        taken = taken.unionByName(granted[-1].select("username"))
+def _final_digits(text: Column | str) -> Column:
+    return F.length(text) - F.length(F.rtrim(text, F.lit(_DIGITS)))
 
 
-def _least_free_numbers(waiting: DataFrame, taken: DataFrame) -> DataFrame:
-    """Pair the n-th waiting row of each stem with the stem's n-th free number."""
+def _used_numbers(taken: DataFrame) -> DataFrame:
+    """Every way to read a taken username as a `stem` and a `used` number."""
     digits = F.col("digits")
     ending = F.right("username", digits)
-    splits = F.sequence(F.lit(1), F.length(F.regexp_extract("username", _NUMERIC_ENDING, 0)))
-    used = (
-        taken.where(F.right("username", F.lit(1)).between("0", "9"))
-        .withColumn("digits", F.explode(splits))
+    return (
+        taken.where(_final_digits("username") > 0)
+        .withColumn("digits", F.explode(F.sequence(F.lit(1), F.least(_final_digits("username"), F.lit(_MOST_DIGITS)))))
         .where(~ending.startswith("0"))
         .select(F.left("username", F.length("username") - digits).alias("stem"), ending.cast("bigint").alias("used"))
-        .distinct()
-    )
-    used = lookup(used, waiting.select("stem").distinct(), "stem", "semi")
-
-    # Counting a stem's waiting rows and then its used numbers runs through every number it can need.
-    both = materialize(waiting.unionByName(used, allowMissingColumns=True))
-    counted = materialize(number_rows(both, ["used", "row_order"], ["stem"], name="number"))
-    free = counted.select("stem", "number").join(both.select("stem", F.col("used").alias("number")), ["stem", "number"], "anti")
-    queue = counted.dropna(subset="row_order").select("row_order", "stem", F.col("number").alias("turn"))
-    return queue.join(number_rows(materialize(free), ["number"], ["stem"], name="turn"), ["stem", "turn"]).select(
-        "row_order", "stem", F.concat("stem", "number").alias("username")
     )
 
 
+def _least_free_numbers(waiting: DataFrame, taken: DataFrame) -> DataFrame:
+    """Give the n-th waiting row of each stem the n-th free number: n plus the used numbers that it has to skip."""
+    used = lookup(_used_numbers(taken), waiting.select("stem").distinct(), "stem", "semi")
+    both = materialize(waiting.select("row_order", "stem").unionByName(used, allowMissingColumns=True))
+    is_used = F.isnotnull("used")
+    ranked = number_rows(both.withColumn("waits", ~is_used), ["used", "row_order"], ["stem", "waits"], name="rank")
+    # The k-th used number u has u - k free ones below it, so it is in the way from turn u - k + 1 on.
+    turn = F.when(is_used, F.col("used") - F.col("rank") + 1).otherwise(F.col("rank"))
+    merged = running_totals(materialize(ranked.withColumn("turn", turn)), {"skipped": is_used}, ["turn", "waits", "rank"], ["stem"])
+    return merged.where("waits").select(F.concat("stem", F.col("turn") + F.col("skipped")).alias("username"), "row_order")
+
+
 def capped_usernames(roster: DataFrame, existing_users: DataFrame) -> DataFrame:
     """`row_order`, `username` and `conflict` as if split names were served one by one in roster order.
 

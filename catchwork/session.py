@@ -29,8 +29,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def parallelism(spark: SparkSession) -> int:
-    """The number of tasks that the cluster runs at once."""
-    return spark.sparkContext.defaultParallelism
+    """How many tasks to give a stage that must not be coalesced by the size of its input."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from catchwork import storage
-from catchwork.session import together
+from catchwork.session import parallelism, together
 
 FINISHED_MARKER = "_SUCCESS"
 GROUP_FOLDER = "group"
@@ -88,9 +88,10 @@ class OutputFolder:
         if emptied is not None:
             placeholders = emptied.select(key, F.lit(True).alias(_PLACEHOLDER))
             stored = stored.unionByName(placeholders, allowMissingColumns=True)
-        # Rebalancing gathers small groups into one file each and splits a large group over many tasks.
-        gathered = stored.withColumn(GROUP_FOLDER, group_folder_name(key)).hint("rebalance", GROUP_FOLDER)
-        writer = replacing(gathered.sortWithinPartitions(GROUP_FOLDER, *order), "dynamic")
+        # Ranges gather each small group into one file and spread a large group, in order, over many.
+        layout = [GROUP_FOLDER, *order]
+        gathered = stored.withColumn(GROUP_FOLDER, group_folder_name(key)).repartitionByRange(parallelism(self.spark), *layout)
+        writer = replacing(gathered.sortWithinPartitions(*layout), "dynamic")
         writer.partitionBy(GROUP_FOLDER).parquet(self.path(name))
 
     def read_groups(self, name: str, schema: StructType | None = None, only: Sequence[str] | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from catchwork.functions.csv_cells import CELL, QUOTED_TEXT, covers, header_names, raw_cells, unquote, without_line_end
 from catchwork.functions.nets import whole_times
-from catchwork.operators.columns import MissingColumns
+from catchwork.operators.columns import MissingColumns, computed_once
 from catchwork.operators.keyed import lookup
 from catchwork.operators.ordering import running_totals
 from catchwork.storage import child, list_folder, literal, materialize
@@ -118,7 +118,7 @@ def header_layouts(lines: DataFrame, file_key: Sequence[str], headers: Mapping[s
 
     `headers` maps column names to the text that heads them. The first of repeated headers counts.
     """
-    named = lines.where(F.col("line_no") == 0).select(*file_key, header_names("line_text").alias("names"))
+    named = computed_once(lines.where(F.col("line_no") == 0), names=header_names("line_text"))
     places = (F.array_position("names", header).cast("int").alias(column) for column, header in headers.items())
     return named.select(
         *file_key,
@@ -138,10 +138,10 @@ def split_records(records: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     A column that the file lacks is null, and an empty cell is ''.
     """
-    split = records.withColumn("cells", raw_cells(without_line_end("line_text")))
+    split = computed_once(records, cells=raw_cells(without_line_end("line_text")))
     well_formed = covers("cells", without_line_end("line_text")) & F.equal_null(F.size("cells"), "width")
     cells = {column: unquote(F.get("cells", F.col(f"places.{column}") - 1)) for column in columns}
-    return split.withColumns({"well_formed": well_formed, **cells}).drop("cells")
+    return computed_once(split, well_formed=well_formed, **cells).drop("cells")
 
 
 def shared_columns(layouts: DataFrame, headers: Mapping[str, str], required: Sequence[str]) -> list[str]:
