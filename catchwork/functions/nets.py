@@ -5,22 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from catchwork.functions.numbers import units_needed, whole_times
+
 # One net covers two people, a household gets four at most, and nets ship in bales of fifty.
 PEOPLE_PER_NET = 2
 NET_CAP = 4
 NETS_PER_BALE = 50
 
 
-def whole_times(amount: Column | str, divisor: Column | int) -> Column:
-    """Exact integer division, where `/` would go through floating point."""
-    return F.call_function("div", amount, F.lit(divisor))
-
-
-def units_needed(amount: Column, unit_size: int) -> Column:
-    """How many units of `unit_size` it takes to hold a non-negative `amount`."""
-    return whole_times(amount + (unit_size - 1), unit_size)
-
-
 def nets_for(members: Column | str, cap: Column | int = NET_CAP) -> Column:
     """The nets due to a household; none if its size is missing, zero or negative."""
     covered = F.least(F.greatest(members, F.lit(0)), F.lit(cap * PEOPLE_PER_NET))
@@ -30,10 +22,3 @@ def nets_for(members: Column | str, cap: Column | int = NET_CAP) -> Column:
 def bale_columns(nets: Column | str = "nets", bale_size: int = NETS_PER_BALE) -> dict[str, Column]:
     """`bales`, the whole bales in a number of nets, and `loose`, the nets left over."""
     return {"bales": whole_times(nets, bale_size), "loose": F.pmod(nets, F.lit(bale_size))}
-
-
-def total(amount: Column | str, where: Column | None = None) -> Column:
-    """A sum that is 0 instead of null when there is nothing to add."""
-    if where is not None:
-        amount = F.when(where, F.col(amount) if isinstance(amount, str) else amount)
-    return F.coalesce(F.sum(amount), F.lit(0))

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import sys
-from difflib import SequenceMatcher
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from catchwork.functions.nets import whole_times
+from catchwork.functions.numbers import whole_times
 
 # Tasks get this module's code with their closure, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -28,18 +28,33 @@ def edit_score(name: Column, choice: Column) -> Column:
     return F.when(F.length(name) <= F.length(choice), _fit(name, choice)).otherwise(_fit(choice, name)).cast("int")
 
 
+def _blocks(one: str, other: str) -> Iterator[tuple[int, int]]:
+    """The texts' longest common run, then those of the parts on either side of it, and so on.
+
+    Each block is given as how much later it starts in `other`, and its length.
+    """
+    parts = [(one, other, 0)]
+    while parts:
+        one, other, shift = parts.pop()
+        here = size = 0
+        for start in range(len(one)):
+            while start + size < len(one) and one[start : start + size + 1] in other:
+                here, size = start, size + 1
+        if size:
+            there = other.find(one[here : here + size])
+            yield shift + there - here, size
+            parts.append((one[:here], other[:there], shift))
+            parts.append((one[here + size :], other[there + size :], shift + there - here))
+
+
 def block_similarity(name: str, choice: str) -> int:
-    """Align the texts at each run they share, and rate the best alignment by its shared runs."""
+    """Align the texts at each of their blocks and at their ends, and rate the best alignment by its own blocks."""
     short, long = sorted((name, choice), key=len)
     if short in long:
         return 100 if short else 0
-
-    def shared_runs(other: str):
-        return SequenceMatcher(None, short, other, autojunk=False).get_matching_blocks()
-
-    starts = {max(0, run.b - run.a) for run in shared_runs(long)}
+    starts = {len(long) - len(short), *(max(0, shift) for shift, _ in _blocks(short, long))}
     stretches = {long[start : start + len(short)] for start in starts}
-    return round(max(200 * sum(run.size for run in shared_runs(part)) / len(short + part) for part in stretches))
+    return round(max(200 * sum(size for _, size in _blocks(short, part)) / len(short + part) for part in stretches))
 
 
 def block_score(name: Column, choice: Column) -> Column:

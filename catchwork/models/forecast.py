@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from catchwork.functions.clock import DAY
 from catchwork.functions.names import facility_of
-from catchwork.functions.nets import NETS_PER_BALE, nets_for, total, whole_times
+from catchwork.functions.nets import NETS_PER_BALE, nets_for
+from catchwork.functions.numbers import total, whole_times
 from catchwork.plans.hierarchy.units import CATCHMENT_LEVEL, find_units
 from catchwork.storage import materialize
 

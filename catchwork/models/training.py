@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from catchwork.session import parallelism
+from catchwork.operators.keyed import spread
 from catchwork.storage import materialize
 
 HOLDOUT_EVERY = 5
@@ -26,4 +26,4 @@ def in_split(name: str) -> Column:
 
 def in_fixed_order(rows: DataFrame, *key: str) -> DataFrame:
     """The rows laid out by their key alone, so that a seeded learner sees the same input in every run."""
-    return materialize(rows.repartition(parallelism(rows.sparkSession), *key).sortWithinPartitions(*key))
+    return materialize(spread(rows, *key).sortWithinPartitions(*key))

@@ -15,11 +15,10 @@ from catchwork.functions.names import facility_of
 from catchwork.functions.similarity import grams
 from catchwork.functions.text import match_text, words
 from catchwork.models.training import DECIMALS, in_fixed_order, in_split, split_of
-from catchwork.operators.keyed import lookup
+from catchwork.operators.keyed import lookup, spread
 from catchwork.operators.name_matching import NAME_KEY, leading_pairs
 from catchwork.plans.accounts.matching import CHOICE_KEY, candidate_units, distinct_choices, typed_names
 from catchwork.plans.hierarchy.catchments import extract_catchments
-from catchwork.session import parallelism
 from catchwork.sinks.tables import OutputFolder
 from catchwork.sources.snapshots import load_snapshot
 from catchwork.sources.tables import Source, load_table
@@ -35,15 +34,10 @@ def propose_pairs(names: DataFrame, choices: DataFrame) -> DataFrame:
     turned = F.regexp_replace("name", r"\A(\S++) ++(.*+)", "$2 $1")
     readings = names.withColumnRenamed("name", "typed").withColumn("name", F.col("typed"))
     readings = materialize(readings.withColumn("name", F.explode(F.array_distinct(F.array("name", turned)))))
+    leaders = leading_pairs(readings.select(NAME_KEY).distinct(), choices, places=1 + RUNNERS_UP)
     pair = ["scope", "typed", "choice"]
-    return (
-        leading_pairs(readings.select(NAME_KEY).distinct(), choices, places=1 + RUNNERS_UP)
-        .join(readings, NAME_KEY)
-        .repartition(parallelism(names.sparkSession), *pair)
-        .groupBy(pair)
-        .agg(F.max("score").alias("score"))
-        .withColumnRenamed("typed", "name")
-    )
+    per_pair = spread(leaders.join(readings, NAME_KEY), *pair).groupBy(pair)
+    return per_pair.agg(F.max("score").alias("score")).withColumnRenamed("typed", "name")
 
 
 def _share(part: Column, whole: Column) -> Column:

@@ -7,6 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from catchwork.session import parallelism
+
 SOURCE_ORDER = ("row_order",)
 
 
@@ -55,3 +57,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "l
     Spark the table's true size before it decides whether to broadcast it.
     """
     return rows.join(table.hint("rebalance"), on, how)
+
+
+def spread(rows: DataFrame, *key: Column | str) -> DataFrame:
+    """Partition by key over all cores, for work so costly per row that Spark must not coalesce it by size."""
+    return rows.repartition(parallelism(rows.sparkSession), *key)

@@ -5,37 +5,39 @@ Inputs hold distinct, normalised texts:
 - names: `scope`, `name`
 - choices: `scope`, `choice`, `rank` (the lower wins a tie) and `copies` (the units spelt that way)
 
-A text of n characters is cut into n // 5 + 1 disjoint seeds. One edit spoils at most one seed,
-so a close match holds some seed intact, and joining on a text's rarest seeds finds it among very
-few others. What such a join misses has a known greatest score, so a name whose best find beats
-that is settled. Other names, and scopes too small to be worth indexing, are compared in tiles of
-bounded size that return only their leaders. No candidate is ever passed over for lack of room.
+In a large scope, texts meet by equi-joins on short seeds. One edit spoils at most one of a text's
+disjoint seeds, so its k + 1 rarest seeds find every match within k edits. What such a search misses
+has a known greatest score, and a name whose best find beats that is settled. The few other names,
+and scopes too small to be worth indexing, are compared in tiles of bounded size that return only
+their leaders. No candidate is ever passed over for lack of room.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from catchwork.functions.nets import units_needed, whole_times
+from catchwork.functions.numbers import units_needed, whole_times
 from catchwork.functions.similarity import block_score, edit_score
 from catchwork.operators.columns import computed_once
-from catchwork.operators.keyed import keep_last, lookup, top_per_group
+from catchwork.operators.keyed import keep_last, lookup, spread, top_per_group
 from catchwork.operators.score_tiles import TileScorer, block_tile, edit_tile, tile_leaders
-from catchwork.session import parallelism
 from catchwork.storage import materialize
 
 ACCEPTED_SCORE = 80
 CHARACTERS_PER_EDIT = 100 // (100 - ACCEPTED_SCORE)
-LONGEST_SEED = 4
-RAREST_SEEDS = 3
+# With fewer choices than this in a scope, building the seed index costs more than it saves.
+INDEXED_CHOICES = 16_384
 TILE_NAMES = 512
-TILE_CHOICES = 512
+TILE_CHOICES = 2_048
 
 NAME_KEY = ["scope", "name"]
+_SEED_KEY = ["scope", "in_name", "seed"]
 _SCORED = "scope string, name string, choice string, rank bigint, copies bigint, score int"
 
 
@@ -45,103 +47,115 @@ class Scorer:
 
     pair: Callable[[Column, Column], Column]
     tile: TileScorer
-    # For a name of some length, the greatest score of a choice that the rarest seeds can miss.
+    # The greatest score of a pair in which only that percentage of the shorter text needs no edit.
     ceiling: Callable[[Column], Column]
 
 
-def _edit_ceiling(size: Column) -> Column:
-    """A missed choice has an edit in each seed that was tried; if those were all, it is not acceptable."""
-    return F.greatest(F.floor(100 - F.try_divide(F.lit(100 * RAREST_SEEDS), size)), F.lit(ACCEPTED_SCORE - 1))
+EDIT = Scorer(edit_score, edit_tile, F.floor)
+BLOCKS = Scorer(block_score, block_tile, lambda fit: F.ceil(50 + fit / 2))
+SCORERS = {"edit": EDIT, "blocks": BLOCKS}
+
 
+@dataclass(frozen=True)
+class Search:
+    """A search for the acceptable matches within so many edits, by seeds of these lengths."""
 
-def _block_ceiling(size: Column) -> Column:
-    """The block score is a share of both texts, so an edit may cost it only half as much."""
-    return F.greatest(F.round(100 - F.try_divide(F.lit(50 * RAREST_SEEDS), size)), F.lit((100 + ACCEPTED_SCORE) / 2))
+    edits: int
+    seed_lengths: Sequence[int]
 
+    def edits_in(self, text: Column | str) -> Column:
+        """The edits to allow for in a text; a short one is not acceptable with as many."""
+        return F.least(whole_times(F.length(text), CHARACTERS_PER_EDIT), F.lit(self.edits)).cast("int")
 
-EDIT = Scorer(edit_score, edit_tile, _edit_ceiling)
-BLOCKS = Scorer(block_score, block_tile, _block_ceiling)
-SCORERS = {"edit": EDIT, "blocks": BLOCKS}
+    def best_missed_fit(self) -> Column:
+        """The greatest percentage of the shorter text that needs no edit in a pair that the search misses."""
+        with_one_more = 100 - F.try_divide(F.lit(100 * (self.edits + 1)), F.length("name"))
+        return F.greatest(with_one_more, F.lit(ACCEPTED_SCORE - 1))
 
 
-def _both_sides(names: DataFrame, choices: DataFrame) -> DataFrame:
+# Most names occur unchanged in their choice, which long seeds find with hardly any chance meetings.
+UNCHANGED = Search(edits=0, seed_lengths=(1, 3, 5, 7, 10))
+MISTYPED = Search(edits=2, seed_lengths=(1, 2, 3, 4, 5))
+
+
+def _both_sides(names: DataFrame, choices: DataFrame, floor: Column | int = 0) -> DataFrame:
     nothing = F.lit(0).cast("bigint")
     return (
-        names.select("scope", F.lit(True), "name", nothing, nothing)
-        .union(choices.select("scope", F.lit(False), "choice", "rank", "copies"))
-        .toDF("scope", "is_name", "text", "rank", "copies")
+        names.select("scope", F.lit(True), "name", nothing, nothing, F.lit(floor))
+        .union(choices.select("scope", F.lit(False), "choice", "rank", "copies", F.lit(0)))
+        .toDF("scope", "is_name", "text", "rank", "copies", "floor")
     )
 
 
-def _seeds(texts: DataFrame) -> DataFrame:
+def _seeds(texts: DataFrame, search: Search) -> DataFrame:
     """Each text's disjoint seeds, to be looked for on the other side."""
     size, piece = F.length("text"), F.col("piece")
-    pieces = whole_times(size, CHARACTERS_PER_EDIT) + 1
+    pieces = F.greatest(search.edits_in("text") + 1, whole_times(size, max(search.seed_lengths)))
     start, end = (whole_times(number * size, pieces).cast("int") for number in (piece, piece + 1))
+    longest_that_fits = F.greatest(*(F.when(end - start >= length, length) for length in search.seed_lengths))
     return texts.withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1))).select(
         "scope",
         (~F.col("is_name")).alias("in_name"),
-        F.substr("text", start + 1, F.least(end - start, F.lit(LONGEST_SEED))).alias("seed"),
+        F.substr("text", start + 1, longest_that_fits).alias("seed"),
         start.alias("seed_at"),
         F.struct("text", "rank", "copies").alias("short"),
     )
 
 
-def _runs(texts: DataFrame) -> DataFrame:
+def _runs(texts: DataFrame, search: Search) -> DataFrame:
     """Every run of characters in each text that a seed could equal."""
-    sized = texts.withColumn("size", F.explode(F.sequence(F.lit(1), F.lit(LONGEST_SEED))))
     last = F.length("text") - F.col("size")
-    return sized.where(last >= 0).withColumn("run_at", F.explode(F.sequence(F.lit(0), last))).select(
-        "scope",
-        F.col("is_name").alias("in_name"),
-        F.substr("text", F.col("run_at") + 1, "size").alias("seed"),
-        "run_at",
-        F.struct("text", "rank", "copies").alias("long"),
+    return (
+        texts.withColumn("size", F.explode(F.lit(list(search.seed_lengths))))
+        .where(last >= 0)
+        .withColumn("run_at", F.explode(F.sequence(F.lit(0), last)))
+        .select(
+            "scope",
+            F.col("is_name").alias("in_name"),
+            F.substr("text", F.col("run_at") + 1, "size").alias("seed"),
+            "run_at",
+            F.struct("text", "rank", "copies").alias("long"),
+        )
     )
 
 
-def close_pairs(names: DataFrame, choices: DataFrame, rarest: int | None = RAREST_SEEDS) -> DataFrame:
-    """All acceptable pairs with fewer than `rarest` edits, or with any number for None, and few other pairs."""
-    tasks = parallelism(names.sparkSession)
-    texts = _both_sides(names, choices).repartition(tasks, "scope", "text")
-    key = ["scope", "in_name", "seed"]
-    # Spark sizes an exploded table like its input, so these joins must not be left to broadcast.
-    seeds, runs = _seeds(texts), _runs(texts).hint("merge")
-    edits = whole_times(F.length("short.text"), CHARACTERS_PER_EDIT)
-    if rarest is not None:
-        counted = seeds.join(_runs(texts).groupBy(key).count().hint("rebalance").hint("merge"), key, "left")
-        seeds = top_per_group(counted, ["scope", "in_name", "short"], ["count", "seed_at"], rarest)
-        edits = F.least(edits, F.lit(rarest - 1))
-
-    # The seed lines the texts up to within the edits, so one comparison drops chance meetings before any shuffle.
-    short, long = F.col("short.text"), F.col("long.text")
-    lined_up = F.substr(long, F.greatest(F.col("run_at") - F.col("seed_at"), F.lit(0)) + 1, F.length(short))
-    near = F.call_function("levenshtein", short, lined_up, (2 * edits).cast("int")) >= 0
+def _lines_up(search: Search) -> Column:
+    """True if the texts are close where their seed met. Each edit can have moved the seed by one place."""
+    short, edits = F.col("short.text"), search.edits_in("short.text")
+
+    def within(limit: Column, shift: int) -> Column:
+        start = F.greatest(F.col("run_at") - F.col("seed_at") + shift, F.lit(0))
+        return F.call_function("levenshtein", short, F.substr("long.text", start + 1, F.length(short)), limit) >= 0
+
+    # One lenient comparison drops most chance meetings before each shift is tried.
+    at_some_shift = reduce(or_, (within(edits, shift) for shift in range(-search.edits, search.edits + 1)))
+    return (F.length(short) <= F.length("long.text")) & within(2 * edits, 0) & at_some_shift
+
+
+def close_pairs(names: DataFrame, choices: DataFrame, search: Search = MISTYPED) -> DataFrame:
+    """All acceptable pairs within the search's edits, and hardly any others."""
+    texts = spread(_both_sides(names, choices), "scope", "text")
+    seeds = materialize(_seeds(texts, search))
+    runs = materialize(_runs(texts, search).join(seeds, _SEED_KEY, "semi"))
+    counted = lookup(seeds, runs.groupBy(_SEED_KEY).count(), _SEED_KEY)
+    rarest = top_per_group(counted, ["scope", "in_name", "short"], ["count", "seed_at"], search.edits + 1)
+
     name = F.when(F.col("in_name"), F.col("long")).otherwise(F.col("short"))
     choice = F.when(F.col("in_name"), F.col("short")).otherwise(F.col("long"))
-    return (
-        seeds.join(runs, key)
-        .where((F.length(short) <= F.length(long)) & near)
+    meetings = (
+        rarest.join(runs.hint("merge"), _SEED_KEY)
+        .where(_lines_up(search))
         .select("scope", name["text"], choice["text"], choice["rank"], choice["copies"])
         .toDF(*NAME_KEY, "choice", "rank", "copies")
-        .repartition(tasks, *NAME_KEY, "choice")
-        .distinct()
     )
+    return spread(meetings, *NAME_KEY, "choice").distinct()
 
 
-def _scored(pairs: DataFrame, scorer: Scorer) -> DataFrame:
-    return computed_once(pairs, score=scorer.pair(F.col("name"), F.col("choice")))
-
-
-def _settling_pairs(names: DataFrame, choices: DataFrame, scorer: Scorer) -> DataFrame:
-    """The scored pairs that nothing missed by the rarest seeds can beat or tie."""
-    scored = _scored(close_pairs(names, choices), scorer)
-    return materialize(scored.where(F.col("score") > scorer.ceiling(F.length("name"))))
-
-
-def scan_leaders(names: DataFrame, choices: DataFrame, scorer: Scorer = EDIT, places: int = 1) -> DataFrame:
-    """Compare names with their whole scope tile by tile, keeping each name's first `places` in a tile."""
-    texts = _both_sides(names, choices)
+def scan_leaders(
+    names: DataFrame, choices: DataFrame, scorer: Scorer = EDIT, places: int = 1, floor: Column | int = 0
+) -> DataFrame:
+    """Compare names with their scope tile by tile, keeping a tile's first `places` that reach the name's `floor`."""
+    texts = _both_sides(names, choices, floor)
     is_name = F.col("is_name")
     grid = texts.groupBy("scope").agg(
         units_needed(F.count_if(is_name), TILE_NAMES).alias("tile_rows"),
@@ -149,49 +163,61 @@ def scan_leaders(names: DataFrame, choices: DataFrame, scorer: Scorer = EDIT, pl
     )
     grid = grid.where(F.least("tile_rows", "tile_columns") > 0)
 
-    def spread(tiles: str, stays_in_one: Column) -> Column:
+    def tile_numbers(tiles: str, stays_in_one: Column) -> Column:
         one = F.array(F.pmod(F.xxhash64("text"), F.col(tiles)))
         return F.explode(F.when(stays_in_one, one).otherwise(F.sequence(F.lit(0), F.col(tiles) - 1)))
 
     tile_key, tile_scorer = ["scope", "tile_row", "tile_column"], scorer.tile
-    return (
+    placed = (
         lookup(texts, grid, "scope", "inner")
-        .withColumn("tile_row", spread("tile_rows", is_name))
-        .withColumn("tile_column", spread("tile_columns", ~is_name))
+        .withColumn("tile_row", tile_numbers("tile_rows", is_name))
+        .withColumn("tile_column", tile_numbers("tile_columns", ~is_name))
         .select(*texts.columns, "tile_row", "tile_column")
-        .repartition(parallelism(names.sparkSession), *tile_key)
-        .groupBy(*tile_key)
-        .applyInPandas(lambda tile: tile_leaders(tile, tile_scorer, places), _SCORED)
     )
+    tiles = spread(placed, *tile_key).groupBy(*tile_key)
+    return tiles.applyInPandas(lambda tile: tile_leaders(tile, tile_scorer, places), _SCORED)
 
 
-def leading_pairs(names: DataFrame, choices: DataFrame, scorer: Scorer = EDIT, places: int = 1) -> DataFrame:
-    """Scored pairs that hold every name's best choice and some runners-up, more of them for more `places`."""
-    large_scopes = choices.groupBy("scope").count().where(F.col("count") > TILE_CHOICES)
-    if large_scopes.isEmpty():
-        return scan_leaders(names, choices, scorer, places)
-    settled = _settling_pairs(*(lookup(side, large_scopes, "scope", "semi") for side in (names, choices)), scorer)
-    return settled.unionByName(scan_leaders(materialize(names.join(settled, NAME_KEY, "anti")), choices, scorer, places))
+def _search(names: DataFrame, choices: DataFrame, scorer: Scorer, search: Search) -> tuple[DataFrame, DataFrame]:
+    """The scored pairs that a search finds, and those of them that nothing it missed can beat or tie."""
+    score = scorer.pair(F.col("name"), F.col("choice"))
+    found = materialize(computed_once(close_pairs(names, choices, search), score=score))
+    return found, found.where(F.col("score") > scorer.ceiling(search.best_missed_fit()))
 
 
-def _winners(scored: DataFrame) -> DataFrame:
-    """Each name's best `choice`, its `score`, and `n_tied`, the units with that score."""
-    per_score = scored.groupBy(*NAME_KEY, "score").agg(
-        F.min_by("choice", F.struct("rank", "choice")).alias("choice"), F.sum("copies").alias("n_tied")
+def leading_pairs(
+    names: DataFrame, choices: DataFrame, scorer: Scorer = EDIT, places: int = 1, floor: int = 0
+) -> DataFrame:
+    """Scored pairs that hold every name's best choices from `floor` up, and more runners-up for more `places`."""
+    large_scopes = choices.groupBy("scope").count().where(F.col("count") >= INDEXED_CHOICES)
+    if large_scopes.isEmpty():
+        return scan_leaders(names, choices, scorer, places, floor)
+
+    indexed_names, indexed_choices = (
+        materialize(lookup(side, large_scopes, "scope", "semi")) for side in (names, choices)
+    )
+    _, unchanged = _search(indexed_names, indexed_choices, scorer, UNCHANGED)
+    others = materialize(indexed_names.join(unchanged, NAME_KEY, "anti"))
+    found, mistyped = _search(others, indexed_choices, scorer, MISTYPED)
+    settled = unchanged.unionByName(mistyped)
+
+    best_found = found.groupBy(NAME_KEY).agg(F.max("score").alias("best_found"))
+    unsettled = names.where(scorer.ceiling(MISTYPED.best_missed_fit()) >= floor).join(settled, NAME_KEY, "anti")
+    unsettled = materialize(unsettled.join(best_found, NAME_KEY, "left"))
+    scanned = scan_leaders(unsettled, choices, scorer, places, F.greatest("best_found", F.lit(floor)))
+    return settled.where(F.col("score") >= floor).unionByName(scanned)
+
+
+def best_choices(names: DataFrame, choices: DataFrame, scorer: Scorer = EDIT, floor: int = 0) -> DataFrame:
+    """The best `choice`, its `score` and `n_tied`, the units with that score, of every name that reaches `floor`."""
+    per_score = (
+        leading_pairs(names, choices, scorer, floor=floor)
+        .groupBy(*NAME_KEY, "score")
+        .agg(F.min_by("choice", F.struct("rank", "choice")).alias("choice"), F.sum("copies").alias("n_tied"))
     )
     return keep_last(per_score, NAME_KEY, ["score"])
 
 
-def best_choices(names: DataFrame, choices: DataFrame, scorer: Scorer = EDIT) -> DataFrame:
-    """`choice`, `score` and `n_tied` for every name whose scope has choices, however poor its best is."""
-    return _winners(leading_pairs(names, choices, scorer))
-
-
 def accepted_choices(names: DataFrame, choices: DataFrame) -> DataFrame:
-    """The best `choice` and its edit `score` for every name that has an acceptable one.
-
-    An acceptable pair always shares one of all its seeds, so unsettled names need no tiles here.
-    """
-    settled = _settling_pairs(names, choices, EDIT)
-    others = _scored(close_pairs(names.join(settled, NAME_KEY, "anti"), choices, rarest=None), EDIT)
-    return _winners(settled.unionByName(others.where(F.col("score") >= ACCEPTED_SCORE))).drop("n_tied")
+    """The best `choice` and its edit `score` for every name that has an acceptable one."""
+    return best_choices(names, choices, floor=ACCEPTED_SCORE).drop("n_tied")

@@ -2,58 +2,97 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from catchwork.functions.nets import units_needed, whole_times
+from catchwork.functions.numbers import units_needed, whole_times
 from catchwork.functions.similarity import grams
-from catchwork.operators.keyed import lookup
+from catchwork.operators.keyed import lookup, spread
 from catchwork.storage import materialize
 
+# A bucket of more texts than this is split before its texts are compared.
+BUCKET_TEXTS = 1_000
 # Up to this many trigrams a text is indexed by pairs of them, beyond it by single ones.
 PAIRED_TRIGRAMS = 60
 
 
-def _segment_key(length: Column, segment: Column, shift: Column, segments: int) -> Column:
-    """The signature of one segment of a text of `length`, looked for `shift` characters further on."""
-    start, end = whole_times(length * segment, segments), whole_times(length * (segment + 1), segments)
-    piece = F.substr("text", (start + shift + 1).cast("int"), (end - start).cast("int"))
-    return F.xxhash64("block", length, segment, piece)
+def _by_segment(rows: DataFrame, places: Sequence[Sequence[int]], segments: int) -> DataFrame:
+    """Move each row into a finer `bucket` for each place, and cut the segment that names it out of its `rest`.
+
+    A place says by how much the partner is shorter, which of its segments is meant, and how far that has moved.
+    """
+    gap, segment, shift = (F.col("place")[field] for field in range(3))
+    length = F.length("rest") - gap
+    start, end = (whole_times(length * number, segments).cast("int") + shift for number in (segment, segment + 1))
+    return (
+        rows.withColumn("place", F.explode(F.lit([list(place) for place in places])))
+        .where((length >= 0) & (start >= 0) & (end <= F.length("rest")))
+        .withColumns(
+            {
+                "bucket": F.xxhash64("bucket", length, segment, F.substr("rest", start + 1, end - start)),
+                "rest": F.concat(F.left("rest", start), F.substr("rest", end + 1)),
+            }
+        )
+        .drop("place")
+    )
+
+
+def _letters(text: str) -> Column:
+    """A bit for each letter that occurs in a text. One edit changes two bits at most."""
+
+    def with_letter(bits: Column, letter: Column) -> Column:
+        return bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.ascii(letter)))
+
+    return F.aggregate(F.split(text, ""), F.lit(0).cast("bigint"), with_letter)
+
+
+def _close_in_bucket(shorter: DataFrame, longer: DataFrame, max_edits: int) -> DataFrame:
+    size_a, size_b = F.length("text_a"), F.length("text_b")
+    similar_letters = F.bit_count(F.col("letters_a").bitwiseXOR(F.col("letters_b"))) <= 2 * max_edits
+    return (
+        longer.drop("rest")
+        .join(shorter.drop("rest").hint("shuffle_hash"), ["bucket", "block"])
+        .where(similar_letters & ((size_a < size_b) | ((size_a == size_b) & (F.col("text_a") < F.col("text_b")))))
+        .select("block", "text_a", "text_b", F.levenshtein("text_a", "text_b", max_edits).alias("distance"))
+        .where(F.col("distance") >= 0)
+    )
 
 
 def within_edits(texts: DataFrame, max_edits: int) -> DataFrame:
     """Pairs of different texts of one block at most `max_edits` apart, from distinct `block`, `text` rows.
 
-    Returns `block`, `text_a`, `text_b` and `distance`. The shorter text is cut into one segment
-    more than there may be edits, so one segment survives and can have moved only a little
-    (Pass-Join; Li, Deng, Wang and Feng, 2011).
+    Returns `block`, `text_a`, `text_b` and `distance`. The shorter text is cut into one segment more
+    than there may be edits, so one segment survives and can have moved only a little (Pass-Join; Li,
+    Deng, Wang and Feng, 2011). Where many texts share a segment, such as a common first name, their
+    rests must be as close as they are, so that bucket is split in the same way instead of compared.
     """
     segments = max_edits + 1
-    places = [
+    unmoved = [(0, segment, 0) for segment in range(segments)]
+    moved = [
         (gap, segment, shift)
         for gap in range(segments)
         for segment in range(segments)
         for shift in range(-segment, segment + 1)
         if abs(gap - shift) <= max_edits - segment
     ]
-    length = F.length("text")
-    index = texts.withColumn("segment", F.explode(F.lit(list(range(segments))))).select(
-        _segment_key(length, F.col("segment"), F.lit(0), segments).alias("key"), "block", F.col("text").alias("text_a")
-    )
-    gap, segment, shift = (F.col("place")[field] for field in range(3))
-    probes = texts.withColumn("place", F.explode(F.lit([list(place) for place in places]))).select(
-        _segment_key(length - gap, segment, shift, segments).alias("key"), "block", F.col("text").alias("text_b")
-    )
-    size_a, size_b = F.length("text_a"), F.length("text_b")
-    return (
-        probes.join(index.hint("shuffle_hash"), ["key", "block"])
-        .where((size_a < size_b) | ((size_a == size_b) & (F.col("text_a") < F.col("text_b"))))
-        .select("block", "text_a", "text_b", F.levenshtein("text_a", "text_b", max_edits).alias("distance"))
-        .where(F.col("distance") >= 0)
-        .distinct()
-    )
+    whole = materialize(texts.select("block", "text", _letters("text").alias("letters")))
+    whole = whole.withColumns({"bucket": F.xxhash64("block"), "rest": F.col("text")})
+    shorter = whole.withColumnsRenamed({"text": "text_a", "letters": "letters_a"})
+    longer = whole.withColumnsRenamed({"text": "text_b", "letters": "letters_b"})
+
+    found = []
+    while True:
+        shorter, longer = _by_segment(shorter, unmoved, segments), _by_segment(longer, moved, segments)
+        divisible = shorter.where(F.length("rest") >= segments)
+        crowded = materialize(divisible.groupBy("bucket").count().where(F.col("count") > BUCKET_TEXTS))
+        if crowded.isEmpty():
+            return reduce(DataFrame.union, found, _close_in_bucket(shorter, longer, max_edits)).distinct()
+        found.append(_close_in_bucket(shorter.join(crowded, "bucket", "anti"), longer, max_edits))
+        shorter, longer = (materialize(side.join(crowded, "bucket", "semi")) for side in (shorter, longer))
 
 
 def _prefix(shared: Fraction, spare: int) -> Column:
@@ -80,9 +119,8 @@ def similar_by_trigrams(texts: DataFrame, threshold: Fraction) -> DataFrame:
     """
     pieces = texts.select("text", F.explode(grams("text", 3)).alias("trigram"))
     rarest_first = F.array_sort(F.collect_list(F.struct("count", "trigram")))["trigram"]
-    sets = materialize(
-        lookup(pieces, pieces.groupBy("trigram").count(), "trigram").groupBy("text").agg(rarest_first.alias("trigrams"))
-    )
+    counted = lookup(pieces, pieces.groupBy("trigram").count(), "trigram")
+    sets = materialize(spread(counted, "text").groupBy("text").agg(rarest_first.alias("trigrams")))
 
     # The smaller set of a pair decides the kind of signature; the larger one offers all that may apply.
     size = F.size("trigrams")

@@ -17,29 +17,29 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from catchwork.functions.nets import total
+from catchwork.functions.numbers import total
 from catchwork.session import parallelism
 
 ONE_SLICE_ROWS = 20_000
 LEAST_SLICE_ROWS = 200
-SLICES_PER_TASK = 8
-MOST_SLICES = 20_000
+SLICES_PER_TASK = 24
+MOST_SLICES = 50_000
 
-_SLICE = "_slice"
+_KEY, _SLICE, _HOME_SLICE = "_key", "_slice", "_home_slice"
 
 
 class _Slices:
     """Cuts in a table's sort order. Slice `s` holds the keys after cut `s - 1`, up to cut `s`."""
 
     def __init__(self, rows: DataFrame, group: Sequence[str], order: Sequence[str]):
-        self.group, self.order = list(group), list(order)
+        self._group, self._order = list(group), list(order)
         kinds = dict(rows.dtypes)
-        self.key = F.struct(
-            *(F.unix_micros(name).alias(name) if kinds[name] == "timestamp" else name for name in [*group, *order])
-        )
-        keys = rows.select(self.key.alias("key"))
-        self.cuts = self._sample(keys)
-        self._cut_array = F.from_json(F.lit(f"[{','.join(self.cuts)}]"), ArrayType(keys.schema["key"].dataType))
+        # Cuts travel as JSON, which would round timestamps to milliseconds.
+        fields = (F.unix_micros(name).alias(name) if kinds[name] == "timestamp" else name for name in [*group, *order])
+        keyed = rows.withColumns({_KEY: F.struct(*fields), _SLICE: F.lit(0)})
+        self.cuts = self._sample(keyed.select(_KEY))
+        self._cut_array = F.from_json(F.lit(f"[{','.join(self.cuts)}]"), ArrayType(keyed.schema[_KEY].dataType))
+        self.rows = self._search(keyed)
 
     @staticmethod
     def _sample(keys: DataFrame) -> list[str]:
@@ -47,46 +47,52 @@ class _Slices:
         if size <= ONE_SLICE_ROWS:
             return []
         wanted = min(SLICES_PER_TASK * parallelism(keys.sparkSession), size // LEAST_SLICE_ROWS, MOST_SLICES)
-        sample = keys.sample(wanted / size, seed=0).orderBy("key").limit(2 * wanted)
-        return [cut for (cut,) in sample.select(F.to_json("key")).collect()]
+        sample = keys.sample(wanted / size, seed=0).orderBy(_KEY).limit(2 * wanted)
+        return [cut for (cut,) in sample.select(F.to_json(_KEY)).collect()]
+
+    def _search(self, rows: DataFrame) -> DataFrame:
+        """Count the cuts below each key by binary search. One projection per step keeps it in generated code."""
+        below = F.col(_SLICE)
+        for power in reversed(range(len(self.cuts).bit_length())):
+            further = below + 2**power
+            rows = rows.withColumn(_SLICE, F.when(self.cut(further - 1) < F.col(_KEY), further).otherwise(below))
+        return rows
 
     def cut(self, number: Column) -> Column:
+        """The key at that cut; null if there is no such cut."""
         return F.get(self._cut_array, number)
 
-    def slice_number(self) -> Column:
-        """The number of cuts below the row's key, by binary search."""
-        strides = [2**power for power in range(len(self.cuts).bit_length(), -1, -1)]
-        return F.aggregate(
-            F.lit(strides),
-            F.lit(0),
-            lambda below, stride: F.when(self.cut(below + stride - 1) < self.key, below + stride).otherwise(below),
-        )
-
     def splits_own_group(self, number: Column) -> Column:
         """True if that cut falls within the row's group."""
         cut = self.cut(number)
         splits = cut.isNotNull()
-        for name in self.group:
+        for name in self._group:
             splits &= F.equal_null(cut[name], name)
         return splits
 
     def window(self) -> WindowSpec:
-        return Window.partitionBy(_SLICE, *self.group).orderBy(*self.order)
-
-    def carries(self, sliced: DataFrame, amounts: Sequence[Column]) -> Column:
-        """For each cut, the totals of its group up to the cut: an array with one array per cut."""
-        tails = {}
-        if self.cuts:
-            totals = (total(amount, self.splits_own_group(F.col(_SLICE))) for amount in amounts)
-            tails = {row[0]: row[1:] for row in sliced.groupBy(_SLICE).agg(*totals).collect()}
+        """The part of the row's group that lies in its slice, in order."""
+        return Window.partitionBy(_SLICE, *self._group).orderBy(*self._order)
+
+    def carried(self, amounts: Sequence[Column]) -> list[Column]:
+        """For each amount, the total of the row's group in the slices before its own."""
+        if not self.cuts:
+            return [F.lit(0)] * len(amounts)
+        reaching_the_cut = (total(amount, self.splits_own_group(F.col(_SLICE))) for amount in amounts)
+        tails = {row[0]: row[1:] for row in self.rows.groupBy(_SLICE).agg(*reaching_the_cut).collect()}
+
         nothing = [0] * len(amounts)
         so_far: dict[tuple, list[int]] = {}
-        carried = []
+        at_cuts = []
         for number, cut in enumerate(map(json.loads, self.cuts)):
-            group = tuple(cut.get(name) for name in self.group)
+            group = tuple(cut.get(name) for name in self._group)
             so_far[group] = [a + b for a, b in zip(so_far.get(group, nothing), tails.get(number, nothing))]
-            carried.append(so_far[group])
-        return F.from_json(F.lit(json.dumps(carried)), "array<array<bigint>>")
+            at_cuts.append(so_far[group])
+
+        lower_cut = F.col(_SLICE) - 1
+        continues = self.splits_own_group(lower_cut)
+        arrays = (F.from_json(F.lit(json.dumps(totals)), "array<bigint>") for totals in zip(*at_cuts))
+        return [F.when(continues, F.get(totals, lower_cut)).otherwise(0) for totals in arrays]
 
 
 def running_totals(
@@ -97,16 +103,12 @@ def running_totals(
     Rows come out in sorted runs, so a table written from them can be pruned by group.
     """
     slices = _Slices(rows, group, order)
-    sliced = rows.withColumn(_SLICE, slices.slice_number())
     values = [F.coalesce(amount.cast("bigint"), F.lit(0)) for amount in amounts.values()]
-    lower_cut = F.col(_SLICE) - 1
-    carried = F.when(slices.splits_own_group(lower_cut), F.get(slices.carries(sliced, values), lower_cut))
     so_far = slices.window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     totals = {
-        name: F.sum(value).over(so_far) + F.coalesce(F.get(carried, place), F.lit(0))
-        for place, (name, value) in enumerate(zip(amounts, values))
+        name: F.sum(value).over(so_far) + before for name, value, before in zip(amounts, values, slices.carried(values))
     }
-    return sliced.repartition(_SLICE).withColumns(totals).drop(_SLICE)
+    return slices.rows.drop(_KEY).repartition(_SLICE).withColumns(totals).drop(_SLICE)
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], group: Sequence[str] = (), name: str = "position") -> DataFrame:
@@ -114,17 +116,26 @@ def number_rows(rows: DataFrame, order: Sequence[str], group: Sequence[str] = ()
     return running_totals(rows, {name: F.lit(1)}, order, group)
 
 
-def with_previous(rows: DataFrame, values: Mapping[str, Column], order: Sequence[str], group: Sequence[str]) -> DataFrame:
+def number_after(rows: DataFrame, order: Sequence[str], earlier: DataFrame) -> DataFrame:
+    """Give new rows a `row_order` that goes on from the last one of an `earlier` table."""
+    (last_row,) = earlier.agg(F.max("row_order")).first()
+    return number_rows(rows, order, name="row_order").withColumn("row_order", F.col("row_order") + (last_row or 0))
+
+
+def with_previous(
+    rows: DataFrame, values: Mapping[str, Column], order: Sequence[str], group: Sequence[str]
+) -> DataFrame:
     """Add, under each name in `values`, that value of the group's row before; null for its first row."""
     slices = _Slices(rows, group, order)
-    own = F.col("_own_slice")
+    home = F.col(_HOME_SLICE)
     # The row at a cut is lent to the next slice, whose first row has to see it.
-    visits = F.when(slices.cut(own) == slices.key, F.array(own, own + 1)).otherwise(F.array(own))
+    visits = F.when(slices.cut(home) == F.col(_KEY), F.array(home, home + 1)).otherwise(F.array(home))
     return (
-        rows.withColumn("_own_slice", slices.slice_number())
+        slices.rows.withColumnRenamed(_SLICE, _HOME_SLICE)
         .withColumn(_SLICE, F.explode(visits))
+        .drop(_KEY)
         .repartition(_SLICE)
         .withColumns({name: F.lag(value).over(slices.window()) for name, value in values.items()})
-        .where(F.col(_SLICE) == own)
-        .drop(_SLICE, "_own_slice")
+        .where(F.col(_SLICE) == home)
+        .drop(_SLICE, _HOME_SLICE)
     )

@@ -1,14 +1,14 @@
-"""Score a bounded tile of names against a bounded tile of choices inside one task.
+"""The leading choices of each name within one bounded tile of names and choices.
 
-Each stretch of the longer text is compared with the shorter one bit-parallel, one bit per
-character of the shorter text, and NumPy steps through all stretches of the tile at once.
+One pass over the longer text of every pair gives a ceiling on its score, and only pairs that could
+still lead are scored exactly. Both steps are bit-parallel, with one bit per character of the shorter
+text (Myers, 1999; Hyyrö, 2004), and NumPy runs them for many pairs at once.
 """
 
 from __future__ import annotations
 
-import heapq
 import sys
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -19,97 +19,185 @@ from catchwork.functions.similarity import block_similarity
 # Tasks get this module's code with their closure, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Arrays of this many cells stay in the processor's cache.
 CELLS_AT_ONCE = 1 << 16
+NOT_SCORED = -1
 
-Rating = Callable[[Iterable[np.ndarray], np.ndarray, int, np.ndarray], np.ndarray]
-TileScorer = Callable[[Sequence[str], Sequence[str], int], np.ndarray]
+# Rates pairs of texts, given as the numbers of the shorter and of the longer ones.
+PairRating = Callable[[np.ndarray, np.ndarray], np.ndarray]
+TileScorer = Callable[[Sequence[str], Sequence[str], int, np.ndarray | int], np.ndarray]
+
+
+def _spread(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For runs of these lengths laid end to end, each cell's run and its place in the run."""
+    run = np.repeat(np.arange(len(counts)), counts)
+    return run, np.arange(len(run)) - (np.cumsum(counts) - counts)[run]
+
+
+def _batches(kinds: np.ndarray, cells: np.ndarray) -> Iterator[np.ndarray]:
+    """Item numbers in batches of one kind and about `CELLS_AT_ONCE` cells."""
+    for kind in np.unique(kinds):
+        items = np.flatnonzero(kinds == kind)
+        yield from np.split(items, np.flatnonzero(np.diff(np.cumsum(cells[items]) // CELLS_AT_ONCE)) + 1)
+
+
+def _first_places(scores: np.ndarray, places: int) -> np.ndarray:
+    """The columns of each row's greatest scores; the earlier column wins a tie."""
+    return np.argsort(-scores.astype(np.int8), axis=1, kind="stable")[:, :places]
+
+
+def _edit_step(equal: np.ndarray, rises: np.ndarray, falls: np.ndarray, start_cost: int) -> tuple[np.ndarray, ...]:
+    """The next column of the edit table as its `rises` and `falls`, and which cells `gain` and `drop` on the way."""
+    unchanged = (((equal & rises) + rises) ^ rises) | equal | falls
+    gain, drop = falls | ~(unchanged | rises), rises & unchanged
+    gain_above = gain + gain + start_cost
+    return (drop + drop) | ~(unchanged | gain_above), gain_above & unchanged, gain, drop
+
+
+def _bits(words: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(words).astype(np.int32)
 
 
 def _edit_rating(steps: Iterable[np.ndarray], ones: np.ndarray, size: int, widths: np.ndarray) -> np.ndarray:
-    """Each stretch's score by Levenshtein distance (Myers, 1999)."""
+    """The edit score of each stretch that is as long as the shorter text."""
     rises, falls = ones, ones ^ ones
     for equal in steps:
-        unchanged = (((equal & rises) + rises) ^ rises) | equal | falls
-        gains = (falls | ~(unchanged | rises)) << 1 | 1
-        rises, falls = ((rises & unchanged) << 1 | ~(unchanged | gains)) & ones, gains & unchanged & ones
-    kept = np.bitwise_count(falls).astype(np.int32) - np.bitwise_count(rises).astype(np.int32)
-    return 100 * kept // size
+        rises, falls, _, _ = _edit_step(equal, rises & ones, falls, start_cost=1)
+    return np.where(widths == size, 100 * (_bits(falls & ones) - _bits(rises & ones)) // size, 0)
 
 
 def _overlap_rating(steps: Iterable[np.ndarray], ones: np.ndarray, size: int, widths: np.ndarray) -> np.ndarray:
-    """A ceiling on each stretch's block score, from its longest common subsequence (Hyyrö, 2004)."""
+    """A ceiling on each stretch's block score, from its longest common subsequence with the shorter text."""
     unmatched = ones
-    for equal in steps:
-        matched = unmatched & equal
+    for step, equal in enumerate(steps):
+        matched = (unmatched & equal) * (step < widths)
         unmatched = ((unmatched + matched) | (unmatched - matched)) & ones
-    shared = size - np.bitwise_count(unmatched).astype(np.int32)
-    return np.rint(200 * shared / (size + widths[:, None])).astype(np.int32)
-
-
-def _rate_size(shorts: list[np.ndarray], longs: list[np.ndarray], letters: int, rating: Rating, cut: bool) -> np.ndarray:
-    """The best rating of equally long `shorts` over the stretches of `longs`, with those `cut` by the end."""
-    size = len(shorts[0])
-    lengths = np.array([len(text) for text in longs])
-    counts = lengths if cut else lengths - size + 1
-    firsts, ends = np.cumsum(counts) - counts, np.cumsum(lengths)
-    starts = np.arange(counts.sum()) + np.repeat(ends - lengths - firsts, counts)
-    widths = np.minimum(size, np.repeat(ends, counts) - starts)
-    joined = np.concatenate(longs)
-    ones = np.array([(1 << size) - 1], np.min_scalar_type((1 << size) - 1))
-
-    best = []
-    batch = max(CELLS_AT_ONCE // len(starts), 1)
-    for first in range(0, len(shorts), batch):
-        patterns = np.stack(shorts[first : first + batch])
-        # Bit i of masks[letter, p] says that pattern p has the letter at place i. The last row matches nothing.
-        masks = np.zeros((letters + 1, len(patterns)), ones.dtype)
-        for place in range(size):
-            masks[patterns[:, place], np.arange(len(patterns))] |= 1 << place
-        seen = (np.where(step < widths, joined.take(starts + step, mode="clip"), letters) for step in range(size))
-        ratings = rating((masks.take(codes, axis=0) for codes in seen), ones, size, widths)
-        best.append(np.maximum.reduceat(ratings, firsts))
-    return np.hstack(best).T
-
-
-def _rate(names: Sequence[str], choices: Sequence[str], rating: Rating, cut: bool) -> np.ndarray:
-    """A names-by-choices matrix of ratings; 0 where either text is empty."""
-    lengths = np.array([len(text) for text in [*names, *choices]])
-    points = np.frombuffer("".join([*names, *choices]).encode("utf-32-le"), np.uint32)
-    alphabet, codes = np.unique(points, return_inverse=True)
-    texts = np.split(codes, np.cumsum(lengths)[:-1])
-    name_side = texts[: len(names)], lengths[: len(names)]
-    choice_side = texts[len(names) :], lengths[len(names) :]
-
-    ratings = np.zeros((len(names), len(choices)), np.int32)
-    # Of two equally long texts the name counts as the shorter.
-    for (shorts, sizes), (longs, room), margin, view in (
-        (name_side, choice_side, 0, ratings),
-        (choice_side, name_side, 1, ratings.T),
-    ):
-        for size in np.unique(sizes[(sizes > 0) & (sizes + margin <= room.max())]):
-            rows, columns = np.flatnonzero(sizes == size), np.flatnonzero(room >= size + margin)
-            chosen = [shorts[row] for row in rows], [longs[column] for column in columns]
-            view[np.ix_(rows, columns)] = _rate_size(*chosen, len(alphabet), rating, cut)
-    return ratings
-
-
-def edit_tile(names: Sequence[str], choices: Sequence[str], places: int) -> np.ndarray:
-    """The edit score of every name and choice."""
-    return _rate(names, choices, _edit_rating, cut=False)
-
-
-def block_tile(names: Sequence[str], choices: Sequence[str], places: int) -> np.ndarray:
-    """The block score of every choice that may reach one of a name's first `places`; -1 for the others."""
-    ceilings = _rate(names, choices, _overlap_rating, cut=True)
-    scores = np.full_like(ceilings, -1)
-    for name, ceiling, row in zip(names, ceilings, scores):
-        leaders = [-1] * places
-        for column in np.argsort(-ceiling):
-            if ceiling[column] < leaders[0]:
-                break
-            row[column] = block_similarity(name, choices[column]) if ceiling[column] else 0
-            heapq.heappushpop(leaders, row[column])
-    return scores
+    return np.rint(200 * (size - _bits(unmatched)) / (size + widths))
+
+
+class _Tile:
+    """Names and choices, numbered in that order, as one array of small letter codes."""
+
+    def __init__(self, names: Sequence[str], choices: Sequence[str]):
+        self._texts = [*names, *choices]
+        self._names, self._choices = np.split(np.arange(len(self._texts)), [len(names)])
+        self._lengths = np.array([len(text) for text in self._texts], np.int32)
+        self._starts = np.cumsum(self._lengths) - self._lengths
+        points = np.frombuffer("".join(self._texts).encode("utf-32-le"), np.uint32)
+        self._alphabet, self._codes = np.unique(points, return_inverse=True)
+
+    def _masks(self, shorts: np.ndarray) -> np.ndarray:
+        """Bit i of `masks[letter, k]` says that the k-th of these texts has the letter at place i."""
+        text, place = _spread(self._lengths[shorts])
+        word = np.min_scalar_type(1 << int(place.max()))
+        masks = np.zeros((len(self._alphabet), len(shorts)), word)
+        np.bitwise_or.at(masks, (self._codes[self._starts[shorts][text] + place], text), 1 << place.astype(word))
+        return masks
+
+    def _edits_to_occur(self, shorts: np.ndarray, longs: np.ndarray) -> np.ndarray:
+        """The edits that each short text needs to occur anywhere in each long one. `longs` come longest first."""
+        masks = self._masks(shorts)
+        rises = ones = np.tile(np.bitwise_or.reduce(masks), (len(longs), 1))
+        falls, last = ones ^ ones, ones ^ (ones >> 1)
+        sizes, room, starts = self._lengths[shorts], self._lengths[longs], self._starts[longs]
+        edits = least = np.tile(sizes.astype(np.min_scalar_type(sizes.max())), (len(longs), 1))
+        for step in range(room[0]):
+            live = slice(np.count_nonzero(room > step))
+            equal = masks.take(self._codes[starts[live] + step], axis=0)
+            rises, falls, gain, drop = _edit_step(equal, rises[live] & ones[live], falls[live], start_cost=0)
+            edits = edits[live] + (gain & last[live] != 0).view(np.uint8) - (drop & last[live] != 0).view(np.uint8)
+            np.minimum(least[live], edits, out=least[live])
+        return least.T
+
+    def _best_fits(self) -> np.ndarray:
+        """For every name and choice, the percentage of the shorter text that needs no edit to occur in the other."""
+        fits = np.zeros((len(self._names), len(self._choices)), np.float32)
+        # Of two equally long texts the name counts as the shorter.
+        for shorts, longs, margin, view in (
+            (self._names, self._choices, 0, fits),
+            (self._choices, self._names, 1, fits.T),
+        ):
+            rows, columns = np.argsort(self._lengths[shorts]), np.argsort(-self._lengths[longs])
+            sizes, room = self._lengths[shorts[rows]], self._lengths[longs[columns]]
+            partners = np.searchsorted(-room, -(sizes + margin), side="right")
+            rows, sizes, partners = (values[(sizes > 0) & (partners > 0)] for values in (rows, sizes, partners))
+            for batch in _batches(np.ceil(np.log2(np.maximum(sizes, 8))), partners):
+                reach, size = partners[batch[0]], sizes[batch, None].astype(np.float32)
+                edits = self._edits_to_occur(shorts[rows[batch]], longs[columns[:reach]])
+                found = np.zeros((len(batch), len(longs)), np.float32)
+                found[:, :reach] = 100 * (size - edits) / size * (np.arange(reach) < partners[batch, None])
+                view[rows[batch]] += found.take(np.argsort(columns), axis=1)
+        return fits
+
+    def best_stretch(self, rating: Callable[..., np.ndarray]) -> PairRating:
+        """Rate pairs by the best stretch of the longer text, as long as the shorter one or cut by the end."""
+
+        def rate(shorts: np.ndarray, longs: np.ndarray) -> np.ndarray:
+            best = np.zeros(len(shorts), np.int32)
+            for batch in _batches(self._lengths[shorts], self._lengths[longs]):
+                size, room = int(self._lengths[shorts[batch[0]]]), self._lengths[longs[batch]]
+                distinct, short_of = np.unique(shorts[batch], return_inverse=True)
+                pair, place = _spread(room)
+                equal = self._masks(distinct)[self._codes[self._starts[longs[batch]][pair] + place], short_of[pair]]
+                padded = np.concatenate([equal, np.zeros(size, equal.dtype)])
+                steps = (padded[step : step + len(equal)] for step in range(size))
+                widths = np.minimum(size, room[pair] - place).astype(np.int32)
+                ratings = rating(steps, np.array([(1 << size) - 1], equal.dtype), size, widths)
+                best[batch] = np.maximum.reduceat(ratings, np.cumsum(room) - room)
+            return best
+
+        return rate
+
+    def block_scores(self, shorts: np.ndarray, longs: np.ndarray) -> np.ndarray:
+        """The block score of each pair."""
+        return np.array([block_similarity(self._texts[a], self._texts[b]) for a, b in zip(shorts, longs)], np.int32)
+
+    def contenders(
+        self,
+        ceiling: Callable[[np.ndarray], np.ndarray],
+        ratings: Sequence[PairRating],
+        places: int,
+        floors: np.ndarray | int,
+    ) -> np.ndarray:
+        """The scores that reach a name's floor and its first `places`.
+
+        Each score starts as the `ceiling` of the pair's fit and is lowered by one rating after another, of
+        which the last is exact, for as long as the pair stays in the running.
+        """
+        fits = self._best_fits()
+        exact = (fits == 0) | (fits == 100)
+        scores = np.where(exact, fits, ceiling(fits)).astype(np.int16)
+        bar = np.broadcast_to(floors, len(self._names)).astype(np.int16)[:, None]
+
+        def rate(rating: PairRating, pairs: np.ndarray) -> None:
+            rows, columns = np.nonzero(pairs)
+            names, choices = self._names[rows], self._choices[columns]
+            name_is_short = self._lengths[names] <= self._lengths[choices]
+            scores[pairs] = rating(np.where(name_is_short, names, choices), np.where(name_is_short, choices, names))
+
+        for rating in ratings:
+            # The most promising choices are scored exactly first, to raise the bar for the others.
+            leaders = _first_places(scores, places)
+            promising = np.zeros_like(exact)
+            np.put_along_axis(promising, leaders, True, axis=1)
+            rate(ratings[-1], promising & ~exact & (scores >= bar))
+            exact |= promising
+            bar = np.maximum(bar, np.take_along_axis(scores, leaders, axis=1).min(axis=1, keepdims=True))
+            rate(rating, ~exact & (scores >= bar))
+        return np.where(scores >= bar, scores, NOT_SCORED)
+
+
+def edit_tile(names: Sequence[str], choices: Sequence[str], places: int, floors: np.ndarray | int = 0) -> np.ndarray:
+    """The edit score of every choice that may reach a name's floor and its first `places`; else `NOT_SCORED`."""
+    tile = _Tile(names, choices)
+    return tile.contenders(np.floor, [tile.best_stretch(_edit_rating)], places, floors)
+
+
+def block_tile(names: Sequence[str], choices: Sequence[str], places: int, floors: np.ndarray | int = 0) -> np.ndarray:
+    """Like `edit_tile` for the block score, which is a share of both texts, so an edit may cost it only half."""
+    tile = _Tile(names, choices)
+    ratings = [tile.best_stretch(_overlap_rating), tile.block_scores]
+    return tile.contenders(lambda fits: np.ceil(50 + fits / 2), ratings, places, floors)
 
 
 def tile_leaders(tile: pd.DataFrame, scorer: TileScorer, places: int) -> pd.DataFrame:
@@ -117,12 +205,12 @@ def tile_leaders(tile: pd.DataFrame, scorer: TileScorer, places: int) -> pd.Data
     names, choices = tile[tile["is_name"]], tile[~tile["is_name"]].sort_values(["rank", "text"])
     if names.empty or choices.empty:
         return pd.DataFrame()
-    scores = scorer(names["text"].tolist(), choices["text"].tolist(), places)
-    leaders = np.argsort(-scores, axis=1, kind="stable")[:, :places]
+    scores = scorer(names["text"].tolist(), choices["text"].tolist(), places, names["floor"].to_numpy())
+    leaders = _first_places(scores, places)
     best = np.take_along_axis(scores, leaders, axis=1)
     copies = np.zeros(best.shape, np.int64)
     copies[:, 0] = (scores == best[:, :1]) @ choices["copies"].to_numpy()
-    return pd.DataFrame(
+    found = pd.DataFrame(
         {
             "scope": tile["scope"].iloc[0],
             "name": names["text"].to_numpy().repeat(best.shape[1]),
@@ -132,3 +220,4 @@ def tile_leaders(tile: pd.DataFrame, scorer: TileScorer, places: int) -> pd.Data
             "score": best.ravel(),
         }
     )
+    return found[found["score"] != NOT_SCORED]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catchwork.functions.names import login_of
-from catchwork.functions.nets import total
+from catchwork.functions.numbers import total
 from catchwork.operators.keyed import lookup
 from catchwork.operators.trees import ancestry
 from catchwork.plans.hierarchy.coverage import assignments

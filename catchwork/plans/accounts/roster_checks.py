@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catchwork.functions.nets import total
+from catchwork.functions.numbers import total
 from catchwork.functions.text import fold, is_blank
 from catchwork.operators.columns import names_that_apply
 from catchwork.operators.keyed import keep_first, lookup

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from catchwork.functions.clock import run_stamp
 from catchwork.functions.names import facility_label, facility_of
-from catchwork.functions.nets import bale_columns, nets_for, total
+from catchwork.functions.nets import bale_columns, nets_for
+from catchwork.functions.numbers import total
 from catchwork.operators.columns import fill_defaults, require_columns
 from catchwork.operators.ordering import number_rows
 from catchwork.session import together

@@ -9,16 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catchwork.functions.names import registration_kind
-from catchwork.functions.nets import (
-    NET_CAP,
-    NETS_PER_BALE,
-    PEOPLE_PER_NET,
-    bale_columns,
-    nets_for,
-    total,
-    units_needed,
-    whole_times,
-)
+from catchwork.functions.nets import NET_CAP, NETS_PER_BALE, PEOPLE_PER_NET, bale_columns, nets_for
+from catchwork.functions.numbers import total, units_needed, whole_times
 from catchwork.functions.text import fold, or_default, or_empty
 from catchwork.operators.keyed import lookup
 from catchwork.operators.ordering import number_rows, running_totals

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catchwork.functions.names import facility_of
-from catchwork.functions.nets import bale_columns, nets_for, total
+from catchwork.functions.nets import bale_columns, nets_for
+from catchwork.functions.numbers import total
 from catchwork.functions.text import strip
 from catchwork.operators.keyed import first_by_name, lookup
 from catchwork.operators.trees import ancestry

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from catchwork.functions.clock import utc_date
-from catchwork.functions.nets import total, units_needed
+from catchwork.functions.numbers import total, units_needed
 from catchwork.operators.keyed import lookup, top_per_group
 from catchwork.operators.ordering import number_rows
 from catchwork.plans.distribution.facility import with_need

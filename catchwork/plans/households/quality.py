@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from catchwork.functions.clock import DAY, follows_within
 from catchwork.functions.names import registration_kind
-from catchwork.functions.nets import total
+from catchwork.functions.numbers import total
 from catchwork.functions.text import is_blank
 from catchwork.operators.keyed import lookup
 from catchwork.plans.distribution.facility import with_need

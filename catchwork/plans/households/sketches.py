@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from catchwork.functions.clock import seconds_between, utc_date
 from catchwork.functions.names import card_number
-from catchwork.functions.nets import total
+from catchwork.functions.numbers import total
 from catchwork.plans.distribution.facility import NATIONAL_TOTAL, with_need
 from catchwork.sinks.tables import OutputFolder
 from catchwork.sources.tables import Source, load_table

@@ -11,11 +11,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from catchwork import storage
-from catchwork.session import parallelism, together
+from catchwork.functions.numbers import units_needed
+from catchwork.operators.keyed import lookup, spread
+from catchwork.session import together
 
 FINISHED_MARKER = "_SUCCESS"
 GROUP_FOLDER = "group"
-_PLACEHOLDER = "_placeholder"
+ROWS_PER_FILE = 250_000
+
+_PLACEHOLDER, _FILES = "_placeholder", "_files"
 _INPUT_MARKER = "_input-"
 
 
@@ -71,8 +75,7 @@ class OutputFolder:
         """Tie the folder to this input, so that finished stages are never taken for another input's."""
         size, digest = rows.agg(F.count("*"), F.bit_xor(F.xxhash64(F.to_json(F.struct("*"))))).first()
         marker = f"{_INPUT_MARKER}{size}-{(digest or 0) % 2**64:016x}"
-        earlier = [entry.name for entry in storage.list_folder(self.spark, self.root) if entry.name.startswith(_INPUT_MARKER)]
-        if earlier and marker not in earlier:
+        if any(entry.name != marker for entry in storage.list_folder(self.spark, self.root, f"{_INPUT_MARKER}*")):
             raise ValueError(f"{self.root} holds a run over other input rows; give each batch its own output folder")
         storage.touch(self.spark, self.path(marker))
 
@@ -88,10 +91,11 @@ class OutputFolder:
         if emptied is not None:
             placeholders = emptied.select(key, F.lit(True).alias(_PLACEHOLDER))
             stored = stored.unionByName(placeholders, allowMissingColumns=True)
-        # Ranges gather each small group into one file and spread a large group, in order, over many.
-        layout = [GROUP_FOLDER, *order]
-        gathered = stored.withColumn(GROUP_FOLDER, group_folder_name(key)).repartitionByRange(parallelism(self.spark), *layout)
-        writer = replacing(gathered.sortWithinPartitions(*layout), "dynamic")
+        # Each small group is gathered into one file, and a large one is spread over as many tasks as it needs.
+        files = rows.groupBy(key).agg(units_needed(F.count("*"), ROWS_PER_FILE).alias(_FILES)).where(F.col(_FILES) > 1)
+        by_file = spread(lookup(stored, files, key), key, F.pmod(F.xxhash64(*order), F.col(_FILES)))
+        gathered = by_file.select(*stored.columns, group_folder_name(key).alias(GROUP_FOLDER))
+        writer = replacing(gathered.sortWithinPartitions(GROUP_FOLDER, *order), "dynamic")
         writer.partitionBy(GROUP_FOLDER).parquet(self.path(name))
 
     def read_groups(self, name: str, schema: StructType | None = None, only: Sequence[str] | None = None) -> DataFrame:

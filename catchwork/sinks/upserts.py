@@ -36,7 +36,7 @@ class UpsertTable:
     def _parts(self) -> list[str]:
         """The finished folders from the newest back to the last snapshot."""
         parts = []
-        for entry in reversed(list_folder(self.folder.spark, self.folder.root)):
+        for entry in reversed(list_folder(self.folder.spark, self.folder.root, "[0-9]*")):
             if _PART_NAME.fullmatch(entry.name) and self.folder.has(entry.name):
                 parts.append(entry.name)
                 if entry.name.endswith("snapshot"):

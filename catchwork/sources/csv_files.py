@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catchwork.functions.csv_cells import CELL, QUOTED_TEXT, covers, header_names, raw_cells, unquote, without_line_end
-from catchwork.functions.nets import whole_times
+from catchwork.functions.numbers import whole_times
 from catchwork.operators.columns import MissingColumns, computed_once
 from catchwork.operators.keyed import lookup
 from catchwork.operators.ordering import running_totals
@@ -29,7 +29,7 @@ _CLOSES_OPEN_CELL = rf'\A{QUOTED_TEXT}"(?:,{_TIDY_CELL})*+\r?\z'
 
 def newest_csv(spark: SparkSession, folder: str) -> str:
     """The path of a folder's most recently changed CSV file; a tie goes to the least name."""
-    files = [entry for entry in list_folder(spark, folder) if entry.is_file and entry.name.endswith(CSV_SUFFIX)]
+    files = [entry for entry in list_folder(spark, folder, f"*{CSV_SUFFIX}") if entry.is_file]
     if not files:
         raise FileNotFoundError(f"There is no CSV file in {folder}")
     return child(folder, min(files, key=lambda entry: (-entry.modified_ms, entry.name)).name)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from catchwork.storage import child, list_folder, literal
+from catchwork.storage import child, exists, holds, literal
 
 # What a job accepts as an input: a DataFrame, or the path of a table or of files.
 Source = DataFrame | str
@@ -43,6 +43,7 @@ SCHEMAS = {
         "http_status int, body string"
     ),
 }
+_DEEPEST_PARTITION = 3
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -61,13 +62,13 @@ def empty_table(spark: SparkSession, name: str) -> DataFrame:
 
 
 def as_table(spark: SparkSession, source: Source) -> DataFrame | None:
-    """The source if it is a DataFrame or Parquet data, else None. A missing path is an error."""
+    """The source if it is a DataFrame or Parquet data, partitioned or not, else None. A missing path is an error."""
     if isinstance(source, DataFrame):
         return source
-    entries = list_folder(spark, source)
-    if not entries:
+    if not exists(spark, source):
         raise FileNotFoundError(f"There is nothing to read at {source}")
-    if str(source).endswith(".parquet") or any(entry.is_file and entry.name.endswith(".parquet") for entry in entries):
+    parts = ("*=*/" * depth + "*.parquet" for depth in range(_DEEPEST_PARTITION + 1))
+    if str(source).endswith(".parquet") or any(holds(spark, source, pattern) for pattern in parts):
         return spark.read.parquet(literal(source))
     return None
 

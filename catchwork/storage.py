@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_RUN_FOLDER = f"catchwork-{uuid.uuid4().hex}"
+
 
 class Entry(NamedTuple):
     """One file or folder of a listing."""
@@ -36,6 +38,7 @@ def literal(path: str) -> str:
 
 
 def _open(spark: SparkSession, path: str):
+    """A path and its Hadoop file system, for which PySpark has no interface of its own."""
     target = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
 
@@ -52,34 +55,33 @@ def touch(spark: SparkSession, path: str) -> None:
     files.createNewFile(target)
 
 
-def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
-    """What lies directly in a folder, by name; nothing if the folder is missing."""
-    files, target = _open(spark, folder)
-    if not files.exists(target):
-        return []
+def _matches(spark: SparkSession, folder: str, pattern: str):
+    files, target = _open(spark, child(literal(folder), pattern))
+    return files.globStatus(target) or []
+
+
+def holds(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether anything in a folder matches a glob pattern."""
+    return len(_matches(spark, folder, pattern)) > 0
+
+
+def list_folder(spark: SparkSession, folder: str, pattern: str) -> list[Entry]:
+    """What matches a glob pattern in a folder, by name; nothing if the folder is missing."""
     return sorted(
         Entry(status.getPath().getName(), status.isFile(), status.getModificationTime())
-        for status in files.listStatus(target)
+        for status in _matches(spark, folder, pattern)
     )
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder under `spark.checkpoint.dir`, which every executor can reach.
+    """This run's own folder under `spark.checkpoint.dir`, which every executor can reach.
 
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
-    context = spark.sparkContext
-    configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
-    current = context.getCheckpointDir()
-    if configured:
-        files, target = _open(spark, configured)
-        if not (current or "").startswith(child(files.makeQualified(target).toString(), "")):
-            context.setCheckpointDir(configured)
-    elif current is None:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="catchwork-"))
-    return context.getCheckpointDir()
+    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not configured and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    return child(configured or tempfile.gettempdir(), _RUN_FOLDER)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -87,8 +89,18 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return child(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
+def discard_scratch_on_exit(spark: SparkSession) -> None:
+    """Have this run's own scratch folder removed when the application ends."""
+    files, target = _open(spark, shared_folder(spark))
+    files.mkdirs(target)
+    files.deleteOnExit(target)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, so that the result outlives any executor."""
+    """Compute `rows` once into the shared folder.
+
+    The table outlives any executor, cuts the lineage of loops, and gives Spark a true size to plan joins by.
+    """
     path = scratch_folder(rows.sparkSession, "rows")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal(path))

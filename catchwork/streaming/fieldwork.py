@@ -8,7 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from catchwork.functions.clock import HOUR, MICROS_PER_SECOND, MINUTE, follows_within, micros_between, period_number
-from catchwork.functions.nets import nets_for, total
+from catchwork.functions.nets import nets_for
+from catchwork.functions.numbers import total
 from catchwork.functions.text import or_empty
 from catchwork.session import together
 from catchwork.sinks.tables import OutputFolder

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from catchwork.functions.nets import bale_columns, nets_for, total
+from catchwork.functions.nets import bale_columns, nets_for
+from catchwork.functions.numbers import total
 from catchwork.operators.keyed import keep_last
 from catchwork.plans.distribution.drop_folders import check_headers
 from catchwork.plans.distribution.facility import MEASURES, facility_rows

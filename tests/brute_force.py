@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from difflib import SequenceMatcher
 from fractions import Fraction
 from functools import cache
 from itertools import chain, count
@@ -31,17 +32,7 @@ def edit_score(name: str, choice: str) -> int:
 
 
 def _blocks(one: str, other: str) -> list[tuple[int, int, int]]:
-    """The longest common run, earliest in `one` and then in `other`, and the blocks on both sides of it."""
-    size = here = 0
-    for start in range(len(one)):
-        while start + size < len(one) and one[start : start + size + 1] in other:
-            size, here = size + 1, start
-    if size == 0:
-        return []
-    there = other.find(one[here : here + size])
-    after = _blocks(one[here + size :], other[there + size :])
-    shifted = [(a + here + size, b + there + size, length) for a, b, length in after]
-    return [*_blocks(one[:here], other[:there]), (here, there, size), *shifted]
+    return SequenceMatcher(None, one, other, autojunk=False).get_matching_blocks()[:-1]
 
 
 @cache

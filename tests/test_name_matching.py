@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings, strategies
 
 from catchwork.operators import name_matching
-from catchwork.operators.score_tiles import block_tile, edit_tile
+from catchwork.operators.score_tiles import NOT_SCORED, block_tile, edit_tile
 from tests import brute_force
 from tests.brute_force import normalised
 from tests.support import rows_of, stored_rows
@@ -23,7 +23,18 @@ TEXTS = strategies.lists(
 @given(TEXTS, TEXTS)
 @settings(max_examples=150, deadline=None, database=None, derandomize=True)
 def test_edit_tiles_hold_the_exact_scores(names, choices):
-    assert edit_tile(names, choices, 1).tolist() == [[brute_force.edit_score(a, b) for b in choices] for a in names]
+    expected = [[brute_force.edit_score(name, choice) for choice in choices] for name in names]
+    assert edit_tile(names, choices, places=len(choices)).tolist() == expected
+
+
+@pytest.mark.parametrize("scorer", BRUTE_FORCE)
+@given(TEXTS, TEXTS, strategies.integers(1, 3), strategies.sampled_from([0, 50, 80, 100]))
+@settings(max_examples=150, deadline=None, database=None, derandomize=True)
+def test_tiles_score_whatever_reaches_the_floor_and_the_first_places(scorer, names, choices, places, floor):
+    for name, row in zip(names, name_matching.SCORERS[scorer].tile(names, choices, places, floor)):
+        exact = [BRUTE_FORCE[scorer](name, choice) for choice in choices]
+        bar = max(floor, min(sorted(exact)[-places:]))
+        assert all(found == score or (found == NOT_SCORED and score < bar) for found, score in zip(row, exact))
 
 
 @given(TEXTS, TEXTS)
@@ -67,17 +78,20 @@ def _expected_best(names, choices, score) -> list[tuple]:
     return expected
 
 
+@pytest.fixture(params=[16, 512], ids=["index_and_many_tiles", "one_tile"])
+def both_paths(request, monkeypatch):
+    for limit in ("INDEXED_CHOICES", "TILE_NAMES", "TILE_CHOICES"):
+        monkeypatch.setattr(name_matching, limit, request.param)
+
+
 @pytest.mark.parametrize("scorer", BRUTE_FORCE)
-@pytest.mark.parametrize("tile", [16, 512], ids=["index_and_many_tiles", "one_tile"])
-def test_best_choices_are_exact(spellings, monkeypatch, scorer, tile):
-    monkeypatch.setattr(name_matching, "TILE_NAMES", tile)
-    monkeypatch.setattr(name_matching, "TILE_CHOICES", tile)
+def test_best_choices_are_exact(spellings, both_paths, scorer):
     names, choices, *frames = spellings
     found = name_matching.best_choices(*frames, name_matching.SCORERS[scorer])
     assert rows_of(found, "scope name choice score n_tied") == _expected_best(names, choices, BRUTE_FORCE[scorer])
 
 
-def test_accepted_choices_miss_nothing(spellings):
+def test_accepted_choices_miss_nothing(spellings, both_paths):
     names, choices, *frames = spellings
     expected = [row[:4] for row in _expected_best(names, choices, brute_force.edit_score) if row[3] >= 80]
     assert rows_of(name_matching.accepted_choices(*frames), "scope name choice score") == expected
@@ -104,7 +118,8 @@ def test_nationwide_matches_equal_comparing_with_every_catchment(query_rows, dat
     roster = stored_rows(datasets[dataset], "roster_fuzzy")
     units = [unit for unit in stored_rows(datasets[dataset], "org_units") if unit["unit_level"] == 5]
     units.sort(key=lambda unit: unit["row_order"])
-    scores = edit_tile([normalised(row["org_unit_name"]) for row in roster], [normalised(unit["unit_name"]) for unit in units], 1)
+    choices = [normalised(unit["unit_name"]) for unit in units]
+    scores = edit_tile([normalised(row["org_unit_name"]) for row in roster], choices, places=len(choices))
     expected = [
         (row["row_order"], *((units[rated.argmax()]["unit_id"], rated.max()) if rated.max() >= 80 else (None, None)))
         for row, rated in zip(roster, scores)

@@ -130,8 +130,9 @@ def test_waves_follow_the_longest_chain_and_stop_at_rings(spark):
     assert rows_of(graphs.dependency_waves(_edges(spark, ladder + ring))) == expected
 
 
-@pytest.mark.parametrize("max_edits", [1, 2, 3])
-def test_edit_join_finds_every_close_pair(spark, max_edits):
+@pytest.mark.parametrize(("max_edits", "bucket_texts"), [(1, 1_000), (2, 1_000), (3, 1_000), (1, 2), (2, 2)])
+def test_edit_join_finds_every_close_pair(spark, monkeypatch, max_edits, bucket_texts):
+    monkeypatch.setattr(near_duplicates, "BUCKET_TEXTS", bucket_texts)
     random = Random(4)
     texts = {(random.randrange(2), "".join(random.choices("abé", k=random.randint(1, 10)))) for _ in range(400)}
     expected = {

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -16,10 +17,16 @@ COLUMNS = "key string, value int"
 
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     shared = Path(storage.shared_folder(spark).removeprefix("file:"))
-    before = set(shared.glob("rdd-*"))
+    before = set(shared.glob("rows-*"))
     kept = storage.materialize(spark.range(3))
-    assert set(shared.glob("rdd-*")) - before
+    assert set(shared.glob("rows-*")) - before
     assert kept.count() == 3
+    assert all(Path(urlparse(file).path).is_relative_to(shared) for file in kept.inputFiles())
+
+
+def test_the_shared_folder_lies_where_the_session_says():
+    cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn"), conf={"spark.checkpoint.dir": "/shared/"})
+    assert storage.shared_folder(cluster).startswith("/shared/catchwork-")
 
 
 def test_a_cluster_must_name_its_shared_folder():
