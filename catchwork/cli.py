@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from catchwork import catalog
 from catchwork.session import build_session
 from catchwork.sinks.tables import OutputFolder
+from catchwork.storage import discard_scratch_on_exit
 
 _OPTION_KINDS = {
     bool: {"action": "store_true"},
@@ -61,5 +62,7 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job. Results are never printed, since some hold passwords."""
     options = vars(build_parser().parse_args(arguments))
-    options.pop("job")(build_session(), **options)
+    spark = build_session()
+    discard_scratch_on_exit(spark)
+    options.pop("job")(spark, **options)
     print(f"Written to {options['output']}")

@@ -57,6 +57,11 @@ def location_json(source_label: str = DEFAULT_SOURCE_LABEL) -> Column:
     )
 
 
+def parent_update_json() -> Column:
+    """The request that sets a location's parent to `parent_uuid`. Here a null is sent, to clear the parent."""
+    return F.to_json(_object(parentLocation=F.col("parent_uuid")), {"ignoreNullFields": "false"})
+
+
 def concept_json() -> Column:
     """The request for one concept. Reads `concept_name`, `description`, `datatype` and `concept_class`."""
     locale = F.lit(CONCEPT_LOCALE)

@@ -67,8 +67,8 @@ def run_class_prediction(spark: SparkSession, concepts: Source, output: str) ->
     if training.isEmpty():
         scored = rows.withColumns({"predicted_class": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")})
     else:
-        fit_classes(training).write().overwrite().save(folder.path("model"))
-        scored = predict_classes(rows, PipelineModel.load(folder.path("model")))
+        saved = folder.publish("model", fit_classes(training).save)
+        scored = predict_classes(rows, PipelineModel.load(saved))
 
     stored = folder.write("predictions", scored.drop("tokens"))
     accuracy = F.avg((F.col("predicted_class") == F.col("known_class")).cast("double"))

@@ -75,7 +75,7 @@ def pair_features(pairs: DataFrame) -> DataFrame:
     return described.select(*pairs.columns, likeness.alias("likeness"))
 
 
-def _log_odds(pairs: DataFrame, confirmed: DataFrame, model_path: str) -> DataFrame:
+def _log_odds(pairs: DataFrame, confirmed: DataFrame, folder: OutputFolder) -> DataFrame:
     """Fit on the pairs of confirmed names, save the model, and add its `log_odds` to all pairs."""
     features = pairs.withColumn("features", array_to_vector(F.col("likeness")))
     examples = (
@@ -89,8 +89,8 @@ def _log_odds(pairs: DataFrame, confirmed: DataFrame, model_path: str) -> DataFr
         return pairs.withColumn("log_odds", F.aggregate("likeness", F.lit(0.0), lambda so_far, value: so_far + value - 0.5))
 
     learner = LogisticRegression(regParam=REGULARISATION, maxIter=MOST_ITERATIONS)
-    learner.fit(examples).write().overwrite().save(model_path)
-    scored = LogisticRegressionModel.load(model_path).transform(features)
+    saved = folder.publish("model", learner.fit(examples).save)
+    scored = LogisticRegressionModel.load(saved).transform(features)
     return scored.select(*pairs.columns, vector_to_array(F.col("rawPrediction"))[1].alias("log_odds"))
 
 
@@ -112,7 +112,7 @@ def run_unit_matcher(spark: SparkSession, roster: Source, org_units: Source, out
 
     # A name means one of its candidates or none, so their odds compete with each other and with 1.
     odds = F.exp(F.round("log_odds", DECIMALS))
-    best = _log_odds(pairs, confirmed, folder.path("model")).groupBy(NAME_KEY).agg(
+    best = _log_odds(pairs, confirmed, folder).groupBy(NAME_KEY).agg(
         F.min_by("unit_id", F.struct(-odds, "rank", "unit_id")).alias("unit_id"),
         F.round(F.max(odds) / (1 + F.sum(odds)), DECIMALS).alias("confidence"),
     )

@@ -28,17 +28,25 @@ def ancestry(units: DataFrame, *carried: str) -> DataFrame:
         F.col("parent_id").alias("above"),
         F.lit(False).alias("in_ring"),
     )
-    growing = F.isnotnull("above") & ~F.array_contains("chain.unit_id", F.col("above"))
-    while True:
-        chains = materialize(_extend(chains))
-        if chains.where(growing).isEmpty():
-            return chains.select("unit_id", "chain", F.isnull("above").alias("rooted"), "in_ring")
+    return _completed(chains).select("unit_id", "chain", F.isnull("above").alias("rooted"), "in_ring")
 
 
-def _extend(chains: DataFrame) -> DataFrame:
-    """One pass of pointer jumping. `above` is the parent of a chain's last unit."""
-    upper = chains.select("unit_id", "chain", "above").toDF("above", "upper_chain", "upper_above")
-    for _ in range(JUMPS_PER_PASS):
+def _completed(chains: DataFrame) -> DataFrame:
+    """The chains followed to their ends. `above` is the parent of a chain's last unit.
+
+    Only the units at which some chain stopped take part in the next pass. In a wide tree these are few.
+    """
+    longer = materialize(_followed(chains, chains, JUMPS_PER_PASS))
+    if longer.where(F.isnotnull("above") & ~F.array_contains("chain.unit_id", F.col("above"))).isEmpty():
+        return longer
+    stops = longer.join(longer.select(F.col("above").alias("unit_id")).distinct(), "unit_id", "semi")
+    return _followed(longer, _completed(stops), jumps=1)
+
+
+def _followed(chains: DataFrame, known: DataFrame, jumps: int) -> DataFrame:
+    """Append to each chain the `known` chain of the unit above it, so many times."""
+    upper = known.select("unit_id", "chain", "above").toDF("above", "upper_chain", "upper_above")
+    for _ in range(jumps):
         chains = chains.join(upper, "above", "left").select(
             "unit_id",
             F.coalesce(F.concat("chain", "upper_chain"), "chain").alias("chain"),
@@ -49,4 +57,10 @@ def _extend(chains: DataFrame) -> DataFrame:
     came_back = F.coalesce(F.array_contains(passed, F.col("unit_id")), F.lit(False))
     # A walk only repeats itself from its first repeat on, so its distinct units are a prefix.
     once_each = F.slice("chain", 1, F.size(F.array_distinct("chain.unit_id")))
-    return chains.withColumns({"chain": once_each, "in_ring": F.col("in_ring") | came_back})
+    ended = F.isnull("above")
+    return chains.withColumns(
+        {
+            "chain": F.when(ended, F.col("chain")).otherwise(once_each),
+            "in_ring": ~ended & (F.col("in_ring") | came_back),
+        }
+    )

@@ -20,7 +20,7 @@ from catchwork.plans.accounts.matching import match_catchments
 from catchwork.plans.accounts.passwords import PasswordPolicy
 from catchwork.plans.accounts.usernames import unique_usernames
 from catchwork.plans.delivery.outcomes import with_delivery
-from catchwork.plans.hierarchy.catchments import EXTRACTS, extract_catchments, read_extracts
+from catchwork.plans.hierarchy.catchments import extract_catchments, read_extracts, stored_extracts
 from catchwork.session import together
 from catchwork.sinks.ledger import append_to_ledger
 from catchwork.sinks.outbox import USER_FUZZY, as_requests, write_outbox
@@ -28,7 +28,7 @@ from catchwork.sinks.tables import OutputFolder
 from catchwork.sources.rosters import FUZZY_ROSTER, load_roster
 from catchwork.sources.snapshots import load_snapshot
 from catchwork.sources.tables import Source, load_table
-from catchwork.storage import child, exists, materialize
+from catchwork.storage import materialize
 
 PLAN = "plan"
 _ACCOUNT_COLUMNS = ("unit_id", "unit_name", "facility", "first_name", "surname", "username", "payload")
@@ -97,7 +97,7 @@ def publish_plan(batch: OutputFolder, plan: DataFrame) -> None:
 
 
 def _load_catchments(spark: SparkSession, org_units: Source) -> DataFrame:
-    if not isinstance(org_units, DataFrame) and exists(spark, child(org_units, EXTRACTS)):
+    if not isinstance(org_units, DataFrame) and stored_extracts(OutputFolder(spark, org_units)).exists():
         return read_extracts(OutputFolder(spark, org_units))
     return extract_catchments(load_snapshot(spark, org_units, "org_units"))
 

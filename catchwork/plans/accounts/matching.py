@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from catchwork.functions.nets import nets_for
 from catchwork.functions.text import match_text
 from catchwork.operators.keyed import keep_first, lookup, top_per_group
 from catchwork.operators.name_matching import (
@@ -16,7 +17,7 @@ from catchwork.operators.name_matching import (
     best_choices,
     scan_leaders,
 )
-from catchwork.plans.hierarchy.units import CATCHMENT_LEVEL, find_units
+from catchwork.plans.hierarchy.units import CATCHMENT_LEVEL, find_units, units_by_name
 from catchwork.storage import materialize
 
 CHOICE_KEY = ["scope", "choice"]
@@ -79,10 +80,18 @@ def shortlist_catchments(roster: DataFrame, catchments: DataFrame, places: int =
     )
 
 
-def match_nationwide(roster: DataFrame, org_units: DataFrame) -> DataFrame:
-    """Each roster row's best catchment in the whole country, or nulls if none is acceptable."""
+def match_nationwide(rows: DataFrame, org_units: DataFrame) -> DataFrame:
+    """Add the best catchment in the whole country for each `org_unit_name`, or nulls if none is acceptable."""
     everywhere = F.lit("")
-    typed = typed_names(roster, everywhere)
+    typed = typed_names(rows, everywhere)
     choices = distinct_choices(candidate_units(find_units(org_units, unit_level=CATCHMENT_LEVEL), everywhere))
-    found = accepted_choices(materialize(typed.select(NAME_KEY).distinct()), choices).join(choices, CHOICE_KEY)
-    return typed.join(found.drop("scope"), "name", "left").select("row_order", "unit_id", "score")
+    found = accepted_choices(typed.select(NAME_KEY).distinct(), choices).join(choices, CHOICE_KEY)
+    return typed.join(found.drop("scope"), "name", "left").select(*rows.columns, "unit_id", "unit_name", "score")
+
+
+def match_unplaced(registrations: DataFrame, org_units: DataFrame) -> DataFrame:
+    """The catchment that each registered name missing from the tree probably means, with the nets at stake."""
+    need = registrations.dropna(subset="org_unit_name").groupBy("org_unit_name")
+    names = need.agg(F.count("*").alias("registrations"), F.sum(nets_for("members")).alias("nets"))
+    unplaced = names.join(units_by_name(org_units, "org_unit_name"), "org_unit_name", "anti")
+    return match_nationwide(materialize(unplaced), org_units)

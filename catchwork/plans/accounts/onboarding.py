@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from catchwork.operators.name_matching import SCORERS
 from catchwork.plans.accounts.fuzzy import is_planned, publish_plan, reconcile_batch, stage_fuzzy_plan
 from catchwork.plans.accounts.passwords import PasswordPolicy
-from catchwork.plans.hierarchy.catchments import read_extracts, run_catchment_extract
+from catchwork.plans.hierarchy.catchments import read_extracts, run_catchment_extract, stored_extracts
 from catchwork.session import together
-from catchwork.sinks.tables import FINISHED_MARKER, OutputFolder
+from catchwork.sinks.tables import OutputFolder
 from catchwork.sources.rosters import FUZZY_ROSTER, load_roster
 from catchwork.sources.snapshots import load_snapshot
 from catchwork.sources.tables import Source, load_table
-from catchwork.storage import touch
+from catchwork.storage import materialize
 
 # The progress columns that count roster rows, and the state that each counts.
 _COUNTED_STATES = {
@@ -68,13 +68,15 @@ def run_district_onboarding(
     rows = load_roster(spark, roster, FUZZY_ROSTER)
     users = load_snapshot(spark, existing_users, "existing_users")
 
-    if not batch.has("extract"):
-        run_catchment_extract(spark, org_units, batch.path("extract"))
-        touch(spark, batch.path("extract", FINISHED_MARKER))
-    catchments = read_extracts(batch.folder("extract"))
+    extract = batch.folder("extract")
+    if not (stored_extracts(extract).exists() and extract.has("problems")):
+        run_catchment_extract(spark, org_units, extract.root)
+    # The extracts are many small files, which are better opened once than by every step.
+    catchments = materialize(read_extracts(extract))
 
-    plan = stage_fuzzy_plan(batch, rows, lambda: catchments, users, PasswordPolicy(run_at, derive_passwords), SCORERS[scorer])
-    (delivered, _), _ = together(
-        spark, lambda: reconcile_batch(batch, load_table(spark, responses, "responses"), batch), lambda: publish_plan(batch, plan)
-    )
+    passwords = PasswordPolicy(run_at, derive_passwords)
+    plan = stage_fuzzy_plan(batch, rows, lambda: catchments, users, passwords, SCORERS[scorer])
+
+    log = load_table(spark, responses, "responses")
+    (delivered, _), _ = together(spark, lambda: reconcile_batch(batch, log, batch), lambda: publish_plan(batch, plan))
     return batch.write("progress", district_progress(catchments, plan, delivered))

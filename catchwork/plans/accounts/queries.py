@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from catchwork.functions.clock import DEFAULT_RUN_AT
 from catchwork.operators.name_matching import BLOCKS, EDIT, Scorer
 from catchwork.plans.accounts import access, exact, fuzzy, matching, onboarding, roster_checks, usernames
+from catchwork.plans.accounts.passwords import PasswordPolicy
 from catchwork.plans.hierarchy.catchments import extract_catchments
+from catchwork.session import together
 from catchwork.sources.tables import read_table, read_tables
 from catchwork.storage import scratch_folder
 
@@ -67,7 +69,13 @@ def fuzzy_match_shortlist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fuzzy_match_nationwide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each typed catchment name's best acceptable match in the whole country."""
-    return matching.match_nationwide(*read_tables(spark, data_dir, "roster_fuzzy", "org_units"))
+    matched = matching.match_nationwide(*read_tables(spark, data_dir, "roster_fuzzy", "org_units"))
+    return matched.select("row_order", "unit_id", "score")
+
+
+def unplaced_unit_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likely catchment of each name under which households were registered but which the tree lacks."""
+    return matching.match_unplaced(*read_tables(spark, data_dir, "registrations", "org_units"))
 
 
 def allocate_usernames(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,6 +105,19 @@ def roster_repeat_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return roster_checks.find_repeat_requests(*read_tables(spark, data_dir, "roster_exact", "org_units", "existing_users"))
 
 
+def cross_roster_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usernames that the plans of both rosters would request."""
+    fuzzy_roster, exact_roster = read_tables(spark, data_dir, "roster_fuzzy", "roster_exact")
+    units, groups, users = read_tables(spark, data_dir, "org_units", "user_groups", "existing_users")
+    passwords = PasswordPolicy(DEFAULT_RUN_AT)
+    plans = together(
+        spark,
+        lambda: fuzzy.plan_fuzzy_accounts(fuzzy_roster, extract_catchments(units), users, passwords),
+        lambda: exact.plan_exact_accounts(exact_roster, units, groups, users, passwords),
+    )
+    return roster_checks.username_clashes(*plans)
+
+
 def org_unit_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catchments directly under each facility that the exact roster names."""
     return roster_checks.catchments_of_facilities(*read_tables(spark, data_dir, "roster_exact", "org_units"))

@@ -119,9 +119,28 @@ def resolve_paths(roster: DataFrame, org_units: DataFrame) -> DataFrame:
     )
 
 
+def _person() -> Column:
+    """What tells people apart: a name at a unit."""
+    return F.struct(fold("first_name").alias("first_name"), fold("surname").alias("surname"), "unit_id")
+
+
+def username_clashes(fuzzy_plan: DataFrame, exact_plan: DataFrame) -> DataFrame:
+    """The usernames that both plans request, so that whichever request is sent later will be refused.
+
+    That is right for the `same_person`; anybody else should be planned again once the other batch is in.
+    """
+    fuzzy = fuzzy_plan.select("username", F.col("row_order").alias("fuzzy_row"), _person().alias("holder"))
+    return exact_plan.join(fuzzy, "username").select(
+        F.col("row_order").alias("exact_row"),
+        "fuzzy_row",
+        "username",
+        (_person() == F.col("holder")).alias("same_person"),
+    )
+
+
 def find_repeat_requests(roster: DataFrame, org_units: DataFrame, existing_users: DataFrame) -> DataFrame:
-    """Whether each row's person, a name at a unit, has an account already or is listed earlier."""
-    person = F.struct(fold("first_name").alias("first_name"), fold("surname").alias("surname"), "unit_id")
+    """Whether each row's person has an account already or is listed earlier."""
+    person = _person()
     rows = lookup(roster, units_by_name(org_units, "level_5"), "level_5").select(
         "row_order", F.when(~lacks_name() & F.isnotnull("unit_id"), person).alias("person")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from catchwork.functions.payloads import concept_json
 from catchwork.functions.text import fold, is_blank, or_default, or_empty, strip
 from catchwork.operators.keyed import keep_first, keep_last
-from catchwork.operators.ordering import number_rows
+from catchwork.operators.ordering import number_after
 from catchwork.plans.delivery.outcomes import with_delivery
 from catchwork.session import together
 from catchwork.sinks.outbox import CONCEPT, as_requests, write_outbox
@@ -84,11 +84,10 @@ def merged_dictionary(concepts: DataFrame, records: DataFrame, terms: DataFrame)
     """The whole dictionary after `merge_terms`: every stored row, updated where needed, then the new terms."""
     updates = terms.where(F.col("change") == "updated").select("row_order", F.struct(*_VALUES).alias("new"))
     updated = concepts.join(updates, "row_order", "left").withColumns({name: F.coalesce(f"new.{name}", name) for name in _VALUES})
-    (last_row,) = concepts.agg(F.max("row_order")).first()
     inserted = (
-        number_rows(terms.where(F.col("change") == "inserted"), ["line_id"])
+        number_after(terms.where(F.col("change") == "inserted"), ["line_id"], concepts)
         .join(records.select("line_id", "concept_name"), "line_id")
-        .select((F.col("position") + (last_row or 0)).alias("row_order"), *CONCEPT_HEADERS)
+        .select("row_order", *CONCEPT_HEADERS)
     )
     return updated.drop("new").unionByName(inserted, allowMissingColumns=True)
 

@@ -56,6 +56,7 @@ def request_outcomes(responses: DataFrame) -> DataFrame:
             decisive["uuid"].alias("created_uuid"),
             decisive["error"].alias("error"),
             F.min(F.when(success, F.col("sent_at"))).alias("created_at"),
+            F.max("sent_at").alias("last_sent_at"),
         )
     )
 

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from catchwork.functions.clock import DEFAULT_RUN_AT
-from catchwork.plans.delivery import outages, outcomes, rebuild
+from catchwork.plans.delivery import outages, outcomes, rebuild, retries
 from catchwork.sources.tables import read_table
 from catchwork.storage import scratch_folder
 
 
 def delivery_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One outcome per request, with the assigned UUID or the error text."""
-    return outcomes.request_outcomes(read_table(spark, data_dir, "responses")).drop("created_at")
+    return outcomes.request_outcomes(read_table(spark, data_dir, "responses")).drop("created_at", "last_sent_at")
 
 
 def delivery_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +25,11 @@ def delivery_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return outages.find_outages(read_table(spark, data_dir, "responses"))
 
 
+def delivery_retry_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether and when each failed request is worth sending again."""
+    return retries.plan_retries(read_table(spark, data_dir, "responses"))
+
+
 def request_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request that still has to be sent, as written to the outbox."""
     output = scratch_folder(spark, "outbox")

@@ -12,6 +12,7 @@ from catchwork.functions.nets import nets_for
 from catchwork.plans.distribution.facility import facility_rows, facility_totals, with_national_total
 from catchwork.plans.distribution.worker import report_suffix
 from catchwork.session import together
+from catchwork.sinks.groups import GroupedTable
 from catchwork.sinks.tables import OutputFolder
 from catchwork.sources.csv_files import CSV_SUFFIX, has_columns
 from catchwork.sources.exports import (
@@ -95,15 +96,17 @@ def _parse_newest(spark: SparkSession, exports: Source) -> tuple[DataFrame, Data
     )
 
 
-def _replace_folders(output: OutputFolder, name: str, rows: DataFrame, order: str, parsed: DataFrame, folders: DataFrame) -> DataFrame:
+def _replace_folders(
+    output: OutputFolder, name: str, rows: DataFrame, order: str, parsed: DataFrame, folders: DataFrame
+) -> None:
     """Replace the rows and the quarantine of the folders that were read, and list their problems."""
+    table, quarantine = GroupedTable(output.folder(name)), GroupedTable(output.folder("quarantine"))
     together(
         output.spark,
-        lambda: output.replace_groups(name, rows, "folder", [order], emptied=folders),
-        lambda: output.replace_groups("quarantine", quarantined(parsed), "folder", ["line_no"], emptied=folders),
+        lambda: table.replace(rows, "folder", [order], emptied=folders),
+        lambda: quarantine.replace(quarantined(parsed), "folder", ["line_no"], emptied=folders),
         lambda: output.write("problems", folders.where(F.isnotnull("problem"))),
     )
-    return output.read_groups(name, rows.schema)
 
 
 def run_export_ingest(spark: SparkSession, exports: Source, output: str) -> DataFrame:
@@ -113,15 +116,18 @@ def run_export_ingest(spark: SparkSession, exports: Source, output: str) -> Data
     """
     parsed, folders = _parse_newest(spark, exports)
     outcomes = parsed.select("line_id", "folder", "line_no", "outcome", *EXPORT_HEADERS)
-    _replace_folders(OutputFolder(spark, output), "households", outcomes.where(is_ok()).drop("outcome"), "line_no", parsed, folders)
+    households = outcomes.where(is_ok()).drop("outcome")
+    _replace_folders(OutputFolder(spark, output), "households", households, "line_no", parsed, folders)
     return outcomes
 
 
 def run_drop_folder_plans(spark: SparkSession, exports: Source, output: str) -> DataFrame:
     """Store a facility plan for each drop folder; a folder with a problem does not stop the others.
 
-    Returns the stored plans, among them those of folders that only earlier runs have read.
+    Returns the plans of this run. Those of folders that only earlier runs have read stay stored.
     """
     parsed, folders = _parse_newest(spark, exports)
-    plans = with_national_total(facility_totals(facility_rows(parsed.where(is_ok())), ["folder"]), ["folder"])
-    return _replace_folders(OutputFolder(spark, output), "plans", plans, "facility", parsed, folders)
+    totals = facility_totals(facility_rows(parsed.where(is_ok())), ["folder"])
+    plans = materialize(with_national_total(totals, ["folder"]))
+    _replace_folders(OutputFolder(spark, output), "plans", plans, "facility", parsed, folders)
+    return plans

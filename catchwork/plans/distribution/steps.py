@@ -13,7 +13,8 @@ from catchwork.plans.distribution import drop_folders, facility, worker
 from catchwork.sinks.report import under_headers
 from catchwork.sinks.tables import OutputFolder
 from catchwork.sources.exports import EXPORT_HEADERS, FACILITY_PLAN_NEEDS, FILE_KEY
-from catchwork.sources.tables import read_table
+from catchwork.sources.tables import as_table, read_table
+from catchwork.storage import child
 
 
 def _registrations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +36,7 @@ def select_available(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def require_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that the facility plan needs, checked against the stored table's own schema."""
-    stored = OutputFolder(spark, data_dir).read("registrations.parquet")
+    stored = as_table(spark, child(data_dir, "registrations.parquet"))
     return columns.require_columns(stored, FACILITY_PLAN_NEEDS).select(*FACILITY_PLAN_NEEDS)
 
 

@@ -6,22 +6,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from catchwork.operators.keyed import lookup
 from catchwork.operators.trees import ancestry
 from catchwork.plans.hierarchy.units import CATCHMENT_LEVEL, DISTRICT_SUFFIX, flat_units, units_by_name
 from catchwork.session import together
+from catchwork.sinks.groups import GroupedTable
 from catchwork.sinks.tables import OutputFolder
 from catchwork.sources.snapshots import load_snapshot
 from catchwork.sources.tables import Source
 from catchwork.storage import materialize
 
-EXTRACTS = "catchments"
-EXTRACT_SCHEMA = (
-    "district string, unit_id string, unit_name string, unit_level int, parent_id string, parent_name string, "
-    "root_id string, n_matches bigint, row_order bigint"
-)
+_UNIT_COLUMNS = ["unit_id", "unit_name", "unit_level", "parent_id", "parent_name"]
+_EXTRACT_COLUMNS = ["district", *_UNIT_COLUMNS, "root_id", "n_matches", "row_order"]
 
 
 def district_roots(org_units: DataFrame) -> DataFrame:
@@ -47,17 +44,22 @@ def extract_catchments(org_units: DataFrame, districts: Sequence[str] | None = N
     roots = district_roots(org_units)
     if districts is not None:
         roots = roots.where(F.col("district").isin(list(districts)))
-    return first_at_level(org_units, roots, CATCHMENT_LEVEL).select(StructType.fromDDL(EXTRACT_SCHEMA).names)
+    return first_at_level(org_units, roots, CATCHMENT_LEVEL).select(_EXTRACT_COLUMNS)
+
+
+def stored_extracts(output: OutputFolder) -> GroupedTable:
+    """The extracts in an output folder, one per district."""
+    return GroupedTable(output.folder("catchments"))
 
 
 def write_extracts(output: OutputFolder, catchments: DataFrame) -> None:
     """Replace the extracts of the districts in `catchments`; those of other districts stay."""
-    output.replace_groups(EXTRACTS, catchments, "district", ["row_order"])
+    stored_extracts(output).replace(catchments, "district", ["row_order"])
 
 
 def read_extracts(output: OutputFolder, districts: Sequence[str] | None = None) -> DataFrame:
     """The stored extracts of the named districts, or of all."""
-    return output.read_groups(EXTRACTS, StructType.fromDDL(EXTRACT_SCHEMA), districts)
+    return stored_extracts(output).read(districts)
 
 
 def run_catchment_extract(

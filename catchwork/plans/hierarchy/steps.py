@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from catchwork.plans.hierarchy import catchments, units
 from catchwork.sinks.tables import OutputFolder
 from catchwork.sources.tables import read_table
+from catchwork.storage import materialize
 
 
 def flatten_parent(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,5 +42,6 @@ def descendants_at_level(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_catchments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The districts' extracts as account planning reads them back."""
     output = OutputFolder.scratch(spark, "catchments")
-    catchments.write_extracts(output, catchments.extract_catchments(read_table(spark, data_dir, "org_units")))
+    extracted = catchments.extract_catchments(read_table(spark, data_dir, "org_units"))
+    catchments.write_extracts(output, materialize(extracted))
     return catchments.read_extracts(output)

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catchwork.functions.names import card_number
+from catchwork.functions.nets import bale_columns
+from catchwork.functions.numbers import total
 from catchwork.functions.text import fold, is_blank
 from catchwork.operators.graphs import connected_groups
 from catchwork.operators.keyed import keep_last, lookup
@@ -86,3 +88,30 @@ def identity_clusters(registrations: DataFrame) -> DataFrame:
         F.coalesce("cluster_id", "household_id").alias("cluster_id"),
         F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"),
     )
+
+
+def plan_families(registrations: DataFrame) -> DataFrame:
+    """Each facility's need if every family is supplied once, by its last registration under any of its IDs.
+
+    A row without a household ID cannot be tied to another, so it counts as a family of its own.
+    `nets_saved` is what the facility plan asks for beyond this.
+    """
+    rows = with_need(registrations).select("row_order", "household_id", "facility", "members", "nets")
+    unidentified = is_blank("household_id")
+    clustered = lookup(rows.where(~unidentified), identity_clusters(registrations), "household_id")
+    supplied = keep_last(clustered, ["cluster_id"]).select(rows.columns).unionByName(rows.where(unidentified))
+
+    is_supplied = F.col("supplied")
+    return (
+        rows.withColumn("supplied", F.lit(False))
+        .unionByName(supplied.withColumn("supplied", F.lit(True)))
+        .groupBy("facility")
+        .agg(
+            F.count_if(~is_supplied).alias("registrations"),
+            F.count_if(is_supplied).alias("families"),
+            total("members", is_supplied).alias("population"),
+            total("nets", is_supplied).alias("nets"),
+            (total("nets", ~is_supplied) - total("nets", is_supplied)).alias("nets_saved"),
+        )
+        .withColumns(bale_columns())
+    )

@@ -50,6 +50,11 @@ def household_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame
     return duplicates.identity_clusters(read_table(spark, data_dir, "registrations"))
 
 
+def family_net_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each facility's need if every family is supplied only once, and the nets that this saves."""
+    return duplicates.plan_families(read_table(spark, data_dir, "registrations"))
+
+
 def registration_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each facility's registration day by day."""
     return fieldwork.daily_progress(read_table(spark, data_dir, "registrations"))

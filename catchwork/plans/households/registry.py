@@ -32,19 +32,20 @@ class HouseholdRegistry:
         self._output = output
         self._households = UpsertTable(output.folder("households"), ["household_id"], _STORED)
 
-    def merge(self, batch: int, uploads: DataFrame) -> None:
-        """Apply a numbered batch. A finished batch is skipped, and so is any upload of an earlier one."""
-        if batch < self._households.next_batch():
-            return
-        if self._households.next_batch() > 0:
+    def merge(self, uploads: DataFrame) -> None:
+        """Apply the uploads that no finished batch has counted, if there are any, as the next batch."""
+        batch = self._households.next_batch()
+        if batch > 0:
             # A batch that stopped half-way has logged uploads that the households do not reflect.
-            counted = self._output.read("counted").where(F.col("batch") < self._households.next_batch())
-            uploads = uploads.join(counted, "row_order", "anti")
+            counted = self._output.read_batches("counted").where(F.col("batch") < batch)
+            uploads = materialize(uploads.join(counted.select("row_order"), "row_order", "anti"))
+            if uploads.isEmpty():
+                return
         identified, rejects = split_null_keys(uploads, "household_id", "no_household_id")
         together(
             self._output.spark,
-            lambda: self._output.write(f"counted/batch={batch}", uploads.select("row_order")),
-            lambda: self._output.write(f"quarantine/batch={batch}", rejects),
+            lambda: self._output.write_batch("counted", batch, uploads.select("row_order")),
+            lambda: self._output.write_batch("quarantine", batch, rejects),
         )
 
         visits = identified.select(*_VISIT, F.lit(1).alias("uploads"), F.col("synced_at").alias("first_synced_at"))
@@ -60,8 +61,8 @@ class HouseholdRegistry:
 
     def merge_all(self, batches: Iterable[DataFrame]) -> None:
         """Apply batches in turn, going on with the first that an earlier run did not finish."""
-        for batch, uploads in enumerate(batches):
-            self.merge(batch, uploads)
+        for uploads in batches:
+            self.merge(uploads)
 
     def current(self) -> DataFrame:
         """One row per household, with the nets due to it."""
@@ -70,7 +71,10 @@ class HouseholdRegistry:
 
 
 def run_registry_merge(spark: SparkSession, registrations: Source, output: str, batches: int = 3) -> DataFrame:
-    """Merge uploads into the household registry in batches cut by arrival time, and return the registry."""
+    """Merge uploads into the household registry in batches cut by arrival time, and return the registry.
+
+    An upload is known by its `row_order`, so a later run may bring new uploads, old ones or both.
+    """
     registry = HouseholdRegistry(OutputFolder(spark, output))
     registry.merge_all(in_time_order(load_table(spark, registrations, "registrations"), "synced_at", batches))
     return registry.current()

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catchwork.operators.keyed import lookup
+from catchwork.functions.payloads import parent_update_json
+from catchwork.operators.keyed import first_by_name, lookup
 from catchwork.plans.locations.sync import name_winners, place_units
 
 
@@ -33,13 +34,16 @@ def name_collisions(org_units: DataFrame) -> DataFrame:
 
 
 def find_drift(locations: DataFrame, org_units: DataFrame) -> DataFrame:
-    """Each existing location's verdict: a stray, a duplicate, in order, or under no or the wrong parent."""
-    expected = name_winners(place_units(org_units)).select("unit_name", "unit_id", "parent_name")
+    """Each existing location's verdict: a stray, a duplicate, in order, or under no or the wrong parent.
+
+    `depth` is that of the location's unit in the tree.
+    """
+    expected = name_winners(place_units(org_units)).select("unit_name", "depth", "parent_name")
     first_rows = locations.groupBy("location_name").agg(F.min("row_order").alias("first_row"))
-    names = first_rows.join(expected.toDF("location_name", "unit_id", "expected_parent"), "location_name", "left")
+    names = first_rows.join(expected.toDF("location_name", "depth", "expected_parent"), "location_name", "left")
     parents = locations.select("location_uuid", "location_name").toDF("parent_uuid", "actual_parent")
     verdict = (
-        F.when(F.isnull("unit_id"), "not_in_tree")
+        F.when(F.isnull("depth"), "not_in_tree")
         .when(F.col("row_order") > F.col("first_row"), "duplicate")
         .when(F.equal_null("expected_parent", "actual_parent"), "ok")
         .when(F.isnull("actual_parent"), "parent_missing")
@@ -48,5 +52,27 @@ def find_drift(locations: DataFrame, org_units: DataFrame) -> DataFrame:
     return (
         lookup(locations, names, "location_name")
         .join(parents, "parent_uuid", "left")
-        .select("location_uuid", "location_name", "expected_parent", "actual_parent", verdict.alias("verdict"))
+        .select("location_uuid", "location_name", "expected_parent", "actual_parent", verdict.alias("verdict"), "depth")
+    )
+
+
+def plan_repairs(locations: DataFrame, org_units: DataFrame) -> DataFrame:
+    """The update that puts each misplaced location where the tree has it.
+
+    The `action` is 'move', 'detach' for a root, or 'wait' while the right parent has no location yet.
+    Updates go by `wave`, so that a parent is put in its place before its children.
+    """
+    misplaced = find_drift(locations, org_units).where(F.col("verdict").isin("parent_missing", "wrong_parent"))
+    uuids = first_by_name(locations, "location_name", "location_uuid").select(
+        F.col("location_name").alias("expected_parent"), F.nullif("location_uuid", F.lit("")).alias("parent_uuid")
+    )
+    action = F.when(F.isnull("expected_parent"), "detach").when(F.isnull("parent_uuid"), "wait").otherwise("move")
+    return lookup(misplaced, uuids, "expected_parent").select(
+        "location_uuid",
+        "location_name",
+        F.col("depth").alias("wave"),
+        action.alias("action"),
+        "expected_parent",
+        "parent_uuid",
+        F.when(action != "wait", parent_update_json()).alias("payload"),
     )

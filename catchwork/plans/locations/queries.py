@@ -28,4 +28,9 @@ def location_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def location_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clinical system's locations checked against the tree."""
-    return audit.find_drift(*read_tables(spark, data_dir, "locations", "org_units"))
+    return audit.find_drift(*read_tables(spark, data_dir, "locations", "org_units")).drop("depth")
+
+
+def location_repair_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The updates that give misplaced locations their right parents."""
+    return audit.plan_repairs(*read_tables(spark, data_dir, "locations", "org_units"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from catchwork.functions.payloads import DEFAULT_SOURCE_LABEL, location_json
 from catchwork.operators.keyed import first_by_name, keep_first, lookup
-from catchwork.operators.ordering import number_rows
+from catchwork.operators.ordering import number_after
 from catchwork.operators.trees import ancestry
 from catchwork.plans.delivery.outcomes import with_delivery
 from catchwork.plans.hierarchy.units import flat_units
@@ -105,11 +105,9 @@ def run_location_plan(
 
 
 def _with_created(locations: DataFrame, progress: DataFrame) -> DataFrame:
-    (last_row,) = locations.agg(F.max("row_order")).first()
-    created = number_rows(progress.where(F.col("state") == "created"), ["wave", "location_name"]).select(
-        "location_uuid", "location_name", "parent_uuid", (F.col("position") + (last_row or 0)).alias("row_order")
-    )
-    return locations.unionByName(created, allowMissingColumns=True)
+    created = number_after(progress.where(F.col("state") == "created"), ["wave", "location_name"], locations)
+    added = created.select("location_uuid", "location_name", "parent_uuid", "row_order")
+    return locations.unionByName(added, allowMissingColumns=True)
 
 
 def run_location_resume(

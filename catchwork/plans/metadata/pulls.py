@@ -1,43 +1,32 @@
-"""Turn fetched JSON pages into tables: plain entries, a refreshed tree and a data element catalog."""
+"""Turn fetched JSON pages into tables: plain entries and a refreshed tree."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catchwork.functions.json_fields import boolean_at, integer_at, text_at
+from catchwork.functions.json_fields import integer_at, text_at
 from catchwork.operators.keyed import keep_last
-from catchwork.operators.ordering import number_rows
+from catchwork.operators.ordering import number_after
+from catchwork.session import together
+from catchwork.sinks.groups import GroupedTable
 from catchwork.sinks.tables import OutputFolder
 from catchwork.sources.snapshots import (
     ENVELOPES,
     FETCH_ORDER,
     entry_columns,
+    entry_fields,
+    load_pages,
     load_snapshot,
     page_problems,
-    read_json_pages,
     require_readable,
     unwrap_pages,
 )
-from catchwork.sources.tables import Source, as_table
+from catchwork.sources.tables import Source
 from catchwork.storage import materialize
 
-_ENTRY_COLUMNS = (
-    "page_id", "position", "envelope", "readable", "entry_id", "entry_name", "unit_level", "parent_id", "parent_name",
-)
-
-
-def _load_pages(spark: SparkSession, pages: Source, envelope: str | None) -> DataFrame:
-    table = as_table(spark, pages)
-    if table is not None:
-        return table if envelope is None else table.where(F.col("envelope") == envelope)
-    if envelope is None:
-        raise ValueError("JSON files need the envelope that holds their entries")
-    return read_json_pages(spark, pages, envelope)
-
-
-def _entry_fields(pages: DataFrame, fields: dict[str, Column]) -> DataFrame:
-    return materialize(unwrap_pages(pages).withColumns(fields).drop("entry", "envelope"))
+_PAGE_COLUMNS = ("page_id", "position", "envelope", "readable")
+_ENTRY_COLUMNS = (*_PAGE_COLUMNS, "entry_id", "entry_name", "unit_level", "parent_id", "parent_name")
 
 
 def run_collection_scan(
@@ -47,12 +36,16 @@ def run_collection_scan(
 
     Returns the entries and a row for each unreadable page. With `strict`, such a page is an error.
     """
-    rows = materialize(entry_columns(unwrap_pages(_load_pages(spark, pages, envelope))).select(*_ENTRY_COLUMNS))
+    rows = materialize(entry_columns(unwrap_pages(load_pages(spark, pages, envelope))).select(*_ENTRY_COLUMNS))
     if strict:
         require_readable(rows)
     folder = OutputFolder(spark, output)
-    folder.write("unreadable_pages", rows.where(~F.col("readable")).select("page_id", "envelope"))
-    folder.replace_groups("entries", rows.where("readable").drop("readable"), "envelope", ["page_id", "position"])
+    entries = rows.where("readable").drop("readable")
+    together(
+        spark,
+        lambda: folder.write("unreadable_pages", rows.where(~F.col("readable")).select("page_id", "envelope")),
+        lambda: GroupedTable(folder.folder("entries")).replace(entries, "envelope", ["page_id", "position"]),
+    )
     return rows
 
 
@@ -66,7 +59,7 @@ def pulled_units(pages: DataFrame) -> DataFrame:
         "unit_level": integer_at("entry", "$.level"),
         "parent": F.when(parent_id.isNotNull(), parent),
     }
-    return _entry_fields(pages, fields)
+    return entry_fields(pages, fields)
 
 
 def merge_units(org_units: DataFrame, pulled: DataFrame) -> DataFrame:
@@ -96,38 +89,11 @@ def run_unit_refresh(spark: SparkSession, org_units: Source, pages: Source, outp
     New units come after the stored ones in `row_order`, so a lookup by name keeps its answer.
     """
     stored = load_snapshot(spark, org_units, "org_units")
-    pulled = pulled_units(_load_pages(spark, pages, ENVELOPES["org_units"]))
+    pulled = pulled_units(load_pages(spark, pages, ENVELOPES["org_units"]))
     merged = materialize(merge_units(stored, pulled))
 
-    (last_row,) = stored.agg(F.max("row_order")).first()
-    inserted = number_rows(merged.where(F.isnull("row_order")), FETCH_ORDER, name="turn")
-    columns = ["unit_id", "unit_name", "unit_level", "parent", "row_order"]
-    tree = (
-        inserted.withColumn("row_order", F.col("turn") + (last_row or 0))
-        .select(columns)
-        .unionByName(merged.dropna(subset="row_order").select(columns))
-    )
+    inserted = number_after(merged.where(F.isnull("row_order")), FETCH_ORDER, stored)
+    numbered = merged.dropna(subset="row_order").unionByName(inserted)
+    tree = numbered.select("unit_id", "unit_name", "unit_level", "parent", "row_order")
     OutputFolder(spark, output).write_all(org_units=tree, problems=page_problems(pulled, "unit_id"))
     return merged.select("unit_id", "change", "unit_name", "unit_level", F.col("parent.id").alias("parent_id"), "renamed", "moved")
-
-
-def run_element_catalog(spark: SparkSession, pages: Source, output: str) -> DataFrame:
-    """Store the latest definition of every data element as a typed catalog, and return it."""
-    fields = {
-        "element_id": text_at("entry", "$.id"),
-        "element_name": text_at("entry", "$.name"),
-        "short_name": text_at("entry", "$.shortName"),
-        "code": text_at("entry", "$.code"),
-        "domain_type": text_at("entry", "$.domainType"),
-        "value_type": text_at("entry", "$.valueType"),
-        "aggregation_type": text_at("entry", "$.aggregationType"),
-        "zero_is_significant": boolean_at("entry", "$.zeroIsSignificant"),
-        "category_combo_id": text_at("entry", "$.categoryCombo.id"),
-        "option_set_id": text_at("entry", "$.optionSet.id"),
-    }
-    entries = _entry_fields(_load_pages(spark, pages, ENVELOPES["data_elements"]), fields)
-    latest = keep_last(entries.dropna(subset="element_id"), ["element_id"], FETCH_ORDER, times_seen=F.count("*"))
-    catalog, _ = OutputFolder(spark, output).write_all(
-        data_elements=latest.select(*fields, "times_seen"), problems=page_problems(entries, "element_id")
-    )
-    return catalog

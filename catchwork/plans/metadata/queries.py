@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from catchwork.plans.metadata import pulls
+from catchwork.plans.metadata import elements, pulls
 from catchwork.sources.tables import read_table, read_tables
 from catchwork.storage import scratch_folder
 
@@ -22,4 +22,10 @@ def org_unit_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def data_element_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest definition of each data element, as stored."""
-    return pulls.run_element_catalog(spark, read_table(spark, data_dir, "api_pages"), scratch_folder(spark, "catalog"))
+    pages = read_table(spark, data_dir, "api_pages")
+    return elements.run_element_catalog(spark, pages, scratch_folder(spark, "catalog"))
+
+
+def data_element_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The missing, repeated and overlong fields of the data element catalog."""
+    return elements.element_faults(data_element_catalog(spark, data_dir))

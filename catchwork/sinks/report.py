@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catchwork.operators.ordering import number_rows
-from catchwork.sinks.tables import OutputFolder, replacing
+from catchwork.sinks.tables import OutputFolder
 from catchwork.storage import materialize
 
 PARTS = ("plan", "summary", "index", "detail")
@@ -43,7 +43,7 @@ def under_headers(plan: DataFrame, headers: Mapping[str, str]) -> DataFrame:
 def write_summary(report: OutputFolder, plan: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     """Write the `plan` and `summary` parts, and return the plan in order."""
     stored = report.write("plan", plan)
-    replacing(under_headers(stored, headers)).csv(report.path("summary"), **CSV_OPTIONS)
+    report.publish("summary", under_headers(stored, headers).write.options(**CSV_OPTIONS).csv)
     return stored.orderBy("position")
 
 

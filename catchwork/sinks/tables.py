@@ -1,4 +1,9 @@
-"""A job's output folder: named Parquet tables that a rerun replaces, resumes or updates by group."""
+"""A job's output folder: named tables that a rerun replaces or resumes.
+
+Spark's overwrite mode deletes a table before it writes, so a stop would leave nothing to read. Here
+each write goes to a new `version=N` folder, which replaces the earlier one once it is finished.
+Nothing in an output folder is ever deleted; replaced versions are left to the storage's retention rules.
+"""
 
 from __future__ import annotations
 
@@ -6,32 +11,33 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from catchwork import storage
-from catchwork.functions.numbers import units_needed
-from catchwork.operators.keyed import lookup, spread
 from catchwork.session import together
 
-FINISHED_MARKER = "_SUCCESS"
-GROUP_FOLDER = "group"
-ROWS_PER_FILE = 250_000
-
-_PLACEHOLDER, _FILES = "_placeholder", "_files"
+VERSION = "version"
+_FINISHED_MARKER = "_SUCCESS"
 _INPUT_MARKER = "_input-"
 
 
-def group_folder_name(value: Column | str) -> Column:
-    """A folder name for any text: a readable part, and a digest that keeps different texts apart."""
-    readable = F.substring(F.regexp_replace(value, "[^A-Za-z0-9]+", "_"), -40, 40)
-    return F.concat_ws("-", readable, F.substring(F.sha2(value, 256), 1, 20))
+def version_number(path: str) -> int:
+    """The number in the name of a version's folder."""
+    return int(path.rpartition("=")[2])
+
+
+def current_versions(spark: SparkSession, folder: str, tables: str = "") -> list[str]:
+    """The newest finished version of the table at `folder`, or of each table in it that a pattern matches."""
+    pattern = storage.child(tables, f"{VERSION}=*", _FINISHED_MARKER).lstrip("/")
+    finished = (storage.parent(marker) for marker in storage.find(spark, folder, pattern))
+    return sorted({storage.parent(path): path for path in sorted(finished, key=version_number)}.values())
 
 
 @dataclass(frozen=True)
 class OutputFolder:
-    """The tables that a job keeps in one folder. Nothing else in the folder is ever touched."""
+    """The tables that a job keeps in one folder."""
 
     spark: SparkSession
     root: str
@@ -42,7 +48,7 @@ class OutputFolder:
         return cls(spark, storage.scratch_folder(spark, purpose))
 
     def path(self, *names: str) -> str:
-        """The path of a table or sub-folder."""
+        """The path of a table or sub-folder. Jobs accept a table's path as an input."""
         return storage.child(self.root, *names)
 
     def folder(self, name: str) -> OutputFolder:
@@ -50,23 +56,47 @@ class OutputFolder:
         return OutputFolder(self.spark, self.path(name))
 
     def has(self, name: str) -> bool:
-        """Whether a table was written to its end."""
-        return storage.exists(self.spark, self.path(name, FINISHED_MARKER))
-
-    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
-        """A table of the folder; giving its schema saves a look at the files."""
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(storage.literal(self.path(name)))
+        """Whether a table was ever written to its end."""
+        return bool(current_versions(self.spark, self.path(name)))
+
+    def current(self, name: str) -> str:
+        """The folder that holds a table's files now."""
+        versions = current_versions(self.spark, self.path(name))
+        if not versions:
+            raise FileNotFoundError(f"There is no finished table at {self.path(name)}")
+        return versions[0]
+
+    def publish(self, name: str, save: Callable[[str], None]) -> str:
+        """Let `save` fill a new version's folder, make that the current one, and return its path."""
+        begun = storage.find(self.spark, self.path(name), f"{VERSION}=*")
+        path = self.path(name, f"{VERSION}={max(map(version_number, begun), default=0) + 1}")
+        save(path)
+        storage.touch(self.spark, storage.child(path, _FINISHED_MARKER))
+        return path
+
+    def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
+        """A Parquet table. A partitioned one without rows has no file to take its schema from."""
+        return storage.read_parquet(self.spark, [self.current(name)], schema)
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Replace a table, and return it as read back."""
-        replacing(rows).partitionBy(*partition_by).parquet(self.path(name))
-        return self.read(name, rows.schema).select(*(f"`{column}`" for column in rows.columns))
+        """Replace a Parquet table, and return it as read back."""
+        path = self.publish(name, rows.write.partitionBy(*partition_by).parquet)
+        stored = storage.read_parquet(self.spark, [path], rows.schema)
+        return stored.select(rows.columns) if partition_by else stored
 
     def write_all(self, **tables: DataFrame) -> list[DataFrame]:
         """Replace several tables at the same time, and return them as read back."""
         return together(self.spark, *(partial(self.write, name, rows) for name, rows in tables.items()))
 
+    def write_batch(self, name: str, batch: int, rows: DataFrame) -> DataFrame:
+        """Replace one batch's share of a table that grows batch by batch, so that a batch can be repeated."""
+        return self.folder(name).write(f"batch={batch}", rows)
+
+    def read_batches(self, name: str) -> DataFrame:
+        """All that `write_batch` has written to a table, with each row's `batch`."""
+        paths = current_versions(self.spark, self.path(name), "batch=*")
+        return storage.read_parquet(self.spark, paths, basePath=self.path(name)).drop(VERSION)
+
     def stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The table if an earlier run finished it; otherwise build and write it."""
         return self.read(name) if self.has(name) else self.write(name, build())
@@ -75,43 +105,6 @@ class OutputFolder:
         """Tie the folder to this input, so that finished stages are never taken for another input's."""
         size, digest = rows.agg(F.count("*"), F.bit_xor(F.xxhash64(F.to_json(F.struct("*"))))).first()
         marker = f"{_INPUT_MARKER}{size}-{(digest or 0) % 2**64:016x}"
-        if any(entry.name != marker for entry in storage.list_folder(self.spark, self.root, f"{_INPUT_MARKER}*")):
+        if any(storage.base_name(path) != marker for path in storage.find(self.spark, self.root, f"{_INPUT_MARKER}*")):
             raise ValueError(f"{self.root} holds a run over other input rows; give each batch its own output folder")
         storage.touch(self.spark, self.path(marker))
-
-    def replace_groups(
-        self, name: str, rows: DataFrame, key: str, order: Sequence[str], emptied: DataFrame | None = None
-    ) -> None:
-        """Replace the sub-folder of each `key` in `rows` and leave the others as they are.
-
-        Spark replaces only partitions that it writes to, so each key in `emptied` gets a placeholder
-        row, which clears the group if it has no rows now. `read_groups` hides placeholders.
-        """
-        stored = rows.withColumn(_PLACEHOLDER, F.lit(False))
-        if emptied is not None:
-            placeholders = emptied.select(key, F.lit(True).alias(_PLACEHOLDER))
-            stored = stored.unionByName(placeholders, allowMissingColumns=True)
-        # Each small group is gathered into one file, and a large one is spread over as many tasks as it needs.
-        files = rows.groupBy(key).agg(units_needed(F.count("*"), ROWS_PER_FILE).alias(_FILES)).where(F.col(_FILES) > 1)
-        by_file = spread(lookup(stored, files, key), key, F.pmod(F.xxhash64(*order), F.col(_FILES)))
-        gathered = by_file.select(*stored.columns, group_folder_name(key).alias(GROUP_FOLDER))
-        writer = replacing(gathered.sortWithinPartitions(GROUP_FOLDER, *order), "dynamic")
-        writer.partitionBy(GROUP_FOLDER).parquet(self.path(name))
-
-    def read_groups(self, name: str, schema: StructType | None = None, only: Sequence[str] | None = None) -> DataFrame:
-        """A table that `replace_groups` wrote, or just the sub-folders of the keys in `only`."""
-        if schema is not None:
-            schema = StructType(list(schema)).add(_PLACEHOLDER, "boolean").add(GROUP_FOLDER, "string")
-        stored = self.read(name, schema)
-        if only is not None:
-            stored = stored.where(F.col(GROUP_FOLDER).isin([group_folder_name(F.lit(key)) for key in only]))
-        return stored.where(~F.col(_PLACEHOLDER)).drop(_PLACEHOLDER, GROUP_FOLDER)
-
-
-def replacing(rows: DataFrame, partitions: str = "static") -> DataFrameWriter:
-    """A writer that replaces its table and marks it finished, whatever the session's defaults are."""
-    return (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", partitions)
-        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    )

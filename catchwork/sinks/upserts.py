@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from catchwork.operators.keyed import keep_last
-from catchwork.sinks.tables import OutputFolder
-from catchwork.storage import list_folder, literal
+from catchwork.operators.keyed import keep_last, lookup
+from catchwork.sinks.tables import OutputFolder, current_versions
+from catchwork.storage import base_name, find, read_parquet
 
 BATCHES_PER_SNAPSHOT = 16
 
 _BATCH, _REMOVED = "_batch", "_removed"
-_PART_NAME = re.compile(r"(\d{12})-(changes|snapshot)")
+
+
+class _Part(NamedTuple):
+    batch: int
+    path: str
 
 
 @dataclass(frozen=True)
@@ -33,37 +37,40 @@ class UpsertTable:
     key: Sequence[str]
     columns: str
 
-    def _parts(self) -> list[str]:
+    def _parts(self) -> list[_Part]:
         """The finished folders from the newest back to the last snapshot."""
         parts = []
-        for entry in reversed(list_folder(self.folder.spark, self.folder.root, "[0-9]*")):
-            if _PART_NAME.fullmatch(entry.name) and self.folder.has(entry.name):
-                parts.append(entry.name)
-                if entry.name.endswith("snapshot"):
-                    break
+        for path in sorted(find(self.folder.spark, self.folder.root, "[0-9]*-{changes,snapshot}"), reverse=True):
+            batch, kind = base_name(path).split("-")
+            finished = current_versions(self.folder.spark, path)
+            parts += [_Part(int(batch), version) for version in finished]
+            if finished and kind == "snapshot":
+                break
         return parts
 
-    def _versions(self, parts: Sequence[str]) -> DataFrame:
+    def _history(self, parts: Sequence[_Part]) -> DataFrame:
         schema = f"{self.columns}, {_BATCH} bigint, {_REMOVED} boolean"
         if not parts:
             return self.folder.spark.createDataFrame([], schema).limit(0)
-        return self.folder.spark.read.schema(schema).parquet(*(literal(self.folder.path(part)) for part in parts))
+        return read_parquet(self.folder.spark, (part.path for part in parts), schema)
 
-    def _latest(self, versions: DataFrame) -> DataFrame:
-        return keep_last(versions, self.key, [_BATCH]).where(~F.col(_REMOVED)).select(versions.columns)
+    def _latest(self, history: DataFrame) -> DataFrame:
+        return keep_last(history, self.key, [_BATCH]).where(~F.col(_REMOVED)).select(history.columns)
 
     def next_batch(self) -> int:
         """The number after that of the last finished batch."""
         parts = self._parts()
-        return int(_PART_NAME.fullmatch(parts[0]).group(1)) + 1 if parts else 0
+        return parts[0].batch + 1 if parts else 0
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that agree with a row of `matching`, which holds key columns."""
         parts = self._parts()
-        versions = self._versions(parts)
+        history = self._history(parts)
         if matching is not None:
-            versions = versions.join(matching, matching.columns, "semi").select(versions.columns)
-        current = self._latest(versions) if len(parts) > 1 else versions.where(~F.col(_REMOVED))
+            # Many stored rows can share part of a key, but not a whole one.
+            join = DataFrame.join if set(matching.columns) == set(self.key) else lookup
+            history = join(history, matching.distinct(), matching.columns, "semi").select(history.columns)
+        current = self._latest(history) if len(parts) > 1 else history.where(~F.col(_REMOVED))
         return current.drop(_BATCH, _REMOVED)
 
     def apply(self, batch: int, changed: DataFrame, removed: DataFrame | None = None) -> None:
@@ -78,4 +85,4 @@ class UpsertTable:
         if len(parts) < BATCHES_PER_SNAPSHOT:
             self.folder.write(f"{batch:012d}-changes", changes)
         else:
-            self.folder.write(f"{batch:012d}-snapshot", self._latest(changes.unionByName(self._versions(parts))))
+            self.folder.write(f"{batch:012d}-snapshot", self._latest(changes.unionByName(self._history(parts))))

@@ -16,7 +16,7 @@ from catchwork.functions.numbers import whole_times
 from catchwork.operators.columns import MissingColumns, computed_once
 from catchwork.operators.keyed import lookup
 from catchwork.operators.ordering import running_totals
-from catchwork.storage import child, list_folder, literal, materialize
+from catchwork.storage import child, literal, materialize, modified_times
 
 CSV_SUFFIX = ".csv"
 
@@ -29,10 +29,10 @@ _CLOSES_OPEN_CELL = rf'\A{QUOTED_TEXT}"(?:,{_TIDY_CELL})*+\r?\z'
 
 def newest_csv(spark: SparkSession, folder: str) -> str:
     """The path of a folder's most recently changed CSV file; a tie goes to the least name."""
-    files = [entry for entry in list_folder(spark, folder, f"*{CSV_SUFFIX}") if entry.is_file]
-    if not files:
+    times = modified_times(spark, folder, f"*{CSV_SUFFIX}")
+    if not times:
         raise FileNotFoundError(f"There is no CSV file in {folder}")
-    return child(folder, min(files, key=lambda entry: (-entry.modified_ms, entry.name)).name)
+    return child(folder, max(sorted(times), key=times.get))
 
 
 def _file_columns(uri: Column | str) -> tuple[Column, Column]:

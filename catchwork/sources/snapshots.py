@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catchwork.functions.json_fields import integer_at, parse_whole, text_at
@@ -59,6 +59,16 @@ def read_json_pages(spark: SparkSession, path: str, envelope: str) -> DataFrame:
     )
 
 
+def load_pages(spark: SparkSession, source: Source, envelope: str | None) -> DataFrame:
+    """The pages of one envelope from a table of pages or from files; for None, all pages of a table."""
+    table = as_table(spark, source)
+    if table is not None:
+        return table if envelope is None else table.where(F.col("envelope") == envelope)
+    if envelope is None:
+        raise ValueError("JSON files need the envelope that holds their entries")
+    return read_json_pages(spark, source, envelope)
+
+
 def _with_entry_lists(pages: DataFrame) -> DataFrame:
     document = F.try_variant_get(parse_whole("body"), "$", "map<string, variant>")
     parsed = pages.withColumn("document", F.when(F.col("http_status") == 200, document))
@@ -82,6 +92,11 @@ def unwrap_pages(pages: DataFrame) -> DataFrame:
     )
 
 
+def entry_fields(pages: DataFrame, fields: dict[str, Column]) -> DataFrame:
+    """These fields of each `entry`, stored so that the pages are parsed only once."""
+    return materialize(unwrap_pages(pages).withColumns(fields).drop("entry", "envelope"))
+
+
 def entry_columns(entries: DataFrame) -> DataFrame:
     """Replace `entry` by the fields that the collections have."""
     return entries.withColumns(

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from catchwork.storage import child, exists, holds, literal
+from catchwork.sinks.tables import current_versions
+from catchwork.storage import child, exists, holds, read_parquet
 
 # What a job accepts as an input: a DataFrame, or the path of a table or of files.
 Source = DataFrame | str
@@ -48,7 +49,7 @@ _DEEPEST_PARTITION = 3
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table `<data_dir>/<name>.parquet` under its fixed schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(literal(child(data_dir, f"{name}.parquet")))
+    return read_parquet(spark, [child(data_dir, f"{name}.parquet")], SCHEMAS[name])
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -61,6 +62,11 @@ def empty_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([], SCHEMAS[name]).limit(0)
 
 
+def _read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """Plain Parquet data, or the current version of a table that a job wrote."""
+    return read_parquet(spark, current_versions(spark, path) or [path])
+
+
 def as_table(spark: SparkSession, source: Source) -> DataFrame | None:
     """The source if it is a DataFrame or Parquet data, partitioned or not, else None. A missing path is an error."""
     if isinstance(source, DataFrame):
@@ -69,7 +75,7 @@ def as_table(spark: SparkSession, source: Source) -> DataFrame | None:
         raise FileNotFoundError(f"There is nothing to read at {source}")
     parts = ("*=*/" * depth + "*.parquet" for depth in range(_DEEPEST_PARTITION + 1))
     if str(source).endswith(".parquet") or any(holds(spark, source, pattern) for pattern in parts):
-        return spark.read.parquet(literal(source))
+        return _read_stored(spark, source)
     return None
 
 
@@ -77,4 +83,4 @@ def load_table(spark: SparkSession, source: Source | None, name: str) -> DataFra
     """An input that comes only as a table; None stands for an empty one."""
     if source is None:
         return empty_table(spark, name)
-    return source if isinstance(source, DataFrame) else spark.read.parquet(literal(source))
+    return source if isinstance(source, DataFrame) else _read_stored(spark, source)

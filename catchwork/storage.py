@@ -5,28 +5,26 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from typing import NamedTuple
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _RUN_FOLDER = f"catchwork-{uuid.uuid4().hex}"
 
 
-class Entry(NamedTuple):
-    """One file or folder of a listing."""
-
-    name: str
-    is_file: bool
-    modified_ms: int
-
-
 def child(folder: str, *names: str) -> str:
     """The path of something inside `folder`."""
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def parent(path: str) -> str:
+    """The folder that a path lies in."""
+    return str(path).rstrip("/").rpartition("/")[0]
+
+
 def base_name(path: str) -> str:
     """The last part of a path."""
     return str(path).rstrip("/").rpartition("/")[2]
@@ -65,12 +63,25 @@ def holds(spark: SparkSession, folder: str, pattern: str) -> bool:
     return len(_matches(spark, folder, pattern)) > 0
 
 
-def list_folder(spark: SparkSession, folder: str, pattern: str) -> list[Entry]:
-    """What matches a glob pattern in a folder, by name; nothing if the folder is missing."""
-    return sorted(
-        Entry(status.getPath().getName(), status.isFile(), status.getModificationTime())
-        for status in _matches(spark, folder, pattern)
-    )
+def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths in a folder that match a glob pattern, each starting as `folder` does; none if that is missing."""
+    depth = pattern.count("/") + 1
+    found = (status.getPath().toString() for status in _matches(spark, folder, pattern))
+    return [child(folder, *path.split("/")[-depth:]) for path in found]
+
+
+def modified_times(spark: SparkSession, folder: str, pattern: str) -> dict[str, int]:
+    """The names of the files in a folder that match a glob pattern, with their times in milliseconds."""
+    files = (status for status in _matches(spark, folder, pattern) if status.isFile())
+    return {status.getPath().getName(): status.getModificationTime() for status in files}
+
+
+def read_parquet(
+    spark: SparkSession, paths: Iterable[str], schema: StructType | str | None = None, **options: str
+) -> DataFrame:
+    """The Parquet data at exactly these paths. Giving the schema saves a look at the files."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.options(**options).parquet(*map(literal, paths))
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -103,4 +114,4 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     path = scratch_folder(rows.sparkSession, "rows")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(literal(path))
+    return read_parquet(rows.sparkSession, [path], rows.schema)

@@ -74,7 +74,7 @@ class DistrictHours(StreamJob):
             .select(or_empty("district").alias("district"), "hour_start", *measures)
         )
         added, _ = together(
-            uploads.sparkSession, lambda: materialize(added), lambda: self.output.write(f"set_aside/batch={batch}", set_aside)
+            uploads.sparkSession, lambda: materialize(added), lambda: self.output.write_batch("set_aside", batch, set_aside)
         )
         hours = added.unionByName(self._hours.read(matching=added.select(self._hours.key)))
         self._hours.apply(batch, hours.groupBy(self._hours.key).agg(*(F.sum(name).alias(name) for name in measures)))
@@ -109,7 +109,7 @@ class WorkerOutings(StreamJob):
             F.count("*").alias("registrations"),
             F.sum(nets_for("members")).alias("nets"),
         )
-        pieces = new.unionByName(self._outings.read(matching=visits.select("created_by").distinct()), allowMissingColumns=True)
+        pieces = new.unionByName(self._outings.read(matching=visits.select("created_by")), allowMissingColumns=True)
 
         in_time = Window.partitionBy("created_by").orderBy("started_at")
         reached = F.max("ended_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))

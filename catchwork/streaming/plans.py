@@ -84,12 +84,12 @@ class LiveWorkerPlan(StreamJob):
         counted = self._households.read(matching=attributed.select(HOUSEHOLD_KEY)).toDF(*HOUSEHOLD_KEY, "old_row", "old_members")
         newer = latest.join(counted, HOUSEHOLD_KEY, "left").where(F.isnull("old_row") | (F.col("row_order") > F.col("old_row")))
         newer, _ = together(
-            uploads.sparkSession, lambda: materialize(newer), lambda: self.output.write(f"rejects/batch={batch}", rejects)
+            uploads.sparkSession, lambda: materialize(newer), lambda: self.output.write_batch("rejects", batch, rejects)
         )
 
         added, taken_back = self._shares(F.col("members")), self._shares(F.col("old_members"))
         deltas = newer.select("created_by", *((added[name] - taken_back[name]).alias(name) for name in MEASURES))
-        workers = self._plan.read(matching=newer.select("created_by").distinct()).unionByName(deltas)
+        workers = self._plan.read(matching=newer.select("created_by")).unionByName(deltas)
         # The plan goes first: once the households are stored, a repeated batch finds nothing newer.
         self._plan.apply(batch, workers.groupBy("created_by").agg(*(F.sum(name).alias(name) for name in MEASURES)))
         self._households.apply(batch, newer)
@@ -131,7 +131,7 @@ class LiveFolderTotals(StreamJob):
         # Only a file that beats the stored one is parsed; a stored one has no layout.
         winners = newest_files(usable.unionByName(stored, allowMissingColumns=True)).where(F.isnotnull("places"))
         winners, _ = together(
-            lines.sparkSession, lambda: materialize(winners), lambda: self.output.write(f"unusable/batch={batch}", unusable)
+            lines.sparkSession, lambda: materialize(winners), lambda: self.output.write_batch("unusable", batch, unusable)
         )
 
         sums = parse_exports(lines, winners).groupBy(FILE_KEY).agg(

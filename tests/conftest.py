@@ -16,6 +16,8 @@ from tests.support import data_dir, write_tables
 def spark():
     settings = {
         "spark.driver.memory": "6g",
+        # Tasks on small tables are over before the optimising compiler could help them.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         # A zone with an odd offset shows up any date or hour that is not taken in UTC.
         "spark.sql.session.timeZone": "Asia/Kathmandu",

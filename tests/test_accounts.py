@@ -141,6 +141,20 @@ def test_rebuilt_outbox_holds_every_request_that_is_not_done(query_rows, dataset
     assert sorted(tuple(row.values()) for row in found) == expected
 
 
+def test_clashes_are_the_usernames_of_both_plans(query_rows, dataset):
+    def person(row: dict) -> tuple:
+        return row["first_name"].lower().split(), row["surname"].lower().split(), row["unit_id"]
+
+    holders = by_row([row for row in query_rows("provision_users_fuzzy", dataset) if row["username"]], "username")
+    expected = [
+        (row["row_order"], holder["row_order"], row["username"], person(row) == person(holder))
+        for row in query_rows("provision_users_exact", dataset)
+        if (holder := holders.get(row["username"]))
+    ]
+    assert sorted(tuple(row.values()) for row in query_rows("cross_roster_clashes", dataset)) == sorted(expected)
+    assert expected or dataset == "empty"
+
+
 @pytest.mark.parametrize(
     ("step", "job"),
     [

@@ -10,6 +10,7 @@ import pytest
 from catchwork import cli
 from catchwork.operators.columns import MissingColumns
 from catchwork.plans.distribution import drop_folders, facility, worker
+from catchwork.sinks.groups import GroupedTable
 from catchwork.sinks.report import is_complete, read_list
 from catchwork.sources.exports import EXPORT_HEADERS, WORKER_PLAN_NEEDS
 from tests.support import NOON, rows_of
@@ -43,8 +44,12 @@ def inbox(tmp_path) -> str:
     return str(tmp_path / "inbox")
 
 
+def grouped(output, name: str):
+    return GroupedTable(output.folder(name)).read()
+
+
 def summary_lines(report) -> list[str]:
-    return [line for part in sorted(Path(report.path("summary")).glob("*.csv")) for line in part.read_text().splitlines()]
+    return [line for part in sorted(Path(report.current("summary")).glob("*.csv")) for line in part.read_text().splitlines()]
 
 
 def test_facility_report_from_the_command_line(spark, inbox, output):
@@ -112,17 +117,17 @@ def test_folders_with_problems_do_not_stop_the_others(spark, tmp_path, output):
     assert [(Path(folder).name, nets) for folder, nets in rows_of(plans.where("is_total"), "folder nets")] == [("team 1+", 13)]
     problems = rows_of(output.read("problems"), "problem missing_columns")
     assert problems == [("missing_columns", "org_unit_name,members"), ("no_csv", None)]
-    assert rows_of(output.read_groups("quarantine"), "reason") == [("bad_members",), ("missing_columns",)]
+    assert rows_of(grouped(output, "quarantine"), "reason") == [("bad_members",), ("missing_columns",)]
 
 
 def test_ingest_replaces_just_the_folders_it_reads_even_with_nothing(spark, tmp_path, output):
     for team in ("one", "two"):
         drop(tmp_path / "drops" / team / "a.csv", EXPORT, hour=1)
     drop_folders.run_export_ingest(spark, str(tmp_path / "drops"), output.root)
-    assert output.read_groups("households").count() == 16
+    assert grouped(output, "households").count() == 16
 
     drop(tmp_path / "drops" / "two" / "b.csv", HEADER, hour=2)
     drop_folders.run_export_ingest(spark, str(tmp_path / "drops" / "two"), output.root)
-    kept = output.read_groups("households").collect()
+    kept = grouped(output, "households").collect()
     assert [(Path(row.folder).name, row.line_no) for row in kept] == [("one", number) for number in range(1, 9)]
-    assert output.read_groups("quarantine").count() == 1
+    assert grouped(output, "quarantine").count() == 1

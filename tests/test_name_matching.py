@@ -10,9 +10,10 @@ from hypothesis import given, settings, strategies
 
 from catchwork.operators import name_matching
 from catchwork.operators.score_tiles import NOT_SCORED, block_tile, edit_tile
+from catchwork.plans.accounts.matching import match_unplaced
 from tests import brute_force
 from tests.brute_force import normalised
-from tests.support import rows_of, stored_rows
+from tests.support import rows_of, stored_rows, table
 
 BRUTE_FORCE = {"edit": brute_force.edit_score, "blocks": brute_force.block_score}
 TEXTS = strategies.lists(
@@ -127,6 +128,30 @@ def test_nationwide_matches_equal_comparing_with_every_catchment(query_rows, dat
     assert sorted(tuple(row.values()) for row in query_rows("fuzzy_match_nationwide", dataset)) == sorted(expected)
 
 
+def test_unplaced_names_get_their_best_acceptable_catchment(query_rows, datasets):
+    units = sorted(stored_rows(datasets["awkward"], "org_units"), key=lambda unit: unit["row_order"])
+    catchments = [unit for unit in units if unit["unit_level"] == 5]
+    sizes = defaultdict(list)
+    for row in stored_rows(datasets["awkward"], "registrations"):
+        sizes[row["org_unit_name"]].append(row["members"] or 0)
+
+    expected = []
+    for name in sizes.keys() - {None, *(unit["unit_name"] for unit in units)}:
+        scores = [brute_force.edit_score(normalised(name), normalised(unit["unit_name"])) for unit in catchments]
+        best = catchments[scores.index(max(scores))]
+        match = (best["unit_id"], best["unit_name"], max(scores)) if max(scores) >= 80 else (None, None, None)
+        expected.append((name, len(sizes[name]), sum(min(max(size + 1, 0) // 2, 4) for size in sizes[name]), *match))
+    assert sorted(tuple(row.values()) for row in query_rows("unplaced_unit_matches", "awkward")) == sorted(expected)
+
+
+def test_renamed_and_shouted_catchments_are_placed(spark):
+    units = table(spark, "org_units", "unit_id unit_name unit_level", ("c", "Hill (Zeta)", 5), ("f", "Zeta", 4))
+    names = ["Hill (Zeta)", "HILL (ZETA)", "Old Hill (Zeta)", "Zeta", "Cove"]
+    registrations = table(spark, "registrations", "org_unit_name members", *((name, 3) for name in names))
+    found = rows_of(match_unplaced(registrations, units), "org_unit_name nets unit_id")
+    assert found == [("Cove", 2, None), ("HILL (ZETA)", 2, "c"), ("Old Hill (Zeta)", 2, "c")]
+
+
 def test_pair_scores_equal_their_definitions(query_rows, dataset):
     for pair in query_rows("score_name_pairs", dataset):
         for scorer, score in BRUTE_FORCE.items():

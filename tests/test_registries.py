@@ -9,9 +9,10 @@ import pytest
 
 from catchwork.plans.concepts import importing
 from catchwork.plans.hierarchy import catchments, coverage
-from catchwork.plans.households.registry import HouseholdRegistry
+from catchwork.plans.households.registry import HouseholdRegistry, run_registry_merge
 from catchwork.plans.locations import sync
 from catchwork.plans.metadata import pulls
+from catchwork.sinks.groups import GroupedTable
 from catchwork.sinks.upserts import UpsertTable
 from catchwork.sources.snapshots import UnreadableSnapshot
 from catchwork.sources.tables import read_table, read_tables
@@ -124,7 +125,8 @@ def test_collection_scan_stores_entries_by_collection_unless_strict(spark, datas
     with pytest.raises(UnreadableSnapshot):
         pulls.run_collection_scan(spark, pages, output.root, strict=True)
     users = pulls.run_collection_scan(spark, pages, output.root).where("readable AND envelope = 'users'")
-    assert rows_of(output.read_groups("entries", only=["users"]), "page_id position") == rows_of(users, "page_id position")
+    stored = GroupedTable(output.folder("entries")).read(only=["users"])
+    assert rows_of(stored, "page_id position") == rows_of(users, "page_id position")
 
 
 def test_registry_survives_a_stop_a_late_visit_and_a_replayed_batch(spark, output, monkeypatch):
@@ -142,4 +144,12 @@ def test_registry_survives_a_stop_a_late_visit_and_a_replayed_batch(spark, outpu
 
     HouseholdRegistry(output).merge_all([*batches, batches[1]])
     assert rows_of(registry.current(), "household_id members uploads") == [("H1", 5, 2), ("H2", 2, 1)]
-    assert rows_of(output.read("quarantine"), "row_order reason") == [(2, "no_household_id")]
+    assert rows_of(output.read_batches("quarantine"), "row_order reason") == [(2, "no_household_id")]
+
+
+def test_a_later_run_adds_its_new_uploads_to_the_registry(spark, output):
+    rows = [(f"H{number % 4}", number, NOON + timedelta(hours=number)) for number in range(1, 9)]
+    uploads = table(spark, "registrations", "household_id members synced_at", *rows)
+    run_registry_merge(spark, uploads.where("row_order <= 5"), output.root, batches=2)
+    registry = run_registry_merge(spark, uploads.where("row_order > 3"), output.root, batches=2)
+    assert rows_of(registry, "household_id members uploads") == [("H0", 8, 2), ("H1", 5, 2), ("H2", 6, 2), ("H3", 7, 2)]

@@ -1,4 +1,4 @@
-"""The shared folder and the keyed table that streams write to."""
+"""The shared folder, and the kinds of table that jobs write to."""
 
 from __future__ import annotations
 
@@ -7,9 +7,12 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from catchwork import storage
-from catchwork.sinks import upserts
+from catchwork.sinks import groups, upserts
+from catchwork.sources.tables import as_table
 from tests.support import rows_of
 
 COLUMNS = "key string, value int"
@@ -56,3 +59,29 @@ def test_an_unfinished_batch_is_not_read(spark, output):
     assert rows_of(table.read()) == [("a", 1)]
     table.apply(1, spark.createDataFrame([("a", 2)], COLUMNS))
     assert rows_of(table.read()) == [("a", 2)]
+
+
+def test_a_table_is_replaced_only_by_a_finished_write_and_no_file_is_lost(spark, output):
+    output.write("numbers", spark.range(2))
+    first_files = set(Path(output.root).rglob("*"))
+    with pytest.raises(SparkRuntimeException, match="stopped"):
+        output.write("numbers", spark.range(1).select(F.raise_error(F.lit("stopped")).cast("bigint").alias("id")))
+    assert rows_of(output.read("numbers")) == [(0,), (1,)]
+
+    output.write("numbers", output.read("numbers").where("id > 0"))
+    assert rows_of(output.read("numbers")) == rows_of(as_table(spark, output.path("numbers"))) == [(1,)]
+    assert first_files <= set(Path(output.root).rglob("*"))
+
+
+def test_a_large_group_is_written_by_several_tasks_and_can_be_emptied(spark, output, monkeypatch):
+    monkeypatch.setattr(groups, "ROWS_PER_FILE", 100)
+    rows = spark.range(1_000).withColumn("team", F.when(F.col("id") < 90, "small").otherwise("large"))
+    table = groups.GroupedTable(output.folder("odd [name] %20"))
+    table.replace(rows, "team", ["id"])
+    files = table.folder.current("rows").removeprefix("file:")
+    assert len(list(Path(files).glob("group=small-*/*.parquet"))) == 1
+    assert len(list(Path(files).glob("group=large-*/*.parquet"))) > 3
+    assert rows_of(table.read()) == rows_of(rows)
+
+    table.replace(rows.limit(0), "team", ["id"], emptied=rows)
+    assert (table.read().columns, table.read().count()) == (["id", "team"], 0)

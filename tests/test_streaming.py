@@ -70,13 +70,13 @@ def test_rows_that_do_not_count_are_set_aside_with_a_reason(spark, output):
     uploads = table(spark, "registrations", "registered_at synced_at", *((visit, NOON) for visit in visits))
     hours, workers = output.folder("hours"), output.folder("workers")
     DistrictHours(hours, spark.createDataFrame([], "district string, unit_name string")).backfill([uploads])
-    assert rows_of(hours.read("set_aside"), "row_order reason") == [(1, "no_visit_time"), (2, "clock_ahead"), (3, "late")]
+    assert rows_of(hours.read_batches("set_aside"), "row_order reason") == [(1, "no_visit_time"), (2, "clock_ahead"), (3, "late")]
     LiveWorkerPlan(workers).backfill([uploads])
-    assert rows_of(workers.read("rejects"), "reason") == [("no_creator",)] * 4
+    assert rows_of(workers.read_batches("rejects"), "reason") == [("no_creator",)] * 4
 
 
 def test_exports_without_required_columns_are_reported(spark, output):
     files = (("team", name, NOON, 0, "Household System ID") for name in ("a.csv", "b.txt"))
     lines = table(spark, "export_lines", "folder file_name modified_at line_no line_text", *files)
     assert LiveFolderTotals(output).backfill([lines]).isEmpty()
-    assert rows_of(output.read("unusable"), "file_name missing_for_facility_plan") == [("a.csv", "org_unit_name,members")]
+    assert rows_of(output.read_batches("unusable"), "file_name missing_for_facility_plan") == [("a.csv", "org_unit_name,members")]
