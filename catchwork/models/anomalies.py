@@ -26,9 +26,10 @@ REVIEW_SCORE = 4.0
 
 def worker_signals(registrations: DataFrame) -> DataFrame:
     """For each worker and signal, the share of rows that show it, and as `<signal>_of` the rows that could."""
+    is_household = ~registration_kind("registration_type").isin(*COLLECTIVE_KINDS)
     rows = registrations.dropna(subset="created_by").select(
         "created_by",
-        F.when((F.col("members") > 0) & ~registration_kind("registration_type").isin(*COLLECTIVE_KINDS), F.col("members")).alias("size"),
+        F.when((F.col("members") > 0) & is_household, F.col("members")).alias("size"),
         "nets_reported",
         F.when(~is_blank("household_id"), F.col("household_id")).alias("household_id"),
         period_number("registered_at", SHORTEST_VISIT).alias("period"),
@@ -65,7 +66,9 @@ def score_workers(registrations: DataFrame) -> DataFrame:
     peers = signals.agg(*(F.percentile(F.round(name, 3), [0.25, 0.5, 0.75]).alias(name) for name in SIGNALS)).first()
     excesses = {name: _excess(name, peers[name]) for name in SIGNALS}
     score = F.round(F.sqrt(sum(excess * excess for excess in excesses.values())), DECIMALS)
-    strongest = F.greatest(*(F.struct(excess.alias("excess"), F.lit(name).alias("name")) for name, excess in excesses.items()))
+    strongest = F.greatest(
+        *(F.struct(excess.alias("excess"), F.lit(name).alias("name")) for name, excess in excesses.items())
+    )
     scored = signals.select(
         "created_by",
         "registrations",
@@ -74,5 +77,7 @@ def score_workers(registrations: DataFrame) -> DataFrame:
         F.when(score > 0, strongest["name"]).alias("main_signal"),
         (score >= REVIEW_SCORE).alias("needs_review"),
     )
-    ranked = number_rows(scored.withColumn("descending", -F.col("anomaly_score")), ["descending", "created_by"], name="place")
+    ranked = number_rows(
+        scored.withColumn("descending", -F.col("anomaly_score")), ["descending", "created_by"], name="place"
+    )
     return ranked.drop("descending")

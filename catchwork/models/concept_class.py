@@ -65,7 +65,9 @@ def run_class_prediction(spark: SparkSession, concepts: Source, output: str) ->
     )
     training = rows.where(in_split("train"))
     if training.isEmpty():
-        scored = rows.withColumns({"predicted_class": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")})
+        scored = rows.withColumns(
+            {"predicted_class": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")}
+        )
     else:
         saved = folder.publish("model", fit_classes(training).save)
         scored = predict_classes(rows, PipelineModel.load(saved))

@@ -73,7 +73,10 @@ def _still_to_come(catchments: DataFrame) -> tuple[Column, Column]:
     levelled, levelled_before = (F.least(nets, F.lit(round(ceiling or 0))) for nets in (last_week, week_before))
 
     def per_catchment(spells: Column, among: Column) -> Column:
-        moments = (total(amount, spells) / F.greatest(F.count_if(among), F.lit(1)) for amount in (levelled, levelled * levelled))
+        moments = (
+            total(amount, spells) / F.greatest(F.count_if(among), F.lit(1))
+            for amount in (levelled, levelled * levelled)
+        )
         return F.array(*moments)
 
     carry_over, first_spells, further_spells = catchments.agg(

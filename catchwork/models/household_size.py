@@ -61,7 +61,8 @@ def fit_sizes(training: DataFrame, model: OutputFolder) -> None:
         groups = materialize(cells.groupBy(level).agg(F.sum(rows).alias("rows"), residual.alias("residual")))
         (signal,) = groups.agg(F.greatest(F.avg(F.pow("residual", 2) - noise / rows), F.lit(0.0))).first()
         trust = F.coalesce(F.try_divide(F.lit(signal), signal + noise / rows), F.lit(0.0))
-        cells = _add_effect(cells, model.write(level, groups.select(level, (trust * F.col("residual")).alias("effect"))), level)
+        effects = model.write(level, groups.select(level, (trust * F.col("residual")).alias("effect")))
+        cells = _add_effect(cells, effects, level)
 
 
 def predict_sizes(rows: DataFrame, model: OutputFolder) -> DataFrame:
@@ -82,7 +83,9 @@ def run_size_imputation(spark: SparkSession, registrations: Source, output: str)
 
     scored = predict_sizes(rows.where(~in_split("train")), folder.folder("model"))
     nets = nets_for(F.ceil("predicted_members")).alias("predicted_nets")
-    stored = folder.write("predictions", scored.select("row_order", "split", "predicted_members", nets, "members", "training_mean"))
+    stored = folder.write(
+        "predictions", scored.select("row_order", "split", "predicted_members", nets, "members", "training_mean")
+    )
     errors = (
         F.sqrt(F.avg(F.pow(F.col(guess) - F.col("members"), 2))).alias(name)
         for name, guess in {"model_rmse": "predicted_members", "mean_rmse": "training_mean"}.items()

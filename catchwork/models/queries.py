@@ -29,7 +29,8 @@ def predict_concept_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catchment_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catchment areas in four segments by their mix of household sizes."""
-    return segments.run_segmentation(spark, read_table(spark, data_dir, "registrations"), scratch_folder(spark, "segments"))
+    registrations = read_table(spark, data_dir, "registrations")
+    return segments.run_segmentation(spark, registrations, scratch_folder(spark, "segments"))
 
 
 def worker_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

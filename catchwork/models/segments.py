@@ -19,7 +19,9 @@ SHARES = [f"share_{nets}" for nets in range(1, NET_CAP + 1)]
 
 def size_mixes(registrations: DataFrame) -> DataFrame:
     """Each catchment's shares of registrations that need one to four nets."""
-    shares = ((F.count_if(nets_for("members") == nets) / F.count("*")).alias(name) for nets, name in enumerate(SHARES, 1))
+    shares = (
+        (F.count_if(nets_for("members") == nets) / F.count("*")).alias(name) for nets, name in enumerate(SHARES, 1)
+    )
     sized = registrations.where(F.isnotnull("org_unit_name") & (F.col("members") >= 1))
     return sized.groupBy("org_unit_name").agg(F.count("*").alias("registrations"), *shares)
 
@@ -38,7 +40,11 @@ def run_segmentation(spark: SparkSession, registrations: Source, output: str, se
     Segments are numbered by their share of the largest households.
     """
     clustered = cluster_mixes(size_mixes(load_table(spark, registrations, "registrations")), segments)
-    means = clustered.groupBy("cluster").agg(F.count("*").alias("catchments"), *(F.avg(name).alias(name) for name in SHARES))
+    means = (
+        clustered.groupBy("cluster")
+        .agg(F.count("*").alias("catchments"), *(F.avg(name).alias(name) for name in SHARES))
+    )
     numbered = number_rows(materialize(means), [*reversed(SHARES), "cluster"], name="segment")
-    profiles = OutputFolder(spark, output).write("segments", numbered.withColumn("segment", F.col("segment").cast("int")))
+    numbered = numbered.withColumn("segment", F.col("segment").cast("int"))
+    profiles = OutputFolder(spark, output).write("segments", numbered)
     return clustered.join(profiles.select("cluster", "segment"), "cluster").drop("cluster")

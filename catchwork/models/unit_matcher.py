@@ -86,7 +86,9 @@ def _log_odds(pairs: DataFrame, confirmed: DataFrame, folder: OutputFolder) -> D
     examples = in_fixed_order(examples, *confirmed.columns)
     if examples.select("label").distinct().count() < 2:
         # Without both a right and a wrong example there is nothing to learn, so all likenesses count alike.
-        return pairs.withColumn("log_odds", F.aggregate("likeness", F.lit(0.0), lambda so_far, value: so_far + value - 0.5))
+        return pairs.withColumn(
+            "log_odds", F.aggregate("likeness", F.lit(0.0), lambda so_far, value: so_far + value - 0.5)
+        )
 
     learner = LogisticRegression(regParam=REGULARISATION, maxIter=MOST_ITERATIONS)
     saved = folder.publish("model", learner.fit(examples).save)
@@ -97,7 +99,8 @@ def _log_odds(pairs: DataFrame, confirmed: DataFrame, folder: OutputFolder) -> D
 def run_unit_matcher(spark: SparkSession, roster: Source, org_units: Source, output: str) -> DataFrame:
     """Save the model, store each roster row's most likely catchment, and report the holdout accuracy."""
     folder = OutputFolder(spark, output)
-    units = materialize(candidate_units(extract_catchments(load_snapshot(spark, org_units, "org_units")), F.col("district")))
+    catchments = extract_catchments(load_snapshot(spark, org_units, "org_units"))
+    units = materialize(candidate_units(catchments, F.col("district")))
     choices = distinct_choices(units)
     labels = units.select("scope", F.col("unit_id").alias("confirmed_unit_id"), "choice")
     rows = materialize(
@@ -119,5 +122,6 @@ def run_unit_matcher(spark: SparkSession, roster: Source, org_units: Source, out
     columns = ["row_order", "split", "unit_id", "confidence"]
     stored = folder.write("predictions", lookup(rows, best, NAME_KEY).select(*columns, "confirmed_unit_id"))
     accuracy = F.avg((F.col("unit_id") == F.col("confirmed_unit_id")).cast("double"))
-    folder.write("evaluation", stored.where(in_split("holdout")).agg(F.count("*").alias("holdout_rows"), accuracy.alias("accuracy")))
+    holdout = stored.where(in_split("holdout"))
+    folder.write("evaluation", holdout.agg(F.count("*").alias("holdout_rows"), accuracy.alias("accuracy")))
     return stored.select(columns)

@@ -31,7 +31,9 @@ def select_available(rows: DataFrame, wanted: Iterable[str]) -> DataFrame:
 def fill_defaults(rows: DataFrame, defaults: Mapping[str, str | int]) -> DataFrame:
     """Replace nulls in those of the named columns that exist."""
     present = set(rows.columns)
-    return rows.withColumns({name: F.coalesce(name, F.lit(value)) for name, value in defaults.items() if name in present})
+    return rows.withColumns(
+        {name: F.coalesce(name, F.lit(value)) for name, value in defaults.items() if name in present}
+    )
 
 
 def with_optional_text(rows: DataFrame, names: Iterable[str]) -> DataFrame:

@@ -5,12 +5,14 @@ from __future__ import annotations
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catchwork.operators.keyed import lookup
 from catchwork.storage import materialize
 
+_MOST_STEPS = 10**9
+
 
 def connected_groups(edges: DataFrame) -> DataFrame:
     """`node` and `component` for every node with an edge; the component is named after one of its nodes.
@@ -70,17 +72,41 @@ def dependency_waves(edges: DataFrame) -> DataFrame:
     """`source` and `wave` for every node that depends on others, where `source` needs `target`.
 
     Nodes without dependencies are wave 0, and any other comes one wave after its last dependency.
-    The wave is null on a ring or behind one. Each pass drops the edges whose target waits for nothing.
+    The wave is null on a ring or behind one. Each pass settles the needs for finished nodes and
+    skips over nodes that wait for only one other, which halves the length of every plain chain.
     """
-    waiting = materialize(edges.select("source", "target"))
-    size = waiting.count()
-    passes = []
-    for wave in count(1):
-        left = materialize(lookup(waiting, waiting.select(F.col("source").alias("target")).distinct(), "target", "semi"))
-        left_size = left.count()
-        stuck = left_size == size
-        passes.append(waiting.select("source", F.lit(wave).alias("wave"), F.lit(stuck).alias("stuck")))
-        if stuck or left_size == 0:
-            last_wave = F.when(~F.bool_or("stuck"), F.max("wave"))
-            return reduce(DataFrame.unionByName, passes).groupBy("source").agg(last_wave.alias("wave"))
-        waiting, size = left, left_size
+    # A need says that its source comes at least `steps` waves after its target, or after wave 0 for a null one.
+    needs = materialize(edges.select("source", "target", F.lit(1).alias("steps")))
+    is_open = F.isnotnull("target")
+    finished, waiting = [], None
+    while True:
+        nodes = needs.groupBy("source").agg(
+            F.count("target").alias("open_needs"),
+            F.max("steps").alias("wave"),
+            F.max("target").alias("next_target"),
+            F.max(F.when(is_open, F.col("steps"))).alias("next_steps"),
+        )
+        waited, waiting = waiting, nodes.where(F.col("open_needs") > 0).count()
+        waves = nodes.select("source", F.when(F.col("open_needs") == 0, F.col("wave")).alias("wave"))
+        if waiting in (0, waited):
+            return reduce(DataFrame.unionByName, finished, waves)
+        finished.append(waves.dropna())
+        needs = materialize(_shortened(lookup(needs, finished[-1], "source", "anti"), nodes))
+
+
+def _shortened(needs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Replace each need for a node that waits for at most one other by what that node needs."""
+
+    def need(target: Column, more_steps: Column) -> Column:
+        # Around a ring the steps would double without end.
+        steps = F.least(F.col("steps") + F.coalesce(more_steps, F.lit(0)), F.lit(_MOST_STEPS))
+        return F.struct(target.alias("target"), steps.alias("steps"))
+
+    kept = F.array(need(F.col("target"), F.lit(0)))
+    passed_on = F.array(need(F.lit(None), F.col("wave")), need(F.col("next_target"), F.col("next_steps")))
+    return (
+        lookup(needs, nodes.withColumnRenamed("source", "target"), "target")
+        .select("source", F.inline(F.when(F.col("open_needs") > 1, kept).otherwise(passed_on)))
+        .groupBy("source", "target")
+        .agg(F.max("steps").alias("steps"))
+    )

@@ -21,7 +21,9 @@ def _keep(
     return rows.groupBy(*key).agg(*(value.alias(name) for name, value in {**kept, **extras}.items()))
 
 
-def keep_last(rows: DataFrame, key: Sequence[str], order: Sequence[str] = SOURCE_ORDER, /, **extras: Column) -> DataFrame:
+def keep_last(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str] = SOURCE_ORDER, /, **extras: Column
+) -> DataFrame:
     """The row of each key that sorts last, with `extras` aggregated over all rows of the key.
 
     Every task reduces its own rows before the shuffle. A lone order column must not be null.
@@ -29,7 +31,9 @@ def keep_last(rows: DataFrame, key: Sequence[str], order: Sequence[str] = SOURCE
     return _keep(F.max_by, rows, key, order, extras)
 
 
-def keep_first(rows: DataFrame, key: Sequence[str], order: Sequence[str] = SOURCE_ORDER, /, **extras: Column) -> DataFrame:
+def keep_first(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str] = SOURCE_ORDER, /, **extras: Column
+) -> DataFrame:
     """Like `keep_last`, for the row that sorts first."""
     return _keep(F.min_by, rows, key, order, extras)
 

@@ -98,12 +98,15 @@ def within_edits(texts: DataFrame, max_edits: int) -> DataFrame:
 def _prefix(shared: Fraction, spare: int) -> Column:
     """The rarest trigrams, so many that a partner with that share of all of them has `spare` of these."""
     size = F.size("trigrams")
-    return F.slice("trigrams", 1, (size - units_needed(size * shared.numerator, shared.denominator) + spare).cast("int"))
+    least_shared = units_needed(size * shared.numerator, shared.denominator)
+    return F.slice("trigrams", 1, (size - least_shared + spare).cast("int"))
 
 
 def _signatures(shared: Fraction, paired: Column, single: Column) -> Column:
     prefix = _prefix(shared, 2)
-    pairs = F.transform(prefix, lambda last, at: F.transform(F.slice(prefix, 1, at), lambda first: F.xxhash64(first, last)))
+    pairs = F.transform(
+        prefix, lambda last, at: F.transform(F.slice(prefix, 1, at), lambda first: F.xxhash64(first, last))
+    )
     return F.concat(
         F.when(paired, F.flatten(pairs)).otherwise(F.array()),
         F.when(single, F.transform(_prefix(shared, 1), lambda only: F.xxhash64(only))).otherwise(F.array()),

@@ -22,7 +22,17 @@ from catchwork.sources.rosters import EXACT_ROSTER, load_roster
 from catchwork.sources.snapshots import load_snapshot
 from catchwork.sources.tables import Source
 
-_ACCOUNT_COLUMNS = ("row_order", "first_name", "surname", "username", "conflict", "unit_id", "n_matches", "group_id", "payload")
+_ACCOUNT_COLUMNS = (
+    "row_order",
+    "first_name",
+    "surname",
+    "username",
+    "conflict",
+    "unit_id",
+    "n_matches",
+    "group_id",
+    "payload",
+)
 
 
 def lacks_name() -> Column:
@@ -43,7 +53,11 @@ def with_unit_and_group(roster: DataFrame, org_units: DataFrame, user_groups: Da
 
 
 def plan_exact_accounts(
-    roster: DataFrame, org_units: DataFrame, user_groups: DataFrame, existing_users: DataFrame, passwords: PasswordPolicy
+    roster: DataFrame,
+    org_units: DataFrame,
+    user_groups: DataFrame,
+    existing_users: DataFrame,
+    passwords: PasswordPolicy,
 ) -> DataFrame:
     """Every named roster row with its username, unit, group and request."""
     named = named_rows(roster)
@@ -62,7 +76,8 @@ def plan_warnings(plan: DataFrame) -> DataFrame:
         "unknown_group": F.isnotnull("group_name") & F.isnull("group_id"),
         "username_taken": F.col("conflict"),
     }
-    return plan.select("row_order", F.explode(names_that_apply(problems)).alias("problem"), "username", "level_5", "group_name")
+    problem = F.explode(names_that_apply(problems))
+    return plan.select("row_order", problem.alias("problem"), "username", "level_5", "group_name")
 
 
 def stage_exact_plan(

@@ -45,7 +45,11 @@ def is_planned() -> Column:
 
 
 def plan_fuzzy_accounts(
-    roster: DataFrame, catchments: DataFrame, existing_users: DataFrame, passwords: PasswordPolicy, scorer: Scorer = EDIT
+    roster: DataFrame,
+    catchments: DataFrame,
+    existing_users: DataFrame,
+    passwords: PasswordPolicy,
+    scorer: Scorer = EDIT,
 ) -> DataFrame:
     """Every roster row with its `outcome` and, if that is 'planned', its unit, username and request."""
     outcome = F.when(is_blank("full_name"), "blank_name").when(~F.col("accepted"), "no_match").otherwise("planned")
@@ -93,7 +97,11 @@ def stage_fuzzy_plan(
 
 def publish_plan(batch: OutputFolder, plan: DataFrame) -> None:
     """Write a plan's rejects and its outbox."""
-    together(batch.spark, lambda: batch.write("rejects", rejected_rows(plan)), lambda: write_outbox(batch, account_requests(plan)))
+    together(
+        batch.spark,
+        lambda: batch.write("rejects", rejected_rows(plan)),
+        lambda: write_outbox(batch, account_requests(plan)),
+    )
 
 
 def _load_catchments(spark: SparkSession, org_units: Source) -> DataFrame:
@@ -172,8 +180,9 @@ def run_ledger_update(
 def run_username_allocation(spark: SparkSession, roster: Source, existing_users: Source, output: str) -> DataFrame:
     """Store a free, unique username for every named roster row, whatever its catchment, and return them."""
     rows = load_roster(spark, roster, FUZZY_ROSTER)
+    nameless = rows.where(is_blank("full_name"))
     usernames, _ = OutputFolder(spark, output).write_all(
         usernames=unique_usernames(rows, load_snapshot(spark, existing_users, "existing_users")),
-        rejects=rows.where(is_blank("full_name")).select("row_order", *FUZZY_ROSTER.headers, F.lit("blank_name").alias("reason")),
+        rejects=nameless.select("row_order", *FUZZY_ROSTER.headers, F.lit("blank_name").alias("reason")),
     )
     return usernames

@@ -34,7 +34,8 @@ def created_users_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger after the district rosters were planned and reconciled with the delivery log."""
     batch = scratch_folder(spark, "fuzzy-accounts")
     _provision(spark, data_dir, batch)
-    return fuzzy.run_ledger_update(spark, batch, read_table(spark, data_dir, "responses"), scratch_folder(spark, "ledger"))
+    responses = read_table(spark, data_dir, "responses")
+    return fuzzy.run_ledger_update(spark, batch, responses, scratch_folder(spark, "ledger"))
 
 
 def provision_users_exact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +103,8 @@ def roster_path_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roster_repeat_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The people on the exact roster who have an account or are listed twice."""
-    return roster_checks.find_repeat_requests(*read_tables(spark, data_dir, "roster_exact", "org_units", "existing_users"))
+    tables = read_tables(spark, data_dir, "roster_exact", "org_units", "existing_users")
+    return roster_checks.find_repeat_requests(*tables)
 
 
 def cross_roster_clashes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,8 @@ def _problems(rows: DataFrame, roster: str, own: dict[str, Column]) -> DataFrame
         "bad_email": ~F.col("email").rlike(PLAUSIBLE_EMAIL),
         "repeated": F.col("first_row") < F.col("row_order"),
     }
-    return rows.select(F.lit(roster).alias("roster"), "row_order", F.explode(names_that_apply(own | shared)).alias("problem"))
+    problem = F.explode(names_that_apply(own | shared))
+    return rows.select(F.lit(roster).alias("roster"), "row_order", problem.alias("problem"))
 
 
 def fuzzy_roster_problems(roster: DataFrame, org_units: DataFrame, user_groups: DataFrame) -> DataFrame:
@@ -55,13 +56,14 @@ def fuzzy_roster_problems(roster: DataFrame, org_units: DataFrame, user_groups:
 
 def exact_roster_problems(roster: DataFrame, org_units: DataFrame, user_groups: DataFrame) -> DataFrame:
     """One row per problem of an exact roster's rows."""
+    rows = with_unit_and_group(_with_first_copy(roster, EXACT_ROSTER.headers), org_units, user_groups)
     problems = {
         "blank_name": lacks_name(),
         "blank_unit": is_blank("level_5"),
         "unknown_unit": ~is_blank("level_5") & (F.col("n_matches") == 0),
         "unknown_group": F.isnotnull("group_name") & F.isnull("group_id"),
     }
-    return _problems(with_unit_and_group(_with_first_copy(roster, EXACT_ROSTER.headers), org_units, user_groups), "exact", problems)
+    return _problems(rows, "exact", problems)
 
 
 def run_roster_validation(
@@ -89,19 +91,25 @@ def resolve_paths(roster: DataFrame, org_units: DataFrame) -> DataFrame:
         F.array_distinct(F.slice(names, 2, F.size(names))).alias("above"),
     )
     named = lookup(units, roster.select("level_5").distinct(), "level_5", "semi")
-    lineages = materialize(named.groupBy("level_5", "above").agg(F.count("*").alias("units"), F.min("unit").alias("unit")))
+    lineages = materialize(
+        named.groupBy("level_5", "above").agg(F.count("*").alias("units"), F.min("unit").alias("unit"))
+    )
 
     anchor_key = ["level_5", "anchor"]
     anchored = lineages.withColumn("anchor", F.explode("above"))
     anchors = rows.select(path_key).distinct().withColumn("anchor", F.explode("wanted"))
-    rarest = keep_first(lookup(anchors, anchored.groupBy(anchor_key).count(), anchor_key), path_key, ["count", "anchor"])
+    counted = lookup(anchors, anchored.groupBy(anchor_key).count(), anchor_key)
+    rarest = keep_first(counted, path_key, ["count", "anchor"])
     fitting = (
         rarest.join(anchored, anchor_key)
         .where(F.size(F.array_except("wanted", "above")) == 0)
         .groupBy(path_key)
         .agg(F.sum("units").alias("n_fitting"), F.min("unit")["unit_id"].alias("unit_id"))
     )
-    by_name = lineages.groupBy("level_5").agg(total("units").alias("n_named"), F.min("unit")["unit_id"].alias("first_hit_id"))
+    by_name = (
+        lineages.groupBy("level_5")
+        .agg(total("units").alias("n_named"), F.min("unit")["unit_id"].alias("first_hit_id"))
+    )
 
     no_path = F.size("wanted") == 0
     verdict = (
@@ -162,8 +170,16 @@ def find_repeat_requests(roster: DataFrame, org_units: DataFrame, existing_users
 
 def catchments_of_facilities(roster: DataFrame, org_units: DataFrame) -> DataFrame:
     """The catchments directly under each facility that the roster names."""
-    requested = roster.dropna(subset="level_4").groupBy(F.col("level_4").alias("requested_name")).agg(F.count("*").alias("requests"))
-    facilities = find_units(org_units, unit_level=FACILITY_LEVEL).select("unit_id", "unit_name").toDF("parent_id", "requested_name")
+    requested = (
+        roster.dropna(subset="level_4")
+        .groupBy(F.col("level_4").alias("requested_name"))
+        .agg(F.count("*").alias("requests"))
+    )
+    facilities = (
+        find_units(org_units, unit_level=FACILITY_LEVEL)
+        .select("unit_id", "unit_name")
+        .toDF("parent_id", "requested_name")
+    )
     catchments = find_units(org_units, unit_level=CATCHMENT_LEVEL).join(facilities, "parent_id")
     # An outer join could not split the catchments of one very common name over several tasks.
     found = lookup(catchments, requested, "requested_name", "inner")

@@ -13,7 +13,8 @@ WITH both_rosters AS (
         trim(level_5, $white_space) <> '' AND level_5 NOT IN (SELECT unit_name FROM org_units),
         group_name IS NOT NULL AND group_name NOT IN (SELECT group_name FROM user_groups),
         row_order > min(row_order) OVER (
-            PARTITION BY first_name, surname, email, phone, role_id, level_1, level_2, level_3, level_4, level_5, group_name
+            PARTITION BY first_name, surname, email, phone, role_id,
+                level_1, level_2, level_3, level_4, level_5, group_name
         )
     FROM roster_exact
 ), listed AS (

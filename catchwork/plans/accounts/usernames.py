@@ -95,8 +95,10 @@ def _least_free_numbers(waiting: DataFrame, taken: DataFrame) -> DataFrame:
     ranked = number_rows(both.withColumn("waits", ~is_used), ["used", "row_order"], ["stem", "waits"], name="rank")
     # The k-th used number u has u - k free ones below it, so it is in the way from turn u - k + 1 on.
     turn = F.when(is_used, F.col("used") - F.col("rank") + 1).otherwise(F.col("rank"))
-    merged = running_totals(materialize(ranked.withColumn("turn", turn)), {"skipped": is_used}, ["turn", "waits", "rank"], ["stem"])
-    return merged.where("waits").select(F.concat("stem", F.col("turn") + F.col("skipped")).alias("username"), "row_order")
+    turns = materialize(ranked.withColumn("turn", turn))
+    merged = running_totals(turns, {"skipped": is_used}, ["turn", "waits", "rank"], ["stem"])
+    username = F.concat("stem", F.col("turn") + F.col("skipped"))
+    return merged.where("waits").select(username.alias("username"), "row_order")
 
 
 def capped_usernames(roster: DataFrame, existing_users: DataFrame) -> DataFrame:
@@ -105,7 +107,8 @@ def capped_usernames(roster: DataFrame, existing_users: DataFrame) -> DataFrame:
     Every row asks for a name; a row whose name exists or is asked for by an earlier row moves on to
     its next, until none moves. A move is never undone, so this ends where serving in order would.
     """
-    asking = roster.select("row_order", capped_username_choices("first_name", "surname").alias("choices"), F.lit(0).alias("place"))
+    choices = capped_username_choices("first_name", "surname")
+    asking = roster.select("row_order", choices.alias("choices"), F.lit(0).alias("place"))
     existing = existing_users.select("username", F.lit(True).alias("exists"))
     moves = F.col("conflict") & (F.col("place") < MOST_CHOICES - 1)
     while True:
@@ -116,7 +119,8 @@ def capped_usernames(roster: DataFrame, existing_users: DataFrame) -> DataFrame:
             .groupBy("username")
             .agg(F.when(F.count("exists") == 0, F.min("row_order")).alias("holder"))
         )
-        judged = materialize(lookup(asking, holders, "username").withColumn("conflict", ~F.equal_null("holder", "row_order")))
+        conflict = ~F.equal_null("holder", "row_order")
+        judged = materialize(lookup(asking, holders, "username").withColumn("conflict", conflict))
         if judged.where(moves).isEmpty():
             return judged.select("row_order", "username", "conflict")
         asking = judged.select("row_order", "choices", (F.col("place") + moves.cast("int")).alias("place"))

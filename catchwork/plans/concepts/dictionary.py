@@ -41,8 +41,14 @@ def expand_sets(concepts: DataFrame) -> DataFrame:
     """Every set with all its direct and indirect members."""
     pairs = shortest_distances(_edges(resolve_links(concepts, ["member"]))).toDF("set_row", "member_row", "distance")
     sets = pairs.select(F.col("set_row").alias("member_row"), F.lit(True).alias("is_set")).distinct()
-    members = concepts.select("row_order", "concept_name").toDF("member_row", "member_name").join(sets, "member_row", "left")
-    return lookup(pairs, members, "member_row").select(*pairs.columns, "member_name", F.isnull("is_set").alias("is_leaf"))
+    members = (
+        concepts.select("row_order", "concept_name")
+        .toDF("member_row", "member_name")
+        .join(sets, "member_row", "left")
+    )
+    return lookup(pairs, members, "member_row").select(
+        *pairs.columns, "member_name", F.isnull("is_set").alias("is_leaf")
+    )
 
 
 def load_waves(concepts: DataFrame) -> DataFrame:

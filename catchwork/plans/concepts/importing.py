@@ -33,7 +33,9 @@ def concept_requests(plan: DataFrame) -> DataFrame:
     return as_requests(plan.where(F.isnull("reason")), CONCEPT, "line_id")
 
 
-def run_concept_import(spark: SparkSession, concept_files: Source, output: str, responses: Source | None = None) -> DataFrame:
+def run_concept_import(
+    spark: SparkSession, concept_files: Source, output: str, responses: Source | None = None
+) -> DataFrame:
     """Queue a request for each concept that `responses` does not report as created; return every record's outcome."""
     plan = plan_concepts(load_concept_lines(spark, concept_files))
     records = materialize(with_delivery(plan, load_table(spark, responses, "responses"), CONCEPT, "line_id"))
@@ -61,7 +63,9 @@ def merge_terms(concepts: DataFrame, records: DataFrame) -> DataFrame:
     stored = keep_first(by_term(concepts), ["term"]).select(
         "term", "row_order", F.struct(*(or_empty(strip(name)).alias(name) for name in _VALUES)).alias("old")
     )
-    incoming = keep_last(by_term(records), ["term"], ["line_id"]).select("term", "line_id", F.struct(*_VALUES).alias("new"))
+    incoming = keep_last(by_term(records), ["term"], ["line_id"]).select(
+        "term", "line_id", F.struct(*_VALUES).alias("new")
+    )
 
     def merged(name: str) -> Column:
         inserted = F.coalesce(f"new.{name}", F.lit(CONCEPT_DEFAULTS.get(name, "")))
@@ -83,7 +87,10 @@ def merge_terms(concepts: DataFrame, records: DataFrame) -> DataFrame:
 def merged_dictionary(concepts: DataFrame, records: DataFrame, terms: DataFrame) -> DataFrame:
     """The whole dictionary after `merge_terms`: every stored row, updated where needed, then the new terms."""
     updates = terms.where(F.col("change") == "updated").select("row_order", F.struct(*_VALUES).alias("new"))
-    updated = concepts.join(updates, "row_order", "left").withColumns({name: F.coalesce(f"new.{name}", name) for name in _VALUES})
+    updated = (
+        concepts.join(updates, "row_order", "left")
+        .withColumns({name: F.coalesce(f"new.{name}", name) for name in _VALUES})
+    )
     inserted = (
         number_after(terms.where(F.col("change") == "inserted"), ["line_id"], concepts)
         .join(records.select("line_id", "concept_name"), "line_id")

@@ -10,7 +10,8 @@ WITH stored AS (
     QUALIFY line_id = max(line_id) OVER (PARTITION BY term)
 ), merged AS (
     SELECT *, [
-        if(was IS NULL, coalesce(given[place], ['', 'Symptom', 'N/A'][place]), coalesce(nullif(given[place], ''), was[place]))
+        CASE WHEN was IS NULL THEN coalesce(given[place], ['', 'Symptom', 'N/A'][place])
+            ELSE coalesce(nullif(given[place], ''), was[place]) END
         FOR place IN [1, 2, 3]
     ] AS now
     FROM stored FULL JOIN incoming USING (term)

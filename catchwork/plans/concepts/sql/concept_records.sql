@@ -1,6 +1,7 @@
 -- The records of the concept files with their stripped cells; a cell is null where the file lacks the column.
 WITH split AS (
-    SELECT *, rtrim(if(line_no = 0, regexp_replace(line_text, '^\x{FEFF}', ''), line_text), chr(13) || chr(10)) AS record,
+    SELECT *,
+        rtrim(if(line_no = 0, regexp_replace(line_text, '^\x{FEFF}', ''), line_text), chr(13) || chr(10)) AS record,
         CASE WHEN regexp_full_match(',' || record, '(,("([^"]|"")*"|[^",\r\n][^,\r\n]*|))+') THEN [
             if(cell LIKE '"%', replace(cell[2:-2], '""', '"'), cell)
             FOR cell IN regexp_extract_all(',' || record, ',("(?:[^"]|"")*"|[^,]*)', 1)

@@ -27,4 +27,6 @@ def concept_payload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """A first import's outbox as the sender reads it back."""
-    return outbox.write_outbox(OutputFolder.scratch(spark, "outbox"), importing.concept_requests(_plan(spark, data_dir)))
+    return outbox.write_outbox(
+        OutputFolder.scratch(spark, "outbox"), importing.concept_requests(_plan(spark, data_dir))
+    )

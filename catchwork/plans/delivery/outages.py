@@ -13,12 +13,12 @@ from catchwork.storage import materialize
 
 def find_outages(responses: DataFrame) -> DataFrame:
     """Each run of UTC hours in which at least half of the responses were faults, with the requests it hit."""
-    attempts = materialize(
-        responses.select("response_id", *REQUEST_KEY, period_number("sent_at", HOUR).alias("hour"), is_fault().alias("fault")).distinct()
-    )
+    timed = responses.withColumns({"hour": period_number("sent_at", HOUR), "fault": is_fault()})
+    attempts = materialize(timed.select("response_id", *REQUEST_KEY, "hour", "fault").distinct())
     hours = attempts.groupBy("hour").agg((2 * F.count_if("fault") >= F.count("*")).alias("bad"))
     # Along consecutive hours, the hour and its place among all bad hours rise in step.
-    bad_hours = number_rows(materialize(hours.where("bad")), ["hour"]).select("hour", (F.col("hour") - F.col("position")).alias("outage"))
+    outage = F.col("hour") - F.col("position")
+    bad_hours = number_rows(materialize(hours.where("bad")), ["hour"]).select("hour", outage.alias("outage"))
 
     per_request = (
         attempts.join(bad_hours, "hour")

@@ -62,7 +62,7 @@ def request_outcomes(responses: DataFrame) -> DataFrame:
 
 
 def with_delivery(requests: DataFrame, responses: DataFrame, job: str, source_row: str) -> DataFrame:
-    """Add to a job's requests their `delivery` (created, failed or pending), `created_uuid`, `created_at` and `error`."""
+    """Add each request's `delivery` (created, failed or pending), `created_uuid`, `created_at` and `error`."""
     outcomes = request_outcomes(responses.where(F.col("job") == job)).select(
         F.col("source_row").alias(source_row), F.col("outcome").alias("delivery"), "created_uuid", "created_at", "error"
     )
@@ -75,7 +75,11 @@ def commonest_errors(responses: DataFrame, places: int = 5) -> DataFrame:
         request_outcomes(responses)
         .where(F.col("outcome") == "failed")
         .groupBy("job", or_empty("error").alias("error"))
-        .agg(F.count("*").alias("requests"), F.sum("attempts").alias("attempts"), F.min("source_row").alias("example_row"))
+        .agg(
+            F.count("*").alias("requests"),
+            F.sum("attempts").alias("attempts"),
+            F.min("source_row").alias("example_row"),
+        )
     )
     reasons = materialize(reasons)
     failures = reasons.groupBy("job").agg(F.sum("requests").alias("failed"))

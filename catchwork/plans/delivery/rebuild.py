@@ -19,7 +19,7 @@ from catchwork.plans.locations.sync import location_requests, place_units, plan_
 from catchwork.session import together
 from catchwork.sinks.outbox import USER_EXACT, USER_FUZZY, as_requests, write_outbox
 from catchwork.sinks.tables import OutputFolder
-from catchwork.sources.tables import read_tables
+from catchwork.sources.tables import read_table, read_tables
 
 
 def unfinished_requests(requests: Iterable[DataFrame], responses: DataFrame) -> DataFrame:
@@ -44,19 +44,23 @@ def run_outbox_rebuild(
     units, users, groups, locations, responses = read_tables(
         spark, data_dir, "org_units", "existing_users", "user_groups", "locations", "responses"
     )
-    fuzzy_roster, exact_roster, concept_lines = read_tables(spark, data_dir, "roster_fuzzy", "roster_exact", "concept_lines")
     folder, passwords = OutputFolder(spark, output), PasswordPolicy(run_at, derive_passwords)
 
     def fuzzy_accounts() -> DataFrame:
-        plan = stage_fuzzy_plan(folder.folder(USER_FUZZY), fuzzy_roster, lambda: extract_catchments(units), users, passwords)
+        roster = read_table(spark, data_dir, "roster_fuzzy")
+        plan = stage_fuzzy_plan(folder.folder(USER_FUZZY), roster, lambda: extract_catchments(units), users, passwords)
         return account_requests(plan)
 
     def exact_accounts() -> DataFrame:
-        plan = stage_exact_plan(folder.folder(USER_EXACT), exact_roster, units, groups, users, passwords)
+        roster = read_table(spark, data_dir, "roster_exact")
+        plan = stage_exact_plan(folder.folder(USER_EXACT), roster, units, groups, users, passwords)
         return as_requests(plan, USER_EXACT, "row_order")
 
     def new_locations() -> DataFrame:
         return location_requests(resume_locations(plan_locations(place_units(units), locations), responses))
 
-    requests = together(spark, fuzzy_accounts, exact_accounts, new_locations, lambda: concept_requests(plan_concepts(concept_lines)))
+    def concepts() -> DataFrame:
+        return concept_requests(plan_concepts(read_table(spark, data_dir, "concept_lines")))
+
+    requests = together(spark, fuzzy_accounts, exact_accounts, new_locations, concepts)
     return write_outbox(folder, unfinished_requests(requests, responses))

@@ -39,7 +39,11 @@ def reconcile_plans(registrations: DataFrame) -> DataFrame:
     """Split each facility's nets into those the worker plan keeps and the three reasons it drops the rest."""
 
     def shares(rows: DataFrame, kept: bool) -> DataFrame:
-        kind = F.when(F.isnull("created_by"), "no_creator").when(or_empty("household_id") == "", "blank_id").otherwise("repeat")
+        kind = (
+            F.when(F.isnull("created_by"), "no_creator")
+            .when(or_empty("household_id") == "", "blank_id")
+            .otherwise("repeat")
+        )
         return with_need(rows).select("facility", "nets", kind.alias("kind"), F.lit(kept).alias("kept"))
 
     # What the worker plan drops is all rows less the kept ones, so no row has to be looked up.
@@ -51,7 +55,10 @@ def reconcile_plans(registrations: DataFrame) -> DataFrame:
         .groupBy("facility")
         .agg(
             total(nets, ~kept).alias("facility_nets"),
-            *(total(dropped, F.col("kind") == kind).alias(f"{kind}_nets") for kind in ("no_creator", "blank_id", "repeat")),
+            *(
+                total(dropped, F.col("kind") == kind).alias(f"{kind}_nets")
+                for kind in ("no_creator", "blank_id", "repeat")
+            ),
             total(nets, kept).alias("worker_nets"),
         )
     )

@@ -42,7 +42,10 @@ def require_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that the facility plan fills, after filling."""
-    return columns.fill_defaults(_registrations(spark, data_dir), facility.DEFAULTS).select("row_order", *facility.DEFAULTS)
+    return (
+        columns.fill_defaults(_registrations(spark, data_dir), facility.DEFAULTS)
+        .select("row_order", *facility.DEFAULTS)
+    )
 
 
 def extract_facility(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +103,10 @@ def drop_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_households(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row that counts for each worker and household."""
-    return worker.latest_per_worker(_registrations(spark, data_dir)).select(*worker.HOUSEHOLD_KEY, "row_order", "superseded")
+    return (
+        worker.latest_per_worker(_registrations(spark, data_dir))
+        .select(*worker.HOUSEHOLD_KEY, "row_order", "superseded")
+    )
 
 
 def detail_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +138,9 @@ def order_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label of each group of both reports, before colliding labels are told apart."""
     facilities = _facility_totals(spark, data_dir).select(F.lit("facility"), "facility", facility_label("facility"))
-    workers = _worker_totals(spark, data_dir).select(F.lit("worker"), "created_by", worker_label("worker", "catchments"))
+    workers = _worker_totals(spark, data_dir).select(
+        F.lit("worker"), "created_by", worker_label("worker", "catchments")
+    )
     return facilities.union(workers).toDF("plan", "group_key", "label")
 
 

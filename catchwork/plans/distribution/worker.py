@@ -36,7 +36,16 @@ HEADERS = {
     "loose": "Loose nets",
 }
 HOUSEHOLD_KEY = ["created_by", "household_id"]
-_LIST_COLUMNS = ("row_order", "catchment_area", "head_name", "head_id", "members", "nets", "registration_type", "superseded")
+_LIST_COLUMNS = (
+    "row_order",
+    "catchment_area",
+    "head_name",
+    "head_id",
+    "members",
+    "nets",
+    "registration_type",
+    "superseded",
+)
 
 
 def split_by_creator(registrations: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -53,8 +62,9 @@ def latest_per_worker(registrations: DataFrame) -> DataFrame:
 
 def worker_rows(registrations: DataFrame) -> DataFrame:
     """The households as the worker plan counts and lists them."""
-    latest = fill_defaults(latest_per_worker(registrations), DEFAULTS).withColumnRenamed("org_unit_name", "catchment_area")
-    return select_available(latest, [*HOUSEHOLD_KEY, *_LIST_COLUMNS])
+    latest = fill_defaults(latest_per_worker(registrations), DEFAULTS)
+    renamed = latest.withColumnRenamed("org_unit_name", "catchment_area")
+    return select_available(renamed, [*HOUSEHOLD_KEY, *_LIST_COLUMNS])
 
 
 def worker_totals(rows: DataFrame) -> DataFrame:
@@ -76,7 +86,8 @@ def worker_totals(rows: DataFrame) -> DataFrame:
 
 def worker_summary(totals: DataFrame) -> DataFrame:
     """The plan, numbered by worker. Every net that is required is allocated."""
-    return number_rows(totals.withColumns({"nets_allocated": F.col("nets"), **bale_columns()}), ["worker", "created_by"])
+    allocated = totals.withColumns({"nets_allocated": F.col("nets"), **bale_columns()})
+    return number_rows(allocated, ["worker", "created_by"])
 
 
 def plan_workers(registrations: DataFrame) -> DataFrame:
@@ -111,9 +122,12 @@ def run_worker_plan(spark: SparkSession, registrations: Source, output: str, run
     report = OutputFolder(spark, output).folder(export.name + report_suffix(run_at))
     _, rejects = split_by_creator(export.registrations)
     if export.quarantine is not None:
-        rejects = rejects.unionByName(export.quarantine.withColumnRenamed("line_id", "row_order"), allowMissingColumns=True)
+        bad_lines = export.quarantine.withColumnRenamed("line_id", "row_order")
+        rejects = rejects.unionByName(bad_lines, allowMissingColumns=True)
 
-    rows, _ = together(spark, lambda: materialize(worker_rows(export.registrations)), lambda: report.write("rejects", rejects))
+    rows, _ = together(
+        spark, lambda: materialize(worker_rows(export.registrations)), lambda: report.write("rejects", rejects)
+    )
     totals, lists = together(spark, lambda: materialize(worker_totals(rows)), lambda: worker_lists(rows))
     plan, _ = together(
         spark,

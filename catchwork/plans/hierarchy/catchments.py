@@ -62,6 +62,16 @@ def read_extracts(output: OutputFolder, districts: Sequence[str] | None = None)
     return stored_extracts(output).read(districts)
 
 
+def _district_problems(org_units: DataFrame, catchments: DataFrame, districts: Sequence[str] | None) -> DataFrame:
+    wanted = district_roots(org_units)
+    if districts is not None:
+        named = org_units.sparkSession.createDataFrame([(name,) for name in set(districts)], "district string")
+        wanted = named.join(wanted, "district", "left")
+    problem = F.when(F.isnull("root_id"), "unknown_district").otherwise("no_catchments")
+    not_extracted = wanted.join(catchments.select("district").distinct(), "district", "anti")
+    return not_extracted.select("district", problem.alias("problem"))
+
+
 def run_catchment_extract(
     spark: SparkSession, org_units: Source, output: str, districts: Sequence[str] | None = None
 ) -> DataFrame:
@@ -72,13 +82,10 @@ def run_catchment_extract(
     units = load_snapshot(spark, org_units, "org_units")
     districts = [districts] if isinstance(districts, str) else districts
     catchments = materialize(extract_catchments(units, districts))
-
-    wanted = district_roots(units)
-    if districts is not None:
-        wanted = spark.createDataFrame([(name,) for name in set(districts)], "district string").join(wanted, "district", "left")
-    problem = F.when(F.isnull("root_id"), "unknown_district").otherwise("no_catchments")
-    problems = wanted.join(catchments.select("district").distinct(), "district", "anti").select("district", problem.alias("problem"))
-
     folder = OutputFolder(spark, output)
-    together(spark, lambda: write_extracts(folder, catchments), lambda: folder.write("problems", problems))
+    together(
+        spark,
+        lambda: write_extracts(folder, catchments),
+        lambda: folder.write("problems", _district_problems(units, catchments, districts)),
+    )
     return catchments

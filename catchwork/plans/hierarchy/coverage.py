@@ -87,7 +87,15 @@ def check_facility_names(registrations: DataFrame, org_units: DataFrame) -> Data
         names.withColumn("facility", facility_of("org_unit_name"))
         .join(units, "org_unit_name", "left")
         .fillna(0, "n_matches")
-        .select("org_unit_name", "registrations", "facility", "n_matches", "unit_id", "tree_facility", verdict.alias("verdict"))
+        .select(
+            "org_unit_name",
+            "registrations",
+            "facility",
+            "n_matches",
+            "unit_id",
+            "tree_facility",
+            verdict.alias("verdict"),
+        )
     )
 
 

@@ -4,7 +4,8 @@ WITH checked AS (
             SELECT 1 FROM org_ancestor_closure AS pair WHERE pair.unit_id = above.unit_id AND ancestor_id = unit.unit_id
         ) AS in_ring,
         unit.unit_id IN (SELECT unit_id FROM rooted_units) AS rooted,
-        count(*) OVER (PARTITION BY unit.parent.id, lower(trim(regexp_replace(unit.unit_name, $gap, ' ', 'g')))) AS alike
+        count(*) OVER (PARTITION BY unit.parent.id, lower(trim(regexp_replace(unit.unit_name, $gap, ' ', 'g'))))
+            AS alike
     FROM org_units AS unit LEFT JOIN org_units AS above ON above.unit_id = unit.parent.id
 ), listed AS (
     SELECT unit_id, unnest([

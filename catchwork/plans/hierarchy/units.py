@@ -30,7 +30,10 @@ def find_units(org_units: DataFrame, **equal_to: str | int) -> DataFrame:
 
 def with_parent_unit(org_units: DataFrame) -> DataFrame:
     """The flat units with their parent's own `parent_unit_name` and `parent_level`; null if it is unknown."""
-    parents = org_units.select("unit_id", "unit_name", "unit_level").toDF("parent_id", "parent_unit_name", "parent_level")
+    parents = (
+        org_units.select("unit_id", "unit_name", "unit_level")
+        .toDF("parent_id", "parent_unit_name", "parent_level")
+    )
     return flat_units(org_units).join(parents, "parent_id", "left")
 
 

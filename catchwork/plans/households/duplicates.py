@@ -53,7 +53,8 @@ def similar_heads(registrations: DataFrame, max_edits: int = 2) -> DataFrame:
     close = within_edits(spellings.drop("count"), max_edits).union(namesakes)
 
     def side(name: str) -> DataFrame:
-        return households.select("block", F.col("text").alias(f"text_{name}"), F.struct("household_id", "head_id", "place").alias(name))
+        household = F.struct("household_id", "head_id", "place")
+        return households.select("block", F.col("text").alias(f"text_{name}"), household.alias(name))
 
     a, b = F.col("a.household_id"), F.col("b.household_id")
     return (

@@ -21,7 +21,11 @@ def daily_progress(registrations: DataFrame) -> DataFrame:
     day = ["facility", "sync_date"]
     measures = ("registrations", "new_households", "nets")
     rows = with_need(registrations).withColumn("sync_date", utc_date("synced_at"))
-    first_seen = rows.where(F.isnotnull("household_id")).groupBy("facility", "household_id").agg(F.min("sync_date").alias("sync_date"))
+    first_seen = (
+        rows.where(F.isnotnull("household_id"))
+        .groupBy("facility", "household_id")
+        .agg(F.min("sync_date").alias("sync_date"))
+    )
     busy_days = (
         rows.select(*day, F.lit(1).alias("registrations"), "nets")
         .unionByName(first_seen.select(*day, F.lit(1).alias("new_households")), allowMissingColumns=True)
@@ -53,7 +57,11 @@ def daily_progress(registrations: DataFrame) -> DataFrame:
 
 def heaviest_workloads(registrations: DataFrame, places: int = 3) -> DataFrame:
     """The workers with the most households in each facility, and their share of its households."""
-    loads = with_need(latest_per_worker(registrations)).groupBy("facility", "created_by").agg(F.count("*").alias("households"))
+    loads = (
+        with_need(latest_per_worker(registrations))
+        .groupBy("facility", "created_by")
+        .agg(F.count("*").alias("households"))
+    )
     sizes = loads.groupBy("facility").agg(F.sum("households").alias("all"))
     leaders = top_per_group(loads, ["facility"], [F.desc("households"), "created_by"], places)
     share = F.col("households") / F.col("all")

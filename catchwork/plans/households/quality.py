@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from catchwork.functions.clock import DAY, follows_within
@@ -69,9 +69,11 @@ def size_outliers(registrations: DataFrame) -> DataFrame:
     histogram = households.groupBy("facility", "members").count().withColumns(
         {"up_to": F.sum("count").over(facility.orderBy("members")), "all": F.sum("count").over(facility)}
     )
-    quartiles = histogram.groupBy("facility").agg(
-        *(F.min(F.when(4 * F.col("up_to") >= part * F.col("all"), F.col("members"))).alias(f"q{part}") for part in (1, 3))
-    )
+
+    def quartile(number: int) -> Column:
+        return F.min(F.when(4 * F.col("up_to") >= number * F.col("all"), F.col("members")))
+
+    quartiles = histogram.groupBy("facility").agg(quartile(1).alias("q1"), quartile(3).alias("q3"))
     fence = F.try_multiply(F.col("q3") - F.col("q1"), F.lit(OUTLIER_RANGES))
     return (
         lookup(households, quartiles, "facility", "inner")

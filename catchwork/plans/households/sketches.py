@@ -72,7 +72,8 @@ def frequent_cards(registrations: DataFrame, one_in: int = 500) -> DataFrame:
     than a quarter of the threshold, so no frequent card is missed and no rare one appears.
     """
     counters = F.lit(16 * one_in)
-    cards = registrations.select(card_number("head_id").alias("card"), (F.spark_partition_id() % MERGE_GROUPS).alias("lane"))
+    lane = F.spark_partition_id() % MERGE_GROUPS
+    cards = registrations.select(card_number("head_id").alias("card"), lane.alias("lane"))
     lanes = cards.dropna().groupBy("lane").agg(
         F.count("*").alias("rows"), F.call_function("approx_top_k_accumulate", "card", counters).alias("sketch")
     )

@@ -63,7 +63,10 @@ def resume_locations(plan: DataFrame, responses: DataFrame) -> DataFrame:
     """
     tried = with_delivery(plan, responses, LOCATION, "row_order")
     tried = materialize(tried.withColumnsRenamed({"delivery": "state", "created_uuid": "location_uuid"}))
-    parents = tried.select("location_name", "state", "location_uuid").toDF("parent_name", "parent_state", "assigned_uuid")
+    parents = (
+        tried.select("location_name", "state", "location_uuid")
+        .toDF("parent_name", "parent_state", "assigned_uuid")
+    )
     ready = (F.col("state") != "created") & ~F.col("parent_state").eqNullSafe("pending")
     return (
         tried.join(parents, "parent_name", "left")
@@ -95,10 +98,11 @@ def run_location_plan(
     placed = place_units(load_snapshot(spark, org_units, "org_units"))
     plan = materialize(plan_locations(placed, _load_locations(spark, locations)))
     reason = F.when(F.col("in_ring"), "in_ring").otherwise("below_ring")
+    rejects = placed.where(~F.col("rooted")).select("unit_id", "unit_name", reason.alias("reason"))
     folder = OutputFolder(spark, output)
     together(
         spark,
-        lambda: folder.write("rejects", placed.where(~F.col("rooted")).select("unit_id", "unit_name", reason.alias("reason"))),
+        lambda: folder.write("rejects", rejects),
         lambda: write_outbox(folder, location_requests(plan, source_label)),
     )
     return plan.withColumn("payload", location_json(source_label)).drop("row_order")

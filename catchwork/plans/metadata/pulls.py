@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catchwork.functions.json_fields import integer_at, text_at
@@ -63,7 +63,10 @@ def pulled_units(pages: DataFrame) -> DataFrame:
 
 
 def merge_units(org_units: DataFrame, pulled: DataFrame) -> DataFrame:
-    """The stored and the pulled units with their `change`. A unit that was not pulled stays: its page may have failed."""
+    """The stored and the pulled units with their `change`.
+
+    A unit that was not pulled stays, since its page may have failed.
+    """
     unit = F.struct("unit_name", "unit_level", "parent")
     latest = keep_last(pulled.dropna(subset="unit_id"), ["unit_id"], FETCH_ORDER)
     sides = org_units.select("unit_id", "row_order", unit.alias("old")).join(
@@ -80,7 +83,10 @@ def merge_units(org_units: DataFrame, pulled: DataFrame) -> DataFrame:
         .otherwise("unchanged")
     )
     marks = change.alias("change"), differs("unit_name").alias("renamed"), differs("parent.id").alias("moved")
-    return sides.withColumn("unit", F.coalesce("new", "old")).select("unit_id", "unit.*", "row_order", *marks, *FETCH_ORDER)
+    return (
+        sides.withColumn("unit", F.coalesce("new", "old"))
+        .select("unit_id", "unit.*", "row_order", *marks, *FETCH_ORDER)
+    )
 
 
 def run_unit_refresh(spark: SparkSession, org_units: Source, pages: Source, output: str) -> DataFrame:
@@ -96,4 +102,6 @@ def run_unit_refresh(spark: SparkSession, org_units: Source, pages: Source, outp
     numbered = merged.dropna(subset="row_order").unionByName(inserted)
     tree = numbered.select("unit_id", "unit_name", "unit_level", "parent", "row_order")
     OutputFolder(spark, output).write_all(org_units=tree, problems=page_problems(pulled, "unit_id"))
-    return merged.select("unit_id", "change", "unit_name", "unit_level", F.col("parent.id").alias("parent_id"), "renamed", "moved")
+    return merged.select(
+        "unit_id", "change", "unit_name", "unit_level", F.col("parent.id").alias("parent_id"), "renamed", "moved"
+    )

@@ -79,7 +79,8 @@ class UpsertTable:
             return
         changes = changed.select(*StructType.fromDDL(self.columns).names, F.lit(False).alias(_REMOVED))
         if removed is not None:
-            changes = changes.unionByName(removed.select(*self.key, F.lit(True).alias(_REMOVED)), allowMissingColumns=True)
+            removals = removed.select(*self.key, F.lit(True).alias(_REMOVED))
+            changes = changes.unionByName(removals, allowMissingColumns=True)
         changes = changes.withColumn(_BATCH, F.lit(batch).cast("bigint"))
         parts = self._parts()
         if len(parts) < BATCHES_PER_SNAPSHOT:

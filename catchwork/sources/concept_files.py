@@ -36,6 +36,9 @@ def parse_concepts(lines: DataFrame) -> DataFrame:
     """
     layouts = header_layouts(lines, ["file_name"], CONCEPT_HEADERS)
     records = split_records(lines.where(is_record()).join(layouts, "file_name", "left"), list(CONCEPT_HEADERS))
-    reason = F.when(~has_columns("concept_name", "description"), "missing_columns").when(~F.col("well_formed"), "malformed")
+    reason = (
+        F.when(~has_columns("concept_name", "description"), "missing_columns")
+        .when(~F.col("well_formed"), "malformed")
+    )
     cells = (F.when(F.isnull("reason"), strip(name)).alias(name) for name in CONCEPT_HEADERS)
     return records.withColumn("reason", reason).select("line_id", "file_name", "line_no", "line_text", "reason", *cells)

@@ -62,7 +62,10 @@ def is_csv() -> Column:
 
 def export_files(lines: DataFrame) -> DataFrame:
     """One row per file, with its `modified_at` and the number of its `records`."""
-    return lines.groupBy(*FILE_KEY).agg(F.max("modified_at").alias("modified_at"), F.count_if(is_record()).alias("records"))
+    return (
+        lines.groupBy(*FILE_KEY)
+        .agg(F.max("modified_at").alias("modified_at"), F.count_if(is_record()).alias("records"))
+    )
 
 
 def export_layouts(lines: DataFrame) -> DataFrame:
@@ -99,7 +102,11 @@ def parse_exports(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     )
     ok = is_ok()
     typed = {name: F.when(ok, _whole_number(name) if name in COUNT_COLUMNS else F.col(name)) for name in EXPORT_HEADERS}
-    return cells.withColumn("outcome", outcome).withColumns(typed).drop("well_formed", "width", "extra_columns", "places")
+    return (
+        cells.withColumn("outcome", outcome)
+        .withColumns(typed)
+        .drop("well_formed", "width", "extra_columns", "places")
+    )
 
 
 def is_ok() -> Column:

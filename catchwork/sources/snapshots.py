@@ -145,4 +145,6 @@ def load_snapshot(spark: SparkSession, source: Source, name: str) -> DataFrame:
     latest = materialize(keep_last(entries, ["entry_id"], ["page_id", "position"]))
     ordered = number_rows(latest, ["page_id", "position"], name="row_order")
     fields = (F.col(field).alias(column) for column, field in columns.items())
-    return materialize(ordered.withColumn("parent", F.when(F.isnotnull("parent_id"), parent)).select(*fields, "row_order"))
+    return materialize(
+        ordered.withColumn("parent", F.when(F.isnotnull("parent_id"), parent)).select(*fields, "row_order")
+    )

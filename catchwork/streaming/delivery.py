@@ -23,7 +23,9 @@ class DeliveryRates(StreamJob):
 
     def __init__(self, output: OutputFolder):
         super().__init__(output)
-        columns = "job string, window_start timestamp, attempts bigint, answered_ok bigint, refused bigint, faults bigint"
+        columns = (
+            "job string, window_start timestamp, attempts bigint, answered_ok bigint, refused bigint, faults bigint"
+        )
         self._windows = UpsertTable(output.folder("windows"), ["job", "window_start"], columns)
 
     def writers(self, responses: DataFrame) -> dict[str, DataStreamWriter]:
@@ -59,7 +61,9 @@ class AccountTurnaround(StreamJob):
         super().__init__(output)
         columns = "row_order bigint, district string, submitted_at timestamp, created_at timestamp"
         self._requests = UpsertTable(output.folder("requests"), ["row_order"], columns)
-        self._successes = UpsertTable(output.folder("successes"), ["row_order", "sent_at"], "row_order bigint, sent_at timestamp")
+        self._successes = UpsertTable(
+            output.folder("successes"), ["row_order", "sent_at"], "row_order bigint, sent_at timestamp"
+        )
 
     def writers(self, roster: DataFrame, responses: DataFrame) -> dict[str, DataStreamWriter]:
         successes = responses.where((F.col("job") == USER_FUZZY) & (F.col("http_status") == CREATED))

@@ -61,7 +61,11 @@ class LiveFacilityPlan(StreamJob):
         return {"plan": upserting(totals, self._plan)}
 
     def result(self) -> DataFrame:
-        return self._plan.read().withColumns(bale_columns()).select("facility", *MEASURES, "bales", "loose", "last_synced_at")
+        return (
+            self._plan.read()
+            .withColumns(bale_columns())
+            .select("facility", *MEASURES, "bales", "loose", "last_synced_at")
+        )
 
 
 class LiveWorkerPlan(StreamJob):
@@ -80,9 +84,13 @@ class LiveWorkerPlan(StreamJob):
 
     def _merge(self, uploads: DataFrame, batch: int) -> None:
         attributed, rejects = split_by_creator(uploads)
-        latest = keep_last(attributed.select(*HOUSEHOLD_KEY, "row_order", "members").fillna(0, "members"), HOUSEHOLD_KEY)
-        counted = self._households.read(matching=attributed.select(HOUSEHOLD_KEY)).toDF(*HOUSEHOLD_KEY, "old_row", "old_members")
-        newer = latest.join(counted, HOUSEHOLD_KEY, "left").where(F.isnull("old_row") | (F.col("row_order") > F.col("old_row")))
+        visits = attributed.select(*HOUSEHOLD_KEY, "row_order", "members").fillna(0, "members")
+        counted = self._households.read(matching=visits.select(HOUSEHOLD_KEY))
+        newer = (
+            keep_last(visits, HOUSEHOLD_KEY)
+            .join(counted.toDF(*HOUSEHOLD_KEY, "old_row", "old_members"), HOUSEHOLD_KEY, "left")
+            .where(F.isnull("old_row") | (F.col("row_order") > F.col("old_row")))
+        )
         newer, _ = together(
             uploads.sparkSession, lambda: materialize(newer), lambda: self.output.write_batch("rejects", batch, rejects)
         )
@@ -131,7 +139,9 @@ class LiveFolderTotals(StreamJob):
         # Only a file that beats the stored one is parsed; a stored one has no layout.
         winners = newest_files(usable.unionByName(stored, allowMissingColumns=True)).where(F.isnotnull("places"))
         winners, _ = together(
-            lines.sparkSession, lambda: materialize(winners), lambda: self.output.write_batch("unusable", batch, unusable)
+            lines.sparkSession, lambda: materialize(winners), lambda: self.output.write_batch(
+                "unusable", batch, unusable
+            )
         )
 
         sums = parse_exports(lines, winners).groupBy(FILE_KEY).agg(

@@ -1,5 +1,8 @@
 WITH newest AS (
-    SELECT folder, file_name FROM export_headers WHERE is_csv AND complete QUALIFY age = min(age) OVER (PARTITION BY folder)
+    SELECT folder, file_name
+    FROM export_headers
+    WHERE is_csv AND complete
+    QUALIFY age = min(age) OVER (PARTITION BY folder)
 ), totals AS (
     SELECT folder, file_name, count(*) FILTER (outcome = 'ok') AS ok_rows,
         count(*) FILTER (outcome <> 'ok') AS rejected_rows, coalesce(sum(members), 0)::BIGINT AS population,

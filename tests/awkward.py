@@ -29,16 +29,70 @@ WORKERS = [
     *("Moyo, Ada (amoyo)", "Moyo, Ada (amoyo2)", "Moyo, Ada (a.moyo)", "Tembo, Bén (bté_1)", "solo", "(only)"),
     *(" C, B, A\xa0(x) (btembo)", "odd (", "a/b: [c]"),
 ]
-HEADS = ["Ada Moyo", "ADA  MOYO", "Ada Mojo", "Adá Moyo", "da Moy", "Ben Tembo", "Bne Tembo", "a", "ab", "xyz", "Long\nnote " * 40]
+HEADS = [
+    "Ada Moyo",
+    "ADA  MOYO",
+    "Ada Mojo",
+    "Adá Moyo",
+    "da Moy",
+    "Ben Tembo",
+    "Bne Tembo",
+    "a",
+    "ab",
+    "xyz",
+    "Long\nnote " * 40,
+]
 FIRST_NAMES = ["Ada", "ada ", "A", "Ab", "Abc", "Ada Joy", "Éva", "Ben"]
 SURNAMES = ["Moyo", "Moyo1", "Moyo11", "damoyo", "cd", "bcd", "d", "O'Neil Jr", "\tTembo"]
-USERNAMES = ["amoyo", "adamoyo1", "adamoyo3", "adamoyo04", "adamoyo12", "Btembo", "btembo", "solo", "bté_1", "abcd1", "9" * 25]
-TERMS = ["Cough", " cough ", "Dry cough", "Dry  Coughs", "Yes", "No", "ab", "abc", "abcabc", *(f"Chest pain {n}" for n in range(12))]
+USERNAMES = [
+    "amoyo",
+    "adamoyo1",
+    "adamoyo3",
+    "adamoyo04",
+    "adamoyo12",
+    "Btembo",
+    "btembo",
+    "solo",
+    "bté_1",
+    "abcd1",
+    "9" * 25,
+]
+TERMS = [
+    "Cough",
+    " cough ",
+    "Dry cough",
+    "Dry  Coughs",
+    "Yes",
+    "No",
+    "ab",
+    "abc",
+    "abcabc",
+    *(f"Chest pain {n}" for n in range(12)),
+]
 BODIES = [
-    *(None, "", "<html>down</html>", "{}", "[]", "null", '{"uuid":"u1"}', '{"uuid":"u2"} ', '{"uuid":""}', '{"uuid":7}'),
-    *('{"uuid":null}', '{"uuid":"cut', '{"uuid":"u3"} trailing', '{"uuid":"u4"}]', '{"uuid":"u5"},{}', "{'uuid':'u6'}"),
-    *('{"message":"taken"}', '{"message":null}', '{"message":""}', '{"error":"text"}', '{"error":{"message":"b\\u00e4d"}}'),
-    *('{"response":{"errorReports":[]}}', '{"response":{"errorReports":[{"message":"no role"},{"message":"x"}]}}'),
+    None,
+    "",
+    "<html>down</html>",
+    "{}",
+    "[]",
+    "null",
+    '{"uuid":"u1"}',
+    '{"uuid":"u2"} ',
+    '{"uuid":""}',
+    '{"uuid":7}',
+    '{"uuid":null}',
+    '{"uuid":"cut',
+    '{"uuid":"u3"} trailing',
+    '{"uuid":"u4"}]',
+    '{"uuid":"u5"},{}',
+    "{'uuid':'u6'}",
+    '{"message":"taken"}',
+    '{"message":null}',
+    '{"message":""}',
+    '{"error":"text"}',
+    '{"error":{"message":"b\\u00e4d"}}',
+    '{"response":{"errorReports":[]}}',
+    '{"response":{"errorReports":[{"message":"no role"},{"message":"x"}]}}',
     '[{"uuid":"u7","message":"listed"}]',
 ]
 MICROSECOND = timedelta(microseconds=1)
@@ -98,7 +152,9 @@ def _export_lines(random: Random) -> list[dict]:
     def cell(header: str) -> object:
         column = columns.get(header, "village")
         if column in ("members", "nets_reported"):
-            return random.choice(["", "N/A", "3", "5", " 4.00 ", "-2", "007", "2.5", "3.", "five", "+1", "\t3", "1" * 16, "3\n"])
+            return random.choice(
+                ["", "N/A", "3", "5", " 4.00 ", "-2", "007", "2.5", "3.", "five", "+1", "\t3", "1" * 16, "3\n"]
+            )
         if column == "household_id":
             return random.choice(["H1", "H2", "H3", "H4", "h1", "", "null"])
         return random.choice([_household(random)[column]] * 5 + ["NA", " NA", 'say "hi"'])
@@ -106,7 +162,8 @@ def _export_lines(random: Random) -> list[dict]:
     rows = []
     for folder in range(12):
         for name in random.sample(["a.csv", "b.csv", "c.csv.csv", "Z.csv", "d.CSV", "notes.txt"], random.randint(1, 4)):
-            header = random.sample(list(columns), random.choice([9, 9, 9, 8])) + random.sample(["Extra", "Created by"], folder % 3)
+            header = random.sample(list(columns), random.choice([9, 9, 9, 8]))
+            header += random.sample(["Extra", "Created by"], folder % 3)
             file = {"folder": f"drops/é {folder}", "file_name": name, "modified_at": _moment(random, 2)}
             rows += [{**file, **line} for line in _file_lines(random, header, cell)]
     return rows
@@ -157,9 +214,25 @@ def _api_pages(random: Random, units: list[dict]) -> list[dict]:
     for _ in range(80):
         envelope = pick(["organisationUnits", "organisationUnits", "dataElements", "users", "results"])
         whole = json.dumps({"pager": {}, envelope: [entry() for _ in range(random.randrange(8))]})
-        odd = [whole[:-2], whole + " x", whole + whole, f"[{whole}]", json.dumps({envelope: {"id": "x"}}), "{}", "", None]
+        odd = [
+            whole[:-2],
+            whole + " x",
+            whole + whole,
+            f"[{whole}]",
+            json.dumps({envelope: {"id": "x"}}),
+            "{}",
+            "",
+            None,
+        ]
         status = pick([200] * 8 + [None, 401])
-        pages.append({"envelope": envelope, "fetched_at": _moment(random, 3), "http_status": status, "body": pick([whole] * 16 + odd)})
+        pages.append(
+            {
+                "envelope": envelope,
+                "fetched_at": _moment(random, 3),
+                "http_status": status,
+                "body": pick([whole] * 16 + odd),
+            }
+        )
     return pages
 
 
@@ -167,7 +240,9 @@ def _rosters(random: Random, units: list[dict]) -> tuple[list[dict], list[dict]]
     pick = random.choice
 
     def contact() -> dict:
-        email = pick([None, "", "a@example.org", "a b@example.org", "a@b@example.org", "@example.org", "a@example.org\n"])
+        email = pick(
+            [None, "", "a@example.org", "a b@example.org", "a@b@example.org", "@example.org", "a@example.org\n"]
+        )
         return {"email": email, "phone": pick([None, "0001"]), "role_id": pick(["r1", "r1", *BLANKS])}
 
     def full_name() -> str:
@@ -239,7 +314,11 @@ def _concepts(random: Random) -> list[dict]:
 
 def _concept_lines(random: Random) -> list[dict]:
     values = {"Name": [*TERMS, "New, term", "Other"], "Class": ["Symptom", "Drug"], "Datatype": ["N/A", "Text"]}
-    layouts = [["Name", "Description", "Class", "Datatype"], ["Datatype", "Description", "Name", "Name"], ["Name", "Class"]]
+    layouts = [
+        ["Name", "Description", "Class", "Datatype"],
+        ["Datatype", "Description", "Name", "Name"],
+        ["Name", "Class"],
+    ]
 
     def cell(header: str) -> str:
         return random.choice([*values.get(header, ["Dry", 'A "b",\nc']), "", "\xa0"])
@@ -255,7 +334,9 @@ def _responses(random: Random) -> list[dict]:
         rows.append(
             {
                 "response_id": response_id,
-                "job": random.choice(["user_fuzzy", "user_fuzzy", "user_exact", "location", "location", "concept", "other"]),
+                "job": random.choice(
+                    ["user_fuzzy", "user_fuzzy", "user_exact", "location", "location", "concept", "other"]
+                ),
                 "source_row": random.randrange(400),
                 "sent_at": sent_at,
                 "logged_at": sent_at + _delay(random, 0, 500),
@@ -291,7 +372,9 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         "roster_fuzzy": numbered(fuzzy),
         "roster_exact": numbered(exact),
         "existing_users": _existing_users(random, units),
-        "user_groups": numbered([{"group_id": f"g{n}", "group_name": name} for n, name in enumerate(["Field", "Field", "Store"])]),
+        "user_groups": numbered(
+            [{"group_id": f"g{n}", "group_name": name} for n, name in enumerate(["Field", "Field", "Store"])]
+        ),
         "concepts": numbered(_concepts(random)),
         "concept_lines": numbered(_concept_lines(random), "line_id"),
         "responses": _responses(random),

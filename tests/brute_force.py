@@ -42,7 +42,9 @@ def block_score(name: str, choice: str) -> int:
         return 0
     starts = [len(long) - len(short), *(max(0, there - here) for here, there, _ in _blocks(short, long))]
     windows = [long[start : start + len(short)] for start in starts]
-    return round(max(Fraction(200 * sum(size for *_, size in _blocks(short, part)), len(short + part)) for part in windows))
+    return round(
+        max(Fraction(200 * sum(size for *_, size in _blocks(short, part)), len(short + part)) for part in windows)
+    )
 
 
 def natural_usernames(full_name: str) -> tuple[str, ...]:

@@ -32,7 +32,10 @@ def table(spark: SparkSession, name: str, columns: str, *rows: tuple) -> DataFra
     """An input table with these columns filled in; its first column counts from 1 unless it is given."""
     counter = "row_order" if "row_order" in SCHEMAS[name] else SCHEMAS[name].split()[0]
     counted = "bigint" in SCHEMAS[name]
-    filled = [{counter: number if counted else str(number), **dict(zip(columns.split(), row, strict=True))} for number, row in enumerate(rows, 1)]
+    filled = [
+        {counter: number if counted else str(number), **dict(zip(columns.split(), row, strict=True))}
+        for number, row in enumerate(rows, 1)
+    ]
     return spark.createDataFrame(arrow_table(name, filled), SCHEMAS[name])
 
 
@@ -50,7 +53,9 @@ def stored_rows(folder: str, name: str) -> list[dict]:
 def rows_of(frame: DataFrame, columns: str = "*") -> list[tuple]:
     """The named columns as tuples in ascending order, nulls first."""
     picked = frame.select(*columns.split()).toArrow().to_pylist()
-    return sorted((tuple(row.values()) for row in picked), key=lambda row: [(value is not None, value) for value in row])
+    return sorted(
+        (tuple(row.values()) for row in picked), key=lambda row: [(value is not None, value) for value in row]
+    )
 
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:

@@ -29,7 +29,13 @@ def existing_usernames(folder: str) -> set[str]:
 
 
 def request_for(first: str, last: str, username: str, row: dict, ids: dict) -> dict:
-    texts = {"firstName": first, "surname": last, "username": username, "email": row["email"], "phoneNumber": row["phone"]}
+    texts = {
+        "firstName": first,
+        "surname": last,
+        "username": username,
+        "email": row["email"],
+        "phoneNumber": row["phone"],
+    }
     return {
         "password": f"{first[0].upper()}{last.lower()}@2025",
         **{key: value for key, value in texts.items() if value is not None},
@@ -41,7 +47,9 @@ def test_allocated_usernames_are_free_unique_and_fair(query_rows, datasets, data
     roster = stored_rows(datasets[dataset], "roster_fuzzy")
     names = {row["row_order"]: row["full_name"] for row in roster if (row["full_name"] or "").split()}
     found = by_row(query_rows("allocate_usernames", dataset))
-    assert_fair_usernames({key: row["username"] for key, row in found.items()}, names, existing_usernames(datasets[dataset]))
+    assert_fair_usernames(
+        {key: row["username"] for key, row in found.items()}, names, existing_usernames(datasets[dataset])
+    )
     assert all(row["first_choice"] == natural_usernames(names[key])[0] for key, row in found.items())
 
 
@@ -56,7 +64,8 @@ def test_a_very_common_name_and_stems_that_end_in_digits(spark):
 def test_fuzzy_plan_follows_the_matches(query_rows, datasets, dataset):
     roster, units = by_row(stored_rows(datasets[dataset], "roster_fuzzy")), stored_rows(datasets[dataset], "org_units")
     parents = {unit["unit_id"]: unit["parent"] for unit in units}
-    matches, plan = by_row(query_rows("fuzzy_best_match", dataset)), by_row(query_rows("provision_users_fuzzy", dataset))
+    matches = by_row(query_rows("fuzzy_best_match", dataset))
+    plan = by_row(query_rows("provision_users_fuzzy", dataset))
     assert plan.keys() == roster.keys()
     for key, row in roster.items():
         words, match, found = (row["full_name"] or "").split(), matches[key], plan[key]
@@ -65,12 +74,23 @@ def test_fuzzy_plan_follows_the_matches(query_rows, datasets, dataset):
         if expected["outcome"] == "planned":
             ids = {"userGroups": row["group_id"], **dict.fromkeys(ENTRY_AND_VIEW, match["unit_id"])}
             assert json.loads(found["payload"]) == request_for(words[0], words[-1], found["username"], row, ids)
-            expected |= {"unit_id": match["unit_id"], "unit_name": match["unit_name"], "first_name": words[0], "surname": words[-1]}
-            expected |= {"facility": parents[match["unit_id"]]["name"], "username": found["username"], "payload": found["payload"]}
+            expected |= {
+                "unit_id": match["unit_id"],
+                "unit_name": match["unit_name"],
+                "first_name": words[0],
+                "surname": words[-1],
+            }
+            expected |= {
+                "facility": parents[match["unit_id"]]["name"],
+                "username": found["username"],
+                "payload": found["payload"],
+            }
         assert found == expected
 
     planned = {key: row["username"] for key, row in plan.items() if row["outcome"] == "planned"}
-    assert_fair_usernames(planned, {key: roster[key]["full_name"] for key in planned}, existing_usernames(datasets[dataset]))
+    assert_fair_usernames(
+        planned, {key: roster[key]["full_name"] for key in planned}, existing_usernames(datasets[dataset])
+    )
 
 
 def test_ledger_holds_the_created_accounts(query_rows, datasets, dataset):
@@ -185,7 +205,9 @@ def district(spark):
 
 
 def answers(spark, *rows: tuple):
-    return table(spark, "responses", "job sent_at source_row http_status body", *(("user_fuzzy", NOON, *row) for row in rows))
+    return table(
+        spark, "responses", "job sent_at source_row http_status body", *(("user_fuzzy", NOON, *row) for row in rows)
+    )
 
 
 def test_a_batch_keeps_its_usernames_and_enters_the_ledger_once(spark, district, output):
@@ -211,7 +233,9 @@ def test_a_batch_keeps_its_usernames_and_enters_the_ledger_once(spark, district,
     assert not Path(books.path("ledger")).exists()
     assert rows_of(batch.read("failures"), "error") == [("Unknown error",), ("taken",)]
     for created in ([1], [1, 4], [1, 4]):
-        ledger = fuzzy.run_ledger_update(spark, batch.root, answers(spark, *((row, 201, "") for row in created)), books.root)
+        ledger = fuzzy.run_ledger_update(
+            spark, batch.root, answers(spark, *((row, 201, "") for row in created)), books.root
+        )
         assert rows_of(ledger, "row_order") == list(zip(created))
     assert "password" not in books.read("ledger").columns
 
@@ -221,8 +245,12 @@ def test_planning_from_stored_extracts_with_the_block_scorer_and_given_passwords
     run_catchment_extract(spark, units, output.path("extracts"))
     roster = roster.withColumn("password", F.when(F.col("row_order") == 1, "made-up-secret"))
     batch = output.path("batch")
-    fuzzy.run_fuzzy_provisioning(spark, roster, output.path("extracts"), users, batch, NOON, "blocks", derive_passwords=True)
-    ledger = fuzzy.run_ledger_update(spark, batch, answers(spark, (1, 201, ""), (2, 201, "")), output.root, with_passwords=True)
+    fuzzy.run_fuzzy_provisioning(
+        spark, roster, output.path("extracts"), users, batch, NOON, "blocks", derive_passwords=True
+    )
+    ledger = fuzzy.run_ledger_update(
+        spark, batch, answers(spark, (1, 201, ""), (2, 201, "")), output.root, with_passwords=True
+    )
     assert rows_of(ledger, "username password") == [("adamoyo", "made-up-secret"), ("btembo", "Btembo@2025")]
 
 
@@ -246,12 +274,16 @@ def test_onboarding_goes_on_from_the_last_finished_stage(spark, district, output
 
 def test_exact_provisioning_reports_what_it_could_not_find(spark, district, output, tmp_path):
     (tmp_path / "staff.csv").write_text(
-        "firstName,surname,phoneNumber,Level 5,userGroupID\nAda,Moyo,0001,Riverside CA,Gone\n,Tembo,,,\nBen,Tembo,,Nowhere,\n"
+        "firstName,surname,phoneNumber,Level 5,userGroupID\n"
+        "Ada,Moyo,0001,Riverside CA,Gone\n,Tembo,,,\nBen,Tembo,,Nowhere,\n"
     )
     _, units, users = district
     groups = table(spark, "user_groups", "group_id group_name", ("g", "Field"))
     plan = exact.run_exact_provisioning(spark, str(tmp_path / "staff.csv"), units, groups, users, output.root, NOON)
     assert json.loads(rows_of(plan, "row_order payload")[0][1])["phoneNumber"] == "0001"
     assert rows_of(output.read("rejects"), "surname reason") == [("Tembo", "blank_name")]
-    assert rows_of(output.read("warnings"), "username problem") == [("adamoyo", "unknown_group"), ("btembo", "unknown_unit")]
+    assert rows_of(output.read("warnings"), "username problem") == [
+        ("adamoyo", "unknown_group"),
+        ("btembo", "unknown_unit"),
+    ]
     assert output.read("outbox").count() == 2

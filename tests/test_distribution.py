@@ -9,7 +9,7 @@ import pytest
 
 from catchwork import cli
 from catchwork.operators.columns import MissingColumns
-from catchwork.plans.distribution import drop_folders, facility, worker
+from catchwork.plans.distribution import drop_folders, facility, handouts, worker
 from catchwork.sinks.groups import GroupedTable
 from catchwork.sinks.report import is_complete, read_list
 from catchwork.sources.exports import EXPORT_HEADERS, WORKER_PLAN_NEEDS
@@ -49,20 +49,24 @@ def grouped(output, name: str):
 
 
 def summary_lines(report) -> list[str]:
-    return [line for part in sorted(Path(report.current("summary")).glob("*.csv")) for line in part.read_text().splitlines()]
+    return [
+        line for part in sorted(Path(report.current("summary")).glob("*.csv")) for line in part.read_text().splitlines()
+    ]
 
 
 def test_facility_report_from_the_command_line(spark, inbox, output):
     cli.main(["facility-plan", "--registrations", inbox, "--output", output.root, "--run-at", "2025-03-10T12:00"])
     report = output.folder("ITN_Report_20250310_1200")
     assert summary_lines(report) == [
-        "Health Facility,Households,Total Population,Unallocated Households,Total ITNs Required,Bales Required,Loose Nets",
+        "Health Facility,Households,Total Population,Unallocated Households,"
+        "Total ITNs Required,Bales Required,Loose Nets",
         "Alpha,3,6,2,4,0,4",
         "NATIONAL TOTAL,6,21,2,13,0,13",
         "Unspecified Facility,1,1,0,1,0,1",
         "Zeta,2,14,0,8,0,8",
     ]
-    assert [(row.household_id, row.nets) for row in read_list(report, "Zeta").collect()] == [("H1", 4), *[("MISSING_ID", 2)] * 2]
+    listed = read_list(report, "Zeta").collect()
+    assert [(row.household_id, row.nets) for row in listed] == [("H1", 4), *[("MISSING_ID", 2)] * 2]
     assert rows_of(report.read("rejects"), "line_no reason") == [(9, "bad_members")]
 
 
@@ -79,6 +83,23 @@ def test_worker_report_from_an_export_with_only_the_required_columns(spark, inbo
     assert rows_of(report.read("rejects"), "reason") == [("bad_members",), ("no_creator",)]
 
 
+def test_lists_are_exported_in_pages_under_the_source_headers(spark, inbox, output, monkeypatch):
+    monkeypatch.setattr(handouts, "ROWS_PER_PAGE", 2)
+    report = output.path(facility.report_name(NOON))
+    with pytest.raises(FileNotFoundError, match="no complete report"):
+        handouts.run_list_export(spark, report, output.root)
+
+    facility.run_facility_plan(spark, inbox, output.root, NOON)
+    ((name,),) = rows_of(handouts.run_list_export(spark, report, output.root, ["Zeta"]), "list")
+    pages = sorted(Path(output.current("lists")).glob("*/*/*.csv"))
+    assert [page.parts[-3:-1] for page in pages] == [(f"list={name}", "page=1"), (f"list={name}", "page=2")]
+    header, ben = f"{HEADER},Calculated ITNs", 'Hill (Zeta),"Tembo, Ben (btembo)"'
+    assert [page.read_text().splitlines() for page in pages] == [
+        [header, f"{ben},H1,7,4", f"{ben},MISSING_ID,3,2"],
+        [header, f"{ben},MISSING_ID,4,2"],
+    ]
+
+
 def test_a_rerun_after_a_stop_leaves_one_complete_report(spark, datasets, output, monkeypatch):
     registrations = f"{datasets['awkward']}/registrations.parquet"
     report = output.folder(facility.report_name(NOON))
@@ -114,7 +135,8 @@ def test_folders_with_problems_do_not_stop_the_others(spark, tmp_path, output):
     drop(tmp_path / "drops" / "team2" / "new.csv", "Household System ID\nH1\n", hour=2)
     drop(tmp_path / "drops" / "team3" / "notes.txt", "nothing yet", hour=1)
     plans = drop_folders.run_drop_folder_plans(spark, str(tmp_path / "drops"), output.root)
-    assert [(Path(folder).name, nets) for folder, nets in rows_of(plans.where("is_total"), "folder nets")] == [("team 1+", 13)]
+    totals = rows_of(plans.where("is_total"), "folder nets")
+    assert [(Path(folder).name, nets) for folder, nets in totals] == [("team 1+", 13)]
     problems = rows_of(output.read("problems"), "problem missing_columns")
     assert problems == [("missing_columns", "org_unit_name,members"), ("no_csv", None)]
     assert rows_of(grouped(output, "quarantine"), "reason") == [("bad_members",), ("missing_columns",)]

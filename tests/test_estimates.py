@@ -48,7 +48,9 @@ def test_delay_percentiles_are_delays_of_nearly_the_right_rank(query_rows, datas
         size = len(delays)
         assert (row["measured"], row["max_seconds"]) == (size, delays[-1])
         for percent in (50, 90, 99):
-            near = [delay for place, delay in enumerate(delays, 1) if abs(place - size * percent / 100) <= size / 100 + 1]
+            near = [
+                delay for place, delay in enumerate(delays, 1) if abs(place - size * percent / 100) <= size / 100 + 1
+            ]
             assert row[f"p{percent}_seconds"] in near
 
 
@@ -79,11 +81,16 @@ def test_sizes_beat_the_mean_without_seeing_the_holdout(spark, output):
     assert model_error < 0.85 * mean_error
     assert rows_of(output.read("evaluation")) == [(len(truth), pytest.approx(model_error), pytest.approx(mean_error))]
     assert all(1 <= size <= 30 and nets == min(np.ceil(size / 2), 4) for *_, size, nets in predictions)
-    assert {row for row, split, *_ in predictions if split == "missing"} == {row for row in members if (members[row] or 0) < 1}
+    assert {row for row, split, *_ in predictions if split == "missing"} == {
+        row for row in members if (members[row] or 0) < 1
+    }
 
     held_out = (F.col("row_order") % 5 == 0) & F.col("members").between(1, 30)
-    hidden = registrations.withColumns({"members": F.when(held_out, 9).otherwise(F.col("members")), "nets_reported": F.lit(0)})
-    assert rows_of(household_size.run_size_imputation(spark, hidden.repartition(5), output.path("again"))) == predictions
+    hidden = registrations.withColumns(
+        {"members": F.when(held_out, 9).otherwise(F.col("members")), "nets_reported": F.lit(0)}
+    )
+    again = household_size.run_size_imputation(spark, hidden.repartition(5), output.path("again"))
+    assert rows_of(again) == predictions
 
 
 def test_matcher_finds_the_confirmed_units(spark, output):
@@ -126,7 +133,8 @@ def test_segments_are_tight_and_ordered_by_large_households(query_rows):
     segments = shares.groupby(catchments["segment"])
     assert np.allclose(shares.sum(axis=1), 1)
     assert segments.mean().sort_values("share_4").index.tolist() == [1, 2, 3, 4]
-    assert np.square(shares - segments.transform("mean")).values.sum() <= 0.45 * np.square(shares - shares.mean()).values.sum()
+    within_segments = np.square(shares - segments.transform("mean")).values.sum()
+    assert within_segments <= 0.45 * np.square(shares - shares.mean()).values.sum()
 
 
 def test_planted_cheats_rank_first_for_the_right_reason(spark):
@@ -140,7 +148,9 @@ def test_planted_cheats_rank_first_for_the_right_reason(spark):
 
     workers = [*anomalies.SIGNALS, *(f"honest {number}" for number in range(60))]
     visits = [visit(worker, number) for worker in workers for number in range(80)] + [("newcomer", "H1", 9, 9, NOON)]
-    registrations = table(spark, "registrations", "created_by household_id members nets_reported registered_at", *visits)
+    registrations = table(
+        spark, "registrations", "created_by household_id members nets_reported registered_at", *visits
+    )
     ranked = rows_of(anomalies.score_workers(registrations), "place created_by main_signal needs_review")
     assert {row[1:] for row in ranked[:5]} == {(signal, signal, True) for signal in anomalies.SIGNALS}
     assert not any(flagged for _, worker, _, flagged in ranked if worker.startswith("honest"))
@@ -152,6 +162,7 @@ def test_forecast_from_mid_campaign_beats_the_count_so_far(spark, day):
     forecasts = forecast.forecast_demand(registrations, units, as_of=datetime(2025, 3, day, tzinfo=timezone.utc))
     checked = forecasts.join(plan_facilities(registrations), "facility").toPandas()
     final = checked["nets"]
-    assert (checked[["nets_so_far", "low_nets", "forecast_nets", "high_nets"]].diff(axis=1).fillna(0) >= 0).all(axis=None)
+    rising = checked[["nets_so_far", "low_nets", "forecast_nets", "high_nets"]]
+    assert (rising.diff(axis=1).fillna(0) >= 0).all(axis=None)
     assert (checked["forecast_nets"] - final).abs().sum() < 0.75 * (final - checked["nets_so_far"]).sum()
     assert final.between(checked["low_nets"], checked["high_nets"]).mean() >= 0.8

@@ -29,11 +29,15 @@ def test_bales_are_whole_fifties(check):
 
 def test_facility_is_the_first_bracket(check):
     unspecified = dict.fromkeys([None, "a", "a (b", "a) (b"], "Unspecified Facility")
-    check(names.facility_of, {"a ( b\xa0) (c)": "b", "a (b (c) d)": "b (c", "a ()": "", "(b\nc)": "b\nc", **unspecified})
+    check(
+        names.facility_of, {"a ( b\xa0) (c)": "b", "a (b (c) d)": "b (c", "a ()": "", "(b\nc)": "b\nc", **unspecified}
+    )
 
 
 def test_display_name_drops_plain_logins_only(check):
-    check(names.display_name, {"Moyo, Ada (amoyo)": "Ada Moyo", "Moyo, Ada (a.moyo)": "Ada (a.moyo) Moyo", "solo": "solo"})
+    check(
+        names.display_name, {"Moyo, Ada (amoyo)": "Ada Moyo", "Moyo, Ada (a.moyo)": "Ada (a.moyo) Moyo", "solo": "solo"}
+    )
 
 
 def test_login_is_the_last_bracket(check):

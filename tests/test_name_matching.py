@@ -17,7 +17,9 @@ from tests.support import rows_of, stored_rows, table
 
 BRUTE_FORCE = {"edit": brute_force.edit_score, "blocks": brute_force.block_score}
 TEXTS = strategies.lists(
-    strategies.text("ab é\U00020000", max_size=18) | strategies.text("ab", min_size=31, max_size=67), min_size=1, max_size=4
+    strategies.text("ab é\U00020000", max_size=18) | strategies.text("ab", min_size=31, max_size=67),
+    min_size=1,
+    max_size=4,
 )
 
 
@@ -51,7 +53,8 @@ def spellings(spark):
     """Choices from a tiny alphabet, so that ties abound, and names that are cut or mistyped from them."""
     random = Random(6)
     texts = sorted({"".join(random.choices("abcde", k=random.randint(5, 24))) for _ in range(90)} | {"", "xy"})
-    choices = [("large", text, random.randrange(10**6), random.randint(1, 3)) for text in texts] + [("small", "abcde", 1, 1)]
+    choices = [("large", text, random.randrange(10**6), random.randint(1, 3)) for text in texts]
+    choices.append(("small", "abcde", 1, 1))
 
     def mistyped(text: str) -> str:
         letters = list(text[random.choice([0, 0, 3]) :] + random.choice(["", "", "zzz"]))
@@ -60,7 +63,9 @@ def spellings(spark):
             letters[place : place + random.randrange(2)] = random.choice(["", "a", "e"])
         return "".join(letters)
 
-    names = sorted({("large", mistyped(text)) for text in texts * 2} | {("large", ""), ("small", "abd"), ("none", "abc")})
+    names = sorted(
+        {("large", mistyped(text)) for text in texts * 2} | {("large", ""), ("small", "abd"), ("none", "abc")}
+    )
     return (
         names,
         choices,
@@ -107,10 +112,14 @@ def test_block_matches_equal_comparing_with_the_whole_district(query_rows, datas
     expected = []
     for row in stored_rows(datasets[dataset], "roster_fuzzy"):
         units = districts[row["district"]]
-        scores = [brute_force.block_score(normalised(row["org_unit_name"]), normalised(unit["unit_name"])) for unit in units]
+        scores = [
+            brute_force.block_score(normalised(row["org_unit_name"]), normalised(unit["unit_name"])) for unit in units
+        ]
         best = max(scores, default=None)
         unit = units[scores.index(best)] if units else {}
-        expected.append((row["row_order"], unit.get("unit_id"), unit.get("unit_name"), best, scores.count(best), (best or 0) >= 80))
+        expected.append(
+            (row["row_order"], unit.get("unit_id"), unit.get("unit_name"), best, scores.count(best), (best or 0) >= 80)
+        )
     assert sorted(tuple(row.values()) for row in query_rows("fuzzy_match_blocks", dataset)) == sorted(expected)
 
 

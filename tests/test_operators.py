@@ -25,7 +25,10 @@ def skewed(spark):
     number = F.col("id")
     group = F.when(number % 2 == 0, "hot").when(number % 5 > 0, F.concat(F.lit('\U0001f3e0"'), number % 997))
     moment = F.when(number % 7 > 0, F.timestamp_micros(F.xxhash64("id") % 500))
-    return spark.range(SIZE).select("id", group.alias("group"), moment.alias("moment"), (number % 9 - 2).alias("amount"))
+    return (
+        spark.range(SIZE)
+        .select("id", group.alias("group"), moment.alias("moment"), (number % 9 - 2).alias("amount"))
+    )
 
 
 @pytest.mark.parametrize("group", [[], ["group"]])
@@ -65,7 +68,9 @@ def test_lookup_lets_spark_split_a_hot_key(skewed, settings):
 
 
 def test_keep_last_keeps_a_whole_row_with_its_nulls(spark):
-    rows = spark.createDataFrame([("a", 1, "x"), ("a", 2, None), (None, 3, "y")], "key string, row_order int, value string")
+    rows = spark.createDataFrame(
+        [("a", 1, "x"), ("a", 2, None), (None, 3, "y")], "key string, row_order int, value string"
+    )
     assert rows_of(keyed.keep_last(rows, ["key"], rows=F.count("*"))) == [(None, 3, "y", 1), ("a", 2, None, 2)]
 
 
@@ -81,7 +86,9 @@ def test_ancestry_follows_long_chains_and_rings(spark):
     random = Random(1)
     parents = {number: number - 1 for number in range(150)}
     parents |= {number: 200 + (number + 1) % 100 for number in range(200, 300)}
-    parents |= {number: random.choice([None, random.randrange(400), random.randrange(300, 400)]) for number in range(300, 400)}
+    parents |= {
+        number: random.choice([None, random.randrange(400), random.randrange(300, 400)]) for number in range(300, 400)
+    }
 
     def walk(unit: int) -> tuple:
         chain = [unit]
@@ -110,7 +117,11 @@ def test_connected_groups_join_long_chains(spark):
     pairs = [(number, number + 1) for number in range(200)]
     pairs += [tuple(random.sample(range(300, 500), 2)) for _ in range(110)]
     both_ways = pairs + [pair[::-1] for pair in pairs]
-    found = graphs.connected_groups(_edges(spark, pairs)).groupBy("component").agg(F.collect_list("node").alias("nodes"))
+    found = (
+        graphs.connected_groups(_edges(spark, pairs))
+        .groupBy("component")
+        .agg(F.collect_list("node").alias("nodes"))
+    )
     expected = {frozenset(_distances(both_ways, node)) for node, _ in pairs}
     assert sorted(sorted(nodes) for (nodes,) in rows_of(found, "nodes")) == sorted(map(sorted, expected))
 
@@ -130,6 +141,16 @@ def test_waves_follow_the_longest_chain_and_stop_at_rings(spark):
     assert rows_of(graphs.dependency_waves(_edges(spark, ladder + ring))) == expected
 
 
+def test_waves_of_a_long_chain_with_random_branches(spark):
+    random = Random(9)
+    pairs = [(number, number - 1) for number in range(1, 500)]
+    pairs += [(number, random.randrange(number)) for number in range(500, 600) for _ in range(3)]
+    waves = {0: 0}
+    for source, target in pairs:
+        waves[source] = max(waves.get(source, 0), waves[target] + 1)
+    assert rows_of(graphs.dependency_waves(_edges(spark, pairs))) == sorted(waves.items())[1:]
+
+
 @pytest.mark.parametrize(("max_edits", "bucket_texts"), [(1, 1_000), (2, 1_000), (3, 1_000), (1, 2), (2, 2)])
 def test_edit_join_finds_every_close_pair(spark, monkeypatch, max_edits, bucket_texts):
     monkeypatch.setattr(near_duplicates, "BUCKET_TEXTS", bucket_texts)
@@ -151,6 +172,10 @@ def test_trigram_join_finds_every_similar_pair(spark, threshold):
     stems = ["".join(random.choices("abcdefgh", k=130)) for _ in range(3)] + ["a" * 9, "ab" * 9]
     texts = sorted({stem[start:end] for stem in stems for start in (0, 2) for end in [*range(12), *range(12, 130, 3)]})
     pieces = {text: {text[start : start + 3] for start in range(len(text) - 2)} for text in texts if len(text) >= 3}
-    shares = {(a, b): Fraction(len(pieces[a] & pieces[b]), len(pieces[a] | pieces[b])) for a, b in combinations(pieces, 2)}
-    found = near_duplicates.similar_by_trigrams(spark.createDataFrame([(text,) for text in texts], "text string"), threshold)
+    shares = {
+        (a, b): Fraction(len(pieces[a] & pieces[b]), len(pieces[a] | pieces[b])) for a, b in combinations(pieces, 2)
+    }
+    found = near_duplicates.similar_by_trigrams(
+        spark.createDataFrame([(text,) for text in texts], "text string"), threshold
+    )
     assert rows_of(found) == [(*pair, float(share)) for pair, share in shares.items() if share >= threshold]

@@ -62,7 +62,11 @@ def test_rollup_reports_names_that_the_tree_lacks(spark, output):
 def test_tree_copy_ends_with_every_location_under_its_parent(spark, output):
     units = tree(spark)
     sync.run_location_plan(spark, units, output.root, source_label="Registry")
-    assert rows_of(output.read("rejects"), "unit_id reason") == [("t", "below_ring"), ("x", "in_ring"), ("y", "in_ring")]
+    assert rows_of(output.read("rejects"), "unit_id reason") == [
+        ("t", "below_ring"),
+        ("x", "in_ring"),
+        ("y", "in_ring"),
+    ]
     ready, log = rows_of(output.read("outbox").where("wave = 0"), "source_row payload"), []
     assert json.loads(ready[0][1]) == {"name": "Country", "description": "Registry ID: n"}
 
@@ -82,7 +86,9 @@ def test_tree_copy_ends_with_every_location_under_its_parent(spark, output):
 def test_concept_files_are_queued_until_they_are_created(spark, tmp_path, output):
     files = tmp_path / "terms"
     files.mkdir()
-    (files / "a.csv").write_text('Name,Description,Class\n Cough ,Dry,N/A\n"Ache, mild",Dull,\nRash,Red, raised,Finding\n')
+    (files / "a.csv").write_text(
+        'Name,Description,Class\n Cough ,Dry,N/A\n"Ache, mild",Dull,\nRash,Red, raised,Finding\n'
+    )
     (files / "b.csv").write_text("Description,Name\nHot,Fever\n")
     records = importing.run_concept_import(spark, str(files), output.root)
     assert rows_of(records, "line_id outcome concept_name concept_class datatype") == [
@@ -93,7 +99,9 @@ def test_concept_files_are_queued_until_they_are_created(spark, tmp_path, output
     ]
     assert rows_of(output.read("rejects"), "line_text reason") == [("Rash,Red, raised,Finding", "malformed")]
 
-    importing.run_concept_import(spark, str(files), output.root, answers(spark, "concept", [(2, 201, ""), (3, 502, "down")]))
+    importing.run_concept_import(
+        spark, str(files), output.root, answers(spark, "concept", [(2, 201, ""), (3, 502, "down")])
+    )
     assert rows_of(output.read("outbox"), "source_row") == [(3,), (6,)]
 
 
@@ -131,7 +139,9 @@ def test_collection_scan_stores_entries_by_collection_unless_strict(spark, datas
 
 def test_registry_survives_a_stop_a_late_visit_and_a_replayed_batch(spark, output, monkeypatch):
     def uploads(*rows: tuple):
-        filled = [(order, household, members, NOON + timedelta(days=day), NOON) for order, household, members, day in rows]
+        filled = [
+            (order, household, members, NOON + timedelta(days=day), NOON) for order, household, members, day in rows
+        ]
         return table(spark, "registrations", "row_order household_id members registered_at synced_at", *filled)
 
     batches = [uploads((1, "H1", 5, 2), (2, None, 1, 0)), uploads((3, "H1", 1, 1), (4, "H2", 2, 0))]

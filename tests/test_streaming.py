@@ -59,7 +59,9 @@ def test_a_restart_loses_nothing_and_counts_nothing_twice(spark, datasets, tmp_p
 
 def test_a_late_row_joins_two_outings(spark, output):
     def visits(*minutes: int):
-        return table(spark, "registrations", "created_by registered_at", *(("w", NOON + timedelta(minutes=n)) for n in minutes))
+        return table(
+            spark, "registrations", "created_by registered_at", *(("w", NOON + timedelta(minutes=n)) for n in minutes)
+        )
 
     outings = WorkerOutings(output).backfill([visits(0, 60, 91), visits(30)])
     assert rows_of(outings, "started_at registrations") == [(NOON, 3), (NOON + timedelta(minutes=91), 1)]
@@ -70,7 +72,11 @@ def test_rows_that_do_not_count_are_set_aside_with_a_reason(spark, output):
     uploads = table(spark, "registrations", "registered_at synced_at", *((visit, NOON) for visit in visits))
     hours, workers = output.folder("hours"), output.folder("workers")
     DistrictHours(hours, spark.createDataFrame([], "district string, unit_name string")).backfill([uploads])
-    assert rows_of(hours.read_batches("set_aside"), "row_order reason") == [(1, "no_visit_time"), (2, "clock_ahead"), (3, "late")]
+    assert rows_of(hours.read_batches("set_aside"), "row_order reason") == [
+        (1, "no_visit_time"),
+        (2, "clock_ahead"),
+        (3, "late"),
+    ]
     LiveWorkerPlan(workers).backfill([uploads])
     assert rows_of(workers.read_batches("rejects"), "reason") == [("no_creator",)] * 4
 
@@ -79,4 +85,5 @@ def test_exports_without_required_columns_are_reported(spark, output):
     files = (("team", name, NOON, 0, "Household System ID") for name in ("a.csv", "b.txt"))
     lines = table(spark, "export_lines", "folder file_name modified_at line_no line_text", *files)
     assert LiveFolderTotals(output).backfill([lines]).isEmpty()
-    assert rows_of(output.read_batches("unusable"), "file_name missing_for_facility_plan") == [("a.csv", "org_unit_name,members")]
+    unusable = output.read_batches("unusable")
+    assert rows_of(unusable, "file_name missing_for_facility_plan") == [("a.csv", "org_unit_name,members")]
