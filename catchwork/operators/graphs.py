@@ -78,7 +78,7 @@ def dependency_waves(edges: DataFrame) -> DataFrame:
     # A need says that its source comes at least `steps` waves after its target, or after wave 0 for a null one.
     needs = materialize(edges.select("source", "target", F.lit(1).alias("steps")))
     is_open = F.isnotnull("target")
-    finished, waiting = [], None
+    waiting = None
     while True:
         nodes = needs.groupBy("source").agg(
             F.count("target").alias("open_needs"),
@@ -87,11 +87,9 @@ def dependency_waves(edges: DataFrame) -> DataFrame:
             F.max(F.when(is_open, F.col("steps"))).alias("next_steps"),
         )
         waited, waiting = waiting, nodes.where(F.col("open_needs") > 0).count()
-        waves = nodes.select("source", F.when(F.col("open_needs") == 0, F.col("wave")).alias("wave"))
         if waiting in (0, waited):
-            return reduce(DataFrame.unionByName, finished, waves)
-        finished.append(waves.dropna())
-        needs = materialize(_shortened(lookup(needs, finished[-1], "source", "anti"), nodes))
+            return nodes.select("source", F.when(F.col("open_needs") == 0, F.col("wave")).alias("wave"))
+        needs = materialize(_shortened(needs, nodes))
 
 
 def _shortened(needs: DataFrame, nodes: DataFrame) -> DataFrame:

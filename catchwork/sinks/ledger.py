@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from catchwork.sinks.tables import OutputFolder
-from catchwork.storage import exists, materialize
+from catchwork.storage import exists, materialize, read_parquet
 
 LEDGER = "ledger"
 # Row numbers start again in every roster, but no username is ever created twice.
@@ -14,11 +14,12 @@ ENTRY_KEY = ["row_order", "username"]
 
 def append_to_ledger(output: OutputFolder, created: DataFrame) -> DataFrame:
     """Append the accounts that the ledger lacks, if there are any, and return the whole ledger."""
+    path = output.path(LEDGER)
 
     def ledger() -> DataFrame:
-        return output.read(LEDGER, created.schema) if exists(output.spark, output.path(LEDGER)) else created.limit(0)
+        return read_parquet(output.spark, [path], created.schema) if exists(output.spark, path) else created.limit(0)
 
     new = materialize(created.join(ledger(), ENTRY_KEY, "anti").select(created.columns))
     if not new.isEmpty():
-        new.write.mode("append").parquet(output.path(LEDGER))
+        new.write.mode("append").parquet(path)
     return ledger()

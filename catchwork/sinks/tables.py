@@ -55,13 +55,18 @@ class OutputFolder:
         """A sub-folder."""
         return OutputFolder(self.spark, self.path(name))
 
+    def _finished(self, name: str) -> list[str]:
+        """A table's current version, or its own folder if it is one that is only appended to."""
+        markers = storage.find(self.spark, self.path(name), _FINISHED_MARKER)
+        return current_versions(self.spark, self.path(name)) or [storage.parent(marker) for marker in markers]
+
     def has(self, name: str) -> bool:
         """Whether a table was ever written to its end."""
-        return bool(current_versions(self.spark, self.path(name)))
+        return bool(self._finished(name))
 
     def current(self, name: str) -> str:
         """The folder that holds a table's files now."""
-        versions = current_versions(self.spark, self.path(name))
+        versions = self._finished(name)
         if not versions:
             raise FileNotFoundError(f"There is no finished table at {self.path(name)}")
         return versions[0]

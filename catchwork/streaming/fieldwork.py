@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from catchwork.functions.clock import HOUR, MICROS_PER_SECOND, MINUTE, follows_within, micros_between, period_number
 from catchwork.functions.nets import nets_for
@@ -16,7 +15,7 @@ from catchwork.sinks.tables import OutputFolder
 from catchwork.sinks.upserts import UpsertTable
 from catchwork.sources.exports import EXPORT_HEADERS
 from catchwork.sources.tables import SCHEMAS
-from catchwork.storage import materialize
+from catchwork.storage import materialize, read_parquet
 from catchwork.streaming.job import StreamJob, appending, in_batches
 
 FORM_COLUMNS = [*EXPORT_HEADERS, "registered_at"]
@@ -33,7 +32,8 @@ class DistinctForms(StreamJob):
         return {"forms": appending(registrations.select(FORM_COLUMNS).dropDuplicates(), self.output.path("forms"))}
 
     def result(self) -> DataFrame:
-        return self.output.read("forms", StructType.fromDDL(SCHEMAS["registrations"])).select(FORM_COLUMNS)
+        forms = read_parquet(self.output.spark, [self.output.path("forms")], SCHEMAS["registrations"])
+        return forms.select(FORM_COLUMNS)
 
 
 class DistrictHours(StreamJob):

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from catchwork import catalog
-from catchwork.operators import name_matching
+from catchwork.operators import name_matching, ordering
 
 # Joins of everything with everything, row-at-a-time Python, and a window over a whole table.
 UNSCALABLE = r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|Window .*\n.*Sort .*\n.*SinglePartition"
@@ -29,8 +29,11 @@ def plan_of(rows: DataFrame) -> str:
 
 @pytest.mark.parametrize("name", MAIN_JOBS)
 def test_no_step_needs_a_broadcast_a_cross_join_or_a_single_task(spark, datasets, settings, monkeypatch, name):
+    # With these limits the small tables take the paths that large ones would.
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(name_matching, "INDEXED_CHOICES", 10)
+    monkeypatch.setattr(ordering, "ONE_SLICE_ROWS", 0)
+    monkeypatch.setattr(ordering, "LEAST_SLICE_ROWS", 1)
     plans, write = [], DataFrameWriter.parquet
 
     def record_and_write(writer: DataFrameWriter, path: str) -> None:
