@@ -11,6 +11,7 @@ more than once; materialize it first if it is costly. Keys must tell all rows of
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -43,12 +44,14 @@ class _Slices:
 
     @staticmethod
     def _sample(keys: DataFrame) -> list[str]:
-        size = keys.count()
+        """The keys with the least hashes are a fair sample, and how far their hashes reach tells the table's size."""
+        wanted = min(SLICES_PER_TASK * parallelism(keys.sparkSession), MOST_SLICES)
+        drawn = keys.withColumn("lot", F.xxhash64(_KEY)).orderBy("lot").limit(wanted)
+        sample = drawn.orderBy(_KEY).select(F.to_json(_KEY).alias("cut"), "lot").collect()
+        size = len(sample) if len(sample) < wanted else wanted * 2**64 / (max(row.lot for row in sample) + 2**63)
         if size <= ONE_SLICE_ROWS:
             return []
-        wanted = min(SLICES_PER_TASK * parallelism(keys.sparkSession), size // LEAST_SLICE_ROWS, MOST_SLICES)
-        sample = keys.sample(wanted / size, seed=0).orderBy(_KEY).limit(2 * wanted)
-        return [cut for (cut,) in sample.select(F.to_json(_KEY)).collect()]
+        return [row.cut for row in sample[:: math.ceil(len(sample) * LEAST_SLICE_ROWS / size)]]
 
     def _search(self, rows: DataFrame) -> DataFrame:
         """Count the cuts below each key by binary search. One projection per step keeps it in generated code."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from catchwork.functions.names import capped_username_choices, username_choices
 from catchwork.functions.text import is_blank, words
+from catchwork.operators.columns import computed_once
 from catchwork.operators.keyed import keep_first, lookup
 from catchwork.operators.ordering import number_rows, running_totals
 from catchwork.storage import materialize
@@ -19,7 +20,7 @@ _MOST_DIGITS = 18
 
 def with_choices(roster: DataFrame) -> DataFrame:
     """`row_order` and the natural username `choices` of every row that has a name."""
-    named = roster.where(~is_blank("full_name")).withColumn("words", words(F.lower("full_name")))
+    named = computed_once(roster.where(~is_blank("full_name")), words=words(F.lower("full_name")))
     return named.select("row_order", username_choices(F.col("words")).alias("choices"))
 
 
@@ -51,7 +52,7 @@ def unique_usernames(roster: DataFrame, existing_users: DataFrame) -> DataFrame:
     All rows ask for their first choice at once, the losers for their second, and so on; a contested
     name goes to the earliest row. Whoever is left gets the last choice with the least free number.
     """
-    wishes = materialize(with_choices(roster))
+    wishes = with_choices(roster)
     held = existing_users.select("username", F.lit(None).cast("bigint").alias("row_order"), F.lit(-1).alias("place"))
 
     def still_waiting() -> DataFrame:
@@ -62,13 +63,26 @@ def unique_usernames(roster: DataFrame, existing_users: DataFrame) -> DataFrame:
         bids = asking.select(F.get("choices", place), "row_order", F.lit(place))
         held = materialize(keep_first(held.union(bids), ["username"], ["place", "row_order"]))
 
-    # Stems can reach one name, as 'ab1' + '1' and 'ab' + '11' do, but not if they end in equally many digits.
-    stem = F.element_at("choices", -1)
-    waiting = materialize(still_waiting().select("row_order", stem.alias("stem"), _final_digits(stem).alias("digits")))
-    held = held.drop("place")
-    for (digits,) in sorted(waiting.select("digits").distinct().collect()):
-        held = held.unionByName(materialize(_least_free_numbers(waiting.where(F.col("digits") == digits), held)))
-    return wishes.select("row_order", F.get("choices", 0).alias("first_choice")).join(held, "row_order")
+    waiting = still_waiting().select("row_order", F.element_at("choices", -1).alias("stem"))
+    served = _with_numbered(held.drop("place"), waiting)
+    return wishes.select("row_order", F.get("choices", 0).alias("first_choice")).join(served, "row_order")
+
+
+def _with_numbered(held: DataFrame, waiting: DataFrame) -> DataFrame:
+    """The `held` usernames together with a numbered one for each waiting row.
+
+    Two stems can reach one name, as 'ab' + '11' and 'ab1' + '1' do. Then the stems that end in fewer
+    digits keep their numbers, and the others draw again.
+    """
+    digits = _final_digits("stem")
+    while True:
+        drawn = materialize(_least_free_numbers(waiting, held))
+        claims = drawn.groupBy("username").agg(F.count("*").alias("claims"), F.min(digits).alias("digits"))
+        (safe_digits,) = claims.where(F.col("claims") > 1).agg(F.min("digits")).first()
+        if safe_digits is None:
+            return held.unionByName(drawn.drop("stem"))
+        held = held.unionByName(drawn.where(digits <= safe_digits).drop("stem"))
+        waiting = drawn.where(digits > safe_digits)
 
 
 def _final_digits(text: Column | str) -> Column:
@@ -98,7 +112,7 @@ def _least_free_numbers(waiting: DataFrame, taken: DataFrame) -> DataFrame:
     turns = materialize(ranked.withColumn("turn", turn))
     merged = running_totals(turns, {"skipped": is_used}, ["turn", "waits", "rank"], ["stem"])
     username = F.concat("stem", F.col("turn") + F.col("skipped"))
-    return merged.where("waits").select(username.alias("username"), "row_order")
+    return merged.where("waits").select(username.alias("username"), "row_order", "stem")
 
 
 def capped_usernames(roster: DataFrame, existing_users: DataFrame) -> DataFrame:

@@ -82,9 +82,13 @@ def plan_facilities(registrations: DataFrame) -> DataFrame:
     return facility_summary(materialize(facility_totals(facility_rows(registrations))))
 
 
-def facility_index(totals: DataFrame) -> DataFrame:
+def labelled_facilities(totals: DataFrame) -> DataFrame:
+    """Each facility with its label in the report."""
+    return with_labels(totals.select("facility", "detail_rows"), "facility", facility_label("facility"))
+
+
+def facility_index(labelled: DataFrame) -> DataFrame:
     """Each facility's label, its position by label and the length of its household list."""
-    labelled = with_labels(totals.select("facility", "detail_rows"), "facility", facility_label("facility"))
     return number_rows(labelled, ["label", "facility"]).select("facility", "label", "position", "detail_rows")
 
 
@@ -114,6 +118,6 @@ def run_facility_plan(spark: SparkSession, registrations: Source, output: str, r
     plan, _ = together(
         spark,
         lambda: write_summary(report, facility_summary(totals), HEADERS),
-        lambda: write_lists(report, facility_index(totals), lists, "facility"),
+        lambda: write_lists(report, lists, "facility", labelled_facilities(totals), facility_index),
     )
     return plan

@@ -41,13 +41,13 @@ def worker_report_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 def facility_report_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """A short, safe label and a place for each facility's part of the report."""
     totals = facility.facility_totals(facility.facility_rows(read_table(spark, data_dir, "registrations")))
-    return facility.facility_index(materialize(totals.select("facility", "detail_rows")))
+    return facility.facility_index(facility.labelled_facilities(materialize(totals.select("facility", "detail_rows"))))
 
 
 def worker_report_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """A short, safe label and a place for each worker's part of the report."""
     rows = worker.worker_rows(read_table(spark, data_dir, "registrations"))
-    return worker.worker_index(materialize(worker.worker_totals(rows)))
+    return worker.worker_index(worker.labelled_workers(materialize(worker.worker_totals(rows))))
 
 
 def village_plan(spark: SparkSession, data_dir: str) -> DataFrame:

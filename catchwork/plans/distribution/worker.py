@@ -95,9 +95,13 @@ def plan_workers(registrations: DataFrame) -> DataFrame:
     return worker_summary(materialize(worker_totals(worker_rows(registrations))))
 
 
-def worker_index(totals: DataFrame) -> DataFrame:
+def labelled_workers(totals: DataFrame) -> DataFrame:
+    """Each worker with their label in the report."""
+    return with_labels(totals, "created_by", worker_label("worker", "catchments"))
+
+
+def worker_index(labelled: DataFrame) -> DataFrame:
     """Each worker's label, position and the length of their household list."""
-    labelled = with_labels(totals, "created_by", worker_label("worker", "catchments"))
     numbered = number_rows(labelled, ["created_by"])
     return numbered.select("created_by", "label", "position", F.col("households").alias("detail_rows"))
 
@@ -132,6 +136,6 @@ def run_worker_plan(spark: SparkSession, registrations: Source, output: str, run
     plan, _ = together(
         spark,
         lambda: write_summary(report, worker_summary(totals), HEADERS),
-        lambda: write_lists(report, worker_index(totals), lists, "created_by"),
+        lambda: write_lists(report, lists, "created_by", labelled_workers(totals), worker_index),
     )
     return plan

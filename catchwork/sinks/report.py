@@ -13,12 +13,13 @@ The lists share one table because a national campaign has too many groups for a
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catchwork.operators.ordering import number_rows
+from catchwork.session import together
 from catchwork.sinks.tables import OutputFolder
 from catchwork.storage import materialize
 
@@ -52,10 +53,15 @@ def write_detail(report: OutputFolder, detail: DataFrame, key: str) -> DataFrame
     return report.write("detail", detail.sortWithinPartitions(key, "position"))
 
 
-def write_lists(report: OutputFolder, index: DataFrame, detail: DataFrame, key: str) -> None:
-    """Write the `index` part and the `detail` part with the index's labels."""
-    labels = report.write("index", index).select(key, "label")
-    write_detail(report, detail.join(labels, key, "left"), key)
+def write_lists(
+    report: OutputFolder, detail: DataFrame, key: str, labels: DataFrame, index_of: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Write the `detail` part with each group's label, and the `index` part made from the labels."""
+    together(
+        report.spark,
+        lambda: write_detail(report, detail.join(labels.select(key, "label"), key, "left"), key),
+        lambda: report.write("index", index_of(labels)),
+    )
 
 
 def is_complete(report: OutputFolder) -> bool:

@@ -13,7 +13,7 @@ from catchwork.sinks.outbox import USER_FUZZY
 from catchwork.sinks.tables import OutputFolder
 from catchwork.sinks.upserts import UpsertTable
 from catchwork.storage import materialize
-from catchwork.streaming.job import StreamJob, in_batches, upserting
+from catchwork.streaming.job import StreamJob, in_batches, upserting, without_copies
 
 
 class DeliveryRates(StreamJob):
@@ -31,8 +31,7 @@ class DeliveryRates(StreamJob):
     def writers(self, responses: DataFrame) -> dict[str, DataStreamWriter]:
         answered_ok = F.col("http_status").isin(OK, CREATED)
         windows = (
-            responses.select("response_id", "job", "sent_at", "http_status")
-            .dropDuplicates(["response_id"])
+            without_copies(responses.select("response_id", "job", "sent_at", "http_status"))
             .groupBy("job", F.window("sent_at", "1 hour", "15 minutes"))
             .agg(
                 F.count("*").alias("attempts"),

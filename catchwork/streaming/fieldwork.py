@@ -16,7 +16,7 @@ from catchwork.sinks.upserts import UpsertTable
 from catchwork.sources.exports import EXPORT_HEADERS
 from catchwork.sources.tables import SCHEMAS
 from catchwork.storage import materialize, read_parquet
-from catchwork.streaming.job import StreamJob, appending, in_batches
+from catchwork.streaming.job import StreamJob, appending, in_batches, without_copies
 
 FORM_COLUMNS = [*EXPORT_HEADERS, "registered_at"]
 ON_TIME_HOURS = 72
@@ -29,7 +29,7 @@ class DistinctForms(StreamJob):
     feeds = ("registrations",)
 
     def writers(self, registrations: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"forms": appending(registrations.select(FORM_COLUMNS).dropDuplicates(), self.output.path("forms"))}
+        return {"forms": appending(without_copies(registrations.select(FORM_COLUMNS)), self.output.path("forms"))}
 
     def result(self) -> DataFrame:
         forms = read_parquet(self.output.spark, [self.output.path("forms")], SCHEMAS["registrations"])

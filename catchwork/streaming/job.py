@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import zip_longest
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -20,6 +21,19 @@ def read_feed(spark: SparkSession, inbox: str, table: str, **options: str | int)
     return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(literal(inbox))
 
 
+def without_copies(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, however late its copies come.
+
+    Spark sends all copies of a row to one task, so those that lie close together are dropped before the shuffle.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(thin_out, stream.schema.toNullable()).dropDuplicates()
+
+
 def in_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """Hand each batch of a stream without state to `handle`, which must be safe to repeat."""
     return stream.writeStream.foreachBatch(handle)

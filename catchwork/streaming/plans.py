@@ -27,7 +27,7 @@ from catchwork.sources.exports import (
     parse_exports,
 )
 from catchwork.storage import materialize
-from catchwork.streaming.job import StreamJob, in_batches, upserting
+from catchwork.streaming.job import StreamJob, in_batches, upserting, without_copies
 
 _MEASURE_COLUMNS = ", ".join(f"{measure} bigint" for measure in MEASURES)
 
@@ -45,7 +45,7 @@ class LiveFacilityPlan(StreamJob):
     def writers(self, registrations: DataFrame) -> dict[str, DataStreamWriter]:
         rows = facility_rows(registrations)
         # A stream cannot count distinct values, but it can count each one's first appearance.
-        first_seen = rows.select("facility", "household_id").dropDuplicates()
+        first_seen = without_copies(rows.select("facility", "household_id"))
         totals = (
             rows.select("facility", "members", "nets", "synced_at")
             .unionByName(first_seen, allowMissingColumns=True)
