@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from catchwork.functions.names import facility_of
 from catchwork.functions.similarity import grams
-from catchwork.functions.text import match_text, words
+from catchwork.functions.text import match_text, or_empty, words
 from catchwork.models.training import DECIMALS, in_fixed_order, in_split, split_of
 from catchwork.operators.keyed import lookup, spread
 from catchwork.operators.name_matching import NAME_KEY, leading_pairs
@@ -27,13 +27,15 @@ from catchwork.storage import materialize
 REGULARISATION = 1e-3
 MOST_ITERATIONS = 30
 RUNNERS_UP = 2
+# What people put between an area and its facility, in either order.
+PART_SEPARATOR = r"[/,;]| - "
 
 
-def propose_pairs(names: DataFrame, choices: DataFrame) -> DataFrame:
-    """The leading choices of each name, read as typed and with its first word last, with their better edit `score`."""
-    turned = F.regexp_replace("name", r"\A(\S++) ++(.*+)", "$2 $1")
-    readings = names.withColumnRenamed("name", "typed").withColumn("name", F.col("typed"))
-    readings = materialize(readings.withColumn("name", F.explode(F.array_distinct(F.array("name", turned)))))
+def propose_pairs(typed: DataFrame, choices: DataFrame) -> DataFrame:
+    """The leading choices of each typed name, read whole and part by part, with their best edit `score`."""
+    parts = F.array_remove(F.transform(F.split(or_empty("org_unit_name"), PART_SEPARATOR), match_text), "")
+    reading = F.explode(F.array_prepend(parts, F.col("name")))
+    readings = materialize(typed.select("scope", F.col("name").alias("typed"), reading.alias("name")).distinct())
     leaders = leading_pairs(readings.select(NAME_KEY).distinct(), choices, places=1 + RUNNERS_UP)
     pair = ["scope", "typed", "choice"]
     per_pair = spread(leaders.join(readings, NAME_KEY), *pair).groupBy(pair)
@@ -106,10 +108,11 @@ def run_unit_matcher(spark: SparkSession, roster: Source, org_units: Source, out
     rows = materialize(
         typed_names(load_table(spark, roster, "roster_fuzzy"), F.col("district"))
         .join(labels, ["scope", "confirmed_unit_id"], "left")
-        .select("row_order", split_of(F.isnotnull("choice")).alias("split"), *NAME_KEY, "choice", "confirmed_unit_id")
+        .withColumn("split", split_of(F.isnotnull("choice")))
+        .select("row_order", "split", "org_unit_name", *NAME_KEY, "choice", "confirmed_unit_id")
     )
 
-    proposed = propose_pairs(rows.select(NAME_KEY).distinct(), choices).join(choices, CHOICE_KEY)
+    proposed = propose_pairs(rows, choices).join(choices, CHOICE_KEY)
     pairs = materialize(pair_features(proposed).select(*NAME_KEY, "choice", "rank", "unit_id", "likeness"))
     confirmed = rows.where(in_split("train")).select(*NAME_KEY, "choice").distinct()
 

@@ -1,4 +1,7 @@
-"""Exact similarity self-joins that meet on signatures instead of comparing everything with everything."""
+"""Exact similarity self-joins that meet on signatures instead of comparing everything with everything.
+
+Spark sizes an exploded table like its input, so the joins on signatures are told to merge instead of broadcast.
+"""
 
 from __future__ import annotations
 
@@ -55,7 +58,7 @@ def _close_in_bucket(shorter: DataFrame, longer: DataFrame, max_edits: int) -> D
     similar_letters = F.bit_count(F.col("letters_a").bitwiseXOR(F.col("letters_b"))) <= 2 * max_edits
     return (
         longer.drop("rest")
-        .join(shorter.drop("rest").hint("shuffle_hash"), ["bucket", "block"])
+        .join(shorter.drop("rest").hint("merge"), ["bucket", "block"])
         .where(similar_letters & ((size_a < size_b) | ((size_a == size_b) & (F.col("text_a") < F.col("text_b")))))
         .select("block", "text_a", "text_b", F.levenshtein("text_a", "text_b", max_edits).alias("distance"))
         .where(F.col("distance") >= 0)
@@ -134,7 +137,7 @@ def similar_by_trigrams(texts: DataFrame, threshold: Fraction) -> DataFrame:
     smaller = sets.select(F.explode(as_smaller), size, "text").toDF("signature", "small_size", "small")
     larger = sets.select(F.explode(as_larger), size, least_partner, "text").toDF("signature", "size", "least", "large")
     candidates = (
-        larger.join(smaller.hint("shuffle_hash"), "signature")
+        larger.join(smaller.hint("merge"), "signature")
         .where(F.col("small_size").between(F.col("least"), F.col("size")) & (F.col("small") != F.col("large")))
         .select(F.least("small", "large").alias("text_a"), F.greatest("small", "large").alias("text_b"))
         .distinct()

@@ -13,7 +13,7 @@ from catchwork.operators.keyed import spread
 from catchwork.sinks.groups import group_folder_name
 from catchwork.sinks.report import CSV_OPTIONS, is_complete
 from catchwork.sinks.tables import OutputFolder
-from catchwork.sources.exports import EXPORT_HEADERS
+from catchwork.sources.exports import EXPORT_HEADERS, OTHER_COLUMN
 
 # What each kind of list prints over its columns. A worker's list shows the nets due in place of the reported ones.
 FACILITY_LIST_HEADERS = {**EXPORT_HEADERS, "nets": "Calculated ITNs"}
@@ -41,6 +41,7 @@ def run_list_export(spark: SparkSession, report: str, output: str, labels: Seque
 
     sheet = {"list": group_folder_name("label"), "page": units_needed(F.col("position"), ROWS_PER_PAGE)}
     in_order = spread(rows.withColumns(sheet), *sheet).sortWithinPartitions(*sheet, "position")
-    printed = select_available(in_order, [*sheet, *headers]).withColumnsRenamed(headers)
+    others = [column for column in rows.columns if column.startswith(OTHER_COLUMN)]
+    printed = select_available(in_order, [*sheet, *headers, *others]).withColumnsRenamed(headers)
     OutputFolder(spark, output).publish("lists", printed.write.options(**CSV_OPTIONS).partitionBy(*sheet).csv)
     return stored.read("index").where(wanted).withColumn("list", sheet["list"])

@@ -99,7 +99,8 @@ def plan_families(registrations: DataFrame) -> DataFrame:
     """
     rows = with_need(registrations).select("row_order", "household_id", "facility", "members", "nets")
     unidentified = is_blank("household_id")
-    clustered = lookup(rows.where(~unidentified), identity_clusters(registrations), "household_id")
+    households = keep_last(rows.where(~unidentified), ["household_id"])
+    clustered = households.join(identity_clusters(registrations), "household_id")
     supplied = keep_last(clustered, ["cluster_id"]).select(rows.columns).unionByName(rows.where(unidentified))
 
     is_supplied = F.col("supplied")

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from catchwork.functions.csv_cells import header_names
 from catchwork.operators.columns import require_columns
 from catchwork.operators.keyed import top_per_group
 from catchwork.sources.csv_files import (
@@ -39,6 +41,8 @@ EXPORT_HEADERS = {
 FACILITY_PLAN_NEEDS = ("org_unit_name", "household_id", "members")
 WORKER_PLAN_NEEDS = ("org_unit_name", "created_by", "household_id", "members")
 COUNT_COLUMNS = ("members", "nets_reported")
+# How the name of any further column of an export begins.
+OTHER_COLUMN = "other"
 
 # What spreadsheets and scripts write into a cell that has no value.
 MISSING_VALUES = ("", "NA", "N/A", "n/a", "#N/A", "NULL", "null", "NaN", "nan", "None")
@@ -88,10 +92,10 @@ def _whole_number(text: str) -> Column:
     return F.regexp_extract(text, WHOLE_NUMBER, 1).try_cast("bigint")
 
 
-def parse_exports(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+def parse_exports(lines: DataFrame, layouts: DataFrame, other_columns: Sequence[str] = ()) -> DataFrame:
     """The records of the files in `layouts`, each with an `outcome` and, if that is 'ok', its typed columns."""
     records = lines.where(is_record()).drop("modified_at").join(layouts.hint("rebalance"), FILE_KEY)
-    cells = split_records(records, list(EXPORT_HEADERS)).withColumns(
+    cells = split_records(records, [*EXPORT_HEADERS, *other_columns]).withColumns(
         {name: F.when(~F.col(name).isin(*MISSING_VALUES), F.col(name)) for name in EXPORT_HEADERS}
     )
     outcome = (
@@ -119,13 +123,27 @@ def quarantined(parsed: DataFrame) -> DataFrame:
     return parsed.where(~is_ok()).select("line_id", *FILE_KEY, "line_no", "line_text", F.col("outcome").alias("reason"))
 
 
+def _other_headers(lines: DataFrame) -> dict[str, str]:
+    """Column names for the headers of an export that are none of the known ones, such as `other_event_date`."""
+    header = lines.where(F.col("line_no") == 0).agg(F.min_by("line_text", "line_id").alias("text"))
+    (names,) = header.select(header_names("text")).first()
+    others = {}
+    for name in dict.fromkeys(name for name in names if name not in EXPORT_HEADERS.values()):
+        column = "_".join([OTHER_COLUMN, *re.findall("[a-z0-9]+", name.lower())])
+        while column in others:
+            column += "_"
+        others[column] = name
+    return others
+
+
 def read_export(spark: SparkSession, path: str, required: Sequence[str] = FACILITY_PLAN_NEEDS) -> Export:
-    """Read one CSV export, or all the parts of one in a folder, keeping whichever known columns it has."""
+    """Read one CSV export, or all the parts of one in a folder: the known columns it has, then its others as text."""
     lines = materialize(read_csv_lines(spark, path))
-    layouts = export_layouts(lines)
+    others = _other_headers(lines)
+    layouts = header_layouts(lines, FILE_KEY, EXPORT_HEADERS | others)
     present = shared_columns(layouts, EXPORT_HEADERS, required)
-    parsed = materialize(parse_exports(lines, layouts))
-    registrations = parsed.where(is_ok()).select(F.col("line_id").alias("row_order"), *present)
+    parsed = materialize(parse_exports(lines, layouts, list(others)))
+    registrations = parsed.where(is_ok()).select(F.col("line_id").alias("row_order"), *present, *others)
     return Export(base_name(path).removesuffix(CSV_SUFFIX), registrations, quarantined(parsed))
 
 

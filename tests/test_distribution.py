@@ -83,6 +83,13 @@ def test_worker_report_from_an_export_with_only_the_required_columns(spark, inbo
     assert rows_of(report.read("rejects"), "reason") == [("bad_members",), ("no_creator",)]
 
 
+def test_facility_lists_keep_the_further_columns_of_an_export(spark, tmp_path, output):
+    drop(tmp_path / "a.csv", f"Event date,{HEADER},event.date\n2025-03-01,Hill (Zeta),w,H1,3,N/A\n", hour=1)
+    facility.run_facility_plan(spark, str(tmp_path / "a.csv"), output.root, NOON)
+    listed = read_list(output.folder(facility.report_name(NOON)), "Zeta")
+    assert rows_of(listed, "other_event_date other_event_date_ nets") == [("2025-03-01", "N/A", 2)]
+
+
 def test_lists_are_exported_in_pages_under_the_source_headers(spark, inbox, output, monkeypatch):
     monkeypatch.setattr(handouts, "ROWS_PER_PAGE", 2)
     report = output.path(facility.report_name(NOON))
