@@ -1,30 +1,26 @@
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ProcessPoolExecutor
 from functools import cache
+from multiprocessing import get_context
 
 import pytest
 
-from catchwork import catalog
-from catchwork.session import build_session
 from catchwork.sinks.tables import OutputFolder
 from tests.awkward import awkward_tables
-from tests.support import data_dir, write_tables
+from tests.support import data_dir, local_session, run_query, write_tables
+
+QUERY_PROCESSES = 3
+
+
+def pytest_collection_modifyitems(items):
+    """Tests that wait for ready-made queries go last, so that those run while the other tests do."""
+    items.sort(key=lambda item: "start_query" in item.fixturenames)
 
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {
-        "spark.driver.memory": "6g",
-        # Tasks on small tables are over before the optimising compiler could help them.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.shuffle.partitions": "8",
-        # A zone with an odd offset shows up any date or hour that is not taken in UTC.
-        "spark.sql.session.timeZone": "Asia/Kathmandu",
-    }
-    session = build_session("local[*]", settings)
-    session.sparkContext.setLogLevel("ERROR")
-    return session
+    return local_session(cores=8)
 
 
 @pytest.fixture(scope="session")
@@ -38,19 +34,25 @@ def datasets(spark, tmp_path_factory) -> dict[str, str]:
 
 
 @pytest.fixture(scope="session")
-def start_query(spark, datasets):
-    """Start a ready-made query on a dataset, once per session, and get a future of its rows."""
-    queries = catalog.queries()
-    pool = ThreadPoolExecutor(4)
+def start_query(datasets):
+    """Start a ready-made query on a dataset, once per session, and get a future of its rows.
 
-    @cache
-    def start(name: str, dataset: str):
-        return pool.submit(lambda: queries[name](spark, datasets[dataset]).toArrow())
-
-    yield start
+    Queries run in processes of their own, where the stops and limits that other tests patch in cannot reach them.
+    """
+    pool = ProcessPoolExecutor(QUERY_PROCESSES, get_context("spawn"))
+    yield cache(lambda name, dataset: pool.submit(run_query, name, datasets[dataset]))
     pool.shutdown(cancel_futures=True)
 
 
+@pytest.fixture(scope="session", autouse=True)
+def head_start(request):
+    """Start the queries that the selected tests name as parameters."""
+    for item in request.session.items:
+        given = item.callspec.params if hasattr(item, "callspec") else {}
+        if "start_query" in item.fixturenames and {"name", "dataset"} <= given.keys():
+            request.getfixturevalue("start_query")(given["name"], given["dataset"])
+
+
 @pytest.fixture(scope="session")
 def query_rows(start_query):
     return lambda name, dataset: start_query(name, dataset).result().to_pylist()

@@ -6,6 +6,7 @@ import json
 import os
 from collections import Counter
 from datetime import datetime, timezone
+from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -15,11 +16,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from catchwork import catalog
+from catchwork.session import build_session
 from catchwork.sources.tables import SCHEMAS
 
 NOON = datetime(2025, 3, 10, 12, tzinfo=timezone.utc)
 
 
+@cache
+def local_session(cores: int) -> SparkSession:
+    settings = {
+        "spark.driver.memory": "3g",
+        # Tasks on small tables are over before the optimising compiler could help them.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.shuffle.partitions": str(cores),
+        # A zone with an odd offset shows up any date or hour that is not taken in UTC.
+        "spark.sql.session.timeZone": "Asia/Kathmandu",
+    }
+    session = build_session(f"local[{cores}]", settings)
+    session.sparkContext.setLogLevel("ERROR")
+    return session
+
+
+def run_query(name: str, folder: str) -> pa.Table:
+    return catalog.queries()[name](local_session(cores=3), folder).toArrow()
+
+
 def data_dir(size: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / size)
 

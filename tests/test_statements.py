@@ -11,12 +11,10 @@ from tests.support import connect, contents
 STATED = sorted(filter(has_statement, catalog.queries()))
 
 
-@pytest.fixture(scope="module", autouse=True)
-def head_start(request, start_query):
-    """Small queries leave most cores idle, so those of all selected tests are started at once."""
-    for item in request.session.items:
-        if item.module is request.module:
-            start_query(item.callspec.params["name"], item.callspec.params["dataset"])
+@pytest.mark.parametrize("name", sorted(catalog.queries().keys() - STATED))
+def test_query_without_a_statement_has_the_same_columns_for_any_input(start_query, dataset, name):
+    columns, _ = contents(start_query(name, dataset).result())
+    assert columns == contents(start_query(name, "empty").result())[0]
 
 
 @pytest.mark.parametrize("name", STATED)
