@@ -21,7 +21,8 @@ from pyspark.sql.types import ArrayType
 from catchwork.functions.numbers import total
 from catchwork.session import parallelism
 
-ONE_SLICE_ROWS = 20_000
+# In a table of up to this many rows no group is large enough to need cutting.
+UNCUT_ROWS = 20_000
 LEAST_SLICE_ROWS = 200
 SLICES_PER_TASK = 24
 MOST_SLICES = 20_000
@@ -42,14 +43,13 @@ class _Slices:
         self._cut_array = F.from_json(F.lit(f"[{','.join(self.cuts)}]"), ArrayType(keyed.schema[_KEY].dataType))
         self.rows = self._search(keyed)
 
-    @staticmethod
-    def _sample(keys: DataFrame) -> list[str]:
+    def _sample(self, keys: DataFrame) -> list[str]:
         """The keys with the least hashes are a fair sample, and how far their hashes reach tells the table's size."""
         wanted = min(SLICES_PER_TASK * parallelism(keys.sparkSession), MOST_SLICES)
         drawn = keys.withColumn("lot", F.xxhash64(_KEY)).orderBy("lot").limit(wanted)
         sample = drawn.orderBy(_KEY).select(F.to_json(_KEY).alias("cut"), "lot").collect()
         size = len(sample) if len(sample) < wanted else wanted * 2**64 / (max(row.lot for row in sample) + 2**63)
-        if size <= ONE_SLICE_ROWS:
+        if size <= (UNCUT_ROWS if self._group else 0):
             return []
         return [row.cut for row in sample[:: math.ceil(len(sample) * LEAST_SLICE_ROWS / size)]]
 
@@ -73,6 +73,10 @@ class _Slices:
             splits &= F.equal_null(cut[name], name)
         return splits
 
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Bring each slice together, with all its groups in one sorted run."""
+        return rows.drop(_KEY).repartition(_SLICE) if self.cuts else rows.drop(_KEY)
+
     def window(self) -> WindowSpec:
         """The part of the row's group that lies in its slice, in order."""
         return Window.partitionBy(_SLICE, *self._group).orderBy(*self._order)
@@ -111,7 +115,7 @@ def running_totals(
     totals = {
         name: F.sum(value).over(so_far) + before for name, value, before in zip(amounts, values, slices.carried(values))
     }
-    return slices.rows.drop(_KEY).repartition(_SLICE).withColumns(totals).drop(_SLICE)
+    return slices.gather(slices.rows).withColumns(totals).drop(_SLICE)
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], group: Sequence[str] = (), name: str = "position") -> DataFrame:
@@ -133,11 +137,9 @@ def with_previous(
     home = F.col(_HOME_SLICE)
     # The row at a cut is lent to the next slice, whose first row has to see it.
     visits = F.when(slices.cut(home) == F.col(_KEY), F.array(home, home + 1)).otherwise(F.array(home))
+    visiting = slices.rows.withColumnRenamed(_SLICE, _HOME_SLICE).withColumn(_SLICE, F.explode(visits))
     return (
-        slices.rows.withColumnRenamed(_SLICE, _HOME_SLICE)
-        .withColumn(_SLICE, F.explode(visits))
-        .drop(_KEY)
-        .repartition(_SLICE)
+        slices.gather(visiting)
         .withColumns({name: F.lag(value).over(slices.window()) for name, value in values.items()})
         .where(F.col(_SLICE) == home)
         .drop(_SLICE, _HOME_SLICE)

@@ -36,11 +36,16 @@ def concept_requests(plan: DataFrame) -> DataFrame:
 def run_concept_import(
     spark: SparkSession, concept_files: Source, output: str, responses: Source | None = None
 ) -> DataFrame:
-    """Queue a request for each concept that `responses` does not report as created; return every record's outcome."""
-    plan = plan_concepts(load_concept_lines(spark, concept_files))
+    """Queue a request for each concept that `responses` does not report as created; return every record's outcome.
+
+    The output folder stands for one set of files: responses name lines by number, which other files would shift.
+    """
+    lines = load_concept_lines(spark, concept_files)
+    folder = OutputFolder(spark, output)
+    folder.claim(lines)
+    plan = plan_concepts(lines)
     records = materialize(with_delivery(plan, load_table(spark, responses, "responses"), CONCEPT, "line_id"))
     accepted = F.isnull("reason")
-    folder = OutputFolder(spark, output)
     together(
         spark,
         lambda: folder.write("rejects", records.where(~accepted).select(_REJECT_COLUMNS)),

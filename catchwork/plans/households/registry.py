@@ -38,7 +38,8 @@ class HouseholdRegistry:
         if batch > 0:
             # A batch that stopped half-way has logged uploads that the households do not reflect.
             counted = self._output.read_batches("counted").where(F.col("batch") < batch)
-            uploads = materialize(uploads.join(counted.select("row_order"), "row_order", "anti"))
+            replayed = materialize(uploads.select("row_order").join(counted, "row_order", "semi"))
+            uploads = uploads.join(replayed, "row_order", "anti")
             if uploads.isEmpty():
                 return
         identified, rejects = split_null_keys(uploads, "household_id", "no_household_id")

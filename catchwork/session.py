@@ -26,17 +26,24 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Leave `master` out under spark-submit."""
+    """Start or reuse a session. Leave `master` out under spark-submit.
+
+    Unless told otherwise, a local session shuffles into one partition per core.
+    """
     builder = SparkSession.builder.appName("catchwork").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if spark.sparkContext.master.startswith("local") and spark.conf.get(_PARTITIONS_SETTING, None) is None:
+        spark.conf.set(_PARTITIONS_SETTING, spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def parallelism(spark: SparkSession) -> int:
     """How many tasks to give a stage that must not be coalesced by the size of its input."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get(_PARTITIONS_SETTING)))
 
 
 def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -12,13 +12,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catchwork.functions.csv_cells import CELL, QUOTED_TEXT, covers, header_names, raw_cells, unquote, without_line_end
-from catchwork.functions.numbers import whole_times
+from catchwork.functions.numbers import units_needed
 from catchwork.operators.columns import MissingColumns, computed_once
-from catchwork.operators.keyed import lookup
-from catchwork.operators.ordering import running_totals
+from catchwork.operators.ordering import number_rows, running_totals
+from catchwork.sources.text_files import numbered_lines
 from catchwork.storage import child, literal, materialize, modified_times
 
 CSV_SUFFIX = ".csv"
+# Quotes that lie more lines apart than this are two stray ones, and the lines between are records of their own.
+MOST_LINE_BREAKS = 100_000
 
 _ENDS_IN_OPEN_CELL = rf'\A(?:{CELL},)*+"{QUOTED_TEXT}\z'
 # Allowing stray quotes after a line break would let the start of a record pass for the rest of one.
@@ -53,59 +55,48 @@ def read_csv_lines(spark: SparkSession, *paths: str) -> DataFrame:
     line, and is the same whenever the same files are read.
     """
     reader = spark.read.options(pathGlobFilter=f"*{CSV_SUFFIX}", recursiveFileLookup=True)
-    text = reader.text([literal(path) for path in paths], lineSep="\n")
-    physical = materialize(
-        text.select(
-            F.col("value").alias("line_text"),
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_modification_time").alias("modified_at"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("in_split"),
-        )
-    )
-    line = F.col("line_text")
-    starts_afresh = ~line.rlike(_KEEPS_CELL_OPEN) & ~line.rlike(_CLOSES_OPEN_CELL)
-    counts = {"line_id": F.lit(1), "stretch": starts_afresh}
-    lines = materialize(running_totals(physical, counts, ["path", "split", "in_split"]).drop("split", "in_split"))
-
-    first_lines = lines.groupBy("path").agg(F.min("line_id").alias("first_line"))
-    return lookup(_join_broken_records(lines), first_lines, "path").select(
-        "line_id",
-        *_file_columns("path"),
-        "modified_at",
-        (F.col("line_id") - F.col("first_line")).alias("line_no"),
-        without_line_end("line_text").alias("line_text"),
+    lines = numbered_lines(reader.text([literal(path) for path in paths], lineSep="\n"))
+    return _join_broken_records(lines).select(
+        "line_id", *_file_columns("path"), "modified_at", "line_no", without_line_end("line_text").alias("line_text")
     )
 
 
-def _join_broken_records(lines: DataFrame) -> DataFrame:
-    """Rejoin the lines of records whose quoted cells hold line breaks.
+def _opens_cell() -> Column:
+    return F.col("line_text").rlike(_ENDS_IN_OPEN_CELL) & ~F.col("line_text").rlike(_KEEPS_CELL_OPEN)
+
+
+def _record_spans(lines: DataFrame) -> DataFrame:
+    """The `first` and the `last` line ID of each record whose quoted cells hold line breaks.
 
     A `stretch` begins at each line that cannot be the inside of a quoted cell. Within it, the lines
     that open or close a cell take turns. A cell that is never closed is a cut line: it stays alone,
     to be rejected later, and does not swallow the lines after it.
     """
-    line = F.col("line_text")
-    opens = line.rlike(_ENDS_IN_OPEN_CELL) & ~line.rlike(_KEEPS_CELL_OPEN)
-    columns = ["path", "modified_at", "line_id", "line_text"]
-    if lines.where(opens).isEmpty():
-        return lines.select(columns)
-
-    record = ["path", "stretch", "pair"]
-    turns = (opens | line.rlike(_CLOSES_OPEN_CELL)).cast("int")
-    counted = running_totals(lines, {"turns": turns}, ["line_id"], ["path", "stretch"])
-    still_open = F.col("turns") % 2 == 1
-    pair = F.when(still_open | (turns == 1), whole_times(F.col("turns") - turns, 2))
-    marked = materialize(counted.withColumn("pair", pair))
-    closed = marked.where(F.isnotnull("pair") & ~still_open).select(record)
+    closes = F.col("line_text").rlike(_CLOSES_OPEN_CELL)
+    afresh = (F.col("line_no") == 0) | ~(closes | F.col("line_text").rlike(_KEEPS_CELL_OPEN))
+    marks = lines.select("line_id", afresh.alias("afresh"), _opens_cell().alias("opens"), closes.alias("closes"))
+    telling = materialize(marks).where("afresh OR opens OR closes")
+    stretches = running_totals(telling, {"stretch": F.col("afresh")}, ["line_id"])
+    return (
+        number_rows(materialize(stretches.where("opens OR closes")), ["line_id"], ["stretch"])
+        .groupBy("stretch", units_needed(F.col("position"), 2).alias("pair"))
+        .agg(F.min(F.when(F.col("opens"), F.col("line_id"))).alias("first"), F.max("line_id").alias("last"))
+        .where((F.col("last") - F.col("first")).between(1, MOST_LINE_BREAKS))
+    )
+
 
+def _join_broken_records(lines: DataFrame) -> DataFrame:
+    """Rejoin the lines of records that span several. Only those lines are regrouped."""
+    if lines.where(_opens_cell()).isEmpty():
+        return lines
+    pieces = materialize(_record_spans(lines).select("first", F.explode(F.sequence("first", "last")).alias("line_id")))
     in_order = F.array_sort(F.collect_list(F.struct("line_id", "line_text")))["line_text"]
     rejoined = (
-        marked.join(closed, record, "semi")
-        .groupBy(*record, "modified_at")
-        .agg(F.min("line_id").alias("line_id"), F.array_join(in_order, "\n").alias("line_text"))
+        lines.join(pieces, "line_id")
+        .groupBy("path", "modified_at", F.col("first").alias("line_id"))
+        .agg(F.min("line_no").alias("line_no"), F.array_join(in_order, "\n").alias("line_text"))
     )
-    return marked.join(closed, record, "anti").select(columns).unionByName(rejoined.select(columns))
+    return lines.join(pieces, "line_id", "anti").unionByName(rejoined)
 
 
 def is_record() -> Column:

@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catchwork.functions.json_fields import integer_at, parse_whole, text_at
+from catchwork.functions.text import is_blank
 from catchwork.operators.columns import require_columns
 from catchwork.operators.keyed import keep_last
 from catchwork.operators.ordering import number_rows
 from catchwork.sources.tables import Source, as_table
+from catchwork.sources.text_files import numbered_lines
 from catchwork.storage import literal, materialize
 
 # The key under which each system lists the entries of a collection.
@@ -38,24 +40,16 @@ def read_json_pages(spark: SparkSession, path: str, envelope: str) -> DataFrame:
     """The files at `path` as a table of pages: one per `.json` file, and one per entry of a `.jsonl` file."""
 
     def scan(suffix: str, whole: bool) -> DataFrame:
-        files = spark.read.text(literal(path), wholetext=whole, pathGlobFilter=f"*{suffix}", recursiveFileLookup=True)
-        return files.select(
-            "value",
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_modification_time").alias("fetched_at"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("in_split"),
-        )
-
-    entries = scan(".jsonl", whole=False).where(F.trim("value") != "")
-    wrapped = entries.withColumn("value", F.concat(F.lit(f'{{"{envelope}":['), "value", F.lit("]}")))
-    pages = materialize(scan(".json", whole=True).unionByName(wrapped))
-    return number_rows(pages, ["path", "split", "in_split"], name="page_id").select(
-        "page_id",
+        return spark.read.text(literal(path), wholetext=whole, pathGlobFilter=f"*{suffix}", recursiveFileLookup=True)
+
+    texts = numbered_lines(scan(".json", whole=True), scan(".jsonl", whole=False).where(~is_blank("value")))
+    wrapped = F.concat(F.lit(f'{{"{envelope}":['), "line_text", F.lit("]}"))
+    return texts.select(
+        F.col("line_id").alias("page_id"),
         F.lit(envelope).alias("envelope"),
-        "fetched_at",
+        F.col("modified_at").alias("fetched_at"),
         F.lit(200).alias("http_status"),
-        F.col("value").alias("body"),
+        F.when(F.col("path").endswith(".jsonl"), wrapped).otherwise(F.col("line_text")).alias("body"),
     )
 
 

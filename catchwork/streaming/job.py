@@ -15,10 +15,13 @@ from catchwork.sinks.upserts import UpsertTable
 from catchwork.sources.tables import SCHEMAS
 from catchwork.storage import child, literal, scratch_folder
 
+# Spark would skip a file that is dated a week before the newest one, as a late copy from a device can be.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
-def read_feed(spark: SparkSession, inbox: str, table: str, **options: str | int) -> DataFrame:
+
+def read_feed(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with the schema of an input table."""
-    return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(literal(inbox))
+    return spark.readStream.schema(SCHEMAS[table]).options(**ANY_FILE_AGE).parquet(literal(inbox))
 
 
 def without_copies(stream: DataFrame) -> DataFrame:
@@ -73,6 +76,10 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored result as of the last finished batch."""
 
+    def open_feeds(self, *inboxes: str) -> list[DataFrame]:
+        """One stream per feed, from the folders in which their files arrive."""
+        return [read_feed(self.output.spark, inbox, table) for inbox, table in zip(inboxes, self.feeds, strict=True)]
+
     def start(self, *streams: DataFrame, **trigger: str | bool) -> list[StreamingQuery]:
         """Start the job with a trigger such as `processingTime='5 minutes'`."""
         return [
@@ -82,8 +89,7 @@ class StreamJob(ABC):
 
     def catch_up(self, *inboxes: str) -> DataFrame:
         """Process whatever has arrived in the feeds' folders since the last run, and return the result."""
-        streams = (read_feed(self.output.spark, inbox, table) for inbox, table in zip(inboxes, self.feeds, strict=True))
-        running = self.start(*streams, availableNow=True)
+        running = self.start(*self.open_feeds(*inboxes), availableNow=True)
         try:
             for query in running:
                 query.awaitTermination()

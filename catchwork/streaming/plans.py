@@ -15,7 +15,7 @@ from catchwork.plans.distribution.worker import HOUSEHOLD_KEY, split_by_creator
 from catchwork.session import together
 from catchwork.sinks.tables import OutputFolder
 from catchwork.sinks.upserts import UpsertTable
-from catchwork.sources.csv_files import has_columns
+from catchwork.sources.csv_files import CSV_SUFFIX, has_columns, read_csv_lines
 from catchwork.sources.exports import (
     FACILITY_PLAN_NEEDS,
     FILE_KEY,
@@ -26,10 +26,11 @@ from catchwork.sources.exports import (
     newest_files,
     parse_exports,
 )
-from catchwork.storage import materialize
-from catchwork.streaming.job import StreamJob, in_batches, upserting, without_copies
+from catchwork.storage import literal, materialize
+from catchwork.streaming.job import ANY_FILE_AGE, StreamJob, in_batches, upserting, without_copies
 
 _MEASURE_COLUMNS = ", ".join(f"{measure} bigint" for measure in MEASURES)
+_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 class LiveFacilityPlan(StreamJob):
@@ -154,3 +155,20 @@ class LiveFolderTotals(StreamJob):
 
     def result(self) -> DataFrame:
         return self._totals.read().drop("modified_at").withColumns(bale_columns())
+
+
+class WatchedDropFolders(LiveFolderTotals):
+    """`LiveFolderTotals` straight from the CSV files below a folder. Each export needs a name of its own."""
+
+    def open_feeds(self, root: str) -> list[DataFrame]:
+        reader = self.output.spark.readStream.format("binaryFile").schema(_FILE_COLUMNS).options(**ANY_FILE_AGE)
+        files = reader.load(literal(root), pathGlobFilter=f"*{CSV_SUFFIX}", recursiveFileLookup=True)
+        # The stream carries only names, so that a large file is still read in several tasks.
+        return [files.select("path")]
+
+    def writers(self, files: DataFrame) -> dict[str, DataStreamWriter]:
+        return {"totals": in_batches(files, self._read_and_replace)}
+
+    def _read_and_replace(self, files: DataFrame, batch: int) -> None:
+        if paths := [path for (path,) in files.collect()]:
+            self._replace(materialize(read_csv_lines(files.sparkSession, *paths)), batch)

@@ -10,7 +10,7 @@ from catchwork.sources.snapshots import load_snapshot
 from catchwork.sources.tables import Source
 from catchwork.streaming.delivery import AccountTurnaround, DeliveryRates
 from catchwork.streaming.fieldwork import DistinctForms, DistrictHours, WorkerOutings
-from catchwork.streaming.plans import LiveFacilityPlan, LiveFolderTotals, LiveWorkerPlan
+from catchwork.streaming.plans import LiveFacilityPlan, LiveFolderTotals, LiveWorkerPlan, WatchedDropFolders
 
 
 def run_live_facility_plan(spark: SparkSession, inbox: str, output: str) -> DataFrame:
@@ -28,6 +28,11 @@ def run_live_folder_totals(spark: SparkSession, inbox: str, output: str) -> Data
     return LiveFolderTotals(OutputFolder(spark, output)).catch_up(inbox)
 
 
+def run_live_drop_folders(spark: SparkSession, exports: str, output: str) -> DataFrame:
+    """Update the drop folders' totals with the CSV files that have appeared below a folder."""
+    return WatchedDropFolders(OutputFolder(spark, output)).catch_up(exports)
+
+
 def run_live_distinct_forms(spark: SparkSession, inbox: str, output: str) -> DataFrame:
     """Append the new forms among the registrations that have arrived."""
     return DistinctForms(OutputFolder(spark, output)).catch_up(inbox)

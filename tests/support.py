@@ -29,7 +29,6 @@ def local_session(cores: int) -> SparkSession:
         "spark.driver.memory": "3g",
         # Tasks on small tables are over before the optimising compiler could help them.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.shuffle.partitions": str(cores),
         # A zone with an odd offset shows up any date or hour that is not taken in UTC.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
@@ -68,6 +67,13 @@ def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
     return str(folder)
 
 
+def drop(path: Path, text: str, hour: int) -> None:
+    """Leave a file in a drop folder, dated so many hours after the epoch."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text(text)
+    os.utime(path, (3600 * hour, 3600 * hour))
+
+
 def stored_rows(folder: str, name: str) -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 

@@ -9,6 +9,7 @@ import pytest
 
 from catchwork import catalog, cli
 from catchwork.plans.accounts.fuzzy import run_fuzzy_provisioning
+from catchwork.session import parallelism
 from tests.support import rows_of
 
 
@@ -38,3 +39,7 @@ def test_the_readme_names_every_job_and_query():
     jobs = [name for name in catalog.jobs() if not name.startswith("live-")]
     queries = [name for name, query in catalog.queries().items() if query.__module__.endswith(".queries")]
     assert [name for name in jobs + queries if f"`{name}`" not in readme] == []
+
+
+def test_a_local_session_shuffles_into_one_partition_per_core(spark):
+    assert parallelism(spark) == spark.sparkContext.defaultParallelism

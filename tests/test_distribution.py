@@ -13,7 +13,7 @@ from catchwork.plans.distribution import drop_folders, facility, handouts, worke
 from catchwork.sinks.groups import GroupedTable
 from catchwork.sinks.report import is_complete, read_list
 from catchwork.sources.exports import EXPORT_HEADERS, WORKER_PLAN_NEEDS
-from tests.support import NOON, rows_of
+from tests.support import NOON, drop, rows_of
 
 HEADER = ",".join(EXPORT_HEADERS[column] for column in WORKER_PLAN_NEEDS)
 # The workers and households are made up.
@@ -30,12 +30,6 @@ Hill (Zeta),"Tembo, Ben (btembo)",H4,five
 """
 
 
-def drop(path: Path, text: str, hour: int) -> None:
-    path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_text(text)
-    os.utime(path, (3600 * hour, 3600 * hour))
-
-
 @pytest.fixture
 def inbox(tmp_path) -> str:
     drop(tmp_path / "inbox" / "old.csv", f"{HEADER}\nOld (Old),x,H1,1\n", hour=1)

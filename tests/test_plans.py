@@ -32,7 +32,7 @@ def test_no_step_needs_a_broadcast_a_cross_join_or_a_single_task(spark, datasets
     # With these limits the small tables take the paths that large ones would.
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(name_matching, "INDEXED_CHOICES", 10)
-    monkeypatch.setattr(ordering, "ONE_SLICE_ROWS", 0)
+    monkeypatch.setattr(ordering, "UNCUT_ROWS", 0)
     monkeypatch.setattr(ordering, "LEAST_SLICE_ROWS", 1)
     plans, write = [], DataFrameWriter.parquet
 

@@ -104,6 +104,10 @@ def test_concept_files_are_queued_until_they_are_created(spark, tmp_path, output
     )
     assert rows_of(output.read("outbox"), "source_row") == [(3,), (6,)]
 
+    (files / "0.csv").write_text("Name,Description\nItch,Dry skin\n")
+    with pytest.raises(ValueError, match="own output folder"):
+        importing.run_concept_import(spark, str(files), output.root)
+
 
 def test_merging_the_same_concept_files_again_changes_nothing(spark, datasets, output):
     concepts, lines = read_tables(spark, datasets["awkward"], "concepts", "concept_lines")

@@ -10,7 +10,7 @@ import pytest
 
 from catchwork.operators.columns import MissingColumns
 from catchwork.sources import csv_files, rosters, snapshots
-from tests.support import rows_of
+from tests.support import rows_of, table
 
 
 def test_csv_round_trip_over_many_splits_with_line_breaks_in_cells(spark, tmp_path, settings):
@@ -34,6 +34,29 @@ def test_a_cut_line_does_not_swallow_the_rest_of_its_file(spark, tmp_path):
     assert lines == list(zip([0, 1, 2, 3, 4, 6, 7], records))
 
 
+def test_stray_quotes_at_the_end_of_cells_join_no_lines(spark, tmp_path):
+    records = ["A,B", '1,5"', '2,6"', '3,"two\nlines"']
+    (tmp_path / "a.csv").write_text("\n".join(records))
+    assert rows_of(csv_files.read_csv_lines(spark, str(tmp_path)), "line_no line_text") == list(enumerate(records))
+
+
+def test_cells_stay_open_neither_across_files_nor_without_end(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "MOST_LINE_BREAKS", 2)
+    files = {"a.csv": ["A,B", '1,"cut'], "b.csv": ["A,B", '2,5"'], "c.csv": ["A,B", '3,"cut', "4,x", "5,x", '6,5"']}
+    for name, records in files.items():
+        (tmp_path / name).write_text("\n".join(records))
+    lines = rows_of(csv_files.read_csv_lines(spark, str(tmp_path)), "line_id file_name line_no line_text")
+    expected = [(name, *line) for name, records in files.items() for line in enumerate(records)]
+    assert lines == [(line_id, *line) for line_id, line in enumerate(expected, 1)]
+
+
+def test_a_roster_may_be_a_table_partitioned_by_district(spark, tmp_path):
+    roster = table(spark, "roster_fuzzy", "district full_name", ("Lake", "Ada Moyo"), ("Hills", "Ben Tembo"))
+    roster.write.partitionBy("district").parquet(str(tmp_path / "rosters"))
+    loaded = rosters.load_roster(spark, str(tmp_path / "rosters"), rosters.FUZZY_ROSTER)
+    assert rows_of(loaded, "row_order district full_name") == rows_of(roster, "row_order district full_name")
+
+
 def test_district_rosters_are_read_by_their_own_headers(spark, tmp_path):
     (tmp_path / "Lake_users.csv").write_text("User Full Name,orgUnitName,Phone Number\nAda Moyo,Hill,0001\n")
     (tmp_path / "rest.csv").write_text("orgUnitName,District,User Full Name\n,Hills,Ben Tembo\n")

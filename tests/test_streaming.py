@@ -9,12 +9,13 @@ from pyspark.errors import StreamingQueryException
 
 from catchwork.operators.batches import by_key
 from catchwork.sinks.upserts import UpsertTable
+from catchwork.sources.exports import EXPORT_HEADERS, FACILITY_PLAN_NEEDS
 from catchwork.sources.tables import read_table
 from catchwork.statements import statement
 from catchwork.streaming import runner
 from catchwork.streaming.fieldwork import DistrictHours, WorkerOutings
 from catchwork.streaming.plans import LiveFolderTotals, LiveWorkerPlan
-from tests.support import NOON, connect, contents, rows_of, table
+from tests.support import NOON, connect, contents, drop, rows_of, table
 
 JOBS = {
     "stream_facility_plan": (runner.run_live_facility_plan, ["registrations"]),
@@ -87,3 +88,18 @@ def test_exports_without_required_columns_are_reported(spark, output):
     assert LiveFolderTotals(output).backfill([lines]).isEmpty()
     unusable = output.read_batches("unusable")
     assert rows_of(unusable, "file_name missing_for_facility_plan") == [("a.csv", "org_unit_name,members")]
+
+
+def test_a_watched_folder_follows_its_newest_usable_export(spark, tmp_path, output):
+    header = ",".join(EXPORT_HEADERS[column] for column in FACILITY_PLAN_NEEDS)
+
+    def totals() -> list[tuple]:
+        return rows_of(runner.run_live_drop_folders(spark, str(tmp_path / "drops"), output.root), "file_name nets")
+
+    drop(tmp_path / "drops" / "team 1" / "week [1].csv", f"{header}\nHill,H1,2\n", hour=1_000)
+    assert totals() == [("week [1].csv", 1)]
+
+    drop(tmp_path / "drops" / "team 1" / "week [2].csv", f"{header}\nHill,H1,5\n", hour=1_001)
+    drop(tmp_path / "drops" / "team 1" / "broken.csv", "Village Name\nKopa\n", hour=1_002)
+    drop(tmp_path / "drops" / "team 2" / "long ago.csv", f"{header}\nCove,H2,8\n", hour=1)
+    assert totals() == [("long ago.csv", 4), ("week [2].csv", 3)]
