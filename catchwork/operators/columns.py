@@ -49,11 +49,12 @@ def split_null_keys(rows: DataFrame, key: str, reason: str) -> tuple[DataFrame,
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that each is computed once per row.
 
-    Catalyst pushes a later filter below a plain projection by copying the expressions into it, once
-    for every use. It leaves the output of a generator alone.
+    Catalyst pushes a later filter below a plain projection by copying the expressions into it, once for
+    every use. It leaves the output of a generator alone, and starts a new method of generated code there,
+    which keeps long chains of expressions small enough for the JVM to compile.
     """
-    values = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return rows.select(*(name for name in rows.columns if name not in columns), F.inline(F.array(values)))
+    others = (name for name in rows.columns if name not in columns)
+    return rows.withColumns(columns).select(*others, F.inline(F.array(F.struct(*columns))))
 
 
 def names_that_apply(conditions: Mapping[str, Column]) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from catchwork.functions.numbers import units_needed, whole_times
 from catchwork.functions.similarity import grams
-from catchwork.operators.keyed import lookup, spread
+from catchwork.operators.keyed import spread
 from catchwork.storage import materialize
 
 # A bucket of more texts than this is split before its texts are compared.
@@ -123,9 +123,9 @@ def similar_by_trigrams(texts: DataFrame, threshold: Fraction) -> DataFrame:
     filtering; Xiao, Wang, Lin and Yu, 2008). A language has few trigrams, so all become common in
     a large table; texts of usual length therefore meet on pairs of them.
     """
-    pieces = texts.select("text", F.explode(grams("text", 3)).alias("trigram"))
+    pieces = spread(texts, "text").distinct().select("text", F.explode(grams("text", 3)).alias("trigram"))
     rarest_first = F.array_sort(F.collect_list(F.struct("count", "trigram")))["trigram"]
-    counted = lookup(pieces, pieces.groupBy("trigram").count(), "trigram")
+    counted = pieces.join(materialize(pieces.groupBy("trigram").count()), "trigram", "left")
     sets = materialize(spread(counted, "text").groupBy("text").agg(rarest_first.alias("trigrams")))
 
     # The smaller set of a pair decides the kind of signature; the larger one offers all that may apply.

@@ -86,5 +86,5 @@ def name_clashes(concepts: DataFrame) -> DataFrame:
 
 def similar_names(concepts: DataFrame, threshold: Fraction = Fraction(7, 10)) -> DataFrame:
     """Every pair of distinct names that share at least `threshold` of their trigrams."""
-    names = concepts.select(fold("concept_name").alias("text")).distinct()
+    names = concepts.select(fold("concept_name").alias("text"))
     return similar_by_trigrams(names, threshold).toDF("term_a", "term_b", "similarity")

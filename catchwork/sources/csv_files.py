@@ -129,10 +129,11 @@ def split_records(records: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     A column that the file lacks is null, and an empty cell is ''.
     """
-    split = computed_once(records, cells=raw_cells(without_line_end("line_text")))
-    well_formed = covers("cells", without_line_end("line_text")) & F.equal_null(F.size("cells"), "width")
-    cells = {column: unquote(F.get("cells", F.col(f"places.{column}") - 1)) for column in columns}
-    return computed_once(split, well_formed=well_formed, **cells).drop("cells")
+    record = without_line_end("line_text")
+    well_formed = covers("cells", record) & F.equal_null(F.size("cells"), "width")
+    quoted = {column: F.get("cells", F.col(f"places.{column}") - 1) for column in columns}
+    picked = computed_once(records, cells=raw_cells(record)).withColumns({"well_formed": well_formed, **quoted})
+    return computed_once(picked.drop("cells"), **{column: unquote(F.col(column)) for column in columns})
 
 
 def shared_columns(layouts: DataFrame, headers: Mapping[str, str], required: Sequence[str]) -> list[str]:

@@ -140,7 +140,7 @@ def read_export(spark: SparkSession, path: str, required: Sequence[str] = FACILI
     """Read one CSV export, or all the parts of one in a folder: the known columns it has, then its others as text."""
     lines = materialize(read_csv_lines(spark, path))
     others = _other_headers(lines)
-    layouts = header_layouts(lines, FILE_KEY, EXPORT_HEADERS | others)
+    layouts = materialize(header_layouts(lines, FILE_KEY, EXPORT_HEADERS | others))
     present = shared_columns(layouts, EXPORT_HEADERS, required)
     parsed = materialize(parse_exports(lines, layouts, list(others)))
     registrations = parsed.where(is_ok()).select(F.col("line_id").alias("row_order"), *present, *others)
