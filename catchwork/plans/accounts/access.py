@@ -48,14 +48,14 @@ def access_scopes(existing_users: DataFrame, org_units: DataFrame) -> DataFrame:
     # All units of a ring see the same subtree, so its least ID stands for each of them.
     top = F.when(F.col("in_ring"), F.array_min("chain.unit_id")).otherwise(F.col("unit_id"))
     units = ancestry(flat_units(org_units), "unit_level").select(
-        "unit_id", F.get("chain.unit_level", 0).alias("unit_level"), top.alias("top"), F.col("chain.unit_id").alias(
-            "chain"
-        )
+        "unit_id",
+        F.get("chain.unit_level", 0).alias("unit_level"),
+        top.alias("top"),
+        F.col("chain.unit_id").alias("chain"),
     )
     subtrees = units.select(F.explode("chain").alias("top"), "unit_level").groupBy("top").agg(
-        F.count("*").alias("visible_units"), F.count_if(F.col("unit_level") == CATCHMENT_LEVEL).alias(
-            "visible_catchments"
-        )
+        F.count("*").alias("visible_units"),
+        F.count_if(F.col("unit_level") == CATCHMENT_LEVEL).alias("visible_catchments"),
     )
 
     assigned = materialize(assignments(existing_users).join(units, "unit_id", "left"))

@@ -74,9 +74,9 @@ class DistrictHours(StreamJob):
             .select(or_empty("district").alias("district"), "hour_start", *measures)
         )
         added, _ = together(
-            uploads.sparkSession, lambda: materialize(added), lambda: self.output.write_batch(
-                "set_aside", batch, set_aside
-            )
+            uploads.sparkSession,
+            lambda: materialize(added),
+            lambda: self.output.write_batch("set_aside", batch, set_aside),
         )
         hours = added.unionByName(self._hours.read(matching=added.select(self._hours.key)))
         self._hours.apply(batch, hours.groupBy(self._hours.key).agg(*(F.sum(name).alias(name) for name in measures)))

@@ -140,9 +140,9 @@ class LiveFolderTotals(StreamJob):
         # Only a file that beats the stored one is parsed; a stored one has no layout.
         winners = newest_files(usable.unionByName(stored, allowMissingColumns=True)).where(F.isnotnull("places"))
         winners, _ = together(
-            lines.sparkSession, lambda: materialize(winners), lambda: self.output.write_batch(
-                "unusable", batch, unusable
-            )
+            lines.sparkSession,
+            lambda: materialize(winners),
+            lambda: self.output.write_batch("unusable", batch, unusable),
         )
 
         sums = parse_exports(lines, winners).groupBy(FILE_KEY).agg(
