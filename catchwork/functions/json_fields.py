@@ -6,8 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def parse_whole(body: Column | str) -> Column:
-    """The body as a variant, or null unless it is exactly one valid JSON value.
+def parse_whole(body: Column | str, sql_type: str = "variant") -> Column:
+    """The parsed body, or null unless it is exactly one valid JSON value of that type.
 
     Spark ignores whatever follows the first value. So the body is parsed as the first item of
     a list whose second item is the body's own hash, and counts only if that hash is reached.
@@ -15,7 +15,7 @@ def parse_whole(body: Column | str) -> Column:
     seal = F.xxhash64(body).cast("string")
     sealed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), seal, F.lit("]")))
     intact = F.filter(F.array(sealed), lambda items: text_at(items, "$[1]") == seal)
-    return F.try_variant_get(F.get(intact, 0), "$[0]", "variant")
+    return F.try_variant_get(F.get(intact, 0), "$[0]", sql_type)
 
 
 def text_at(document: Column | str, path: str) -> Column:

@@ -7,9 +7,12 @@ Inputs hold distinct, normalised texts:
 
 In a large scope, texts meet by equi-joins on short seeds. One edit spoils at most one of a text's
 disjoint seeds, so its k + 1 rarest seeds find every match within k edits. What such a search misses
-has a known greatest score, and a name whose best find beats that is settled. The few other names,
-and scopes too small to be worth indexing, are compared in tiles of bounded size that return only
-their leaders. No candidate is ever passed over for lack of room.
+has a known greatest score, and a name whose best find beats that is settled; the others go on to
+a wider search.
+
+No index can tell the best of many poor matches. Names that need that answer, and scopes too small
+to be worth indexing, are compared in tiles of bounded size that return only their leaders. No
+candidate is ever passed over for lack of room.
 """
 
 from __future__ import annotations
@@ -17,7 +20,6 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -76,6 +78,8 @@ class Search:
 # Most names occur unchanged in their choice, which long seeds find with hardly any chance meetings.
 UNCHANGED = Search(edits=0, seed_lengths=(1, 3, 5, 7, 10))
 MISTYPED = Search(edits=2, seed_lengths=(1, 2, 3, 4, 5))
+# No text is long enough for this many edits, so the search uses all seeds and misses nothing acceptable.
+ACCEPTABLE = Search(edits=2**31 // CHARACTERS_PER_EDIT, seed_lengths=MISTYPED.seed_lengths)
 
 
 def _both_sides(names: DataFrame, choices: DataFrame, floor: Column | int = 0) -> DataFrame:
@@ -119,17 +123,17 @@ def _runs(texts: DataFrame, search: Search) -> DataFrame:
     )
 
 
-def _lines_up(search: Search) -> Column:
-    """True if the texts are close where their seed met. Each edit can have moved the seed by one place."""
+def _lined_up(meetings: DataFrame, search: Search) -> DataFrame:
+    """The meetings of a seed and a run around which the texts are close. Each edit can have moved the seed by one."""
     short, edits = F.col("short.text"), search.edits_in("short.text")
 
-    def within(limit: Column, shift: int) -> Column:
+    def within(limit: Column, shift: Column | int) -> Column:
         start = F.greatest(F.col("run_at") - F.col("seed_at") + shift, F.lit(0))
         return F.call_function("levenshtein", short, F.substr("long.text", start + 1, F.length(short)), limit) >= 0
 
     # One lenient comparison drops most chance meetings before each shift is tried.
-    at_some_shift = reduce(or_, (within(edits, shift) for shift in range(-search.edits, search.edits + 1)))
-    return (F.length(short) <= F.length("long.text")) & within(2 * edits, 0) & at_some_shift
+    near = meetings.where((F.length(short) <= F.length("long.text")) & within(2 * edits, 0))
+    return near.withColumn("shift", F.explode(F.sequence(-edits, edits))).where(within(edits, F.col("shift")))
 
 
 def close_pairs(names: DataFrame, choices: DataFrame, search: Search = MISTYPED) -> DataFrame:
@@ -143,8 +147,7 @@ def close_pairs(names: DataFrame, choices: DataFrame, search: Search = MISTYPED)
     name = F.when(F.col("in_name"), F.col("long")).otherwise(F.col("short"))
     choice = F.when(F.col("in_name"), F.col("short")).otherwise(F.col("long"))
     meetings = (
-        rarest.join(runs.hint("merge"), _SEED_KEY)
-        .where(_lines_up(search))
+        _lined_up(rarest.join(runs.hint("merge"), _SEED_KEY), search)
         .select("scope", name["text"], choice["text"], choice["rank"], choice["copies"])
         .toDF(*NAME_KEY, "choice", "rank", "copies")
     )
@@ -178,13 +181,6 @@ def scan_leaders(
     return tiles.applyInPandas(lambda tile: tile_leaders(tile, tile_scorer, places), _SCORED)
 
 
-def _search(names: DataFrame, choices: DataFrame, scorer: Scorer, search: Search) -> tuple[DataFrame, DataFrame]:
-    """The scored pairs that a search finds, and those of them that nothing it missed can beat or tie."""
-    score = scorer.pair(F.col("name"), F.col("choice"))
-    found = materialize(computed_once(close_pairs(names, choices, search), score=score))
-    return found, found.where(F.col("score") > scorer.ceiling(search.best_missed_fit()))
-
-
 def leading_pairs(
     names: DataFrame, choices: DataFrame, scorer: Scorer = EDIT, places: int = 1, floor: int = 0
 ) -> DataFrame:
@@ -193,19 +189,22 @@ def leading_pairs(
     if large_scopes.isEmpty():
         return scan_leaders(names, choices, scorer, places, floor)
 
-    indexed_names, indexed_choices = (
-        materialize(lookup(side, large_scopes, "scope", "semi")) for side in (names, choices)
-    )
-    _, unchanged = _search(indexed_names, indexed_choices, scorer, UNCHANGED)
-    others = materialize(indexed_names.join(unchanged, NAME_KEY, "anti"))
-    found, mistyped = _search(others, indexed_choices, scorer, MISTYPED)
-    settled = unchanged.unionByName(mistyped)
-
-    best_found = found.groupBy(NAME_KEY).agg(F.max("score").alias("best_found"))
-    unsettled = names.where(scorer.ceiling(MISTYPED.best_missed_fit()) >= floor).join(settled, NAME_KEY, "anti")
-    unsettled = materialize(unsettled.join(best_found, NAME_KEY, "left"))
-    scanned = scan_leaders(unsettled, choices, scorer, places, F.greatest("best_found", F.lit(floor)))
-    return settled.where(F.col("score") >= floor).unionByName(scanned)
+    large_scopes = materialize(large_scopes)
+    indexed = choices.join(large_scopes, "scope", "semi")
+    unsettled = materialize(names.join(large_scopes, "scope", "semi"))
+    score, settling = scorer.pair(F.col("name"), F.col("choice")), []
+    # Looking for every acceptable pair pays only if a name that has none needs no other answer.
+    for search in (UNCHANGED, MISTYPED, ACCEPTABLE) if floor >= ACCEPTED_SCORE else (UNCHANGED, MISTYPED):
+        found = materialize(computed_once(close_pairs(unsettled, indexed, search), score=score))
+        best_missed = scorer.ceiling(search.best_missed_fit())
+        settling.append(found.where((F.col("score") > best_missed) & (F.col("score") >= floor)))
+        best_found = found.groupBy(NAME_KEY).agg(F.max("score").alias("score"))
+        to_beat = unsettled.join(best_found, NAME_KEY, "left").withColumn("floor", F.greatest("score", F.lit(floor)))
+        unsettled = materialize(to_beat.where(best_missed >= F.col("floor")).select(*NAME_KEY, "floor"))
+
+    unindexed = names.join(large_scopes, "scope", "anti").select(*NAME_KEY, F.lit(floor).alias("floor"))
+    scanned = scan_leaders(unsettled.unionByName(unindexed), choices, scorer, places, F.col("floor"))
+    return reduce(DataFrame.unionByName, settling, scanned)
 
 
 def best_choices(names: DataFrame, choices: DataFrame, scorer: Scorer = EDIT, floor: int = 0) -> DataFrame:

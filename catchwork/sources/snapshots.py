@@ -64,7 +64,7 @@ def load_pages(spark: SparkSession, source: Source, envelope: str | None) -> Dat
 
 
 def _with_entry_lists(pages: DataFrame) -> DataFrame:
-    document = F.try_variant_get(parse_whole("body"), "$", "map<string, variant>")
+    document = parse_whole("body", "map<string, variant>")
     parsed = pages.withColumn("document", F.when(F.col("http_status") == 200, document))
     entries = F.try_variant_get(F.try_element_at("document", F.col("envelope")), "$", "array<variant>")
     return parsed.select(
