@@ -21,6 +21,32 @@ _OPTION_KINDS = {
     datetime: {"type": datetime.fromisoformat, "metavar": "YYYY-MM-DDTHH:MM"},
     Sequence[str] | None: {"nargs": "+"},
 }
+_SNAPSHOT = "a Parquet table, or exported JSON or JSON Lines files"
+_INBOX = "the folder in which Parquet files arrive"
+_OPTION_HELP = {
+    "output": "the folder to write to",
+    "run_at": "the run's time, which names reports and dates derived passwords",
+    "data_dir": "a folder that holds the input tables as <name>.parquet",
+    "registrations": "a Parquet table; the two plans also take a CSV export, or a folder for its newest one",
+    "exports": "the folder above the teams' drop folders",
+    "report": "the folder of a facility or worker report",
+    "labels": "the lists to write, as the report's index labels them (default: all)",
+    "districts": "district names without '-DHO' (default: all)",
+    "concepts": "the stored dictionary, a Parquet table",
+    "concept_files": "a CSV file, a folder of them, or a Parquet table of their lines",
+    "responses": "the delivery log, a Parquet table",
+    "batch": "the output folder of a provisioning run",
+    "envelope": "the key under which JSON files list their entries",
+    "scorer": "'edit', or 'blocks', which is kinder to swapped letters (default: %(default)s)",
+    "source_label": "what location descriptions call the tree's own system (default: %(default)s)",
+    "strict": "fail instead of setting bad input aside",
+    "derive_passwords": "give accounts a first password that can be worked out from the name",
+    "with_passwords": "keep passwords in the ledger",
+    **dict.fromkeys(["batches", "segments"], "how many to make (default: %(default)s)"),
+    **dict.fromkeys(["roster", "fuzzy_roster", "exact_roster"], "a Parquet table, a CSV file or a folder of them"),
+    **dict.fromkeys(["org_units", "existing_users", "user_groups", "locations", "pages"], _SNAPSHOT),
+    **dict.fromkeys(["inbox", "roster_inbox", "response_inbox"], _INBOX),
+}
 
 
 def store_query(spark: SparkSession, name: str, data_dir: str, output: str) -> DataFrame:
@@ -36,6 +62,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable, skip: int) ->
             f"--{parameter.name.replace('_', '-')}",
             required=required,
             default=None if required else parameter.default,
+            help=_OPTION_HELP.get(parameter.name),
             **_OPTION_KINDS.get(kinds[parameter.name], {}),
         )
 

@@ -12,7 +12,6 @@ from catchwork.functions.names import registration_kind
 from catchwork.functions.nets import NET_CAP, NETS_PER_BALE, PEOPLE_PER_NET, bale_columns, nets_for
 from catchwork.functions.numbers import total, units_needed, whole_times
 from catchwork.functions.text import fold, or_default, or_empty
-from catchwork.operators.keyed import lookup
 from catchwork.operators.ordering import number_rows, running_totals
 from catchwork.plans.distribution.facility import with_need
 from catchwork.plans.distribution.worker import latest_per_worker
@@ -107,7 +106,7 @@ def pack_bales(registrations: DataFrame) -> DataFrame:
 
     last_net = F.col("last_net")
     first_net = last_net - F.col("nets") + 1
-    return lookup(lined_up, baled, "facility").select(
+    return lined_up.join(materialize(baled), "facility", "left").select(
         "row_order",
         "facility",
         "nets",

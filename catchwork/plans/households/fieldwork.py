@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from catchwork.functions.clock import utc_date
 from catchwork.functions.numbers import total, units_needed
-from catchwork.operators.keyed import lookup, top_per_group
+from catchwork.operators.keyed import top_per_group
 from catchwork.operators.ordering import number_rows
 from catchwork.plans.distribution.facility import with_need
 from catchwork.plans.distribution.worker import HOUSEHOLD_KEY, latest_per_worker
@@ -76,10 +76,11 @@ def draw_verification_sample(registrations: DataFrame, one_in: int = 20, salt: s
     latest = latest_per_worker(registrations.where(F.isnotnull("household_id")))
     ticket = F.sha2(F.concat(F.lit(salt), "household_id"), 256)
     tickets = materialize(latest.select(*HOUSEHOLD_KEY, "row_order", "village", "members", ticket.alias("ticket")))
-    sizes = tickets.groupBy("created_by").agg(F.count("*").alias("households"))
+    sizes = materialize(tickets.groupBy("created_by").agg(F.count("*").alias("households")))
     drawn = units_needed(F.col("households"), one_in)
     return (
-        lookup(number_rows(tickets, ["ticket"], ["created_by"]), sizes, "created_by", "inner")
+        number_rows(tickets, ["ticket"], ["created_by"])
+        .join(sizes, "created_by")
         .where(F.col("position") <= drawn)
         .select(
             *HOUSEHOLD_KEY,

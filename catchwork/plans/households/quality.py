@@ -9,9 +9,9 @@ from catchwork.functions.clock import DAY, follows_within
 from catchwork.functions.names import registration_kind
 from catchwork.functions.numbers import total
 from catchwork.functions.text import is_blank
-from catchwork.operators.keyed import lookup
 from catchwork.plans.distribution.facility import with_need
 from catchwork.plans.distribution.worker import latest_per_worker
+from catchwork.storage import materialize
 
 # A visit that claims to lie further back than this comes from a device whose clock was reset.
 LONGEST_SYNC_DELAY = 365 * DAY
@@ -71,12 +71,9 @@ def size_outliers(registrations: DataFrame) -> DataFrame:
     )
 
     def quartile(number: int) -> Column:
-        return F.min(F.when(4 * F.col("up_to") >= number * F.col("all"), F.col("members")))
+        return F.min(F.when(4 * F.col("up_to") >= number * F.col("all"), F.col("members"))).over(facility)
 
-    quartiles = histogram.groupBy("facility").agg(quartile(1).alias("q1"), quartile(3).alias("q3"))
     fence = F.try_multiply(F.col("q3") - F.col("q1"), F.lit(OUTLIER_RANGES))
-    return (
-        lookup(households, quartiles, "facility", "inner")
-        .where(F.col("members") - F.col("q3") > fence)
-        .select("row_order", "facility", "household_id", "members", "q1", "q3")
-    )
+    sizes = histogram.withColumns({"q1": quartile(1), "q3": quartile(3)}).where(F.col("members") - F.col("q3") > fence)
+    outliers = households.join(materialize(sizes), ["facility", "members"])
+    return outliers.select("row_order", "facility", "household_id", "members", "q1", "q3")

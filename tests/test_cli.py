@@ -29,6 +29,13 @@ def test_a_missing_option_is_named(capsys):
     assert "required: --run-at" in capsys.readouterr().err
 
 
+@pytest.mark.parametrize("command", ["fuzzy-provisioning", "query"])
+def test_help_explains_the_options(capsys, command):
+    with pytest.raises(SystemExit):
+        cli.main([command, "--help"])
+    assert "the folder to write to" in capsys.readouterr().out
+
+
 def test_a_query_is_stored_under_its_name(datasets, output):
     cli.main(["query", "national_total", "--data-dir", datasets["empty"], "--output", output.root])
     assert rows_of(output.read("national_total"), "facility nets") == [("NATIONAL TOTAL", 0)]

@@ -101,6 +101,17 @@ def test_lists_are_exported_in_pages_under_the_source_headers(spark, inbox, outp
     ]
 
 
+def test_a_workers_exported_list_shows_the_nets_due(spark, inbox, output):
+    worker.run_worker_plan(spark, inbox, output.root, NOON)
+    handouts.run_list_export(spark, output.path("week [2]" + worker.report_suffix(NOON)), output.root)
+    (page,) = Path(output.current("lists")).glob("list=Ben_Tembo*/*/*.csv")
+    assert page.read_text().splitlines() == [
+        ",".join(["Catchment Area", *(EXPORT_HEADERS[name] for name in ("household_id", "members", "nets_reported"))]),
+        'Hill (Zeta),"",4,2',
+        "Hill (Zeta),H1,7,4",
+    ]
+
+
 def test_a_rerun_after_a_stop_leaves_one_complete_report(spark, datasets, output, monkeypatch):
     registrations = f"{datasets['awkward']}/registrations.parquet"
     report = output.folder(facility.report_name(NOON))
