@@ -24,8 +24,9 @@ from catchwork.session import parallelism
 # In a table of up to this many rows no group is large enough to need cutting.
 UNCUT_ROWS = 20_000
 LEAST_SLICE_ROWS = 200
-SLICES_PER_TASK = 24
-MOST_SLICES = 20_000
+MOST_SLICE_ROWS = 5_000_000
+SLICES_PER_TASK = 12
+SAMPLES_PER_SLICE = 8
 
 _KEY, _SLICE, _HOME_SLICE = "_key", "_slice", "_home_slice"
 
@@ -44,14 +45,14 @@ class _Slices:
         self.rows = self._search(keyed)
 
     def _sample(self, keys: DataFrame) -> list[str]:
-        """The keys with the least hashes are a fair sample, and how far their hashes reach tells the table's size."""
-        wanted = min(SLICES_PER_TASK * parallelism(keys.sparkSession), MOST_SLICES)
-        drawn = keys.withColumn("lot", F.xxhash64(_KEY)).orderBy("lot").limit(wanted)
-        sample = drawn.orderBy(_KEY).select(F.to_json(_KEY).alias("cut"), "lot").collect()
-        size = len(sample) if len(sample) < wanted else wanted * 2**64 / (max(row.lot for row in sample) + 2**63)
+        """Evenly spaced keys of a sample whose size follows the number of slices, not of input partitions."""
+        size = keys.count()
         if size <= (UNCUT_ROWS if self._group else 0):
             return []
-        return [row.cut for row in sample[:: math.ceil(len(sample) * LEAST_SLICE_ROWS / size)]]
+        for_all_tasks = min(SLICES_PER_TASK * parallelism(keys.sparkSession), math.ceil(size / LEAST_SLICE_ROWS))
+        slices = max(for_all_tasks, math.ceil(size / MOST_SLICE_ROWS))
+        drawn = keys.where(F.pmod(F.xxhash64(_KEY), F.lit(size)) < slices * SAMPLES_PER_SLICE).distinct()
+        return [row[0] for row in drawn.orderBy(_KEY).select(F.to_json(_KEY)).collect()[::SAMPLES_PER_SLICE]]
 
     def _search(self, rows: DataFrame) -> DataFrame:
         """Count the cuts below each key by binary search. One projection per step keeps it in generated code."""
