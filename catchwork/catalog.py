@@ -9,13 +9,17 @@ from pkgutil import walk_packages
 
 from pyspark.sql import DataFrame, SparkSession
 
-import catchwork
+from catchwork import models, plans, streaming
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 
 def _public_functions() -> list[Callable]:
-    modules = (import_module(found.name) for found in walk_packages(catchwork.__path__, "catchwork."))
+    modules = (
+        import_module(found.name)
+        for package in (models, plans, streaming)
+        for found in walk_packages(package.__path__, f"{package.__name__}.")
+    )
     return [
         function
         for module in modules

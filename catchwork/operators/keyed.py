@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from catchwork.session import parallelism
 
 SOURCE_ORDER = ("row_order",)
+BLOCK_ROWS = 256
 
 
 def _keep(
@@ -66,3 +67,23 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "l
 def spread(rows: DataFrame, *key: Column | str) -> DataFrame:
     """Partition by key over all cores, for work so costly per row that Spark must not coalesce it by size."""
     return rows.repartition(parallelism(rows.sparkSession), *key)
+
+
+def join_in_blocks(left: DataFrame, right: DataFrame, on: Sequence[str], left_id: str, right_id: str) -> DataFrame:
+    """An inner join that shares out the pairs of a key with many rows on both sides.
+
+    Adaptive execution splits a join by its input, so it misses a key whose few bytes give a vast number of pairs.
+    Here each side of a key is dealt by its ID column into blocks of about `BLOCK_ROWS`, and every two blocks meet
+    on their own. Both sides must hold the key's numbers of rows, or estimates, as `left_rows` and `right_rows`.
+    """
+
+    def dealt(rows: DataFrame, identifier: str, own: str, other: str) -> DataFrame:
+        blocks = {side: F.greatest(F.ceil(F.col(f"{side}_rows") / BLOCK_ROWS), F.lit(1)) for side in (own, other)}
+        copies = rows.withColumn(f"{own}_block", F.pmod(F.xxhash64(identifier), blocks[own])).withColumn(
+            f"{other}_block", F.explode(F.sequence(F.lit(0), blocks[other] - 1))
+        )
+        return spread(copies.drop("left_rows", "right_rows"), *tile)
+
+    tile = [*on, "left_block", "right_block"]
+    pairs = dealt(left, left_id, "left", "right").join(dealt(right, right_id, "right", "left"), tile)
+    return pairs.drop("left_block", "right_block")

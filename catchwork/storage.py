@@ -5,7 +5,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -100,6 +101,18 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return child(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
+@contextmanager
+def passing_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Make a new scratch folder, and remove it again when the block ends."""
+    path = scratch_folder(spark, purpose)
+    files, target = _open(spark, path)
+    files.mkdirs(target)
+    try:
+        yield path
+    finally:
+        files.delete(target, True)
+
+
 def discard_scratch_on_exit(spark: SparkSession) -> None:
     """Have this run's own scratch folder removed when the application ends."""
     files, target = _open(spark, shared_folder(spark))
