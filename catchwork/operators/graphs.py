@@ -20,13 +20,15 @@ def connected_groups(edges: DataFrame) -> DataFrame:
     Each pass merges every node into the neighbour with the least hash, itself included, and goes on
     with the edges that are left (randomised contraction; Bögeholz, Brand and Todor, 2020). The graph
     shrinks by a constant share per pass, so even a long chain needs only logarithmically many.
+    The first pass merges only into targets, which finishes a star of edges into one hub at once.
     """
     merges = []
     edges = materialize(edges.select("source", "target"))
     for seed in count():
         ends = F.array("source", "target")
-        neighbours = edges.select(F.explode(ends).alias("node"), ends.alias("ends")).select(
-            "node", F.explode("ends").alias("neighbour")
+        choices = ends if seed else F.array("target")
+        neighbours = edges.select(F.explode(ends).alias("node"), choices.alias("choices")).select(
+            "node", F.explode("choices").alias("neighbour")
         )
         chosen = F.min_by("neighbour", F.struct(F.xxhash64("neighbour", F.lit(seed)), "neighbour"))
         merged = materialize(neighbours.groupBy("node").agg(chosen.alias("component")))
