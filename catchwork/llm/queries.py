@@ -9,16 +9,19 @@ from catchwork.functions.text import or_empty
 from catchwork.llm.bpe import ID_BYTES, BpeTokenizer, round_trip
 from catchwork.llm.exact_dedup import find_exact_copies
 from catchwork.llm.expressions import in_fold
+from catchwork.llm.jaccard_join import near_duplicate_components
 from catchwork.llm.language_id import identify_language, train_language_models
 from catchwork.llm.packing import cut_pieces, pack
 from catchwork.llm.suffix_dedup import remove_repeats
 from catchwork.llm.tables import read_corpus_table, tokenizer_file
 from catchwork.llm.token_counts import UnigramCounter, count_tokens
+from catchwork.llm.toxicity import TOXIC_SCORE, ToxicityModel, score_toxicity, train_toxicity_model
 
 BPE_FILE = "word_bpe_49k.json"
 PIECE_FILE = "piece_bpe_32k.model"
 # The rows that a model does not learn from, as (folds, fold).
 LANGUAGE_HOLDOUT = (5, 0)
+TOXICITY_HOLDOUT = (4, 2)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +52,11 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its number of five-word shingles and the smallest ID among the documents linked with it."""
+    return near_duplicate_components(read_corpus_table(spark, data_dir))
+
+
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its likeliest language, by models that learned from all but the held-out fifth."""
     docs, held_out = read_corpus_table(spark, data_dir), in_fold(*LANGUAGE_HOLDOUT)
@@ -61,6 +69,23 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_exact_copies(read_corpus_table(spark, data_dir))
 
 
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model of the folder's `labels`, without those of the held-out quarter."""
+    labels = read_corpus_table(spark, data_dir, "labels").where(~in_fold(*TOXICITY_HOLDOUT))
+    return train_toxicity_model(read_corpus_table(spark, data_dir), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how likely it is to be toxic, the decision, and the labelled examples behind it."""
+    return score_toxicity(read_corpus_table(spark, data_dir), toxicity_model(spark, data_dir)).select(
+        "doc_id",
+        in_fold(*TOXICITY_HOLDOUT).alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"),
+        "evidence",
+    )
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per piece of a tokenized document, a checksum of its IDs and its place in a sequence of 4096 tokens."""
     pieces = cut_pieces(read_corpus_table(spark, data_dir), BpeTokenizer(tokenizer_file(BPE_FILE)))
