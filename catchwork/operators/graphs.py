@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from itertools import count
 
@@ -14,7 +15,7 @@ from catchwork.storage import materialize
 _MOST_STEPS = 10**9
 
 
-def connected_groups(edges: DataFrame) -> DataFrame:
+def connected_groups(edges: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
     """`node` and `component` for every node with an edge; the component is named after one of its nodes.
 
     Each pass merges every node into the neighbour with the least hash, itself included, and goes on
@@ -23,7 +24,7 @@ def connected_groups(edges: DataFrame) -> DataFrame:
     The first pass merges only into targets, which finishes a star of edges into one hub at once.
     """
     merges = []
-    edges = materialize(edges.select("source", "target"))
+    edges = store(edges.select("source", "target"))
     for seed in count():
         ends = F.array("source", "target")
         choices = ends if seed else F.array("target")
@@ -31,9 +32,9 @@ def connected_groups(edges: DataFrame) -> DataFrame:
             "node", F.explode("choices").alias("neighbour")
         )
         chosen = F.min_by("neighbour", F.struct(F.xxhash64("neighbour", F.lit(seed)), "neighbour"))
-        merged = materialize(neighbours.groupBy("node").agg(chosen.alias("component")))
+        merged = store(neighbours.groupBy("node").agg(chosen.alias("component")))
         merges.append(merged)
-        edges = materialize(
+        edges = store(
             edges.join(merged.toDF("source", "one"), "source")
             .join(merged.toDF("target", "other"), "target")
             .where(F.col("one") != F.col("other"))
