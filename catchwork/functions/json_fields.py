@@ -1,43 +1,82 @@
-"""Fields of JSON bodies that may be cut, empty or no JSON at all."""
+"""Fields of JSON bodies that may be cut, empty or no JSON at all.
+
+A *document* is JSON text in which every string starts with a mark. `from_json` reads it one level at a time, and the
+mark keeps a string apart from a number or an object that it may look like. Unlike Spark's variants, this has no size
+limit and depends on no setting of the session. Of repeated keys the last counts.
+"""
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_MARK = "_"
+_REST_OF_STRING = r'([^"\\]*+(?:\\.[^"\\]*+)*+"?)'
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-def parse_whole(body: Column | str, sql_type: str = "variant") -> Column:
-    """The parsed body, or null unless it is exactly one valid JSON value of that type.
+
+def parse_whole(body: Column | str) -> Column:
+    """The body as a document, or null unless it is exactly one valid JSON value.
 
     Spark ignores whatever follows the first value. So the body is parsed as the first item of
     a list whose second item is the body's own hash, and counts only if that hash is reached.
     """
     seal = F.xxhash64(body).cast("string")
-    sealed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), seal, F.lit("]")))
-    intact = F.filter(F.array(sealed), lambda items: text_at(items, "$[1]") == seal)
-    return F.try_variant_get(F.get(intact, 0), "$[0]", sql_type)
+    marked = F.regexp_replace(body, f'"{_REST_OF_STRING}', f'"{_MARK}$1')
+    sealed = F.from_json(F.concat(F.lit("["), marked, F.lit(","), seal, F.lit("]")), "array<string>", _STRICT)
+    return F.get(F.get(F.filter(F.array(sealed), lambda parts: F.get(parts, 1) == seal), 0), 0)
 
 
-def text_at(document: Column | str, path: str) -> Column:
-    """The value at `path` as text; null if it is absent or a JSON null."""
-    return F.try_variant_get(document, path, "string")
+def _opened(document: Column | str, bracket: str, sql_type: str) -> Column:
+    """Other kinds of value are kept from the parser, which is slow to refuse them."""
+    fitting = F.filter(F.array(document), lambda text: text.startswith(bracket))
+    return F.from_json(F.get(fitting, 0), sql_type, _STRICT)
+
+
+def is_object(document: Column | str) -> Column:
+    """Whether the document is a JSON object; false for null."""
+    return F.coalesce(F.startswith(document, F.lit("{")), F.lit(False))
+
 
+def items_under(document: Column | str, key: Column | str) -> Column:
+    """The documents in the list under a key that may differ from row to row; null if there is no such list."""
+    members = F.map_entries(_opened(document, "{", "map<string, string>"))
+    named = F.filter(members, lambda member: member["key"] == F.concat(F.lit(_MARK), key))
+    return _opened(F.try_element_at(named, F.lit(-1))["value"], "[", "array<string>")
 
-def _of_kind(document: Column | str, path: str, kind: str, sql_type: str) -> Column:
-    found = F.schema_of_variant(F.try_variant_get(document, path, "variant"))
-    return F.when(found == kind, F.try_variant_get(document, path, sql_type))
+
+def _at(document: Column | str, path: str, convert: Callable[[Column], Column]) -> Column:
+    for key, place in re.findall(r"\.(\w+)|\[(\d+)\]", path):
+        if key:
+            document = _opened(document, "{", f"{_MARK}{key} string")[_MARK + key]
+        else:
+            document = F.get(_opened(document, "[", "array<string>"), int(place))
+    return F.get(F.transform(F.array(document), convert), 0)
+
+
+def _string(value: Column) -> Column:
+    return F.when(value.startswith(_MARK), F.substr(value, F.lit(2)))
+
+
+def text_at(document: Column | str, path: str) -> Column:
+    """The value at a path such as '$.errors[0].message' as text; null if it is absent or a JSON null."""
+    marked_string = f'"{_MARK}{_REST_OF_STRING}'
+    return _at(document, path, lambda value: F.coalesce(_string(value), F.regexp_replace(value, marked_string, '"$1')))
 
 
 def string_at(document: Column | str, path: str) -> Column:
     """The value at `path` if it is a JSON string."""
-    return _of_kind(document, path, "STRING", "string")
+    return _at(document, path, _string)
 
 
 def integer_at(document: Column | str, path: str) -> Column:
     """The value at `path` if it is a JSON integer of 32 bits."""
-    return _of_kind(document, path, "BIGINT", "int")
+    return _at(document, path, lambda value: value.try_cast("int"))
 
 
 def boolean_at(document: Column | str, path: str) -> Column:
     """The value at `path` if it is a JSON boolean."""
-    return _of_kind(document, path, "BOOLEAN", "boolean")
+    return _at(document, path, lambda value: F.when(value.isin("true", "false"), value == "true"))

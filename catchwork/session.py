@@ -16,7 +16,6 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Loops and micro-batches run the same plans again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Streaming state holds every household or form ever seen, which no heap has room for.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catchwork.functions.json_fields import integer_at, parse_whole, text_at
+from catchwork.functions.json_fields import integer_at, is_object, items_under, parse_whole, text_at
 from catchwork.functions.text import is_blank
 from catchwork.operators.columns import require_columns
 from catchwork.operators.keyed import keep_last
@@ -22,10 +22,10 @@ ENVELOPES = {
     "locations": "results",
     "data_elements": "dataElements",
 }
-# The columns of each snapshot, and the columns of `entry_columns` that they are read from.
+# The columns of each snapshot, its key first, and the columns of `entry_columns` that they are read from.
 _SNAPSHOT_COLUMNS = {
     "org_units": {"unit_id": "entry_id", "unit_name": "entry_name", "unit_level": "unit_level", "parent": "parent"},
-    "existing_users": {"user_id": "entry_id", "username": "username"},
+    "existing_users": {"username": "username", "user_id": "entry_id"},
     "user_groups": {"group_id": "entry_id", "group_name": "entry_name"},
     "locations": {"location_uuid": "entry_id", "location_name": "entry_name", "parent_uuid": "parent_uuid"},
 }
@@ -64,18 +64,15 @@ def load_pages(spark: SparkSession, source: Source, envelope: str | None) -> Dat
 
 
 def _with_entry_lists(pages: DataFrame) -> DataFrame:
-    document = parse_whole("body", "map<string, variant>")
-    parsed = pages.withColumn("document", F.when(F.col("http_status") == 200, document))
-    entries = F.try_variant_get(F.try_element_at("document", F.col("envelope")), "$", "array<variant>")
-    return parsed.select(
-        "page_id", "envelope", "fetched_at", F.isnotnull("document").alias("readable"), entries.alias("entries")
-    )
+    parsed = pages.withColumn("document", F.when(F.col("http_status") == 200, parse_whole("body")))
+    entries = items_under("document", "envelope").alias("entries")
+    return parsed.select("page_id", "envelope", "fetched_at", is_object("document").alias("readable"), entries)
 
 
 def unwrap_pages(pages: DataFrame) -> DataFrame:
-    """One row per `entry`, a variant, with its `position`; an unreadable page gives one row at position 0."""
+    """One row per `entry`, a document, with its `position`; an unreadable page gives one row at position 0."""
     readable = F.col("readable")
-    listed = F.when(readable, F.col("entries")).otherwise(F.array(F.lit(None).cast("variant")))
+    listed = F.when(readable, F.col("entries")).otherwise(F.array(F.lit(None).cast("string")))
     return (
         _with_entry_lists(pages)
         .select("page_id", "envelope", "fetched_at", readable, F.posexplode_outer(listed).alias("place", "entry"))
@@ -122,12 +119,13 @@ def page_problems(entries: DataFrame, identifier: str) -> DataFrame:
 def load_snapshot(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """One of the tables `org_units`, `existing_users`, `user_groups` and `locations`, as is or from JSON.
 
-    Of JSON entries with one ID the last counts. A file that is cut or holds no such collection is an error.
+    Users are known by their username and all else by its ID; of JSON entries with one such key the last counts.
+    An entry without it is an error, as is a file that is cut or holds no such collection.
     """
     columns = _SNAPSHOT_COLUMNS[name]
     table = as_table(spark, source)
     if table is not None:
-        return require_columns(table, [column for column in columns if column != "parent_uuid"])
+        return require_columns(table, [column for column in columns if column not in ("parent_uuid", "user_id")])
 
     pages = materialize(read_json_pages(spark, source, ENVELOPES[name]))
     if pages.isEmpty():
@@ -135,8 +133,10 @@ def load_snapshot(spark: SparkSession, source: Source, name: str) -> DataFrame:
     require_readable(_with_entry_lists(pages).withColumn("readable", F.isnotnull("entries")))
 
     parent = F.struct(F.col("parent_id").alias("id"), F.col("parent_name").alias("name"))
-    entries = entry_columns(unwrap_pages(pages)).where(F.isnotnull("entry_id"))
-    latest = materialize(keep_last(entries, ["entry_id"], ["page_id", "position"]))
+    key = next(iter(columns.values()))
+    latest = materialize(keep_last(entry_columns(unwrap_pages(pages)), [key], ["page_id", "position"]))
+    if unusable := latest.where(F.isnull(key)).first():
+        raise UnreadableSnapshot(f"Entry {unusable.position} of page {unusable.page_id} has no {next(iter(columns))}")
     ordered = number_rows(latest, ["page_id", "position"], name="row_order")
     fields = (F.col(field).alias(column) for column, field in columns.items())
     return materialize(
