@@ -16,11 +16,9 @@ from catchwork.functions.numbers import units_needed
 from catchwork.operators.columns import MissingColumns, computed_once
 from catchwork.operators.ordering import number_rows, running_totals
 from catchwork.sources.text_files import numbered_lines
-from catchwork.storage import child, literal, materialize, modified_times
+from catchwork.storage import child, literal, materialize, modified_times, walk
 
 CSV_SUFFIX = ".csv"
-# Quotes that lie more lines apart than this are two stray ones, and the lines between are records of their own.
-MOST_LINE_BREAKS = 100_000
 
 _ENDS_IN_OPEN_CELL = rf'\A(?:{CELL},)*+"{QUOTED_TEXT}\z'
 # Allowing stray quotes after a line break would let the start of a record pass for the rest of one.
@@ -29,12 +27,20 @@ _KEEPS_CELL_OPEN = rf'\A{QUOTED_TEXT}(?:",(?:{_TIDY_CELL},)*+"{QUOTED_TEXT})?+\z
 _CLOSES_OPEN_CELL = rf'\A{QUOTED_TEXT}"(?:,{_TIDY_CELL})*+\r?\z'
 
 
+def _newest_name(times: Mapping[str, int]) -> str | None:
+    return max(sorted(name for name in times if name.endswith(CSV_SUFFIX)), key=times.get, default=None)
+
+
 def newest_csv(spark: SparkSession, folder: str) -> str:
     """The path of a folder's most recently changed CSV file; a tie goes to the least name."""
-    times = modified_times(spark, folder, f"*{CSV_SUFFIX}")
-    if not times:
-        raise FileNotFoundError(f"There is no CSV file in {folder}")
-    return child(folder, max(sorted(times), key=times.get))
+    if name := _newest_name(modified_times(spark, folder, f"*{CSV_SUFFIX}")):
+        return child(folder, name)
+    raise FileNotFoundError(f"There is no CSV file in {folder}")
+
+
+def newest_csv_files(spark: SparkSession, root: str) -> dict[str, str | None]:
+    """The name of the newest CSV file, if there is any, in each folder below `root`. Empty files count too."""
+    return {folder: _newest_name(times) for folder, times in walk(spark, root)}
 
 
 def _file_columns(uri: Column | str) -> tuple[Column, Column]:
@@ -42,12 +48,6 @@ def _file_columns(uri: Column | str) -> tuple[Column, Column]:
     return F.regexp_replace(path, "/[^/]*+$", "").alias("folder"), F.substring_index(path, "/", -1).alias("file_name")
 
 
-def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """`folder`, `file_name` and `modified_at` of every file below a folder that is not empty. None is opened."""
-    files = spark.read.load(literal(root), "binaryFile", recursiveFileLookup=True)
-    return files.select(*_file_columns("_metadata.file_path"), F.col("modificationTime").alias("modified_at"))
-
-
 def read_csv_lines(spark: SparkSession, *paths: str) -> DataFrame:
     """The records of UTF-8 CSV files, or of all below a folder, shaped like the `export_lines` table.
 
@@ -81,7 +81,7 @@ def _record_spans(lines: DataFrame) -> DataFrame:
         number_rows(materialize(stretches.where("opens OR closes")), ["line_id"], ["stretch"])
         .groupBy("stretch", units_needed(F.col("position"), 2).alias("pair"))
         .agg(F.min(F.when(F.col("opens"), F.col("line_id"))).alias("first"), F.max("line_id").alias("last"))
-        .where((F.col("last") - F.col("first")).between(1, MOST_LINE_BREAKS))
+        .where(F.col("last") > F.col("first"))
     )
 
 

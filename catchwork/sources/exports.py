@@ -17,8 +17,8 @@ from catchwork.sources.csv_files import (
     has_columns,
     header_layouts,
     is_record,
-    list_files,
     newest_csv,
+    newest_csv_files,
     read_csv_lines,
     shared_columns,
     split_records,
@@ -150,15 +150,18 @@ def read_export(spark: SparkSession, path: str, required: Sequence[str] = FACILI
 def load_drop_folders(spark: SparkSession, source: Source) -> tuple[DataFrame, DataFrame]:
     """The export lines and the distinct folders of a table of lines, or of the drop folders below a path.
 
-    Below a path, only each folder's newest CSV file is opened.
+    Below a path, only each folder's newest CSV file is opened. An empty one counts as having an empty header.
     """
-    files = lines = as_table(spark, source)
-    if lines is None:
-        files = materialize(list_files(spark, source))
-        # One path per folder is less than the listing that Spark holds for any read of these files.
-        newest = [child(*file) for file in newest_files(files).select(FILE_KEY).collect()]
-        lines = materialize(read_csv_lines(spark, *newest)) if newest else empty_table(spark, "export_lines")
-    return lines, files.select("folder").distinct()
+    if (lines := as_table(spark, source)) is not None:
+        return lines, lines.select("folder").distinct()
+    # One name per folder is less than the listing that Spark holds for any read of these files.
+    newest = newest_csv_files(spark, source)
+    files = spark.createDataFrame(list(newest.items()), "folder string, file_name string")
+    paths = [child(folder, name) for folder, name in newest.items() if name]
+    lines = materialize(read_csv_lines(spark, *paths)) if paths else empty_table(spark, "export_lines")
+    empty_files = files.dropna().join(lines.where(F.col("line_no") == 0), FILE_KEY, "anti")
+    empty_headers = materialize(empty_files.withColumns({"line_no": F.lit(0), "line_text": F.lit("")}))
+    return lines.unionByName(empty_headers, allowMissingColumns=True), files.select("folder")
 
 
 def load_registrations(spark: SparkSession, source: Source, required: Sequence[str]) -> Export:

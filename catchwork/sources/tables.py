@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from catchwork.sinks.tables import current_versions
 from catchwork.storage import child, exists, holds, read_parquet
@@ -48,8 +49,11 @@ _DEEPEST_PARTITION = 3
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table `<data_dir>/<name>.parquet` under its fixed schema."""
-    return read_parquet(spark, [child(data_dir, f"{name}.parquet")], SCHEMAS[name])
+    """The table `<data_dir>/<name>.parquet` under its fixed schema. A column that it lacks is absent, not null."""
+    path = child(data_dir, f"{name}.parquet")
+    stored = read_parquet(spark, [path]).columns
+    present = [field for field in StructType.fromDDL(SCHEMAS[name]) if field.name in stored]
+    return read_parquet(spark, [path], StructType(present))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

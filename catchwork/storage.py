@@ -77,6 +77,28 @@ def modified_times(spark: SparkSession, folder: str, pattern: str) -> dict[str,
     return {status.getPath().getName(): status.getModificationTime() for status in files}
 
 
+def walk(spark: SparkSession, root: str) -> Iterator[tuple[str, dict[str, int]]]:
+    """Each folder from `root` down that holds files, or below it nothing at all, with the times of its files.
+
+    Unlike Spark's own listing this sees empty files and folders. Like it, it skips names that start with '_' or '.'.
+    """
+    files, target = _open(spark, root)
+    waiting = [top := files.makeQualified(target)]
+    while waiting:
+        folder, times, inner = waiting.pop(), {}, []
+        for status in files.listStatus(folder):
+            path = status.getPath()
+            if (name := path.getName()).startswith(("_", ".")):
+                continue
+            if status.isDirectory():
+                inner.append(path)
+            else:
+                folder, times[name] = path.getParent(), status.getModificationTime()
+        waiting += inner
+        if times or not (inner or folder is top):
+            yield folder.toString(), times
+
+
 def read_parquet(
     spark: SparkSession, paths: Iterable[str], schema: StructType | str | None = None, **options: str
 ) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 
 from catchwork import cli
 from catchwork.operators.columns import MissingColumns
-from catchwork.plans.distribution import drop_folders, facility, handouts, worker
+from catchwork.plans.distribution import drop_folders, facility, handouts, queries, steps, worker
 from catchwork.sinks.groups import GroupedTable
 from catchwork.sinks.report import is_complete, read_list
 from catchwork.sources.exports import EXPORT_HEADERS, WORKER_PLAN_NEEDS
@@ -165,3 +165,27 @@ def test_ingest_replaces_just_the_folders_it_reads_even_with_nothing(spark, tmp_
     kept = grouped(output, "households").collect()
     assert [(Path(row.folder).name, row.line_no) for row in kept] == [("one", number) for number in range(1, 9)]
     assert grouped(output, "quarantine").count() == 1
+
+
+def test_an_empty_newest_export_and_an_empty_folder_are_reported(spark, tmp_path, output):
+    drop(tmp_path / "drops" / "emptied" / "old.csv", EXPORT, hour=1)
+    drop(tmp_path / "drops" / "emptied" / "new.csv", "", hour=2)
+    drop(tmp_path / "drops" / "sound 100%+é" / "old.csv", EXPORT, hour=1)
+    (tmp_path / "drops" / "silent").mkdir()
+    plans = drop_folders.run_drop_folder_plans(spark, str(tmp_path / "drops"), output.root)
+    assert {Path(folder).name for (folder,) in rows_of(plans, "folder")} == {"sound 100%+é"}
+    problems = [
+        (Path(folder).name, *rest) for folder, *rest in rows_of(output.read("problems"), "folder file_name problem")
+    ]
+    assert problems == [("emptied", "new.csv", "missing_columns"), ("silent", None, "no_csv")]
+
+
+def test_a_stored_table_without_required_columns_gives_no_plan(spark, datasets, tmp_path):
+    stored = spark.read.parquet(f"{datasets['awkward']}/registrations.parquet")
+    stored.drop("members", "household_id").write.parquet(str(tmp_path / "registrations.parquet"))
+    for plan in (queries.facility_plan, queries.worker_plan):
+        with pytest.raises(MissingColumns, match="household_id, members"):
+            plan(spark, str(tmp_path))
+    assert set(steps.select_available(spark, str(tmp_path)).columns) == EXPORT_HEADERS.keys() - {
+        "members", "household_id"
+    }

@@ -40,9 +40,15 @@ def test_stray_quotes_at_the_end_of_cells_join_no_lines(spark, tmp_path):
     assert rows_of(csv_files.read_csv_lines(spark, str(tmp_path)), "line_no line_text") == list(enumerate(records))
 
 
-def test_cells_stay_open_neither_across_files_nor_without_end(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_files, "MOST_LINE_BREAKS", 2)
-    files = {"a.csv": ["A,B", '1,"cut'], "b.csv": ["A,B", '2,5"'], "c.csv": ["A,B", '3,"cut', "4,x", "5,x", '6,5"']}
+def test_a_closed_cell_may_hold_any_number_of_line_breaks(spark, tmp_path):
+    records = ["A,B", '1,"' + "2,x\n" * 100_001 + '"', "3,y"]
+    (tmp_path / "a.csv").write_text("\n".join(records))
+    lines = rows_of(csv_files.read_csv_lines(spark, str(tmp_path)), "line_no line_text")
+    assert lines == list(zip([0, 1, 100_003], records))
+
+
+def test_cells_do_not_stay_open_across_files(spark, tmp_path):
+    files = {"a.csv": ["A,B", '1,"cut'], "b.csv": ["A,B", '2,5"']}
     for name, records in files.items():
         (tmp_path / name).write_text("\n".join(records))
     lines = rows_of(csv_files.read_csv_lines(spark, str(tmp_path)), "line_id file_name line_no line_text")
@@ -96,3 +102,20 @@ def test_an_unreadable_snapshot_is_never_taken_for_an_empty_one(spark, tmp_path,
 def test_a_missing_snapshot_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         snapshots.load_snapshot(spark, str(tmp_path / "gone"), "org_units")
+
+
+def test_users_are_known_by_their_username_and_an_entry_without_one_is_an_error(spark, tmp_path):
+    (tmp_path / "1.json").write_text('{"users":[{"username":"amoyo"},{"username":"btembo"},{"username":"amoyo"}]}')
+    users = snapshots.load_snapshot(spark, str(tmp_path), "existing_users")
+    assert rows_of(users, "username") == [("amoyo",), ("btembo",)]
+    (tmp_path / "2.json").write_text('{"users":[{"id":"u1"}]}')
+    with pytest.raises(snapshots.UnreadableSnapshot, match="Entry 1 of page 2 has no username"):
+        snapshots.load_snapshot(spark, str(tmp_path), "existing_users")
+
+
+def test_pages_may_repeat_keys_and_strings_never_pass_for_lists_or_numbers(spark):
+    entries = [{"id": 7, "level": "3", "parent": '{"id":"p"}'}, '{"id":"x"}']
+    bodies = ['{"a":1,"a":2,"users":[{"id":"old","id":"new"}]}', '{"users":"[{}]"}', json.dumps({"users": entries})]
+    pages = table(spark, "api_pages", "envelope http_status body", *(("users", 200, body) for body in bodies))
+    found = rows_of(snapshots.entry_columns(snapshots.unwrap_pages(pages)), "readable entry_id unit_level parent_id")
+    assert found == [(True, None, None, None), (True, "7", None, None), (True, "new", None, None)]
