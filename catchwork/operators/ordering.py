@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -31,18 +31,21 @@ SAMPLES_PER_SLICE = 8
 _KEY, _SLICE, _HOME_SLICE = "_key", "_slice", "_home_slice"
 
 
+def _sort_key(rows: DataFrame, names: Sequence[str]) -> Column:
+    """Cuts travel as JSON, which would round timestamps to milliseconds."""
+    kinds = dict(rows.dtypes)
+    return F.struct(*(F.unix_micros(name).alias(name) if kinds[name] == "timestamp" else name for name in names))
+
+
 class _Slices:
     """Cuts in a table's sort order. Slice `s` holds the keys after cut `s - 1`, up to cut `s`."""
 
     def __init__(self, rows: DataFrame, group: Sequence[str], order: Sequence[str]):
         self._group, self._order = list(group), list(order)
-        kinds = dict(rows.dtypes)
-        # Cuts travel as JSON, which would round timestamps to milliseconds.
-        fields = (F.unix_micros(name).alias(name) if kinds[name] == "timestamp" else name for name in [*group, *order])
-        keyed = rows.withColumns({_KEY: F.struct(*fields), _SLICE: F.lit(0)})
+        keyed = rows.withColumn(_KEY, _sort_key(rows, [*group, *order]))
         self.cuts = self._sample(keyed.select(_KEY))
         self._cut_array = F.from_json(F.lit(f"[{','.join(self.cuts)}]"), ArrayType(keyed.schema[_KEY].dataType))
-        self.rows = self._search(keyed)
+        self.rows = self._search(keyed, _SLICE, lambda cut: cut < F.col(_KEY))
 
     def _sample(self, keys: DataFrame) -> list[str]:
         """Evenly spaced keys of a sample whose size follows the number of slices, not of input partitions."""
@@ -54,14 +57,25 @@ class _Slices:
         drawn = keys.where(F.pmod(F.xxhash64(_KEY), F.lit(size)) < slices * SAMPLES_PER_SLICE).distinct()
         return [row[0] for row in drawn.orderBy(_KEY).select(F.to_json(_KEY)).collect()[::SAMPLES_PER_SLICE]]
 
-    def _search(self, rows: DataFrame) -> DataFrame:
-        """Count the cuts below each key by binary search. One projection per step keeps it in generated code."""
-        below = F.col(_SLICE)
+    def _search(self, rows: DataFrame, name: str, is_below: Callable[[Column], Column]) -> DataFrame:
+        """Count the cuts below each row by binary search. One projection per step keeps it in generated code."""
+        rows, below = rows.withColumn(name, F.lit(0)), F.col(name)
         for power in reversed(range(len(self.cuts).bit_length())):
             further = below + 2**power
-            rows = rows.withColumn(_SLICE, F.when(self.cut(further - 1) < F.col(_KEY), further).otherwise(below))
+            rows = rows.withColumn(name, F.when(is_below(self.cut(further - 1)), further).otherwise(below))
         return rows
 
+    def to_own_slices(self, per_group: DataFrame) -> DataFrame:
+        """Each row of a table with one row per group, once for every slice that its group can reach."""
+
+        def group_of(cut: Column) -> Column:
+            return F.when(cut.isNotNull(), F.struct(*(cut[name].alias(name) for name in self._group)))
+
+        keyed = per_group.withColumn(_KEY, _sort_key(per_group, self._group))
+        keyed = self._search(keyed, _HOME_SLICE, lambda cut: group_of(cut) < F.col(_KEY))
+        keyed = self._search(keyed, _SLICE, lambda cut: group_of(cut) <= F.col(_KEY))
+        return keyed.select(*per_group.columns, F.explode(F.sequence(_HOME_SLICE, _SLICE)).alias(_SLICE))
+
     def cut(self, number: Column) -> Column:
         """The key at that cut; null if there is no such cut."""
         return F.get(self._cut_array, number)
@@ -124,6 +138,26 @@ def number_rows(rows: DataFrame, order: Sequence[str], group: Sequence[str] = ()
     return running_totals(rows, {name: F.lit(1)}, order, group)
 
 
+class GroupNumbering:
+    """`number_rows` by group, together with a join to a table of the groups that costs no second shuffle."""
+
+    def __init__(self, rows: DataFrame, order: Sequence[str], group: Sequence[str]):
+        self._slices, self._group = _Slices(rows, group, order), list(group)
+        (self._before,) = self._slices.carried([F.lit(1)])
+
+    def numbered(self, per_group: DataFrame | None = None) -> DataFrame:
+        """The rows with their `position`, and with the columns that `per_group` has for their group."""
+        slices, is_row = self._slices, F.isnotnull(_HOME_SLICE)
+        rows = slices.rows.withColumn(_HOME_SLICE, F.col(_SLICE))
+        so_far = slices.window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        added = {"position": F.count(_HOME_SLICE).over(so_far) + self._before}
+        if per_group is not None:
+            rows = rows.unionByName(slices.to_own_slices(per_group), allowMissingColumns=True)
+            whole = slices.window().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+            added |= {name: F.first(name, True).over(whole) for name in per_group.columns if name not in self._group}
+        return slices.gather(rows).withColumns(added).where(is_row).drop(_SLICE, _HOME_SLICE)
+
+
 def number_after(rows: DataFrame, order: Sequence[str], earlier: DataFrame) -> DataFrame:
     """Give new rows a `row_order` that goes on from the last one of an `earlier` table."""
     (last_row,) = earlier.agg(F.max("row_order")).first()

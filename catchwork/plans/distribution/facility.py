@@ -13,7 +13,7 @@ from catchwork.functions.names import facility_label, facility_of
 from catchwork.functions.nets import bale_columns, nets_for
 from catchwork.functions.numbers import total
 from catchwork.operators.columns import fill_defaults, require_columns
-from catchwork.operators.ordering import number_rows
+from catchwork.operators.ordering import GroupNumbering, number_rows
 from catchwork.session import together
 from catchwork.sinks.report import with_labels, write_lists, write_summary
 from catchwork.sinks.tables import OutputFolder
@@ -92,10 +92,18 @@ def facility_index(labelled: DataFrame) -> DataFrame:
     return number_rows(labelled, ["label", "facility"]).select("facility", "label", "position", "detail_rows")
 
 
+def _list_order(rows: DataFrame) -> GroupNumbering:
+    return GroupNumbering(rows, ["row_order"], ["facility"])
+
+
+def _as_lists(numbered: DataFrame) -> DataFrame:
+    leading = ["row_order", "facility", "position"]
+    return numbered.select(*leading, *numbered.drop(*leading).columns)
+
+
 def facility_lists(rows: DataFrame) -> DataFrame:
     """Each facility's rows, numbered in the order of the export."""
-    leading = ["row_order", "facility", "position"]
-    return number_rows(rows, ["row_order"], ["facility"]).select(*leading, *rows.drop(*leading).columns)
+    return _as_lists(_list_order(rows).numbered())
 
 
 def report_name(run_at: datetime) -> str:
@@ -114,10 +122,12 @@ def run_facility_plan(spark: SparkSession, registrations: Source, output: str, r
         report.write("rejects", export.quarantine)
 
     rows = facility_rows(export.registrations)
-    totals, lists = together(spark, lambda: materialize(facility_totals(rows)), lambda: facility_lists(rows))
-    plan, _ = together(
-        spark,
-        lambda: write_summary(report, facility_summary(totals), HEADERS),
-        lambda: write_lists(report, lists, "facility", labelled_facilities(totals), facility_index),
-    )
+    totals, order = together(spark, lambda: materialize(facility_totals(rows)), lambda: _list_order(rows))
+
+    def write_labelled_lists() -> None:
+        labels = labelled_facilities(totals)
+        lists = _as_lists(order.numbered(labels.select("facility", "label")))
+        write_lists(report, lists, "facility", lambda: facility_index(labels))
+
+    plan, _ = together(spark, lambda: write_summary(report, facility_summary(totals), HEADERS), write_labelled_lists)
     return plan

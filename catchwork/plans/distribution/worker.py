@@ -13,7 +13,7 @@ from catchwork.functions.nets import bale_columns, nets_for
 from catchwork.functions.text import or_empty
 from catchwork.operators.columns import fill_defaults, require_columns, select_available, split_null_keys
 from catchwork.operators.keyed import keep_last
-from catchwork.operators.ordering import number_rows
+from catchwork.operators.ordering import GroupNumbering, number_rows
 from catchwork.plans.distribution.facility import MEASURES
 from catchwork.session import together
 from catchwork.sinks.report import with_labels, write_lists, write_summary
@@ -106,10 +106,17 @@ def worker_index(labelled: DataFrame) -> DataFrame:
     return numbered.select("created_by", "label", "position", F.col("households").alias("detail_rows"))
 
 
+def _list_order(rows: DataFrame) -> GroupNumbering:
+    return GroupNumbering(rows, ["household_id"], ["created_by"])
+
+
+def _as_lists(numbered: DataFrame) -> DataFrame:
+    return select_available(numbered, [*HOUSEHOLD_KEY, "position", *_LIST_COLUMNS, "label"])
+
+
 def worker_lists(rows: DataFrame) -> DataFrame:
     """Each worker's households, numbered by ID."""
-    numbered = number_rows(rows, ["household_id"], ["created_by"])
-    return select_available(numbered, [*HOUSEHOLD_KEY, "position", *_LIST_COLUMNS])
+    return _as_lists(_list_order(rows).numbered())
 
 
 def report_suffix(run_at: datetime) -> str:
@@ -132,10 +139,12 @@ def run_worker_plan(spark: SparkSession, registrations: Source, output: str, run
     rows, _ = together(
         spark, lambda: materialize(worker_rows(export.registrations)), lambda: report.write("rejects", rejects)
     )
-    totals, lists = together(spark, lambda: materialize(worker_totals(rows)), lambda: worker_lists(rows))
-    plan, _ = together(
-        spark,
-        lambda: write_summary(report, worker_summary(totals), HEADERS),
-        lambda: write_lists(report, lists, "created_by", labelled_workers(totals), worker_index),
-    )
+    totals, order = together(spark, lambda: materialize(worker_totals(rows)), lambda: _list_order(rows))
+
+    def write_labelled_lists() -> None:
+        labels = labelled_workers(totals)
+        lists = _as_lists(order.numbered(labels.select("created_by", "label")))
+        write_lists(report, lists, "created_by", lambda: worker_index(labels))
+
+    plan, _ = together(spark, lambda: write_summary(report, worker_summary(totals), HEADERS), write_labelled_lists)
     return plan

@@ -53,15 +53,9 @@ def write_detail(report: OutputFolder, detail: DataFrame, key: str) -> DataFrame
     return report.write("detail", detail.sortWithinPartitions(key, "position"))
 
 
-def write_lists(
-    report: OutputFolder, detail: DataFrame, key: str, labels: DataFrame, index_of: Callable[[DataFrame], DataFrame]
-) -> None:
-    """Write the `detail` part with each group's label, and the `index` part made from the labels."""
-    together(
-        report.spark,
-        lambda: write_detail(report, detail.join(labels.select(key, "label"), key, "left"), key),
-        lambda: report.write("index", index_of(labels)),
-    )
+def write_lists(report: OutputFolder, labelled_detail: DataFrame, key: str, index: Callable[[], DataFrame]) -> None:
+    """Write the `detail` part and the `index` part."""
+    together(report.spark, lambda: write_detail(report, labelled_detail, key), lambda: report.write("index", index()))
 
 
 def is_complete(report: OutputFolder) -> bool:

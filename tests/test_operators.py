@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from catchwork.operators import graphs, keyed, near_duplicates, ordering
 from catchwork.operators.batches import by_key, in_time_order
 from catchwork.operators.trees import ancestry
+from catchwork.storage import materialize
 from tests.brute_force import levenshtein
 from tests.support import rows_of
 
@@ -52,6 +53,22 @@ def test_numbering_spreads_a_hot_group_over_tasks(skewed, settings):
     assert max(rows_of(hot, "rows"))[0] < SIZE / 2 * 0.4
 
 
+def test_a_table_of_groups_rides_with_the_numbering_shuffle(skewed):
+    labels = materialize(skewed.select("group").distinct().withColumn("label", F.xxhash64("group")))
+    found = ordering.GroupNumbering(skewed, ["moment", "id"], ["group"]).numbered(labels)
+    position = F.row_number().over(Window.partitionBy("group").orderBy("moment", "id"))
+    expected = skewed.withColumns({"position": position, "label": F.xxhash64("group")})
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert rows_of(found, "id position label") == rows_of(expected, "id position label")
+
+
+def test_slices_stay_bounded_whatever_the_partitions_of_the_input(skewed, monkeypatch):
+    monkeypatch.setattr(ordering, "MOST_SLICE_ROWS", 100)
+    few, many = (ordering._Slices(skewed.repartition(parts), ["group"], ["id"]) for parts in (2, 40))
+    assert few.cuts == many.cuts and len(few.cuts) == pytest.approx(SIZE / 100, rel=0.1)
+    assert max(rows for _, rows in few.rows.groupBy("_slice").count().collect()) < 400
+
+
 def test_lookup_lets_spark_split_a_hot_key(skewed, settings):
     settings(
         {
