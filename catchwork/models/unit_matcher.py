@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catchwork.functions.names import facility_of
-from catchwork.functions.similarity import grams
+from catchwork.functions.similarity import edit_score, grams
 from catchwork.functions.text import match_text, or_empty, words
 from catchwork.models.training import DECIMALS, in_fixed_order, in_split, split_of
 from catchwork.operators.keyed import lookup, spread
-from catchwork.operators.name_matching import NAME_KEY, leading_pairs
+from catchwork.operators.name_matching import NAME_KEY, plausible_pairs
 from catchwork.plans.accounts.matching import CHOICE_KEY, candidate_units, distinct_choices, typed_names
 from catchwork.plans.hierarchy.catchments import extract_catchments
 from catchwork.sinks.tables import OutputFolder
@@ -26,17 +26,26 @@ from catchwork.storage import materialize
 
 REGULARISATION = 1e-3
 MOST_ITERATIONS = 30
-RUNNERS_UP = 2
 # What people put between an area and its facility, in either order.
 PART_SEPARATOR = r"[/,;]| - "
 
 
+def _area() -> Column:
+    return match_text(F.substring_index("unit_name", "(", 1))
+
+
 def propose_pairs(typed: DataFrame, choices: DataFrame) -> DataFrame:
-    """The leading choices of each typed name, read whole and part by part, with their best edit `score`."""
+    """The candidates of each typed name, read whole and part by part, with their best edit `score`.
+
+    They are its plausible choices and those whose area is spelt just so, whatever the size of the district.
+    """
     parts = F.array_remove(F.transform(F.split(or_empty("org_unit_name"), PART_SEPARATOR), match_text), "")
     reading = F.explode(F.array_prepend(parts, F.col("name")))
     readings = materialize(typed.select("scope", F.col("name").alias("typed"), reading.alias("name")).distinct())
-    leaders = leading_pairs(readings.select(NAME_KEY).distinct(), choices, places=1 + RUNNERS_UP)
+    names = readings.select(NAME_KEY).distinct()
+    same_area = choices.select("scope", _area().alias("name"), "choice").join(names, NAME_KEY, "semi")
+    same_area = same_area.withColumn("score", edit_score(F.col("name"), F.col("choice")))
+    leaders = plausible_pairs(names, choices).unionByName(same_area)
     pair = ["scope", "typed", "choice"]
     per_pair = spread(leaders.join(readings, NAME_KEY), *pair).groupBy(pair)
     return per_pair.agg(F.max("score").alias("score")).withColumnRenamed("typed", "name")
@@ -58,11 +67,11 @@ def pair_features(pairs: DataFrame) -> DataFrame:
         return grams(F.concat(F.lit(" "), text, F.lit(" ")), 3)
 
     name, area = F.col("name"), F.col("area")
-    described = pairs.withColumn("area", match_text(F.substring_index("unit_name", "(", 1))).withColumns(
+    described = pairs.withColumn("area", _area()).withColumns(
         {"name_grams": trigrams(name), "area_grams": trigrams(area), "name_words": words(name)}
     )
     name_grams, name_words = F.col("name_grams"), F.col("name_words")
-    facility_word = F.slice(words(match_text(facility_of("unit_name"))), 1, 1)
+    facility_words = words(match_text(facility_of("unit_name")))
     likeness = F.array(
         F.col("score") / 100,
         F.greatest(_closeness(name, area), _closeness(name, F.col("choice"))),
@@ -71,7 +80,8 @@ def pair_features(pairs: DataFrame) -> DataFrame:
         _share(F.col("area_grams"), name_grams),
         _share(name_words, words("choice")),
         _share(words(area), name_words),
-        _share(facility_word, name_words),
+        _share(facility_words, name_words),
+        _share(F.slice(facility_words, 1, 1), name_words),
         _share(grams(area, 1), grams(name, 1)),
     )
     return described.select(*pairs.columns, likeness.alias("likeness"))

@@ -155,9 +155,9 @@ def close_pairs(names: DataFrame, choices: DataFrame, search: Search = MISTYPED)
 
 
 def scan_leaders(
-    names: DataFrame, choices: DataFrame, scorer: Scorer = EDIT, places: int = 1, floor: Column | int = 0
+    names: DataFrame, choices: DataFrame, scorer: Scorer = EDIT, places: int | None = 1, floor: Column | int = 0
 ) -> DataFrame:
-    """Compare names with their scope tile by tile, keeping a tile's first `places` that reach the name's `floor`."""
+    """Compare names with their scope tile by tile, keeping a tile's first `places`, or all, from the name's `floor`."""
     texts = _both_sides(names, choices, floor)
     is_name = F.col("is_name")
     grid = texts.groupBy("scope").agg(
@@ -181,13 +181,36 @@ def scan_leaders(
     return tiles.applyInPandas(lambda tile: tile_leaders(tile, tile_scorer, places), _SCORED)
 
 
-def leading_pairs(
-    names: DataFrame, choices: DataFrame, scorer: Scorer = EDIT, places: int = 1, floor: int = 0
-) -> DataFrame:
-    """Scored pairs that hold every name's best choices from `floor` up, and more runners-up for more `places`."""
-    large_scopes = choices.groupBy("scope").count().where(F.col("count") >= INDEXED_CHOICES)
+def _large_scopes(choices: DataFrame) -> DataFrame:
+    return choices.groupBy("scope").count().where(F.col("count") >= INDEXED_CHOICES)
+
+
+def acceptable_pairs(names: DataFrame, choices: DataFrame, scorer: Scorer = EDIT) -> DataFrame:
+    """Every name with every `choice` whose `score` is acceptable. Only the edit score can use the seed index."""
+    columns, large_scopes = [*NAME_KEY, "choice", "score"], _large_scopes(choices)
+    if scorer != EDIT or large_scopes.isEmpty():
+        return scan_leaders(names, choices, scorer, None, ACCEPTED_SCORE).select(columns)
+    large_scopes = materialize(large_scopes)
+    close = close_pairs(*(texts.join(large_scopes, "scope", "semi") for texts in (names, choices)), ACCEPTABLE)
+    found = computed_once(close, score=edit_score(F.col("name"), F.col("choice"))).select(columns)
+    scanned = scan_leaders(names.join(large_scopes, "scope", "anti"), choices, scorer, None, ACCEPTED_SCORE)
+    return found.where(F.col("score") >= ACCEPTED_SCORE).union(scanned.select(columns))
+
+
+def plausible_pairs(names: DataFrame, choices: DataFrame) -> DataFrame:
+    """Each name's acceptable choices, or else all that tie for its best score, or if that is 0 the first choice."""
+    acceptable = materialize(acceptable_pairs(names, choices))
+    best = materialize(_best_of(scan_leaders(names.join(acceptable, NAME_KEY, "anti"), choices)))
+    tied = scan_leaders(best.where(F.col("score") > 0), choices, places=None, floor=F.col("score"))
+    unlike_any = best.where(F.col("score") == 0)
+    return acceptable.union(tied.select(acceptable.columns)).union(unlike_any.select(acceptable.columns))
+
+
+def _leading_pairs(names: DataFrame, choices: DataFrame, scorer: Scorer, floor: int) -> DataFrame:
+    """Scored pairs that hold every name's best choices from `floor` up."""
+    large_scopes = _large_scopes(choices)
     if large_scopes.isEmpty():
-        return scan_leaders(names, choices, scorer, places, floor)
+        return scan_leaders(names, choices, scorer, floor=floor)
 
     large_scopes = materialize(large_scopes)
     indexed = choices.join(large_scopes, "scope", "semi")
@@ -203,18 +226,19 @@ def leading_pairs(
         unsettled = materialize(to_beat.where(best_missed >= F.col("floor")).select(*NAME_KEY, "floor"))
 
     unindexed = names.join(large_scopes, "scope", "anti").select(*NAME_KEY, F.lit(floor).alias("floor"))
-    scanned = scan_leaders(unsettled.unionByName(unindexed), choices, scorer, places, F.col("floor"))
+    scanned = scan_leaders(unsettled.unionByName(unindexed), choices, scorer, floor=F.col("floor"))
     return reduce(DataFrame.unionByName, settling, scanned)
 
 
+def _best_of(pairs: DataFrame) -> DataFrame:
+    first = F.min_by("choice", F.struct("rank", "choice"))
+    per_score = pairs.groupBy(*NAME_KEY, "score").agg(first.alias("choice"), F.sum("copies").alias("n_tied"))
+    return keep_last(per_score, NAME_KEY, ["score"])
+
+
 def best_choices(names: DataFrame, choices: DataFrame, scorer: Scorer = EDIT, floor: int = 0) -> DataFrame:
     """The best `choice`, its `score` and `n_tied`, the units with that score, of every name that reaches `floor`."""
-    per_score = (
-        leading_pairs(names, choices, scorer, floor=floor)
-        .groupBy(*NAME_KEY, "score")
-        .agg(F.min_by("choice", F.struct("rank", "choice")).alias("choice"), F.sum("copies").alias("n_tied"))
-    )
-    return keep_last(per_score, NAME_KEY, ["score"])
+    return _best_of(_leading_pairs(names, choices, scorer, floor))
 
 
 def accepted_choices(names: DataFrame, choices: DataFrame) -> DataFrame:

@@ -200,24 +200,24 @@ def block_tile(names: Sequence[str], choices: Sequence[str], places: int, floors
     return tile.contenders(lambda fits: np.ceil(50 + fits / 2), ratings, places, floors)
 
 
-def tile_leaders(tile: pd.DataFrame, scorer: TileScorer, places: int) -> pd.DataFrame:
-    """Each name's best choices in a tile. The first one's `copies` counts all units that tie with it."""
+def tile_leaders(tile: pd.DataFrame, scorer: TileScorer, places: int | None) -> pd.DataFrame:
+    """Each name's best choices in a tile, or all from its floor up. The first one's `copies` counts all its ties."""
     names, choices = tile[tile["is_name"]], tile[~tile["is_name"]].sort_values(["rank", "text"])
     if names.empty or choices.empty:
         return pd.DataFrame()
+    places = places or len(choices)
     scores = scorer(names["text"].tolist(), choices["text"].tolist(), places, names["floor"].to_numpy())
     leaders = _first_places(scores, places)
     best = np.take_along_axis(scores, leaders, axis=1)
-    copies = np.zeros(best.shape, np.int64)
-    copies[:, 0] = (scores == best[:, :1]) @ choices["copies"].to_numpy()
-    found = pd.DataFrame(
+    tied = (scores == best[:, :1]) @ choices["copies"].to_numpy()
+    name, place = np.nonzero(best != NOT_SCORED)
+    return pd.DataFrame(
         {
             "scope": tile["scope"].iloc[0],
-            "name": names["text"].to_numpy().repeat(best.shape[1]),
-            "choice": choices["text"].to_numpy()[leaders].ravel(),
-            "rank": choices["rank"].to_numpy()[leaders].ravel(),
-            "copies": copies.ravel(),
-            "score": best.ravel(),
+            "name": names["text"].to_numpy()[name],
+            "choice": choices["text"].to_numpy()[leaders[name, place]],
+            "rank": choices["rank"].to_numpy()[leaders[name, place]],
+            "copies": tied[name] * (place == 0),
+            "score": best[name, place],
         }
     )
-    return found[found["score"] != NOT_SCORED]

@@ -46,11 +46,14 @@ def distinct_choices(units: DataFrame) -> DataFrame:
     return materialize(keep_first(units, CHOICE_KEY, _FIRST_UNIT, copies=F.count("*")))
 
 
-def match_catchments(roster: DataFrame, catchments: DataFrame, scorer: Scorer = EDIT) -> DataFrame:
-    """The roster with the best catchment of each row's district, its `score`, `n_tied` and `accepted`."""
+def match_catchments(roster: DataFrame, catchments: DataFrame, scorer: Scorer = EDIT, floor: int = 0) -> DataFrame:
+    """The roster with the best catchment of each row's district, its `score`, `n_tied` and `accepted`.
+
+    A row whose best score is below `floor` gets no catchment, which spares a scan of its whole district.
+    """
     typed = typed_names(roster, F.col("district"))
     choices = distinct_choices(candidate_units(catchments, F.col("district")))
-    best = best_choices(typed.select(NAME_KEY).distinct(), choices, scorer).join(choices, CHOICE_KEY)
+    best = best_choices(typed.select(NAME_KEY).distinct(), choices, scorer, floor).join(choices, CHOICE_KEY)
     return typed.join(best, NAME_KEY, "left").select(
         *roster.columns,
         "unit_id",
