@@ -12,7 +12,7 @@ from catchwork.functions.text import is_blank, strip
 from catchwork.operators.columns import names_that_apply
 from catchwork.operators.keyed import first_by_name, lookup
 from catchwork.plans.accounts.fuzzy import PLAN
-from catchwork.plans.accounts.passwords import PasswordPolicy
+from catchwork.plans.accounts.passwords import PasswordPolicy, lacks_password, write_warnings
 from catchwork.plans.accounts.usernames import capped_usernames
 from catchwork.plans.hierarchy.units import units_by_name
 from catchwork.session import together
@@ -61,20 +61,27 @@ def plan_exact_accounts(
 ) -> DataFrame:
     """Every named roster row with its username, unit, group and request."""
     named = named_rows(roster)
+    for_ledger = {
+        "facility": F.col("level_4"),
+        "full_name": F.concat_ws(" ", "first_name", "surname"),
+        "unit_name": F.when(F.isnotnull("unit_id"), F.col("level_5")),
+    }
     return (
         with_unit_and_group(named, org_units, user_groups)
         .join(capped_usernames(named, existing_users), "row_order")
         .withColumn("payload", user_json(passwords.column(roster), FULL_ACCESS))
-        .select(*_ACCOUNT_COLUMNS, "level_5", "group_name")
+        .withColumns(for_ledger)
+        .select(*_ACCOUNT_COLUMNS, "level_5", "group_name", "email", "phone", *for_ledger)
     )
 
 
 def plan_warnings(plan: DataFrame) -> DataFrame:
-    """The planned accounts that will lack their unit or group, or whose username is taken."""
+    """The planned accounts that will lack their unit, group or password, or whose username is taken."""
     problems = {
         "unknown_unit": F.isnull("unit_id"),
         "unknown_group": F.isnotnull("group_name") & F.isnull("group_id"),
         "username_taken": F.col("conflict"),
+        "no_password": lacks_password(),
     }
     problem = F.explode(names_that_apply(problems))
     return plan.select("row_order", problem.alias("problem"), "username", "level_5", "group_name")
@@ -89,7 +96,7 @@ def stage_exact_plan(
     passwords: PasswordPolicy,
 ) -> DataFrame:
     """The batch's stored plan, made now if no earlier run finished it."""
-    batch.claim(roster)
+    batch.claim(roster, passwords=passwords.rule)
     return batch.stage(PLAN, lambda: plan_exact_accounts(roster, org_units, user_groups, existing_users, passwords))
 
 
@@ -120,7 +127,8 @@ def run_exact_provisioning(
     rejects = rows.where(lacks_name()).select("row_order", *EXACT_ROSTER.headers, F.lit("blank_name").alias("reason"))
     together(
         spark,
-        lambda: batch.write_all(rejects=rejects, warnings=plan_warnings(plan)),
+        lambda: batch.write("rejects", rejects),
+        lambda: write_warnings(batch, plan_warnings(plan)),
         lambda: write_outbox(batch, as_requests(plan, USER_EXACT, "row_order")),
     )
     return plan.select(*_ACCOUNT_COLUMNS)

@@ -2,6 +2,7 @@
 
 An output folder stands for one batch. Its plan is made once and then reused, so a rerun asks for
 the same usernames even if the snapshot of users has meanwhile gained the batch's own accounts.
+A rerun with another roster, scorer or password rule is refused.
 """
 
 from __future__ import annotations
@@ -17,18 +18,19 @@ from catchwork.functions.payloads import ENTRY_AND_VIEW_ACCESS, user_json
 from catchwork.functions.text import is_blank, words
 from catchwork.operators.name_matching import EDIT, SCORERS, Scorer
 from catchwork.plans.accounts.matching import match_catchments
-from catchwork.plans.accounts.passwords import PasswordPolicy
+from catchwork.plans.accounts.passwords import PasswordPolicy, lacks_password, requested_password, write_warnings
 from catchwork.plans.accounts.usernames import unique_usernames
 from catchwork.plans.delivery.outcomes import with_delivery
 from catchwork.plans.hierarchy.catchments import extract_catchments, read_extracts, stored_extracts
 from catchwork.session import together
-from catchwork.sinks.ledger import append_to_ledger
-from catchwork.sinks.outbox import USER_FUZZY, as_requests, write_outbox
+from catchwork.sinks.ledger import append_to_ledger, write_ledger_sheet
+from catchwork.sinks.outbox import USER_EXACT, USER_FUZZY, as_requests, write_outbox
 from catchwork.sinks.tables import OutputFolder
-from catchwork.sources.rosters import FUZZY_ROSTER, load_roster
+from catchwork.sources.csv_files import CSV_SUFFIX
+from catchwork.sources.rosters import FUZZY_ROSTER, load_catchment_list, load_roster
 from catchwork.sources.snapshots import load_snapshot
 from catchwork.sources.tables import Source, load_table
-from catchwork.storage import materialize
+from catchwork.storage import holds, materialize
 
 PLAN = "plan"
 _ACCOUNT_COLUMNS = ("unit_id", "unit_name", "facility", "first_name", "surname", "username", "payload")
@@ -44,29 +46,26 @@ def is_planned() -> Column:
     return F.col("outcome") == "planned"
 
 
-def plan_fuzzy_accounts(
-    roster: DataFrame,
-    catchments: DataFrame,
-    existing_users: DataFrame,
-    passwords: PasswordPolicy,
-    scorer: Scorer = EDIT,
-) -> DataFrame:
-    """Every roster row with its `outcome` and, if that is 'planned', its unit, username and request."""
+def match_roster(roster: DataFrame, catchments: DataFrame, scorer: Scorer = EDIT, floor: int = 0) -> DataFrame:
+    """Every roster row with its `outcome`, and its `best_match` if that scores `floor` or more."""
     outcome = F.when(is_blank("full_name"), "blank_name").when(~F.col("accepted"), "no_match").otherwise("planned")
-    matched = materialize(match_catchments(roster, catchments, scorer).withColumn("outcome", outcome))
+    named = {"outcome": outcome, "best_match": F.col("unit_name"), "typed_name": F.col("org_unit_name")}
+    return materialize(match_catchments(roster, catchments, scorer, floor).withColumns(named))
+
+
+def plan_fuzzy_accounts(matched: DataFrame, existing_users: DataFrame, passwords: PasswordPolicy) -> DataFrame:
+    """Every matched roster row with its `outcome` and, if that is 'planned', its unit, username and request."""
     accounts = (
         matched.join(unique_usernames(matched.where(is_planned()), existing_users), "row_order", "left")
         .withColumns(name_columns(words("full_name")))
-        .withColumn("payload", user_json(passwords.column(roster), ENTRY_AND_VIEW_ACCESS))
+        .withColumn("payload", user_json(passwords.column(matched), ENTRY_AND_VIEW_ACCESS))
     )
     return accounts.select(
         "row_order",
         "outcome",
         "score",
         *(F.when(is_planned(), F.col(column)).alias(column) for column in _ACCOUNT_COLUMNS),
-        F.col("unit_name").alias("best_match"),
-        F.col("org_unit_name").alias("typed_name"),
-        *("district", "full_name", "email", "phone"),
+        *("best_match", "typed_name", "district", "full_name", "email", "phone"),
     )
 
 
@@ -82,31 +81,49 @@ def rejected_rows(plan: DataFrame) -> DataFrame:
     )
 
 
+def _refuse_rejects(rows: DataFrame) -> None:
+    if first := rejected_rows(rows).orderBy("row_order").first():
+        raise RejectedRows(
+            f"Row {first.row_order} is rejected as {first.reason}: "
+            f"{first.typed_name!r} is closest to {first.best_match!r}, with a score of {first.score}"
+        )
+
+
 def stage_fuzzy_plan(
     batch: OutputFolder,
     roster: DataFrame,
     catchments: Callable[[], DataFrame],
     existing_users: DataFrame,
     passwords: PasswordPolicy,
-    scorer: Scorer = EDIT,
+    scorer: str = "edit",
+    strict: bool = False,
 ) -> DataFrame:
-    """The batch's stored plan, made now if no earlier run finished it."""
-    batch.claim(roster)
-    return batch.stage(PLAN, lambda: plan_fuzzy_accounts(roster, catchments(), existing_users, passwords, scorer))
+    """The batch's stored plan, made now if no earlier run finished it. A `strict` run that fails stores nothing."""
+    is_stored = batch.has(PLAN)
+    rows = batch.read(PLAN) if is_stored else match_roster(roster, catchments(), SCORERS[scorer])
+    if strict:
+        _refuse_rejects(rows)
+    batch.claim(roster, scorer=scorer, passwords=passwords.rule)
+    return rows if is_stored else batch.write(PLAN, plan_fuzzy_accounts(rows, existing_users, passwords))
 
 
 def publish_plan(batch: OutputFolder, plan: DataFrame) -> None:
-    """Write a plan's rejects and its outbox."""
+    """Write a plan's rejects, its warnings and its outbox."""
+    warnings = plan.where(lacks_password()).select("row_order", F.lit("no_password").alias("problem"), "username")
     together(
         batch.spark,
         lambda: batch.write("rejects", rejected_rows(plan)),
+        lambda: write_warnings(batch, warnings),
         lambda: write_outbox(batch, account_requests(plan)),
     )
 
 
 def _load_catchments(spark: SparkSession, org_units: Source) -> DataFrame:
-    if not isinstance(org_units, DataFrame) and stored_extracts(OutputFolder(spark, org_units)).exists():
-        return read_extracts(OutputFolder(spark, org_units))
+    if not isinstance(org_units, DataFrame):
+        if stored_extracts(OutputFolder(spark, org_units)).exists():
+            return read_extracts(OutputFolder(spark, org_units))
+        if str(org_units).endswith(CSV_SUFFIX) or holds(spark, org_units, f"*{CSV_SUFFIX}"):
+            return load_catchment_list(spark, org_units)
     return extract_catchments(load_snapshot(spark, org_units, "org_units"))
 
 
@@ -123,8 +140,8 @@ def run_fuzzy_provisioning(
 ) -> DataFrame:
     """Turn district rosters into account requests with unique usernames, and return every row's outcome.
 
-    `org_units` is the tree, or the output folder of a catchment extract. `scorer` is 'edit' or
-    'blocks'. With `strict`, a row that cannot be planned is an error and nothing is queued.
+    `org_units` is the tree, the output folder of a catchment extract, or catchment lists in CSV. `scorer` is
+    'edit' or 'blocks'. With `strict`, a row that cannot be planned is an error and nothing is stored.
     """
     batch = OutputFolder(spark, output)
     plan = stage_fuzzy_plan(
@@ -133,29 +150,35 @@ def run_fuzzy_provisioning(
         lambda: _load_catchments(spark, org_units),
         load_snapshot(spark, existing_users, "existing_users"),
         PasswordPolicy(run_at, derive_passwords),
-        SCORERS[scorer],
+        scorer,
+        strict,
     )
-    if strict and (first := rejected_rows(plan).orderBy("row_order").first()):
-        raise RejectedRows(
-            f"Row {first.row_order} is rejected as {first.reason}: "
-            f"{first.typed_name!r} is closest to {first.best_match!r}, with a score of {first.score}"
-        )
     publish_plan(batch, plan)
     return plan.select("row_order", "outcome", "score", *_ACCOUNT_COLUMNS)
 
 
 def created_accounts(delivered: DataFrame, with_passwords: bool = False) -> DataFrame:
     """Ledger entries for those planned accounts whose `delivery` is 'created'."""
-    password = [F.get_json_object("payload", "$.password").alias("password")] if with_passwords else []
+    password = ["password"] if with_passwords else []
     created = delivered.where(F.col("delivery") == "created").withColumnRenamed("unit_name", "org_unit_name")
     return created.select(*_LEDGER_COLUMNS, *password)
 
 
+def _requested_accounts(plan: DataFrame) -> tuple[DataFrame, str]:
+    """The accounts in the stored plan of either kind of roster, and the job under which they were sent."""
+    if "outcome" in plan.columns:
+        return plan.where(is_planned()), USER_FUZZY
+    return plan, USER_EXACT
+
+
 def reconcile_batch(
     batch: OutputFolder, responses: DataFrame, ledger: OutputFolder, with_passwords: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     """Record what became of a batch. Returns its planned rows with their `delivery`, and the whole ledger."""
-    delivered = materialize(with_delivery(batch.read(PLAN).where(is_planned()), responses, USER_FUZZY, "row_order"))
+    accounts, job = _requested_accounts(batch.read(PLAN))
+    # The payload holds the password, which must not reach the scratch folder unless the ledger is to keep it.
+    accounts = (accounts.withColumn("password", requested_password()) if with_passwords else accounts).drop("payload")
+    delivered = materialize(with_delivery(accounts, responses, job, "row_order"))
     failures = delivered.where(F.col("delivery") == "failed").select("row_order", "full_name", "username", "error")
     entries, _ = together(
         batch.spark,
@@ -170,10 +193,11 @@ def run_ledger_update(
 ) -> DataFrame:
     """Append the accounts of a provisioned `batch` that were created to the ledger in `output`, and return the ledger.
 
-    Failed accounts are listed in the batch's own folder.
+    The batch may be of either kind of roster. Failed accounts are listed in its own folder.
     """
     log = load_table(spark, responses, "responses")
     _, ledger = reconcile_batch(OutputFolder(spark, batch), log, OutputFolder(spark, output), with_passwords)
+    write_ledger_sheet(OutputFolder(spark, output), ledger)
     return ledger
 
 

@@ -8,7 +8,6 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catchwork.operators.name_matching import SCORERS
 from catchwork.plans.accounts.fuzzy import is_planned, publish_plan, reconcile_batch, stage_fuzzy_plan
 from catchwork.plans.accounts.passwords import PasswordPolicy
 from catchwork.plans.hierarchy.catchments import read_extracts, run_catchment_extract, stored_extracts
@@ -75,7 +74,7 @@ def run_district_onboarding(
     catchments = materialize(read_extracts(extract))
 
     passwords = PasswordPolicy(run_at, derive_passwords)
-    plan = stage_fuzzy_plan(batch, rows, lambda: catchments, users, passwords, SCORERS[scorer])
+    plan = stage_fuzzy_plan(batch, rows, lambda: catchments, users, passwords, scorer)
 
     log = load_table(spark, responses, "responses")
     (delivered, _), _ = together(spark, lambda: reconcile_batch(batch, log, batch), lambda: publish_plan(batch, plan))

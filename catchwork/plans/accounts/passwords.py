@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -9,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catchwork.functions.names import derived_password
+from catchwork.sinks.tables import OutputFolder
 
 
 @dataclass(frozen=True)
@@ -18,7 +20,28 @@ class PasswordPolicy:
     run_at: datetime
     derive: bool = False
 
+    @property
+    def rule(self) -> str:
+        """All that decides the passwords, apart from the roster."""
+        return f"derived for {self.run_at.year}" if self.derive else "given"
+
     def column(self, accounts: DataFrame) -> Column:
         """The password of each account; null leaves it out of the request."""
         given = F.col("password") if "password" in accounts.columns else F.lit(None).cast("string")
         return F.coalesce(given, derived_password("first_name", "surname", self.run_at.year)) if self.derive else given
+
+
+def requested_password() -> Column:
+    """The password in a request's `payload`."""
+    return F.get_json_object("payload", "$.password")
+
+
+def lacks_password() -> Column:
+    """True for a row with a request that sets no password."""
+    return F.isnotnull("payload") & requested_password().isNull()
+
+
+def write_warnings(batch: OutputFolder, warnings: DataFrame) -> None:
+    """Write a batch's `warnings`, and log how many of its accounts would have no password."""
+    if missing := batch.write("warnings", warnings).where(F.col("problem") == "no_password").count():
+        logging.getLogger(__name__).warning("%d requests have no password; see %s", missing, batch.path("warnings"))

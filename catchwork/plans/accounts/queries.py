@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from catchwork.functions.clock import DEFAULT_RUN_AT
-from catchwork.operators.name_matching import BLOCKS, EDIT, Scorer
+from catchwork.operators.name_matching import ACCEPTED_SCORE, BLOCKS, EDIT, Scorer
 from catchwork.plans.accounts import access, exact, fuzzy, matching, onboarding, roster_checks, usernames
 from catchwork.plans.accounts.passwords import PasswordPolicy
 from catchwork.plans.hierarchy.catchments import extract_catchments
@@ -112,9 +112,10 @@ def cross_roster_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
     fuzzy_roster, exact_roster = read_tables(spark, data_dir, "roster_fuzzy", "roster_exact")
     units, groups, users = read_tables(spark, data_dir, "org_units", "user_groups", "existing_users")
     passwords = PasswordPolicy(DEFAULT_RUN_AT)
+    matched = fuzzy.match_roster(fuzzy_roster, extract_catchments(units), floor=ACCEPTED_SCORE)
     plans = together(
         spark,
-        lambda: fuzzy.plan_fuzzy_accounts(fuzzy_roster, extract_catchments(units), users, passwords),
+        lambda: fuzzy.plan_fuzzy_accounts(matched, users, passwords),
         lambda: exact.plan_exact_accounts(exact_roster, units, groups, users, passwords),
     )
     return roster_checks.username_clashes(*plans)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from catchwork.functions.clock import DEFAULT_RUN_AT
 from catchwork.functions.names import name_columns
 from catchwork.functions.text import is_blank, words
-from catchwork.operators.name_matching import NAME_KEY, SCORERS, close_pairs
+from catchwork.operators.keyed import spread
+from catchwork.operators.name_matching import ACCEPTED_SCORE, NAME_KEY, SCORERS, acceptable_pairs
 from catchwork.plans.accounts import exact, fuzzy, matching, usernames
 from catchwork.plans.accounts.passwords import PasswordPolicy
 from catchwork.plans.delivery.outcomes import with_delivery
@@ -27,8 +28,8 @@ def _roster_and_catchments(spark: SparkSession, data_dir: str) -> tuple[DataFram
 
 
 def _planned(spark: SparkSession, data_dir: str) -> DataFrame:
-    users = read_table(spark, data_dir, "existing_users")
-    plan = fuzzy.plan_fuzzy_accounts(*_roster_and_catchments(spark, data_dir), users, _DERIVED_PASSWORDS)
+    matched = fuzzy.match_roster(*_roster_and_catchments(spark, data_dir), floor=ACCEPTED_SCORE)
+    plan = fuzzy.plan_fuzzy_accounts(matched, read_table(spark, data_dir, "existing_users"), _DERIVED_PASSWORDS)
     return plan.where(fuzzy.is_planned())
 
 
@@ -61,17 +62,19 @@ def allocate_usernames_capped(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_name_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed and the known names that come close to each other, with the score that each scorer gives them."""
+    """Every typed and known name of a district that either scorer accepts as a match, with both their scores."""
     roster, catchments = _roster_and_catchments(spark, data_dir)
     names = matching.typed_names(roster, F.col("district")).select(NAME_KEY).distinct()
-    pairs = close_pairs(names, matching.distinct_choices(matching.candidate_units(catchments, F.col("district"))))
+    choices = matching.distinct_choices(matching.candidate_units(catchments, F.col("district")))
+    by_edits, by_blocks = (acceptable_pairs(names, choices, scorer).drop("score") for scorer in SCORERS.values())
+    pairs = spread(by_edits.union(by_blocks), *by_edits.columns).distinct()
     scores = (scorer.pair(F.col("name"), F.col("choice")).alias(f"{name}_score") for name, scorer in SCORERS.items())
     return pairs.select(F.col("scope").alias("district"), "name", "choice", *scores)
 
 
 def attach_org_unit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unit and the facility of each roster row whose match was accepted."""
-    matched = matching.match_catchments(*_roster_and_catchments(spark, data_dir))
+    matched = matching.match_catchments(*_roster_and_catchments(spark, data_dir), floor=ACCEPTED_SCORE)
     return matched.where("accepted").select("row_order", "unit_id", "unit_name", "facility")
 
 

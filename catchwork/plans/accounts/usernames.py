@@ -53,7 +53,11 @@ def unique_usernames(roster: DataFrame, existing_users: DataFrame) -> DataFrame:
     name goes to the earliest row. Whoever is left gets the last choice with the least free number.
     """
     wishes = with_choices(roster)
-    held = existing_users.select("username", F.lit(None).cast("bigint").alias("row_order"), F.lit(-1).alias("place"))
+    # Only usernames that equal some wish but for their final digits can be in anybody's way.
+    roots = wishes.select(F.explode("choices").alias("wish")).select(F.rtrim("wish", F.lit(_DIGITS)).alias("root"))
+    taken = existing_users.withColumn("root", F.rtrim("username", F.lit(_DIGITS)))
+    rivals = lookup(taken, roots.distinct(), "root", "semi")
+    held = rivals.select("username", F.lit(None).cast("bigint").alias("row_order"), F.lit(-1).alias("place"))
 
     def still_waiting() -> DataFrame:
         return wishes.join(held, "row_order", "anti")

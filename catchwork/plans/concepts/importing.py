@@ -46,8 +46,10 @@ def run_concept_import(
     plan = plan_concepts(lines)
     records = materialize(with_delivery(plan, load_table(spark, responses, "responses"), CONCEPT, "line_id"))
     accepted = F.isnull("reason")
+    failures = records.where(accepted & (F.col("delivery") == "failed"))
     together(
         spark,
+        lambda: folder.write("failures", failures.select("line_id", "file_name", "line_no", "concept_name", "error")),
         lambda: folder.write("rejects", records.where(~accepted).select(_REJECT_COLUMNS)),
         lambda: write_outbox(folder, concept_requests(records.where(F.col("delivery") != "created"))),
     )

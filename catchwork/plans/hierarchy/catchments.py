@@ -12,7 +12,9 @@ from catchwork.operators.trees import ancestry
 from catchwork.plans.hierarchy.units import CATCHMENT_LEVEL, DISTRICT_SUFFIX, flat_units, units_by_name
 from catchwork.session import together
 from catchwork.sinks.groups import GroupedTable
+from catchwork.sinks.report import CSV_OPTIONS
 from catchwork.sinks.tables import OutputFolder
+from catchwork.sources.rosters import CATCHMENT_LIST
 from catchwork.sources.snapshots import load_snapshot
 from catchwork.sources.tables import Source
 from catchwork.storage import materialize
@@ -89,3 +91,14 @@ def run_catchment_extract(
         lambda: folder.write("problems", _district_problems(units, catchments, districts)),
     )
     return catchments
+
+
+def run_catchment_list(
+    spark: SparkSession, org_units: Source, output: str, districts: Sequence[str] | None = None
+) -> DataFrame:
+    """Write the catchment areas of some or all districts as CSV, to be corrected and then used for provisioning."""
+    catchments = materialize(extract_catchments(load_snapshot(spark, org_units, "org_units"), districts))
+    headers = dict(CATCHMENT_LIST.headers)
+    sheet = catchments.orderBy("district", "row_order").select(*headers).withColumnsRenamed(headers)
+    OutputFolder(spark, output).publish("catchment_list", sheet.write.options(**CSV_OPTIONS).csv)
+    return catchments

@@ -130,8 +130,10 @@ def run_location_resume(
     plan = plan_locations(place_units(load_snapshot(spark, org_units, "org_units")), existing)
     progress = materialize(resume_locations(plan, load_table(spark, responses, "responses")))
     folder = OutputFolder(spark, output)
+    failures = progress.where(F.col("state") == "failed").select("unit_id", "location_name", "wave", "error")
     together(
         spark,
+        lambda: folder.write("failures", failures),
         lambda: folder.write("locations", _with_created(existing, progress)),
         lambda: write_outbox(folder, location_requests(progress.where("ready"), source_label)),
     )

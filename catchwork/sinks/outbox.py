@@ -1,5 +1,8 @@
 """The outbox: JSON requests for a sender to deliver, wave by wave. Nothing here sends anything.
 
+Row numbers, and so request IDs, start again in every roster and every set of concept files. `batch_id` tells those
+apart: a sender may skip a request only if it has sent one with the same `batch_id` and `request_id`.
+
 Account requests can hold passwords, so keep the outbox as you would keep a secret.
 """
 
@@ -17,7 +20,7 @@ CONCEPT = "concept"
 
 
 def as_requests(rows: DataFrame, job: str, source_row: str, wave: Column | int = 0) -> DataFrame:
-    """Outbox rows for a job's `payload`s. `request_id` stays the same in every run, so senders can skip repeats."""
+    """Outbox rows for a job's `payload`s. `request_id` stays the same in every run over the same input."""
     return rows.select(
         F.lit(job).alias("job"),
         F.col(source_row).alias("source_row"),
@@ -28,5 +31,6 @@ def as_requests(rows: DataFrame, job: str, source_row: str, wave: Column | int =
 
 
 def write_outbox(output: OutputFolder, requests: DataFrame) -> DataFrame:
-    """Replace the folder's outbox, with a sub-folder per job and wave, and return it as read back."""
-    return output.write("outbox", requests, partition_by=["job", "wave"])
+    """Replace the folder's outbox, with a sub-folder per job and wave, and return the requests as read back."""
+    of_batch = requests.withColumn("batch_id", F.lit(output.batch_id()).cast("string"))
+    return output.write("outbox", of_batch, partition_by=["job", "wave"]).drop("batch_id")

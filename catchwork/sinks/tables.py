@@ -7,6 +7,7 @@ Nothing in an output folder is ever deleted; replaced versions are left to the s
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -106,10 +107,15 @@ class OutputFolder:
         """The table if an earlier run finished it; otherwise build and write it."""
         return self.read(name) if self.has(name) else self.write(name, build())
 
-    def claim(self, rows: DataFrame) -> None:
-        """Tie the folder to this input, so that finished stages are never taken for another input's."""
+    def claim(self, rows: DataFrame, **options: str) -> None:
+        """Tie the folder to this input and these options, so that finished stages are never taken for another run's."""
         size, digest = rows.agg(F.count("*"), F.bit_xor(F.xxhash64(F.to_json(F.struct("*"))))).first()
-        marker = f"{_INPUT_MARKER}{size}-{(digest or 0) % 2**64:016x}"
-        if any(storage.base_name(path) != marker for path in storage.find(self.spark, self.root, f"{_INPUT_MARKER}*")):
-            raise ValueError(f"{self.root} holds a run over other input rows; give each batch its own output folder")
-        storage.touch(self.spark, self.path(marker))
+        batch_id = hashlib.sha256(repr((size, digest, sorted(options.items()))).encode()).hexdigest()[:16]
+        if self.batch_id() not in (None, batch_id):
+            raise ValueError(f"{self.root} holds a run with other rows or options; give each its own output folder")
+        storage.touch(self.spark, self.path(_INPUT_MARKER + batch_id))
+
+    def batch_id(self) -> str | None:
+        """A digest of what the folder was claimed for, if it was."""
+        markers = storage.find(self.spark, self.root, f"{_INPUT_MARKER}*")
+        return storage.base_name(markers[0]).removeprefix(_INPUT_MARKER) if markers else None

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from catchwork.plans.accounts import exact, fuzzy, onboarding, usernames
-from catchwork.plans.hierarchy.catchments import run_catchment_extract
+from catchwork.plans.hierarchy.catchments import run_catchment_extract, run_catchment_list
 from catchwork.sources.snapshots import UnreadableSnapshot
 from tests.brute_force import assert_fair_usernames, natural_usernames
 from tests.support import NOON, rows_of, stored_rows, table
@@ -215,7 +215,7 @@ def test_a_batch_keeps_its_usernames_and_enters_the_ledger_once(spark, district,
     batch, books = output.folder("batch"), output.folder("books")
     with pytest.raises(fuzzy.RejectedRows, match="'Rivreside' is closest to 'Riverside CA', with a score of 77"):
         fuzzy.run_fuzzy_provisioning(spark, roster, units, users, batch.root, NOON, strict=True)
-    assert not batch.has("outbox")
+    assert not Path(batch.root).exists()
 
     later_users = table(spark, "existing_users", "username", ("amoyo",), ("adamoyo",))
     for snapshot in (users, later_users):
@@ -227,6 +227,12 @@ def test_a_batch_keeps_its_usernames_and_enters_the_ledger_once(spark, district,
     assert rejects == [(2, "no_match", "Riverside CA", 77), (3, "blank_name", "Riverside CA", 100)]
     with pytest.raises(ValueError, match="own output folder"):
         fuzzy.run_fuzzy_provisioning(spark, roster.where("row_order > 1"), units, users, batch.root, NOON)
+    for changed in ({"scorer": "blocks"}, {"derive_passwords": True}):
+        with pytest.raises(ValueError, match="other rows or options"):
+            fuzzy.run_fuzzy_provisioning(spark, roster, units, users, batch.root, NOON, **changed)
+    assert rows_of(batch.read("warnings"), "username problem") == [
+        ("adamoyo", "no_password"), ("btembo", "no_password")
+    ]
 
     refusals = [(1, 409, '{"message":"taken"}'), (4, 200, "{}")]
     assert fuzzy.run_ledger_update(spark, batch.root, answers(spark, *refusals), books.root).isEmpty()
@@ -272,10 +278,10 @@ def test_onboarding_goes_on_from_the_last_finished_stage(spark, district, output
     assert all(map(output.has, ["plan", "outbox", "rejects", "ledger"]))
 
 
-def test_exact_provisioning_reports_what_it_could_not_find(spark, district, output, tmp_path):
+def test_exact_provisioning_reports_what_it_could_not_find(spark, district, output, tmp_path, caplog):
     (tmp_path / "staff.csv").write_text(
-        "firstName,surname,phoneNumber,Level 5,userGroupID\n"
-        "Ada,Moyo,0001,Riverside CA,Gone\n,Tembo,,,\nBen,Tembo,,Nowhere,\n"
+        "firstName,surname,phoneNumber,Level 5,userGroupID,password\n"
+        "Ada,Moyo,0001,Riverside CA,Gone,made-up-secret\n,Tembo,,,,\nBen,Tembo,,Nowhere,,\n"
     )
     _, units, users = district
     groups = table(spark, "user_groups", "group_id group_name", ("g", "Field"))
@@ -284,6 +290,36 @@ def test_exact_provisioning_reports_what_it_could_not_find(spark, district, outp
     assert rows_of(output.read("rejects"), "surname reason") == [("Tembo", "blank_name")]
     assert rows_of(output.read("warnings"), "username problem") == [
         ("adamoyo", "unknown_group"),
+        ("btembo", "no_password"),
         ("btembo", "unknown_unit"),
     ]
     assert output.read("outbox").count() == 2
+    assert "1 requests have no password" in caplog.text
+
+    responses = answers(spark, (2, 201, ""), (4, 409, "")).withColumn("job", F.lit("user_exact"))
+    fuzzy.run_ledger_update(spark, output.root, responses, output.root, with_passwords=True)
+    assert rows_of(output.read("failures"), "full_name error") == [("Ben Tembo", "Unknown error")]
+    assert csv_lines(output.current("ledger_sheet")) == [
+        "Facility,Full Name,Username,Password,Assigned Org Unit,Phone Number,Email",
+        ",Ada Moyo,adamoyo,made-up-secret,Riverside CA,0001,",
+    ]
+
+
+def csv_lines(folder: str) -> list[str]:
+    return [line for part in sorted(Path(folder).glob("*.csv")) for line in part.read_text().splitlines()]
+
+
+def test_a_catchment_list_can_be_corrected_by_hand_before_provisioning(spark, district, output, tmp_path):
+    roster, units, users = district
+    run_catchment_list(spark, units, output.root)
+    lines = csv_lines(output.current("catchment_list"))
+    assert lines == ["district,id,name,level,parent_name,parent_id", "Lake,c,Riverside CA,5,Alpha,d"]
+    (tmp_path / "corrected.csv").write_text("\n".join([*lines, "Lake,x,Rivreside,5,Beta,e"]))
+    plan = fuzzy.run_fuzzy_provisioning(spark, roster, str(tmp_path / "corrected.csv"), users, output.path("b"), NOON)
+    assert rows_of(plan, "row_order unit_id facility")[:2] == [(1, "c", "Alpha"), (2, "x", "Beta")]
+
+
+def test_reconciling_keeps_passwords_out_of_the_scratch_folder(spark, district, output):
+    fuzzy.run_fuzzy_provisioning(spark, *district, output.root, NOON, derive_passwords=True)
+    delivered, _ = fuzzy.reconcile_batch(output, answers(spark, (1, 201, "")), output)
+    assert "@2025" in str(rows_of(output.read("outbox"))) and "@2025" not in str(rows_of(delivered))

@@ -10,10 +10,11 @@ from hypothesis import given, settings, strategies
 
 from catchwork.operators import name_matching
 from catchwork.operators.score_tiles import NOT_SCORED, block_tile, edit_tile
+from catchwork.plans.accounts import steps
 from catchwork.plans.accounts.matching import match_unplaced
 from tests import brute_force
 from tests.brute_force import normalised
-from tests.support import rows_of, stored_rows, table
+from tests.support import rows_of, stored_rows, table, write_tables
 
 BRUTE_FORCE = {"edit": brute_force.edit_score, "blocks": brute_force.block_score}
 TEXTS = strategies.lists(
@@ -165,3 +166,36 @@ def test_pair_scores_equal_their_definitions(query_rows, dataset):
     for pair in query_rows("score_name_pairs", dataset):
         for scorer, score in BRUTE_FORCE.items():
             assert pair[f"{scorer}_score"] == score(pair["name"], pair["choice"])
+
+
+def test_pairs_with_many_edits_or_swapped_letters_are_scored_too(spark, tmp_path):
+    known = ["Lake-DHO", "Mphandula Health Centre", "Riverside CA"]
+    parents = [{"unit_level": 3}, *[{"unit_level": 5, "parent": {"id": "0"}}] * 2]
+    units = [{"unit_id": str(n), "unit_name": name, "row_order": n, **parents[n]} for n, name in enumerate(known)]
+    typed = ["mphxndula hexlth cenxre", "Rivreside", "qqq"]
+    roster = [{"row_order": n, "district": "Lake", "org_unit_name": name} for n, name in enumerate(typed)]
+    pairs = steps.score_name_pairs(spark, write_tables(tmp_path, {"org_units": units, "roster_fuzzy": roster}))
+    assert rows_of(pairs, "name edit_score blocks_score") == [(typed[0], 86, 87), ("rivreside", 77, 89)]
+
+
+def test_plausible_pairs_are_the_same_with_and_without_the_index(spellings, both_paths):
+    names, choices, *frames = spellings
+    expected = [
+        (scope, name, text, score)
+        for scope, name, first, best, _ in _expected_best(names, choices, brute_force.edit_score)
+        for within, text, *_ in choices
+        if within == scope and (score := brute_force.edit_score(name, text)) >= min(best, 80) and (
+            best or text == first
+        )
+    ]
+    assert rows_of(name_matching.plausible_pairs(*frames)) == sorted(expected)
+
+
+def test_no_name_of_an_indexed_scope_is_scanned_for_an_acceptable_match(spellings, monkeypatch):
+    scanned, scan = [], name_matching.scan_leaders
+    monkeypatch.setattr(name_matching, "INDEXED_CHOICES", 16)
+    monkeypatch.setattr(
+        name_matching, "scan_leaders", lambda *given, **how: scanned.append(given[0]) or scan(*given, **how)
+    )
+    name_matching.accepted_choices(*spellings[2:])
+    assert [rows_of(names, "scope") for names in scanned] == [[("none",), ("small",)]]
