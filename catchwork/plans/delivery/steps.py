@@ -1,17 +1,41 @@
-"""The delivery log response by response, for tracing how a request got its outcome."""
+"""The delivery log against the requests, for tracing how a request got its outcome."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from catchwork.plans.delivery.outcomes import REQUEST_KEY, is_fault, judge_responses
-from catchwork.sources.tables import read_table
+from catchwork.functions.text import is_blank
+from catchwork.operators.name_matching import ACCEPTED_SCORE
+from catchwork.plans.accounts.exact import named_rows
+from catchwork.plans.accounts.matching import match_catchments
+from catchwork.plans.concepts.importing import plan_concepts
+from catchwork.plans.delivery.outcomes import REQUEST_KEY, judge_responses, with_delivery
+from catchwork.plans.hierarchy.catchments import extract_catchments
+from catchwork.plans.locations.sync import place_units, plan_locations
+from catchwork.sinks.outbox import CONCEPT, LOCATION, USER_EXACT, USER_FUZZY
+from catchwork.sources.tables import read_table, read_tables
 
 
 def classify_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each response is a success by its job's rule, or a fault of the server."""
-    judged = judge_responses(read_table(spark, data_dir, "responses"))
-    return judged.select("response_id", *REQUEST_KEY, "success", is_fault().alias("fault"))
+    """Every request of the four jobs as 'created', 'failed', or 'pending' while it has no response."""
+    typed, exact, units, locations, concept_lines, responses = read_tables(
+        spark, data_dir, "roster_fuzzy", "roster_exact", "org_units", "locations", "concept_lines", "responses"
+    )
+    matched = match_catchments(typed.where(~is_blank("full_name")), extract_catchments(units), floor=ACCEPTED_SCORE)
+    source_rows = {
+        USER_FUZZY: matched.where("accepted").select("row_order"),
+        USER_EXACT: named_rows(exact).select("row_order"),
+        LOCATION: plan_locations(place_units(units), locations).select("row_order"),
+        CONCEPT: plan_concepts(concept_lines).where(F.isnull("reason")).select("line_id"),
+    }
+    delivered = (
+        with_delivery(rows.toDF("source_row"), responses, job, "source_row").withColumn("job", F.lit(job))
+        for job, rows in source_rows.items()
+    )
+    return reduce(DataFrame.unionByName, delivered).select(*REQUEST_KEY, "delivery")
 
 
 def response_fields(spark: SparkSession, data_dir: str) -> DataFrame:
