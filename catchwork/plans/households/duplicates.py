@@ -10,7 +10,7 @@ from catchwork.functions.nets import bale_columns
 from catchwork.functions.numbers import total
 from catchwork.functions.text import fold, is_blank
 from catchwork.operators.graphs import connected_groups
-from catchwork.operators.keyed import keep_last, lookup
+from catchwork.operators.keyed import join_in_blocks, keep_last, lookup
 from catchwork.operators.near_duplicates import within_edits
 from catchwork.plans.distribution.facility import with_need
 from catchwork.plans.distribution.worker import latest_per_worker
@@ -49,17 +49,21 @@ def similar_heads(registrations: DataFrame, max_edits: int = 2) -> DataFrame:
 
     # Each spelling is compared once, however many households use it.
     spellings = materialize(households.groupBy("block", "text").count())
-    namesakes = spellings.where(F.col("count") > 1).select("block", "text", "text", F.lit(0))
+    repeated = spellings.where(F.col("count") > 1)
+    namesakes = repeated.select("block", "text", "text", F.lit(0))
     close = within_edits(spellings.drop("count"), max_edits).union(namesakes)
+    for name, size in (("a", "left_rows"), ("b", "right_rows")):
+        close = close.join(repeated.toDF("block", f"text_{name}", size), ["block", f"text_{name}"], "left")
+    close = materialize(close.fillna(1, ["left_rows", "right_rows"]))
 
     def side(name: str) -> DataFrame:
         household = F.struct("household_id", "head_id", "place")
-        return households.select("block", F.col("text").alias(f"text_{name}"), household.alias(name))
+        spelt = households.select("block", F.col("text").alias(f"text_{name}"), household.alias(name))
+        return close.join(spelt, ["block", f"text_{name}"])
 
     a, b = F.col("a.household_id"), F.col("b.household_id")
     return (
-        close.join(side("a"), ["block", "text_a"])
-        .join(side("b"), ["block", "text_b"])
+        join_in_blocks(side("a"), side("b"), ["block", "text_a", "text_b", "distance"], "a", "b")
         .where((F.col("a.place") == F.col("b.place")) & ((F.col("distance") > 0) | (a < b)))
         .select(
             F.least(a, b).alias("household_a"),
