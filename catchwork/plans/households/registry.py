@@ -31,21 +31,23 @@ class HouseholdRegistry:
     def __init__(self, output: OutputFolder):
         self._output = output
         self._households = UpsertTable(output.folder("households"), ["household_id"], _STORED)
+        self._counted = UpsertTable(output.folder("counted"), ["row_order"], "row_order bigint")
 
     def merge(self, uploads: DataFrame) -> None:
         """Apply the uploads that no finished batch has counted, if there are any, as the next batch."""
         batch = self._households.next_batch()
         if batch > 0:
-            # A batch that stopped half-way has logged uploads that the households do not reflect.
-            counted = self._output.read_batches("counted").where(F.col("batch") < batch)
-            replayed = materialize(uploads.select("row_order").join(counted, "row_order", "semi"))
+            # A batch's uploads count once its households are stored, so only the next batch files them.
+            last_uploads = self._output.folder("uploads").read(f"batch={batch - 1}", self._counted.columns)
+            self._counted.apply(batch - 1, last_uploads)
+            replayed = materialize(self._counted.read(matching=uploads.select("row_order")))
             uploads = uploads.join(replayed, "row_order", "anti")
             if uploads.isEmpty():
                 return
         identified, rejects = split_null_keys(uploads, "household_id", "no_household_id")
         together(
             self._output.spark,
-            lambda: self._output.write_batch("counted", batch, uploads.select("row_order")),
+            lambda: self._output.write_batch("uploads", batch, uploads.select("row_order")),
             lambda: self._output.write_batch("quarantine", batch, rejects),
         )
 

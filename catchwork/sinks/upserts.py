@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,9 +14,11 @@ from catchwork.operators.keyed import keep_last, lookup
 from catchwork.sinks.tables import OutputFolder, current_versions
 from catchwork.storage import base_name, find, read_parquet
 
-BATCHES_PER_SNAPSHOT = 16
+BATCHES_PER_MERGE = 16
+BUCKETS = 16_384
 
-_BATCH, _REMOVED = "_batch", "_removed"
+_BATCH, _REMOVED, _BUCKET = "_batch", "_removed", "_bucket"
+_KIND = "buckets"
 
 
 class _Part(NamedTuple):
@@ -24,32 +26,49 @@ class _Part(NamedTuple):
     path: str
 
 
+def _first_merged(batch: int) -> int:
+    """The earliest batch whose changes this one writes again together with its own."""
+    span = 1
+    while (batch + 1) % (span * BATCHES_PER_MERGE) == 0:
+        span *= BATCHES_PER_MERGE
+    return batch + 1 - span
+
+
 @dataclass(frozen=True)
 class UpsertTable:
     """A batch writes only the rows it changes, into a folder of its own; readers take each key's latest.
 
-    A folder counts once it is finished, so a stop leaves the table as it was before the batch. Every
-    so often a batch writes the whole table instead, which keeps reads short. Folders before the last
-    such snapshot are no longer read and can be left to the storage's retention rules.
+    A folder counts once it is finished, so a stop leaves the table as it was before the batch. Rows are
+    filed by a hash bucket of the key, or of `sought_by` if they are looked up by part of it. A lookup thus
+    skips the files without its buckets and shuffles no row of another bucket.
+
+    To keep reads short, every 16th batch merges the last 16, every 256th the last 256, and so on. Folders
+    that were merged are no longer read and can be left to the storage's retention rules.
     """
 
     folder: OutputFolder
     key: Sequence[str]
     columns: str
+    sought_by: Sequence[str] = ()
+
+    def _bucket(self) -> Column:
+        kinds = StructType.fromDDL(self.columns)
+        hashed = F.xxhash64(*(F.col(name).cast(kinds[name].dataType) for name in self.sought_by or self.key))
+        return F.pmod(hashed, F.lit(BUCKETS)).cast("int")
 
     def _parts(self) -> list[_Part]:
-        """The finished folders from the newest back to the last snapshot."""
+        """The finished folders that no later one has merged, the newest first."""
         parts = []
-        for path in sorted(find(self.folder.spark, self.folder.root, "[0-9]*-{changes,snapshot}"), reverse=True):
+        for path in sorted(find(self.folder.spark, self.folder.root, "[0-9]*-*"), reverse=True):
             batch, kind = base_name(path).split("-")
-            finished = current_versions(self.folder.spark, path)
-            parts += [_Part(int(batch), version) for version in finished]
-            if finished and kind == "snapshot":
-                break
+            if kind != _KIND:
+                raise ValueError(f"{path} is not filed by bucket; start the job again in a new output folder")
+            if not parts or int(batch) < _first_merged(parts[-1].batch):
+                parts += [_Part(int(batch), version) for version in current_versions(self.folder.spark, path)]
         return parts
 
     def _history(self, parts: Sequence[_Part]) -> DataFrame:
-        schema = f"{self.columns}, {_BATCH} bigint, {_REMOVED} boolean"
+        schema = f"{self.columns}, {_BATCH} bigint, {_REMOVED} boolean, {_BUCKET} int"
         if not parts:
             return self.folder.spark.createDataFrame([], schema).limit(0)
         return read_parquet(self.folder.spark, (part.path for part in parts), schema)
@@ -66,12 +85,15 @@ class UpsertTable:
         """The current rows, or those that agree with a row of `matching`, which holds key columns."""
         parts = self._parts()
         history = self._history(parts)
-        if matching is not None:
+        if matching is not None and parts:
+            (buckets,) = matching.agg(F.collect_set(self._bucket())).first()
+            if len(buckets) < BUCKETS / 2:
+                history = history.where(f"{_BUCKET} IN ({', '.join(map(str, buckets or ['NULL']))})")
             # Many stored rows can share part of a key, but not a whole one.
             join = DataFrame.join if set(matching.columns) == set(self.key) else lookup
             history = join(history, matching.distinct(), matching.columns, "semi").select(history.columns)
         current = self._latest(history) if len(parts) > 1 else history.where(~F.col(_REMOVED))
-        return current.drop(_BATCH, _REMOVED)
+        return current.drop(_BATCH, _REMOVED, _BUCKET)
 
     def apply(self, batch: int, changed: DataFrame, removed: DataFrame | None = None) -> None:
         """Store `changed` rows and drop the other keys in `removed`, unless this batch is in already."""
@@ -81,9 +103,9 @@ class UpsertTable:
         if removed is not None:
             removals = removed.select(*self.key, F.lit(True).alias(_REMOVED))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        changes = changes.withColumn(_BATCH, F.lit(batch).cast("bigint"))
-        parts = self._parts()
-        if len(parts) < BATCHES_PER_SNAPSHOT:
-            self.folder.write(f"{batch:012d}-changes", changes)
-        else:
-            self.folder.write(f"{batch:012d}-snapshot", self._latest(changes.unionByName(self._history(parts))))
+        changes = changes.withColumns({_BATCH: F.lit(batch).cast("bigint"), _BUCKET: self._bucket()})
+        if merged := [part for part in self._parts() if part.batch >= _first_merged(batch)]:
+            changes = keep_last(changes.unionByName(self._history(merged)), self.key, [_BATCH])
+            # A removal has to stay on file for as long as an earlier folder may hold its key.
+            changes = changes.where(~F.col(_REMOVED) | F.lit(_first_merged(batch) > 0))
+        self.folder.write(f"{batch:012d}-{_KIND}", changes.hint("rebalance", _BUCKET).sortWithinPartitions(_BUCKET))

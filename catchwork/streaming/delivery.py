@@ -61,7 +61,7 @@ class AccountTurnaround(StreamJob):
         columns = "row_order bigint, district string, submitted_at timestamp, created_at timestamp"
         self._requests = UpsertTable(output.folder("requests"), ["row_order"], columns)
         self._successes = UpsertTable(
-            output.folder("successes"), ["row_order", "sent_at"], "row_order bigint, sent_at timestamp"
+            output.folder("successes"), ["row_order", "sent_at"], "row_order bigint, sent_at timestamp", ["row_order"]
         )
 
     def writers(self, roster: DataFrame, responses: DataFrame) -> dict[str, DataStreamWriter]:

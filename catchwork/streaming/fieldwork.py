@@ -97,7 +97,7 @@ class WorkerOutings(StreamJob):
     def __init__(self, output: OutputFolder):
         super().__init__(output)
         columns = "created_by string, started_at timestamp, ended_at timestamp, registrations bigint, nets bigint"
-        self._outings = UpsertTable(output.folder("outings"), ["created_by", "started_at"], columns)
+        self._outings = UpsertTable(output.folder("outings"), ["created_by", "started_at"], columns, ["created_by"])
 
     def writers(self, registrations: DataFrame) -> dict[str, DataStreamWriter]:
         visits = (

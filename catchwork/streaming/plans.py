@@ -29,6 +29,8 @@ from catchwork.sources.exports import (
 from catchwork.storage import literal, materialize
 from catchwork.streaming.job import ANY_FILE_AGE, StreamJob, in_batches, upserting, without_copies
 
+FILES_PER_BATCH = 10_000
+
 _MEASURE_COLUMNS = ", ".join(f"{measure} bigint" for measure in MEASURES)
 _FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -136,7 +138,7 @@ class LiveFolderTotals(StreamJob):
     def _replace(self, lines: DataFrame, batch: int) -> None:
         unusable = check_headers(lines.where(is_csv())).where(F.col("missing_for_facility_plan") != "")
         usable = export_files(lines).join(export_layouts(lines), FILE_KEY).where(has_columns(*FACILITY_PLAN_NEEDS))
-        stored = self._totals.read().select(*FILE_KEY, "modified_at")
+        stored = self._totals.read(matching=lines.select("folder")).select(*FILE_KEY, "modified_at")
         # Only a file that beats the stored one is parsed; a stored one has no layout.
         winners = newest_files(usable.unionByName(stored, allowMissingColumns=True)).where(F.isnotnull("places"))
         winners, _ = together(
@@ -162,6 +164,7 @@ class WatchedDropFolders(LiveFolderTotals):
 
     def open_feeds(self, root: str) -> list[DataFrame]:
         reader = self.output.spark.readStream.format("binaryFile").schema(_FILE_COLUMNS).options(**ANY_FILE_AGE)
+        reader = reader.option("maxFilesPerTrigger", FILES_PER_BATCH)
         files = reader.load(literal(root), pathGlobFilter=f"*{CSV_SUFFIX}", recursiveFileLookup=True)
         # The stream carries only names, so that a large file is still read in several tasks.
         return [files.select("path")]

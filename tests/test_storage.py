@@ -38,11 +38,11 @@ def test_a_cluster_must_name_its_shared_folder():
         storage.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_upserts_apply_each_batch_once_across_snapshots(spark, output, monkeypatch):
-    monkeypatch.setattr(upserts, "BATCHES_PER_SNAPSHOT", 2)
+def test_upserts_apply_each_batch_once_across_merges(spark, output, monkeypatch):
+    monkeypatch.setattr(upserts, "BATCHES_PER_MERGE", 2)
     table = upserts.UpsertTable(output, ["key"], COLUMNS)
     expected = {}
-    for batch, (changed, removed) in enumerate([("abc", ""), ("a", "b"), ("d", ""), ("b", "c"), ("", "")]):
+    for batch, (changed, removed) in enumerate([("abc", ""), ("a", "b"), ("d", ""), ("b", "c"), ("", "a"), ("", "")]):
         for value in (batch, -1):
             rows = (spark.createDataFrame([(key, value) for key in keys], COLUMNS) for keys in (changed, removed))
             table.apply(batch, *rows)
@@ -50,10 +50,27 @@ def test_upserts_apply_each_batch_once_across_snapshots(spark, output, monkeypat
         assert dict(rows_of(table.read())) == expected
 
 
+def test_a_small_lookup_reads_only_part_of_a_large_table(spark, output, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "32"})
+    table = upserts.UpsertTable(output, ["key"], COLUMNS)
+    table.apply(0, spark.range(400_000).selectExpr("CAST(id AS STRING) AS key", "1 AS value"))
+    settings({"spark.sql.adaptive.enabled": "false"})
+    found = table.read(matching=spark.createDataFrame([("7",), ("none",)], "key string"))
+    assert list(map(tuple, found.collect())) == [("7", 1)]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() < 40_000
+
+
+def test_a_passing_folder_is_gone_afterwards(spark):
+    with storage.passing_folder(spark, "test") as folder:
+        spark.range(1).write.parquet(storage.child(folder, "rows"))
+    assert not storage.exists(spark, folder)
+
+
 def test_an_unfinished_batch_is_not_read(spark, output):
     table = upserts.UpsertTable(output, ["key"], COLUMNS)
     table.apply(0, spark.createDataFrame([("a", 1)], COLUMNS))
-    cut = Path(output.path("000000000001-changes"))
+    cut = Path(output.path("000000000001-buckets"))
     cut.mkdir()
     (cut / "part-0.parquet").write_text("a file that a stopped write left behind")
     assert rows_of(table.read()) == [("a", 1)]
