@@ -1,21 +1,24 @@
-"""A class for concepts that lack one, learned by naive Bayes from the words of names and descriptions."""
+"""A class for concepts that lack one, learned by naive Bayes from the words of names and descriptions.
+
+The model is a table of counts per token and class, and scoring is a join with it, so no token is left out.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
-from pyspark.ml.functions import vector_to_array
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from catchwork.functions.numbers import total
 from catchwork.functions.text import is_blank, match_text, strip, words
 from catchwork.models.training import DECIMALS, in_split, split_of
+from catchwork.operators.keyed import lookup
 from catchwork.sinks.tables import OutputFolder
 from catchwork.sources.tables import Source, load_table
 from catchwork.storage import materialize
 
-VOCABULARY_SIZE = 1 << 17
+SMOOTHING = 0.3
 # Clinical terms carry their kind in their ending, as '-itis' and '-otomy' do.
 ENDING_LENGTH = 3
 
@@ -32,23 +35,38 @@ def _tokens() -> Column:
     )
 
 
-def fit_classes(training: DataFrame) -> PipelineModel:
-    """A model of `known_class` from `tokens`."""
-    stages = [
-        StringIndexer(inputCol="known_class", outputCol="label", stringOrderType="alphabetAsc"),
-        CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=VOCABULARY_SIZE),
-        NaiveBayes(smoothing=0.3),
-    ]
-    return Pipeline(stages=stages).fit(training)
+def fit_classes(training: DataFrame) -> DataFrame:
+    """The `count` of rows per `known_class` and `token`. The token '' counts all rows of its class."""
+    token = F.explode(F.array_append("tokens", "")).alias("token")
+    return training.select("known_class", token).groupBy("known_class", "token").count()
+
+
+def predict_classes(rows: DataFrame, model: DataFrame) -> DataFrame:
+    """Add `predicted_class` and its probability, `confidence`. Of equally likely classes the first by name wins."""
+    is_token = F.col("token") != ""
+    classes = sorted(model.groupBy("known_class").agg(total("count", ~is_token), total("count", is_token)).collect())
+    # What a token adds to a class's log-likelihood beyond a token that the class never had.
+    gain = F.struct("known_class", F.log1p(F.col("count") / SMOOTHING).alias("gain"))
+    gains = materialize(model.where(is_token).groupBy("token").agg(F.collect_list(gain).alias("gains")))
+    vocabulary = gains.count()
+    found = lookup(rows.select("row_order", F.explode("tokens").alias("token")), gains, "token", "inner")
+    evidence = found.groupBy("row_order").agg(
+        F.count("*").alias("known_tokens"), F.array_sort(F.flatten(F.collect_list("gains"))).alias("gains")
+    )
 
+    def log_likelihood(name: Column, place: Column) -> Column:
+        prior = F.lit([math.log(members) for _, members, _ in classes])[place]
+        unseen = F.lit([-math.log(vocabulary + tokens / SMOOTHING) for *_, tokens in classes])[place]
+        own = F.filter("gains", lambda entry: entry["known_class"] == name)["gain"]
+        return prior + F.coalesce(F.aggregate(own, F.col("known_tokens") * unseen, lambda a, b: a + b), F.lit(0.0))
 
-def predict_classes(rows: DataFrame, model: PipelineModel) -> DataFrame:
-    """Add `predicted_class` and its probability, `confidence`."""
-    classes, vocabulary, classifier = model.stages
-    return classifier.transform(vocabulary.transform(rows)).select(
+    names, best = F.lit([name for name, *_ in classes]), F.col("best")
+    scored = rows.join(evidence, "row_order", "left").withColumn("scores", F.transform(names, log_likelihood))
+    all_odds = F.aggregate("scores", F.lit(0.0), lambda so_far, score: so_far + F.exp(score - best))
+    return scored.withColumn("best", F.array_max("scores")).select(
         *rows.columns,
-        F.get(F.lit(classes.labels), F.col("prediction").cast("int")).alias("predicted_class"),
-        F.round(F.array_max(vector_to_array(F.col("probability"))), DECIMALS).alias("confidence"),
+        F.element_at(names, F.array_position("scores", best).cast("int")).alias("predicted_class"),
+        F.round(1 / all_odds, DECIMALS).alias("confidence"),
     )
 
 
@@ -69,8 +87,7 @@ def run_class_prediction(spark: SparkSession, concepts: Source, output: str) ->
             {"predicted_class": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")}
         )
     else:
-        saved = folder.publish("model", fit_classes(training).save)
-        scored = predict_classes(rows, PipelineModel.load(saved))
+        scored = predict_classes(rows, folder.write("model", fit_classes(training)))
 
     stored = folder.write("predictions", scored.drop("tokens"))
     accuracy = F.avg((F.col("predicted_class") == F.col("known_class")).cast("double"))

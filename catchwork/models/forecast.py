@@ -8,27 +8,25 @@ and how much it brings, and the fall of weekly starts since their peak shows for
 
 from __future__ import annotations
 
-from datetime import datetime
+import math
+from datetime import datetime, timezone
 from statistics import NormalDist
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catchwork.functions.clock import DAY
+from catchwork.functions.clock import DAY, period_number
 from catchwork.functions.names import facility_of
 from catchwork.functions.nets import NETS_PER_BALE, nets_for
 from catchwork.functions.numbers import total, whole_times
 from catchwork.plans.hierarchy.units import CATCHMENT_LEVEL, find_units
+from catchwork.sinks.tables import OutputFolder
+from catchwork.sources.snapshots import load_snapshot
+from catchwork.sources.tables import Source, load_table
 from catchwork.storage import materialize
 
 WEEK = 7 * DAY
-HORIZON_WEEKS = 52
-# A few towns dwarf all other catchments, so rates are taken with the top hundredth levelled.
-LEVELLED_ABOVE = 0.99
-# A spell's next week brings at most this share of its last, which is also assumed until it can be measured.
-MOST_CARRY_OVER = 0.5
-# Relative variances of a spell's remainder and of the national outlook, set by forecasting past weeks.
-REMAINDER_VARIANCE = 2.0
+# The relative variance of the national outlook, set by forecasting past weeks.
 OUTLOOK_VARIANCE = 0.1
 
 
@@ -52,8 +50,7 @@ def catchment_weeks(registrations: DataFrame, org_units: DataFrame) -> DataFrame
 
 def _weeks_to_go(catchments: DataFrame) -> float:
     """How many more weeks' worth of last week's starts will come, if weekly starts follow a bell curve."""
-    recent = catchments.where(F.isnull("started") | (F.col("started") < HORIZON_WEEKS))
-    starts = dict(recent.groupBy("started").count().collect())
+    starts = dict(catchments.groupBy("started").count().collect())
     silent = starts.pop(None, 0)
     if 0 not in starts:
         return 0.0
@@ -62,37 +59,40 @@ def _weeks_to_go(catchments: DataFrame) -> float:
     if since_peak == 0:
         return until_none_is_silent
     fall = starts[0] / starts[since_peak]
-    on_the_curve = sum(fall ** ((1 + ahead / since_peak) ** 2 - 1) for ahead in range(1, HORIZON_WEEKS))
-    return min(on_the_curve, until_none_is_silent)
+    # The area under the curve from the end of this week on, in units of this week's height.
+    width = since_peak / math.sqrt(-2 * math.log(fall))
+    ahead = NormalDist(0, width).cdf(-since_peak - 0.5) * width * math.sqrt(math.tau) / fall
+    return min(ahead, until_none_is_silent)
 
 
 def _still_to_come(catchments: DataFrame) -> tuple[Column, Column]:
     """The mean and the variance of the nets that a catchment has yet to report."""
-    last_week, week_before, started = F.col("last_week"), F.col("week_before"), F.col("started")
-    (ceiling,) = catchments.where(last_week > 0).agg(F.percentile(last_week, LEVELLED_ABOVE)).first()
-    levelled, levelled_before = (F.least(nets, F.lit(round(ceiling or 0))) for nets in (last_week, week_before))
+    last_week, week_before, started = F.col("last_week").cast("double"), F.col("week_before"), F.col("started")
 
     def per_catchment(spells: Column, among: Column) -> Column:
         moments = (
-            total(amount, spells) / F.greatest(F.count_if(among), F.lit(1))
-            for amount in (levelled, levelled * levelled)
+            F.sum(F.when(spells, last_week**power)) / F.greatest(F.count_if(among), F.lit(1)) for power in (1, 2)
         )
-        return F.array(*moments)
+        return F.array(*(F.coalesce(moment, F.lit(0.0)) for moment in moments))
 
-    carry_over, first_spells, further_spells = catchments.agg(
-        F.least(F.try_divide(total(levelled, week_before > 0), F.sum(levelled_before)), F.lit(MOST_CARRY_OVER)),
+    def weighed(nets: Column, prior: float) -> Column:
+        """A town's weeks vary more than a village's, so a catchment counts by the root of its size."""
+        return F.coalesce(F.sum(F.when(week_before > 0, nets / F.sqrt(last_week + week_before))), F.lit(0.0)) + prior
+
+    goes_on, first_spells, further_spells = catchments.agg(
+        weighed(last_week, prior=0.5) / weighed(last_week + week_before, prior=1),
         per_catchment(started == 0, started.isNull()),
         per_catchment((started > 0) & (week_before == 0), started.isNotNull()),
     ).first()
 
+    # A running spell goes on for a geometric number of weeks, at a rate as uncertain as it is large.
+    whole_spell = 1 / (1 - goes_on)
+    remainder = last_week * goes_on * whole_spell
+    remainder_variance = remainder**2 + 2 * goes_on * (last_week * whole_spell) ** 2
     # New spells arrive by chance, so their variance is the mean square of what they bring.
     weekly = F.when(started.isNull(), F.lit(first_spells)).otherwise(F.lit(further_spells))
-    weeks, whole_spell = _weeks_to_go(catchments), 1 / (1 - carry_over)
-    remainder = last_week * carry_over * whole_spell
-    return (
-        remainder + weeks * whole_spell * weekly[0],
-        REMAINDER_VARIANCE * remainder * remainder + weeks * whole_spell**2 * weekly[1],
-    )
+    weeks = _weeks_to_go(catchments)
+    return remainder + weeks * whole_spell * weekly[0], remainder_variance + weeks * whole_spell**2 * weekly[1]
 
 
 def _gamma_quantile(mean: Column, variance: Column, probability: float) -> Column:
@@ -101,6 +101,16 @@ def _gamma_quantile(mean: Column, variance: Column, probability: float) -> Colum
     return mean * F.pow(F.greatest(1 - spread + NormalDist().inv_cdf(probability) * F.sqrt(spread), F.lit(0.0)), 3)
 
 
+def halfway(registrations: DataFrame) -> datetime | None:
+    """The end of the UTC day by which half of all uploads had arrived."""
+    days = sorted(registrations.groupBy(period_number("synced_at", DAY)).count().collect())
+    waiting = sum(uploads for _, uploads in days) / 2
+    for day, uploads in days:
+        if (waiting := waiting - uploads) <= 0:
+            return datetime.fromtimestamp((day + 1) * DAY, timezone.utc)
+    return None
+
+
 def forecast_demand(
     registrations: DataFrame, org_units: DataFrame, as_of: datetime | None = None, confidence: float = 0.9
 ) -> DataFrame:
@@ -129,3 +139,18 @@ def forecast_demand(
     totals = {name: F.col("nets_so_far") + F.round(more).cast("bigint") for name, more in additions.items()}
     bales = whole_times("low_nets", NETS_PER_BALE)
     return facilities.withColumns(totals).withColumn("bales_to_ship_now", bales).drop("mean", "variance")
+
+
+def backtest_demand(registrations: DataFrame, org_units: DataFrame) -> DataFrame:
+    """The forecast `as_of` halfway through the uploads, beside the `registered_nets` that all of them ask for."""
+    as_of = halfway(registrations)
+    facilities = registrations.groupBy(facility_of("org_unit_name").alias("facility"))
+    registered = facilities.agg(F.sum(nets_for("members")).alias("registered_nets"))
+    forecasts = forecast_demand(registrations, org_units, as_of).withColumn("as_of", F.lit(as_of).cast("timestamp"))
+    return forecasts.join(registered, "facility", "left").fillna(0, "registered_nets")
+
+
+def run_demand_forecast(spark: SparkSession, registrations: Source, org_units: Source, output: str) -> DataFrame:
+    """Store each facility's forecast final need, with a range, from all uploads of a campaign that is still running."""
+    uploads, units = load_table(spark, registrations, "registrations"), load_snapshot(spark, org_units, "org_units")
+    return OutputFolder(spark, output).write("forecast", forecast_demand(uploads, units))

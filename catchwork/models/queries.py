@@ -39,5 +39,5 @@ def worker_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def facility_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each facility's final need, with a range, as forecast on the day of the last upload."""
-    return forecast.forecast_demand(*read_tables(spark, data_dir, "registrations", "org_units"))
+    """Each facility's final need and its range as forecast in mid-campaign, beside what has been registered since."""
+    return forecast.backtest_demand(*read_tables(spark, data_dir, "registrations", "org_units"))

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from catchwork.models import anomalies, concept_class, forecast, household_size, unit_matcher
+from catchwork.operators import name_matching
 from catchwork.plans.distribution.facility import plan_facilities
 from catchwork.sources.tables import read_table, read_tables
 from catchwork.statements import statement
@@ -156,9 +157,9 @@ def test_planted_cheats_rank_first_for_the_right_reason(spark):
     assert not any(flagged for _, worker, _, flagged in ranked if worker.startswith("honest"))
 
 
-@pytest.mark.parametrize("day", [18, 25, 31])
-def test_forecast_from_mid_campaign_beats_the_count_so_far(spark, day):
-    registrations, units = read_tables(spark, data_dir("sf0.1"), "registrations", "org_units")
+@pytest.mark.parametrize(("size", "day"), [("sf0.1", 18), ("sf0.1", 25), ("sf0.1", 31), ("sf0.01", 21), ("sf0.01", 29)])
+def test_forecast_from_mid_campaign_beats_the_count_so_far(spark, size, day):
+    registrations, units = read_tables(spark, data_dir(size), "registrations", "org_units")
     forecasts = forecast.forecast_demand(registrations, units, as_of=datetime(2025, 3, day, tzinfo=timezone.utc))
     checked = forecasts.join(plan_facilities(registrations), "facility").toPandas()
     final = checked["nets"]
@@ -166,3 +167,35 @@ def test_forecast_from_mid_campaign_beats_the_count_so_far(spark, day):
     assert (rising.diff(axis=1).fillna(0) >= 0).all(axis=None)
     assert (checked["forecast_nets"] - final).abs().sum() < 0.75 * (final - checked["nets_so_far"]).sum()
     assert final.between(checked["low_nets"], checked["high_nets"]).mean() >= 0.8
+
+
+def test_the_ready_made_forecast_has_real_ranges_that_hold_the_final_need(query_rows):
+    checked = pd.DataFrame(query_rows("facility_demand_forecast", "campaign"))
+    final = checked["registered_nets"]
+    assert 0.4 < checked["nets_so_far"].sum() / final.sum() < 0.6
+    assert (checked["high_nets"] > checked["low_nets"]).mean() > 0.9
+    assert final.between(checked["low_nets"], checked["high_nets"]).mean() >= 0.8
+
+
+def test_the_matcher_sees_every_unit_that_ties(spark, output):
+    areas = [(f"a{number}", f"Area {number}", 5, {"id": "d", "name": "Alpha"}) for number in (10, 11, 12, 13, 1)]
+    units = table(spark, "org_units", "unit_id unit_name unit_level parent", ("d", "Lake-DHO", 3, None), *areas)
+    roster = table(spark, "roster_fuzzy", "district org_unit_name", ("Lake", "Area 1"), ("Lake", "Aria 13"))
+    assert rows_of(unit_matcher.run_unit_matcher(spark, roster, units, output.root), "unit_id") == [("a1",), ("a13",)]
+
+
+def test_the_matcher_predicts_alike_in_districts_of_any_size(spark, query_rows, datasets, output, monkeypatch):
+    for limit in ("INDEXED_CHOICES", "TILE_CHOICES"):
+        monkeypatch.setattr(name_matching, limit, 16)
+    tables = read_tables(spark, datasets["campaign"], "roster_fuzzy", "org_units")
+    expected = sorted(tuple(row.values()) for row in query_rows("learned_unit_matcher", "campaign"))
+    assert rows_of(unit_matcher.run_unit_matcher(spark, *tables, output.root)) == expected
+
+
+def test_class_probabilities_are_those_of_naive_bayes_over_all_tokens(spark):
+    columns = "row_order bigint, known_class string, tokens array<string>"
+    training = spark.createDataFrame([(1, "A", ["x", "y"]), (2, "A", ["x"]), (3, "B", ["z"])], columns)
+    rows = spark.createDataFrame([(4, None, ["z", "new"]), (5, None, ["new"])], columns)
+    a, b = 2 * 0.3 / (3 + 0.9), 1 * 1.3 / (1 + 0.9)
+    found = concept_class.predict_classes(rows, concept_class.fit_classes(training))
+    assert rows_of(found, "predicted_class confidence") == [("A", 0.666667), ("B", round(b / (a + b), 6))]
