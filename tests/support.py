@@ -42,7 +42,9 @@ def run_query(name: str, folder: str) -> pa.Table:
 
 
 def data_dir(size: str) -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / size)
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return str(Path(folder) / size)
 
 
 def arrow_table(name: str, rows: list[dict]) -> pa.Table:

@@ -10,16 +10,26 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from catchwork import catalog
 from catchwork.operators import name_matching, ordering
 
-# Joins of everything with everything, row-at-a-time Python, and a window over a whole table.
-UNSCALABLE = r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|Window .*\n.*Sort .*\n.*SinglePartition"
+# Joins of everything with everything, row-at-a-time Python, a window over a whole table, and a long top-k list.
+UNSCALABLE = (
+    r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|Window .*\n.*Sort .*\n.*SinglePartition"
+    r"|TakeOrderedAndProject\(limit=\d\d"
+)
 MAIN_JOBS = [
     "facility_plan",
     "worker_plan",
+    "bale_packing_list",
+    "drop_folder_plans",
+    "household_history",
+    "similar_household_heads",
+    "family_net_plan",
+    "hierarchy_net_rollup",
     "provision_users_fuzzy",
     "provision_users_exact",
     "location_sync_plan",
     "concept_import",
-    "similar_household_heads",
+    "org_unit_refresh",
+    "delivery_error_summary",
 ]
 
 
@@ -34,13 +44,19 @@ def test_no_step_needs_a_broadcast_a_cross_join_or_a_single_task(spark, datasets
     monkeypatch.setattr(name_matching, "INDEXED_CHOICES", 10)
     monkeypatch.setattr(ordering, "UNCUT_ROWS", 0)
     monkeypatch.setattr(ordering, "LEAST_SLICE_ROWS", 1)
-    plans, write = [], DataFrameWriter.parquet
+    plans, frame = [], type(spark.range(0))
+    write, collect = DataFrameWriter.parquet, frame.collect
 
     def record_and_write(writer: DataFrameWriter, path: str) -> None:
         plans.append(plan_of(writer._df))
         write(writer, path)
 
+    def record_and_collect(rows: DataFrame) -> list:
+        plans.append(plan_of(rows))
+        return collect(rows)
+
     monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    monkeypatch.setattr(frame, "collect", record_and_collect)
     plans.append(plan_of(catalog.queries()[name](spark, datasets["awkward"])))
     assert len(plans) > 1
     assert re.findall(f"{UNSCALABLE}|BroadcastExchange", "\n".join(plans)) == []
