@@ -11,7 +11,11 @@ import pyarrow.compute as pc
 from catchwork.llm.arrays import bounds_of, ranges, run_bounds
 
 # A word also counts as its first so many letters and a '*', which covers endings that no example had.
-STEM_LETTERS = (4, 5)
+STEM_LETTERS = (3, 5, 7)
+# All words outside the vocabulary make up one last term, without which a cosine could not tell one stray word from
+# many. It has this weight in a text of up to so many words, and beyond that grows with the root of the length.
+REST_WEIGHT = 10.0
+REST_WORDS = 512
 
 
 class SparseRows(NamedTuple):
@@ -34,7 +38,20 @@ def _terms(chunks: pa.Array) -> tuple[np.ndarray, pa.Array]:
 
 def count_terms(texts: pa.Array, vocabulary: pa.Array | None = None) -> tuple[SparseRows, pa.Array]:
     """How often each text has each term of the vocabulary, and the vocabulary: unless given, all their terms."""
+    return _count_terms(pc.ascii_split_whitespace(texts), vocabulary)
+
+
+def count_with_rest(texts: pa.Array, vocabulary: pa.Array) -> SparseRows:
+    """`count_terms`, and as one last term each text's length in `REST_WORDS`, rounded up to a power of two."""
     split = pc.ascii_split_whitespace(texts)
+    counts, _ = _count_terms(split, vocabulary)
+    length = np.exp2(np.ceil(np.log2(np.maximum(split.value_lengths().to_numpy() / REST_WORDS, 1))))
+    ends = np.searchsorted(counts.text, np.arange(len(texts)), "right")
+    rest = np.arange(len(texts)), len(vocabulary), length
+    return SparseRows(*(np.insert(column, ends, added) for column, added in zip(counts, rest)))
+
+
+def _count_terms(split: pa.Array, vocabulary: pa.Array | None) -> tuple[SparseRows, pa.Array]:
     chunks = pc.dictionary_encode(split.values)
     chunk, terms = _terms(chunks.dictionary)
     vocabulary = terms.unique() if vocabulary is None else vocabulary
@@ -53,6 +70,7 @@ def count_terms(texts: pa.Array, vocabulary: pa.Array | None = None) -> tuple[Sp
 
 
 def unit_vectors(counts: SparseRows, idf: np.ndarray) -> SparseRows:
-    """Logarithmic term frequency times inverse document frequency, with each text's vector scaled to length 1."""
-    weight = (1 + np.log(counts.value)) * idf[counts.term]
+    """From `count_with_rest`: logarithmic term frequency times inverse document frequency, scaled to length 1."""
+    tf_idf = (1 + np.log(counts.value)) * np.append(idf, 0)[counts.term]
+    weight = np.where(counts.term < len(idf), tf_idf, REST_WEIGHT * np.sqrt(counts.value))
     return counts._replace(value=weight / np.sqrt(np.bincount(counts.text, weight**2))[counts.text])

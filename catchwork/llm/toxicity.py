@@ -19,18 +19,19 @@ from pyspark.sql import functions as F
 from catchwork.llm.arrays import bounds_of, portions, readable_text, text_function
 from catchwork.llm.block_max import BlockMaxIndex
 from catchwork.llm.tables import working_tables
-from catchwork.llm.terms import SparseRows, count_terms, unit_vectors
+from catchwork.llm.terms import SparseRows, count_terms, count_with_rest, unit_vectors
 
 MOST_EXAMPLES = 30_000
 MOST_TERMS = 1024
 NEIGHBOURS = 15
 TOXIC_SCORE = 0.3
-# The G statistic that chance reaches once in a thousand times.
+# The G statistic that one test reaches by chance once in a thousand times.
 LEAST_ASSOCIATION = 10.83
-# An example's say is its cosine to this power. A fixed say for 'clean' lets far examples count for little.
-NEARNESS_POWER = 2
-DOUBT = 1.0
+# An example's say in the vote is its cosine to this power.
+NEARNESS_POWER = 4
 
+# For a term: the examples that have it and the toxic ones among them, then the same for having it twice or more.
+_TERM_TOTALS = ("texts", "toxic", "repeating_texts", "repeating_toxic")
 _SCORED = "score double, evidence array<struct<doc_id: bigint, cosine: double, toxic_share: double>>"
 
 
@@ -45,18 +46,21 @@ class ToxicityModel:
         self._doc_ids, self._texts, self._toxic = (examples[name].to_numpy() for name in ("doc_id", "texts", "toxic"))
         terms, counts = examples["terms"].combine_chunks(), examples["counts"].combine_chunks()
         counts = SparseRows(*(part.to_numpy() for part in (terms.value_parent_indices(), terms.values, counts.values)))
-        self._index = BlockMaxIndex(*unit_vectors(counts, idf), len(vocabulary))
+        self._index = BlockMaxIndex(*unit_vectors(counts, idf), len(vocabulary) + 1)
         cases = np.array(list(self._left_out_votes(counts)))
         self._calibration = _calibrate(*cases.T) if self._toxic.any() else np.array([-np.inf, 0.0])
 
     def _nearest(self, counts: SparseRows, texts: int, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        vectors = unit_vectors(counts, self.idf)
+        vectors, searched = unit_vectors(counts, self.idf), {}
         bounds = np.searchsorted(vectors.text, np.arange(texts + 1)).tolist()
         for start, stop in zip(bounds, bounds[1:]):
-            yield self._index.nearest(vectors.term[start:stop], vectors.value[start:stop], k)
+            terms, weights = vectors.term[start:stop], vectors.value[start:stop]
+            if (vector := terms.tobytes() + weights.tobytes()) not in searched:
+                searched[vector] = self._index.nearest(terms, weights, k)
+            yield searched[vector]
 
     def _left_out_votes(self, counts: SparseRows) -> Iterator[tuple[float, int, float]]:
-        """For the clean and the toxic examples of each entry: the vote if one were left out, its label, their number."""
+        """For each entry's clean and toxic examples: the vote if one were left out, its label, and their number."""
         for own, (entries, cosines) in enumerate(self._nearest(counts, len(self._texts), self._neighbours + 1)):
             others = self._texts[entries] - (entries == own)
             voters = np.flatnonzero(others)[: self._neighbours]
@@ -66,7 +70,7 @@ class ToxicityModel:
 
     def score(self, texts: pa.Array) -> pa.Array:
         """Each text's probability of being toxic, and its nearest examples."""
-        nearest = list(self._nearest(count_terms(texts, self.vocabulary)[0], len(texts), self._neighbours))
+        nearest = list(self._nearest(count_with_rest(texts, self.vocabulary), len(texts), self._neighbours))
         shares = self._toxic / self._texts
         votes = np.array([_vote(cosines, shares[entries]) for entries, cosines in nearest])
         entries, cosines = map(np.concatenate, zip(*nearest))
@@ -78,7 +82,7 @@ class ToxicityModel:
 
 def _vote(cosines: np.ndarray, toxic_shares: np.ndarray) -> float:
     say = cosines**NEARNESS_POWER
-    return float((say * toxic_shares).sum() / (say.sum() + DOUBT))
+    return float((say * toxic_shares).sum() / (say.sum() or 1))
 
 
 def _logistic(line: np.ndarray, votes: np.ndarray) -> np.ndarray:
@@ -100,14 +104,18 @@ def _calibrate(votes: np.ndarray, labels: np.ndarray, examples: np.ndarray) -> n
 def _labelled_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for portion in portions(batches, "text"):
         counts, terms = count_terms(portion["text"])
-        toxic = np.bincount(counts.term, portion["toxic"].to_numpy()[counts.text]).astype(float)
-        yield pa.record_batch([terms, np.bincount(counts.term), toxic], ["term", "texts", "toxic"])
+        toxic, is_repeated = portion["toxic"].to_numpy()[counts.text], counts.value > 1
+        amounts = np.ones_like(toxic), toxic, is_repeated, toxic * is_repeated
+        totals = (np.bincount(counts.term, amount).astype(float) for amount in amounts)
+        yield pa.record_batch([terms, *totals], ["term", *_TERM_TOTALS])
 
 
 def _listed_counts(vocabulary: pa.Array, texts: pa.Array) -> pa.Array:
-    counts, _ = count_terms(texts, vocabulary)
+    counts = count_with_rest(texts, vocabulary)
     bounds = np.searchsorted(counts.text, np.arange(len(texts) + 1))
-    return pa.StructArray.from_arrays([pa.ListArray.from_arrays(bounds, part) for part in counts[1:]], ["terms", "counts"])
+    return pa.StructArray.from_arrays(
+        [pa.ListArray.from_arrays(bounds, part) for part in counts[1:]], ["terms", "counts"]
+    )
 
 
 def _examples(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
@@ -120,20 +128,23 @@ def _examples(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
 
 
 def _telling_terms(examples: DataFrame, most: int) -> pa.Array:
-    """The terms that toxic examples have significantly more often, by the G test, the most telling first."""
+    """The terms that toxic examples have, or repeat, significantly more often by the G test, the best first."""
 
     def log_likelihood(toxic: Column, texts: Column) -> Column:
         return sum(F.when(part > 1e-9, part * F.log(part / texts)).otherwise(0.0) for part in (toxic, texts - toxic))
 
+    def association(texts: Column, toxic: Column) -> Column:
+        apart = log_likelihood(toxic, texts) + log_likelihood(all_toxic - toxic, all_texts - texts)
+        gain = 2 * (apart - log_likelihood(all_toxic, all_texts))
+        return F.when(toxic * all_texts > all_toxic * texts, gain).otherwise(0.0)
+
     all_texts, all_toxic = map(F.lit, examples.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0.0))).first())
-    texts, toxic = F.col("texts"), F.col("toxic")
-    apart = log_likelihood(toxic, texts) + log_likelihood(all_toxic - toxic, all_texts - texts)
+    totals = [F.sum(name) for name in _TERM_TOTALS]
     ranked = (
-        examples.mapInArrow(_labelled_terms, "term string, texts bigint, toxic double")
+        examples.mapInArrow(_labelled_terms, ", ".join(["term string", *(f"{name} double" for name in _TERM_TOTALS)]))
         .groupBy("term")
-        .agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
-        .withColumn("association", F.round(2 * (apart - log_likelihood(all_toxic, all_texts)), 6))
-        .where((toxic * all_texts > all_toxic * texts) & (F.col("association") >= LEAST_ASSOCIATION))
+        .agg(F.round(association(*totals[:2]) + association(*totals[2:]), 6).alias("association"))
+        .where(F.col("association") >= LEAST_ASSOCIATION)
         .orderBy(F.desc("association"), "term")
     )
     return pa.array([row.term for row in ranked.limit(most).collect()], pa.string())
@@ -158,15 +169,17 @@ def train_toxicity_model(
         vocabulary = _telling_terms(examples, most_terms)
         counted = text_function(partial(_listed_counts, vocabulary), "terms array<bigint>, counts array<bigint>")
 
-        # Every document has the spare last term, which so counts them.
-        held = docs.select(F.explode(F.array_append(counted(readable_text())["terms"], len(vocabulary))).alias("term"))
+        # Every document has the last term, which so counts them.
+        held = docs.select(F.explode(counted(readable_text())["terms"]).alias("term"))
         frequency = np.ones(len(vocabulary) + 1)
         for term, documents in held.groupBy("term").count().collect():
             frequency[term] += documents
         idf = 1 + np.log(frequency[-1] / frequency[:-1])
 
         entries = examples.withColumn("vector", counted(F.col("text"))).groupBy("vector")
-        entries = entries.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("texts"), F.sum("toxic").alias("toxic"))
+        entries = entries.agg(
+            F.min("doc_id").alias("doc_id"), F.count("*").alias("texts"), F.sum("toxic").alias("toxic")
+        )
         # In this order, entries with the same terms share blocks, which keeps the blocks' maxima tight.
         entries = entries.orderBy("vector").select("doc_id", "vector.*", "texts", "toxic").toArrow()
     return ToxicityModel(vocabulary, idf, entries, neighbours)
@@ -175,7 +188,7 @@ def train_toxicity_model(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add `score` and the nearest examples as `evidence`, from `text` alone and without a shuffle.
 
-    A text without any telling term, such as a null or empty one, has no evidence and the score of a vote of 0.
+    A null or empty text scores like any other without a telling term.
     Of equally near examples, those with the more telling terms come first.
     """
     scored = text_function(model.score, _SCORED)(readable_text())
