@@ -60,7 +60,8 @@ def _place_large(histogram: Mapping[int, int], capacity: int, groups: int, most_
     def length_at(rank: np.ndarray) -> np.ndarray:
         return lengths[np.searchsorted(ends, rank, "right")]
 
-    group_bounds = np.unique(np.arange(groups + 1) * ends[-1] // groups)
+    # Pieces of one length stay in one group, since splitting them would round some up for nothing.
+    group_bounds = np.union1d(0, ends[np.searchsorted(ends, np.arange(1, groups + 1) * ends[-1] // groups)])
     next_rank, stops = group_bounds[:-1].copy(), group_bounds[1:]
     for members, sequences in _configurations(length_at(stops - 1), np.diff(group_bounds), capacity, most_large):
         sequences = min(sequences, *((stops[group] - next_rank[group]) // members.count(group) for group in members))
