@@ -26,6 +26,7 @@ from catchwork.functions.text import or_empty
 from catchwork.llm.arrays import binaries, bounds_of, flat, portions, run_bounds, sums, text_function
 from catchwork.llm.suffix_sort import repeated_runs, seed_runs
 from catchwork.llm.tables import Store, attach, stored, working_tables
+from catchwork.operators.columns import computed_once
 from catchwork.operators.keyed import lookup, spread
 
 WINDOW_BYTES = 200
@@ -64,11 +65,10 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_BYTES, whole_characters
 def without_repeats(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
     """The documents with repeated passages cut out of `text`. Those that were nothing but repeats are left out."""
     rows = docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
-    is_whole = F.size("removed_spans") == 0
-    text = F.when(is_whole, F.col("text")).otherwise(F.col("kept_bytes").cast("string"))
-    # With a filter in place of this generator, Spark would cut every text twice.
-    remaining = F.inline(F.when(is_whole | (text != ""), F.array(F.col("row").withField("text", text))))
-    return remove_repeats(rows, window, whole_characters=True).select(remaining)
+    cut = remove_repeats(rows, window, whole_characters=True)
+    kept = F.when(F.isnotnull("text"), F.col("kept_bytes").cast("string"))
+    cut = computed_once(cut, kept=kept, stays=(F.size("removed_spans") == 0) | (kept != ""))
+    return cut.where("stays").select(F.col("row").withField("text", F.col("kept")).alias("row")).select("row.*")
 
 
 def _repeated_windows(texts: DataFrame, window: int, seed_lengths: Sequence[int], store: Store) -> DataFrame:
