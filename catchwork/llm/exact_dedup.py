@@ -54,9 +54,8 @@ def _merge_runs(entries: DataFrame) -> DataFrame:
 
 def _judged(docs: DataFrame) -> DataFrame:
     # The stored table fixes each row's number and lane, so a task that is run again sends the same runs.
-    entries = stored(
-        docs.select(by_doc_id(F.monotonically_increasing_id().alias("row")).alias("entry"), _identity().alias("text"))
-    ).select("entry", "text.*")
+    entry = by_doc_id(F.monotonically_increasing_id().alias("row"))
+    entries = stored(docs.select(entry.alias("entry"), _identity().alias("text")), bulky=True).select("entry", "text.*")
     copied = _merge_runs(entries.withColumnRenamed("entry", "first")).where(F.col("group_size") > 1)
     first = F.coalesce("first", "entry")
     return entries.join(copied, _IDENTITY, "left").select(

@@ -101,7 +101,7 @@ class _Join:
         docs = docs.select("doc_id", readable_text().alias("text")).withColumn("digest", sha256("text"))
         # Half as many hashes again as a linked set may have to itself are enough to show that most sets have too many.
         profiled = self._profiled(docs, share=1.5 * (100 - self._percent) / 100)
-        profiled = store(profiled.select("doc_id", "digest", "size", "hashes"))
+        profiled = store(profiled.select("doc_id", "digest", "size", "hashes"), bulky=True)
         self.rows = profiled.drop("hashes")
         self.texts = store(self.rows.groupBy("digest", "size").agg(F.min(by_doc_id("digest")).alias("first")))
 
@@ -116,7 +116,7 @@ class _Join:
         )
         may_link = store(may_link.select("digest", "first", "size"))
         sets = docs.groupBy("digest").agg(F.first("text").alias("text")).join(may_link, "digest")
-        sets = store(sets.withColumn("set_id", F.monotonically_increasing_id()))
+        sets = store(sets.withColumn("set_id", F.monotonically_increasing_id()), bulky=True)
         self.sets = sets.withColumn("component", F.col("set_id"))
 
     def _profiled(self, rows: DataFrame, share: float) -> DataFrame:
@@ -189,7 +189,9 @@ class _Join:
         read = self._store(probes.groupBy(*_LIST, "right_rows").agg(F.count("*").alias("left_rows")))
         is_drawn = F.pmod(F.xxhash64("set_id", F.lit(share)), F.lit(2**32)) < share * 2**32
         listed = signatures.where(F.col("is_own_band") & is_drawn)
-        listed = listed.select(*_LIST, F.col("set_id").alias("partner"), F.struct("size", "reach", "rank").alias("other"))
+        listed = listed.select(
+            *_LIST, F.col("set_id").alias("partner"), F.struct("size", "reach", "rank").alias("other")
+        )
         searching = probes.drop("right_rows").join(read, _LIST)
         pairs = join_in_blocks(searching, listed.join(read, _LIST), _LIST, "set_id", "partner")
         fit = (F.col("other.size") <= F.col("reach")) & (F.col("size") <= F.col("other.reach"))
@@ -204,5 +206,5 @@ class _Join:
 
     def merged(self, labels: DataFrame, edges: DataFrame) -> DataFrame:
         """The labels after the components that the edges connect have become one."""
-        renamed = lookup(labels, connected_groups(edges).toDF("component", "merged"), "component")
+        renamed = lookup(labels, connected_groups(edges, self._store).toDF("component", "merged"), "component")
         return self._store(renamed.withColumn("component", F.coalesce("merged", "component")).drop("merged"))

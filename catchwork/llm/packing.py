@@ -62,7 +62,7 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, groups: int = LENGT
     Pieces of equal length take their places in the order of `doc_id` and `piece`, and repeated rows each get one.
     A length that is null, below 1 or above `capacity` is an error.
     """
-    pieces = stored(pieces.drop("sequence_id", "offset"))
+    pieces = stored(pieces.drop("sequence_id", "offset"), bulky=True)
     fitting_length = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(pieces.groupBy(fitting_length).count().collect())
     if None in histogram:

@@ -71,10 +71,12 @@ def without_repeats(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
     return cut.where("stays").select(F.col("row").withField("text", F.col("kept")).alias("row")).select("row.*")
 
 
-def _repeated_windows(texts: DataFrame, window: int, seed_lengths: Sequence[int], store: Store) -> DataFrame:
+def _repeated_windows(
+    texts: DataFrame, window: int, seed_lengths: Sequence[int], store: Store, is_corpus: bool = True
+) -> DataFrame:
     """`key`, `start` and `windows` of the runs of repeated windows in a table of `key` and `content`."""
     seed_bytes, *longer_seeds = seed_lengths
-    stretches = store(_shared_stretches(texts, window, seed_bytes, store))
+    stretches = store(_shared_stretches(texts, window, seed_bytes, store), bulky=is_corpus)
     distinct = store(stretches.groupBy("seed", "stretch", "content").agg(F.count("*").alias("copies")))
     found = distinct.where(F.col("copies") > 1).select("stretch", F.lit(0), F.length("content") - window + 1)
 
@@ -89,8 +91,8 @@ def _repeated_windows(texts: DataFrame, window: int, seed_lengths: Sequence[int]
     )
     if not seeds.where(is_crowded).isEmpty():
         crowded = distinct.join(seeds.where(is_crowded), "seed", "semi").select("stretch", "content")
-        crowded = store(crowded.toDF("key", "content").hint("rebalance"))
-        found = found.union(_repeated_windows(crowded, window, longer_seeds, store))
+        crowded = store(crowded.toDF("key", "content"))
+        found = found.union(_repeated_windows(crowded, window, longer_seeds, store, is_corpus=False))
 
     placed = stretches.join(found.toDF("stretch", "first", "windows"), "stretch")
     return placed.select("key", (F.col("start") + F.col("first")).alias("start"), "windows")
@@ -102,7 +104,7 @@ def _shared_stretches(texts: DataFrame, window: int, seed_bytes: int, store: Sto
     runs = texts.mapInArrow(
         partial(_find_runs, window, seed_bytes), f"{key}, seed bigint, start bigint, windows bigint, places bigint"
     )
-    runs = store(runs)
+    runs = store(runs, bulky=True)
     shared = runs.groupBy("seed").agg(F.sum("places").alias("places")).where(F.col("places") > 1).select("seed")
     wanted = lookup(runs, shared, "seed", "semi").groupBy("key")
     wanted = store(wanted.agg(F.collect_set(F.struct("seed", "start", "windows")).alias("runs")))

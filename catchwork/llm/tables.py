@@ -10,9 +10,13 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from catchwork.session import parallelism
 from catchwork.storage import child, passing_folder, read_parquet, scratch_folder
 
-Store = Callable[[DataFrame], DataFrame]
+Store = Callable[..., DataFrame]
+
+# Shuffle partitions are sized for the texts, so a file for each of them would leave slimmer tables in crumbs.
+PARTITIONS_PER_SLIM_FILE = 16
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -30,21 +34,26 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
-def _write(rows: DataFrame, path: str) -> DataFrame:
+def _write(rows: DataFrame, path: str, bulky: bool) -> DataFrame:
     """Once the table is written nothing needs the shuffles that led to it, so Spark may drop their files at once."""
-    settings = rows.sparkSession.conf
+    spark, settings = rows.sparkSession, rows.sparkSession.conf
+    if not bulky:
+        rows = rows.coalesce(max(spark.sparkContext.defaultParallelism, parallelism(spark) // PARTITIONS_PER_SLIM_FILE))
     before = settings.get(_DROP_SHUFFLE_FILES)
     settings.set(_DROP_SHUFFLE_FILES, "true")
     try:
         rows.write.parquet(path, compression="zstd")
     finally:
         settings.set(_DROP_SHUFFLE_FILES, before)
-    return read_parquet(rows.sparkSession, [path], rows.schema)
+    return read_parquet(spark, [path], rows.schema)
+
 
+def stored(rows: DataFrame, bulky: bool = False) -> DataFrame:
+    """Compute `rows` once into the shared checkpoint folder, where they outlive any executor.
 
-def stored(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared checkpoint folder, where they outlive any executor."""
-    return _write(rows, scratch_folder(rows.sparkSession, "corpus"))
+    A table is `bulky` if the tasks that write it go through all texts of the corpus; it keeps its partitions.
+    """
+    return _write(rows, scratch_folder(rows.sparkSession, "corpus"), bulky)
 
 
 @contextmanager
@@ -52,7 +61,7 @@ def working_tables(spark: SparkSession) -> Iterator[Store]:
     """A function like `stored`, for tables that are removed when the block ends."""
     numbers = count()
     with passing_folder(spark, "corpus") as folder:
-        yield lambda rows: _write(rows, child(folder, str(next(numbers))))
+        yield lambda rows, bulky=False: _write(rows, child(folder, str(next(numbers))), bulky)
 
 
 def attach(docs: DataFrame, key: Column, results: DataFrame) -> DataFrame:
