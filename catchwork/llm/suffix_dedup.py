@@ -80,19 +80,16 @@ def _repeated_windows(
     distinct = store(stretches.groupBy("seed", "stretch", "content").agg(F.count("*").alias("copies")))
     found = distinct.where(F.col("copies") > 1).select("stretch", F.lit(0), F.length("content") - window + 1)
 
-    seeds = distinct.groupBy("seed").agg(F.count("*").alias("members"), F.min("copies").alias("copies"))
-    seeds = store(seeds.where(F.col("copies") == 1))
-    is_crowded = (F.col("members") > CROWDED_STRETCHES) & F.lit(bool(longer_seeds))
-    sortable = distinct.drop("copies").join(seeds.where(~is_crowded), "seed", "semi")
+    if longer_seeds:
+        crowded = store(distinct.groupBy("seed").count().where(F.col("count") > CROWDED_STRETCHES))
+        if not crowded.isEmpty():
+            again = store(distinct.join(crowded, "seed", "semi").select(F.col("stretch").alias("key"), "content"))
+            found = found.union(_repeated_windows(again, window, longer_seeds, store, is_corpus=False))
+            distinct = distinct.join(crowded, "seed", "anti")
+    dealt = spread(distinct, "seed").sortWithinPartitions("seed")
     found = found.union(
-        spread(sortable, "seed")
-        .sortWithinPartitions("seed")
-        .mapInArrow(partial(_sort_stretches, window), "stretch binary, first bigint, windows bigint")
+        dealt.mapInArrow(partial(_sort_stretches, window), "stretch binary, first bigint, windows bigint")
     )
-    if not seeds.where(is_crowded).isEmpty():
-        crowded = distinct.join(seeds.where(is_crowded), "seed", "semi").select("stretch", "content")
-        crowded = store(crowded.toDF("key", "content"))
-        found = found.union(_repeated_windows(crowded, window, longer_seeds, store, is_corpus=False))
 
     placed = stretches.join(found.toDF("stretch", "first", "windows"), "stretch")
     return placed.select("key", (F.col("start") + F.col("first")).alias("start"), "windows")
@@ -104,10 +101,11 @@ def _shared_stretches(texts: DataFrame, window: int, seed_bytes: int, store: Sto
     runs = texts.mapInArrow(
         partial(_find_runs, window, seed_bytes), f"{key}, seed bigint, start bigint, windows bigint, places bigint"
     )
-    runs = store(runs, bulky=True)
-    shared = runs.groupBy("seed").agg(F.sum("places").alias("places")).where(F.col("places") > 1).select("seed")
-    wanted = lookup(runs, shared, "seed", "semi").groupBy("key")
-    wanted = store(wanted.agg(F.collect_set(F.struct("seed", "start", "windows")).alias("runs")))
+    with working_tables(texts.sparkSession) as store_briefly:
+        runs = store_briefly(runs, bulky=True)
+        shared = runs.groupBy("seed").agg(F.sum("places").alias("places")).where(F.col("places") > 1).select("seed")
+        wanted = lookup(runs, shared, "seed", "semi").groupBy("key")
+        wanted = store(wanted.agg(F.collect_set(F.struct("seed", "start", "windows")).alias("runs")))
     return texts.join(wanted, "key").mapInArrow(
         partial(_take_stretches, window), f"{key}, start bigint, seed bigint, content binary, stretch binary"
     )
@@ -138,6 +136,9 @@ def _take_stretches(window: int, batches: Batches) -> Batches:
 
 def _sort_stretches(window: int, batches: Batches) -> Batches:
     for part in _whole_seeds(batches):
+        # If every stretch of a seed has a copy, all its windows are known to repeat.
+        seeds = part["seed"].to_numpy()
+        part = part.filter(np.isin(seeds, seeds[part["copies"].to_numpy() == 1]))
         text, first, windows = repeated_runs(*flat(part["content"]), window)
         yield pa.record_batch([part["stretch"].take(text), first, windows], ["stretch", "first", "windows"])
 
