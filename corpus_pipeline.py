@@ -40,7 +40,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     remaining = without_repeats(docs)
     if "n_chars" not in docs.columns:
         return remaining
-    return remaining.withColumn("n_chars", F.coalesce(F.length("text").cast(docs.schema["n_chars"].dataType), "n_chars"))
+    n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return remaining.withColumn("n_chars", F.coalesce(n_chars, "n_chars"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,5 +63,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the `documents` table of a folder. An empty table gives an empty result."""
     docs = read_corpus_table(spark, sf_dir)
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+        docs = stored(stage(spark, docs, sf_dir), bulky=True)
     return docs
