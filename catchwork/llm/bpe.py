@@ -19,7 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from catchwork.llm.arrays import binaries, concatenated, flat, once_per_value, readable_text, split_before, text_function
+from catchwork.llm.arrays import (
+    binaries,
+    concatenated,
+    flat,
+    once_per_value,
+    readable_text,
+    split_before,
+    text_function,
+)
 from catchwork.llm.bpe_merges import TOKEN_ID, Merges, spelled_bytes
 
 ID_BYTES = np.dtype(TOKEN_ID).itemsize

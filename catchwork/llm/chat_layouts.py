@@ -88,11 +88,12 @@ class Layout:
 
 
 _SYSTEM = Fields("system", optional=("system", "system_prompt"))
+_SPEAKERS = {"human": "user", "gpt": "assistant"}
 
 LAYOUTS = (
     Layout("messages", (_SYSTEM, Messages("messages", "role", "content"))),
     Layout("message_parts", (_SYSTEM, Messages("messages", "role", "content", part="text"))),
-    Layout("speakers", (_SYSTEM, Messages("conversations", "from", "value", roles={"human": "user", "gpt": "assistant"}))),
+    Layout("speakers", (_SYSTEM, Messages("conversations", "from", "value", roles=_SPEAKERS))),
     Layout("instruction", (_SYSTEM, Fields("user", ("instruction",), ("input",)), Fields("assistant", ("output",)))),
     Layout("context", (_SYSTEM, Fields("user", ("instruction",), ("context",)), Fields("assistant", ("response",)))),
     Layout("completion", (_SYSTEM, Fields("user", ("prompt",)), Fields("assistant", ("completion",)))),

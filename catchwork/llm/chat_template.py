@@ -103,7 +103,8 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
 
 def audit_chats(chats: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Read formatted chats back, and give sizes and digests of their turns and masked text to compare with a source."""
-    turns, masked = template.read_turns(F.col("formatted")), template.read_masked(*map(F.col, ("formatted", "loss_spans")))
+    turns = template.read_turns(F.col("formatted"))
+    masked = template.read_masked(F.col("formatted"), F.col("loss_spans"))
     read = chats.select("conv_id", "formatted", turns.alias("turns"), F.array_join(masked, "").alias("masked"))
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     return read.select(

@@ -23,8 +23,9 @@ _SPACE_MARK = "▁"
 class UnigramCounter:
     """The pieces and scores of a SentencePiece model file, read as a unigram model whatever it was trained as.
 
-    The tokenizer's rules hold: scores add up in double precision, and of equally good ways to a position the one
-    with the longest last piece wins. Unknown characters cost a token per byte, or without byte pieces one per run.
+    The rules are those of the `tokenizers` library's unigram model: scores add up in double precision, and of equally
+    good ways to a position the one with the longest last piece wins. Unknown characters cost a token per byte, or
+    without byte pieces one per run.
     """
 
     def __init__(self, model_file: str):
@@ -57,7 +58,8 @@ class UnigramCounter:
     def _count_word(self, word: str) -> int:
         parts = self._unknown_run.split(word)
         unknown = parts[1::2]
-        return sum(map(self._viterbi, parts[::2])) + len("".join(unknown).encode() if self._has_byte_pieces else unknown)
+        unknown_tokens = len("".join(unknown).encode() if self._has_byte_pieces else unknown)
+        return sum(map(self._viterbi, parts[::2])) + unknown_tokens
 
     def _viterbi(self, known: str) -> int:
         # Place `i` stands for the text up to and with character `i`; the spare last place for the empty start.
