@@ -10,9 +10,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from catchwork.functions.text import or_empty
+from catchwork.llm.expressions import let
 
 LEARNED_ROLE = "assistant"
 
+_BLOCK_CHARACTERS = 2048
+
 
 def _escaped(text: Column, controls: Sequence[str]) -> Column:
     """Write each control string as a backslash and its number. The first of them is the backslash itself."""
@@ -76,8 +79,26 @@ class ChatTemplate:
 
     def read_masked(self, formatted: Column, loss_spans: Column) -> Column:
         """The array of the texts under the loss mask."""
-        masked = F.transform(loss_spans, lambda span: F.substr(formatted, span["start"] + 1, span["length"]))
-        return F.transform(masked, lambda text: _unescaped(text, self._text_controls))
+
+        def read(blocks: Column, span: Column) -> Column:
+            first, count = (F.floor(span[name] / _BLOCK_CHARACTERS).cast("int") for name in ("start", "length"))
+            around = F.array_join(F.slice(blocks, first + 1, count + 2), "")
+            text = F.substr(around, span["start"] % _BLOCK_CHARACTERS + 1, span["length"])
+            return _unescaped(text, self._text_controls)
+
+        # Finding a code point takes a scan from the start, so spans are looked up in blocks of the text.
+        in_blocks = F.regexp_extract_all(formatted, F.lit(f"(?s).{{1,{_BLOCK_CHARACTERS}}}+"), 0)
+        return let(in_blocks, lambda blocks: F.transform(loss_spans, lambda span: read(blocks, span)))
+
+
+def format_turns(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Add each turn as `written`, and the `text_start` and `text_length` of its text in that, without a shuffle.
+
+    A null role or text counts as ''. This form suits conversations of any size.
+    """
+    header, body = template.header(or_empty("role")), template.body(or_empty("text"))
+    written = F.concat(header, body, F.lit(template.closing))
+    return turns.withColumns({"written": written, "text_start": F.length(header), "text_length": F.length(body)})
 
 
 def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
@@ -85,18 +106,16 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
 
     A span is the `start` and `length`, in code points from 0, of one assistant text as written. A null role or text
     counts as ''. Rows with equal or null turns are all kept, nulls first and then by role and text. Rows without a
-    `conv_id` form one conversation. A conversation becomes one value, so it has to fit in the memory of a task.
+    `conv_id` form one conversation. A conversation becomes one value; for one that no task can hold, use
+    `format_turns`.
     """
-    order = ["turn", "role", "text"]
     said = turns.select("conv_id", "turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
-    said = said.withColumns({"header": template.header(F.col("role")), "body": template.body(F.col("text"))})
-    written = F.concat("header", "body", F.lit(template.closing))
-    so_far = Window.partitionBy("conv_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    placed = said.withColumn("start", F.sum(F.length(written)).over(so_far) - len(template.closing) - F.length("body"))
-    span = F.struct(F.col("start").cast("int").alias("start"), F.length("body").alias("length"))
-    in_order = F.sort_array(F.collect_list(F.struct("start", written.alias("written"))))
+    earlier = Window.partitionBy("conv_id").orderBy("turn", "role", "text").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.coalesce(F.sum(F.length("written")).over(earlier), F.lit(0)) + F.col("text_start")
+    placed = format_turns(said, template).withColumn("start", start.cast("int"))
+    span = F.struct("start", F.col("text_length").alias("length"))
     return placed.groupBy("conv_id").agg(
-        F.array_join(in_order["written"], "").alias("formatted"),
+        F.array_join(F.sort_array(F.collect_list(F.struct("start", "written")))["written"], "").alias("formatted"),
         F.sort_array(F.collect_list(F.when(F.col("role") == LEARNED_ROLE, span))).alias("loss_spans"),
     )
 

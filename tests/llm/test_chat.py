@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import re
 from collections import Counter
@@ -119,6 +120,13 @@ def test_nulls_ties_and_repeated_rows_are_all_kept_in_a_fixed_order(spark):
     )
 
 
+def test_a_conversation_of_very_many_turns_reads_back(spark):
+    texts = ["é😀a" * (turn % 50) + "x" * 5_000 * (turn % 999 == 1) for turn in range(30_000)]
+    turns = [(1, turn, "assistant" if turn % 2 else "user", text) for turn, text in enumerate(texts)]
+    audit = audit_chats(format_chats(spark.createDataFrame(turns, TURNS))).first()
+    assert (audit.n_turns, audit.loss_sha256) == (30_000, hashlib.sha256("".join(texts[1::2]).encode()).hexdigest())
+
+
 def test_formatting_needs_no_python_and_no_rows(spark):
     records = spark.range(1).where("id < 0").select(
         F.col("id").alias("conv_id"), F.to_json(F.struct("id")).alias("record")
