@@ -27,6 +27,8 @@ NEIGHBOURS = 15
 TOXIC_SCORE = 0.3
 # The G statistic that one test reaches by chance once in a thousand times.
 LEAST_ASSOCIATION = 10.83
+# Among many examples even a slight lean is significant. A term must also be this many times as common in toxic texts.
+LEAST_RATIO = 3
 # An example's say in the vote is its cosine to this power.
 NEARNESS_POWER = 4
 
@@ -46,31 +48,46 @@ class ToxicityModel:
         self._doc_ids, self._texts, self._toxic = (examples[name].to_numpy() for name in ("doc_id", "texts", "toxic"))
         terms, counts = examples["terms"].combine_chunks(), examples["counts"].combine_chunks()
         counts = SparseRows(*(part.to_numpy() for part in (terms.value_parent_indices(), terms.values, counts.values)))
-        self._index = BlockMaxIndex(*unit_vectors(counts, idf), len(vocabulary) + 1)
-        cases = np.array(list(self._left_out_votes(counts)))
-        self._calibration = _calibrate(*cases.T) if self._toxic.any() else np.array([-np.inf, 0.0])
-
-    def _nearest(self, counts: SparseRows, texts: int, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        vectors, searched = unit_vectors(counts, self.idf), {}
-        bounds = np.searchsorted(vectors.text, np.arange(texts + 1)).tolist()
+        self._vectors = unit_vectors(counts, idf)
+        self._index = BlockMaxIndex(*self._vectors, len(vocabulary) + 1)
+        self._calibration = np.array([-np.inf, 0.0])
+
+    def calibrate(self, spark: SparkSession) -> None:
+        """Fit the curve from votes to probabilities. The examples' own searches are shared out over the cluster."""
+        if self._toxic.any():
+            cases = spark.range(len(self._texts)).mapInArrow(
+                self._left_out_votes, "vote double, label bigint, n double"
+            )
+            self._calibration = _calibrate(*(column.to_numpy() for column in cases.toArrow().columns))
+
+    def _left_out_votes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cases = (case for own in batch["id"].to_pylist() for case in self._without_one_of(own))
+            yield pa.record_batch(list(map(pa.array, zip(*cases))), ["vote", "label", "n"])
+
+    def _without_one_of(self, own: int) -> Iterator[tuple[float, int, float]]:
+        """For an entry's clean and toxic examples: the vote if one were left out, its label, and their number."""
+        vector = slice(*np.searchsorted(self._vectors.text, [own, own + 1]))
+        _, terms, weights = (column[vector] for column in self._vectors)
+        entries, cosines = self._index.nearest(terms, weights, self._neighbours + 1)
+        others = self._texts[entries] - (entries == own)
+        voters = np.flatnonzero(others)[: self._neighbours]
+        for label, examples in enumerate([self._texts[own] - self._toxic[own], self._toxic[own]]):
+            shares = (self._toxic[entries] - label * (entries == own))[voters] / others[voters]
+            yield _vote(cosines[voters], shares.clip(0, 1)), label, examples
+
+    def _nearest(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        vectors, searched = unit_vectors(count_with_rest(texts, self.vocabulary), self.idf), {}
+        bounds = np.searchsorted(vectors.text, np.arange(len(texts) + 1)).tolist()
         for start, stop in zip(bounds, bounds[1:]):
             terms, weights = vectors.term[start:stop], vectors.value[start:stop]
             if (vector := terms.tobytes() + weights.tobytes()) not in searched:
-                searched[vector] = self._index.nearest(terms, weights, k)
+                searched[vector] = self._index.nearest(terms, weights, self._neighbours)
             yield searched[vector]
 
-    def _left_out_votes(self, counts: SparseRows) -> Iterator[tuple[float, int, float]]:
-        """For each entry's clean and toxic examples: the vote if one were left out, its label, and their number."""
-        for own, (entries, cosines) in enumerate(self._nearest(counts, len(self._texts), self._neighbours + 1)):
-            others = self._texts[entries] - (entries == own)
-            voters = np.flatnonzero(others)[: self._neighbours]
-            for label, examples in enumerate([self._texts[own] - self._toxic[own], self._toxic[own]]):
-                shares = (self._toxic[entries] - label * (entries == own))[voters] / others[voters]
-                yield _vote(cosines[voters], shares.clip(0, 1)), label, examples
-
     def score(self, texts: pa.Array) -> pa.Array:
         """Each text's probability of being toxic, and its nearest examples."""
-        nearest = list(self._nearest(count_with_rest(texts, self.vocabulary), len(texts), self._neighbours))
+        nearest = list(self._nearest(texts))
         shares = self._toxic / self._texts
         votes = np.array([_vote(cosines, shares[entries]) for entries, cosines in nearest])
         entries, cosines = map(np.concatenate, zip(*nearest))
@@ -136,7 +153,8 @@ def _telling_terms(examples: DataFrame, most: int) -> pa.Array:
     def association(texts: Column, toxic: Column) -> Column:
         apart = log_likelihood(toxic, texts) + log_likelihood(all_toxic - toxic, all_texts - texts)
         gain = 2 * (apart - log_likelihood(all_toxic, all_texts))
-        return F.when(toxic * all_texts > all_toxic * texts, gain).otherwise(0.0)
+        is_telling = toxic * (all_texts - all_toxic) > LEAST_RATIO * (texts - toxic) * all_toxic
+        return F.when(is_telling, gain).otherwise(0.0)
 
     all_texts, all_toxic = map(F.lit, examples.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0.0))).first())
     totals = [F.sum(name) for name in _TERM_TOTALS]
@@ -182,7 +200,9 @@ def train_toxicity_model(
         )
         # In this order, entries with the same terms share blocks, which keeps the blocks' maxima tight.
         entries = entries.orderBy("vector").select("doc_id", "vector.*", "texts", "toxic").toArrow()
-    return ToxicityModel(vocabulary, idf, entries, neighbours)
+    model = ToxicityModel(vocabulary, idf, entries, neighbours)
+    model.calibrate(docs.sparkSession)
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
