@@ -32,6 +32,8 @@ def portions(batches: Iterable[pa.RecordBatch], column: str | int) -> Iterator[p
         bounds = run_bounds(starts // PORTION_BYTES)
         for first, stop in zip(bounds, bounds[1:]):
             yield batch[first:stop]
+    # Workers are used again, and Arrow would keep all the memory that their largest task needed.
+    pa.default_memory_pool().release_unused()
 
 
 def text_function(compute: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:

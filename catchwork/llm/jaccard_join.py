@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from catchwork.llm.arrays import readable_text, text_function
 from catchwork.llm.expressions import by_doc_id, sha256
 from catchwork.llm.shingles import SIGNATURES, Likeness
-from catchwork.llm.tables import Store, one_row_per_key, stored, working_tables
+from catchwork.llm.tables import Store, gathered, one_row_per_key, stored, working_tables
 from catchwork.operators.graphs import connected_groups
 from catchwork.operators.keyed import join_in_blocks, lookup, top_per_group
 
@@ -144,7 +144,7 @@ class _Join:
         Its `reach` is the largest partner that the shared shingles allow. Only the one of two sets with the lower
         `rank` has to find the other, and large components rank high, so their members need not search.
         """
-        hashed = self._store(self._profiled(sets, share=1).select("set_id", "component", "hashes"))
+        hashed = self._store(gathered(self._profiled(sets, share=1).select("set_id", "component", "hashes")))
         held = hashed.select("set_id", F.explode("hashes").alias("shingle"))
         private = lookup(held, _private_shingles(hashed).select("shingle"), "shingle", "semi").groupBy("set_id").count()
         weights = hashed.groupBy("component").agg(F.count("*").alias("weight"))
@@ -161,7 +161,7 @@ class _Join:
         signatures = sets.select("owner", "text").mapInArrow(
             self._likeness.signatures, ", ".join(map(" ".join, columns.items()))
         )
-        signatures = self._store(signatures.select("owner.*", *SIGNATURES))
+        signatures = self._store(signatures.select("owner.*", *SIGNATURES), bulky=True)
         lists = signatures.where("is_own_band").groupBy(*_LIST)
         lists = lists.agg(F.count("*").alias("right_rows"), F.max("rank").alias("top"), F.min("size").alias("smallest"))
 
@@ -202,7 +202,7 @@ class _Join:
         texts = sets.select("set_id", "component", "text")
         pairs = candidates.join(texts.toDF("partner", "target", "partner_text"), "partner").join(texts, "set_id")
         are_linked = text_function(self._likeness.are_linked, "boolean")(F.col("text"), F.col("partner_text"))
-        return pairs.where(are_linked).select(F.col("component").alias("source"), "target")
+        return gathered(pairs.where(are_linked).select(F.col("component").alias("source"), "target"))
 
     def merged(self, labels: DataFrame, edges: DataFrame) -> DataFrame:
         """The labels after the components that the edges connect have become one."""

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from catchwork.functions.text import or_empty
 from catchwork.llm.arrays import binaries, bounds_of, flat, portions, run_bounds, sums, text_function
 from catchwork.llm.suffix_sort import repeated_runs, seed_runs
-from catchwork.llm.tables import Store, attach, stored, working_tables
+from catchwork.llm.tables import Store, attach, gathered, stored, working_tables
 from catchwork.operators.columns import computed_once
 from catchwork.operators.keyed import lookup, spread
 
@@ -76,7 +76,8 @@ def _repeated_windows(
 ) -> DataFrame:
     """`key`, `start` and `windows` of the runs of repeated windows in a table of `key` and `content`."""
     seed_bytes, *longer_seeds = seed_lengths
-    stretches = store(_shared_stretches(texts, window, seed_bytes, store), bulky=is_corpus)
+    stretches = _shared_stretches(texts, window, seed_bytes, store)
+    stretches = store(stretches, bulky=True) if is_corpus else store(gathered(stretches))
     distinct = store(stretches.groupBy("seed", "stretch", "content").agg(F.count("*").alias("copies")))
     found = distinct.where(F.col("copies") > 1).select("stretch", F.lit(0), F.length("content") - window + 1)
 

@@ -34,11 +34,23 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
+def _slim_files(spark: SparkSession) -> int:
+    return max(spark.sparkContext.defaultParallelism, parallelism(spark) // PARTITIONS_PER_SLIM_FILE)
+
+
+def gathered(rows: DataFrame) -> DataFrame:
+    """Shuffle the slim result of a Python step before it is stored.
+
+    Otherwise each writing task would run the step for many partitions, and hold the buffers of all until it ends.
+    """
+    return rows.repartition(_slim_files(rows.sparkSession))
+
+
 def _write(rows: DataFrame, path: str, bulky: bool) -> DataFrame:
     """Once the table is written nothing needs the shuffles that led to it, so Spark may drop their files at once."""
     spark, settings = rows.sparkSession, rows.sparkSession.conf
     if not bulky:
-        rows = rows.coalesce(max(spark.sparkContext.defaultParallelism, parallelism(spark) // PARTITIONS_PER_SLIM_FILE))
+        rows = rows.coalesce(_slim_files(spark))
     before = settings.get(_DROP_SHUFFLE_FILES)
     settings.set(_DROP_SHUFFLE_FILES, "true")
     try:
@@ -51,7 +63,7 @@ def _write(rows: DataFrame, path: str, bulky: bool) -> DataFrame:
 def stored(rows: DataFrame, bulky: bool = False) -> DataFrame:
     """Compute `rows` once into the shared checkpoint folder, where they outlive any executor.
 
-    A table is `bulky` if the tasks that write it go through all texts of the corpus; it keeps its partitions.
+    A table is `bulky` if the tasks that write it have much text to go through; it keeps its partitions.
     """
     return _write(rows, scratch_folder(rows.sparkSession, "corpus"), bulky)
 
