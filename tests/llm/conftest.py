@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import pytest
 
+from catchwork.llm import arrays
 from catchwork.llm.bpe import BpeTokenizer
 from catchwork.llm.queries import BPE_FILE
 from catchwork.llm.tables import tokenizer_file
@@ -10,3 +11,10 @@ from catchwork.llm.tables import tokenizer_file
 @pytest.fixture(scope="session")
 def tokenizer() -> BpeTokenizer:
     return BpeTokenizer(tokenizer_file(BPE_FILE))
+
+
+@pytest.fixture(autouse=True)
+def small_portions(monkeypatch, settings):
+    """Small tables then reach a task in many batches and portions, as large ones would."""
+    monkeypatch.setattr(arrays, "PORTION_BYTES", 20_000)
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "70"})
