@@ -78,7 +78,7 @@ def _repeated_windows(
     seed_bytes, *longer_seeds = seed_lengths
     stretches = _shared_stretches(texts, window, seed_bytes, store)
     stretches = store(stretches, bulky=True) if is_corpus else store(gathered(stretches))
-    distinct = store(stretches.groupBy("seed", "stretch", "content").agg(F.count("*").alias("copies")))
+    distinct = store(stretches.groupBy("seed", "stretch", "content").agg(F.count("*").alias("copies")), bulky=is_corpus)
     found = distinct.where(F.col("copies") > 1).select("stretch", F.lit(0), F.length("content") - window + 1)
 
     if longer_seeds:
