@@ -84,7 +84,8 @@ def plan_facilities(registrations: DataFrame) -> DataFrame:
 
 def labelled_facilities(totals: DataFrame) -> DataFrame:
     """Each facility with its label in the report."""
-    return with_labels(totals.select("facility", "detail_rows"), "facility", facility_label("facility"))
+    facilities = totals.select("facility", "detail_rows")
+    return with_labels(facilities, "facility", facility_label("facility"), skip_taken=True)
 
 
 def facility_index(labelled: DataFrame) -> DataFrame:
