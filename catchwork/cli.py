@@ -41,7 +41,8 @@ _OPTION_HELP = {
     "source_label": "what location descriptions call the tree's own system (default: %(default)s)",
     "strict": "fail instead of setting bad input aside",
     "derive_passwords": "give accounts a first password that can be worked out from the name",
-    "with_passwords": "keep passwords in the ledger",
+    "with_passwords": "keep passwords in the ledger or its hand-out",
+    "catchment_lists": "the output folder of catchment-list, a CSV file or a folder of them",
     **dict.fromkeys(["batches", "segments"], "how many to make (default: %(default)s)"),
     **dict.fromkeys(["roster", "fuzzy_roster", "exact_roster"], "a Parquet table, a CSV file or a folder of them"),
     **dict.fromkeys(["org_units", "existing_users", "user_groups", "locations", "pages"], _SNAPSHOT),

@@ -18,19 +18,18 @@ from catchwork.functions.payloads import ENTRY_AND_VIEW_ACCESS, user_json
 from catchwork.functions.text import is_blank, words
 from catchwork.operators.name_matching import EDIT, SCORERS, Scorer
 from catchwork.plans.accounts.matching import match_catchments
-from catchwork.plans.accounts.passwords import PasswordPolicy, lacks_password, requested_password, write_warnings
+from catchwork.plans.accounts.passwords import PasswordPolicy, password_warnings, requested_password, write_warnings
 from catchwork.plans.accounts.usernames import unique_usernames
 from catchwork.plans.delivery.outcomes import with_delivery
 from catchwork.plans.hierarchy.catchments import extract_catchments, read_extracts, stored_extracts
 from catchwork.session import together
-from catchwork.sinks.ledger import append_to_ledger, write_ledger_sheet
+from catchwork.sinks.ledger import append_to_ledger
 from catchwork.sinks.outbox import USER_EXACT, USER_FUZZY, as_requests, write_outbox
 from catchwork.sinks.tables import OutputFolder
-from catchwork.sources.csv_files import CSV_SUFFIX
-from catchwork.sources.rosters import FUZZY_ROSTER, load_catchment_list, load_roster
+from catchwork.sources.rosters import FUZZY_ROSTER, load_roster
 from catchwork.sources.snapshots import load_snapshot
 from catchwork.sources.tables import Source, load_table
-from catchwork.storage import holds, materialize
+from catchwork.storage import materialize
 
 PLAN = "plan"
 _ACCOUNT_COLUMNS = ("unit_id", "unit_name", "facility", "first_name", "surname", "username", "payload")
@@ -109,21 +108,17 @@ def stage_fuzzy_plan(
 
 def publish_plan(batch: OutputFolder, plan: DataFrame) -> None:
     """Write a plan's rejects, its warnings and its outbox."""
-    warnings = plan.where(lacks_password()).select("row_order", F.lit("no_password").alias("problem"), "username")
     together(
         batch.spark,
         lambda: batch.write("rejects", rejected_rows(plan)),
-        lambda: write_warnings(batch, warnings),
+        lambda: write_warnings(batch, password_warnings(plan)),
         lambda: write_outbox(batch, account_requests(plan)),
     )
 
 
 def _load_catchments(spark: SparkSession, org_units: Source) -> DataFrame:
-    if not isinstance(org_units, DataFrame):
-        if stored_extracts(OutputFolder(spark, org_units)).exists():
-            return read_extracts(OutputFolder(spark, org_units))
-        if str(org_units).endswith(CSV_SUFFIX) or holds(spark, org_units, f"*{CSV_SUFFIX}"):
-            return load_catchment_list(spark, org_units)
+    if not isinstance(org_units, DataFrame) and stored_extracts(OutputFolder(spark, org_units)).exists():
+        return read_extracts(OutputFolder(spark, org_units))
     return extract_catchments(load_snapshot(spark, org_units, "org_units"))
 
 
@@ -140,8 +135,8 @@ def run_fuzzy_provisioning(
 ) -> DataFrame:
     """Turn district rosters into account requests with unique usernames, and return every row's outcome.
 
-    `org_units` is the tree, the output folder of a catchment extract, or catchment lists in CSV. `scorer` is
-    'edit' or 'blocks'. With `strict`, a row that cannot be planned is an error and nothing is stored.
+    `org_units` is the tree or the output folder of a catchment extract. `scorer` is 'edit' or 'blocks'.
+    With `strict`, a row that cannot be planned is an error and nothing is stored.
     """
     batch = OutputFolder(spark, output)
     plan = stage_fuzzy_plan(
@@ -164,7 +159,7 @@ def created_accounts(delivered: DataFrame, with_passwords: bool = False) -> Data
     return created.select(*_LEDGER_COLUMNS, *password)
 
 
-def _requested_accounts(plan: DataFrame) -> tuple[DataFrame, str]:
+def requested_accounts(plan: DataFrame) -> tuple[DataFrame, str]:
     """The accounts in the stored plan of either kind of roster, and the job under which they were sent."""
     if "outcome" in plan.columns:
         return plan.where(is_planned()), USER_FUZZY
@@ -175,7 +170,7 @@ def reconcile_batch(
     batch: OutputFolder, responses: DataFrame, ledger: OutputFolder, with_passwords: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     """Record what became of a batch. Returns its planned rows with their `delivery`, and the whole ledger."""
-    accounts, job = _requested_accounts(batch.read(PLAN))
+    accounts, job = requested_accounts(batch.read(PLAN))
     # The payload holds the password, which must not reach the scratch folder unless the ledger is to keep it.
     accounts = (accounts.withColumn("password", requested_password()) if with_passwords else accounts).drop("payload")
     delivered = materialize(with_delivery(accounts, responses, job, "row_order"))
@@ -197,7 +192,6 @@ def run_ledger_update(
     """
     log = load_table(spark, responses, "responses")
     _, ledger = reconcile_batch(OutputFolder(spark, batch), log, OutputFolder(spark, output), with_passwords)
-    write_ledger_sheet(OutputFolder(spark, output), ledger)
     return ledger
 
 

@@ -41,6 +41,11 @@ def lacks_password() -> Column:
     return F.isnotnull("payload") & requested_password().isNull()
 
 
+def password_warnings(plan: DataFrame) -> DataFrame:
+    """A warning for each request of a plan that sets no password."""
+    return plan.where(lacks_password()).select("row_order", F.lit("no_password").alias("problem"), "username")
+
+
 def write_warnings(batch: OutputFolder, warnings: DataFrame) -> None:
     """Write a batch's `warnings`, and log how many of its accounts would have no password."""
     if missing := batch.write("warnings", warnings).where(F.col("problem") == "no_password").count():

@@ -6,9 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from catchwork.functions.clock import DEFAULT_RUN_AT
 from catchwork.operators.name_matching import ACCEPTED_SCORE, BLOCKS, EDIT, Scorer
-from catchwork.plans.accounts import access, exact, fuzzy, matching, onboarding, roster_checks, usernames
+from catchwork.plans.accounts import (
+    access,
+    exact,
+    follow_up,
+    from_lists,
+    fuzzy,
+    matching,
+    onboarding,
+    roster_checks,
+    usernames,
+)
 from catchwork.plans.accounts.passwords import PasswordPolicy
-from catchwork.plans.hierarchy.catchments import extract_catchments
+from catchwork.plans.hierarchy.catchments import extract_catchments, run_catchment_list
 from catchwork.session import together
 from catchwork.sources.tables import read_table, read_tables
 from catchwork.storage import scratch_folder
@@ -19,6 +29,11 @@ def _provision(spark: SparkSession, data_dir: str, batch: str) -> DataFrame:
     return fuzzy.run_fuzzy_provisioning(spark, *tables, batch, DEFAULT_RUN_AT, derive_passwords=True)
 
 
+def _provision_exact(spark: SparkSession, data_dir: str, batch: str) -> DataFrame:
+    tables = read_tables(spark, data_dir, "roster_exact", "org_units", "user_groups", "existing_users")
+    return exact.run_exact_provisioning(spark, *tables, batch, DEFAULT_RUN_AT, derive_passwords=True)
+
+
 def _best_matches(spark: SparkSession, data_dir: str, scorer: Scorer) -> DataFrame:
     roster, org_units = read_tables(spark, data_dir, "roster_fuzzy", "org_units")
     matched = matching.match_catchments(roster, extract_catchments(org_units), scorer)
@@ -40,9 +55,30 @@ def created_users_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def provision_users_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account requests for the roster of split names and exact unit and group names."""
-    tables = read_tables(spark, data_dir, "roster_exact", "org_units", "user_groups", "existing_users")
+    return _provision_exact(spark, data_dir, scratch_folder(spark, "exact-accounts"))
+
+
+def reconcile_users_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each account of the exact roster was created, failed or is still unanswered."""
     batch = scratch_folder(spark, "exact-accounts")
-    return exact.run_exact_provisioning(spark, *tables, batch, DEFAULT_RUN_AT, derive_passwords=True)
+    _provision_exact(spark, data_dir, batch)
+    return follow_up.run_account_reconciliation(spark, batch, read_table(spark, data_dir, "responses"), batch)
+
+
+def ledger_handout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The created accounts of the district rosters with their passwords, as read back from the CSV hand-out."""
+    batch = scratch_folder(spark, "fuzzy-accounts")
+    _provision(spark, data_dir, batch)
+    responses = read_table(spark, data_dir, "responses")
+    return follow_up.run_ledger_handout(spark, batch, responses, scratch_folder(spark, "ledger"), with_passwords=True)
+
+
+def catchment_handover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record of the districts' CSV catchment lists, with the accounts that are planned on it from those files."""
+    roster, org_units, users = read_tables(spark, data_dir, "roster_fuzzy", "org_units", "existing_users")
+    lists, batch = scratch_folder(spark, "catchment-lists"), scratch_folder(spark, "fuzzy-accounts")
+    run_catchment_list(spark, org_units, lists)
+    return from_lists.run_list_provisioning(spark, roster, lists, users, batch, DEFAULT_RUN_AT, derive_passwords=True)
 
 
 def district_onboarding(spark: SparkSession, data_dir: str) -> DataFrame:

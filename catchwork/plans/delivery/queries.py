@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from catchwork.functions.clock import DEFAULT_RUN_AT
-from catchwork.plans.delivery import outages, outcomes, rebuild, retries
-from catchwork.sources.tables import read_table
+from catchwork.plans.delivery import failures, outages, outcomes, rebuild, retries
+from catchwork.sources.tables import read_table, read_tables
 from catchwork.storage import scratch_folder
 
 
@@ -34,3 +34,10 @@ def request_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request that still has to be sent, as written to the outbox."""
     output = scratch_folder(spark, "outbox")
     return rebuild.run_outbox_rebuild(spark, data_dir, output, DEFAULT_RUN_AT, derive_passwords=True)
+
+
+def import_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every account, location and concept that failed to be created, with its name and the error."""
+    sources = read_tables(spark, data_dir, "roster_fuzzy", "roster_exact", "org_units", "concept_lines")
+    responses = read_table(spark, data_dir, "responses")
+    return failures.run_failure_report(spark, responses, scratch_folder(spark, "failures"), *sources)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +11,9 @@ from catchwork.operators.keyed import lookup
 from catchwork.operators.trees import ancestry
 from catchwork.plans.hierarchy.units import CATCHMENT_LEVEL, DISTRICT_SUFFIX, flat_units, units_by_name
 from catchwork.session import together
+from catchwork.sinks.catchment_lists import write_catchment_lists
 from catchwork.sinks.groups import GroupedTable
-from catchwork.sinks.report import CSV_OPTIONS
 from catchwork.sinks.tables import OutputFolder
-from catchwork.sources.rosters import CATCHMENT_LIST
 from catchwork.sources.snapshots import load_snapshot
 from catchwork.sources.tables import Source
 from catchwork.storage import materialize
@@ -74,31 +73,40 @@ def _district_problems(org_units: DataFrame, catchments: DataFrame, districts: S
     return not_extracted.select("district", problem.alias("problem"))
 
 
-def run_catchment_extract(
-    spark: SparkSession, org_units: Source, output: str, districts: Sequence[str] | None = None
+def _extract_to(
+    write: Callable[[OutputFolder, DataFrame], None],
+    spark: SparkSession,
+    org_units: Source,
+    output: str,
+    districts: Sequence[str] | None,
 ) -> DataFrame:
-    """Store the catchment areas of one, several or all districts, and return them.
-
-    A district that is unknown or has no catchments keeps its earlier extract and is listed in `problems`.
-    """
     units = load_snapshot(spark, org_units, "org_units")
     districts = [districts] if isinstance(districts, str) else districts
     catchments = materialize(extract_catchments(units, districts))
     folder = OutputFolder(spark, output)
     together(
         spark,
-        lambda: write_extracts(folder, catchments),
+        lambda: write(folder, catchments),
         lambda: folder.write("problems", _district_problems(units, catchments, districts)),
     )
     return catchments
 
 
+def run_catchment_extract(
+    spark: SparkSession, org_units: Source, output: str, districts: Sequence[str] | None = None
+) -> DataFrame:
+    """Store the catchment areas of one, several or all districts, and return them.
+
+    A district that is unknown or has no catchments keeps its earlier extract and is listed in `problems`.
+    """
+    return _extract_to(write_extracts, spark, org_units, output, districts)
+
+
 def run_catchment_list(
     spark: SparkSession, org_units: Source, output: str, districts: Sequence[str] | None = None
 ) -> DataFrame:
-    """Write the catchment areas of some or all districts as CSV, to be corrected and then used for provisioning."""
-    catchments = materialize(extract_catchments(load_snapshot(spark, org_units, "org_units"), districts))
-    headers = dict(CATCHMENT_LIST.headers)
-    sheet = catchments.orderBy("district", "row_order").select(*headers).withColumnsRenamed(headers)
-    OutputFolder(spark, output).publish("catchment_list", sheet.write.options(**CSV_OPTIONS).csv)
-    return catchments
+    """Write a CSV file of catchment areas for each of some or all districts, to be corrected before provisioning.
+
+    A district that is unknown or has no catchments gets no file and is listed in `problems`.
+    """
+    return _extract_to(write_catchment_lists, spark, org_units, output, districts)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from catchwork.plans.locations import audit, sync
+from catchwork.plans.locations import audit, crosswalk, sync
 from catchwork.sources.tables import read_table, read_tables
 from catchwork.storage import scratch_folder
 
@@ -34,3 +34,9 @@ def location_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def location_repair_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The updates that give misplaced locations their right parents."""
     return audit.plan_repairs(*read_tables(spark, data_dir, "locations", "org_units"))
+
+
+def unit_location_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each unit's location in the clinical system, or the nearest one above it."""
+    org_units, locations, responses = read_tables(spark, data_dir, "org_units", "locations", "responses")
+    return crosswalk.run_location_crosswalk(spark, org_units, scratch_folder(spark, "crosswalk"), locations, responses)

@@ -80,7 +80,8 @@ def location_requests(plan: DataFrame, source_label: str = DEFAULT_SOURCE_LABEL)
     return as_requests(plan.withColumn("payload", location_json(source_label)), LOCATION, "row_order", F.col("wave"))
 
 
-def _load_locations(spark: SparkSession, locations: Source | None) -> DataFrame:
+def load_locations(spark: SparkSession, locations: Source | None) -> DataFrame:
+    """The locations that the clinical system has; None stands for none yet."""
     return empty_table(spark, "locations") if locations is None else load_snapshot(spark, locations, "locations")
 
 
@@ -96,7 +97,7 @@ def run_location_plan(
     `source_label` names the tree's own system in each location's description.
     """
     placed = place_units(load_snapshot(spark, org_units, "org_units"))
-    plan = materialize(plan_locations(placed, _load_locations(spark, locations)))
+    plan = materialize(plan_locations(placed, load_locations(spark, locations)))
     reason = F.when(F.col("in_ring"), "in_ring").otherwise("below_ring")
     rejects = placed.where(~F.col("rooted")).select("unit_id", "unit_name", reason.alias("reason"))
     folder = OutputFolder(spark, output)
@@ -126,7 +127,7 @@ def run_location_resume(
 
     The folder's `locations` table becomes the given locations together with the created ones.
     """
-    existing = _load_locations(spark, locations)
+    existing = load_locations(spark, locations)
     plan = plan_locations(place_units(load_snapshot(spark, org_units, "org_units")), existing)
     progress = materialize(resume_locations(plan, load_table(spark, responses, "responses")))
     folder = OutputFolder(spark, output)

@@ -4,24 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from catchwork.operators.columns import select_available
-from catchwork.sinks.report import CSV_OPTIONS
 from catchwork.sinks.tables import OutputFolder
 from catchwork.storage import exists, materialize, read_parquet
 
 LEDGER = "ledger"
 # Row numbers start again in every roster, but no username is ever created twice.
 ENTRY_KEY = ["row_order", "username"]
-# What the printed ledger has over its columns.
-HEADERS = {
-    "facility": "Facility",
-    "full_name": "Full Name",
-    "username": "Username",
-    "password": "Password",
-    "org_unit_name": "Assigned Org Unit",
-    "phone": "Phone Number",
-    "email": "Email",
-}
 
 
 def append_to_ledger(output: OutputFolder, created: DataFrame) -> DataFrame:
@@ -35,9 +23,3 @@ def append_to_ledger(output: OutputFolder, created: DataFrame) -> DataFrame:
     if not new.isEmpty():
         new.write.mode("append").parquet(path)
     return ledger()
-
-
-def write_ledger_sheet(output: OutputFolder, ledger: DataFrame) -> None:
-    """Write the whole ledger as the CSV table `ledger_sheet`, by facility and name, to hand out."""
-    sheet = select_available(ledger.orderBy("facility", "full_name", "username"), HEADERS).withColumnsRenamed(HEADERS)
-    output.publish("ledger_sheet", sheet.write.options(**CSV_OPTIONS).csv)

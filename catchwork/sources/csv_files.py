@@ -142,3 +142,21 @@ def shared_columns(layouts: DataFrame, headers: Mapping[str, str], required: Seq
     if missing := [f"{column} ({headers[column]!r})" for column in required if not in_all[column]]:
         raise MissingColumns(missing)
     return [column for column in headers if in_all[column]]
+
+
+def read_sheets(
+    spark: SparkSession, paths: Sequence[str], headers: Mapping[str, str], required: Sequence[str]
+) -> DataFrame:
+    """The records of CSV files that people keep by hand, as `split_records` gives them.
+
+    A missing column or a broken line stops the run: skipping it would lose a person or a place.
+    """
+    file_key = ["folder", "file_name"]
+    lines = materialize(read_csv_lines(spark, *paths))
+    layouts = header_layouts(lines, file_key, headers)
+    shared_columns(layouts, headers, required)
+
+    records = materialize(split_records(lines.where(is_record()).join(layouts, file_key), list(headers)))
+    if broken := records.where(~F.col("well_formed")).orderBy("line_id").select("file_name", "line_no").first():
+        raise ValueError(f"Line {broken.line_no + 1} of {broken.file_name} does not fit the file's header")
+    return records

@@ -1,4 +1,4 @@
-"""Staff rosters and catchment lists from tables or CSV files. Cells stay text, so phone numbers keep their zeros."""
+"""Staff rosters from tables or CSV files. Cells stay text, so phone numbers keep their zeros."""
 
 from __future__ import annotations
 
@@ -9,16 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catchwork.operators.columns import require_columns, with_optional_text
-from catchwork.sources.csv_files import (
-    has_columns,
-    header_layouts,
-    is_record,
-    read_csv_lines,
-    shared_columns,
-    split_records,
-)
+from catchwork.sources.csv_files import has_columns, read_sheets
 from catchwork.sources.tables import Source, as_table
-from catchwork.storage import materialize
 
 
 class RosterFormat(NamedTuple):
@@ -52,17 +44,6 @@ EXACT_ROSTER = RosterFormat(
     },
     required=("first_name", "surname", "level_5"),
 )
-CATCHMENT_LIST = RosterFormat(
-    headers={
-        "district": "district",
-        "unit_id": "id",
-        "unit_name": "name",
-        "unit_level": "level",
-        "parent_name": "parent_name",
-        "parent_id": "parent_id",
-    },
-    required=("district", "unit_id", "unit_name"),
-)
 # Either header may stand over a roster's passwords. They are no part of a format, whose columns go into reports.
 PASSWORD_HEADERS = {"password": "password", "capital_password": "Password"}
 
@@ -81,26 +62,9 @@ def load_roster(spark: SparkSession, source: Source, form: RosterFormat) -> Data
     return complete.withColumns({name: F.col(name).cast("string") for name in not_text})
 
 
-def load_catchment_list(spark: SparkSession, path: str) -> DataFrame:
-    """Catchment areas from CSV files that may have been edited by hand. One without an ID is an error."""
-    catchments = _read_roster_files(spark, path, CATCHMENT_LIST)
-    if unusable := catchments.where(F.isnull("unit_id")).first():
-        raise ValueError(f"The catchment {unusable.unit_name!r} has no ID")
-    return catchments
-
-
 def _read_roster_files(spark: SparkSession, path: str, form: RosterFormat) -> DataFrame:
-    """A roster is typed by hand, so a broken line stops the run: skipping it would lose a person."""
-    file_key = ["folder", "file_name"]
-    lines = materialize(read_csv_lines(spark, path))
-    headers = {**form.headers, **PASSWORD_HEADERS}
-    layouts = header_layouts(lines, file_key, headers)
-    shared_columns(layouts, form.headers, [column for column in form.required if column != "district"])
-
-    records = materialize(split_records(lines.where(is_record()).join(layouts, file_key), list(headers)))
-    if broken := records.where(~F.col("well_formed")).orderBy("line_id").select("file_name", "line_no").first():
-        raise ValueError(f"Line {broken.line_no + 1} of {broken.file_name} does not fit the file's header")
-
+    required = [column for column in form.required if column != "district"]
+    records = read_sheets(spark, [path], {**form.headers, **PASSWORD_HEADERS}, required)
     cells = {column: F.nullif(column, F.lit("")) for column in form.headers}
     cells["password"] = F.nullif(F.coalesce(*PASSWORD_HEADERS), F.lit(""))
     if "district" in cells:

@@ -54,6 +54,17 @@ def touch(spark: SparkSession, path: str) -> None:
     files.createNewFile(target)
 
 
+def hand_over(spark: SparkSession, part_file: str, path: str) -> None:
+    """Give a file that Spark has just written the path under which people will edit it. Nothing is overwritten.
+
+    On a local disk its checksum stays behind, since Hadoop would take an edited file for a damaged one.
+    """
+    (files, source), (_, target) = _open(spark, part_file), _open(spark, path)
+    files = files.getRawFileSystem() if files.getUri().getScheme() == "file" else files
+    if files.exists(target) or not files.rename(source, target):
+        raise OSError(f"Cannot create {path}")
+
+
 def _matches(spark: SparkSession, folder: str, pattern: str):
     files, target = _open(spark, child(literal(folder), pattern))
     return files.globStatus(target) or []

@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from catchwork.plans.accounts import exact, fuzzy, onboarding, usernames
+from catchwork.plans.accounts import exact, follow_up, from_lists, fuzzy, onboarding, usernames
 from catchwork.plans.hierarchy.catchments import run_catchment_extract, run_catchment_list
 from catchwork.sources.snapshots import UnreadableSnapshot
 from tests.brute_force import assert_fair_usernames, natural_usernames
@@ -297,25 +297,26 @@ def test_exact_provisioning_reports_what_it_could_not_find(spark, district, outp
     assert "1 requests have no password" in caplog.text
 
     responses = answers(spark, (2, 201, ""), (4, 409, "")).withColumn("job", F.lit("user_exact"))
-    fuzzy.run_ledger_update(spark, output.root, responses, output.root, with_passwords=True)
+    follow_up.run_ledger_handout(spark, output.root, responses, output.root, with_passwords=True)
     assert rows_of(output.read("failures"), "full_name error") == [("Ben Tembo", "Unknown error")]
-    assert csv_lines(output.current("ledger_sheet")) == [
+    assert csv_lines(output.path("handout")) == [
         "Facility,Full Name,Username,Password,Assigned Org Unit,Phone Number,Email",
         ",Ada Moyo,adamoyo,made-up-secret,Riverside CA,0001,",
     ]
 
 
 def csv_lines(folder: str) -> list[str]:
-    return [line for part in sorted(Path(folder).glob("*.csv")) for line in part.read_text().splitlines()]
+    return [line for part in sorted(Path(folder).rglob("*.csv")) for line in part.read_text().splitlines()]
 
 
 def test_a_catchment_list_can_be_corrected_by_hand_before_provisioning(spark, district, output, tmp_path):
     roster, units, users = district
     run_catchment_list(spark, units, output.root)
-    lines = csv_lines(output.current("catchment_list"))
-    assert lines == ["district,id,name,level,parent_name,parent_id", "Lake,c,Riverside CA,5,Alpha,d"]
-    (tmp_path / "corrected.csv").write_text("\n".join([*lines, "Lake,x,Rivreside,5,Beta,e"]))
-    plan = fuzzy.run_fuzzy_provisioning(spark, roster, str(tmp_path / "corrected.csv"), users, output.path("b"), NOON)
+    lines = csv_lines(output.current("catchment_lists"))
+    assert lines == ["id,name,level,parent_name,parent_id", "c,Riverside CA,5,Alpha,d"]
+    (tmp_path / "corrected.csv").write_text(f"district,{lines[0]}\nLake,{lines[1]}\nLake,x,Rivreside,5,Beta,e")
+    from_lists.run_list_provisioning(spark, roster, str(tmp_path / "corrected.csv"), users, output.path("b"), NOON)
+    plan = output.folder("b").read("plan")
     assert rows_of(plan, "row_order unit_id facility")[:2] == [(1, "c", "Alpha"), (2, "x", "Beta")]
 
 
