@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catchwork.plans.accounts.fuzzy import is_planned, publish_plan, stage_fuzzy_plan
+from catchwork.plans.accounts.fuzzy import PLAN, is_planned, publish_plan, stage_fuzzy_plan
 from catchwork.plans.accounts.passwords import PasswordPolicy
 from catchwork.session import together
 from catchwork.sinks.catchment_lists import read_catchment_lists
@@ -30,6 +30,14 @@ def list_usage(records: DataFrame, plan: DataFrame) -> DataFrame:
     return records.join(used, ["district", "position"], "left").fillna(0, "accounts")
 
 
+def _claim_lists(batch: OutputFolder, records: DataFrame) -> None:
+    """A stored plan is reused, so it must have been made from these very records."""
+    lists = batch.folder("_lists")
+    if batch.has(PLAN) and lists.batch_id() is None:
+        raise ValueError(f"{batch.root} holds a plan that was made from the tree; give each run its own output folder")
+    lists.claim(records)
+
+
 def run_list_provisioning(
     spark: SparkSession,
     roster: Source,
@@ -47,7 +55,7 @@ def run_list_provisioning(
     """
     batch, records = OutputFolder(spark, output), read_catchment_lists(spark, catchment_lists)
     rows, users = load_roster(spark, roster, FUZZY_ROSTER), load_snapshot(spark, existing_users, "existing_users")
-    batch.folder("_lists").claim(records)
+    _claim_lists(batch, records)
     candidates = records.dropna(subset="unit_id").withColumnRenamed("position", "row_order")
     plan = stage_fuzzy_plan(batch, rows, lambda: candidates, users, PasswordPolicy(run_at, derive_passwords), scorer)
     usage, *_ = together(

@@ -6,10 +6,12 @@ WITH bases AS (
 ), namesakes AS (
     SELECT *, row_number() OVER (PARTITION BY base ORDER BY facility) AS namesake FROM bases
 ), offered AS (
-    SELECT base, unnest(range(1, 1 + (SELECT count(*) FROM bases AS other WHERE starts_with(other.base, own.base)))) AS n
+    SELECT base,
+        unnest(range(1, 1 + (SELECT count(*) FROM bases AS other WHERE starts_with(other.base, own.base)))) AS n
     FROM (SELECT DISTINCT base FROM bases) AS own
 ), free AS (
-    SELECT base, concat(base, '~' || nullif(n, 1)) AS label, row_number() OVER (PARTITION BY base ORDER BY n) AS namesake
+    SELECT base, concat(base, '~' || nullif(n, 1)) AS label,
+        row_number() OVER (PARTITION BY base ORDER BY n) AS namesake
     FROM offered
     WHERE n = 1 OR base || '~' || n NOT IN (SELECT base FROM bases)
 ), labelled AS (

@@ -86,8 +86,9 @@ def test_lists_that_were_edited_in_place_decide_the_plan(spark, output):
     assert batch.read("outbox").count() == 2 and file.read_text() == edited
 
     file.write_text(edited + "Hilltop,Alpha,y\n")
-    with pytest.raises(ValueError, match="own output folder"):
-        run_list_provisioning(spark, roster, output.root, users, batch.root, NOON)
+    for planned in (batch.root, store_plan(output.folder("from-tree"))):
+        with pytest.raises(ValueError, match="own output folder"):
+            run_list_provisioning(spark, roster, output.root, users, planned, NOON)
 
 
 def test_the_handout_grows_downwards_and_lists_nobody_twice(spark, output, caplog):
@@ -143,7 +144,8 @@ def test_failures_that_were_made_good_leave_the_lists(spark, output):
 
 
 def test_the_crosswalk_climbs_to_the_first_location_even_in_rings(spark, output):
-    parents = {"top": None, "new": "top", "low": "new", "lower": "low", "a": "b", "b": "a", "x": "y", "y": "x", "o": "?"}
+    parents = {"top": None, "new": "top", "low": "new", "lower": "low", "o": "unknown"}
+    parents |= {"a": "b", "b": "a", "x": "y", "y": "x"}
     units = [(name, name, 5, {"id": parent}) for name, parent in parents.items()]
     crosswalk = run_location_crosswalk(
         spark,
