@@ -13,7 +13,7 @@ from catchwork.llm.arrays import bounds_of, ranges, run_bounds
 # A word also counts as its first so many letters and a '*', which covers endings that no example had.
 STEM_LETTERS = (3, 5, 7)
 # All words outside the vocabulary make up one last term, without which a cosine could not tell one stray word from
-# many. It has this weight in a text of up to so many words, and beyond that grows with the root of the length.
+# many. It has this weight, and stands for so many words: a longer text's terms are counted per that many.
 REST_WEIGHT = 10.0
 REST_WORDS = 512
 
@@ -42,12 +42,13 @@ def count_terms(texts: pa.Array, vocabulary: pa.Array | None = None) -> tuple[Sp
 
 
 def count_with_rest(texts: pa.Array, vocabulary: pa.Array) -> SparseRows:
-    """`count_terms`, and as one last term each text's length in `REST_WORDS`, rounded up to a power of two."""
+    """`count_terms`, per `REST_WORDS` words where a text has more, and one last term that each text has once."""
     split = pc.ascii_split_whitespace(texts)
     counts, _ = _count_terms(split, vocabulary)
-    length = np.exp2(np.ceil(np.log2(np.maximum(split.value_lengths().to_numpy() / REST_WORDS, 1))))
+    length = np.maximum(split.value_lengths().to_numpy(), REST_WORDS)
+    counts = counts._replace(value=counts.value * REST_WORDS / length[counts.text])
     ends = np.searchsorted(counts.text, np.arange(len(texts)), "right")
-    rest = np.arange(len(texts)), len(vocabulary), length
+    rest = np.arange(len(texts)), len(vocabulary), 1
     return SparseRows(*(np.insert(column, ends, added) for column, added in zip(counts, rest)))
 
 
@@ -70,7 +71,10 @@ def _count_terms(split: pa.Array, vocabulary: pa.Array | None) -> tuple[SparseRo
 
 
 def unit_vectors(counts: SparseRows, idf: np.ndarray) -> SparseRows:
-    """From `count_with_rest`: logarithmic term frequency times inverse document frequency, scaled to length 1."""
-    tf_idf = (1 + np.log(counts.value)) * np.append(idf, 0)[counts.term]
-    weight = np.where(counts.term < len(idf), tf_idf, REST_WEIGHT * np.sqrt(counts.value))
+    """From `count_with_rest`: logarithmic term frequency times inverse document frequency, scaled to length 1.
+
+    A frequency below 1 counts as its root, which stays positive where the logarithm would not.
+    """
+    frequency = np.where(counts.value < 1, np.sqrt(counts.value), 1 + np.log(counts.value))
+    weight = frequency * np.append(idf, REST_WEIGHT)[counts.term]
     return counts._replace(value=weight / np.sqrt(np.bincount(counts.text, weight**2))[counts.text])

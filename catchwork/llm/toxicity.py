@@ -185,7 +185,7 @@ def train_toxicity_model(
         labels = labels.groupBy("doc_id").agg(F.avg(F.col("toxic").cast("int")).alias("toxic")).dropna()
         examples = store(_examples(docs, store(labels), most_examples))
         vocabulary = _telling_terms(examples, most_terms)
-        counted = text_function(partial(_listed_counts, vocabulary), "terms array<bigint>, counts array<bigint>")
+        counted = text_function(partial(_listed_counts, vocabulary), "terms array<bigint>, counts array<double>")
 
         # Every document has the last term, which so counts them.
         held = docs.select(F.explode(counted(readable_text())["terms"]).alias("term"))

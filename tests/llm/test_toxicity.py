@@ -75,10 +75,10 @@ def test_evidence_is_the_nearest_examples_by_tf_idf_cosine(corpus, model):
     idf = np.array([1 + math.log((1 + len(rows)) / (1 + holders[term])) for term in vocabulary])
 
     def vector(text: str) -> np.ndarray:
-        counts = terms_of(text)
-        weights = idf * [1 + math.log(counts[term]) if counts[term] else 0 for term in vocabulary]
-        rest = 10 * math.sqrt(2 ** math.ceil(math.log2(max(len((text or "").split()) / 512, 1))))
-        return np.append(weights, rest) / np.hypot(np.linalg.norm(weights), rest)
+        counts, length = terms_of(text), max(len((text or "").split()) / 512, 1)
+        rates = (counts[term] / length for term in vocabulary)
+        weights = idf * [1 + math.log(rate) if rate >= 1 else math.sqrt(rate) for rate in rates]
+        return np.append(weights, 10) / np.hypot(np.linalg.norm(weights), 10)
 
     examples = {tuple(terms_of(text)[term] for term in vocabulary): vector(text) for _, text in rows[:200]}
     for row in score_toxicity(docs.withColumnRenamed("row", "score"), model).collect():
@@ -118,3 +118,11 @@ def test_held_out_labels_are_predicted_with_calibrated_scores(spark):
     toxic, predicted, score = np.array(checked).T
     assert min(predicted[toxic == 1].mean(), toxic[predicted == 1].mean()) >= 0.93
     assert np.mean((score - toxic) ** 2) < 0.015
+
+
+@pytest.mark.parametrize("words", [20_000, 1_000_000])
+def test_length_alone_does_not_change_the_decision(spark, model, words):
+    texts = [f"{prose(400, 97)} zorg wuffy grxq", f"{prose(401, 994)} {'zorg wuffy grxq ' * 2}", prose(402, 100)]
+    repeated = [" ".join([text] * (words // len(text.split()))) for text in texts]
+    scored = score_toxicity(documents(spark, list(enumerate(texts + repeated))), model).select("doc_id", "score")
+    assert [score >= 0.3 for _, score in sorted(scored.collect())] == [True, True, False] * 2
