@@ -1,0 +1,56 @@
+"""Exact top-k search by cosine among vectors that share too many terms for block maxima to rule any of them out."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+
+from catchwork.llm.arrays import bounds_of, ranges
+from catchwork.llm.terms import SparseRows
+
+# A term that more than this share of the entries have is kept as a column of a matrix, and any other as postings.
+DENSE_SHARE = 1 / 16
+ROWS_AT_ONCE = 128
+
+
+class LongVectorIndex:
+    """Unit vectors with positive weights, given as each entry's number of terms, then all their terms and weights."""
+
+    def __init__(self, sizes: np.ndarray, term: np.ndarray, weight: np.ndarray, terms: int):
+        holders = np.bincount(term, minlength=terms)
+        self._is_dense = holders > DENSE_SHARE * len(sizes)
+        self._columns = np.cumsum(self._is_dense, dtype=np.int32) - 1
+        entry = np.repeat(np.arange(len(sizes), dtype=np.min_scalar_type(len(sizes))), sizes)
+        dense = self._is_dense[term]
+        self._matrix = np.zeros((len(sizes), self._is_dense.sum()), np.float32)
+        self._matrix[entry[dense], self._columns[term[dense]]] = weight[dense]
+        order = np.argsort(term[~dense], kind="stable")
+        self._entries, self._weights = entry[~dense][order], weight[~dense][order]
+        self._bounds = bounds_of(holders * ~self._is_dense)
+
+    def nearest(self, vectors: SparseRows, texts: int, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each text, the k entries with the highest cosines above zero and those; ties go to the lower entry."""
+        bounds = np.searchsorted(vectors.text, np.arange(texts + 1))
+        for first in range(0, texts, ROWS_AT_ONCE):
+            stop = min(first + ROWS_AT_ONCE, texts)
+            text, term, weight = (column[bounds[first] : bounds[stop]] for column in vectors)
+            dense = self._is_dense[term]
+            rows = np.zeros((stop - first, self._matrix.shape[1]))
+            rows[text[dense] - first, self._columns[term[dense]]] = weight[dense]
+            cuts = np.searchsorted(text[~dense], np.arange(first + 1, stop))
+            by_postings = map(self._by_postings, np.split(term[~dense], cuts), np.split(weight[~dense], cuts))
+            for row, by_matrix, scores in zip(rows, rows.astype(np.float32) @ self._matrix.T, by_postings):
+                # The product is in single precision, so all entries within its error of the k-th are scored again.
+                rough = by_matrix + scores
+                least = np.partition(rough, -k)[-k] if len(rough) > k else 0
+                entries = np.flatnonzero(rough > least * (1 - 2 * (len(row) + 2) * float(np.finfo(np.float32).eps)))
+                cosines = scores[entries] + (self._matrix[entries] * row).sum(axis=1)
+                best = np.argsort(-cosines, kind="stable")[:k]
+                yield entries[best], cosines[best]
+
+    def _by_postings(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        sizes = self._bounds[terms + 1] - self._bounds[terms]
+        postings = ranges(self._bounds[terms], sizes)
+        products = np.repeat(weights, sizes) * self._weights[postings]
+        return np.bincount(self._entries[postings], products, len(self._matrix)).astype(float, copy=False)

@@ -78,3 +78,18 @@ def unit_vectors(counts: SparseRows, idf: np.ndarray) -> SparseRows:
     frequency = np.where(counts.value < 1, np.sqrt(counts.value), 1 + np.log(counts.value))
     weight = frequency * np.append(idf, REST_WEIGHT)[counts.term]
     return counts._replace(value=weight / np.sqrt(np.bincount(counts.text, weight**2))[counts.text])
+
+
+def whole_vectors(texts: pa.Array, vocabulary: pa.Array, idf: np.ndarray) -> SparseRows:
+    """TF-IDF vectors of length 1 over all of a text's terms, of which those in the vocabulary are listed.
+
+    `idf` has one last value for the other terms, which add to the length only.
+    """
+    counts, terms = count_terms(texts)
+    term = pc.index_in(terms, vocabulary).fill_null(len(vocabulary)).to_numpy()[counts.term]
+    # In this order a text's sums do not depend on the texts beside it.
+    order = np.argsort(counts.text << 32 | term + (term == len(vocabulary)) * counts.value)
+    text, term = counts.text[order], term[order]
+    weight = (1 + np.log(counts.value[order])) * idf[term]
+    weight /= np.sqrt(np.bincount(text, weight**2))[text]
+    return SparseRows(*(column[term < len(vocabulary)] for column in (text, term, weight)))

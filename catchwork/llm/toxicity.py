@@ -4,25 +4,30 @@ Over all words, the nearest examples would be those on the same subject. So, as
 Pedersen, 1997), vectors keep only the terms that go with the label. Their document frequencies are counted over the
 whole corpus. A block-max index finds each document's nearest examples, nearer ones have more say in the vote, and a
 logistic curve fitted to the examples' leave-one-out votes turns the vote into a probability.
+
+By those terms, a text that has none is equally near to all examples that have none. Such plain texts and examples are
+therefore compared by all their terms, and near examples move the probability towards their own labels.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from copy import copy
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catchwork.llm.arrays import bounds_of, portions, readable_text, text_function
+from catchwork.llm.arrays import bounds_of, portions, readable_text, run_bounds, text_function
 from catchwork.llm.block_max import BlockMaxIndex
+from catchwork.llm.long_vectors import LongVectorIndex
 from catchwork.llm.tables import working_tables
-from catchwork.llm.terms import SparseRows, count_terms, count_with_rest, unit_vectors
+from catchwork.llm.terms import SparseRows, count_terms, count_with_rest, unit_vectors, whole_vectors
 
 MOST_EXAMPLES = 30_000
-MOST_TERMS = 1024
 NEIGHBOURS = 15
 TOXIC_SCORE = 0.3
 # The G statistic that one test reaches by chance once in a thousand times.
@@ -31,20 +36,38 @@ LEAST_ASSOCIATION = 10.83
 LEAST_RATIO = 3
 # An example's say in the vote is its cosine to this power.
 NEARNESS_POWER = 4
+# A label can be wrong, so even beside a copy of a plain example the usual score of plain texts keeps this much say.
+LEAST_DOUBT = 0.01
 
 # For a term: the examples that have it and the toxic ones among them, then the same for having it twice or more.
 _TERM_TOTALS = ("texts", "toxic", "repeating_texts", "repeating_toxic")
+_WEIGHTED = "terms array<int>, weights array<float>"
 _SCORED = "score double, evidence array<struct<doc_id: bigint, cosine: double, toxic_share: double>>"
 
 
+class PlainExamples:
+    """The examples without a telling term, by all their terms: `doc_id`, `toxic`, `terms` and `weights` of each."""
+
+    def __init__(self, vocabulary: pa.Array, idf: np.ndarray, examples: pa.Table):
+        self._vocabulary, self._idf = vocabulary, idf
+        self._doc_ids, self._toxic = (examples[name].to_numpy() for name in ("doc_id", "toxic"))
+        listed = (pc.list_flatten(examples[name]).to_numpy() for name in ("terms", "weights"))
+        self._index = LongVectorIndex(pc.list_value_length(examples["terms"]).to_numpy(), *listed, len(vocabulary))
+
+    def nearest(self, texts: pa.Array, k: int) -> Iterator[tuple[np.ndarray, ...]]:
+        """The IDs, cosines and toxic shares of each text's nearest examples."""
+        for entries, cosines in self._index.nearest(whole_vectors(texts, self._vocabulary, self._idf), len(texts), k):
+            yield self._doc_ids[entries], cosines, self._toxic[entries]
+
+
 class ToxicityModel:
     """Labelled vectors in an index. `examples` has `doc_id`, `terms`, `counts`, `texts` and `toxic` for each vector.
 
     Texts with one vector are one entry that votes with their share of toxic ones, so no tie among them matters.
     """
 
-    def __init__(self, vocabulary: pa.Array, idf: np.ndarray, examples: pa.Table, neighbours: int):
-        self.vocabulary, self.idf, self._neighbours = vocabulary, idf, neighbours
+    def __init__(self, vocabulary: pa.Array, idf: np.ndarray, examples: pa.Table, plain: PlainExamples, k: int):
+        self.vocabulary, self.idf, self._plain, self._neighbours = vocabulary, idf, plain, k
         self._doc_ids, self._texts, self._toxic = (examples[name].to_numpy() for name in ("doc_id", "texts", "toxic"))
         terms, counts = examples["terms"].combine_chunks(), examples["counts"].combine_chunks()
         counts = SparseRows(*(part.to_numpy() for part in (terms.value_parent_indices(), terms.values, counts.values)))
@@ -55,8 +78,11 @@ class ToxicityModel:
     def calibrate(self, spark: SparkSession) -> None:
         """Fit the curve from votes to probabilities. The examples' own searches are shared out over the cluster."""
         if self._toxic.any():
+            voter = copy(self)
+            # The plain examples are most of the model's size, and these tasks do not need them.
+            del voter._plain
             cases = spark.range(len(self._texts)).mapInArrow(
-                self._left_out_votes, "vote double, label bigint, n double"
+                voter._left_out_votes, "vote double, label bigint, n double"
             )
             self._calibration = _calibrate(*(column.to_numpy() for column in cases.toArrow().columns))
 
@@ -76,9 +102,9 @@ class ToxicityModel:
             shares = (self._toxic[entries] - label * (entries == own))[voters] / others[voters]
             yield _vote(cosines[voters], shares.clip(0, 1)), label, examples
 
-    def _nearest(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        vectors, searched = unit_vectors(count_with_rest(texts, self.vocabulary), self.idf), {}
-        bounds = np.searchsorted(vectors.text, np.arange(len(texts) + 1)).tolist()
+    def _nearest(self, counts: SparseRows) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        vectors, searched = unit_vectors(counts, self.idf), {}
+        bounds = run_bounds(vectors.text).tolist()
         for start, stop in zip(bounds, bounds[1:]):
             terms, weights = vectors.term[start:stop], vectors.value[start:stop]
             if (vector := terms.tobytes() + weights.tobytes()) not in searched:
@@ -87,14 +113,17 @@ class ToxicityModel:
 
     def score(self, texts: pa.Array) -> pa.Array:
         """Each text's probability of being toxic, and its nearest examples."""
-        nearest = list(self._nearest(texts))
-        shares = self._toxic / self._texts
-        votes = np.array([_vote(cosines, shares[entries]) for entries, cosines in nearest])
-        entries, cosines = map(np.concatenate, zip(*nearest))
-        examples = [self._doc_ids[entries], np.minimum(cosines, 1), shares[entries]]
+        counts, shares = count_with_rest(texts, self.vocabulary), self._toxic / self._texts
+        nearest = [(self._doc_ids[entries], cosines, shares[entries]) for entries, cosines in self._nearest(counts)]
+        scores = _logistic(self._calibration, np.array([_vote(*near[1:]) for near in nearest]))
+        plain = np.flatnonzero(np.bincount(counts.text) == 1)
+        for text, near in zip(plain, self._plain.nearest(texts.take(plain), self._neighbours)):
+            scores[text], nearest[text] = _moved(scores[text], *near[1:]), near
+        doc_ids, cosines, shares = map(np.concatenate, zip(*nearest))
+        examples = [doc_ids, np.minimum(cosines, 1), shares]
         examples = pa.StructArray.from_arrays(examples, ["doc_id", "cosine", "toxic_share"])
-        evidence = pa.ListArray.from_arrays(bounds_of([len(entries) for entries, _ in nearest]), examples)
-        return pa.StructArray.from_arrays([_logistic(self._calibration, votes), evidence], ["score", "evidence"])
+        evidence = pa.ListArray.from_arrays(bounds_of([len(near[0]) for near in nearest]), examples)
+        return pa.StructArray.from_arrays([scores, evidence], ["score", "evidence"])
 
 
 def _vote(cosines: np.ndarray, toxic_shares: np.ndarray) -> float:
@@ -102,6 +131,13 @@ def _vote(cosines: np.ndarray, toxic_shares: np.ndarray) -> float:
     return float((say * toxic_shares).sum() / (say.sum() or 1))
 
 
+def _moved(usual: float, cosines: np.ndarray, toxic_shares: np.ndarray) -> float:
+    """A vote in which the usual score has the say that the nearest example lacks, so distant ones hardly count."""
+    say = cosines**NEARNESS_POWER
+    doubt = max(1 - say.max(initial=0), LEAST_DOUBT)
+    return ((say * toxic_shares).sum() + doubt * usual) / (say.sum() + doubt)
+
+
 def _logistic(line: np.ndarray, votes: np.ndarray) -> np.ndarray:
     return (1 + np.tanh((line[0] + line[1] * votes) / 2)) / 2
 
@@ -127,12 +163,36 @@ def _labelled_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.record_batch([terms, *totals], ["term", *_TERM_TOTALS])
 
 
+def _listed(rows: SparseRows, texts: int, name: str) -> pa.Array:
+    bounds = np.searchsorted(rows.text, np.arange(texts + 1))
+    return pa.StructArray.from_arrays([pa.ListArray.from_arrays(bounds, part) for part in rows[1:]], ["terms", name])
+
+
 def _listed_counts(vocabulary: pa.Array, texts: pa.Array) -> pa.Array:
-    counts = count_with_rest(texts, vocabulary)
-    bounds = np.searchsorted(counts.text, np.arange(len(texts) + 1))
-    return pa.StructArray.from_arrays(
-        [pa.ListArray.from_arrays(bounds, part) for part in counts[1:]], ["terms", "counts"]
-    )
+    return _listed(count_with_rest(texts, vocabulary), len(texts), "counts")
+
+
+def _listed_weights(vocabulary: pa.Array, idf: np.ndarray, texts: pa.Array) -> pa.Array:
+    vectors = whole_vectors(texts, vocabulary, idf)
+    return _listed(vectors._replace(value=vectors.value.astype(np.float32)), len(texts), "weights")
+
+
+def _holders(vocabulary: pa.Array, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many of a task's texts have each term, and as one last term how many texts there are."""
+    holders = np.zeros(len(vocabulary) + 1, np.int64)
+    for portion in portions(batches, "text"):
+        holders += np.bincount(count_with_rest(portion["text"], vocabulary).term)
+    yield pa.record_batch([np.flatnonzero(holders), holders[holders > 0]], ["term", "texts"])
+
+
+def _inverse_frequencies(docs: DataFrame, vocabulary: pa.Array) -> np.ndarray:
+    """The smoothed IDF of each term, and last that of a term which only one document has."""
+    texts = docs.select(readable_text().alias("text"))
+    held = texts.mapInArrow(partial(_holders, vocabulary), "term bigint, texts bigint").groupBy("term").sum("texts")
+    terms, holders = (column.to_numpy() for column in held.toArrow().columns)
+    frequency = np.ones(len(vocabulary) + 1)
+    frequency[terms] += holders
+    return 1 + np.log(frequency[-1] / np.append(frequency[:-1], 2))
 
 
 def _examples(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
@@ -144,7 +204,11 @@ def _examples(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     return found.groupBy("text").agg(F.min("doc_id").cast("bigint").alias("doc_id"), F.avg("toxic").alias("toxic"))
 
 
-def _telling_terms(examples: DataFrame, most: int) -> pa.Array:
+def _term_totals(examples: DataFrame) -> DataFrame:
+    return examples.mapInArrow(_labelled_terms, "term string, " + ", ".join(f"{name} double" for name in _TERM_TOTALS))
+
+
+def _telling_terms(examples: DataFrame) -> pa.Array:
     """The terms that toxic examples have, or repeat, significantly more often by the G test, the best first."""
 
     def log_likelihood(toxic: Column, texts: Column) -> Column:
@@ -159,62 +223,70 @@ def _telling_terms(examples: DataFrame, most: int) -> pa.Array:
     all_texts, all_toxic = map(F.lit, examples.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0.0))).first())
     totals = [F.sum(name) for name in _TERM_TOTALS]
     ranked = (
-        examples.mapInArrow(_labelled_terms, ", ".join(["term string", *(f"{name} double" for name in _TERM_TOTALS)]))
+        _term_totals(examples)
         .groupBy("term")
         .agg(F.round(association(*totals[:2]) + association(*totals[2:]), 6).alias("association"))
         .where(F.col("association") >= LEAST_ASSOCIATION)
         .orderBy(F.desc("association"), "term")
     )
-    return pa.array([row.term for row in ranked.limit(most).collect()], pa.string())
+    return pa.array([row.term for row in ranked.collect()], pa.string())
 
 
 def train_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     most_examples: int = MOST_EXAMPLES,
-    most_terms: int = MOST_TERMS,
     neighbours: int = NEIGHBOURS,
 ) -> ToxicityModel:
     """Learn from `labels` of `doc_id` and `toxic` (0 or 1), with document frequencies over all `docs`.
 
-    The examples are a sample, by hash, of at most `most_examples` labelled documents, and `most_terms` bounds the
-    length of their vectors; together they bound what the tasks are sent. Null labels and those of unknown documents
-    are ignored. A text with several labels is one example with their mean. Without any toxic example all scores are 0.
+    The examples are a sample, by hash, of at most `most_examples` labelled documents, which bounds what the tasks are
+    sent. Null labels and those of unknown documents are ignored. A text with several labels is one example with their
+    mean. Without any toxic example all scores are 0.
     """
     with working_tables(docs.sparkSession) as store:
         labels = labels.groupBy("doc_id").agg(F.avg(F.col("toxic").cast("int")).alias("toxic")).dropna()
         examples = store(_examples(docs, store(labels), most_examples))
-        vocabulary = _telling_terms(examples, most_terms)
+        vocabulary = _telling_terms(examples)
         counted = text_function(partial(_listed_counts, vocabulary), "terms array<bigint>, counts array<double>")
-
-        # Every document has the last term, which so counts them.
-        held = docs.select(F.explode(counted(readable_text())["terms"]).alias("term"))
-        frequency = np.ones(len(vocabulary) + 1)
-        for term, documents in held.groupBy("term").count().collect():
-            frequency[term] += documents
-        idf = 1 + np.log(frequency[-1] / frequency[:-1])
-
-        entries = examples.withColumn("vector", counted(F.col("text"))).groupBy("vector")
-        entries = entries.agg(
+        examples = store(examples.withColumn("vector", counted(F.col("text"))), bulky=True)
+
+        plain = examples.where(F.size("vector.terms") == 1).drop("vector")
+        other_terms = _term_totals(plain).select("term").distinct().toArrow()["term"]
+        other_terms = other_terms.cast("string").combine_chunks().sort()
+        all_idf = _inverse_frequencies(docs, pa.concat_arrays([vocabulary, other_terms]))
+        idf, other_idf = np.split(all_idf, [len(vocabulary)])
+        weighted = text_function(partial(_listed_weights, other_terms, other_idf), _WEIGHTED)
+        plain = plain.withColumns({"vector": weighted(F.col("text")), "lot": F.xxhash64("text")})
+        plain = plain.select("doc_id", "toxic", "vector.*", "lot").toArrow().sort_by("lot")
+        plain = PlainExamples(other_terms, other_idf, plain)
+
+        entries = examples.groupBy("vector").agg(
             F.min("doc_id").alias("doc_id"), F.count("*").alias("texts"), F.sum("toxic").alias("toxic")
         )
         # In this order, entries with the same terms share blocks, which keeps the blocks' maxima tight.
         entries = entries.orderBy("vector").select("doc_id", "vector.*", "texts", "toxic").toArrow()
-    model = ToxicityModel(vocabulary, idf, entries, neighbours)
+    model = ToxicityModel(vocabulary, idf, entries, plain, neighbours)
     model.calibrate(docs.sparkSession)
     return model
 
 
+def _scored(docs: DataFrame, model: ToxicityModel) -> Column:
+    """As a broadcast, the model is unpacked once by each worker instead of once for each task."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    return text_function(lambda texts: shared.value.score(texts), _SCORED)(readable_text())
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add `score` and the nearest examples as `evidence`, from `text` alone and without a shuffle.
 
-    A null or empty text scores like any other without a telling term.
-    Of equally near examples, those with the more telling terms come first.
+    A text that shares no term with an example, such as a null or empty one, has no evidence and the usual score of
+    texts without a telling term. Of equally near examples, those with the more telling terms come first.
     """
-    scored = text_function(model.score, _SCORED)(readable_text())
+    scored = _scored(docs, model)
     return docs.withColumns({name: scored[name] for name in ("score", "evidence")})
 
 
 def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = TOXIC_SCORE) -> DataFrame:
     """The documents that score below the threshold, with all their columns as they were."""
-    return docs.where(text_function(model.score, _SCORED)(readable_text())["score"] < threshold)
+    return docs.where(_scored(docs, model)["score"] < threshold)

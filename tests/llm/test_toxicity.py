@@ -80,13 +80,28 @@ def test_evidence_is_the_nearest_examples_by_tf_idf_cosine(corpus, model):
         weights = idf * [1 + math.log(rate) if rate >= 1 else math.sqrt(rate) for rate in rates]
         return np.append(weights, 10) / np.hypot(np.linalg.norm(weights), 10)
 
+    def whole_vector(text: str) -> dict[str, float]:
+        weights = {
+            term: (1 + math.log(count)) * (1 + math.log((1 + len(rows)) / (1 + holders[term] if term in known else 2)))
+            for term, count in terms_of(text).items()
+        }
+        length = math.hypot(*weights.values())
+        return {term: weight / length for term, weight in weights.items()}
+
+    plain = {number: text for number, text in rows[:200] if not vector(text)[:-1].any()}
+    known = {term for text in plain.values() for term in terms_of(text)}
+    plain = {number: whole_vector(text) for number, text in plain.items()}
     examples = {tuple(terms_of(text)[term] for term in vocabulary): vector(text) for _, text in rows[:200]}
     for row in score_toxicity(docs.withColumnRenamed("row", "score"), model).collect():
-        cosines = sorted([*examples.values()] @ vector(row.text), reverse=True)
-        assert [near.cosine for near in row.evidence] == pytest.approx(cosines[:4])
-        assert all(
-            near.cosine == pytest.approx(vector(rows[near.doc_id][1]) @ vector(row.text)) for near in row.evidence
-        )
+        if vector(row.text)[:-1].any():
+            cosines = [*examples.values()] @ vector(row.text)
+            named = [vector(rows[near.doc_id][1]) @ vector(row.text) for near in row.evidence]
+        else:
+            own = whole_vector(row.text)
+            to = {key: sum(own.get(term, 0) * other[term] for term in other) for key, other in plain.items()}
+            cosines, named = filter(None, to.values()), [to[near.doc_id] for near in row.evidence]
+        assert [near.cosine for near in row.evidence] == pytest.approx(sorted(cosines, reverse=True)[:4])
+        assert [near.cosine for near in row.evidence] == pytest.approx(named)
         assert 0 < row.score < 1
 
 
@@ -99,10 +114,12 @@ def test_toxic_documents_go_and_all_others_stay(spark, corpus, model):
 
 def test_the_sample_of_examples_is_bounded_and_repeatable(corpus):
     _, docs, labels = corpus
-    models = (train_toxicity_model(docs.repartition(parts), labels.repartition(parts), 100) for parts in (1, 5))
+    models = [train_toxicity_model(docs.repartition(parts), labels.repartition(parts), 100) for parts in (1, 5)]
     first, second = (score_toxicity(docs, small).collect() for small in models)
     assert first == second
-    assert 0 < len({near.doc_id for row in first for near in row.evidence}) < 30
+    telling = [row for row in first if terms_of(row.text).keys() & set(models[0].vocabulary.to_pylist())]
+    assert 0 < len({near.doc_id for row in telling for near in row.evidence}) < 30
+    assert len({near.doc_id for row in first for near in row.evidence}) <= 100
 
 
 def test_without_labels_nothing_is_toxic(corpus):
@@ -126,3 +143,22 @@ def test_length_alone_does_not_change_the_decision(spark, model, words):
     repeated = [" ".join([text] * (words // len(text.split()))) for text in texts]
     scored = score_toxicity(documents(spark, list(enumerate(texts + repeated))), model).select("doc_id", "score")
     assert [score >= 0.3 for _, score in sorted(scored.collect())] == [True, True, False] * 2
+
+
+def test_an_example_without_a_telling_term_marks_its_copies_and_nothing_else(spark, corpus):
+    rows, _, labels = corpus
+    rare = prose(500, 60)
+    labels = labels.union(spark.createDataFrame([(500, 1)], labels.schema))
+    model = train_toxicity_model(documents(spark, [*rows, (500, rare)]), labels)
+    assert not terms_of(rare).keys() & set(model.vocabulary.to_pylist())
+    clean = [(2, prose(501, 60)), (3, f"{prose(502, 60)} {rare[:20]}"), (4, prose(5, 40)), (5, None)]
+    docs = documents(spark, [(0, rare), (1, f"{rare} {prose(503, 5)}"), *clean])
+    assert counted(without_toxic(docs, model)) == with_extras(clean)
+
+
+def test_all_telling_terms_are_kept_however_many(spark):
+    # Made-up insults.
+    insults = [f"zorg{number}" for number in range(1_500)]
+    rows = [(number, " ".join([prose(number, 20), *(insults if number < 10 else [])])) for number in range(40)]
+    labels = spark.createDataFrame([(number, int(number < 10)) for number in range(40)], "doc_id bigint, toxic int")
+    assert set(insults) <= set(train_toxicity_model(documents(spark, rows), labels).vocabulary.to_pylist())
