@@ -14,7 +14,8 @@ from catchwork.functions.text import words
 from catchwork.llm.expressions import let
 
 SHINGLE_WORDS = 5
-KEPT_FRACTION = 1 / 8
+# A text of n distinct shingles keeps no hash with a chance of (1 - fraction) ** n: here 1 in 1,024 at 14 words.
+KEPT_FRACTION = 1 / 2
 
 
 def sketch(text: Column | str, fraction: float = KEPT_FRACTION, shingle_words: int = SHINGLE_WORDS) -> Column:

@@ -38,7 +38,7 @@ def test_texts_without_kept_hashes_are_alike_only_if_their_words_are(spark):
 
 def test_merged_sketches_are_the_sketch_of_all_shingles(spark):
     words = prose(3, 4_000).split()
-    start, end, whole = (sketch(F.lit(" ".join(part))) for part in (words[:1_004], words[1_000:], words))
+    start, end, whole = (sketch(F.lit(" ".join(part)), 1 / 8) for part in (words[:1_004], words[1_000:], words))
     together, expected = spark.range(1).select(merged(end, start)["hashes"], whole["hashes"]).first()
     assert together == expected
     assert len(expected) == pytest.approx(4_000 / 8, rel=0.15) and max(expected) < 2**60
@@ -51,3 +51,9 @@ def test_fingerprints_are_equal_just_for_equal_words(spark, rows):
     found = [(tuple((row.text or "").split()), row.fingerprint) for row in result.collect()]
     assert len(found) == len(rows) and all(written for _, written in found)
     assert len(set(found)) == len(dict(found)) == len({written for _, written in found})
+
+
+def test_short_texts_are_found_in_the_texts_that_hold_them(spark):
+    pairs = [(prose(seed, 20), f"{prose(seed, 20)} {prose(seed + 200, 300)}") for seed in range(200)]
+    rows = spark.createDataFrame(pairs, "part string, whole string")
+    assert [share for (share,) in rows.select(containment(sketch("part"), sketch("whole"))).collect()] == [1] * 200
