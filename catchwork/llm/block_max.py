@@ -1,51 +1,119 @@
-"""Exact top-k search by dot product in an inverted index with block maxima (Ding and Suel, 2011)."""
+"""Exact top-k search by dot product in an inverted index with block maxima (Ding and Suel, 2011).
+
+The entries are cut into blocks, and every term keeps its largest weight in each block. Those maxima bound the score
+of a whole block, so a search never reads the blocks that cannot reach its k-th best score. Many queries are searched
+at once, one block after another.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 import numpy as np
 
-from catchwork.llm.arrays import ranges
+from catchwork.llm.arrays import bounds_of, ranges, run_bounds
+from catchwork.llm.terms import SparseRows
+
+BLOCK_ENTRIES = 256
+# From this many postings in a block on, a term is multiplied faster as a full row than as a list.
+FULL_ROW_POSTINGS = 12
+# Scores are compared at this precision, so that the order of a sum cannot break a tie.
+SCORE_DIGITS = 12
+
+
+class Block(NamedTuple):
+    """The postings of a few entries. For each of its `terms`, `sizes` of the `places` and `weights` follow in turn."""
+
+    entries: np.ndarray
+    terms: np.ndarray
+    maxima: np.ndarray
+    sizes: np.ndarray
+    places: np.ndarray
+    weights: np.ndarray
+
+
+def invert(entries: np.ndarray, vectors: SparseRows) -> Block:
+    """The block of these entry numbers, from a vector of positive weights for each."""
+    places, terms, weights = vectors.where(np.argsort(vectors.term, kind="stable"))
+    bounds = run_bounds(terms)
+    maxima = np.maximum.reduceat(weights, bounds[:-1])
+    return Block(entries, terms[bounds[:-1]], maxima, np.diff(bounds).astype("i2"), places.astype("i2"), weights)
+
 
-BLOCK_ENTRIES = 64
+class _OpenBlock:
+    """A block laid out for searching, with its terms numbered by their places in the vocabulary."""
+
+    def __init__(self, block: Block, vocabulary: np.ndarray):
+        self.entries, self._places, self._weights = block.entries, block.places, block.weights
+        longest_first = np.argsort(-block.sizes, kind="stable")
+        # Terms that the block lacks get one last slot, which has no postings.
+        self._slots = np.full(len(vocabulary), len(block.terms), np.int32)
+        self._slots[np.searchsorted(vocabulary, block.terms)[longest_first]] = np.arange(len(block.terms))
+        self._starts, self._sizes, self._maxima = (
+            np.append(column[longest_first], 0) for column in (bounds_of(block.sizes), block.sizes, block.maxima)
+        )
+        full = np.flatnonzero(self._sizes >= FULL_ROW_POSTINGS)
+        postings = ranges(self._starts[full], self._sizes[full])
+        self._rows = np.zeros((len(full) + 1, len(self.entries)))
+        self._rows[np.repeat(full, self._sizes[full]), self._places[postings]] = self._weights[postings]
+        self._sizes[full] = 0
+
+    def ceilings(self, queries: SparseRows, count: int) -> np.ndarray:
+        """For each query, a score that no entry of the block exceeds."""
+        return np.bincount(queries.text, queries.value * self._maxima[self._slots][queries.term], count)
+
+    def scores(self, queries: SparseRows, count: int) -> np.ndarray:
+        """The dot product of each query with each entry."""
+        slots, width = self._slots[queries.term], len(self.entries)
+        in_rows = np.zeros((count, len(self._rows)))
+        in_rows.ravel()[queries.text * len(self._rows) + np.minimum(slots, len(self._rows) - 1)] = queries.value
+        query, slots, values = queries._replace(term=slots).where(np.flatnonzero(self._sizes[slots] > 0))
+        sizes = self._sizes[slots]
+        postings = ranges(self._starts[slots], sizes)
+        cells = np.repeat(query * width, sizes) + self._places[postings]
+        listed = np.bincount(cells, np.repeat(values, sizes) * self._weights[postings], count * width)
+        return in_rows @ self._rows + listed.reshape(count, width)
 
 
 class BlockMaxIndex:
-    """Sparse vectors with positive weights, given as parallel arrays of entry number, term number and weight.
-
-    Each term's postings are cut into blocks of entries, and the largest weight of every block is kept. Those maxima
-    bound the score of a whole block, so a search never reads the blocks that cannot reach its k-th best score.
-    """
-
-    def __init__(self, entry: np.ndarray, term: np.ndarray, weight: np.ndarray, terms: int):
-        blocks = entry.max(initial=0) // BLOCK_ENTRIES + 1
-        order = np.lexsort((entry, term))
-        cell = (term * blocks + entry // BLOCK_ENTRIES)[order]
-        self._places, self._weights = entry[order] % BLOCK_ENTRIES, weight[order]
-        bounds = np.searchsorted(cell, np.arange(terms * blocks + 1))
-        self._starts, self._sizes = bounds[:-1].reshape(terms, blocks), np.diff(bounds).reshape(terms, blocks)
-        self._maxima = np.zeros((terms, blocks))
-        np.maximum.at(self._maxima.reshape(-1), cell, self._weights)
-
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The k entries with the highest scores above zero and those scores, best first; ties go to the lower entry."""
-        ceilings = weights @ self._maxima[terms] * (1 + 1e-9)
-        waiting = np.argsort(-ceilings)[: np.count_nonzero(ceilings)]
-        entries, scores = np.zeros(0, np.int64), np.zeros(0)
-        at_once = 4
-        while len(waiting):
-            found, found_scores = self._score_blocks(terms, weights, waiting[:at_once])
-            entries, scores = np.append(entries, found), np.append(scores, found_scores)
-            best = np.lexsort((entries, -scores))[:k]
-            entries, scores, waiting = entries[best], scores[best], waiting[at_once:]
-            if len(best) == k:
-                waiting = waiting[ceilings[waiting] >= scores[-1]]
-            at_once *= 4
+    """Searches blocks whose terms all lie in the ascending `vocabulary`."""
+
+    def __init__(self, blocks: Sequence[Block], vocabulary: np.ndarray):
+        self._blocks = [_OpenBlock(block, vocabulary) for block in blocks]
+        self.blocks_read = 0
+
+    def nearest(self, queries: SparseRows, count: int, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each of `count` queries of length 1, the k best entries and their scores; ties go to the lower entry.
+
+        A query's terms are places in the vocabulary. Where fewer entries share a term with it, the last scores are 0.
+        """
+        entries, scores, bounds = np.zeros((count, k), np.int64), np.zeros((count, k)), queries.bounds(count)
+
+        def read(block: _OpenBlock, readers: np.ndarray) -> None:
+            self.blocks_read += len(readers)
+            sizes = bounds[readers + 1] - bounds[readers]
+            cells = ranges(bounds[readers], sizes)
+            asked = SparseRows(np.repeat(np.arange(len(readers)), sizes), queries.term[cells], queries.value[cells])
+            found = block.scores(asked, len(readers)).round(SCORE_DIGITS)
+            entries[readers], scores[readers] = _merged(entries[readers], scores[readers], block.entries, found)
+
+        ceilings = np.array([np.zeros(count), *(block.ceilings(queries, count) for block in self._blocks)])
+        # Each query reads its most promising block first, to have a score to beat.
+        first = ceilings.argmax(axis=0)
+        for number, block in enumerate(self._blocks, 1):
+            read(block, np.flatnonzero(first == number))
+        for number, block in enumerate(self._blocks, 1):
+            may_enter = (ceilings[number] > 0) & (ceilings[number] + 10.0**-SCORE_DIGITS >= scores[:, -1])
+            read(block, np.flatnonzero(may_enter & (first != number)))
         return entries, scores
 
-    def _score_blocks(self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, ...]:
-        sizes = self._sizes[terms[:, None], blocks].ravel()
-        postings = ranges(self._starts[terms[:, None], blocks].ravel(), sizes)
-        term, block = np.divmod(np.repeat(np.arange(len(sizes)), sizes), len(blocks))
-        scores = np.bincount(block * BLOCK_ENTRIES + self._places[postings], weights[term] * self._weights[postings])
-        scored = np.flatnonzero(scores)
-        return blocks[scored // BLOCK_ENTRIES] * BLOCK_ENTRIES + scored % BLOCK_ENTRIES, scores[scored]
+
+def _merged(entries: np.ndarray, scores: np.ndarray, others: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The best k of each row's k entries so far and of the `others`, whose scores were `found`."""
+    k, pooled = scores.shape[1], np.hstack([scores, found])
+    row, column = np.nonzero(pooled >= np.partition(pooled, -k, axis=1)[:, -k, None])
+    entry = np.where(column < k, entries[row, column % k], others[np.maximum(column - k, 0)])
+    score = pooled[row, column]
+    best = np.lexsort((entry, -score, row))[np.searchsorted(row, np.arange(len(scores)))[:, None] + np.arange(k)]
+    return entry[best], score[best]

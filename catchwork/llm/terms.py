@@ -1,4 +1,4 @@
-"""The terms of a text for classification, and TF-IDF vectors over a chosen vocabulary."""
+"""The terms of a text for classification: its words and their stems, each known by a 64-bit hash."""
 
 from __future__ import annotations
 
@@ -8,14 +8,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from catchwork.llm.arrays import bounds_of, ranges, run_bounds
+from catchwork.llm.arrays import bounds_of, flat, ranges, run_bounds, scramble
 
 # A word also counts as its first so many letters and a '*', which covers endings that no example had.
 STEM_LETTERS = (3, 5, 7)
-# All words outside the vocabulary make up one last term, without which a cosine could not tell one stray word from
-# many. It has this weight, and stands for so many words: a longer text's terms are counted per that many.
-REST_WEIGHT = 10.0
-REST_WORDS = 512
 
 
 class SparseRows(NamedTuple):
@@ -25,6 +21,22 @@ class SparseRows(NamedTuple):
     term: np.ndarray
     value: np.ndarray
 
+    def where(self, chosen: np.ndarray) -> SparseRows:
+        """The chosen cells."""
+        return SparseRows(*(column[chosen] for column in self))
+
+    def bounds(self, texts: int) -> np.ndarray:
+        """Where each of so many texts starts, and where the last one ends."""
+        return np.searchsorted(self.text, np.arange(texts + 1))
+
+
+def term_hashes(terms: pa.Array) -> np.ndarray:
+    """A signed 64-bit hash of each non-empty string: the sum of one scrambled number for each byte and its place."""
+    data, bounds = flat(terms)
+    places = np.arange(len(data)) - np.repeat(bounds[:-1], np.diff(bounds))
+    cells = scramble(scramble(scramble((places + 1 << 8 | data).view(np.uint64))))
+    return np.add.reduceat(cells, bounds[:-1]).view(np.int64)
+
 
 def _terms(chunks: pa.Array) -> tuple[np.ndarray, pa.Array]:
     """The lower-cased runs of letters and digits and their stems, each with the number of its chunk."""
@@ -36,60 +48,23 @@ def _terms(chunks: pa.Array) -> tuple[np.ndarray, pa.Array]:
     return np.concatenate([chunk[letters >= count] for count in (1, *STEM_LETTERS)]), pa.concat_arrays(terms)
 
 
-def count_terms(texts: pa.Array, vocabulary: pa.Array | None = None) -> tuple[SparseRows, pa.Array]:
-    """How often each text has each term of the vocabulary, and the vocabulary: unless given, all their terms."""
-    return _count_terms(pc.ascii_split_whitespace(texts), vocabulary)
-
-
-def count_with_rest(texts: pa.Array, vocabulary: pa.Array) -> SparseRows:
-    """`count_terms`, per `REST_WORDS` words where a text has more, and one last term that each text has once."""
+def count_terms(texts: pa.Array) -> tuple[SparseRows, np.ndarray]:
+    """How often each text has each of its terms, and the ascending hashes that the terms' numbers stand for."""
     split = pc.ascii_split_whitespace(texts)
-    counts, _ = _count_terms(split, vocabulary)
-    length = np.maximum(split.value_lengths().to_numpy(), REST_WORDS)
-    counts = counts._replace(value=counts.value * REST_WORDS / length[counts.text])
-    ends = np.searchsorted(counts.text, np.arange(len(texts)), "right")
-    rest = np.arange(len(texts)), len(vocabulary), 1
-    return SparseRows(*(np.insert(column, ends, added) for column, added in zip(counts, rest)))
-
-
-def _count_terms(split: pa.Array, vocabulary: pa.Array | None) -> tuple[SparseRows, pa.Array]:
     chunks = pc.dictionary_encode(split.values)
     chunk, terms = _terms(chunks.dictionary)
-    vocabulary = terms.unique() if vocabulary is None else vocabulary
-    term = pc.index_in(terms, vocabulary).fill_null(-1).to_numpy()
-    chunk, term = chunk[term >= 0], term[term >= 0]
+    hashes, term = np.unique(term_hashes(terms), return_inverse=True)
 
     sizes, uses = np.bincount(chunk, minlength=len(chunks.dictionary)), chunks.indices.to_numpy()
-    places = np.flatnonzero(sizes[uses])
-    text, uses = split.value_parent_indices().to_numpy()[places], uses[places]
-    pairs = np.repeat(text << 32, sizes[uses])
+    pairs = np.repeat(split.value_parent_indices().to_numpy() << 32, sizes[uses])
     pairs |= term[np.argsort(chunk)][ranges(bounds_of(sizes)[uses], sizes[uses])]
     pairs.sort()
     runs = run_bounds(pairs)
     distinct = pairs[runs[:-1]]
-    return SparseRows(distinct >> 32, distinct & 0xFFFFFFFF, np.diff(runs)), vocabulary
-
-
-def unit_vectors(counts: SparseRows, idf: np.ndarray) -> SparseRows:
-    """From `count_with_rest`: logarithmic term frequency times inverse document frequency, scaled to length 1.
-
-    A frequency below 1 counts as its root, which stays positive where the logarithm would not.
-    """
-    frequency = np.where(counts.value < 1, np.sqrt(counts.value), 1 + np.log(counts.value))
-    weight = frequency * np.append(idf, REST_WEIGHT)[counts.term]
-    return counts._replace(value=weight / np.sqrt(np.bincount(counts.text, weight**2))[counts.text])
-
+    return SparseRows(distinct >> 32, distinct & 0xFFFFFFFF, np.diff(runs)), hashes
 
-def whole_vectors(texts: pa.Array, vocabulary: pa.Array, idf: np.ndarray) -> SparseRows:
-    """TF-IDF vectors of length 1 over all of a text's terms, of which those in the vocabulary are listed.
 
-    `idf` has one last value for the other terms, which add to the length only.
-    """
-    counts, terms = count_terms(texts)
-    term = pc.index_in(terms, vocabulary).fill_null(len(vocabulary)).to_numpy()[counts.term]
-    # In this order a text's sums do not depend on the texts beside it.
-    order = np.argsort(counts.text << 32 | term + (term == len(vocabulary)) * counts.value)
-    text, term = counts.text[order], term[order]
-    weight = (1 + np.log(counts.value[order])) * idf[term]
-    weight /= np.sqrt(np.bincount(text, weight**2))[text]
-    return SparseRows(*(column[term < len(vocabulary)] for column in (text, term, weight)))
+def places_in(ascending: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The place of each value among the ascending ones, or -1."""
+    places = np.searchsorted(ascending, values)
+    return np.where(np.append(ascending, 0)[places] == values, places, -1)
