@@ -7,7 +7,7 @@ at once, one block after another.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +17,7 @@ from catchwork.llm.terms import SparseRows
 
 BLOCK_ENTRIES = 256
 # From this many postings in a block on, a term is multiplied faster as a full row than as a list.
-FULL_ROW_POSTINGS = 12
+FULL_ROW_POSTINGS = 20
 # Scores are compared at this precision, so that the order of a sum cannot break a tie.
 SCORE_DIGITS = 12
 
@@ -42,14 +42,14 @@ def invert(entries: np.ndarray, vectors: SparseRows) -> Block:
 
 
 class _OpenBlock:
-    """A block laid out for searching, with its terms numbered by their places in the vocabulary."""
+    """A block laid out for searching."""
 
-    def __init__(self, block: Block, vocabulary: np.ndarray):
+    def __init__(self, block: Block, terms: int):
         self.entries, self._places, self._weights = block.entries, block.places, block.weights
         longest_first = np.argsort(-block.sizes, kind="stable")
         # Terms that the block lacks get one last slot, which has no postings.
-        self._slots = np.full(len(vocabulary), len(block.terms), np.int32)
-        self._slots[np.searchsorted(vocabulary, block.terms)[longest_first]] = np.arange(len(block.terms))
+        self._slots = np.full(terms, len(block.terms), np.int32)
+        self._slots[block.terms[longest_first]] = np.arange(len(block.terms))
         self._starts, self._sizes, self._maxima = (
             np.append(column[longest_first], 0) for column in (bounds_of(block.sizes), block.sizes, block.maxima)
         )
@@ -59,16 +59,19 @@ class _OpenBlock:
         self._rows[np.repeat(full, self._sizes[full]), self._places[postings]] = self._weights[postings]
         self._sizes[full] = 0
 
-    def ceilings(self, queries: SparseRows, count: int) -> np.ndarray:
-        """For each query, a score that no entry of the block exceeds."""
-        return np.bincount(queries.text, queries.value * self._maxima[self._slots][queries.term], count)
+    def ceilings(self, queries: SparseRows, bounds: np.ndarray) -> np.ndarray:
+        """For the query between each two bounds, a score that no entry of the block exceeds."""
+        ceilings, filled = np.zeros(len(bounds) - 1), np.flatnonzero(np.diff(bounds))
+        most = self._maxima.take(self._slots.take(queries.term))
+        ceilings[filled] = np.add.reduceat(np.multiply(most, queries.value, out=most), bounds[filled])
+        return ceilings
 
     def scores(self, queries: SparseRows, count: int) -> np.ndarray:
         """The dot product of each query with each entry."""
-        slots, width = self._slots[queries.term], len(self.entries)
+        slots, width = self._slots.take(queries.term).astype(np.intp), len(self.entries)
         in_rows = np.zeros((count, len(self._rows)))
         in_rows.ravel()[queries.text * len(self._rows) + np.minimum(slots, len(self._rows) - 1)] = queries.value
-        query, slots, values = queries._replace(term=slots).where(np.flatnonzero(self._sizes[slots] > 0))
+        query, slots, values = queries._replace(term=slots).where(np.flatnonzero(self._sizes.take(slots) > 0))
         sizes = self._sizes[slots]
         postings = ranges(self._starts[slots], sizes)
         cells = np.repeat(query * width, sizes) + self._places[postings]
@@ -77,16 +80,16 @@ class _OpenBlock:
 
 
 class BlockMaxIndex:
-    """Searches blocks whose terms all lie in the ascending `vocabulary`."""
+    """Searches blocks whose term numbers are all below `terms`. `blocks_read` counts the work of all queries."""
 
-    def __init__(self, blocks: Sequence[Block], vocabulary: np.ndarray):
-        self._blocks = [_OpenBlock(block, vocabulary) for block in blocks]
+    def __init__(self, blocks: Iterable[Block], terms: int):
+        self._blocks = [_OpenBlock(block, terms) for block in blocks]
         self.blocks_read = 0
 
     def nearest(self, queries: SparseRows, count: int, k: int) -> tuple[np.ndarray, np.ndarray]:
         """For each of `count` queries of length 1, the k best entries and their scores; ties go to the lower entry.
 
-        A query's terms are places in the vocabulary. Where fewer entries share a term with it, the last scores are 0.
+        Where fewer entries share a term with a query, its last scores are 0.
         """
         entries, scores, bounds = np.zeros((count, k), np.int64), np.zeros((count, k)), queries.bounds(count)
 
@@ -98,7 +101,7 @@ class BlockMaxIndex:
             found = block.scores(asked, len(readers)).round(SCORE_DIGITS)
             entries[readers], scores[readers] = _merged(entries[readers], scores[readers], block.entries, found)
 
-        ceilings = np.array([np.zeros(count), *(block.ceilings(queries, count) for block in self._blocks)])
+        ceilings = np.array([np.zeros(count), *(block.ceilings(queries, bounds) for block in self._blocks)])
         # Each query reads its most promising block first, to have a score to beat.
         first = ceilings.argmax(axis=0)
         for number, block in enumerate(self._blocks, 1):

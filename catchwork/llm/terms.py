@@ -10,8 +10,8 @@ import pyarrow.compute as pc
 
 from catchwork.llm.arrays import bounds_of, flat, ranges, run_bounds, scramble
 
-# A word also counts as its first so many letters and a '*', which covers endings that no example had.
-STEM_LETTERS = (3, 5, 7)
+# A word also counts as a stem of its first so many letters, which covers endings that no example had.
+STEM_LETTERS = (3, 5)
 
 
 class SparseRows(NamedTuple):
@@ -30,22 +30,25 @@ class SparseRows(NamedTuple):
         return np.searchsorted(self.text, np.arange(texts + 1))
 
 
-def term_hashes(terms: pa.Array) -> np.ndarray:
-    """A signed 64-bit hash of each non-empty string: the sum of one scrambled number for each byte and its place."""
-    data, bounds = flat(terms)
-    places = np.arange(len(data)) - np.repeat(bounds[:-1], np.diff(bounds))
-    cells = scramble(scramble(scramble((places + 1 << 8 | data).view(np.uint64))))
-    return np.add.reduceat(cells, bounds[:-1]).view(np.int64)
+def _terms(chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the lower-cased runs of letters and digits and of their stems, each with its chunk's number.
 
-
-def _terms(chunks: pa.Array) -> tuple[np.ndarray, pa.Array]:
-    """The lower-cased runs of letters and digits and their stems, each with the number of its chunk."""
+    A hash is the sum of one scrambled number for each byte and its place, so running totals give those of the stems.
+    """
     split = pc.split_pattern_regex(pc.utf8_lower(chunks), r"[^\pL\pM\pN]+")
-    words, chunk = split.flatten().cast("string"), split.value_parent_indices().to_numpy()
-    letters = pc.utf8_length(words).to_numpy()
-    stems = [pc.utf8_slice_codeunits(words.filter(letters >= count), 0, count) for count in STEM_LETTERS]
-    terms = [words.filter(letters > 0), *(pc.binary_join_element_wise(stem, "*", "") for stem in stems)]
-    return np.concatenate([chunk[letters >= count] for count in (1, *STEM_LETTERS)]), pa.concat_arrays(terms)
+    (data, bounds), chunk = flat(split.values), split.value_parent_indices().to_numpy()
+    places = np.arange(1, len(data) + 1) - np.repeat(bounds[:-1], np.diff(bounds))
+    letter_starts = np.flatnonzero(np.append(data & 0xC0 != 0x80, True))
+    totals = bounds_of(scramble(scramble((places << 8 | data).view(np.uint64))).view(np.int64))[letter_starts]
+    letters = pc.utf8_length(split.values).to_numpy()
+    firsts = bounds_of(letters)[:-1]
+
+    owners, hashes = [], []
+    for stem in (0, *STEM_LETTERS):
+        words = np.flatnonzero(letters >= max(stem, 1))
+        owners.append(chunk[words])
+        hashes.append(totals[firsts[words] + (stem or letters[words])] - totals[firsts[words]] + stem)
+    return np.concatenate(owners), np.concatenate(hashes)
 
 
 def count_terms(texts: pa.Array) -> tuple[SparseRows, np.ndarray]:
@@ -53,11 +56,11 @@ def count_terms(texts: pa.Array) -> tuple[SparseRows, np.ndarray]:
     split = pc.ascii_split_whitespace(texts)
     chunks = pc.dictionary_encode(split.values)
     chunk, terms = _terms(chunks.dictionary)
-    hashes, term = np.unique(term_hashes(terms), return_inverse=True)
+    hashes, term = np.unique(terms, return_inverse=True)
 
     sizes, uses = np.bincount(chunk, minlength=len(chunks.dictionary)), chunks.indices.to_numpy()
     pairs = np.repeat(split.value_parent_indices().to_numpy() << 32, sizes[uses])
-    pairs |= term[np.argsort(chunk)][ranges(bounds_of(sizes)[uses], sizes[uses])]
+    pairs |= term[np.argsort(chunk, kind="stable")][ranges(bounds_of(sizes)[uses], sizes[uses])]
     pairs.sort()
     runs = run_bounds(pairs)
     distinct = pairs[runs[:-1]]
@@ -67,4 +70,4 @@ def count_terms(texts: pa.Array) -> tuple[SparseRows, np.ndarray]:
 def places_in(ascending: np.ndarray, values: np.ndarray) -> np.ndarray:
     """The place of each value among the ascending ones, or -1."""
     places = np.searchsorted(ascending, values)
-    return np.where(np.append(ascending, 0)[places] == values, places, -1)
+    return np.where(np.searchsorted(ascending, values, "right") > places, places, -1)

@@ -1,235 +1,190 @@
 """Toxicity scores from the nearest labelled examples, by exact TF-IDF cosine.
 
-Over all words, the nearest examples would be those on the same subject. So, as is usual for this classifier (Yang and
-Pedersen, 1997), vectors keep only the terms that go with the label. Their document frequencies are counted over the
-whole corpus. A block-max index finds each document's nearest examples, nearer ones have more say in the vote, and a
-logistic curve fitted to the examples' leave-one-out votes turns the vote into a probability.
+Every text is one vector over all its terms, weighted as `term_weights` describes. One block-max index finds its nearest
+examples, nearer ones have more say in the vote, and a logistic curve fitted to the examples' leave-one-out votes turns
+the vote into a probability.
 
-By those terms, a text that has none is equally near to all examples that have none. Such plain texts and examples are
-therefore compared by all their terms, and near examples move the probability towards their own labels.
+Tasks receive only the index of a bounded sample of examples. Terms that no example has scale all of a text's cosines
+alike, so the search does without them. Their frequencies, which grow with the corpus, are joined in before the vote.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from copy import copy
-from functools import partial
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from catchwork.llm.arrays import bounds_of, portions, readable_text, run_bounds, text_function
-from catchwork.llm.block_max import BlockMaxIndex
-from catchwork.llm.long_vectors import LongVectorIndex
-from catchwork.llm.tables import working_tables
-from catchwork.llm.terms import SparseRows, count_terms, count_with_rest, unit_vectors, whole_vectors
-
-MOST_EXAMPLES = 30_000
+from catchwork.llm.arrays import bounds_of, readable_text, text_function
+from catchwork.llm.block_max import BLOCK_ENTRIES, Block, BlockMaxIndex, invert
+from catchwork.llm.expressions import sha256
+from catchwork.llm.tables import Store, stored, working_tables
+from catchwork.llm.term_weights import (
+    COUNTED,
+    CorpusFrequencies,
+    Vocabulary,
+    count_frequencies,
+    each_term,
+    example_weights,
+)
+from catchwork.llm.terms import SparseRows, count_terms
+
+MOST_EXAMPLES = 3_072
+# An example has one posting for each of its distinct terms. A posting adds 40 bytes to the index at most.
+MOST_POSTINGS = 3_000_000
 NEIGHBOURS = 15
 TOXIC_SCORE = 0.3
-# The G statistic that one test reaches by chance once in a thousand times.
-LEAST_ASSOCIATION = 10.83
-# Among many examples even a slight lean is significant. A term must also be this many times as common in toxic texts.
-LEAST_RATIO = 3
 # An example's say in the vote is its cosine to this power.
-NEARNESS_POWER = 4
-# A label can be wrong, so even beside a copy of a plain example the usual score of plain texts keeps this much say.
-LEAST_DOUBT = 0.01
+NEARNESS_POWER = 3
+# Every text has the benefit of the doubt, with the say of a clean example at this cosine. So distant ones decide nothing.
+DOUBT_COSINE = 0.2
+
+_BLOCK = (
+    "entries array<bigint>, terms array<int>, maxima array<double>, "
+    "sizes array<smallint>, places array<smallint>, weights array<double>"
+)
+_EVIDENCE = "array<struct<doc_id: bigint, cosine: double, toxic_share: double>>"
+_FOUND = f"evidence {_EVIDENCE}, shared_length double, {COUNTED}"
+
+
+class _IndexedExamples:
+    """The examples inside a task."""
+
+    def __init__(self, weights: pa.Table, entries: pa.Table, blocks: pa.Table, neighbours: int):
+        self._vocabulary, self._neighbours = Vocabulary(weights), neighbours
+        self._labels = [entries[name].to_numpy() for name in ("doc_id", "toxic")]
+        opened = (Block(*(cell.values.to_numpy() for cell in row)) for row in zip(*blocks.columns))
+        self._index = BlockMaxIndex(opened, len(self._vocabulary))
+
+    @classmethod
+    def of(cls, shared: Broadcast) -> _IndexedExamples:
+        """A worker keeps a broadcast value between its tasks, so the index is laid out only once there."""
+        if "opened" not in shared.value:
+            shared.value["opened"] = cls(*shared.value["parts"])
+        return shared.value["opened"]
+
+    def _evidence(self, entries: np.ndarray, cosines: np.ndarray) -> pa.ListArray:
+        doc_ids, toxic = (column[entries[cosines > 0]] for column in self._labels)
+        found = pa.StructArray.from_arrays([doc_ids, cosines[cosines > 0], toxic], ["doc_id", "cosine", "toxic_share"])
+        return pa.ListArray.from_arrays(bounds_of(np.count_nonzero(cosines, axis=1)), found)
+
+    def left_out(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each example's label, and its nearest other examples."""
+        for batch in batches:
+            vectors = _example_vectors(self._vocabulary, batch)
+            entries, cosines = self._index.nearest(vectors, len(batch), self._neighbours + 1)
+            is_other = entries != batch["entry"].to_numpy()[:, None]
+            has_say = is_other & (is_other.cumsum(axis=1) <= self._neighbours)
+            yield pa.record_batch([batch["toxic"], self._evidence(entries, cosines * has_say)], ["toxic", "evidence"])
+
+    def search(self, texts: pa.Array) -> pa.StructArray:
+        """Each text's nearest examples and its length, both by the examples' terms alone, and its other terms."""
+        shared, others = self._vocabulary.split(*count_terms(texts))
+        vectors, lengths = self._vocabulary.directions(shared, len(texts))
+        evidence = self._evidence(*self._index.nearest(vectors, len(texts), self._neighbours))
+        columns = [evidence, lengths, *_listed(others, len(texts)).flatten()]
+        return pa.StructArray.from_arrays(columns, ["evidence", "shared_length", "terms", "counts"])
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    """The index of the `examples`, the frequencies in the `corpus`, and the curve from votes to probabilities."""
 
-# For a term: the examples that have it and the toxic ones among them, then the same for having it twice or more.
-_TERM_TOTALS = ("texts", "toxic", "repeating_texts", "repeating_toxic")
-_WEIGHTED = "terms array<int>, weights array<float>"
-_SCORED = "score double, evidence array<struct<doc_id: bigint, cosine: double, toxic_share: double>>"
+    examples: Broadcast
+    corpus: CorpusFrequencies
+    intercept: float = -np.inf
+    slope: float = 0.0
 
 
-class PlainExamples:
-    """The examples without a telling term, by all their terms: `doc_id`, `toxic`, `terms` and `weights` of each."""
+def _vote(evidence: str) -> Column:
+    """The share of all say that goes to toxic examples."""
 
-    def __init__(self, vocabulary: pa.Array, idf: np.ndarray, examples: pa.Table):
-        self._vocabulary, self._idf = vocabulary, idf
-        self._doc_ids, self._toxic = (examples[name].to_numpy() for name in ("doc_id", "toxic"))
-        listed = (pc.list_flatten(examples[name]).to_numpy() for name in ("terms", "weights"))
-        self._index = LongVectorIndex(pc.list_value_length(examples["terms"]).to_numpy(), *listed, len(vocabulary))
+    def say(start: float, share: Callable[[Column], Column | int]) -> Column:
+        says = F.transform(evidence, lambda near: near["cosine"] ** NEARNESS_POWER * share(near))
+        return F.aggregate(says, F.lit(start), lambda total, one: total + one)
 
-    def nearest(self, texts: pa.Array, k: int) -> Iterator[tuple[np.ndarray, ...]]:
-        """The IDs, cosines and toxic shares of each text's nearest examples."""
-        for entries, cosines in self._index.nearest(whole_vectors(texts, self._vocabulary, self._idf), len(texts), k):
-            yield self._doc_ids[entries], cosines, self._toxic[entries]
+    return say(0.0, lambda near: near["toxic_share"]) / say(DOUBT_COSINE**NEARNESS_POWER, lambda _: 1)
 
 
-class ToxicityModel:
-    """Labelled vectors in an index. `examples` has `doc_id`, `terms`, `counts`, `texts` and `toxic` for each vector.
+def _calibration(votes: np.ndarray, toxic: np.ndarray, toxic_share: float) -> tuple[float, float]:
+    """Platt's scaling by Newton's method, towards labels softened by one case each way.
 
-    Texts with one vector are one entry that votes with their share of toxic ones, so no tie among them matters.
+    The sample favours the rarer label, so the cases are weighted back to the `toxic_share` of all labels.
     """
-
-    def __init__(self, vocabulary: pa.Array, idf: np.ndarray, examples: pa.Table, plain: PlainExamples, k: int):
-        self.vocabulary, self.idf, self._plain, self._neighbours = vocabulary, idf, plain, k
-        self._doc_ids, self._texts, self._toxic = (examples[name].to_numpy() for name in ("doc_id", "texts", "toxic"))
-        terms, counts = examples["terms"].combine_chunks(), examples["counts"].combine_chunks()
-        counts = SparseRows(*(part.to_numpy() for part in (terms.value_parent_indices(), terms.values, counts.values)))
-        self._vectors = unit_vectors(counts, idf)
-        self._index = BlockMaxIndex(*self._vectors, len(vocabulary) + 1)
-        self._calibration = np.array([-np.inf, 0.0])
-
-    def calibrate(self, spark: SparkSession) -> None:
-        """Fit the curve from votes to probabilities. The examples' own searches are shared out over the cluster."""
-        if self._toxic.any():
-            voter = copy(self)
-            # The plain examples are most of the model's size, and these tasks do not need them.
-            del voter._plain
-            cases = spark.range(len(self._texts)).mapInArrow(
-                voter._left_out_votes, "vote double, label bigint, n double"
-            )
-            self._calibration = _calibrate(*(column.to_numpy() for column in cases.toArrow().columns))
-
-    def _left_out_votes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            cases = (case for own in batch["id"].to_pylist() for case in self._without_one_of(own))
-            yield pa.record_batch(list(map(pa.array, zip(*cases))), ["vote", "label", "n"])
-
-    def _without_one_of(self, own: int) -> Iterator[tuple[float, int, float]]:
-        """For an entry's clean and toxic examples: the vote if one were left out, its label, and their number."""
-        vector = slice(*np.searchsorted(self._vectors.text, [own, own + 1]))
-        _, terms, weights = (column[vector] for column in self._vectors)
-        entries, cosines = self._index.nearest(terms, weights, self._neighbours + 1)
-        others = self._texts[entries] - (entries == own)
-        voters = np.flatnonzero(others)[: self._neighbours]
-        for label, examples in enumerate([self._texts[own] - self._toxic[own], self._toxic[own]]):
-            shares = (self._toxic[entries] - label * (entries == own))[voters] / others[voters]
-            yield _vote(cosines[voters], shares.clip(0, 1)), label, examples
-
-    def _nearest(self, counts: SparseRows) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        vectors, searched = unit_vectors(counts, self.idf), {}
-        bounds = run_bounds(vectors.text).tolist()
-        for start, stop in zip(bounds, bounds[1:]):
-            terms, weights = vectors.term[start:stop], vectors.value[start:stop]
-            if (vector := terms.tobytes() + weights.tobytes()) not in searched:
-                searched[vector] = self._index.nearest(terms, weights, self._neighbours)
-            yield searched[vector]
-
-    def score(self, texts: pa.Array) -> pa.Array:
-        """Each text's probability of being toxic, and its nearest examples."""
-        counts, shares = count_with_rest(texts, self.vocabulary), self._toxic / self._texts
-        nearest = [(self._doc_ids[entries], cosines, shares[entries]) for entries, cosines in self._nearest(counts)]
-        scores = _logistic(self._calibration, np.array([_vote(*near[1:]) for near in nearest]))
-        plain = np.flatnonzero(np.bincount(counts.text) == 1)
-        for text, near in zip(plain, self._plain.nearest(texts.take(plain), self._neighbours)):
-            scores[text], nearest[text] = _moved(scores[text], *near[1:]), near
-        doc_ids, cosines, shares = map(np.concatenate, zip(*nearest))
-        examples = [doc_ids, np.minimum(cosines, 1), shares]
-        examples = pa.StructArray.from_arrays(examples, ["doc_id", "cosine", "toxic_share"])
-        evidence = pa.ListArray.from_arrays(bounds_of([len(near[0]) for near in nearest]), examples)
-        return pa.StructArray.from_arrays([scores, evidence], ["score", "evidence"])
-
-
-def _vote(cosines: np.ndarray, toxic_shares: np.ndarray) -> float:
-    say = cosines**NEARNESS_POWER
-    return float((say * toxic_shares).sum() / (say.sum() or 1))
-
-
-def _moved(usual: float, cosines: np.ndarray, toxic_shares: np.ndarray) -> float:
-    """A vote in which the usual score has the say that the nearest example lacks, so distant ones hardly count."""
-    say = cosines**NEARNESS_POWER
-    doubt = max(1 - say.max(initial=0), LEAST_DOUBT)
-    return ((say * toxic_shares).sum() + doubt * usual) / (say.sum() + doubt)
-
-
-def _logistic(line: np.ndarray, votes: np.ndarray) -> np.ndarray:
-    return (1 + np.tanh((line[0] + line[1] * votes) / 2)) / 2
-
-
-def _calibrate(votes: np.ndarray, labels: np.ndarray, examples: np.ndarray) -> np.ndarray:
-    """Platt's scaling: the intercept and slope by Newton's method, towards labels softened by one case each way."""
-    target = np.where(labels, 1 - 1 / (examples @ labels + 2), 1 / (examples @ (1 - labels) + 2))
-    line, inputs = np.zeros(2), np.stack([np.ones_like(votes), votes])
+    cases = np.array([toxic, 1 - toxic])
+    totals = cases.sum(axis=1, keepdims=True)
+    weights = cases / np.where(totals > 0, totals, 1) * [[toxic_share], [1 - toxic_share]]
+    wanted = (weights * [(totals[0] + 1) / (totals[0] + 2), 1 / (totals[1] + 2)]).sum(axis=0)
+    line, inputs, weight = np.zeros(2), np.stack([np.ones_like(votes), votes]), weights.sum(axis=0)
     for _ in range(50):
-        fitted = _logistic(line, votes)
-        curvature = inputs * examples * fitted * (1 - fitted) @ inputs.T + 1e-9 * np.eye(2)
-        step = np.linalg.solve(curvature, inputs @ (examples * (target - fitted)))
-        line += step / max(1, np.abs(step).max() / 4)
-    return line
+        fitted = (1 + np.tanh(line @ inputs / 2)) / 2
+        curvature = inputs * weight * fitted * (1 - fitted) @ inputs.T + 1e-12 * np.eye(2)
+        step = np.linalg.solve(curvature, inputs @ (wanted - weight * fitted))
+        line += step / max(1, np.abs(step).max() / 2)
+    return tuple(line.round(9).tolist())
 
 
-def _labelled_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for portion in portions(batches, "text"):
-        counts, terms = count_terms(portion["text"])
-        toxic, is_repeated = portion["toxic"].to_numpy()[counts.text], counts.value > 1
-        amounts = np.ones_like(toxic), toxic, is_repeated, toxic * is_repeated
-        totals = (np.bincount(counts.term, amount).astype(float) for amount in amounts)
-        yield pa.record_batch([terms, *totals], ["term", *_TERM_TOTALS])
+def _listed(counts: SparseRows, texts: int) -> pa.StructArray:
+    parts = counts.term, counts.value.astype(np.int32)
+    lists = [pa.ListArray.from_arrays(counts.bounds(texts), part) for part in parts]
+    return pa.StructArray.from_arrays(lists, ["terms", "counts"])
 
 
-def _listed(rows: SparseRows, texts: int, name: str) -> pa.Array:
-    bounds = np.searchsorted(rows.text, np.arange(texts + 1))
-    return pa.StructArray.from_arrays([pa.ListArray.from_arrays(bounds, part) for part in rows[1:]], ["terms", name])
+def _counted(texts: pa.Array) -> pa.StructArray:
+    counts, hashes = count_terms(texts)
+    return _listed(counts._replace(term=hashes[counts.term]), len(texts))
 
 
-def _listed_counts(vocabulary: pa.Array, texts: pa.Array) -> pa.Array:
-    return _listed(count_with_rest(texts, vocabulary), len(texts), "counts")
+def _example_vectors(vocabulary: Vocabulary, examples: pa.RecordBatch) -> SparseRows:
+    terms, counts = (examples[name].flatten().to_numpy() for name in ("terms", "counts"))
+    texts = np.repeat(np.arange(len(examples)), examples["terms"].value_lengths().to_numpy())
+    shared, _ = vocabulary.split(SparseRows(texts, np.arange(len(terms)), counts), terms)
+    return vocabulary.directions(shared, len(examples))[0]
 
 
-def _listed_weights(vocabulary: pa.Array, idf: np.ndarray, texts: pa.Array) -> pa.Array:
-    vectors = whole_vectors(texts, vocabulary, idf)
-    return _listed(vectors._replace(value=vectors.value.astype(np.float32)), len(texts), "weights")
+def _inverted(vocabulary: Vocabulary, examples: pa.Table) -> pa.Table:
+    (batch,) = examples.sort_by("entry").combine_chunks().to_batches()
+    block = invert(batch["entry"].to_numpy(), _example_vectors(vocabulary, batch))
+    block = block._replace(terms=block.terms.astype(np.int32))
+    return pa.table([pa.ListArray.from_arrays([0, len(part)], part) for part in block], Block._fields)
 
 
-def _holders(vocabulary: pa.Array, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many of a task's texts have each term, and as one last term how many texts there are."""
-    holders = np.zeros(len(vocabulary) + 1, np.int64)
-    for portion in portions(batches, "text"):
-        holders += np.bincount(count_with_rest(portion["text"], vocabulary).term)
-    yield pa.record_batch([np.flatnonzero(holders), holders[holders > 0]], ["term", "texts"])
+def _sampled_texts(docs: DataFrame, labels: DataFrame, most: int, store: Store) -> tuple[DataFrame, float]:
+    """The counted terms of each distinct sampled text, and the share of all labelled documents that is toxic.
 
-
-def _inverse_frequencies(docs: DataFrame, vocabulary: pa.Array) -> np.ndarray:
-    """The smoothed IDF of each term, and last that of a term which only one document has."""
-    texts = docs.select(readable_text().alias("text"))
-    held = texts.mapInArrow(partial(_holders, vocabulary), "term bigint, texts bigint").groupBy("term").sum("texts")
-    terms, holders = (column.to_numpy() for column in held.toArrow().columns)
-    frequency = np.ones(len(vocabulary) + 1)
-    frequency[terms] += holders
-    return 1 + np.log(frequency[-1] / np.append(frequency[:-1], 2))
-
-
-def _examples(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
-    """`doc_id`, `text` and share of `toxic` labels for the distinct texts of at most so many labelled documents."""
-    lot = F.xxhash64("doc_id")
-    # Thinning the labels by hash first keeps all but about twice the sample out of the task that cuts it to size.
-    drawn = labels.where(F.pmod(lot, F.lit(max(labels.count(), 1))) < 2 * most).orderBy(lot, "doc_id").limit(most)
+    Toxic and clean documents are drawn in turn, each kind in the order of a hash; `place` is a text's turn.
+    """
+    shares = labels.groupBy("doc_id").agg(F.avg(F.col("toxic").cast("int")).alias("toxic")).dropna()
+    shares = store(shares.join(docs.select("doc_id").hint("merge"), "doc_id", "semi"))
+    is_toxic, lot = F.col("toxic") >= 0.5, F.xxhash64("doc_id")
+    toxic, clean, share = shares.agg(F.count_if(is_toxic), F.count_if(~is_toxic), F.avg("toxic")).first()
+    # Thinning each kind by hash first keeps all but about twice the sample out of the task that puts it in order.
+    thinned = shares.where(F.pmod(lot, F.when(is_toxic, toxic + 1).otherwise(clean + 1)) <= 2 * most)
+    place = F.row_number().over(Window.partitionBy(is_toxic).orderBy(lot, "doc_id"))
+    drawn = thinned.withColumn("place", place).orderBy("place", F.desc("toxic")).limit(most)
     found = docs.select("doc_id", readable_text().alias("text")).join(F.broadcast(drawn), "doc_id")
-    return found.groupBy("text").agg(F.min("doc_id").cast("bigint").alias("doc_id"), F.avg("toxic").alias("toxic"))
-
-
-def _term_totals(examples: DataFrame) -> DataFrame:
-    return examples.mapInArrow(_labelled_terms, "term string, " + ", ".join(f"{name} double" for name in _TERM_TOTALS))
-
-
-def _telling_terms(examples: DataFrame) -> pa.Array:
-    """The terms that toxic examples have, or repeat, significantly more often by the G test, the best first."""
-
-    def log_likelihood(toxic: Column, texts: Column) -> Column:
-        return sum(F.when(part > 1e-9, part * F.log(part / texts)).otherwise(0.0) for part in (toxic, texts - toxic))
+    texts = found.groupBy("text").agg(
+        F.min("doc_id").cast("bigint").alias("doc_id"), F.avg("toxic").alias("toxic"), F.min("place").alias("place")
+    )
+    counted = texts.withColumns({"counted": text_function(_counted, COUNTED)(F.col("text")), "lot": F.xxhash64("text")})
+    return store(counted.select("lot", "doc_id", "toxic", "place", "counted.*"), bulky=True), share or 0.0
 
-    def association(texts: Column, toxic: Column) -> Column:
-        apart = log_likelihood(toxic, texts) + log_likelihood(all_toxic - toxic, all_texts - texts)
-        gain = 2 * (apart - log_likelihood(all_toxic, all_texts))
-        is_telling = toxic * (all_texts - all_toxic) > LEAST_RATIO * (texts - toxic) * all_toxic
-        return F.when(is_telling, gain).otherwise(0.0)
 
-    all_texts, all_toxic = map(F.lit, examples.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0.0))).first())
-    totals = [F.sum(name) for name in _TERM_TOTALS]
-    ranked = (
-        _term_totals(examples)
-        .groupBy("term")
-        .agg(F.round(association(*totals[:2]) + association(*totals[2:]), 6).alias("association"))
-        .where(F.col("association") >= LEAST_ASSOCIATION)
-        .orderBy(F.desc("association"), "term")
-    )
-    return pa.array([row.term for row in ranked.collect()], pa.string())
+def _entries(texts: DataFrame, most_examples: int, most_postings: int) -> pa.Table:
+    """The texts that fit the bounds, with their `entry` numbers in the order of `doc_id`, and their `block`."""
+    commonest = F.get("terms", F.array_position("counts", F.array_max("counts")).cast("int") - 1)
+    sized = texts.withColumns({"size": F.size("terms"), "commonest": commonest}).drop("terms", "counts")
+    drawn = sized.where(F.col("size").between(1, most_postings)).orderBy("place", "lot").limit(most_examples).toArrow()
+    fitting = drawn.filter(np.cumsum(drawn["size"].to_numpy(), dtype=np.int64) <= most_postings)
+    entries = fitting.sort_by([("doc_id", "ascending"), ("lot", "ascending")])
+    # Texts of one label, language and length share a block, which keeps its maxima tight.
+    alike = np.lexsort([entries[name].to_numpy() for name in ("size", "commonest", "toxic")])
+    numbers = {"entry": np.arange(len(entries)), "block": np.argsort(alike) // BLOCK_ENTRIES}
+    return pa.table({**{name: entries[name] for name in ("lot", "doc_id", "toxic", "size")}, **numbers})
 
 
 def train_toxicity_model(
@@ -237,56 +192,75 @@ def train_toxicity_model(
     labels: DataFrame,
     most_examples: int = MOST_EXAMPLES,
     neighbours: int = NEIGHBOURS,
+    most_postings: int = MOST_POSTINGS,
 ) -> ToxicityModel:
     """Learn from `labels` of `doc_id` and `toxic` (0 or 1), with document frequencies over all `docs`.
 
-    The examples are a sample, by hash, of at most `most_examples` labelled documents, which bounds what the tasks are
-    sent. Null labels and those of unknown documents are ignored. A text with several labels is one example with their
-    mean. Without any toxic example all scores are 0.
+    The examples are a sample of whole labelled documents, toxic and clean ones in turn, of at most `most_examples`
+    texts and `most_postings` postings. That bounds the bytes that the tasks are sent. Null labels, those of unknown
+    documents and texts without a term give no example. A text with several labels is one example with their mean.
+    Without any toxic example all scores are 0.
     """
-    with working_tables(docs.sparkSession) as store:
-        labels = labels.groupBy("doc_id").agg(F.avg(F.col("toxic").cast("int")).alias("toxic")).dropna()
-        examples = store(_examples(docs, store(labels), most_examples))
-        vocabulary = _telling_terms(examples)
-        counted = text_function(partial(_listed_counts, vocabulary), "terms array<bigint>, counts array<double>")
-        examples = store(examples.withColumn("vector", counted(F.col("text"))), bulky=True)
-
-        plain = examples.where(F.size("vector.terms") == 1).drop("vector")
-        other_terms = _term_totals(plain).select("term").distinct().toArrow()["term"]
-        other_terms = other_terms.cast("string").combine_chunks().sort()
-        all_idf = _inverse_frequencies(docs, pa.concat_arrays([vocabulary, other_terms]))
-        idf, other_idf = np.split(all_idf, [len(vocabulary)])
-        weighted = text_function(partial(_listed_weights, other_terms, other_idf), _WEIGHTED)
-        plain = plain.withColumns({"vector": weighted(F.col("text")), "lot": F.xxhash64("text")})
-        plain = plain.select("doc_id", "toxic", "vector.*", "lot").toArrow().sort_by("lot")
-        plain = PlainExamples(other_terms, other_idf, plain)
-
-        entries = examples.groupBy("vector").agg(
-            F.min("doc_id").alias("doc_id"), F.count("*").alias("texts"), F.sum("toxic").alias("toxic")
+    spark, corpus = docs.sparkSession, count_frequencies(docs)
+    with working_tables(spark) as store:
+        texts, toxic_share = _sampled_texts(docs, labels, most_examples, store)
+        entries = _entries(texts, most_examples, most_postings)
+        examples = texts.join(F.broadcast(spark.createDataFrame(entries.select(["lot", "entry", "block"]))), "lot")
+        sizes, toxic = (entries[name].to_numpy() for name in ("size", "toxic"))
+        toxic_postings = float(sizes @ toxic / max(sizes.sum(), 1))
+        weights = example_weights(examples, "toxic", toxic_postings, corpus).toArrow().sort_by("term")
+        vocabulary = Vocabulary(weights)
+        blocks = examples.groupBy("block").applyInArrow(lambda rows: _inverted(vocabulary, rows), _BLOCK)
+        shared = spark.sparkContext.broadcast({"parts": (weights, entries, blocks.toArrow(), neighbours)})
+        pa.default_memory_pool().release_unused()
+        if not toxic.any():
+            return ToxicityModel(shared, corpus)
+        left_out = examples.mapInArrow(
+            lambda batches: _IndexedExamples.of(shared).left_out(batches), f"toxic double, evidence {_EVIDENCE}"
         )
-        # In this order, entries with the same terms share blocks, which keeps the blocks' maxima tight.
-        entries = entries.orderBy("vector").select("doc_id", "vector.*", "texts", "toxic").toArrow()
-    model = ToxicityModel(vocabulary, idf, entries, plain, neighbours)
-    model.calibrate(docs.sparkSession)
-    return model
-
-
-def _scored(docs: DataFrame, model: ToxicityModel) -> Column:
-    """As a broadcast, the model is unpacked once by each worker instead of once for each task."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    return text_function(lambda texts: shared.value.score(texts), _SCORED)(readable_text())
+        cases = (column.to_numpy() for column in left_out.select(_vote("evidence"), "toxic").toArrow().columns)
+    return ToxicityModel(shared, corpus, *_calibration(*cases, toxic_share))
+
+
+def _judged(docs: DataFrame, model: ToxicityModel, key: Column, store: Store) -> DataFrame:
+    """The `key`, `score` and `evidence` of each row."""
+    shared = model.examples
+    search = text_function(lambda texts: _IndexedExamples.of(shared).search(texts), _FOUND)
+    rows = docs.select(F.monotonically_increasing_id(), key, search(readable_text())).toDF("row", "key", "found")
+    found = store(rows.select("row", "key", "found.*"), bulky=True)
+
+    weight = (1 + F.log("count")) * F.col("idf")
+    others = model.corpus.with_idf(each_term(found, "row")).groupBy("row")
+    lengths = store(others.agg(F.sqrt(F.sum(weight * weight)).alias("other_length")))
+    shrinking = F.try_divide("shared_length", F.hypot("shared_length", F.coalesce("other_length", F.lit(0.0))))
+
+    def over_all_terms(near: Column) -> Column:
+        return near.withField("cosine", near["cosine"] * F.col("shrinking"))
+
+    # Rounding takes out the order in which the lengths were summed, so that equal texts get equal scores.
+    return (
+        found.join(lengths.hint("merge"), "row", "left")
+        .withColumn("shrinking", F.round(shrinking, 10))
+        .withColumn("evidence", F.transform("evidence", over_all_terms))
+        .withColumn("score", 1 / (1 + F.exp(-model.intercept - model.slope * _vote("evidence"))))
+        .select("key", "score", "evidence")
+    )
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add `score` and the nearest examples as `evidence`, from `text` alone and without a shuffle.
+    """For each row only its `doc_id`, its `score` from the whole `text` alone, and the voters as `evidence`.
 
-    A text that shares no term with an example, such as a null or empty one, has no evidence and the usual score of
-    texts without a telling term. Of equally near examples, those with the more telling terms come first.
+    The evidence lists the examples' `doc_id`, `cosine` and `toxic_share`, the nearest first; of equally near ones,
+    those with the smaller `doc_id`. A text that shares no term with an example, such as a null or empty one, has no
+    evidence and the score of a wholly clean vote. Repeated rows get the same result.
     """
-    scored = _scored(docs, model)
-    return docs.withColumns({name: scored[name] for name in ("score", "evidence")})
+    with working_tables(docs.sparkSession) as store:
+        return stored(_judged(docs, model, F.col("doc_id"), store).withColumnRenamed("key", "doc_id"))
 
 
 def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = TOXIC_SCORE) -> DataFrame:
     """The documents that score below the threshold, with all their columns as they were."""
-    return docs.where(_scored(docs, model)["score"] < threshold)
+    with working_tables(docs.sparkSession) as store:
+        judged = _judged(docs, model, sha256(readable_text()), store)
+        rejected = stored(judged.where(F.col("score") >= threshold).select("key").distinct())
+    return docs.join(rejected, sha256(readable_text(docs["text"])) == rejected["key"], "anti")

@@ -3,6 +3,9 @@
 Toxic documents go first, then exact copies, then near copies, then passages that still occur twice; what is left is
 tokenized and packed. Every stage's result is written as Parquet to the shared checkpoint folder and read again, so a
 lost executor costs at most a part of one stage.
+
+Every stage reads texts of any length to their end, and turns an empty table into an empty one. All but the last pass
+on every column that they are given, whatever its name. Repeated rows are judged alike until the second stage keeps one.
 """
 
 from __future__ import annotations
@@ -21,7 +24,10 @@ from catchwork.llm.toxicity import without_toxic
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out the documents that the model of the folder's labelled documents rejects. Null and empty texts stay."""
+    """Leave out the documents that the model of the folder's labelled documents rejects.
+
+    Null and empty texts stay, and repeated rows all stay or all go.
+    """
     return without_toxic(docs, toxicity_model(spark, sf_dir))
 
 

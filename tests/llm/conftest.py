@@ -3,6 +3,7 @@ from __future__ import annotations
 import pytest
 
 from catchwork.llm import arrays
+from catchwork.llm.arrays import PORTION_BYTES
 from catchwork.llm.bpe import BpeTokenizer
 from catchwork.llm.queries import BPE_FILE
 from catchwork.llm.tables import tokenizer_file
@@ -18,3 +19,10 @@ def small_portions(monkeypatch, settings):
     """Small tables then reach a task in many batches and portions, as large ones would."""
     monkeypatch.setattr(arrays, "PORTION_BYTES", 20_000)
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "70"})
+
+
+@pytest.fixture
+def usual_portions(small_portions, monkeypatch, settings):
+    """For the tests whose tables are large already."""
+    monkeypatch.setattr(arrays, "PORTION_BYTES", PORTION_BYTES)
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "10000"})

@@ -1,4 +1,4 @@
-"""The index against scoring every example, and the classifier on labels that it has not seen."""
+"""The index against scoring every example, the whole model against plain Python, and labels that it has not seen."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import math
 import re
 import zlib
 from collections import Counter
+from functools import cache
 from random import Random
 
 import numpy as np
@@ -13,43 +14,100 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings, strategies
 
-from catchwork.llm import queries
-from catchwork.llm.block_max import BLOCK_ENTRIES, BlockMaxIndex
-from catchwork.llm.terms import count_terms
+from catchwork.llm import queries, toxicity
+from catchwork.llm.block_max import BlockMaxIndex, invert
+from catchwork.llm.terms import SparseRows, count_terms
 from catchwork.llm.toxicity import score_toxicity, train_toxicity_model, without_toxic
 from tests.llm.support import counted, documents, odd_rows, prose, with_extras
 from tests.support import data_dir, stored_rows
 
 # Made-up insults.
 INSULTS = ["zorg", "wuffy", "wuffier", "grxq"]
+NEIGHBOURS = 4
 
 
 def terms_of(text: str | None) -> Counter:
     words = re.findall(r"[^\W_]+", (text or "").lower())
-    return Counter(words + [f"{word[:count]}*" for word in words for count in (3, 5, 7) if len(word) >= count])
+    return Counter(words + [f"{word[:count]}*" for word in words for count in (3, 5) if len(word) >= count])
+
+
+class PlainModel:
+    """The documented model with dictionaries, comparing a text with every example."""
+
+    def __init__(self, corpus: list[str | None], examples: dict[int, tuple[str, int]]):
+        self.documents, self.holders = len(corpus), Counter(term for text in corpus for term in terms_of(text))
+        self.labels = {doc_id: label for doc_id, (_, label) in examples.items()}
+        self.mentions, self.toxic_mentions = Counter(), Counter()
+        for text, label in examples.values():
+            for term, count in terms_of(text).items():
+                self.mentions[term] += min(count, 2)
+                self.toxic_mentions[term] += min(count, 2) * label
+        sizes = [(len(terms_of(text)), label) for text, label in examples.values()]
+        self.usual = sum(size * label for size, label in sizes) / sum(size for size, _ in sizes)
+        self.vectors = {doc_id: self.vector(text) for doc_id, (text, _) in examples.items()}
+        self.line = self.fit([(self.vote(text, doc_id), label) for doc_id, (text, label) in examples.items()])
+
+    def relevance(self, term: str) -> float:
+        n, toxic = self.mentions[term], self.toxic_mentions[term]
+        least = (toxic + 4.5 - 3 * math.sqrt(toxic * (n - toxic) / n + 2.25)) / (n + 9) if n else 0
+        return 1 + 100 * (max(least - self.usual, 0) / (1 - self.usual)) ** 2
+
+    def vector(self, text: str | None) -> dict[str, float]:
+        weights = {}
+        for term, count in terms_of(text).items():
+            idf = 1 + math.log((1 + self.documents) / (1 + max(self.holders[term], 1)))
+            weights[term] = (1 + math.log(count)) * idf * self.relevance(term)
+        length = math.hypot(*weights.values())
+        return {term: weight / length for term, weight in weights.items()}
+
+    @cache
+    def nearest(self, text: str | None, without: int | None = None) -> list[tuple[int, float]]:
+        own = self.vector(text)
+        cosines = {key: sum(own.get(term, 0) * other[term] for term in other) for key, other in self.vectors.items()}
+        found = [(doc_id, cosine) for doc_id, cosine in cosines.items() if cosine and doc_id != without]
+        return sorted(found, key=lambda near: (-round(near[1], 11), near[0]))[:NEIGHBOURS]
+
+    def vote(self, text: str | None, without: int | None = None) -> float:
+        nearest = self.nearest(text, without)
+        return sum(cosine**3 * self.labels[key] for key, cosine in nearest) / (sum(c**3 for _, c in nearest) + 0.2**3)
 
+    @staticmethod
+    def fit(cases: list[tuple[float, int]]) -> np.ndarray:
+        votes, labels = np.array(cases).T
+        targets = np.where(labels, (labels.sum() + 1) / (labels.sum() + 2), 1 / ((1 - labels).sum() + 2))
+        line, inputs = np.zeros(2), np.array([np.ones(len(votes)), votes])
+        for _ in range(20_000):
+            line += 4 * inputs @ (targets - 1 / (1 + np.exp(-line @ inputs))) / len(votes)
+        return line
 
-@given(strategies.lists(strategies.text("abÉ7 ,\n", max_size=40), min_size=1))
+    def score(self, text: str | None) -> float:
+        return 1 / (1 + math.exp(-self.line @ [1, self.vote(text)]))
+
+
+@given(strategies.lists(strategies.text("abÉ7😀 ,\n", max_size=40), min_size=1))
 @settings(max_examples=100, deadline=None, database=None, derandomize=True)
 def test_terms_are_words_and_their_stems(texts):
-    counts, vocabulary = count_terms(pa.array(texts))
-    found = {(text, vocabulary[term].as_py()): count for text, term, count in zip(*counts)}
-    assert found == {(place, term): count for place, text in enumerate(texts) for term, count in terms_of(text).items()}
+    counts, hashes = count_terms(pa.array(["not counted", *texts])[1:])
+    found = np.zeros((len(hashes), len(texts)), int)
+    found[counts.term, counts.text] = counts.value
+    expected = [[terms_of(text)[term] for text in texts] for term in terms_of(" ".join(texts))]
+    assert sorted(found.tolist()) == sorted(expected)
+
 
+def test_the_index_skips_blocks_but_no_neighbour():
+    def sparse(dense: np.ndarray) -> SparseRows:
+        return SparseRows(*np.nonzero(dense), dense[dense > 0])
 
-def test_the_index_skips_blocks_but_no_neighbour(monkeypatch):
     random = np.random.default_rng(1)
     vectors = random.integers(1, 9, (20_000, 30)) * (random.random((20_000, 30)) < 0.08) / 8
-    vectors = vectors[np.lexsort(vectors.T)]
-    index, read = BlockMaxIndex(*np.nonzero(vectors), vectors[vectors > 0], terms=30), []
-    score_blocks = index._score_blocks
-    monkeypatch.setattr(index, "_score_blocks", lambda *query: read.extend(query[-1]) or score_blocks(*query))
-    for query in vectors[::100]:
+    blocks = np.array_split(np.lexsort(vectors.T), 300)
+    index = BlockMaxIndex([invert(entries, sparse(vectors[entries])) for entries in blocks], terms=30)
+    asked = vectors[::100]
+    for query, entries, found in zip(asked, *index.nearest(sparse(asked), len(asked), 7)):
         scores = vectors @ query
         best = [entry for entry in np.argsort(-scores, kind="stable")[:7] if scores[entry]]
-        entries, found = index.nearest(np.flatnonzero(query), query[query > 0], 7)
-        assert (entries.tolist(), found.tolist()) == (best, scores[best].tolist())
-    assert len(read) < 0.8 * 200 * len(vectors) / BLOCK_ENTRIES
+        assert (entries[found > 0].tolist(), found[found > 0].tolist()) == (best, scores[best].tolist())
+    assert index.blocks_read < 0.8 * len(asked) * len(blocks)
 
 
 @pytest.fixture(scope="module")
@@ -57,52 +115,42 @@ def corpus(spark):
     """Rows of which every fifth is toxic, and their labels with nulls, repeats and unknown documents."""
     random = Random(2)
     insults = (random.choices(INSULTS, k=0 if number % 5 else random.randint(1, 4)) for number in range(300))
-    rows = [(number, " ".join([prose(number, 40), *words])) for number, words in enumerate(insults)] + odd_rows()
-    labels = [(number, int(number % 5 == 0)) for number in range(200)] + [
-        (0, 1), (1, None), (None, 1), (555, 1), (901, 0)
-    ]
+    rows = [(number, " ".join([prose(number, 40), *words])) for number, words in enumerate(insults)]
+    # Different texts with one vector, more of them than may vote.
+    rows += [(300 + number, prose(7, 40) + "." * (number + 1)) for number in range(NEIGHBOURS + 1)]
+    labels = [(number, int(number % 5 == 0)) for number in range(200)] + [(number, 0) for number, _ in rows[300:]]
+    labels += [(0, 1), (1, None), (None, 1), (555, 1)]
+    rows += odd_rows()
     return rows, documents(spark, rows), spark.createDataFrame(labels, "doc_id bigint, toxic int")
 
 
 @pytest.fixture(scope="module")
 def model(corpus):
-    return train_toxicity_model(*corpus[1:], neighbours=4)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(toxicity, "BLOCK_ENTRIES", 32)
+        return train_toxicity_model(*corpus[1:], neighbours=NEIGHBOURS)
 
 
-def test_evidence_is_the_nearest_examples_by_tf_idf_cosine(corpus, model):
-    (rows, docs, _), vocabulary = corpus, model.vocabulary.to_pylist()
-    holders = Counter(term for _, text in rows for term in terms_of(text))
-    idf = np.array([1 + math.log((1 + len(rows)) / (1 + holders[term])) for term in vocabulary])
+def test_evidence_and_scores_equal_comparing_all_terms_with_every_example(spark, corpus, model):
+    rows = corpus[0]
+    examples = {number: (text, int(number % 5 == 0 and number < 200)) for number, text in rows[:200] + rows[300:305]}
+    plain = PlainModel([text for _, text in rows], examples)
+    texts = [text for _, text in rows] + ["unheard-of zorg words"]
+    explained = score_toxicity(documents(spark, list(enumerate(texts))), model).collect()
+    assert sorted(row.doc_id for row in explained) == list(range(len(texts)))
+    for doc_id, score, evidence in explained:
+        nearest = plain.nearest(texts[doc_id])
+        assert [(near.doc_id, near.toxic_share) for near in evidence] == [(key, examples[key][1]) for key, _ in nearest]
+        assert [near.cosine for near in evidence] == pytest.approx([cosine for _, cosine in nearest], rel=1e-8)
+        assert score == pytest.approx(plain.score(texts[doc_id]), abs=1e-6)
+    tied = next(row.evidence for row in explained if row.doc_id == 304)
+    assert [near.doc_id for near in tied] == [7, 300, 301, 302]
 
-    def vector(text: str) -> np.ndarray:
-        counts, length = terms_of(text), max(len((text or "").split()) / 512, 1)
-        rates = (counts[term] / length for term in vocabulary)
-        weights = idf * [1 + math.log(rate) if rate >= 1 else math.sqrt(rate) for rate in rates]
-        return np.append(weights, 10) / np.hypot(np.linalg.norm(weights), 10)
 
-    def whole_vector(text: str) -> dict[str, float]:
-        weights = {
-            term: (1 + math.log(count)) * (1 + math.log((1 + len(rows)) / (1 + holders[term] if term in known else 2)))
-            for term, count in terms_of(text).items()
-        }
-        length = math.hypot(*weights.values())
-        return {term: weight / length for term, weight in weights.items()}
-
-    plain = {number: text for number, text in rows[:200] if not vector(text)[:-1].any()}
-    known = {term for text in plain.values() for term in terms_of(text)}
-    plain = {number: whole_vector(text) for number, text in plain.items()}
-    examples = {tuple(terms_of(text)[term] for term in vocabulary): vector(text) for _, text in rows[:200]}
-    for row in score_toxicity(docs.withColumnRenamed("row", "score"), model).collect():
-        if vector(row.text)[:-1].any():
-            cosines = [*examples.values()] @ vector(row.text)
-            named = [vector(rows[near.doc_id][1]) @ vector(row.text) for near in row.evidence]
-        else:
-            own = whole_vector(row.text)
-            to = {key: sum(own.get(term, 0) * other[term] for term in other) for key, other in plain.items()}
-            cosines, named = filter(None, to.values()), [to[near.doc_id] for near in row.evidence]
-        assert [near.cosine for near in row.evidence] == pytest.approx(sorted(cosines, reverse=True)[:4])
-        assert [near.cosine for near in row.evidence] == pytest.approx(named)
-        assert 0 < row.score < 1
+def test_every_row_is_scored_and_repeated_rows_alike(corpus, model):
+    scored = score_toxicity(corpus[1].withColumnRenamed("lot", "score"), model)
+    assert counted(scored, "doc_id") == counted(corpus[1], "doc_id")
+    assert list(counted(scored.where("doc_id = 906"), "score").values()) == [3]
 
 
 def test_toxic_documents_go_and_all_others_stay(spark, corpus, model):
@@ -112,14 +160,16 @@ def test_toxic_documents_go_and_all_others_stay(spark, corpus, model):
     assert score_toxicity(documents(spark, []), model).collect() == []
 
 
-def test_the_sample_of_examples_is_bounded_and_repeatable(corpus):
-    _, docs, labels = corpus
-    models = [train_toxicity_model(docs.repartition(parts), labels.repartition(parts), 100) for parts in (1, 5)]
-    first, second = (score_toxicity(docs, small).collect() for small in models)
-    assert first == second
-    telling = [row for row in first if terms_of(row.text).keys() & set(models[0].vocabulary.to_pylist())]
-    assert 0 < len({near.doc_id for row in telling for near in row.evidence}) < 30
-    assert len({near.doc_id for row in first for near in row.evidence}) <= 100
+@pytest.mark.parametrize("bound", [{"most_examples": 60}, {"most_postings": 6_000}])
+def test_the_sample_of_examples_is_bounded_balanced_and_repeatable(corpus, bound):
+    rows, docs, labels = corpus
+    models = [train_toxicity_model(docs.repartition(parts), labels.repartition(parts), **bound) for parts in (1, 5)]
+    first, second = (score_toxicity(docs, small) for small in models)
+    assert counted(first, "doc_id score") == counted(second, "doc_id score")
+    used = {near.doc_id: near.toxic_share for row in first.collect() for near in row.evidence}
+    assert 50 < len(used) <= bound.get("most_examples", 70)
+    assert sum(len(terms_of(rows[doc_id][1])) for doc_id in used) <= bound.get("most_postings", 7_000)
+    assert np.mean(list(used.values())) == pytest.approx(0.5, abs=0.03)
 
 
 def test_without_labels_nothing_is_toxic(corpus):
@@ -127,7 +177,7 @@ def test_without_labels_nothing_is_toxic(corpus):
     assert counted(score_toxicity(docs, train_toxicity_model(docs, labels.limit(0))), "score") == {(0,): len(rows)}
 
 
-def test_held_out_labels_are_predicted_with_calibrated_scores(spark):
+def test_held_out_labels_are_predicted_with_calibrated_scores(spark, usual_portions):
     truth = {row["doc_id"]: row["toxic"] for row in stored_rows(data_dir("sf0.1"), "labels")}
     found = queries.toxicity_scores(spark, data_dir("sf0.1")).drop("evidence").collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) for row in found)
@@ -145,20 +195,26 @@ def test_length_alone_does_not_change_the_decision(spark, model, words):
     assert [score >= 0.3 for _, score in sorted(scored.collect())] == [True, True, False] * 2
 
 
-def test_an_example_without_a_telling_term_marks_its_copies_and_nothing_else(spark, corpus):
+def test_much_clean_prose_does_not_hide_insults(spark, model):
+    padding = prose(403, 20_000)
+    docs = documents(spark, [(0, f"zorg wuffy grxq {padding}"), (1, padding)])
+    assert counted(without_toxic(docs, model), "doc_id") == {(1,): 1}
+
+
+def test_an_example_without_an_insult_marks_its_copies_and_nothing_else(spark, corpus):
     rows, _, labels = corpus
     rare = prose(500, 60)
     labels = labels.union(spark.createDataFrame([(500, 1)], labels.schema))
     model = train_toxicity_model(documents(spark, [*rows, (500, rare)]), labels)
-    assert not terms_of(rare).keys() & set(model.vocabulary.to_pylist())
     clean = [(2, prose(501, 60)), (3, f"{prose(502, 60)} {rare[:20]}"), (4, prose(5, 40)), (5, None)]
-    docs = documents(spark, [(0, rare), (1, f"{rare} {prose(503, 5)}"), *clean])
+    docs = documents(spark, [(0, rare), (1, f"{rare} {prose(503, 5)}"), (6, f"{rare} zorg"), *clean])
     assert counted(without_toxic(docs, model)) == with_extras(clean)
 
 
-def test_all_telling_terms_are_kept_however_many(spark):
+def test_every_term_that_leans_to_toxic_counts_however_many_there_are(spark):
     # Made-up insults.
-    insults = [f"zorg{number}" for number in range(1_500)]
+    insults = [f"{number}zorg" for number in range(1_500)]
     rows = [(number, " ".join([prose(number, 20), *(insults if number < 10 else [])])) for number in range(40)]
     labels = spark.createDataFrame([(number, int(number < 10)) for number in range(40)], "doc_id bigint, toxic int")
-    assert set(insults) <= set(train_toxicity_model(documents(spark, rows), labels).vocabulary.to_pylist())
+    model = train_toxicity_model(documents(spark, rows), labels)
+    assert without_toxic(documents(spark, list(enumerate(insults))), model).isEmpty()
