@@ -1,27 +1,34 @@
-"""Each operator over the whole `documents` table of a folder, with digests in place of its bulky outputs."""
+"""Each operator over a folder's whole `documents` or `embeddings` table, with digests in place of bulky outputs."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catchwork.functions.text import or_empty
 from catchwork.llm.bpe import ID_BYTES, BpeTokenizer, round_trip
+from catchwork.llm.embedding_dedup import near_duplicate_embeddings
 from catchwork.llm.exact_dedup import find_exact_copies
 from catchwork.llm.expressions import in_fold
 from catchwork.llm.jaccard_join import near_duplicate_components
 from catchwork.llm.language_id import identify_language, train_language_models
 from catchwork.llm.packing import cut_pieces, pack
+from catchwork.llm.source_divergence import audit_sources
 from catchwork.llm.suffix_dedup import remove_repeats
-from catchwork.llm.tables import read_corpus_table, tokenizer_file
+from catchwork.llm.tables import read_corpus_table, stored, tokenizer_file
 from catchwork.llm.token_counts import UnigramCounter, count_tokens
 from catchwork.llm.toxicity import TOXIC_SCORE, ToxicityModel, score_toxicity, train_toxicity_model
+from catchwork.llm.vectors import is_finite, on_grid
+from catchwork.llm.whitening import fit_whitening, identity_error, whiten
 
 BPE_FILE = "word_bpe_49k.json"
 PIECE_FILE = "piece_bpe_32k.model"
 # The rows that a model does not learn from, as (folds, fold).
 LANGUAGE_HOLDOUT = (5, 0)
 TOXICITY_HOLDOUT = (4, 2)
+# Embeddings are whitened on a grid of so many steps per unit, down to so many components.
+GRID_STEPS = 256
+WHITENED_COMPONENTS = 4
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,3 +97,45 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per piece of a tokenized document, a checksum of its IDs and its place in a sequence of 4096 tokens."""
     pieces = cut_pieces(read_corpus_table(spark, data_dir), BpeTokenizer(tokenizer_file(BPE_FILE)))
     return pack(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per finite embedding and leading component, its whitened value, fitted to the `n` distinct vectors on the grid.
+
+    `deviation` is the vector's exact squared distance from their mean, times n squared; null beyond 64 bits.
+    """
+    finite = read_corpus_table(spark, data_dir, "embeddings").where(is_finite("embedding"))
+    rows = finite.select("vec_id", on_grid("embedding", GRID_STEPS).alias("embedding"))
+    distinct = stored(rows.select("embedding").distinct(), bulky=True)
+    model = fit_whitening(distinct, WHITENED_COMPONENTS)
+    count = F.lit(model.moments.count).cast("bigint")
+
+    def squared_offset(entry: Column, total: Column) -> Column:
+        offset = F.try_subtract(F.try_multiply(count, F.coalesce(entry, F.lit(0))), total)
+        return F.try_multiply(offset, offset)
+
+    sums = F.lit(list(map(str, model.moments.sums))).try_cast("array<bigint>")
+    squares = F.zip_with("embedding", sums, squared_offset)
+    deviation = F.aggregate(squares, F.lit(0).cast("bigint"), lambda total, square: F.try_add(total, square))
+    per_component = whiten(rows.withColumn("deviation", deviation), model).select(
+        "vec_id", "deviation", F.posexplode_outer("whitened")
+    )
+    return per_component.dropna(subset="pos").select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        count.alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), "pos").alias("explained"),
+        F.lit(identity_error(distinct, model)).alias("identity_error"),
+    )
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language and source, its distance from each other source, and the terms that it uses most in excess."""
+    return audit_sources(read_corpus_table(spark, data_dir))
+
+
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per embedding, its number of near copies with the same label, and the one that stays of those linked with it."""
+    return near_duplicate_embeddings(read_corpus_table(spark, data_dir, "embeddings"))

@@ -41,6 +41,18 @@ def documents(spark: SparkSession, rows: list[Row]) -> DataFrame:
     return spark.createDataFrame(table).withColumns({name: F.lit(name) for name in CLASHING_NAMES})
 
 
+def embeddings(spark: SparkSession, rows: list[tuple[int | None, list | None, int | None]]) -> DataFrame:
+    """Rows of ID, vector and label as a table that also has a column of each clashing name."""
+    schema = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64()), "label": pa.int32()})
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+    return spark.createDataFrame(table).withColumns({name: F.lit(name) for name in CLASHING_NAMES})
+
+
+def unusable_vectors(dimensions: int) -> list[list | None]:
+    """Vectors that are null, or hold a null, a NaN or an infinity."""
+    return [None, *([1.0] * (dimensions - 1) + [odd] for odd in (None, float("nan"), float("inf"), float("-inf")))]
+
+
 def counted(rows: DataFrame, columns: str = "*") -> Counter:
     return Counter(tuple(row.values()) for row in rows.select(*columns.split()).toArrow().to_pylist())
 
