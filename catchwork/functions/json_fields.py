@@ -1,8 +1,10 @@
 """Fields of JSON bodies that may be cut, empty or no JSON at all.
 
 A *document* is JSON text in which every string starts with a mark. `from_json` reads it one level at a time, and the
-mark keeps a string apart from a number or an object that it may look like. Unlike Spark's variants, this has no size
-limit and depends on no setting of the session. Of repeated keys the last counts.
+mark keeps a string apart from a number or an object that it may look like. Of repeated keys the last counts.
+
+Bodies, strings and numbers may have any length. Only keys of 50,000 characters and nesting 1,000 deep make a body
+unreadable, as Spark has no option to lift those two limits of its parser.
 """
 
 from __future__ import annotations
@@ -13,9 +15,12 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Without these options, `from_json` gives null for a string of 20 million characters or a number of 1,000 digits.
+ANY_LENGTH = dict.fromkeys(["maxStringLen", "maxNumLen"], str(2**31 - 1))
+
 _MARK = "_"
 _REST_OF_STRING = r'([^"\\]*+(?:\\.[^"\\]*+)*+"?)'
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **ANY_LENGTH}
 
 
 def parse_whole(body: Column | str) -> Column:
