@@ -15,6 +15,7 @@ from itertools import chain, combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from catchwork.functions.json_fields import ANY_LENGTH
 from catchwork.functions.text import or_empty
 from catchwork.llm.expressions import let
 
@@ -62,7 +63,8 @@ class Messages:
 
     def _turn(self, role: Column, text: Column) -> Column:
         if self.part:
-            parts = F.from_json(F.when(text.startswith("[{"), text), f"array<struct<`{self.part}`: string>>")[self.part]
+            listed = F.when(text.startswith("[{"), text)
+            parts = F.from_json(listed, f"array<struct<`{self.part}`: string>>", ANY_LENGTH)[self.part]
             text = F.when(F.exists(parts, F.isnotnull), F.array_join(parts, "")).otherwise(text)
         return _turn(F.coalesce(*(F.when(role == theirs, ours) for theirs, ours in self.roles.items()), role), text)
 
@@ -83,7 +85,8 @@ class Layout:
 
     def turns(self, record: Column) -> Column:
         """The array of `role` and `text` in a JSON record of this layout."""
-        parsed = F.from_json(record, ", ".join(section.schema() for section in self.sections))
+        schema = ", ".join(section.schema() for section in self.sections)
+        parsed = F.from_json(record, schema, {**ANY_LENGTH, "mode": "FAILFAST"})
         return let(parsed, lambda fields: F.concat(*(section.turns(fields) for section in self.sections)))
 
 
@@ -148,7 +151,8 @@ def classify_records(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
 def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
     """`conv_id`, `turn`, `role` and `text` from rows of `conv_id` and JSON `record`, without a shuffle.
 
-    A null role or text becomes ''. Records without a layout give no turns; `unknown_layouts` reports them.
+    A null role or text becomes '', and a text may have any length. Records without a layout give no turns;
+    `unknown_layouts` reports them. A record that has a layout's fields but not its types raises an error.
     For a table with typed columns, make the record with `to_json(struct(...))`.
     """
     turns = reduce(

@@ -6,7 +6,7 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catchwork.functions.text import or_empty
@@ -101,22 +101,43 @@ def format_turns(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     return turns.withColumns({"written": written, "text_start": F.length(header), "text_length": F.length(body)})
 
 
+def _running_totals(amounts: Column) -> Column:
+    """The totals of an array up to each item. Every step doubles how far back they reach."""
+
+    def reach_further(totals: Column, step: Column) -> Column:
+        back = F.call_function("shiftleft", F.lit(1), step)
+        return F.transform(totals, lambda total, place: total + F.coalesce(F.get(totals, place - back), F.lit(0)))
+
+    def totals_of(known: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(known)).cast("int")), known, reach_further)
+
+    return let(amounts.cast("array<int>"), totals_of)
+
+
 def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """For each `conv_id` among rows with `turn`, `role` and `text`: its `formatted` text and its `loss_spans`.
 
     A span is the `start` and `length`, in code points from 0, of one assistant text as written. A null role or text
     counts as ''. Rows with equal or null turns are all kept, nulls first and then by role and text. Rows without a
-    `conv_id` form one conversation. A conversation becomes one value; for one that no task can hold, use
-    `format_turns`.
+    `conv_id` form one conversation. A conversation is gathered once, into one value; for one that no task can
+    hold, use `format_turns`.
     """
-    said = turns.select("conv_id", "turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
-    earlier = Window.partitionBy("conv_id").orderBy("turn", "role", "text").rowsBetween(Window.unboundedPreceding, -1)
-    start = F.coalesce(F.sum(F.length("written")).over(earlier), F.lit(0)) + F.col("text_start")
-    placed = format_turns(said, template).withColumn("start", start.cast("int"))
-    span = F.struct("start", F.col("text_length").alias("length"))
-    return placed.groupBy("conv_id").agg(
-        F.array_join(F.sort_array(F.collect_list(F.struct("start", "written")))["written"], "").alias("formatted"),
-        F.sort_array(F.collect_list(F.when(F.col("role") == LEARNED_ROLE, span))).alias("loss_spans"),
+    said = F.struct("turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
+
+    def write(turn: Column) -> Column:
+        header, body = template.header(turn["role"]), template.body(turn["text"])
+        return F.struct(header.alias("header"), body.alias("body"), (turn["role"] == LEARNED_ROLE).alias("is_learned"))
+
+    def span(turn: Column, end: Column) -> Column:
+        length = F.length(turn["body"])
+        start = end - len(template.closing) - length
+        return F.when(turn["is_learned"], F.struct(start.alias("start"), length.alias("length")))
+
+    chats = turns.groupBy("conv_id").agg(F.transform(F.sort_array(F.collect_list(said)), write).alias("turns"))
+    written = F.transform("turns", lambda turn: F.concat(turn["header"], turn["body"], F.lit(template.closing)))
+    spans = F.zip_with("turns", _running_totals(F.transform("written", F.length)), span)
+    return chats.withColumn("written", written).select(
+        "conv_id", F.array_join("written", "").alias("formatted"), F.array_compact(spans).alias("loss_spans")
     )
 
 

@@ -9,11 +9,14 @@ from collections import Counter
 from random import Random
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from catchwork.llm import chat_layouts
 from catchwork.llm.chat_layouts import Fields, Layout, Messages, canonical_turns, classify_records, unknown_layouts
 from catchwork.llm.chat_template import ChatTemplate, audit_chats, format_chats
+from catchwork.llm.tables import stored
 from tests.llm.support import PYTHON_IN_A_PLAN, counted, plan_of
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
@@ -75,6 +78,19 @@ def test_every_layout_gives_canonical_turns_and_others_are_reported(spark):
     assert reported == {None: 4, "text": 1, "answer completion prompt": 1}
 
 
+def test_a_text_of_21_million_characters_is_kept_in_every_kind_of_section(spark):
+    shapes = ['{"prompt":"%s","completion":"Yes"}', '{"messages":[{"role":"user","content":[{"text":"%s"}]}]}']
+    record = F.replace("record", F.lit("%s"), F.repeat(F.lit("x"), F.col("conv_id").cast("int") + 21_000_000))
+    turns = canonical_turns(stored(records_of(spark, shapes).withColumn("record", record)))
+    found = counted(turns.withColumn("text", F.length("text")), "conv_id role text")
+    assert found == Counter([(0, "user", 21_000_000), (0, "assistant", 3), (1, "user", 21_000_001)])
+
+
+def test_a_record_that_has_a_layout_but_does_not_parse_is_an_error(spark):
+    with pytest.raises((PySparkException, Py4JJavaError), match="MALFORMED_RECORD"):
+        canonical_turns(records_of(spark, ['{"messages":[{"role":"user","content":"Hi"},7]}'])).collect()
+
+
 def test_a_new_layout_needs_only_a_declaration(spark):
     layouts = [
         Layout("log", (Fields("system", ("topic",)), Messages("log", "who", "said", roles={"bot": "assistant"})))
