@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -47,3 +48,12 @@ def test_no_rows_give_no_rows(spark):
 def test_query_agrees_with_its_statement(spark):
     expected = by_statement(EXACT_COPIES_SQL, read_corpus_table(spark, data_dir("sf0.01")))
     assert counted(queries.exact_copies(spark, data_dir("sf0.01"))) == expected
+
+
+def test_query_equals_grouping_by_the_spaced_text_in_python(spark, tmp_path):
+    rows, groups = [*enumerate(SPACINGS), *(row for row in odd_rows() if row[0] is not None)], defaultdict(list)
+    for doc_id, text in sorted(rows, key=lambda row: row[0]):
+        groups[hashlib.sha256(re.sub(r"[ \t-\r]+", " ", text or "").encode()).hexdigest()].append(doc_id)
+    expected = [(key, ids[0], len(ids), not n, digest) for digest, ids in groups.items() for n, key in enumerate(ids)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    assert counted(queries.exact_copies(spark, str(tmp_path))) == Counter(expected)

@@ -16,7 +16,7 @@ from catchwork.llm.statements import NEAR_DUPLICATES_SQL
 from catchwork.llm.tables import read_corpus_table, stored
 from catchwork.operators import keyed
 from tests.llm.support import by_statement, counted, documents, odd_rows, prose, with_extras
-from tests.support import data_dir
+from tests.support import data_dir, stored_rows
 
 
 def edited(text: str, edits: int, random: Random) -> str:
@@ -84,6 +84,17 @@ def test_no_rows_give_no_rows(spark):
     assert jaccard_join.near_duplicate_components(documents(spark, [])).collect() == []
 
 
-def test_query_agrees_with_its_statement(spark):
-    expected = by_statement(NEAR_DUPLICATES_SQL, read_corpus_table(spark, data_dir("sf0.01")))
+def test_query_agrees_with_its_statement_and_with_all_pairs_in_python(spark):
+    sets = {}
+    for row in stored_rows(data_dir("sf0.01"), "documents"):
+        words = (row["text"] or "").encode().lower().split()
+        sets[row["doc_id"]] = {b" ".join(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words)))}
+    component = {doc_id: doc_id for doc_id in sets}
+    for (one, a), (other, b) in combinations(sets.items(), 2):
+        if 5 * min(len(a), len(b)) >= 4 * max(len(a), len(b)) > 0 and 9 * len(a & b) >= 4 * (len(a) + len(b)):
+            lower, upper = sorted([component[one], component[other]])
+            component = {doc_id: lower if first == upper else first for doc_id, first in component.items()}
+    expected = Counter((doc_id, len(sets[doc_id]), first) for doc_id, first in component.items())
+    assert len(set(component.values())) < len(component)
+    assert by_statement(NEAR_DUPLICATES_SQL, read_corpus_table(spark, data_dir("sf0.01"))) == expected
     assert counted(queries.near_duplicates(spark, data_dir("sf0.01"))) == expected
