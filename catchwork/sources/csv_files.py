@@ -15,8 +15,9 @@ from catchwork.functions.csv_cells import CELL, QUOTED_TEXT, covers, header_name
 from catchwork.functions.numbers import units_needed
 from catchwork.operators.columns import MissingColumns, computed_once
 from catchwork.operators.ordering import number_rows, running_totals
+from catchwork.sources.listing import list_folder
 from catchwork.sources.text_files import numbered_lines
-from catchwork.storage import child, literal, materialize, modified_times, walk
+from catchwork.storage import child, exists, literal, materialize, qualified
 
 CSV_SUFFIX = ".csv"
 
@@ -27,20 +28,26 @@ _KEEPS_CELL_OPEN = rf'\A{QUOTED_TEXT}(?:",(?:{_TIDY_CELL},)*+"{QUOTED_TEXT})?+\z
 _CLOSES_OPEN_CELL = rf'\A{QUOTED_TEXT}"(?:,{_TIDY_CELL})*+\r?\z'
 
 
-def _newest_name(times: Mapping[str, int]) -> str | None:
-    return max(sorted(name for name in times if name.endswith(CSV_SUFFIX)), key=times.get, default=None)
+def _newest_csv_name() -> Column:
+    is_csv = ~F.col("is_folder") & F.col("name").endswith(CSV_SUFFIX)
+    return F.min_by("name", F.when(is_csv, F.struct(-F.col("modified"), "name"))).alias("file_name")
 
 
 def newest_csv(spark: SparkSession, folder: str) -> str:
     """The path of a folder's most recently changed CSV file; a tie goes to the least name."""
-    if name := _newest_name(modified_times(spark, folder, f"*{CSV_SUFFIX}")):
+    if exists(spark, folder) and (name := list_folder(spark, folder).agg(_newest_csv_name()).first().file_name):
         return child(folder, name)
     raise FileNotFoundError(f"There is no CSV file in {folder}")
 
 
-def newest_csv_files(spark: SparkSession, root: str) -> dict[str, str | None]:
-    """The name of the newest CSV file, if there is any, in each folder below `root`. Empty files count too."""
-    return {folder: _newest_name(times) for folder, times in walk(spark, root)}
+def newest_csv_files(spark: SparkSession, root: str) -> DataFrame:
+    """Each `folder` from `root` down that holds files, or below it nothing at all, with its newest CSV `file_name`.
+
+    The name is null if it has no such file. Empty files count too.
+    """
+    is_drop_folder = ~F.coalesce("is_folder", F.col("folder") == qualified(spark, root))
+    files = list_folder(spark, root, with_inner=True).where(is_drop_folder)
+    return materialize(files.groupBy("folder").agg(_newest_csv_name()))
 
 
 def _file_columns(uri: Column | str) -> tuple[Column, Column]:

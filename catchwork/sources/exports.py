@@ -23,8 +23,9 @@ from catchwork.sources.csv_files import (
     shared_columns,
     split_records,
 )
+from catchwork.sources.listing import entry_path
 from catchwork.sources.tables import Source, as_table, empty_table
-from catchwork.storage import base_name, child, materialize
+from catchwork.storage import base_name, materialize
 
 # The columns of an export and the headers under which the registration system writes them.
 EXPORT_HEADERS = {
@@ -154,10 +155,9 @@ def load_drop_folders(spark: SparkSession, source: Source) -> tuple[DataFrame, D
     """
     if (lines := as_table(spark, source)) is not None:
         return lines, lines.select("folder").distinct()
-    # One name per folder is less than the listing that Spark holds for any read of these files.
-    newest = newest_csv_files(spark, source)
-    files = spark.createDataFrame(list(newest.items()), "folder string, file_name string")
-    paths = [child(folder, name) for folder, name in newest.items() if name]
+    files = newest_csv_files(spark, source)
+    # Spark's reader takes its files as a list, of which it keeps a copy anyway.
+    paths = [path for (path,) in files.select(entry_path("file_name")).dropna().collect()]
     lines = materialize(read_csv_lines(spark, *paths)) if paths else empty_table(spark, "export_lines")
     empty_files = files.dropna().join(lines.where(F.col("line_no") == 0), FILE_KEY, "anti")
     empty_headers = materialize(empty_files.withColumns({"line_no": F.lit(0), "line_text": F.lit("")}))

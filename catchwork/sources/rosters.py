@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catchwork.operators.columns import require_columns, with_optional_text
@@ -59,14 +59,28 @@ def load_roster(spark: SparkSession, source: Source, form: RosterFormat) -> Data
     renamed = table.withColumnsRenamed({header: column for column, header in form.headers.items()})
     complete = with_optional_text(require_columns(renamed, [*form.required, "row_order"]), form.headers)
     not_text = [name for name, kind in complete.dtypes if name in form.headers and kind != "string"]
-    return complete.withColumns({name: F.col(name).cast("string") for name in not_text})
+    return _with_password(complete).withColumns({name: F.col(name).cast("string") for name in not_text})
+
+
+def _given_password(*columns: str) -> Column:
+    return F.coalesce(*(F.nullif(F.col(name).cast("string"), F.lit("")) for name in columns))
+
+
+def _with_password(table: DataFrame) -> DataFrame:
+    """A table's passwords as text under `password`, whichever header they have. A table without any stays as it is."""
+    columns = {header: column for column, header in PASSWORD_HEADERS.items() if header in table.columns}
+    if not columns:
+        return table
+    # Spark ignores case in column names, so the headers are told apart by their places.
+    named = table.toDF(*(columns.get(name, name) for name in table.columns))
+    return named.withColumn("password", _given_password(*columns.values())).drop("capital_password")
 
 
 def _read_roster_files(spark: SparkSession, path: str, form: RosterFormat) -> DataFrame:
     required = [column for column in form.required if column != "district"]
     records = read_sheets(spark, [path], {**form.headers, **PASSWORD_HEADERS}, required)
     cells = {column: F.nullif(column, F.lit("")) for column in form.headers}
-    cells["password"] = F.nullif(F.coalesce(*PASSWORD_HEADERS), F.lit(""))
+    cells["password"] = _given_password(*PASSWORD_HEADERS)
     if "district" in cells:
         from_name = F.regexp_replace("file_name", _AFTER_DISTRICT, "")
         cells["district"] = F.when(has_columns("district"), cells["district"]).otherwise(from_name)

@@ -7,8 +7,10 @@ import tempfile
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -54,6 +56,12 @@ def touch(spark: SparkSession, path: str) -> None:
     files.createNewFile(target)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, and those above it, unless it is there already."""
+    files, target = _open(spark, path)
+    files.mkdirs(target)
+
+
 def hand_over(spark: SparkSession, part_file: str, path: str) -> None:
     """Give a file that Spark has just written the path under which people will edit it. Nothing is overwritten.
 
@@ -82,32 +90,17 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [child(folder, *path.split("/")[-depth:]) for path in found]
 
 
-def modified_times(spark: SparkSession, folder: str, pattern: str) -> dict[str, int]:
-    """The names of the files in a folder that match a glob pattern, with their times in milliseconds."""
-    files = (status for status in _matches(spark, folder, pattern) if status.isFile())
-    return {status.getPath().getName(): status.getModificationTime() for status in files}
+def qualified(spark: SparkSession, path: str) -> str:
+    """The whole path, with the scheme of its file system."""
+    files, target = _open(spark, path)
+    return files.makeQualified(target).toString()
 
 
-def walk(spark: SparkSession, root: str) -> Iterator[tuple[str, dict[str, int]]]:
-    """Each folder from `root` down that holds files, or below it nothing at all, with the times of its files.
-
-    Unlike Spark's own listing this sees empty files and folders. Like it, it skips names that start with '_' or '.'.
-    """
-    files, target = _open(spark, root)
-    waiting = [top := files.makeQualified(target)]
-    while waiting:
-        folder, times, inner = waiting.pop(), {}, []
-        for status in files.listStatus(folder):
-            path = status.getPath()
-            if (name := path.getName()).startswith(("_", ".")):
-                continue
-            if status.isDirectory():
-                inner.append(path)
-            else:
-                folder, times[name] = path.getParent(), status.getModificationTime()
-        waiting += inner
-        if times or not (inner or folder is top):
-            yield folder.toString(), times
+def entries(spark: SparkSession, folder: str) -> Iterator[tuple[str, bool, int]]:
+    """The name of everything in a folder, whether it is a folder too, and when it changed, in milliseconds."""
+    files, target = _open(spark, folder)
+    for status in files.listStatus(target):
+        yield status.getPath().getName(), status.isDirectory(), status.getModificationTime()
 
 
 def read_parquet(
@@ -161,3 +154,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_folder(rows.sparkSession, "rows")
     rows.write.parquet(path)
     return read_parquet(rows.sparkSession, [path], rows.schema)
+
+
+def materialize_measured(rows: DataFrame, *measures: Column) -> tuple[DataFrame, *tuple[Any, ...]]:
+    """`materialize`, followed by the values of these aggregates, which the write takes along without a further job."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, *(value.alias(f"_{n}") for n, value in enumerate(measures))))
+    values = observation.get
+    return stored, *(values[f"_{n}"] for n in range(len(measures)))
+
+
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """`materialize`, and the number of rows."""
+    return materialize_measured(rows, F.count("*"))

@@ -6,9 +6,10 @@ from multiprocessing import get_context
 
 import pytest
 
+from catchwork import catalog
 from catchwork.sinks.tables import OutputFolder
 from tests.awkward import awkward_tables
-from tests.support import data_dir, local_session, run_query, write_tables
+from tests.support import data_dir, local_session, rows_of, run_query, table, write_tables
 
 QUERY_PROCESSES = 3
 
@@ -68,6 +69,17 @@ def output(spark, tmp_path) -> OutputFolder:
     return OutputFolder(spark, str(tmp_path / "output"))
 
 
+@pytest.fixture
+def run(spark, tmp_path):
+    """Run a query on tables that are given as their column names and then their rows."""
+
+    def run_on(name: str, columns: str = "*", **tables: tuple) -> list[tuple]:
+        filled = {key: table(spark, key, *rows).toArrow().to_pylist() for key, rows in tables.items()}
+        return rows_of(catalog.queries()[name](spark, write_tables(tmp_path, filled)), columns)
+
+    return run_on
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""

@@ -8,9 +8,10 @@ from random import Random
 
 import pytest
 
+from catchwork import storage
 from catchwork.operators.columns import MissingColumns
-from catchwork.sources import csv_files, rosters, snapshots
-from tests.support import rows_of, table
+from catchwork.sources import concept_files, csv_files, exports, listing, rosters, snapshots
+from tests.support import NOON, drop, rows_of, table
 
 
 def test_csv_round_trip_over_many_splits_with_line_breaks_in_cells(spark, tmp_path, settings):
@@ -119,3 +120,60 @@ def test_pages_may_repeat_keys_and_strings_never_pass_for_lists_or_numbers(spark
     pages = table(spark, "api_pages", "envelope http_status body", *(("users", 200, body) for body in bodies))
     found = rows_of(snapshots.entry_columns(snapshots.unwrap_pages(pages)), "readable entry_id unit_level parent_id")
     assert found == [(True, None, None, None), (True, "7", None, None), (True, "new", None, None)]
+
+
+def test_a_page_and_a_response_may_hold_a_string_of_21_million_characters(run):
+    long = "x" * 21_000_000
+    page = json.dumps({"users": [{"id": "a", "note": long, "number": 10**2_000}, {"id": "b", "username": "last"}]})
+    pages = ("envelope http_status body", ("users", 200, page))
+    assert run("api_collection_scan", "readable entry_id", api_pages=pages) == [(True, "a"), (True, "b")]
+    answer = ("location", 1, NOON, 200, json.dumps({"description": long, "uuid": "u1"}))
+    found = run("delivery_outcomes", responses=("job source_row sent_at http_status body", answer))
+    assert found == [("location", 1, 1, "created", 200, "u1", None)]
+
+
+@pytest.mark.parametrize("header", ["password", "Password"])
+def test_a_table_roster_may_have_either_password_header(spark, header):
+    columns = f"row_order long, District string, `User Full Name` string, orgUnitName string, {header} string"
+    roster = spark.createDataFrame([(1, "Lake", "Ada", "Hill", "made-up"), (2, "Lake", "Ben", "Hill", "")], columns)
+    loaded = rosters.load_roster(spark, roster, rosters.FUZZY_ROSTER)
+    assert "password" in loaded.columns and rows_of(loaded, "row_order password") == [(1, "made-up"), (2, None)]
+
+
+@pytest.mark.parametrize("in_tasks", [True, False], ids=["in_tasks", "by_hadoop"])
+def test_drop_folders_are_listed_with_their_empty_files_and_folders(spark, tmp_path, monkeypatch, in_tasks):
+    if in_tasks:
+        monkeypatch.setattr(storage, "entries", None)
+    else:
+        monkeypatch.setattr(listing, "ARROW_SCHEMES", {})
+    files = {"a/old.csv": 1, "a/new.csv": 2, "a/newest.txt": 3, "a/_hidden.csv": 4, "deep/er/b %20#?/y.csv": 1}
+    files |= {"deep/er/b %20#?/x.csv": 1, "notes/readme.txt": 1, "_logs/skipped.csv": 1, "a/inner.csv/z.csv": 9}
+    for name, hour in files.items():
+        drop(tmp_path / "drops" / name, "", hour)
+    (tmp_path / "drops" / "empty").mkdir()
+    found = rows_of(csv_files.newest_csv_files(spark, str(tmp_path / "drops")))
+    assert [(folder.partition("/drops/")[2], name) for folder, name in found] == [
+        ("a", "new.csv"), ("a/inner.csv", "z.csv"), ("deep/er/b %20#?", "x.csv"), ("empty", None), ("notes", None)
+    ]
+    assert csv_files.newest_csv_files(spark, str(tmp_path / "drops" / "empty")).isEmpty()
+    assert csv_files.newest_csv(spark, str(tmp_path / "drops" / "a")) == str(tmp_path / "drops" / "a" / "new.csv")
+    for folder in ("empty", "missing"):
+        with pytest.raises(FileNotFoundError, match="no CSV file"):
+            csv_files.newest_csv(spark, str(tmp_path / "drops" / folder))
+
+
+def test_only_the_newest_export_is_read_and_its_cells_are_typed(spark, tmp_path):
+    header = ",".join(exports.EXPORT_HEADERS[column] for column in exports.FACILITY_PLAN_NEEDS)
+    drop(tmp_path / "z.csv", f"{header}\nOld,H0,1\n", hour=1)
+    drop(tmp_path / "a.csv", f'{header}\n"Hill, ""East""",007,3.0\nN/A,NA,\nCove,H2,five\n', hour=2)
+    export = exports.load_registrations(spark, str(tmp_path), exports.FACILITY_PLAN_NEEDS)
+    assert rows_of(export.registrations.drop("row_order")) == [(None, None, None), ('Hill, "East"', "007", 3)]
+    assert rows_of(export.quarantine, "line_no reason") == [(3, "bad_members")]
+
+
+def test_every_cell_of_a_concept_file_is_text(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('Datatype,Name,Description\nN/A, Pain ,"Dull, long"\n,null,\nText,One,too,many\n')
+    records = concept_files.parse_concepts(concept_files.load_concept_lines(spark, str(tmp_path)))
+    assert rows_of(records, "line_no reason concept_name description concept_class datatype") == [
+        (1, None, "Pain", "Dull, long", None, "N/A"), (2, None, "null", "", None, ""), (3, "malformed", *[None] * 4)
+    ]
