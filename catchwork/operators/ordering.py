@@ -2,15 +2,18 @@
 
 A plain window gives each group to one task, and a window without groups gives it the whole
 table. Here the sort order is cut into slices at sampled keys. Windows run within a slice, and
-what a group carries from one slice into the next is one value per cut, whatever the table's size.
+what a group carries from one slice into the next joins that slice as one more row.
+
+Cuts and carried totals are small tables in the shared folder, sized by the cluster and not by the
+data. Nothing is collected, and the plan does not hold them.
 
 A row's slice depends only on its key, so recomputed tasks agree with lost ones. The input is read
-more than once; materialize it first if it is costly. Keys must tell all rows of a group apart.
+more than once; materialize it first if it is costly. A caller who knows its number of rows, or a close
+upper bound, can pass that as `size` to save counting them. Keys must tell all rows of a group apart.
 """
 
 from __future__ import annotations
 
-import json
 import math
 from collections.abc import Callable, Mapping, Sequence
 
@@ -18,49 +21,43 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from catchwork.functions.numbers import total
+from catchwork.functions.numbers import total, units_needed
 from catchwork.session import parallelism
+from catchwork.storage import materialize
 
 # In a table of up to this many rows no group is large enough to need cutting.
 UNCUT_ROWS = 20_000
 LEAST_SLICE_ROWS = 200
-MOST_SLICE_ROWS = 5_000_000
 SLICES_PER_TASK = 12
 SAMPLES_PER_SLICE = 8
 
-_KEY, _SLICE, _HOME_SLICE = "_key", "_slice", "_home_slice"
-
-
-def _sort_key(rows: DataFrame, names: Sequence[str]) -> Column:
-    """Cuts travel as JSON, which would round timestamps to milliseconds."""
-    kinds = dict(rows.dtypes)
-    return F.struct(*(F.unix_micros(name).alias(name) if kinds[name] == "timestamp" else name for name in names))
+_KEY, _SLICE, _HOME_SLICE, _IS_ROW = "_key", "_slice", "_home_slice", "_is_row"
 
 
 class _Slices:
     """Cuts in a table's sort order. Slice `s` holds the keys after cut `s - 1`, up to cut `s`."""
 
-    def __init__(self, rows: DataFrame, group: Sequence[str], order: Sequence[str]):
+    def __init__(self, rows: DataFrame, group: Sequence[str], order: Sequence[str], size: int | None, uncut: int):
         self._group, self._order = list(group), list(order)
-        keyed = rows.withColumn(_KEY, _sort_key(rows, [*group, *order]))
-        self.cuts = self._sample(keyed.select(_KEY))
-        self._cut_array = F.from_json(F.lit(f"[{','.join(self.cuts)}]"), ArrayType(keyed.schema[_KEY].dataType))
+        keyed = rows.withColumns({_KEY: F.struct(*group, *order), _IS_ROW: F.lit(True)})
+        size = rows.count() if size is None else size
+        for_all_tasks = min(SLICES_PER_TASK * parallelism(rows.sparkSession), math.ceil(size / LEAST_SLICE_ROWS))
+        self._most_cuts = for_all_tasks if size > uncut else 0
+        no_cuts = F.array().cast(ArrayType(keyed.schema[_KEY].dataType))
+        self._cuts = self._sample(keyed, size).scalar() if self._most_cuts else no_cuts
         self.rows = self._search(keyed, _SLICE, lambda cut: cut < F.col(_KEY))
 
-    def _sample(self, keys: DataFrame) -> list[str]:
-        """Evenly spaced keys of a sample whose size follows the number of slices, not of input partitions."""
-        size = keys.count()
-        if size <= (UNCUT_ROWS if self._group else 0):
-            return []
-        for_all_tasks = min(SLICES_PER_TASK * parallelism(keys.sparkSession), math.ceil(size / LEAST_SLICE_ROWS))
-        slices = max(for_all_tasks, math.ceil(size / MOST_SLICE_ROWS))
-        drawn = keys.where(F.pmod(F.xxhash64(_KEY), F.lit(size)) < slices * SAMPLES_PER_SLICE).distinct()
-        return [row[0] for row in drawn.orderBy(_KEY).select(F.to_json(_KEY)).collect()[::SAMPLES_PER_SLICE]]
+    def _sample(self, keyed: DataFrame, size: int) -> DataFrame:
+        """A stored array of evenly spaced keys, from a sample whose size follows the number of cuts."""
+        drawn = keyed.where(F.pmod(F.xxhash64(_KEY), F.lit(size)) < self._most_cuts * SAMPLES_PER_SLICE)
+        step = units_needed(F.size("sample"), self._most_cuts)
+        sample = drawn.agg(F.sort_array(F.collect_set(_KEY)).alias("sample"))
+        return materialize(sample.select(F.filter("sample", lambda _, place: place % step == 0).alias("cuts")))
 
     def _search(self, rows: DataFrame, name: str, is_below: Callable[[Column], Column]) -> DataFrame:
         """Count the cuts below each row by binary search. One projection per step keeps it in generated code."""
         rows, below = rows.withColumn(name, F.lit(0)), F.col(name)
-        for power in reversed(range(len(self.cuts).bit_length())):
+        for power in reversed(range(self._most_cuts.bit_length())):
             further = below + 2**power
             rows = rows.withColumn(name, F.when(is_below(self.cut(further - 1)), further).otherwise(below))
         return rows
@@ -71,14 +68,14 @@ class _Slices:
         def group_of(cut: Column) -> Column:
             return F.when(cut.isNotNull(), F.struct(*(cut[name].alias(name) for name in self._group)))
 
-        keyed = per_group.withColumn(_KEY, _sort_key(per_group, self._group))
+        keyed = per_group.withColumn(_KEY, F.struct(*self._group))
         keyed = self._search(keyed, _HOME_SLICE, lambda cut: group_of(cut) < F.col(_KEY))
         keyed = self._search(keyed, _SLICE, lambda cut: group_of(cut) <= F.col(_KEY))
         return keyed.select(*per_group.columns, F.explode(F.sequence(_HOME_SLICE, _SLICE)).alias(_SLICE))
 
     def cut(self, number: Column) -> Column:
         """The key at that cut; null if there is no such cut."""
-        return F.get(self._cut_array, number)
+        return F.get(self._cuts, number)
 
     def splits_own_group(self, number: Column) -> Column:
         """True if that cut falls within the row's group."""
@@ -90,72 +87,71 @@ class _Slices:
 
     def gather(self, rows: DataFrame) -> DataFrame:
         """Bring each slice together, with all its groups in one sorted run."""
-        return rows.drop(_KEY).repartition(_SLICE) if self.cuts else rows.drop(_KEY)
+        return rows.drop(_KEY).repartition(_SLICE) if self._most_cuts else rows.drop(_KEY)
 
     def window(self) -> WindowSpec:
-        """The part of the row's group that lies in its slice, in order."""
-        return Window.partitionBy(_SLICE, *self._group).orderBy(*self._order)
-
-    def carried(self, amounts: Sequence[Column]) -> list[Column]:
-        """For each amount, the total of the row's group in the slices before its own."""
-        if not self.cuts:
-            return [F.lit(0)] * len(amounts)
-        reaching_the_cut = (total(amount, self.splits_own_group(F.col(_SLICE))) for amount in amounts)
-        tails = {row[0]: row[1:] for row in self.rows.groupBy(_SLICE).agg(*reaching_the_cut).collect()}
-
-        nothing = [0] * len(amounts)
-        so_far: dict[tuple, list[int]] = {}
-        at_cuts = []
-        for number, cut in enumerate(map(json.loads, self.cuts)):
-            group = tuple(cut.get(name) for name in self._group)
-            so_far[group] = [a + b for a, b in zip(so_far.get(group, nothing), tails.get(number, nothing))]
-            at_cuts.append(so_far[group])
-
-        lower_cut = F.col(_SLICE) - 1
-        continues = self.splits_own_group(lower_cut)
-        arrays = (F.from_json(F.lit(json.dumps(totals)), "array<bigint>") for totals in zip(*at_cuts))
-        return [F.when(continues, F.get(totals, lower_cut)).otherwise(0) for totals in arrays]
+        """The part of the row's group that lies in its slice, in order, after the rows that were added to it."""
+        return Window.partitionBy(_SLICE, *self._group).orderBy(_IS_ROW, *self._order)
+
+    def with_carried(self, amounts: Mapping[str, Column]) -> DataFrame:
+        """The rows with these amounts, and after each cut a row with the totals of its group up to there."""
+        rows = self.rows.withColumns(dict(amounts))
+        if not self._most_cuts:
+            return rows
+        own_slice = F.col(_SLICE)
+        reaching_the_cut = (total(name, self.splits_own_group(own_slice)).alias(name) for name in amounts)
+        tails = rows.groupBy(_SLICE).agg(*reaching_the_cut).coalesce(1)
+        so_far = Window.partitionBy(*self._group).orderBy(_SLICE)
+        carried = tails.withColumns({name: self.cut(own_slice)[name] for name in self._group}).select(
+            (own_slice + 1).alias(_SLICE), *self._group, *(F.sum(name).over(so_far).alias(name) for name in amounts)
+        )
+        return rows.unionByName(materialize(carried), allowMissingColumns=True)
+
+    def so_far(self, amount: str) -> Column:
+        """The total of a column of `with_carried` in the row's group, up to and with the row."""
+        return F.sum(amount).over(self.window().rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
 
 def running_totals(
-    rows: DataFrame, amounts: Mapping[str, Column], order: Sequence[str], group: Sequence[str] = ()
+    rows: DataFrame,
+    amounts: Mapping[str, Column],
+    order: Sequence[str],
+    group: Sequence[str] = (),
+    size: int | None = None,
 ) -> DataFrame:
     """Add, under each name in `amounts`, the group's total of that whole number up to and with the row.
 
     Rows come out in sorted runs, so a table written from them can be pruned by group.
     """
-    slices = _Slices(rows, group, order)
-    values = [F.coalesce(amount.cast("bigint"), F.lit(0)) for amount in amounts.values()]
-    so_far = slices.window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = {
-        name: F.sum(value).over(so_far) + before for name, value, before in zip(amounts, values, slices.carried(values))
-    }
-    return slices.gather(slices.rows).withColumns(totals).drop(_SLICE)
+    slices = _Slices(rows, group, order, size, UNCUT_ROWS)
+    values = {f"_{name}": F.coalesce(amount.cast("bigint"), F.lit(0)) for name, amount in amounts.items()}
+    totals = {name: slices.so_far(f"_{name}") for name in amounts}
+    return slices.gather(slices.with_carried(values)).withColumns(totals).where(_IS_ROW).drop(_SLICE, _IS_ROW, *values)
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], group: Sequence[str] = (), name: str = "position") -> DataFrame:
+def number_rows(
+    rows: DataFrame, order: Sequence[str], group: Sequence[str] = (), name: str = "position", size: int | None = None
+) -> DataFrame:
     """Number the rows of each group, or of the whole table, from 1 in ascending order, nulls first."""
-    return running_totals(rows, {name: F.lit(1)}, order, group)
+    return running_totals(rows, {name: F.lit(1)}, order, group, size)
 
 
 class GroupNumbering:
     """`number_rows` by group, together with a join to a table of the groups that costs no second shuffle."""
 
-    def __init__(self, rows: DataFrame, order: Sequence[str], group: Sequence[str]):
-        self._slices, self._group = _Slices(rows, group, order), list(group)
-        (self._before,) = self._slices.carried([F.lit(1)])
+    def __init__(self, rows: DataFrame, order: Sequence[str], group: Sequence[str], size: int | None = None):
+        self._slices, self._group = _Slices(rows, group, order, size, UNCUT_ROWS), list(group)
+        self._rows = self._slices.with_carried({"position": F.lit(1).cast("bigint")})
 
     def numbered(self, per_group: DataFrame | None = None) -> DataFrame:
         """The rows with their `position`, and with the columns that `per_group` has for their group."""
-        slices, is_row = self._slices, F.isnotnull(_HOME_SLICE)
-        rows = slices.rows.withColumn(_HOME_SLICE, F.col(_SLICE))
-        so_far = slices.window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        added = {"position": F.count(_HOME_SLICE).over(so_far) + self._before}
+        slices, rows = self._slices, self._rows
+        added = {"position": slices.so_far("position")}
         if per_group is not None:
             rows = rows.unionByName(slices.to_own_slices(per_group), allowMissingColumns=True)
-            whole = slices.window().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-            added |= {name: F.first(name, True).over(whole) for name in per_group.columns if name not in self._group}
-        return slices.gather(rows).withColumns(added).where(is_row).drop(_SLICE, _HOME_SLICE)
+            earlier = slices.window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+            added |= {name: F.first(name, True).over(earlier) for name in per_group.columns if name not in self._group}
+        return slices.gather(rows).withColumns(added).where(_IS_ROW).drop(_SLICE, _IS_ROW)
 
 
 def number_after(rows: DataFrame, order: Sequence[str], earlier: DataFrame) -> DataFrame:
@@ -168,7 +164,7 @@ def with_previous(
     rows: DataFrame, values: Mapping[str, Column], order: Sequence[str], group: Sequence[str]
 ) -> DataFrame:
     """Add, under each name in `values`, that value of the group's row before; null for its first row."""
-    slices = _Slices(rows, group, order)
+    slices = _Slices(rows, group, order, None, UNCUT_ROWS if group else 0)
     home = F.col(_HOME_SLICE)
     # The row at a cut is lent to the next slice, whose first row has to see it.
     visits = F.when(slices.cut(home) == F.col(_KEY), F.array(home, home + 1)).otherwise(F.array(home))
@@ -177,5 +173,5 @@ def with_previous(
         slices.gather(visiting)
         .withColumns({name: F.lag(value).over(slices.window()) for name, value in values.items()})
         .where(F.col(_SLICE) == home)
-        .drop(_SLICE, _HOME_SLICE)
+        .drop(_SLICE, _HOME_SLICE, _IS_ROW)
     )

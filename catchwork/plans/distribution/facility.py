@@ -19,7 +19,7 @@ from catchwork.sinks.report import with_labels, write_lists, write_summary
 from catchwork.sinks.tables import OutputFolder
 from catchwork.sources.exports import FACILITY_PLAN_NEEDS, load_registrations
 from catchwork.sources.tables import Source
-from catchwork.storage import materialize
+from catchwork.storage import materialize_counted
 
 # What the report prints for missing values, for the total, and over its columns.
 DEFAULTS = {"household_id": "MISSING_ID", "members": 0, "village": "Unspecified"}
@@ -72,25 +72,26 @@ def with_national_total(totals: DataFrame, within: Sequence[str] = ()) -> DataFr
     return marked(totals, False).unionByName(marked(national_totals(totals, within), True)).withColumns(bale_columns())
 
 
-def facility_summary(totals: DataFrame) -> DataFrame:
+def facility_summary(totals: DataFrame, facilities: int | None = None) -> DataFrame:
     """The plan, numbered by facility; the total sorts among the facilities under its own name."""
-    return number_rows(with_national_total(totals), ["facility", "is_total"])
+    size = None if facilities is None else facilities + 1
+    return number_rows(with_national_total(totals), ["facility", "is_total"], size=size)
 
 
 def plan_facilities(registrations: DataFrame) -> DataFrame:
     """Nets and bales per facility and nationally."""
-    return facility_summary(materialize(facility_totals(facility_rows(registrations))))
+    return facility_summary(*materialize_counted(facility_totals(facility_rows(registrations))))
 
 
-def labelled_facilities(totals: DataFrame) -> DataFrame:
+def labelled_facilities(totals: DataFrame, facilities: int | None = None) -> DataFrame:
     """Each facility with its label in the report."""
-    facilities = totals.select("facility", "detail_rows")
-    return with_labels(facilities, "facility", facility_label("facility"), skip_taken=True)
+    return with_labels(totals.select("facility", "detail_rows"), "facility", facility_label("facility"), facilities)
 
 
-def facility_index(labelled: DataFrame) -> DataFrame:
+def facility_index(labelled: DataFrame, facilities: int | None = None) -> DataFrame:
     """Each facility's label, its position by label and the length of its household list."""
-    return number_rows(labelled, ["label", "facility"]).select("facility", "label", "position", "detail_rows")
+    numbered = number_rows(labelled, ["label", "facility"], size=facilities)
+    return numbered.select("facility", "label", "position", "detail_rows")
 
 
 def _list_order(rows: DataFrame) -> GroupNumbering:
@@ -123,12 +124,16 @@ def run_facility_plan(spark: SparkSession, registrations: Source, output: str, r
         report.write("rejects", export.quarantine)
 
     rows = facility_rows(export.registrations)
-    totals, order = together(spark, lambda: materialize(facility_totals(rows)), lambda: _list_order(rows))
+    (totals, facilities), order = together(
+        spark, lambda: materialize_counted(facility_totals(rows)), lambda: _list_order(rows)
+    )
 
     def write_labelled_lists() -> None:
-        labels = labelled_facilities(totals)
+        labels = labelled_facilities(totals, facilities)
         lists = _as_lists(order.numbered(labels.select("facility", "label")))
-        write_lists(report, lists, "facility", lambda: facility_index(labels))
+        write_lists(report, lists, "facility", lambda: facility_index(labels, facilities))
 
-    plan, _ = together(spark, lambda: write_summary(report, facility_summary(totals), HEADERS), write_labelled_lists)
+    plan, _ = together(
+        spark, lambda: write_summary(report, facility_summary(totals, facilities), HEADERS), write_labelled_lists
+    )
     return plan

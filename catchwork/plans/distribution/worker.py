@@ -20,7 +20,7 @@ from catchwork.sinks.report import with_labels, write_lists, write_summary
 from catchwork.sinks.tables import OutputFolder
 from catchwork.sources.exports import WORKER_PLAN_NEEDS, load_registrations
 from catchwork.sources.tables import Source
-from catchwork.storage import materialize
+from catchwork.storage import materialize_counted
 
 # What the report prints for missing values and over its columns.
 DEFAULTS = {"head_name": "", "head_id": "", "members": 0, "registration_type": ""}
@@ -84,30 +84,30 @@ def worker_totals(rows: DataFrame) -> DataFrame:
     )
 
 
-def worker_summary(totals: DataFrame) -> DataFrame:
+def worker_summary(totals: DataFrame, workers: int | None = None) -> DataFrame:
     """The plan, numbered by worker. Every net that is required is allocated."""
     allocated = totals.withColumns({"nets_allocated": F.col("nets"), **bale_columns()})
-    return number_rows(allocated, ["worker", "created_by"])
+    return number_rows(allocated, ["worker", "created_by"], size=workers)
 
 
 def plan_workers(registrations: DataFrame) -> DataFrame:
     """Nets and bales per field worker."""
-    return worker_summary(materialize(worker_totals(worker_rows(registrations))))
+    return worker_summary(*materialize_counted(worker_totals(worker_rows(registrations))))
 
 
-def labelled_workers(totals: DataFrame) -> DataFrame:
+def labelled_workers(totals: DataFrame, workers: int | None = None) -> DataFrame:
     """Each worker with their label in the report."""
-    return with_labels(totals, "created_by", worker_label("worker", "catchments"))
+    return with_labels(totals, "created_by", worker_label("worker", "catchments"), workers)
 
 
-def worker_index(labelled: DataFrame) -> DataFrame:
+def worker_index(labelled: DataFrame, workers: int | None = None) -> DataFrame:
     """Each worker's label, position and the length of their household list."""
-    numbered = number_rows(labelled, ["created_by"])
+    numbered = number_rows(labelled, ["created_by"], size=workers)
     return numbered.select("created_by", "label", "position", F.col("households").alias("detail_rows"))
 
 
-def _list_order(rows: DataFrame) -> GroupNumbering:
-    return GroupNumbering(rows, ["household_id"], ["created_by"])
+def _list_order(rows: DataFrame, size: int | None = None) -> GroupNumbering:
+    return GroupNumbering(rows, ["household_id"], ["created_by"], size)
 
 
 def _as_lists(numbered: DataFrame) -> DataFrame:
@@ -136,15 +136,19 @@ def run_worker_plan(spark: SparkSession, registrations: Source, output: str, run
         bad_lines = export.quarantine.withColumnRenamed("line_id", "row_order")
         rejects = rejects.unionByName(bad_lines, allowMissingColumns=True)
 
-    rows, _ = together(
-        spark, lambda: materialize(worker_rows(export.registrations)), lambda: report.write("rejects", rejects)
+    (rows, size), _ = together(
+        spark, lambda: materialize_counted(worker_rows(export.registrations)), lambda: report.write("rejects", rejects)
+    )
+    (totals, workers), order = together(
+        spark, lambda: materialize_counted(worker_totals(rows)), lambda: _list_order(rows, size)
     )
-    totals, order = together(spark, lambda: materialize(worker_totals(rows)), lambda: _list_order(rows))
 
     def write_labelled_lists() -> None:
-        labels = labelled_workers(totals)
+        labels = labelled_workers(totals, workers)
         lists = _as_lists(order.numbered(labels.select("created_by", "label")))
-        write_lists(report, lists, "created_by", lambda: worker_index(labels))
+        write_lists(report, lists, "created_by", lambda: worker_index(labels, workers))
 
-    plan, _ = together(spark, lambda: write_summary(report, worker_summary(totals), HEADERS), write_labelled_lists)
+    plan, _ = together(
+        spark, lambda: write_summary(report, worker_summary(totals, workers), HEADERS), write_labelled_lists
+    )
     return plan

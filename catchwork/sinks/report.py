@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from catchwork.operators.ordering import number_rows, running_totals
 from catchwork.session import together
 from catchwork.sinks.tables import OutputFolder
-from catchwork.storage import materialize
+from catchwork.storage import materialize, materialize_measured
 
 PARTS = ("plan", "summary", "index", "detail")
 
@@ -31,12 +31,16 @@ CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
 _NUMBERED_LABEL = r"(?s)\A(.*)~([1-9][0-9]*)\z"
 
 
-def _past_taken_numbers(numbered: DataFrame, bases: DataFrame) -> DataFrame:
-    """Raise each `namesake` past the numbers that would give it a label which is among the `bases`."""
-    stem, number = (F.regexp_extract("base", _NUMBERED_LABEL, part) for part in (1, 2))
-    taken = bases.select(stem.alias("base"), number.try_cast("bigint").alias("taken")).where(F.col("taken") > 1)
-    if taken.isEmpty():
-        return numbered
+def _taken_number() -> Column:
+    """The number that a `base` ends in if it looks like the label of a later namesake."""
+    number = F.regexp_extract("base", _NUMBERED_LABEL, 2).try_cast("bigint")
+    return F.when(number > 1, number)
+
+
+def _past_taken_numbers(numbered: DataFrame) -> DataFrame:
+    """Raise each `namesake` past the numbers that would give it a label which is some group's base."""
+    stem = F.regexp_extract("base", _NUMBERED_LABEL, 1)
+    taken = numbered.withColumns({"taken": _taken_number(), "base": stem}).select("base", "taken").dropna()
     # The n-th taken number has `taken - n` free ones below it, and pushes all later namesakes on by one.
     gaps = number_rows(materialize(taken.distinct()), ["taken"], ["base"]).select(
         "base", (F.col("taken") - F.col("position")).alias("namesake"), "taken"
@@ -44,20 +48,18 @@ def _past_taken_numbers(numbered: DataFrame, bases: DataFrame) -> DataFrame:
     both = materialize(numbered.unionByName(gaps, allowMissingColumns=True))
     pushed = running_totals(both, {"skipped": F.isnotnull("taken")}, ["namesake", "taken"], ["base"])
     raised = pushed.where(F.isnull("taken")).withColumn("namesake", F.col("namesake") + F.col("skipped"))
-    return raised.drop("taken", "skipped")
+    return materialize(raised.drop("taken", "skipped"))
 
 
-def with_labels(groups: DataFrame, key: str, base: Column, skip_taken: bool = False) -> DataFrame:
+def with_labels(groups: DataFrame, key: str, base: Column, size: int | None = None) -> DataFrame:
     """Add a `label`: the base itself, or with '~2', '~3' and so on for later groups of the same base.
 
-    With `skip_taken`, a number is passed over if it would spell another group's base, so no two labels are equal.
+    A number is passed over if it would spell another group's base, so no two labels are equal.
     """
-    based = groups.withColumn("base", base)
-    numbered = number_rows(based, [key], ["base"], name="namesake")
-    if skip_taken:
-        numbered = _past_taken_numbers(numbered, based)
+    namesakes = number_rows(groups.withColumn("base", base), [key], ["base"], "namesake", size)
+    numbered, taken = materialize_measured(namesakes, F.count(_taken_number()))
     label = F.when(F.col("namesake") == 1, F.col("base")).otherwise(F.concat_ws("~", "base", "namesake"))
-    return materialize(numbered.withColumn("label", label).drop("base", "namesake"))
+    return (_past_taken_numbers(numbered) if taken else numbered).withColumn("label", label).drop("base", "namesake")
 
 
 def under_headers(plan: DataFrame, headers: Mapping[str, str]) -> DataFrame:

@@ -15,6 +15,7 @@ from catchwork.plans.accounts.follow_up import run_account_reconciliation, run_l
 from catchwork.plans.accounts.from_lists import run_list_provisioning
 from catchwork.plans.delivery.failures import run_failure_report
 from catchwork.plans.distribution.facility import labelled_facilities
+from catchwork.plans.distribution.worker import labelled_workers
 from catchwork.plans.locations.crosswalk import run_location_crosswalk
 from catchwork.sinks import handout
 from catchwork.sinks.catchment_lists import read_catchment_lists, write_catchment_lists
@@ -58,6 +59,12 @@ def test_facility_labels_skip_numbers_that_spell_another_base(spark):
     assert dict(rows_of(labelled_facilities(totals), "facility label")) == expected
 
 
+def test_worker_labels_skip_numbers_that_spell_another_base(spark):
+    totals = spark.createDataFrame([("a", "A", "B"), ("b", "A", "B"), ("c", "A", "B~2")])
+    labelled = labelled_workers(totals.toDF("created_by", "worker", "catchments"))
+    assert rows_of(labelled, "created_by label") == [("a", "A - B"), ("b", "A - B~3"), ("c", "A - B~2")]
+
+
 def test_catchment_lists_keep_every_name_exactly(spark, output):
     districts = [*ODD_TEXTS, "", "%", "_x", ".x", "a*b:", "a b", "a+b", "Lake", "lake", "é" * 300, "é" * 301]
     rows = [(district, -n, text, text, 5, text) for district in districts for n, text in enumerate(ODD_TEXTS)]
