@@ -1,15 +1,88 @@
-"""Ancestors in a tree of parent pointers that may have several roots, orphans and rings."""
+"""Ancestors in a tree of parent pointers that may have several roots, orphans and rings.
+
+All walks jump along what earlier passes have found, so any depth takes logarithmically many passes. `climb` keeps a
+few values per unit however deep the tree is. Use `ancestry` only where every ancestor is part of the answer.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from catchwork.storage import materialize
+from catchwork.storage import materialize, materialize_counted, materialize_measured
 
 JUMPS_PER_PASS = 3
 
 
+def climb(units: DataFrame, until: Column | None = None) -> DataFrame:
+    """Go up from each row of `unit_id` and `parent_id` to the first unit, itself included, whose `until` is not null.
+
+    Adds that value as `found`, the `steps` that the way has, and whether it `ends`. It also ends, with nothing found,
+    at a unit whose parent is null or unknown. A way that runs into a ring does not, and keeps a unit far `above` it.
+    """
+    until = F.lit(None).cast("boolean") if until is None else until
+    above = F.when(until.isNull(), F.col("parent_id"))
+    climbing = units.withColumns({"found": until, "steps": F.lit(0), "above": above})
+    ends, has_upper = F.isnull("above"), F.isnotnull("upper")
+    jumped = {
+        "found": F.when(has_upper, F.col("upper.found")).otherwise(F.col("found")),
+        "steps": F.when(has_upper, F.col("steps") + 1 + F.col("upper.steps")).otherwise(F.col("steps")),
+        "above": F.col("upper.above"),
+    }
+    ended, units_passed = [], 1
+    while True:
+        all_units = reduce(DataFrame.unionByName, ended, climbing)
+        known = all_units.select("unit_id", F.struct(*jumped)).toDF("above", "upper")
+        for _ in range(JUMPS_PER_PASS):
+            climbing = climbing.join(known, "above", "left").withColumns(jumped).drop("upper")
+        stored, going_on, most = materialize_measured(climbing, F.count("above"), F.max(F.when(ends, F.col("steps"))))
+        units_passed *= JUMPS_PER_PASS + 1
+        # Every shorter way has ended by now. If there is none of the last such length, there is no longer one either.
+        if not going_on or (most or 0) < units_passed - 2:
+            return reduce(DataFrame.unionByName, ended, stored).withColumn("ends", ends)
+        ended.append(stored.where(ends))
+        climbing = stored.where(~ends)
+
+
+def _doubled(jumps: DataFrame) -> DataFrame:
+    """Jumps from `unit_id` to `above` that are twice as long."""
+    return jumps.toDF("unit_id", "via").join(jumps.toDF("via", "above"), "via").select("unit_id", "above")
+
+
+def ring_places(climbed: DataFrame) -> DataFrame:
+    """The rows of `climb` whose way does not end, with whether they are `in_ring` or only below one.
+
+    The units on which long jumps land are the rings as soon as no two of them land on the same unit in turn.
+    """
+    endless = climbed.where(~F.col("ends"))
+    jumps = endless.select("unit_id", "above")
+    while True:
+        jumps = jumps.join(jumps.select(F.col("above").alias("unit_id")).distinct(), "unit_id", "semi")
+        landings, most = materialize_measured(jumps.groupBy("above").count(), F.max("count"))
+        if most in (None, 1):
+            rings = landings.select(F.col("above").alias("unit_id"), F.lit(True).alias("in_ring"))
+            return endless.join(rings, "unit_id", "left").fillna(False, "in_ring")
+        jumps = materialize(_doubled(_doubled(jumps)))
+
+
+def at_every_ancestor(rows: DataFrame, unit: str, parents: DataFrame) -> DataFrame:
+    """Each of the distinct `rows`, and a copy for every ancestor of the unit in that column, which takes its place.
+
+    `parents` has two columns: a unit and its parent. Only the copies are made, and no unit's whole chain.
+    """
+    jumps, links = materialize_counted(parents.toDF("unit_id", "above"))
+    open_jumps, length = links, 1
+    while open_jumps and length <= links:
+        with_upper = rows.join(jumps.toDF(unit, "_above"), unit, "left")
+        rows = with_upper.withColumn(unit, F.explode(F.array_compact(F.array(unit, "_above")))).select(rows.columns)
+        jumps, open_jumps = materialize_counted(_doubled(jumps))
+        # Copies can repeat only around a ring, where the jumps never run out.
+        rows, length = rows.distinct() if open_jumps else rows, 2 * length
+    return rows
+
+
 def ancestry(units: DataFrame, *carried: str) -> DataFrame:
     """Every unit's chain of ancestors, from a table of `unit_id` and `parent_id`.
 

@@ -7,8 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catchwork.operators.keyed import lookup
-from catchwork.operators.trees import ancestry
+from catchwork.operators.trees import at_every_ancestor, climb
 from catchwork.plans.hierarchy.units import CATCHMENT_LEVEL, DISTRICT_SUFFIX, flat_units, units_by_name
 from catchwork.session import together
 from catchwork.sinks.catchment_lists import write_catchment_lists
@@ -30,14 +29,20 @@ def district_roots(org_units: DataFrame) -> DataFrame:
 
 
 def first_at_level(org_units: DataFrame, roots: DataFrame, level: int) -> DataFrame:
-    """For each row of `roots`, the units of `level` met first on the way down from its `root_id`."""
-    units = flat_units(org_units)
-    at_level = F.col("unit_level") == level
+    """For each of the distinct `root_id`s in `roots`, with its row, the units of `level` met first on the way down.
+
+    Each such unit jumps to the nearest root above it, and from there only from root to root.
+    """
+    units, at_level = flat_units(org_units), F.col("unit_level").eqNullSafe(level)
+    marked = units.join(roots.select(F.col("root_id").alias("unit_id"), F.struct("*").alias("root")), "unit_id", "left")
     # Cutting the tree above each unit of the level hides what lies below it from the roots further up.
-    chains = ancestry(units.select("unit_id", F.when(~at_level, F.col("parent_id")).alias("parent_id")))
-    above = chains.select(F.col("unit_id").alias("parent_id"), F.explode("chain.unit_id").alias("root_id"))
-    under_roots = lookup(above, roots, "root_id", "inner")
-    return units.where(at_level).join(under_roots, "parent_id").where(F.col("unit_id") != F.col("root_id"))
+    onwards = F.when(~at_level, F.col("parent_id")).alias("parent_id")
+    passable = marked.where(~at_level | F.isnotnull("root")).select("unit_id", onwards, "root")
+    climbed = climb(materialize(passable), until=F.col("root"))
+    nearest = climbed.select("unit_id", "found").dropna().toDF("parent_id", "nearest")
+    next_roots = climbed.dropna(subset="root").join(nearest, "parent_id").select("root", "nearest")
+    found = at_every_ancestor(units.where(at_level).join(nearest, "parent_id"), "nearest", next_roots)
+    return found.select(*units.columns, "nearest.*").where(F.col("unit_id") != F.col("root_id"))
 
 
 def extract_catchments(org_units: DataFrame, districts: Sequence[str] | None = None) -> DataFrame:

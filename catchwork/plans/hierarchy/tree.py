@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from catchwork.functions.text import fold
 from catchwork.operators.columns import names_that_apply
 from catchwork.operators.keyed import lookup
-from catchwork.operators.trees import ancestry
+from catchwork.operators.trees import ancestry, climb, ring_places
 from catchwork.plans.hierarchy.units import CATCHMENT_LEVEL, COUNTRY_LEVEL, flat_units, with_parent_unit
 from catchwork.sinks.tables import OutputFolder
 from catchwork.sources.snapshots import load_snapshot
@@ -55,7 +55,7 @@ def tree_faults(org_units: DataFrame) -> DataFrame:
     sibling = ["parent_id", "folded_name"]
     names = flat_units(org_units).where(F.isnotnull("parent_id")).withColumn("folded_name", fold("unit_name"))
     namesakes = names.groupBy(sibling).agg(F.count("*").alias("namesakes")).where(F.col("namesakes") > 1)
-    unrooted = ancestry(flat_units(org_units)).where(~F.col("rooted")).select("unit_id", "in_ring")
+    unrooted = ring_places(climb(flat_units(org_units).select("unit_id", "parent_id"))).select("unit_id", "in_ring")
     units = lookup(with_parent_unit(org_units).withColumn("folded_name", fold("unit_name")), namesakes, sibling)
 
     has_parent = F.isnotnull("parent_unit_name")

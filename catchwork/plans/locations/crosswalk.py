@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catchwork.operators.keyed import first_by_name, lookup
-from catchwork.operators.trees import ancestry
+from catchwork.operators.trees import climb
 from catchwork.plans.delivery.outcomes import with_delivery
 from catchwork.plans.hierarchy.units import flat_units
 from catchwork.plans.locations.sync import load_locations, place_units, plan_locations
@@ -32,18 +32,13 @@ def nearest_locations(org_units: DataFrame, names: DataFrame) -> DataFrame:
     The nearest unit is null if the way ends at a missing parent or runs in a ring before it meets a location.
     """
     units = lookup(flat_units(org_units), names, "unit_name").fillna("none", "origin")
-    # With the tree cut above every located unit, a chain that meets a location ends there.
-    onwards = F.when(F.isnull("location_uuid"), F.col("parent_id")).alias("parent_id")
-    carried = ("unit_name", "location_uuid", "origin")
-    chains = ancestry(materialize(units.select("unit_id", onwards, *carried)), *carried)
-    own, last = F.get("chain", 0), F.element_at("chain", -1)
-    found = last["location_uuid"].isNotNull()
-    return chains.select(
-        "unit_id",
-        *(own[name].alias(name) for name in carried),
-        F.when(found, last["unit_id"]).alias("nearest_unit_id"),
-        last["location_uuid"].alias("nearest_uuid"),
-        F.when(found, F.size("chain") - 1).alias("steps_up"),
+    own = ["unit_id", "unit_name", "location_uuid", "origin"]
+    location = F.when(F.isnotnull("location_uuid"), F.struct("unit_id", "location_uuid"))
+    return climb(materialize(units.select(*own, "parent_id")), until=location).select(
+        *own,
+        F.col("found.unit_id").alias("nearest_unit_id"),
+        F.col("found.location_uuid").alias("nearest_uuid"),
+        F.when(F.isnotnull("found"), F.col("steps")).alias("steps_up"),
     )
 
 

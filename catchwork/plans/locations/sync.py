@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from catchwork.functions.payloads import DEFAULT_SOURCE_LABEL, location_json
 from catchwork.operators.keyed import first_by_name, keep_first, lookup
 from catchwork.operators.ordering import number_after
-from catchwork.operators.trees import ancestry
+from catchwork.operators.trees import climb, ring_places
 from catchwork.plans.delivery.outcomes import with_delivery
-from catchwork.plans.hierarchy.units import flat_units
+from catchwork.plans.hierarchy.units import with_parent_unit
 from catchwork.session import together
 from catchwork.sinks.outbox import LOCATION, as_requests, write_outbox
 from catchwork.sinks.tables import OutputFolder
@@ -24,18 +24,15 @@ from catchwork.storage import materialize
 
 
 def place_units(org_units: DataFrame) -> DataFrame:
-    """Every unit with its `depth` and its parent unit's ID and own name; `rooted` is false in or below a ring."""
-    unit, parent = F.get("chain", 0), F.get("chain", 1)
-    return ancestry(flat_units(org_units), "unit_name", "row_order").select(
-        "unit_id",
-        unit["unit_name"].alias("unit_name"),
-        unit["row_order"].alias("row_order"),
-        (F.size("chain") - 1).alias("depth"),
-        parent["unit_id"].alias("parent_id"),
-        parent["unit_name"].alias("parent_name"),
-        "rooted",
-        "in_ring",
+    """The units as `climb` leaves them, with their `depth` and their parent unit's ID and own name.
+
+    `rooted` is false in or below a ring.
+    """
+    units = with_parent_unit(org_units).select(
+        "unit_id", "unit_name", "row_order", "parent_id", F.col("parent_unit_name").alias("parent_name")
     )
+    parent_id = F.when(F.col("steps") > 0, F.col("parent_id"))
+    return climb(units).withColumns({"depth": F.col("steps"), "parent_id": parent_id, "rooted": F.col("ends")})
 
 
 def name_winners(placed: DataFrame) -> DataFrame:
@@ -97,14 +94,18 @@ def run_location_plan(
     `source_label` names the tree's own system in each location's description.
     """
     placed = place_units(load_snapshot(spark, org_units, "org_units"))
-    plan = materialize(plan_locations(placed, load_locations(spark, locations)))
-    reason = F.when(F.col("in_ring"), "in_ring").otherwise("below_ring")
-    rejects = placed.where(~F.col("rooted")).select("unit_id", "unit_name", reason.alias("reason"))
-    folder = OutputFolder(spark, output)
-    together(
+    existing, folder = load_locations(spark, locations), OutputFolder(spark, output)
+    reason = F.when(F.col("in_ring"), "in_ring").otherwise("below_ring").alias("reason")
+
+    def write_requests() -> DataFrame:
+        planned = materialize(plan_locations(placed, existing))
+        write_outbox(folder, location_requests(planned, source_label))
+        return planned
+
+    plan, _ = together(
         spark,
-        lambda: folder.write("rejects", rejects),
-        lambda: write_outbox(folder, location_requests(plan, source_label)),
+        write_requests,
+        lambda: folder.write("rejects", ring_places(placed).select("unit_id", "unit_name", reason)),
     )
     return plan.withColumn("payload", location_json(source_label)).drop("row_order")
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from catchwork.operators import graphs, keyed, near_duplicates, ordering
 from catchwork.operators.batches import by_key, in_time_order
-from catchwork.operators.trees import ancestry
+from catchwork.operators.trees import ancestry, at_every_ancestor, climb, ring_places
 from catchwork.storage import materialize
 from tests.brute_force import levenshtein
 from tests.support import rows_of
@@ -62,11 +62,20 @@ def test_a_table_of_groups_rides_with_the_numbering_shuffle(skewed):
     assert rows_of(found, "id position label") == rows_of(expected, "id position label")
 
 
-def test_slices_stay_bounded_whatever_the_partitions_of_the_input(skewed, monkeypatch):
-    monkeypatch.setattr(ordering, "MOST_SLICE_ROWS", 100)
-    few, many = (ordering._Slices(skewed.repartition(parts), ["group"], ["id"]) for parts in (2, 40))
-    assert few.cuts == many.cuts and len(few.cuts) == pytest.approx(SIZE / 100, rel=0.1)
-    assert max(rows for _, rows in few.rows.groupBy("_slice").count().collect()) < 400
+def test_slices_stay_bounded_whatever_the_partitions_of_the_input(skewed, settings, monkeypatch):
+    settings({"spark.sql.shuffle.partitions": "50"})
+    monkeypatch.setattr(ordering, "LEAST_SLICE_ROWS", 100)
+    sliced = (ordering._Slices(skewed.repartition(parts), ["group"], ["id"], None, 0).rows for parts in (2, 40))
+    few, many = (rows_of(rows.groupBy("_slice").count()) for rows in sliced)
+    assert few == many and len(few) == pytest.approx(SIZE / 100, rel=0.12)
+    assert max(rows for _, rows in few) < 400
+
+
+def test_numbering_collects_nothing_and_its_plan_does_not_grow_with_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.range(0)), "collect", None)
+    small, large = (ordering.number_rows(spark.range(size), ["id"], size=size) for size in (30_000, 30_000_000))
+    lengths = [len(rows._jdf.queryExecution().optimizedPlan().toString()) for rows in (small, large)]
+    assert lengths[1] == pytest.approx(lengths[0], rel=0.05)
 
 
 def test_lookup_lets_spark_split_a_hot_key(skewed, settings):
@@ -99,24 +108,66 @@ def test_batches_hold_every_row_once(skewed):
         assert sorted(sum(ids, [])) == [(number,) for number in range(SIZE)]
 
 
-def test_ancestry_follows_long_chains_and_rings(spark):
+def _tangled_parents() -> dict[int, int | None]:
+    """A long chain, a large ring with a long tail, and random branches."""
     random = Random(1)
     parents = {number: number - 1 for number in range(150)}
     parents |= {number: 200 + (number + 1) % 100 for number in range(200, 300)}
     parents |= {
         number: random.choice([None, random.randrange(400), random.randrange(300, 400)]) for number in range(300, 400)
     }
+    return parents | {number: number - 1 for number in range(401, 1_100)} | {400: 200, 1_100: 1_100}
+
+
+def _chain(parents: dict[int, int | None], unit: int) -> list[int]:
+    chain = {unit: None}
+    while (unit := parents[unit]) in parents and unit not in chain:
+        chain[unit] = None
+    return list(chain)
+
+
+def test_ancestry_follows_long_chains_and_rings(spark):
+    parents = {unit: parent for unit, parent in _tangled_parents().items() if unit < 400}
 
     def walk(unit: int) -> tuple:
-        chain = [unit]
-        while (above := parents[chain[-1]]) in parents and above not in chain:
-            chain.append(above)
-        return unit, chain, above not in parents, above == unit
+        chain = _chain(parents, unit)
+        return unit, chain, parents[chain[-1]] not in parents, parents[chain[-1]] == unit
 
     found = ancestry(spark.createDataFrame(parents.items(), "unit_id int, parent_id int"))
     assert rows_of(found.withColumn("chain", F.col("chain.unit_id"))) == [walk(unit) for unit in sorted(parents)]
 
 
+@pytest.mark.parametrize("marked", [[], [3, 77, 310, 333, 1_000]], ids=["to_the_root", "to_a_mark"])
+def test_climbing_equals_walking_up_one_by_one(spark, marked):
+    parents, ended, endless = _tangled_parents(), [], []
+    for unit in sorted(parents):
+        chain = _chain(parents, unit)
+        if (found := next((above for above in chain if above in marked), None)) is not None:
+            ended.append((unit, found, chain.index(found)))
+        elif parents[chain[-1]] not in parents:
+            ended.append((unit, None, len(chain) - 1))
+        else:
+            endless.append((unit, parents[chain[-1]] == unit))
+    units = spark.createDataFrame(parents.items(), "unit_id int, parent_id int")
+    climbed = climb(units, F.when(F.col("unit_id").isin(marked), F.col("unit_id")) if marked else None)
+    assert rows_of(climbed.where("ends"), "unit_id found steps") == ended
+    assert rows_of(ring_places(climbed), "unit_id in_ring") == endless
+
+
+@pytest.mark.parametrize("depth", [2, 3, 4, 15])
+def test_a_way_that_ends_right_at_the_reach_of_a_pass_is_not_taken_for_a_ring(spark, depth):
+    units = spark.range(depth + 1).selectExpr("id AS unit_id", "id - 1 AS parent_id")
+    assert rows_of(climb(units), "steps ends") == [(steps, True) for steps in range(depth + 1)]
+
+
+def test_rows_are_copied_to_every_ancestor_once(spark):
+    parents = {unit: parent for unit, parent in _tangled_parents().items() if 0 < unit < 300} | {0: None}
+    links = spark.createDataFrame(parents.items(), "unit int, parent int").dropna()
+    rows = spark.createDataFrame([(unit, unit) for unit in (0, 1, 149, 250)], "start int, unit int")
+    expected = [(start, unit) for start in (0, 1, 149, 250) for unit in sorted(_chain(parents, start))]
+    assert rows_of(at_every_ancestor(rows, "unit", links)) == expected
+
+
 def _edges(spark, pairs):
     return spark.createDataFrame(pairs, "source int, target int")
 
