@@ -10,16 +10,20 @@ disjoint seeds, so its k + 1 rarest seeds find every match within k edits. What
 has a known greatest score, and a name whose best find beats that is settled; the others go on to
 a wider search.
 
-No index can tell the best of many poor matches. Names that need that answer, and scopes too small
-to be worth indexing, are compared in tiles of bounded size that return only their leaders. No
-candidate is ever passed over for lack of room.
+Seeds cannot find poorer matches, nor all that the block score accepts. For those, names go through
+a branch and bound over clusters of choices (see `prefix_search`), which allows one more lost letter
+in each round and never looks below a name's best score so far.
+
+Where even the best match loses more letters than a cluster can know, no bound tells it from chance.
+Only such names, and scopes too small to be worth indexing, are compared in tiles of bounded size
+that return only their leaders. No candidate is ever passed over for lack of room.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,13 +32,19 @@ from catchwork.functions.numbers import units_needed, whole_times
 from catchwork.functions.similarity import block_score, edit_score
 from catchwork.operators.columns import computed_once
 from catchwork.operators.keyed import keep_last, lookup, spread, top_per_group
+from catchwork.operators.prefix_search import Ceiling, PrefixTree, block_ceiling, edit_ceiling
 from catchwork.operators.score_tiles import TileScorer, block_tile, edit_tile, tile_leaders
-from catchwork.storage import materialize
+from catchwork.storage import materialize, materialize_measured
 
 ACCEPTED_SCORE = 80
 CHARACTERS_PER_EDIT = 100 // (100 - ACCEPTED_SCORE)
 # With fewer choices than this in a scope, building the seed index costs more than it saves.
 INDEXED_CHOICES = 16_384
+# Each letter that a name may lose multiplies the clusters that it tries. So the branch and bound allows one for every
+# factor of this many choices in a scope; beyond that, a scan is cheaper.
+CHOICES_PER_LOST_LETTER = 12
+LEAST_BOUNDED_SCORE = 50
+LONGEST_BOUNDED_NAME = 64
 TILE_NAMES = 512
 TILE_CHOICES = 2_048
 
@@ -45,16 +55,17 @@ _SCORED = "scope string, name string, choice string, rank bigint, copies bigint,
 
 @dataclass(frozen=True)
 class Scorer:
-    """A similarity in the three forms that the join needs."""
+    """A similarity in the forms that the join needs."""
 
     pair: Callable[[Column, Column], Column]
     tile: TileScorer
     # The greatest score of a pair in which only that percentage of the shorter text needs no edit.
     ceiling: Callable[[Column], Column]
+    cluster_ceiling: Ceiling
 
 
-EDIT = Scorer(edit_score, edit_tile, F.floor)
-BLOCKS = Scorer(block_score, block_tile, lambda fit: F.ceil(50 + fit / 2))
+EDIT = Scorer(edit_score, edit_tile, F.floor, edit_ceiling)
+BLOCKS = Scorer(block_score, block_tile, lambda fit: F.ceil(50 + fit / 2), block_ceiling)
 SCORERS = {"edit": EDIT, "blocks": BLOCKS}
 
 
@@ -181,55 +192,94 @@ def scan_leaders(
     return tiles.applyInPandas(lambda tile: tile_leaders(tile, tile_scorer, places), _SCORED)
 
 
-def _large_scopes(choices: DataFrame) -> DataFrame:
-    return choices.groupBy("scope").count().where(F.col("count") >= INDEXED_CHOICES)
+class _Narrowing:
+    """The names of indexed scopes on their way through ever wider searches.
+
+    A name's `floor` is the least score that can still count for it, and `unseen` the greatest that the searches so far
+    may have missed. It is settled once the floor is the higher.
+    """
+
+    def __init__(self, names: DataFrame, choices: DataFrame, scorer: Scorer, places: int | None):
+        self._choices, self._scorer, self._places = choices, scorer, places
+        self.unsettled, self._waiting = materialize_measured(names.withColumn("unseen", F.lit(100)), F.count("*"))
+        self.settled_pairs: list[DataFrame] = []
+
+    @cached_property
+    def _tree(self) -> PrefixTree:
+        return PrefixTree(self._choices)
+
+    def _take_in(self, candidates: DataFrame, unseen: Column) -> None:
+        scored = computed_once(candidates, score=self._scorer.pair(F.col("name"), F.col("choice")))
+        found, names = materialize(scored), self.unsettled.withColumn("unseen", F.least("unseen", unseen))
+        if self._places:
+            leaders = top_per_group(found, NAME_KEY, [F.desc("score")], self._places)
+            to_beat = leaders.where(F.col("place") == self._places).select(*NAME_KEY, "score")
+            raised = names.join(to_beat, NAME_KEY, "left").withColumn("floor", F.greatest("floor", "score"))
+            names = raised.drop("score")
+        is_settled = F.col("floor") > F.col("unseen")
+        names, self._waiting = materialize_measured(names, F.count_if(~is_settled))
+        counting = found.join(names.where(is_settled), NAME_KEY).where(F.col("score") >= F.col("floor"))
+        self.settled_pairs.append(counting.select(found.columns))
+        self.unsettled = names.where(~is_settled)
+
+    def by_seeds(self, search: Search) -> None:
+        """Settle the names that a search by seeds can."""
+        if self._waiting:
+            unseen = self._scorer.ceiling(search.best_missed_fit())
+            self._take_in(close_pairs(self.unsettled, self._choices, search), unseen)
+
+    def by_clusters(self, lost: Column) -> None:
+        """Look for all choices that a name matches with so many lost letters, where its scope can afford that."""
+        letters = F.length("name")
+        with_one_more = F.ceil(F.try_divide(100 * (letters - lost - 1), letters))
+        bar = F.greatest("floor", with_one_more + 1, F.lit(LEAST_BOUNDED_SCORE))
+        # Unless better finds can raise a name's floor, only a search down to it is of use.
+        is_of_use = bar <= F.col("unseen" if self._places else "floor")
+        is_asked = is_of_use & (lost <= F.col("most_lost")) & letters.between(1, LONGEST_BOUNDED_NAME)
+        asked = self.unsettled.where(is_asked).withColumn("floor", bar)
+        if self._waiting and not asked.isEmpty():
+            self._take_in(self._tree.candidates(asked, self._scorer.cluster_ceiling), F.when(is_asked, bar - 1))
+
+
+def leading_pairs(
+    names: DataFrame, choices: DataFrame, scorer: Scorer = EDIT, places: int | None = 1, floor: Column | int = 0
+) -> DataFrame:
+    """Scored pairs that hold each name's first `places` choices, or all of them, from its `floor` up."""
+    most_lost = F.greatest(F.floor(F.log(float(CHOICES_PER_LOST_LETTER), "count")), F.lit(1)).alias("most_lost")
+    large = choices.groupBy("scope").count().where(F.col("count") >= INDEXED_CHOICES).select("scope", most_lost)
+    large_scopes, rounds = materialize_measured(large, F.max("most_lost"))
+    if not rounds:
+        return scan_leaders(names, choices, scorer, places, floor)
+
+    asked = names.select(*NAME_KEY, F.lit(floor).alias("floor"))
+    indexed = choices.join(large_scopes, "scope", "semi")
+    narrowing = _Narrowing(asked.join(large_scopes, "scope"), indexed, scorer, places)
+    if places:
+        narrowing.by_seeds(UNCHANGED)
+        narrowing.by_seeds(MISTYPED)
+    if scorer == EDIT:
+        narrowing.by_seeds(ACCEPTABLE)
+    for lost in map(F.lit, range(1, rounds + 1)) if places else [F.col("most_lost")]:
+        narrowing.by_clusters(lost)
+    left = asked.join(large_scopes, "scope", "anti").union(narrowing.unsettled.select(asked.columns))
+    scanned = scan_leaders(left, choices, scorer, places, F.col("floor"))
+    return reduce(DataFrame.unionByName, narrowing.settled_pairs, scanned)
 
 
 def acceptable_pairs(names: DataFrame, choices: DataFrame, scorer: Scorer = EDIT) -> DataFrame:
-    """Every name with every `choice` whose `score` is acceptable. Only the edit score can use the seed index."""
-    columns, large_scopes = [*NAME_KEY, "choice", "score"], _large_scopes(choices)
-    if scorer != EDIT or large_scopes.isEmpty():
-        return scan_leaders(names, choices, scorer, None, ACCEPTED_SCORE).select(columns)
-    large_scopes = materialize(large_scopes)
-    close = close_pairs(*(texts.join(large_scopes, "scope", "semi") for texts in (names, choices)), ACCEPTABLE)
-    found = computed_once(close, score=edit_score(F.col("name"), F.col("choice"))).select(columns)
-    scanned = scan_leaders(names.join(large_scopes, "scope", "anti"), choices, scorer, None, ACCEPTED_SCORE)
-    return found.where(F.col("score") >= ACCEPTED_SCORE).union(scanned.select(columns))
+    """Every name with every `choice` whose `score` is acceptable."""
+    return leading_pairs(names, choices, scorer, None, ACCEPTED_SCORE).select(*NAME_KEY, "choice", "score")
 
 
 def plausible_pairs(names: DataFrame, choices: DataFrame) -> DataFrame:
     """Each name's acceptable choices, or else all that tie for its best score, or if that is 0 the first choice."""
     acceptable = materialize(acceptable_pairs(names, choices))
-    best = materialize(_best_of(scan_leaders(names.join(acceptable, NAME_KEY, "anti"), choices)))
-    tied = scan_leaders(best.where(F.col("score") > 0), choices, places=None, floor=F.col("score"))
+    best = materialize(best_choices(names.join(acceptable, NAME_KEY, "anti"), choices))
+    tied = leading_pairs(best.where(F.col("score") > 0), choices, places=None, floor=F.col("score"))
     unlike_any = best.where(F.col("score") == 0)
     return acceptable.union(tied.select(acceptable.columns)).union(unlike_any.select(acceptable.columns))
 
 
-def _leading_pairs(names: DataFrame, choices: DataFrame, scorer: Scorer, floor: int) -> DataFrame:
-    """Scored pairs that hold every name's best choices from `floor` up."""
-    large_scopes = _large_scopes(choices)
-    if large_scopes.isEmpty():
-        return scan_leaders(names, choices, scorer, floor=floor)
-
-    large_scopes = materialize(large_scopes)
-    indexed = choices.join(large_scopes, "scope", "semi")
-    unsettled = materialize(names.join(large_scopes, "scope", "semi"))
-    score, settling = scorer.pair(F.col("name"), F.col("choice")), []
-    # Looking for every acceptable pair pays only if a name that has none needs no other answer.
-    for search in (UNCHANGED, MISTYPED, ACCEPTABLE) if floor >= ACCEPTED_SCORE else (UNCHANGED, MISTYPED):
-        found = materialize(computed_once(close_pairs(unsettled, indexed, search), score=score))
-        best_missed = scorer.ceiling(search.best_missed_fit())
-        settling.append(found.where((F.col("score") > best_missed) & (F.col("score") >= floor)))
-        best_found = found.groupBy(NAME_KEY).agg(F.max("score").alias("score"))
-        to_beat = unsettled.join(best_found, NAME_KEY, "left").withColumn("floor", F.greatest("score", F.lit(floor)))
-        unsettled = materialize(to_beat.where(best_missed >= F.col("floor")).select(*NAME_KEY, "floor"))
-
-    unindexed = names.join(large_scopes, "scope", "anti").select(*NAME_KEY, F.lit(floor).alias("floor"))
-    scanned = scan_leaders(unsettled.unionByName(unindexed), choices, scorer, floor=F.col("floor"))
-    return reduce(DataFrame.unionByName, settling, scanned)
-
-
 def _best_of(pairs: DataFrame) -> DataFrame:
     first = F.min_by("choice", F.struct("rank", "choice"))
     per_score = pairs.groupBy(*NAME_KEY, "score").agg(first.alias("choice"), F.sum("copies").alias("n_tied"))
@@ -238,7 +288,7 @@ def _best_of(pairs: DataFrame) -> DataFrame:
 
 def best_choices(names: DataFrame, choices: DataFrame, scorer: Scorer = EDIT, floor: int = 0) -> DataFrame:
     """The best `choice`, its `score` and `n_tied`, the units with that score, of every name that reaches `floor`."""
-    return _best_of(_leading_pairs(names, choices, scorer, floor))
+    return _best_of(leading_pairs(names, choices, scorer, floor=floor))
 
 
 def accepted_choices(names: DataFrame, choices: DataFrame) -> DataFrame:

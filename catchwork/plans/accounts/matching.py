@@ -15,7 +15,7 @@ from catchwork.operators.name_matching import (
     Scorer,
     accepted_choices,
     best_choices,
-    scan_leaders,
+    leading_pairs,
 )
 from catchwork.plans.hierarchy.units import CATCHMENT_LEVEL, find_units, units_by_name
 from catchwork.storage import materialize
@@ -74,7 +74,7 @@ def shortlist_catchments(roster: DataFrame, catchments: DataFrame, places: int =
     best = best_choices(typed.select(NAME_KEY).distinct(), choices)
     doubtful = materialize(best.select(*NAME_KEY, reason.alias("reason")).dropna())
 
-    spellings = scan_leaders(doubtful, choices, places=places).drop("rank")
+    spellings = leading_pairs(doubtful, choices, places=places).drop("rank")
     leading_units = top_per_group(units, CHOICE_KEY, _FIRST_UNIT, places).drop("place")
     offered = lookup(spellings, leading_units, CHOICE_KEY, "inner")
     shortlists = top_per_group(offered, NAME_KEY, [F.desc("score"), *_FIRST_UNIT], places).join(doubtful, NAME_KEY)

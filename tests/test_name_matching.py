@@ -7,8 +7,10 @@ from random import Random
 
 import pytest
 from hypothesis import given, settings, strategies
+from pyspark.sql import functions as F
 
 from catchwork.operators import name_matching
+from catchwork.operators.prefix_search import PrefixTree
 from catchwork.operators.score_tiles import NOT_SCORED, block_tile, edit_tile
 from catchwork.plans.accounts import steps
 from catchwork.plans.accounts.matching import match_unplaced
@@ -17,6 +19,7 @@ from tests.brute_force import normalised
 from tests.support import rows_of, stored_rows, table, write_tables
 
 BRUTE_FORCE = {"edit": brute_force.edit_score, "blocks": brute_force.block_score}
+ASKED = "scope string, name string, floor int"
 TEXTS = strategies.lists(
     strategies.text("ab é\U00020000", max_size=18) | strategies.text("ab", min_size=31, max_size=67),
     min_size=1,
@@ -89,6 +92,7 @@ def _expected_best(names, choices, score) -> list[tuple]:
 def both_paths(request, monkeypatch):
     for limit in ("INDEXED_CHOICES", "TILE_NAMES", "TILE_CHOICES"):
         monkeypatch.setattr(name_matching, limit, request.param)
+    monkeypatch.setattr(name_matching, "CHOICES_PER_LOST_LETTER", 6)
 
 
 @pytest.mark.parametrize("scorer", BRUTE_FORCE)
@@ -199,3 +203,57 @@ def test_no_name_of_an_indexed_scope_is_scanned_for_an_acceptable_match(spelling
     )
     name_matching.accepted_choices(*spellings[2:])
     assert [rows_of(names, "scope") for names in scanned] == [[("none",), ("small",)]]
+
+
+@pytest.mark.parametrize("scorer", BRUTE_FORCE)
+def test_the_branch_and_bound_keeps_every_pair_that_reaches_its_floor_and_few_others(spark, spellings, scorer):
+    names, choices, _, choice_table = spellings
+    floors = {key: Random(key[1]).randint(50, 100) for key in names}
+    asked = spark.createDataFrame([(*key, floor) for key, floor in floors.items()], ASKED)
+    found = PrefixTree(choice_table).candidates(asked, name_matching.SCORERS[scorer].cluster_ceiling)
+    found = set(rows_of(found, "scope name choice"))
+    pairs = [(scope, name, text) for scope, name in names for within, text, *_ in choices if within == scope]
+    assert {pair for pair in pairs if BRUTE_FORCE[scorer](*pair[1:]) >= floors[pair[:2]]} <= found
+    demanding = {pair for pair in pairs if floors[pair[:2]] >= 80}
+    assert len(found & demanding) < 0.1 * len(demanding)
+
+
+def test_ten_times_the_choices_cost_a_name_far_less_than_ten_times_the_clusters(spark):
+    random, syllables = Random(8), [consonant + vowel for consonant in "bdgklmnrstz" for vowel in "aeiou"]
+
+    def word() -> str:
+        return "".join(random.choices(syllables, k=4))
+
+    names = spark.createDataFrame([("", word(), 75) for _ in range(20)], ASKED)
+    tried = []
+    for count in (1_000, 10_000):
+        choices = spark.createDataFrame([("", f"{word()} {word()}") for _ in range(count)], ["scope", "choice"])
+        tried.append(sum(level.count() for level in PrefixTree(choices).descent(names, name_matching.edit_ceiling)))
+    assert tried[1] < 3 * tried[0]
+
+
+def test_block_pairs_of_short_names_are_found_without_a_scan(spellings, monkeypatch):
+    names, choices, *frames = spellings
+    scanned, scan = [], name_matching.scan_leaders
+    monkeypatch.setattr(name_matching, "INDEXED_CHOICES", 16)
+    monkeypatch.setattr(name_matching, "CHOICES_PER_LOST_LETTER", 4)
+    monkeypatch.setattr(name_matching, "scan_leaders", lambda *given: scanned.append(given[0]) or scan(*given))
+    expected = [
+        (scope, name, text, score)
+        for scope, name in names
+        for within, text, *_ in choices
+        if within == scope and (score := brute_force.block_score(name, text)) >= 80
+    ]
+    assert rows_of(name_matching.acceptable_pairs(*frames, name_matching.BLOCKS)) == sorted(expected)
+    assert scanned[0].where((F.col("scope") == "large") & F.length("name").between(1, 19)).isEmpty()
+
+
+def test_the_first_places_of_an_indexed_scope_are_exact(spellings, monkeypatch):
+    names, choices, *frames = spellings
+    monkeypatch.setattr(name_matching, "INDEXED_CHOICES", 16)
+    found = defaultdict(list)
+    for scope, name, score, rank in rows_of(name_matching.leading_pairs(*frames, places=3), "scope name score rank"):
+        found[scope, name].append((-score, rank))
+    for scope, name in names:
+        rated = [(-brute_force.edit_score(name, text), rank) for within, text, rank, _ in choices if within == scope]
+        assert sorted(found[scope, name])[:3] == sorted(rated)[:3]
