@@ -6,7 +6,7 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from catchwork.functions.names import derived_password
@@ -48,5 +48,7 @@ def password_warnings(plan: DataFrame) -> DataFrame:
 
 def write_warnings(batch: OutputFolder, warnings: DataFrame) -> None:
     """Write a batch's `warnings`, and log how many of its accounts would have no password."""
-    if missing := batch.write("warnings", warnings).where(F.col("problem") == "no_password").count():
+    observation = Observation()
+    batch.write("warnings", warnings.observe(observation, F.count_if(F.col("problem") == "no_password").alias("rows")))
+    if missing := observation.get["rows"]:
         logging.getLogger(__name__).warning("%d requests have no password; see %s", missing, batch.path("warnings"))

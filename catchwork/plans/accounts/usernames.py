@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from catchwork.functions.names import capped_username_choices, username_choices
@@ -10,7 +10,7 @@ from catchwork.functions.text import is_blank, words
 from catchwork.operators.columns import computed_once
 from catchwork.operators.keyed import keep_first, lookup
 from catchwork.operators.ordering import number_rows, running_totals
-from catchwork.storage import materialize
+from catchwork.storage import materialize, materialize_counted, materialize_measured
 
 MOST_CHOICES = 3
 _DIGITS = "0123456789"
@@ -47,7 +47,13 @@ def check_availability(roster: DataFrame, existing_users: DataFrame) -> DataFram
 
 
 def unique_usernames(roster: DataFrame, existing_users: DataFrame) -> DataFrame:
-    """`row_order`, `first_choice` and a `username` that is free and unique, for every row that has a name.
+    """`assign_usernames`, with each row's `first_choice` beside what it got."""
+    firsts = with_choices(roster).select("row_order", F.get("choices", 0).alias("first_choice"))
+    return firsts.join(assign_usernames(roster, existing_users), "row_order")
+
+
+def assign_usernames(roster: DataFrame, existing_users: DataFrame) -> DataFrame:
+    """A `username` that is free and unique for the `row_order` of every row that has a name.
 
     All rows ask for their first choice at once, the losers for their second, and so on; a contested
     name goes to the earliest row. Whoever is left gets the last choice with the least free number.
@@ -57,19 +63,19 @@ def unique_usernames(roster: DataFrame, existing_users: DataFrame) -> DataFrame:
     roots = wishes.select(F.explode("choices").alias("wish")).select(F.rtrim("wish", F.lit(_DIGITS)).alias("root"))
     taken = existing_users.withColumn("root", F.rtrim("username", F.lit(_DIGITS)))
     rivals = lookup(taken, roots.distinct(), "root", "semi")
-    held = rivals.select("username", F.lit(None).cast("bigint").alias("row_order"), F.lit(-1).alias("place"))
-
-    def still_waiting() -> DataFrame:
-        return wishes.join(held, "row_order", "anti")
+    held = rivals.select("username", F.lit(None).cast("bigint").alias("row_order"))
 
+    waiting = wishes
     for place in range(MOST_CHOICES):
-        asking = (still_waiting() if place else wishes).where(F.size("choices") > place)
-        bids = asking.select(F.get("choices", place), "row_order", F.lit(place))
-        held = materialize(keep_first(held.union(bids), ["username"], ["place", "row_order"]))
+        bids = waiting.where(F.size("choices") > place).select(F.get("choices", place), "row_order", F.lit(True))
+        firsts = keep_first(held.withColumn("is_bid", F.lit(False)).union(bids), ["username"], ["is_bid", "row_order"])
+        # The first round stores the rivals along with its winners, and each later one its winners alone.
+        won = materialize((firsts.where("is_bid") if place else firsts).drop("is_bid"))
+        held = held.union(won) if place else won
+        waiting = wishes.join(held, "row_order", "anti")
 
-    waiting = still_waiting().select("row_order", F.element_at("choices", -1).alias("stem"))
-    served = _with_numbered(held.drop("place"), waiting)
-    return wishes.select("row_order", F.get("choices", 0).alias("first_choice")).join(served, "row_order")
+    served = _with_numbered(held, waiting.select("row_order", F.element_at("choices", -1).alias("stem")))
+    return served.dropna(subset="row_order")
 
 
 def _with_numbered(held: DataFrame, waiting: DataFrame) -> DataFrame:
@@ -79,13 +85,16 @@ def _with_numbered(held: DataFrame, waiting: DataFrame) -> DataFrame:
     digits keep their numbers, and the others draw again.
     """
     digits = _final_digits("stem")
+    # A name has at most one claim for each of its final digits.
+    is_contested = F.count("*").over(Window.partitionBy("username")) > 1
     while True:
-        drawn = materialize(_least_free_numbers(waiting, held))
-        claims = drawn.groupBy("username").agg(F.count("*").alias("claims"), F.min(digits).alias("digits"))
-        (safe_digits,) = claims.where(F.col("claims") > 1).agg(F.min("digits")).first()
+        drawn, safe_digits = materialize_measured(
+            _least_free_numbers(waiting, held).withColumn("is_contested", is_contested),
+            F.min(F.when(F.col("is_contested"), digits)),
+        )
         if safe_digits is None:
-            return held.unionByName(drawn.drop("stem"))
-        held = held.unionByName(drawn.where(digits <= safe_digits).drop("stem"))
+            return held.union(drawn.select(held.columns))
+        held = held.union(drawn.where(digits <= safe_digits).select(held.columns))
         waiting = drawn.where(digits > safe_digits)
 
 
@@ -107,14 +116,14 @@ def _used_numbers(taken: DataFrame) -> DataFrame:
 
 def _least_free_numbers(waiting: DataFrame, taken: DataFrame) -> DataFrame:
     """Give the n-th waiting row of each stem the n-th free number: n plus the used numbers that it has to skip."""
-    used = lookup(_used_numbers(taken), waiting.select("stem").distinct(), "stem", "semi")
-    both = materialize(waiting.select("row_order", "stem").unionByName(used, allowMissingColumns=True))
+    listed = waiting.select("row_order", "stem").unionByName(_used_numbers(taken), allowMissingColumns=True)
     is_used = F.isnotnull("used")
-    ranked = number_rows(both.withColumn("waits", ~is_used), ["used", "row_order"], ["stem", "waits"], name="rank")
+    both, size = materialize_counted(listed.withColumn("waits", ~is_used))
+    ranked = number_rows(both, ["used", "row_order"], ["stem", "waits"], "rank", size)
     # The k-th used number u has u - k free ones below it, so it is in the way from turn u - k + 1 on.
     turn = F.when(is_used, F.col("used") - F.col("rank") + 1).otherwise(F.col("rank"))
     turns = materialize(ranked.withColumn("turn", turn))
-    merged = running_totals(turns, {"skipped": is_used}, ["turn", "waits", "rank"], ["stem"])
+    merged = running_totals(turns, {"skipped": is_used}, ["turn", "waits", "rank"], ["stem"], size)
     username = F.concat("stem", F.col("turn") + F.col("skipped"))
     return merged.where("waits").select(username.alias("username"), "row_order", "stem")
 
@@ -138,7 +147,8 @@ def capped_usernames(roster: DataFrame, existing_users: DataFrame) -> DataFrame:
             .agg(F.when(F.count("exists") == 0, F.min("row_order")).alias("holder"))
         )
         conflict = ~F.equal_null("holder", "row_order")
-        judged = materialize(lookup(asking, holders, "username").withColumn("conflict", conflict))
-        if judged.where(moves).isEmpty():
+        judged = lookup(asking, holders, "username").withColumn("conflict", conflict)
+        judged, moving = materialize_measured(judged, F.count_if(moves))
+        if not moving:
             return judged.select("row_order", "username", "conflict")
         asking = judged.select("row_order", "choices", (F.col("place") + moves.cast("int")).alias("place"))
