@@ -39,6 +39,8 @@ _OPTION_HELP = {
     "envelope": "the key under which JSON files list their entries",
     "scorer": "'edit', or 'blocks', which is kinder to swapped letters (default: %(default)s)",
     "source_label": "what location descriptions call the tree's own system (default: %(default)s)",
+    "least_score": "the least score at which a reject still names its best match, 80 at most (default: %(default)s)",
+    "requests": "a Parquet table of requests with their batches, such as a job's outbox",
     "strict": "fail instead of setting bad input aside",
     "derive_passwords": "give accounts a first password that can be worked out from the name",
     "with_passwords": "keep passwords in the ledger or its hand-out",

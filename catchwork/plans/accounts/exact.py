@@ -14,7 +14,7 @@ from catchwork.operators.keyed import first_by_name, lookup
 from catchwork.plans.accounts.fuzzy import PLAN
 from catchwork.plans.accounts.passwords import PasswordPolicy, lacks_password, write_warnings
 from catchwork.plans.accounts.usernames import capped_usernames
-from catchwork.plans.hierarchy.units import units_by_name
+from catchwork.plans.hierarchy.units import flat_units
 from catchwork.session import together
 from catchwork.sinks.outbox import USER_EXACT, as_requests, write_outbox
 from catchwork.sinks.tables import OutputFolder
@@ -46,9 +46,11 @@ def named_rows(roster: DataFrame) -> DataFrame:
 
 
 def with_unit_and_group(roster: DataFrame, org_units: DataFrame, user_groups: DataFrame) -> DataFrame:
-    """Add the first unit named `level_5`, the number of such units, and the first group named `group_name`."""
+    """Add the first unit named `level_5` with its `facility` and `n_matches`, and the group's first ID."""
+    units = first_by_name(flat_units(org_units), "unit_name", "unit_id", "parent_name")
+    units = units.withColumnsRenamed({"unit_name": "level_5", "parent_name": "facility"})
     groups = first_by_name(user_groups, "group_name", "group_id").drop("n_matches")
-    with_unit = lookup(roster, units_by_name(org_units, "level_5"), "level_5").fillna(0, "n_matches")
+    with_unit = lookup(roster, units, "level_5").fillna(0, "n_matches")
     return lookup(with_unit, groups, "group_name")
 
 
@@ -62,7 +64,6 @@ def plan_exact_accounts(
     """Every named roster row with its username, unit, group and request."""
     named = named_rows(roster)
     for_ledger = {
-        "facility": F.col("level_4"),
         "full_name": F.concat_ws(" ", "first_name", "surname"),
         "unit_name": F.when(F.isnotnull("unit_id"), F.col("level_5")),
     }
@@ -71,7 +72,7 @@ def plan_exact_accounts(
         .join(capped_usernames(named, existing_users), "row_order")
         .withColumn("payload", user_json(passwords.column(roster), FULL_ACCESS))
         .withColumns(for_ledger)
-        .select(*_ACCOUNT_COLUMNS, "level_5", "group_name", "email", "phone", *for_ledger)
+        .select(*_ACCOUNT_COLUMNS, "level_5", "group_name", "email", "phone", "facility", *for_ledger)
     )
 
 

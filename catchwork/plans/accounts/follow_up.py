@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from catchwork.plans.accounts.fuzzy import PLAN, reconcile_batch, requested_accounts
 from catchwork.plans.accounts.passwords import password_warnings, requested_password, write_warnings
-from catchwork.plans.delivery.outcomes import request_outcomes
+from catchwork.plans.delivery.outcomes import answers_to, request_outcomes
 from catchwork.sinks.handout import append_to_handout, read_handout
 from catchwork.sinks.tables import OutputFolder
 from catchwork.sources.tables import Source, load_table
@@ -32,7 +32,8 @@ def account_outcomes(plan: DataFrame, responses: DataFrame) -> DataFrame:
 
 def run_account_reconciliation(spark: SparkSession, batch: str, responses: Source, output: str) -> DataFrame:
     """Replace the table of what became of each account in a provisioned `batch` of either kind, and return it."""
-    outcomes = account_outcomes(OutputFolder(spark, batch).read(PLAN), load_table(spark, responses, "responses"))
+    planned = OutputFolder(spark, batch)
+    outcomes = account_outcomes(planned.read(PLAN), answers_to(planned, load_table(spark, responses, "responses")))
     return OutputFolder(spark, output).write("outcomes", outcomes)
 
 

@@ -47,6 +47,7 @@ def run_list_provisioning(
     run_at: datetime,
     scorer: str = "edit",
     derive_passwords: bool = False,
+    least_score: int = 0,
 ) -> DataFrame:
     """Turn district rosters into account requests by the districts' CSV lists, and return each record's accounts.
 
@@ -57,7 +58,8 @@ def run_list_provisioning(
     rows, users = load_roster(spark, roster, FUZZY_ROSTER), load_snapshot(spark, existing_users, "existing_users")
     _claim_lists(batch, records)
     candidates = records.dropna(subset="unit_id").withColumnRenamed("position", "row_order")
-    plan = stage_fuzzy_plan(batch, rows, lambda: candidates, users, PasswordPolicy(run_at, derive_passwords), scorer)
+    passwords = PasswordPolicy(run_at, derive_passwords)
+    plan = stage_fuzzy_plan(batch, rows, lambda: candidates, users, passwords, scorer, least_score=least_score)
     usage, *_ = together(
         spark,
         lambda: batch.write("list_usage", list_usage(records, plan)),

@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from catchwork.functions.names import name_columns
 from catchwork.functions.payloads import ENTRY_AND_VIEW_ACCESS, user_json
 from catchwork.functions.text import is_blank, words
-from catchwork.operators.name_matching import EDIT, SCORERS, Scorer
+from catchwork.operators.name_matching import ACCEPTED_SCORE, EDIT, SCORERS, Scorer
 from catchwork.plans.accounts.matching import match_catchments
 from catchwork.plans.accounts.passwords import PasswordPolicy, password_warnings, requested_password, write_warnings
-from catchwork.plans.accounts.usernames import unique_usernames
-from catchwork.plans.delivery.outcomes import with_delivery
+from catchwork.plans.accounts.usernames import assign_usernames, unique_usernames
+from catchwork.plans.delivery.outcomes import answers_to, with_delivery
 from catchwork.plans.hierarchy.catchments import extract_catchments, read_extracts, stored_extracts
 from catchwork.session import together
 from catchwork.sinks.ledger import append_to_ledger
@@ -55,7 +55,7 @@ def match_roster(roster: DataFrame, catchments: DataFrame, scorer: Scorer = EDIT
 def plan_fuzzy_accounts(matched: DataFrame, existing_users: DataFrame, passwords: PasswordPolicy) -> DataFrame:
     """Every matched roster row with its `outcome` and, if that is 'planned', its unit, username and request."""
     accounts = (
-        matched.join(unique_usernames(matched.where(is_planned()), existing_users), "row_order", "left")
+        matched.join(assign_usernames(matched.where(is_planned()), existing_users), "row_order", "left")
         .withColumns(name_columns(words("full_name")))
         .withColumn("payload", user_json(passwords.column(matched), ENTRY_AND_VIEW_ACCESS))
     )
@@ -96,10 +96,13 @@ def stage_fuzzy_plan(
     passwords: PasswordPolicy,
     scorer: str = "edit",
     strict: bool = False,
+    least_score: int = 0,
 ) -> DataFrame:
     """The batch's stored plan, made now if no earlier run finished it. A `strict` run that fails stores nothing."""
+    if not 0 <= least_score <= ACCEPTED_SCORE:
+        raise ValueError(f"The least score to look for must lie between 0 and {ACCEPTED_SCORE}")
     is_stored = batch.has(PLAN)
-    rows = batch.read(PLAN) if is_stored else match_roster(roster, catchments(), SCORERS[scorer])
+    rows = batch.read(PLAN) if is_stored else match_roster(roster, catchments(), SCORERS[scorer], least_score)
     if strict:
         _refuse_rejects(rows)
     batch.claim(roster, scorer=scorer, passwords=passwords.rule)
@@ -132,11 +135,13 @@ def run_fuzzy_provisioning(
     scorer: str = "edit",
     derive_passwords: bool = False,
     strict: bool = False,
+    least_score: int = 0,
 ) -> DataFrame:
     """Turn district rosters into account requests with unique usernames, and return every row's outcome.
 
     `org_units` is the tree or the output folder of a catchment extract. `scorer` is 'edit' or 'blocks'.
-    With `strict`, a row that cannot be planned is an error and nothing is stored.
+    With `strict`, a row that cannot be planned is an error and nothing is stored. A reject names its best match only
+    if that reaches `least_score`; raising it spares the costliest searches and changes no account.
     """
     batch = OutputFolder(spark, output)
     plan = stage_fuzzy_plan(
@@ -147,6 +152,7 @@ def run_fuzzy_provisioning(
         PasswordPolicy(run_at, derive_passwords),
         scorer,
         strict,
+        least_score,
     )
     publish_plan(batch, plan)
     return plan.select("row_order", "outcome", "score", *_ACCOUNT_COLUMNS)
@@ -173,7 +179,7 @@ def reconcile_batch(
     accounts, job = requested_accounts(batch.read(PLAN))
     # The payload holds the password, which must not reach the scratch folder unless the ledger is to keep it.
     accounts = (accounts.withColumn("password", requested_password()) if with_passwords else accounts).drop("payload")
-    delivered = materialize(with_delivery(accounts, responses, job, "row_order"))
+    delivered = materialize(with_delivery(accounts, answers_to(batch, responses), job, "row_order"))
     failures = delivered.where(F.col("delivery") == "failed").select("row_order", "full_name", "username", "error")
     entries, _ = together(
         batch.spark,

@@ -58,6 +58,7 @@ def run_district_onboarding(
     responses: Source | None = None,
     scorer: str = "edit",
     derive_passwords: bool = False,
+    least_score: int = 0,
 ) -> DataFrame:
     """Extract, plan and reconcile for all districts, and return each district's progress.
 
@@ -74,7 +75,7 @@ def run_district_onboarding(
     catchments = materialize(read_extracts(extract))
 
     passwords = PasswordPolicy(run_at, derive_passwords)
-    plan = stage_fuzzy_plan(batch, rows, lambda: catchments, users, passwords, scorer)
+    plan = stage_fuzzy_plan(batch, rows, lambda: catchments, users, passwords, scorer, least_score=least_score)
 
     log = load_table(spark, responses, "responses")
     (delivered, _), _ = together(spark, lambda: reconcile_batch(batch, log, batch), lambda: publish_plan(batch, plan))

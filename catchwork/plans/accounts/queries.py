@@ -23,10 +23,13 @@ from catchwork.session import together
 from catchwork.sources.tables import read_table, read_tables
 from catchwork.storage import scratch_folder
 
+# The options of a query that shows no score of a rejected row.
+_ACCOUNTS_ONLY = {"derive_passwords": True, "least_score": ACCEPTED_SCORE}
 
-def _provision(spark: SparkSession, data_dir: str, batch: str) -> DataFrame:
+
+def _provision(spark: SparkSession, data_dir: str, batch: str, **options: int) -> DataFrame:
     tables = read_tables(spark, data_dir, "roster_fuzzy", "org_units", "existing_users")
-    return fuzzy.run_fuzzy_provisioning(spark, *tables, batch, DEFAULT_RUN_AT, derive_passwords=True)
+    return fuzzy.run_fuzzy_provisioning(spark, *tables, batch, DEFAULT_RUN_AT, **_ACCOUNTS_ONLY | options)
 
 
 def _provision_exact(spark: SparkSession, data_dir: str, batch: str) -> DataFrame:
@@ -42,7 +45,7 @@ def _best_matches(spark: SparkSession, data_dir: str, scorer: Scorer) -> DataFra
 
 def provision_users_fuzzy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account requests for the district rosters of full names and hand-typed catchments."""
-    return _provision(spark, data_dir, scratch_folder(spark, "fuzzy-accounts"))
+    return _provision(spark, data_dir, scratch_folder(spark, "fuzzy-accounts"), least_score=0)
 
 
 def created_users_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,14 +81,14 @@ def catchment_handover(spark: SparkSession, data_dir: str) -> DataFrame:
     roster, org_units, users = read_tables(spark, data_dir, "roster_fuzzy", "org_units", "existing_users")
     lists, batch = scratch_folder(spark, "catchment-lists"), scratch_folder(spark, "fuzzy-accounts")
     run_catchment_list(spark, org_units, lists)
-    return from_lists.run_list_provisioning(spark, roster, lists, users, batch, DEFAULT_RUN_AT, derive_passwords=True)
+    return from_lists.run_list_provisioning(spark, roster, lists, users, batch, DEFAULT_RUN_AT, **_ACCOUNTS_ONLY)
 
 
 def district_onboarding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each district's progress after extracting, planning and reconciling."""
     *tables, responses = read_tables(spark, data_dir, "roster_fuzzy", "org_units", "existing_users", "responses")
     batch = scratch_folder(spark, "onboarding")
-    return onboarding.run_district_onboarding(spark, *tables, batch, DEFAULT_RUN_AT, responses, derive_passwords=True)
+    return onboarding.run_district_onboarding(spark, *tables, batch, DEFAULT_RUN_AT, responses, **_ACCOUNTS_ONLY)
 
 
 def fuzzy_best_match(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from catchwork.functions.payloads import concept_json
 from catchwork.functions.text import fold, is_blank, or_default, or_empty, strip
 from catchwork.operators.keyed import keep_first, keep_last
 from catchwork.operators.ordering import number_after
-from catchwork.plans.delivery.outcomes import with_delivery
+from catchwork.plans.delivery.outcomes import answers_to, with_delivery
 from catchwork.session import together
 from catchwork.sinks.outbox import CONCEPT, as_requests, write_outbox
 from catchwork.sinks.tables import OutputFolder
@@ -43,8 +43,8 @@ def run_concept_import(
     lines = load_concept_lines(spark, concept_files)
     folder = OutputFolder(spark, output)
     folder.claim(lines)
-    plan = plan_concepts(lines)
-    records = materialize(with_delivery(plan, load_table(spark, responses, "responses"), CONCEPT, "line_id"))
+    answers = answers_to(folder, load_table(spark, responses, "responses"))
+    records = materialize(with_delivery(plan_concepts(lines), answers, CONCEPT, "line_id"))
     accepted = F.isnull("reason")
     failures = records.where(accepted & (F.col("delivery") == "failed"))
     together(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from catchwork.functions.json_fields import parse_whole, string_at, text_at
 from catchwork.functions.text import or_empty
 from catchwork.operators.keyed import top_per_group
 from catchwork.sinks.outbox import CONCEPT, LOCATION, USER_EXACT, USER_FUZZY
+from catchwork.sinks.tables import OutputFolder
 from catchwork.storage import materialize
 
 OK, CREATED, FIRST_SERVER_FAULT = 200, 201, 500
@@ -21,6 +24,11 @@ def is_fault() -> Column:
     return F.coalesce(F.col("http_status") >= FIRST_SERVER_FAULT, F.lit(True))
 
 
+def answers_to(batch: OutputFolder, responses: DataFrame) -> DataFrame:
+    """The responses to the requests of one batch. A log without a `batch_id` column is taken to be that batch's own."""
+    return responses.where(F.col("batch_id") == batch.batch_id()) if "batch_id" in responses.columns else responses
+
+
 def judge_responses(responses: DataFrame) -> DataFrame:
     """Add whether each response is a `success`, and the `uuid` or the `error` that it reports."""
     job, status, success = F.col("job"), F.col("http_status"), F.col("success")
@@ -41,14 +49,14 @@ def judge_responses(responses: DataFrame) -> DataFrame:
     )
 
 
-def request_outcomes(responses: DataFrame) -> DataFrame:
+def request_outcomes(responses: DataFrame, key: Sequence[str] = REQUEST_KEY) -> DataFrame:
     """Each request's `outcome`, decided by its first success or else by its last response."""
     attempt = F.struct("sent_at", "response_id", "http_status", "uuid", "error")
     success = F.col("success")
     decisive = F.coalesce(F.min(F.when(success, attempt)), F.max(attempt))
     return (
         judge_responses(responses)
-        .groupBy(*REQUEST_KEY)
+        .groupBy(*key)
         .agg(
             F.count_distinct("response_id").alias("attempts"),
             F.when(F.bool_or(success), "created").otherwise("failed").alias("outcome"),

@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from catchwork.operators.name_matching import ACCEPTED_SCORE
 from catchwork.plans.accounts.exact import stage_exact_plan
 from catchwork.plans.accounts.fuzzy import account_requests, stage_fuzzy_plan
 from catchwork.plans.accounts.passwords import PasswordPolicy
@@ -48,8 +49,8 @@ def run_outbox_rebuild(
 
     def fuzzy_accounts() -> DataFrame:
         roster = read_table(spark, data_dir, "roster_fuzzy")
-        plan = stage_fuzzy_plan(folder.folder(USER_FUZZY), roster, lambda: extract_catchments(units), users, passwords)
-        return account_requests(plan)
+        inputs = roster, lambda: extract_catchments(units), users, passwords
+        return account_requests(stage_fuzzy_plan(folder.folder(USER_FUZZY), *inputs, least_score=ACCEPTED_SCORE))
 
     def exact_accounts() -> DataFrame:
         roster = read_table(spark, data_dir, "roster_exact")
