@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from catchwork.plans.concepts import dictionary, importing
+from catchwork.plans.concepts import dictionary, importing, linking
 from catchwork.sources.tables import read_table, read_tables
 from catchwork.storage import scratch_folder
 
@@ -15,6 +15,12 @@ def concept_import(spark: SparkSession, data_dir: str) -> DataFrame:
     return importing.run_concept_import(spark, lines, scratch_folder(spark, "concept-import"), responses)
 
 
+def concept_link_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The update that gives each created concept its answers and set members by their UUIDs."""
+    tables = read_tables(spark, data_dir, "concept_lines", "responses")
+    return linking.run_concept_linking(spark, *tables, scratch_folder(spark, "concept-links"))
+
+
 def concept_dictionary_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The concept files merged into the stored dictionary by name."""
     tables = read_tables(spark, data_dir, "concepts", "concept_lines")

@@ -14,6 +14,7 @@ SELECT line_id, coalesce(len(cells) = len(header) AND list_has_all(header, ['Nam
     trim(cells[list_position(header, 'Name')], $white_space) AS concept_name,
     trim(cells[list_position(header, 'Description')], $white_space) AS description,
     trim(cells[list_position(header, 'Class')], $white_space) AS concept_class,
-    trim(cells[list_position(header, 'Datatype')], $white_space) AS datatype
+    trim(cells[list_position(header, 'Datatype')], $white_space) AS datatype, file_name,
+    cells[list_position(header, 'Answers')] AS answers, cells[list_position(header, 'Set Members')] AS set_members
 FROM split LEFT JOIN headers USING (file_name)
 WHERE line_no <> 0 AND line_text <> ''

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from catchwork.plans.hierarchy import catchments, coverage, tree
+from catchwork.plans.hierarchy import catchments, changes, coverage, tree
 from catchwork.sources.tables import read_table, read_tables
 from catchwork.storage import scratch_folder
 
@@ -44,3 +44,9 @@ def facility_name_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 def catchment_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catchment areas that the campaign may miss."""
     return coverage.coverage_gaps(*read_tables(spark, data_dir, "org_units", "registrations", "existing_users"))
+
+
+def tree_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The units that the newer pull gives another facility or district, with their registrations, nets and accounts."""
+    tables = read_tables(spark, data_dir, "org_units", "api_pages", "registrations", "existing_users")
+    return changes.run_change_impact(spark, *tables, scratch_folder(spark, "change-impact"))

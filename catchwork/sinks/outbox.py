@@ -17,15 +17,20 @@ USER_FUZZY = "user_fuzzy"
 USER_EXACT = "user_exact"
 LOCATION = "location"
 CONCEPT = "concept"
+CONCEPT_LINKS = "concept_links"
 
 
-def as_requests(rows: DataFrame, job: str, source_row: str, wave: Column | int = 0) -> DataFrame:
-    """Outbox rows for a job's `payload`s. `request_id` stays the same in every run over the same input."""
+def as_requests(rows: DataFrame, job: str, source_row: str, wave: Column | int = 0, *address: str) -> DataFrame:
+    """Outbox rows for a job's `payload`s. `request_id` stays the same in every run over the same input.
+
+    An update keeps the columns that `address` what it changes.
+    """
     return rows.select(
         F.lit(job).alias("job"),
         F.col(source_row).alias("source_row"),
         F.sha2(F.concat_ws(":", F.lit(job), source_row), 256).alias("request_id"),
         F.lit(wave).alias("wave"),
+        *address,
         "payload",
     )
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ CONCEPT_HEADERS = {
     "datatype": "Datatype",
 }
 CONCEPT_DEFAULTS = {"concept_class": "Symptom", "datatype": "N/A"}
+# The ';'-separated lists of other concepts, which can be sent only once those exist.
+LINK_HEADERS = {"answers": "Answers", "set_members": "Set Members"}
 
 
 def load_concept_lines(spark: SparkSession, source: Source) -> DataFrame:
@@ -29,16 +33,16 @@ def load_concept_lines(spark: SparkSession, source: Source) -> DataFrame:
     return materialize(read_csv_lines(spark, source).select("line_id", path, "line_no", "line_text"))
 
 
-def parse_concepts(lines: DataFrame) -> DataFrame:
+def parse_concepts(lines: DataFrame, headers: Mapping[str, str] = CONCEPT_HEADERS) -> DataFrame:
     """Every record with its stripped cells, or with a `reason` why it is rejected.
 
     A cell is null only in a rejected record or where the file lacks the column.
     """
-    layouts = header_layouts(lines, ["file_name"], CONCEPT_HEADERS)
-    records = split_records(lines.where(is_record()).join(layouts, "file_name", "left"), list(CONCEPT_HEADERS))
+    layouts = header_layouts(lines, ["file_name"], headers)
+    records = split_records(lines.where(is_record()).join(layouts, "file_name", "left"), list(headers))
     reason = (
         F.when(~has_columns("concept_name", "description"), "missing_columns")
         .when(~F.col("well_formed"), "malformed")
     )
-    cells = (F.when(F.isnull("reason"), strip(name)).alias(name) for name in CONCEPT_HEADERS)
+    cells = (F.when(F.isnull("reason"), strip(name)).alias(name) for name in headers)
     return records.withColumn("reason", reason).select("line_id", "file_name", "line_no", "line_text", "reason", *cells)

@@ -347,6 +347,26 @@ def _responses(random: Random) -> list[dict]:
     return rows + random.sample(rows, 100)
 
 
+def _with_linked_concepts(tables: dict[str, list[dict]], random: Random) -> dict[str, list[dict]]:
+    """Add concept files that list answers and set members, with responses for most of their lines."""
+    names = ["Pain", " pain ", "Yes", "No", "Red  eye", ""]
+
+    def listed() -> str:
+        return ";".join(random.choices([*names, "RED EYE", "Other", "unheard of"], k=random.randrange(5)))
+
+    for file, header in enumerate(["Answers,Set Members", "Set Members,Answers", "Answers,Synonyms"]):
+        lines = [f"Name,Description,{header}", *(f"{random.choice(names)},,{listed()},{listed()}" for _ in range(12))]
+        for line_no, text in enumerate(lines):
+            line_id = 10_000 + 3 * line_no - file
+            line = {"line_id": line_id, "file_name": f"linked{file}.csv", "line_no": line_no, "line_text": text}
+            tables["concept_lines"].append(line)
+            body = random.choice([f'{{"uuid":"c{line_id}"}}'] * 6 + ['{"uuid":"same"}', '{"uuid":""}', "{}"])
+            answer = {"job": "concept", "http_status": random.choice([201] * 5 + [409]), "body": body}
+            answer |= {"response_id": line_id, "source_row": line_id}
+            tables["responses"].append(tables["responses"][0] | answer)
+    return tables
+
+
 def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
     random = Random(seed)
 
@@ -363,7 +383,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         }
         for n in range(25)
     ]
-    return {
+    tables = {
         "registrations": numbered(_registrations(random)),
         "export_lines": numbered(_export_lines(random), "line_id"),
         "org_units": numbered(units),
@@ -379,3 +399,4 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         "concept_lines": numbered(_concept_lines(random), "line_id"),
         "responses": _responses(random),
     }
+    return _with_linked_concepts(tables, random)
