@@ -13,8 +13,8 @@ from catchwork.operators.columns import split_null_keys
 from catchwork.operators.keyed import keep_last
 from catchwork.operators.ordering import running_totals, with_previous
 from catchwork.session import together
+from catchwork.sinks.merged import MergedTable
 from catchwork.sinks.tables import OutputFolder
-from catchwork.sinks.upserts import UpsertTable
 from catchwork.sources.tables import Source, load_table
 from catchwork.storage import materialize
 
@@ -30,18 +30,16 @@ class HouseholdRegistry:
 
     def __init__(self, output: OutputFolder):
         self._output = output
-        self._households = UpsertTable(output.folder("households"), ["household_id"], _STORED)
-        self._counted = UpsertTable(output.folder("counted"), ["row_order"], "row_order bigint")
+        self._households = MergedTable(output, "households", ["household_id"], _STORED)
 
     def merge(self, uploads: DataFrame) -> None:
         """Apply the uploads that no finished batch has counted, if there are any, as the next batch."""
         batch = self._households.next_batch()
         if batch > 0:
-            # A batch's uploads count once its households are stored, so only the next batch files them.
-            last_uploads = self._output.folder("uploads").read(f"batch={batch - 1}", self._counted.columns)
-            self._counted.apply(batch - 1, last_uploads)
-            replayed = materialize(self._counted.read(matching=uploads.select("row_order")))
-            uploads = uploads.join(replayed, "row_order", "anti")
+            # Uploads count once their batch is merged. The range lets the scan skip most of the log.
+            first, last = uploads.agg(F.min("row_order"), F.max("row_order")).first()
+            is_counted = (F.col("batch") < batch) & F.col("row_order").between(first, last)
+            uploads = uploads.join(self._output.read_batches("uploads").where(is_counted), "row_order", "anti")
             if uploads.isEmpty():
                 return
         identified, rejects = split_null_keys(uploads, "household_id", "no_household_id")
@@ -52,7 +50,7 @@ class HouseholdRegistry:
         )
 
         visits = identified.select(*_VISIT, F.lit(1).alias("uploads"), F.col("synced_at").alias("first_synced_at"))
-        known = self._households.read(matching=visits.select("household_id"))
+        known = self._households.read(matching=visits.select("household_id").distinct())
         merged = keep_last(
             known.unionByName(visits),
             ["household_id"],
@@ -60,7 +58,7 @@ class HouseholdRegistry:
             uploads=F.sum("uploads"),
             first_synced_at=F.min("first_synced_at"),
         )
-        self._households.apply(batch, merged)
+        self._households.merge(batch, merged)
 
     def merge_all(self, batches: Iterable[DataFrame]) -> None:
         """Apply batches in turn, going on with the first that an earlier run did not finish."""

@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from catchwork.functions.clock import DAY, follows_within, seconds_between
-from catchwork.operators.keyed import lookup
+from catchwork.functions.clock import DAY, follows_within, period_number, seconds_between
 from catchwork.plans.delivery.outcomes import CREATED, OK, is_fault
+from catchwork.sinks.merged import MergedTable
 from catchwork.sinks.outbox import USER_FUZZY
 from catchwork.sinks.tables import OutputFolder
-from catchwork.sinks.upserts import UpsertTable
 from catchwork.storage import materialize
-from catchwork.streaming.job import StreamJob, in_batches, upserting, without_copies
+from catchwork.streaming.job import StreamJob, in_batches, merging, without_copies
 
 
 class DeliveryRates(StreamJob):
@@ -26,7 +25,7 @@ class DeliveryRates(StreamJob):
         columns = (
             "job string, window_start timestamp, attempts bigint, answered_ok bigint, refused bigint, faults bigint"
         )
-        self._windows = UpsertTable(output.folder("windows"), ["job", "window_start"], columns)
+        self._windows = MergedTable(output, "windows", ["job", "window_start"], columns)
 
     def writers(self, responses: DataFrame) -> dict[str, DataStreamWriter]:
         answered_ok = F.col("http_status").isin(OK, CREATED)
@@ -41,7 +40,7 @@ class DeliveryRates(StreamJob):
             )
             .withColumn("window_start", F.col("window.start"))
         )
-        return {"windows": upserting(windows, self._windows)}
+        return {"windows": merging(windows, self._windows)}
 
     def result(self) -> DataFrame:
         return self._windows.read().withColumn("fault_share", F.col("faults") / F.col("attempts"))
@@ -50,8 +49,7 @@ class DeliveryRates(StreamJob):
 class AccountTurnaround(StreamJob):
     """Each account request with its first success within a day, whichever of the two arrives first.
 
-    Both sides are kept in tables. Unlike the state of a stream-stream join, those can be joined in
-    several tasks when one request was retried without end.
+    The two streams are joined by request and day, and successes that were logged twice are dropped before that.
     """
 
     feeds = ("roster_fuzzy", "responses")
@@ -59,33 +57,25 @@ class AccountTurnaround(StreamJob):
     def __init__(self, output: OutputFolder):
         super().__init__(output)
         columns = "row_order bigint, district string, submitted_at timestamp, created_at timestamp"
-        self._requests = UpsertTable(output.folder("requests"), ["row_order"], columns)
-        self._successes = UpsertTable(
-            output.folder("successes"), ["row_order", "sent_at"], "row_order bigint, sent_at timestamp", ["row_order"]
-        )
+        self._requests = MergedTable(output, "requests", ["row_order"], columns)
 
     def writers(self, roster: DataFrame, responses: DataFrame) -> dict[str, DataStreamWriter]:
-        successes = responses.where((F.col("job") == USER_FUZZY) & (F.col("http_status") == CREATED))
-        events = roster.select("row_order", "district", "submitted_at").unionByName(
-            successes.select(F.col("source_row").alias("row_order"), "sent_at"), allowMissingColumns=True
-        )
-        return {"requests": in_batches(events, self._pair)}
-
-    def _pair(self, events: DataFrame, batch: int) -> None:
-        events = materialize(events.distinct())
-        self._successes.apply(batch, events.dropna(subset="sent_at"))
-
-        touched = events.select("row_order").distinct()
-        arrived = events.where(F.isnull("sent_at")).drop("sent_at")
-        requests = arrived.unionByName(self._requests.read(matching=touched).drop("created_at"))
-        first_timely = (
-            lookup(self._successes.read(matching=touched), requests, "row_order", "inner")
-            .where(follows_within("submitted_at", "sent_at", DAY))
-            .unionByName(requests, allowMissingColumns=True)
-            .groupBy(requests.columns)
-            .agg(F.min("sent_at").alias("created_at"))
+        requests, day = roster.select("row_order", "district", "submitted_at"), period_number("submitted_at", DAY)
+        created = responses.where((F.col("job") == USER_FUZZY) & (F.col("http_status") == CREATED))
+        successes = without_copies(created.select("source_row", "sent_at").toDF("row_order", "created_at"))
+        timely = (
+            requests.withColumn("day", F.explode(F.array(day, day + 1)))
+            .join(successes.withColumn("day", period_number("created_at", DAY)), ["row_order", "day"])
+            .where(follows_within("submitted_at", "created_at", DAY))
         )
-        self._requests.apply(batch, first_timely)
+        return {"requests": in_batches(timely.drop("day").unionByName(requests, allowMissingColumns=True), self._note)}
+
+    def _note(self, news: DataFrame, batch: int) -> None:
+        def earliest(rows: DataFrame) -> DataFrame:
+            return rows.groupBy("row_order", "district", "submitted_at").agg(F.min("created_at").alias("created_at"))
+
+        news = materialize(earliest(news))
+        self._requests.merge(batch, earliest(news.unionByName(self._requests.read(matching=news))))
 
     def result(self) -> DataFrame:
         return self._requests.read().select(

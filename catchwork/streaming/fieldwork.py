@@ -10,18 +10,20 @@ from catchwork.functions.clock import HOUR, MICROS_PER_SECOND, MINUTE, follows_w
 from catchwork.functions.nets import nets_for
 from catchwork.functions.numbers import total
 from catchwork.functions.text import or_empty
-from catchwork.session import together
+from catchwork.sinks.merged import MergedTable
 from catchwork.sinks.tables import OutputFolder
-from catchwork.sinks.upserts import UpsertTable
 from catchwork.sources.exports import EXPORT_HEADERS
 from catchwork.sources.tables import SCHEMAS
 from catchwork.storage import materialize, read_parquet
-from catchwork.streaming.job import StreamJob, appending, in_batches, without_copies
+from catchwork.streaming.job import StreamJob, appending, in_batches, merging, without_copies
 
 FORM_COLUMNS = [*EXPORT_HEADERS, "registered_at"]
 ON_TIME_HOURS = 72
+DISTRICT_COPIES = 16
 LONGEST_PAUSE = 30 * MINUTE
 
+_OUTING_COLUMNS = "created_by string, started_at timestamp, ended_at timestamp, registrations bigint, nets bigint"
+
 
 class DistinctForms(StreamJob):
     """Each form once, however often and however late a device sends it again. Corrections are kept."""
@@ -39,7 +41,7 @@ class DistinctForms(StreamJob):
 class DistrictHours(StreamJob):
     """Registrations per district and hour of visit; rows that are not on time go to a side table.
 
-    Each batch's totals are added to the stored ones, so no window stays open and no arrival order is assumed.
+    Whether a row is on time depends on the row alone, not on a watermark, so no order of arrival is assumed.
     """
 
     feeds = ("registrations",)
@@ -47,39 +49,34 @@ class DistrictHours(StreamJob):
     def __init__(self, output: OutputFolder, catchments: DataFrame):
         super().__init__(output)
         columns = "district string, hour_start timestamp, registrations bigint, population bigint, nets bigint"
-        self._hours = UpsertTable(output.folder("hours"), ["district", "hour_start"], columns)
+        self._hours = MergedTable(output, "hours", ["district", "hour_start"], columns)
         names = catchments.groupBy(F.col("unit_name").alias("org_unit_name"))
-        self._districts = materialize(names.agg(F.min("district").alias("district")))
+        copy = F.explode(F.sequence(F.lit(0), F.lit(DISTRICT_COPIES - 1)))
+        self._districts = materialize(names.agg(F.min("district").alias("district")).withColumn("copy", copy))
 
     def writers(self, registrations: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"hours": in_batches(registrations, self._add)}
-
-    def _add(self, uploads: DataFrame, batch: int) -> None:
         on_time = follows_within("registered_at", "synced_at", ON_TIME_HOURS * HOUR)
         reason = (
             F.when(F.isnull("registered_at"), "no_visit_time")
             .when(F.col("registered_at") > F.col("synced_at"), "clock_ahead")
             .otherwise("late")
         )
-        set_aside = uploads.where(~on_time).withColumn("reason", reason)
+        set_aside = registrations.where(~on_time).withColumn("reason", reason)
 
         hour_start = F.timestamp_seconds(period_number("registered_at", HOUR) * HOUR)
         measures = {"registrations": F.count("*"), "population": total("members"), "nets": F.sum(nets_for("members"))}
-        # Totals per name and hour are joined, not rows, so a busy catchment cannot skew the join.
-        added = (
-            uploads.where(on_time)
-            .groupBy("org_unit_name", hour_start.alias("hour_start"))
+        # A stream has no adaptive execution, so a busy catchment's rows are dealt over the copies of its district.
+        hours = (
+            registrations.where(on_time)
+            .withColumn("copy", F.pmod(F.hash("row_order"), DISTRICT_COPIES))
+            .join(self._districts, ["org_unit_name", "copy"], "left")
+            .groupBy(or_empty("district").alias("district"), hour_start.alias("hour_start"))
             .agg(*(value.alias(name) for name, value in measures.items()))
-            .join(self._districts, "org_unit_name", "left")
-            .select(or_empty("district").alias("district"), "hour_start", *measures)
-        )
-        added, _ = together(
-            uploads.sparkSession,
-            lambda: materialize(added),
-            lambda: self.output.write_batch("set_aside", batch, set_aside),
         )
-        hours = added.unionByName(self._hours.read(matching=added.select(self._hours.key)))
-        self._hours.apply(batch, hours.groupBy(self._hours.key).agg(*(F.sum(name).alias(name) for name in measures)))
+        return {
+            "hours": merging(hours, self._hours),
+            "set_aside": in_batches(set_aside, lambda rows, batch: self.output.write_batch("set_aside", batch, rows)),
+        }
 
     def result(self) -> DataFrame:
         return self._hours.read()
@@ -88,52 +85,38 @@ class DistrictHours(StreamJob):
 class WorkerOutings(StreamJob):
     """Each worker's outings: registrations with at most half an hour between one and the next.
 
-    A row may come weeks late and join two outings. Session windows can update only under a
-    watermark, which would drop that row, so batches are merged into the stored outings instead.
+    A row may come weeks late and join two outings. Visits of one half hour always belong together, though, so the
+    state holds each worker's half hours, and the outings are put together from those after every batch.
     """
 
     feeds = ("registrations",)
 
-    def __init__(self, output: OutputFolder):
-        super().__init__(output)
-        columns = "created_by string, started_at timestamp, ended_at timestamp, registrations bigint, nets bigint"
-        self._outings = UpsertTable(output.folder("outings"), ["created_by", "started_at"], columns, ["created_by"])
-
     def writers(self, registrations: DataFrame) -> dict[str, DataStreamWriter]:
-        visits = (
+        half_hours = (
             registrations.dropna(subset=["created_by", "registered_at"])
-            .select("created_by", "registered_at", "members")
-        )
-        return {"outings": in_batches(visits, self._merge)}
-
-    def _merge(self, visits: DataFrame, batch: int) -> None:
-        # Visits of one half hour always belong together, so the window below sees half hours, not rows.
-        new = visits.groupBy("created_by", period_number("registered_at", LONGEST_PAUSE).alias("slot")).agg(
-            F.min("registered_at").alias("started_at"),
-            F.max("registered_at").alias("ended_at"),
-            F.count("*").alias("registrations"),
-            F.sum(nets_for("members")).alias("nets"),
-        )
-        pieces = new.unionByName(self._outings.read(matching=visits.select("created_by")), allowMissingColumns=True)
-
-        in_time = Window.partitionBy("created_by").orderBy("started_at")
-        reached = F.max("ended_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-        continues = F.coalesce(micros_between(reached, "started_at") <= LONGEST_PAUSE * MICROS_PER_SECOND, F.lit(False))
-        opened = pieces.withColumn("opens_at", F.when(~continues, F.col("started_at")))
-        grouped = materialize(opened.withColumn("outing", F.max("opens_at").over(in_time)))
-
-        changed = (
-            grouped.groupBy("created_by", F.col("outing").alias("started_at"))
+            .groupBy("created_by", period_number("registered_at", LONGEST_PAUSE).alias("half_hour"))
             .agg(
-                F.max("ended_at").alias("ended_at"),
-                F.sum("registrations").alias("registrations"),
-                F.sum("nets").alias("nets"),
-                F.count("slot").alias("new_pieces"),
+                F.min("registered_at").alias("first_at"),
+                F.max("registered_at").alias("ended_at"),
+                F.count("*").alias("registrations"),
+                F.sum(nets_for("members")).alias("nets"),
             )
-            .where(F.col("new_pieces") > 0)
         )
-        absorbed = grouped.where(F.isnull("slot") & (F.col("started_at") != F.col("outing")))
-        self._outings.apply(batch, changed, removed=absorbed)
+        return {"outings": in_batches(half_hours, self._replace, "complete")}
+
+    def _replace(self, half_hours: DataFrame, batch: int) -> None:
+        in_time = Window.partitionBy("created_by").orderBy("half_hour")
+        pause = micros_between(F.lag("ended_at").over(in_time), "first_at")
+        opens = F.coalesce(pause > LONGEST_PAUSE * MICROS_PER_SECOND, F.lit(True))
+        outings = (
+            half_hours.withColumn("opens_at", F.when(opens, F.col("first_at")))
+            .withColumn("started_at", F.max("opens_at").over(in_time))
+            .groupBy("created_by", "started_at")
+            .agg(F.max("ended_at").alias("ended_at"), *(F.sum(name).alias(name) for name in ("registrations", "nets")))
+        )
+        self.output.write("outings", outings)
 
     def result(self) -> DataFrame:
-        return self._outings.read()
+        if self.output.has("outings"):
+            return self.output.read("outings", _OUTING_COLUMNS)
+        return self.output.spark.createDataFrame([], _OUTING_COLUMNS)

@@ -10,8 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from catchwork.sinks.merged import MergedTable
 from catchwork.sinks.tables import OutputFolder
-from catchwork.sinks.upserts import UpsertTable
 from catchwork.sources.tables import SCHEMAS
 from catchwork.storage import child, literal, scratch_folder
 
@@ -19,9 +19,9 @@ from catchwork.storage import child, literal, scratch_folder
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 
-def read_feed(spark: SparkSession, inbox: str, table: str) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream with the schema of an input table."""
-    return spark.readStream.schema(SCHEMAS[table]).options(**ANY_FILE_AGE).parquet(literal(inbox))
+def read_feed(spark: SparkSession, inbox: str, columns: str) -> DataFrame:
+    """The Parquet files that arrive in a folder, as a stream with a fixed schema."""
+    return spark.readStream.schema(columns).options(**ANY_FILE_AGE).parquet(literal(inbox))
 
 
 def without_copies(stream: DataFrame) -> DataFrame:
@@ -37,22 +37,21 @@ def without_copies(stream: DataFrame) -> DataFrame:
     return stream.mapInArrow(thin_out, stream.schema.toNullable()).dropDuplicates()
 
 
-def in_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    """Hand each batch of a stream without state to `handle`, which must be safe to repeat."""
-    return stream.writeStream.foreachBatch(handle)
+def in_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append") -> DataStreamWriter:
+    """Hand each batch of a stream to `handle`, which must be safe to repeat.
+
+    If the stream has state, `handle` must compute the batch exactly once, for only that moves the state on.
+    """
+    return stream.writeStream.outputMode(mode).foreachBatch(handle)
 
 
-def upserting(aggregated: DataFrame, table: UpsertTable) -> DataStreamWriter:
+def merging(aggregated: DataFrame, table: MergedTable) -> DataStreamWriter:
     """Store the groups of a streaming aggregate that each batch changes."""
 
-    def store(changed: DataFrame, batch: int) -> None:
-        if batch < table.next_batch():
-            # The table has this batch already, but the state moves on only when the rows are read.
-            changed.write.format("noop").mode("append").save()
-        else:
-            table.apply(batch, changed)
+    def merge(changed: DataFrame, batch: int) -> None:
+        table.merge(batch, changed)
 
-    return aggregated.writeStream.outputMode("update").foreachBatch(store)
+    return in_batches(aggregated, merge, "update")
 
 
 def appending(stream: DataFrame, path: str) -> DataStreamWriter:
@@ -70,7 +69,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def writers(self, *streams: DataFrame) -> dict[str, DataStreamWriter]:
-        """The job's streaming queries by name, given one stream per table in `feeds`."""
+        """The job's streaming queries by name, given one stream per table in `feeds`. One may feed a later one."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -78,23 +77,23 @@ class StreamJob(ABC):
 
     def open_feeds(self, *inboxes: str) -> list[DataFrame]:
         """One stream per feed, from the folders in which their files arrive."""
-        return [read_feed(self.output.spark, inbox, table) for inbox, table in zip(inboxes, self.feeds, strict=True)]
+        feeds = zip(inboxes, self.feeds, strict=True)
+        return [read_feed(self.output.spark, inbox, SCHEMAS[table]) for inbox, table in feeds]
+
+    def _start(self, name: str, writer: DataStreamWriter, **trigger: str | bool) -> StreamingQuery:
+        return writer.option("checkpointLocation", self.output.path("checkpoints", name)).trigger(**trigger).start()
 
     def start(self, *streams: DataFrame, **trigger: str | bool) -> list[StreamingQuery]:
         """Start the job with a trigger such as `processingTime='5 minutes'`."""
-        return [
-            writer.option("checkpointLocation", self.output.path("checkpoints", name)).trigger(**trigger).start()
-            for name, writer in self.writers(*streams).items()
-        ]
+        return [self._start(name, writer, **trigger) for name, writer in self.writers(*streams).items()]
 
     def catch_up(self, *inboxes: str) -> DataFrame:
         """Process whatever has arrived in the feeds' folders since the last run, and return the result."""
-        running = self.start(*self.open_feeds(*inboxes), availableNow=True)
-        try:
-            for query in running:
+        for name, writer in self.writers(*self.open_feeds(*inboxes)).items():
+            query = self._start(name, writer, availableNow=True)
+            try:
                 query.awaitTermination()
-        finally:
-            for query in running:
+            finally:
                 query.stop()
         return self.result()
 

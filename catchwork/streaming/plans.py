@@ -13,8 +13,8 @@ from catchwork.plans.distribution.drop_folders import check_headers
 from catchwork.plans.distribution.facility import MEASURES, facility_rows
 from catchwork.plans.distribution.worker import HOUSEHOLD_KEY, split_by_creator
 from catchwork.session import together
+from catchwork.sinks.merged import MergedTable
 from catchwork.sinks.tables import OutputFolder
-from catchwork.sinks.upserts import UpsertTable
 from catchwork.sources.csv_files import CSV_SUFFIX, has_columns, read_csv_lines
 from catchwork.sources.exports import (
     FACILITY_PLAN_NEEDS,
@@ -26,12 +26,13 @@ from catchwork.sources.exports import (
     newest_files,
     parse_exports,
 )
-from catchwork.storage import literal, materialize
-from catchwork.streaming.job import ANY_FILE_AGE, StreamJob, in_batches, upserting, without_copies
+from catchwork.storage import literal, make_folder, materialize
+from catchwork.streaming.job import ANY_FILE_AGE, StreamJob, in_batches, merging, read_feed, without_copies
 
 FILES_PER_BATCH = 10_000
 
 _MEASURE_COLUMNS = ", ".join(f"{measure} bigint" for measure in MEASURES)
+_VISIT_COLUMNS = "created_by string, household_id string, row_order bigint, members bigint"
 _FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -43,7 +44,7 @@ class LiveFacilityPlan(StreamJob):
     def __init__(self, output: OutputFolder):
         super().__init__(output)
         columns = f"facility string, {_MEASURE_COLUMNS}, last_synced_at timestamp"
-        self._plan = UpsertTable(output.folder("plan"), ["facility"], columns)
+        self._plan = MergedTable(output, "plan", ["facility"], columns)
 
     def writers(self, registrations: DataFrame) -> dict[str, DataStreamWriter]:
         rows = facility_rows(registrations)
@@ -61,7 +62,7 @@ class LiveFacilityPlan(StreamJob):
                 F.max("synced_at").alias("last_synced_at"),
             )
         )
-        return {"plan": upserting(totals, self._plan)}
+        return {"plan": merging(totals, self._plan)}
 
     def result(self) -> DataFrame:
         return (
@@ -72,38 +73,45 @@ class LiveFacilityPlan(StreamJob):
 
 
 class LiveWorkerPlan(StreamJob):
-    """Each worker's need without repeats. A correction takes back what the row it replaces had added."""
+    """Each worker's need without repeats. A correction takes back what the row it replaces had added.
+
+    A first query reduces each batch to one visit per worker and household, however often one was sent. A second keeps
+    those visits as its state, and reports how the one that counts has changed.
+    """
 
     feeds = ("registrations",)
 
     def __init__(self, output: OutputFolder):
         super().__init__(output)
-        counted = "created_by string, household_id string, row_order bigint, members bigint"
-        self._households = UpsertTable(output.folder("households"), HOUSEHOLD_KEY, counted)
-        self._plan = UpsertTable(output.folder("plan"), ["created_by"], f"created_by string, {_MEASURE_COLUMNS}")
+        self._plan = MergedTable(output, "plan", ["created_by"], f"created_by string, {_MEASURE_COLUMNS}")
+        self._visits = output.path("visits")
 
     def writers(self, registrations: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"plan": in_batches(registrations, self._merge)}
-
-    def _merge(self, uploads: DataFrame, batch: int) -> None:
+        make_folder(self.output.spark, self._visits)
+        visits = read_feed(self.output.spark, self._visits, _VISIT_COLUMNS)
+        # In a stream this is the time of the batch, even when that is repeated, so it tells its rows from earlier ones.
+        this_batch = F.current_timestamp()
+        visit = F.struct("row_order", "members", this_batch.alias("batch"))
+        seen = visits.withColumn("visit", visit).groupBy(HOUSEHOLD_KEY).agg(F.collect_list("visit").alias("visits"))
+        earlier = F.filter("visits", lambda known: known["batch"] != this_batch)
+        added, taken_back = (self._shares(F.array_max(known)["members"]) for known in (F.col("visits"), earlier))
+        changes = seen.select("created_by", *((added[name] - taken_back[name]).alias(name) for name in MEASURES))
+        return {"visits": in_batches(registrations, self._reduce), "plan": in_batches(changes, self._add, "update")}
+
+    def _reduce(self, uploads: DataFrame, batch: int) -> None:
         attributed, rejects = split_by_creator(uploads)
-        visits = attributed.select(*HOUSEHOLD_KEY, "row_order", "members").fillna(0, "members")
-        counted = self._households.read(matching=visits.select(HOUSEHOLD_KEY))
-        newer = (
-            keep_last(visits, HOUSEHOLD_KEY)
-            .join(counted.toDF(*HOUSEHOLD_KEY, "old_row", "old_members"), HOUSEHOLD_KEY, "left")
-            .where(F.isnull("old_row") | (F.col("row_order") > F.col("old_row")))
-        )
-        newer, _ = together(
-            uploads.sparkSession, lambda: materialize(newer), lambda: self.output.write_batch("rejects", batch, rejects)
+        visits = keep_last(attributed.select(*HOUSEHOLD_KEY, "row_order", "members"), HOUSEHOLD_KEY).fillna(0)
+        # A visit that a repeated batch appends again changes nothing.
+        together(
+            uploads.sparkSession,
+            lambda: visits.write.mode("append").parquet(self._visits),
+            lambda: self.output.write_batch("rejects", batch, rejects),
         )
 
-        added, taken_back = self._shares(F.col("members")), self._shares(F.col("old_members"))
-        deltas = newer.select("created_by", *((added[name] - taken_back[name]).alias(name) for name in MEASURES))
-        workers = self._plan.read(matching=newer.select("created_by")).unionByName(deltas)
-        # The plan goes first: once the households are stored, a repeated batch finds nothing newer.
-        self._plan.apply(batch, workers.groupBy("created_by").agg(*(F.sum(name).alias(name) for name in MEASURES)))
-        self._households.apply(batch, newer)
+    def _add(self, changes: DataFrame, batch: int) -> None:
+        sums = [F.sum(name).alias(name) for name in MEASURES]
+        added = materialize(changes.groupBy("created_by").agg(*sums))
+        self._plan.merge(batch, added.unionByName(self._plan.read(matching=added)).groupBy("created_by").agg(*sums))
 
     @staticmethod
     def _shares(members: Column) -> dict[str, Column]:
@@ -130,7 +138,7 @@ class LiveFolderTotals(StreamJob):
             "folder string, file_name string, modified_at timestamp, "
             "ok_rows bigint, rejected_rows bigint, population bigint, nets bigint"
         )
-        self._totals = UpsertTable(output.folder("totals"), ["folder"], columns)
+        self._totals = MergedTable(output, "totals", ["folder"], columns)
 
     def writers(self, lines: DataFrame) -> dict[str, DataStreamWriter]:
         return {"totals": in_batches(lines, self._replace)}
@@ -138,7 +146,7 @@ class LiveFolderTotals(StreamJob):
     def _replace(self, lines: DataFrame, batch: int) -> None:
         unusable = check_headers(lines.where(is_csv())).where(F.col("missing_for_facility_plan") != "")
         usable = export_files(lines).join(export_layouts(lines), FILE_KEY).where(has_columns(*FACILITY_PLAN_NEEDS))
-        stored = self._totals.read(matching=lines.select("folder")).select(*FILE_KEY, "modified_at")
+        stored = self._totals.read(matching=usable).select(*FILE_KEY, "modified_at")
         # Only a file that beats the stored one is parsed; a stored one has no layout.
         winners = newest_files(usable.unionByName(stored, allowMissingColumns=True)).where(F.isnotnull("places"))
         winners, _ = together(
@@ -153,7 +161,7 @@ class LiveFolderTotals(StreamJob):
             total("members").alias("population"),
             F.sum(nets_for("members")).alias("nets"),
         )
-        self._totals.apply(batch, winners.join(sums, FILE_KEY, "left").fillna(0))
+        self._totals.merge(batch, winners.join(sums, FILE_KEY, "left").fillna(0))
 
     def result(self) -> DataFrame:
         return self._totals.read().drop("modified_at").withColumns(bale_columns())

@@ -13,7 +13,7 @@ from catchwork.plans.households.registry import HouseholdRegistry, run_registry_
 from catchwork.plans.locations import sync
 from catchwork.plans.metadata import pulls
 from catchwork.sinks.groups import GroupedTable
-from catchwork.sinks.upserts import UpsertTable
+from catchwork.sinks.merged import MergedTable
 from catchwork.sources.snapshots import UnreadableSnapshot
 from catchwork.sources.tables import read_table, read_tables
 from tests.support import NOON, rows_of, table
@@ -152,7 +152,7 @@ def test_registry_survives_a_stop_a_late_visit_and_a_replayed_batch(spark, outpu
     registry = HouseholdRegistry(output)
     registry.merge_all(batches[:1])
     with monkeypatch.context() as stopped, pytest.raises(ZeroDivisionError):
-        stopped.setattr(UpsertTable, "apply", lambda *_: 1 / 0)
+        stopped.setattr(MergedTable, "merge", lambda *_: 1 / 0)
         registry.merge_all(batches)
     assert rows_of(registry.current(), "household_id members uploads") == [("H1", 5, 1)]
 

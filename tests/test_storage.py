@@ -11,7 +11,8 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from catchwork import storage
-from catchwork.sinks import groups, upserts
+from catchwork.sinks import groups
+from catchwork.sinks.merged import MergedTable
 from catchwork.sources.tables import as_table
 from tests.support import rows_of
 
@@ -38,27 +39,22 @@ def test_a_cluster_must_name_its_shared_folder():
         storage.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_upserts_apply_each_batch_once_across_merges(spark, output, monkeypatch):
-    monkeypatch.setattr(upserts, "BATCHES_PER_MERGE", 2)
-    table = upserts.UpsertTable(output, ["key"], COLUMNS)
-    expected = {}
-    for batch, (changed, removed) in enumerate([("abc", ""), ("a", "b"), ("d", ""), ("b", "c"), ("", "a"), ("", "")]):
-        for value in (batch, -1):
-            rows = (spark.createDataFrame([(key, value) for key in keys], COLUMNS) for keys in (changed, removed))
-            table.apply(batch, *rows)
-        expected = {key: value for key, value in expected.items() if key not in removed} | dict.fromkeys(changed, batch)
-        assert dict(rows_of(table.read())) == expected
+def test_measures_come_with_the_write_even_without_rows(spark):
+    numbers = spark.range(10)
+    stored, count, odd = storage.materialize_measured(numbers, F.count("*"), F.sum(F.col("id") % 2))
+    assert (stored.count(), count, odd) == (10, 10, 5)
+    nothing = numbers.groupBy("id").count().where("count > 1").join(numbers, "id")
+    assert storage.materialize_measured(nothing, F.count("*"), F.max("id"))[1:] == (0, None)
 
 
-def test_a_small_lookup_reads_only_part_of_a_large_table(spark, output, settings):
-    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "32"})
-    table = upserts.UpsertTable(output, ["key"], COLUMNS)
-    table.apply(0, spark.range(400_000).selectExpr("CAST(id AS STRING) AS key", "1 AS value"))
-    settings({"spark.sql.adaptive.enabled": "false"})
-    found = table.read(matching=spark.createDataFrame([("7",), ("none",)], "key string"))
-    assert list(map(tuple, found.collect())) == [("7", 1)]
-    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert 0 < scan.metrics().apply("numOutputRows").value() < 40_000
+def test_each_batch_is_merged_once_into_a_plain_table(spark, output):
+    table, expected = MergedTable(output, "values", ["key"], COLUMNS), {}
+    for batch, changed in enumerate(["abc", "a", "", "bd"]):
+        for value in (batch, -1):
+            table.merge(batch, spark.createDataFrame([(key, value) for key in changed], COLUMNS))
+        expected |= dict.fromkeys(changed, batch)
+        assert rows_of(table.read()) == rows_of(as_table(spark, output.path("values"))) == sorted(expected.items())
+    assert rows_of(table.read(matching=spark.createDataFrame([("c",), ("none",)], "key string"))) == [("c", 0)]
 
 
 def test_a_passing_folder_is_gone_afterwards(spark):
@@ -68,13 +64,14 @@ def test_a_passing_folder_is_gone_afterwards(spark):
 
 
 def test_an_unfinished_batch_is_not_read(spark, output):
-    table = upserts.UpsertTable(output, ["key"], COLUMNS)
-    table.apply(0, spark.createDataFrame([("a", 1)], COLUMNS))
-    cut = Path(output.path("000000000001-buckets"))
+    table = MergedTable(output, "values", ["key"], COLUMNS)
+    table.merge(0, spark.createDataFrame([("a", 1)], COLUMNS))
+    cut = Path(output.path("values", "version=2"))
     cut.mkdir()
+    (cut / "_batch-1").touch()
     (cut / "part-0.parquet").write_text("a file that a stopped write left behind")
     assert rows_of(table.read()) == [("a", 1)]
-    table.apply(1, spark.createDataFrame([("a", 2)], COLUMNS))
+    table.merge(1, spark.createDataFrame([("a", 2)], COLUMNS))
     assert rows_of(table.read()) == [("a", 2)]
 
 

@@ -6,9 +6,9 @@ from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import DataStreamWriter
 
 from catchwork.operators.batches import by_key
-from catchwork.sinks.upserts import UpsertTable
 from catchwork.sources.exports import EXPORT_HEADERS, FACILITY_PLAN_NEEDS
 from catchwork.sources.tables import read_table
 from catchwork.statements import statement
@@ -37,24 +37,33 @@ def test_a_restart_loses_nothing_and_counts_nothing_twice(spark, datasets, tmp_p
     if job is runner.run_live_district_hours:
         inputs.append(f"{folder}/org_units.parquet")
 
-    store, stops = UpsertTable.apply, []
+    for_each_batch, stops, stopped = DataStreamWriter.foreachBatch, [], set()
 
-    def store_and_stop_once(self, batch, *rows, **more):
-        store(self, batch, *rows, **more)
-        if batch == 1 and not stops:
-            stops.append(batch)
-            raise RuntimeError("stopped between storing a batch and committing it")
+    def stopping_once(writer: DataStreamWriter, store) -> DataStreamWriter:
+        def store_and_stop_once(rows, batch: int) -> None:
+            store(rows, batch)
+            if batch == 1 and store.__name__ not in stopped:
+                stopped.add(store.__name__)
+                stops[:] = [batch]
+                raise RuntimeError("stopped between storing a batch and committing it")
+
+        return for_each_batch(writer, store_and_stop_once)
+
+    def run_to_the_end():
+        """Each of a job's queries is stopped once."""
+        before = len(stopped)
+        try:
+            return job(spark, *inputs, str(tmp_path / "output"))
+        except StreamingQueryException:
+            assert len(stopped) == before + 1
+            return run_to_the_end()
 
-    monkeypatch.setattr(UpsertTable, "apply", store_and_stop_once)
+    monkeypatch.setattr(DataStreamWriter, "foreachBatch", stopping_once)
     for batch in range(3):
         for feed in feeds:
             rows = by_key(read_table(spark, folder, feed), SCATTERED_BY.get(feed, ["row_order"]), 3)[batch]
             rows.write.mode("append").parquet(str(tmp_path / feed))
-        try:
-            result = job(spark, *inputs, str(tmp_path / "output"))
-        except StreamingQueryException:
-            assert stops == [batch]
-            result = job(spark, *inputs, str(tmp_path / "output"))
+        result = run_to_the_end()
         if job is runner.run_live_distinct_forms and batch == 1:
             # This job has Spark's own file sink. A stop between writing and committing leaves no commit on file.
             for commit in (tmp_path / "output").glob("checkpoints/forms/commits/*1*"):
@@ -64,6 +73,17 @@ def test_a_restart_loses_nothing_and_counts_nothing_twice(spark, datasets, tmp_p
     assert contents(result.toArrow()) == contents(connect(folder).sql(statement(name)).to_arrow_table())
 
 
+def test_a_correction_takes_back_its_household_and_an_older_row_changes_nothing(spark, output):
+    def visits(*rows: tuple):
+        columns = "created_by row_order household_id members"
+        return table(spark, "registrations", columns, *(("w", *row) for row in rows))
+
+    batches = [visits((2, "H1", 8), (3, None, 0)), visits((5, "H1", 1), (4, "H1", 6)), visits((1, None, 9))]
+    plan = LiveWorkerPlan(output).backfill(batches)
+    assert rows_of(plan, "households population unallocated nets") == [(2, 1, 1, 1)]
+    assert rows_of(output.read("plan"), "created_by nets") == [("w", 1)]
+
+
 def test_a_late_row_joins_two_outings(spark, output):
     def visits(*minutes: int):
         return table(
