@@ -25,23 +25,23 @@ def readable_text(text: Column | str = "text") -> Column:
     return F.make_valid_utf8(or_empty(text))
 
 
-def portions(batches: Iterable[pa.RecordBatch], column: str | int) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches that hold about `PORTION_BYTES` in that column."""
+def portions(batches: Iterable[pa.RecordBatch], column: str | int, share: float = 1) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that hold about `PORTION_BYTES`, or that share of them, in that column."""
     for batch in batches:
         starts = flat(batch.column(column))[1][:-1]
-        bounds = run_bounds(starts // PORTION_BYTES)
+        bounds = run_bounds(starts // int(share * PORTION_BYTES))
         for first, stop in zip(bounds, bounds[1:]):
             yield batch[first:stop]
     # Workers are used again, and Arrow would keep all the memory that their largest task needed.
     pa.default_memory_pool().release_unused()
 
 
-def text_function(compute: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
+def text_function(compute: Callable[..., pa.Array], result_type: str, share: float = 1) -> Callable[..., Column]:
     """A column function from one over Arrow arrays, which is called on portions sized by its first argument."""
 
     @F.arrow_udf(result_type)
     def over_portions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for portion in portions(map(pa.RecordBatch.from_struct_array, batches), 0):
+        for portion in portions(map(pa.RecordBatch.from_struct_array, batches), 0, share):
             yield compute(*portion.columns)
 
     return lambda *columns: over_portions(F.struct(*(value.alias(f"_{n}") for n, value in enumerate(columns))))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from catchwork.llm.arrays import portions, readable_text
 from catchwork.llm.tables import stored
-from catchwork.llm.terms import SparseRows, count_terms, places_in
+from catchwork.llm.terms import PORTION_SHARE, SparseRows, count_terms, places_in
 
 # A term's lean counts only as far as it exceeds chance by this many standard errors.
 STANDARD_ERRORS = 3.0
@@ -44,7 +44,7 @@ class CorpusFrequencies:
 
 
 def _holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for portion in portions(batches, "text"):
+    for portion in portions(batches, "text", PORTION_SHARE):
         counts, hashes = count_terms(portion["text"])
         yield pa.record_batch([hashes, np.bincount(counts.term)], ["term", "texts"])
 
@@ -92,8 +92,8 @@ class Vocabulary:
     def split(self, counts: SparseRows, hashes: np.ndarray) -> tuple[SparseRows, SparseRows]:
         """The counts of these terms, by their places here, and the counts of all others, by their hashes."""
         places = places_in(self._terms, hashes)[counts.term]
-        others = counts.where(np.flatnonzero(places < 0))
-        return counts._replace(term=places).where(np.flatnonzero(places >= 0)), others._replace(term=hashes[others.term])
+        known, others = counts._replace(term=places).where(places >= 0), counts.where(places < 0)
+        return known, others._replace(term=hashes[others.term])
 
     def directions(self, counts: SparseRows, texts: int) -> tuple[SparseRows, np.ndarray]:
         """The weights of these terms in so many texts, scaled to length 1, and the lengths that they had."""

@@ -12,6 +12,8 @@ from catchwork.llm.arrays import bounds_of, flat, ranges, run_bounds, scramble
 
 # A word also counts as a stem of its first so many letters, which covers endings that no example had.
 STEM_LETTERS = (3, 5)
+# Terms and their postings take far more memory than their texts, so tasks take this share of a usual portion.
+PORTION_SHARE = 1 / 3
 
 
 class SparseRows(NamedTuple):

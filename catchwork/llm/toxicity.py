@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catchwork.llm.arrays import bounds_of, readable_text, text_function
@@ -31,7 +31,7 @@ from catchwork.llm.term_weights import (
     each_term,
     example_weights,
 )
-from catchwork.llm.terms import SparseRows, count_terms
+from catchwork.llm.terms import PORTION_SHARE, SparseRows, count_terms
 
 MOST_EXAMPLES = 3_072
 # An example has one posting for each of its distinct terms. A posting adds 40 bytes to the index at most.
@@ -40,7 +40,7 @@ NEIGHBOURS = 15
 TOXIC_SCORE = 0.3
 # An example's say in the vote is its cosine to this power.
 NEARNESS_POWER = 3
-# Every text has the benefit of the doubt, with the say of a clean example at this cosine. So distant ones decide nothing.
+# Every text gets the say of one clean example at this cosine on its side, so that distant examples decide nothing.
 DOUBT_COSINE = 0.2
 
 _BLOCK = (
@@ -153,6 +153,14 @@ def _inverted(vocabulary: Vocabulary, examples: pa.Table) -> pa.Table:
     return pa.table([pa.ListArray.from_arrays([0, len(part)], part) for part in block], Block._fields)
 
 
+def _drawn(labels: DataFrame, count: int, most: int) -> DataFrame:
+    """The first of `count` labels in the order of a hash, so many at most, each with its `place` in that order."""
+    lot = F.xxhash64("doc_id")
+    # Thinning by hash first keeps all but about twice the sample out of the one task that cuts it to size.
+    first = labels.where(F.pmod(lot, F.lit(count + 1)) <= 2 * most).orderBy(lot, "doc_id").limit(most)
+    return first.withColumn("place", F.monotonically_increasing_id())
+
+
 def _sampled_texts(docs: DataFrame, labels: DataFrame, most: int, store: Store) -> tuple[DataFrame, float]:
     """The counted terms of each distinct sampled text, and the share of all labelled documents that is toxic.
 
@@ -160,12 +168,10 @@ def _sampled_texts(docs: DataFrame, labels: DataFrame, most: int, store: Store)
     """
     shares = labels.groupBy("doc_id").agg(F.avg(F.col("toxic").cast("int")).alias("toxic")).dropna()
     shares = store(shares.join(docs.select("doc_id").hint("merge"), "doc_id", "semi"))
-    is_toxic, lot = F.col("toxic") >= 0.5, F.xxhash64("doc_id")
+    is_toxic = F.col("toxic") >= 0.5
     toxic, clean, share = shares.agg(F.count_if(is_toxic), F.count_if(~is_toxic), F.avg("toxic")).first()
-    # Thinning each kind by hash first keeps all but about twice the sample out of the task that puts it in order.
-    thinned = shares.where(F.pmod(lot, F.when(is_toxic, toxic + 1).otherwise(clean + 1)) <= 2 * most)
-    place = F.row_number().over(Window.partitionBy(is_toxic).orderBy(lot, "doc_id"))
-    drawn = thinned.withColumn("place", place).orderBy("place", F.desc("toxic")).limit(most)
+    both = _drawn(shares.where(is_toxic), toxic, most).union(_drawn(shares.where(~is_toxic), clean, most))
+    drawn = both.orderBy("place", F.desc("toxic")).limit(most)
     found = docs.select("doc_id", readable_text().alias("text")).join(F.broadcast(drawn), "doc_id")
     texts = found.groupBy("text").agg(
         F.min("doc_id").cast("bigint").alias("doc_id"), F.avg("toxic").alias("toxic"), F.min("place").alias("place")
@@ -225,7 +231,7 @@ def train_toxicity_model(
 def _judged(docs: DataFrame, model: ToxicityModel, key: Column, store: Store) -> DataFrame:
     """The `key`, `score` and `evidence` of each row."""
     shared = model.examples
-    search = text_function(lambda texts: _IndexedExamples.of(shared).search(texts), _FOUND)
+    search = text_function(lambda texts: _IndexedExamples.of(shared).search(texts), _FOUND, PORTION_SHARE)
     rows = docs.select(F.monotonically_increasing_id(), key, search(readable_text())).toDF("row", "key", "found")
     found = store(rows.select("row", "key", "found.*"), bulky=True)
 
