@@ -40,9 +40,9 @@ ACCEPTED_SCORE = 80
 CHARACTERS_PER_EDIT = 100 // (100 - ACCEPTED_SCORE)
 # With fewer choices than this in a scope, building the seed index costs more than it saves.
 INDEXED_CHOICES = 16_384
-# Each letter that a name may lose multiplies the clusters that it tries. So the branch and bound allows one for every
+# Each edit that a name may need multiplies the clusters that it tries. So the branch and bound allows one for every
 # factor of this many choices in a scope; beyond that, a scan is cheaper.
-CHOICES_PER_LOST_LETTER = 12
+CHOICES_PER_EDIT = 12
 LEAST_BOUNDED_SCORE = 50
 LONGEST_BOUNDED_NAME = 64
 TILE_NAMES = 512
@@ -62,10 +62,12 @@ class Scorer:
     # The greatest score of a pair in which only that percentage of the shorter text needs no edit.
     ceiling: Callable[[Column], Column]
     cluster_ceiling: Ceiling
+    # The edits that can hide behind one lost letter of the shorter text.
+    edits_per_letter: int
 
 
-EDIT = Scorer(edit_score, edit_tile, F.floor, edit_ceiling)
-BLOCKS = Scorer(block_score, block_tile, lambda fit: F.ceil(50 + fit / 2), block_ceiling)
+EDIT = Scorer(edit_score, edit_tile, F.floor, edit_ceiling, edits_per_letter=1)
+BLOCKS = Scorer(block_score, block_tile, lambda fit: F.ceil(50 + fit / 2), block_ceiling, edits_per_letter=2)
 SCORERS = {"edit": EDIT, "blocks": BLOCKS}
 
 
@@ -245,7 +247,8 @@ def leading_pairs(
     names: DataFrame, choices: DataFrame, scorer: Scorer = EDIT, places: int | None = 1, floor: Column | int = 0
 ) -> DataFrame:
     """Scored pairs that hold each name's first `places` choices, or all of them, from its `floor` up."""
-    most_lost = F.greatest(F.floor(F.log(float(CHOICES_PER_LOST_LETTER), "count")), F.lit(1)).alias("most_lost")
+    most_edits = F.greatest(F.floor(F.log(float(CHOICES_PER_EDIT), "count")), F.lit(1))
+    most_lost = units_needed(most_edits, scorer.edits_per_letter).alias("most_lost")
     large = choices.groupBy("scope").count().where(F.col("count") >= INDEXED_CHOICES).select("scope", most_lost)
     large_scopes, rounds = materialize_measured(large, F.max("most_lost"))
     if not rounds:

@@ -1,22 +1,26 @@
 """Candidates for partial matches by branch and bound, without comparing a name with every choice.
 
-A partial score compares the shorter text with a stretch of the longer. Whatever the two lose in their first letters
-they cannot win back, so those letters put a ceiling on the score. Stretches that start alike are therefore one
-cluster, and the clusters form a tree whose every level knows a few more letters. A name goes down that tree by
-equi-joins, and leaves a cluster for good when its ceiling is below the name's floor.
+A partial score compares the shorter text with an equally long stretch of the longer. Whatever the two lose in their
+first letters they cannot win back, so those letters put a ceiling on the score. Stretches that start alike are
+therefore one cluster, and the clusters form a tree whose every level knows a few more letters. A name goes down that
+tree by equi-joins, and leaves a cluster for good when its ceiling is below the name's floor.
 
-A scope has only so many different starts of a few letters, however many choices it has. So the work for a name grows
-ever more slowly with the scope, as long as its floor allows few lost letters.
+All texts are also read backwards, and a pair has to be found only from the end at which it fits better (Mihov and
+Schulz, 2004). So every edit in the first half counts twice, which prunes the tree near its root.
+
+A scope has only so many different starts of a few letters, however many choices it has. The work for a name therefore
+grows ever more slowly with the scope, as long as its floor allows few edits.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from catchwork.functions.numbers import whole_times
+from catchwork.functions.numbers import units_needed, whole_times
 from catchwork.operators.keyed import spread
 from catchwork.storage import materialize
 
@@ -27,66 +31,112 @@ ROOT_LANES = 64
 
 # A stretch of a choice takes its length from the name. Whole choices, which a longer name may hold, go by their own.
 _ANY_LENGTH = 0
-_CLUSTER = ["scope", "length", "start"]
+_TREE = ["scope", "backwards", "length"]
+_FILLER = "\0"
+
+
+class Glimpse(NamedTuple):
+    """One text of a pair as a `whole`, and the `start` of the equally long other, of `depth` letters at most.
+
+    `backwards` is 1 if both are read from their ends, else 0. `at_end` says that the stretch may end the longer text.
+    """
+
+    whole: Column
+    start: Column
+    depth: int
+    backwards: Column
+    at_end: Column
+
+    @property
+    def size(self) -> Column:
+        """The length of both texts."""
+        return F.length(self.whole)
+
+    @property
+    def beside_start(self) -> Column:
+        """As many first letters of the whole text as are known of the other."""
+        return F.left(self.whole, F.length(self.start))
+
+    @property
+    def least_edits(self) -> Column:
+        """The edits that the pair needs at least, if its first half is the better one. A tie goes forwards."""
+        half, reach = F.left(self.start, whole_times(self.size + 1 - self.backwards, 2).cast("int")), 2 * self.depth
+        # The filler takes up, at a fixed cost, whatever follows the part of the whole text that fits the half best.
+        return 2 * (F.levenshtein(F.left(self.whole, F.lit(reach)), _filled(half, reach)) - reach) + self.backwards
 
-# The greatest score, given the first letters of both texts, as many of each and `depth` at most, the length of the
-# shorter text, and the least and the most letters that the stretch of the longer can have.
-Ceiling = Callable[[Column, Column, int, Column, Column, Column], Column]
 
+Ceiling = Callable[[Glimpse], Column]
 
-def edit_ceiling(one: Column, other: Column, depth: int, size: Column, least: Column, most: Column) -> Column:
+
+def _filled(text: Column, letters: int) -> Column:
+    return F.concat(text, F.lit(_FILLER * letters))
+
+
+def edit_ceiling(seen: Glimpse) -> Column:
     """Equally long texts need at least the edits that their equally long starts do."""
-    return F.when(most >= size, whole_times(100 * (size - F.levenshtein(one, other)), size))
+    edits = F.greatest(F.levenshtein(seen.beside_start, seen.start), seen.least_edits)
+    return whole_times(100 * (seen.size - edits), seen.size)
+
 
+def block_ceiling(seen: Glimpse) -> Column:
+    """Blocks hold no more letters than the longest common subsequence. A stretch at the end may also be cut short."""
+    # With room around each letter of one text, the edits fall by one for every letter that the other has in common.
+    letters = (_filled(F.substring(seen.start, at + 1, 1), seen.depth) for at in range(seen.depth))
+    spaced = F.concat(_filled(F.lit(""), seen.depth), *letters)
+    matched = seen.size + seen.depth * (seen.depth + 1) - F.levenshtein(seen.beside_start, spaced)
+    uncut = 100 * F.least(matched, seen.size - units_needed(seen.least_edits, 2)) / seen.size
+    return F.round(F.when(seen.at_end, 200 * matched / (seen.size + matched)).otherwise(uncut))
 
-def block_ceiling(one: Column, other: Column, depth: int, size: Column, least: Column, most: Column) -> Column:
-    """Blocks hold no more letters than the longest common subsequence. A stretch may be cut by the text's end."""
-    # With room around each letter of one text, every edit is a letter of the other that has no partner.
-    spaced = F.concat_ws("\0" * depth, F.lit(""), *(F.substring(other, at + 1, 1) for at in range(depth)), F.lit(""))
-    common = F.length(other) + depth * (depth + 1) - F.levenshtein(one, spaced)
-    matched = F.least(size - F.length(one) + common, most)
-    return F.round(200 * matched / (size + F.greatest(matched, F.least(least, size))))
+
+def _both_ways(rows: DataFrame, text: str) -> DataFrame:
+    return rows.select("*", F.posexplode(F.array(text, F.reverse(text))).alias("backwards", "text"))
+
+
+def _ends_its_text() -> Column:
+    return (F.col("backwards") == 1) & (F.col("at") == 1)
 
 
 class PrefixTree:
     """The clusters of a table of choices."""
 
     def __init__(self, choices: DataFrame):
-        whole = F.length("choice")
+        letters = F.length("choice")
         self._stretches = (
-            choices.where(whole > 0)
-            .withColumn("length", F.explode(F.array(F.lit(_ANY_LENGTH), whole)))
-            .withColumn("at", F.explode(F.sequence(F.lit(1), F.when(F.col("length") == whole, 1).otherwise(whole))))
-            .withColumns({"start": F.substr("choice", "at", F.lit(DEPTHS[-1])), "room": whole - F.col("at") + 1})
+            _both_ways(choices.where(letters > 0), "choice")
+            .withColumn("length", F.explode(F.array(F.lit(_ANY_LENGTH), letters)))
+            .withColumn("at", F.explode(F.sequence(F.lit(1), F.when(F.col("length") == letters, 1).otherwise(letters))))
+            .withColumn("start", F.substr("text", "at", F.lit(DEPTHS[-1])))
+        )
+        self._clusters = materialize(
+            self._stretches.withColumn("depth", F.explode(F.lit(list(DEPTHS))))
+            .groupBy("depth", *_TREE, F.left("start", "depth").alias("start"))
+            .agg(F.max(letters - F.col("at") + 1).alias("room"), F.bool_or(_ends_its_text()).alias("ends_choice"))
         )
-        levels = self._stretches.withColumn("depth", F.explode(F.lit(list(DEPTHS))))
-        clusters = levels.withColumn("start", F.left("start", "depth")).groupBy("depth", *_CLUSTER)
-        self._clusters = materialize(clusters.agg(F.min("room").alias("least"), F.max("room").alias("most")))
 
     def descent(self, names: DataFrame, ceiling: Ceiling) -> Iterator[DataFrame]:
         """Level by level, the clusters that each name tries, with the `ceiling` of each."""
-        length, letters, probe = F.col("length"), F.length("name"), F.col("probe")
-        in_choice = length == _ANY_LENGTH
-        size = F.when(in_choice, letters).otherwise(length)
-        room = [F.when(in_choice, F.col(bound)).otherwise(F.length(probe)) for bound in ("least", "most")]
+        letters, in_choice = F.length("name"), F.col("length") == _ANY_LENGTH
+        size = F.when(in_choice, letters).otherwise(F.col("length"))
         probes = (
-            names.where(letters > 0)
+            _both_ways(names.where(letters > 0).select("scope", "name", "floor"), "name")
             .withColumn("length", F.explode(F.sequence(F.lit(_ANY_LENGTH), letters - 1)))
-            .withColumn("at", F.explode(F.sequence(F.lit(1), F.when(in_choice, 1).otherwise(letters))))
-            .select("scope", "name", "floor", "length", F.substr("name", "at").alias("probe"))
+            .withColumn("at", F.explode(F.sequence(F.lit(1), letters - size + 1)))
+            .withColumns({"text": F.substr("text", "at", size), "ends_name": _ends_its_text()})
+            .drop("at")
         )
-        visiting = spread(probes.withColumn("branch", F.pmod(F.hash("name"), ROOT_LANES)), "scope", "length", "branch")
+        visiting = spread(probes.withColumn("branch", F.pmod(F.hash("name"), ROOT_LANES)), *_TREE, "branch")
         branch = F.explode(F.sequence(F.lit(0), F.lit(ROOT_LANES - 1)))
+        at_end = F.when(in_choice, F.col("ends_choice")).otherwise(F.col("ends_name"))
         for depth in DEPTHS:
             level = self._clusters.where(F.col("depth") == depth).withColumn("branch", branch)
-            known = F.left(probe, F.length("start")), F.left("start", F.length(probe))
-            tried = visiting.join(level, ["scope", "length", "branch"])
-            yield (tried := tried.withColumn("ceiling", ceiling(*known, depth, size, *room)))
+            seen = Glimpse(F.col("text"), F.left("start", size), depth, F.col("backwards"), at_end)
+            most = F.when(F.col("room") >= size, ceiling(seen))
+            yield (tried := visiting.join(level, [*_TREE, "branch"]).withColumn("ceiling", most))
             visiting = tried.where("ceiling >= floor").select(*probes.columns, F.col("start").alias("branch"))
             branch = F.left("start", F.lit(depth))
 
     def candidates(self, names: DataFrame, ceiling: Ceiling) -> DataFrame:
         """Each name with every choice whose score may reach the name's `floor`, which must be above 0."""
         *_, leaves = self.descent(names, ceiling)
-        found = leaves.where("ceiling >= floor").join(self._stretches, _CLUSTER)
+        found = leaves.where("ceiling >= floor").join(self._stretches, [*_TREE, "start"])
         return spread(found.select("scope", "name", "choice", "rank", "copies"), "scope", "name", "choice").distinct()

@@ -92,7 +92,7 @@ def _expected_best(names, choices, score) -> list[tuple]:
 def both_paths(request, monkeypatch):
     for limit in ("INDEXED_CHOICES", "TILE_NAMES", "TILE_CHOICES"):
         monkeypatch.setattr(name_matching, limit, request.param)
-    monkeypatch.setattr(name_matching, "CHOICES_PER_LOST_LETTER", 6)
+    monkeypatch.setattr(name_matching, "CHOICES_PER_EDIT", 4)
 
 
 @pytest.mark.parametrize("scorer", BRUTE_FORCE)
@@ -236,7 +236,7 @@ def test_block_pairs_of_short_names_are_found_without_a_scan(spellings, monkeypa
     names, choices, *frames = spellings
     scanned, scan = [], name_matching.scan_leaders
     monkeypatch.setattr(name_matching, "INDEXED_CHOICES", 16)
-    monkeypatch.setattr(name_matching, "CHOICES_PER_LOST_LETTER", 4)
+    monkeypatch.setattr(name_matching, "CHOICES_PER_EDIT", 2)
     monkeypatch.setattr(name_matching, "scan_leaders", lambda *given: scanned.append(given[0]) or scan(*given))
     expected = [
         (scope, name, text, score)
