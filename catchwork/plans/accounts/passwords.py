@@ -5,12 +5,14 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catchwork.functions.names import derived_password
 from catchwork.sinks.tables import OutputFolder
+from catchwork.storage import write_measured
 
 
 @dataclass(frozen=True)
@@ -48,7 +50,7 @@ def password_warnings(plan: DataFrame) -> DataFrame:
 
 def write_warnings(batch: OutputFolder, warnings: DataFrame) -> None:
     """Write a batch's `warnings`, and log how many of its accounts would have no password."""
-    observation = Observation()
-    batch.write("warnings", warnings.observe(observation, F.count_if(F.col("problem") == "no_password").alias("rows")))
-    if missing := observation.get["rows"]:
+    without_password = F.count_if(F.col("problem") == "no_password")
+    _, missing = write_measured(partial(batch.write, "warnings"), warnings, without_password)
+    if missing:
         logging.getLogger(__name__).warning("%d requests have no password; see %s", missing, batch.path("warnings"))

@@ -67,7 +67,7 @@ def _list_in_tasks(folders: DataFrame, count: int) -> DataFrame:
     return folders.repartition(min(count, parallelism(folders.sparkSession)), "folder").mapInArrow(_listed, _COLUMNS)
 
 
-def _list_here(folders: DataFrame, count: int) -> DataFrame:
+def _list_here(folders: DataFrame) -> DataFrame:
     spark = folders.sparkSession
     batches = (_rows(folder, storage.entries(spark, folder)) for (folder,) in folders.collect())
     return spark.createDataFrame(pa.Table.from_batches(batches, _ARROW_COLUMNS), _COLUMNS)
@@ -85,10 +85,11 @@ def list_folder(spark: SparkSession, root: str, with_inner: bool = False) -> Dat
     name. As in Spark, names that start with '_' or '.' are skipped.
     """
     top = storage.qualified(spark, root)
-    list_level = _list_in_tasks if _tasks_can_list(top) else _list_here
+    in_tasks = _tasks_can_list(top)
     folders, count, levels = spark.range(0, 1, 1, 1).select(F.lit(top).alias("folder")), 1, []
     while count and (with_inner or not levels):
-        level, count = storage.materialize_measured(list_level(folders, count), F.count_if("is_folder"))
+        listed = _list_in_tasks(folders, count) if in_tasks else _list_here(folders)
+        level, count = storage.materialize_measured(listed, F.count_if("is_folder"))
         folders = level.where("is_folder").select(entry_path().alias("folder"))
         levels.append(level)
     return reduce(DataFrame.union, levels)

@@ -5,8 +5,9 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from threading import Thread
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -14,6 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+EVENT_WAIT_SECONDS = 10
+
+Measured = tuple[DataFrame, *tuple[Any, ...]]
 
 _RUN_FOLDER = f"catchwork-{uuid.uuid4().hex}"
 
@@ -156,12 +160,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return read_parquet(rows.sparkSession, [path], rows.schema)
 
 
-def materialize_measured(rows: DataFrame, *measures: Column) -> tuple[DataFrame, *tuple[Any, ...]]:
-    """`materialize`, followed by the values of these aggregates, which the write takes along without a further job."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, *(value.alias(f"_{n}") for n, value in enumerate(measures))))
-    values = observation.get
-    return stored, *(values[f"_{n}"] for n in range(len(measures)))
+def write_measured(write: Callable[[DataFrame], DataFrame], rows: DataFrame, *measures: Column) -> Measured:
+    """The table that `write` makes of the rows, and these aggregates, which it takes along without a further job."""
+    observation, names, values = Observation(), [f"_{number}" for number in range(len(measures))], {}
+    stored = write(rows.observe(observation, *(measure.alias(name) for measure, name in zip(measures, names))))
+    # The values come with an event, which a very busy cluster may drop. Then the table has to be read for them.
+    waiting = Thread(target=lambda: values.update(observation.get), daemon=True)
+    waiting.start()
+    waiting.join(EVENT_WAIT_SECONDS)
+    return stored, *(map(values.get, names) if values else stored.agg(*measures).first())
+
+
+def materialize_measured(rows: DataFrame, *measures: Column) -> Measured:
+    """`materialize`, followed by the values of these aggregates."""
+    return write_measured(materialize, rows, *measures)
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:

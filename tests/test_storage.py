@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pathlib import Path
+from threading import Event
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from catchwork import storage
@@ -47,6 +49,12 @@ def test_measures_come_with_the_write_even_without_rows(spark):
     assert storage.materialize_measured(nothing, F.count("*"), F.max("id"))[1:] == (0, None)
 
 
+def test_measures_whose_event_is_lost_are_read_from_the_table(spark, monkeypatch):
+    monkeypatch.setattr(storage, "EVENT_WAIT_SECONDS", 0.1)
+    monkeypatch.setattr(Observation, "get", property(lambda _: Event().wait()))
+    assert storage.materialize_counted(spark.range(10))[1] == 10
+
+
 def test_each_batch_is_merged_once_into_a_plain_table(spark, output):
     table, expected = MergedTable(output, "values", ["key"], COLUMNS), {}
     for batch, changed in enumerate(["abc", "a", "", "bd"]):
