@@ -28,6 +28,10 @@ TRIAL_PAIRS = 8_192
 _SLACK = 1e-5
 
 
+def _chord(angle: float) -> float:
+    return 2 * np.sin(angle / 2)
+
+
 def _squared_distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     return (points * points).sum(axis=1)[:, None] - 2 * points @ centroids.T + (centroids * centroids).sum(axis=1)
 
@@ -36,9 +40,21 @@ def _nearest(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     return (points @ centroids.T - (centroids * centroids).sum(axis=1) / 2).argmax(axis=1)
 
 
-def _k_means(points: np.ndarray, k: int) -> np.ndarray:
-    """Lloyd's steps from the first k points, which must come in random order."""
-    centroids = points[:k].copy()
+def _spaced_seeds(points: np.ndarray, count: int, radius: float) -> np.ndarray:
+    """The first points that are not near each other, filled up with seeds too far out to attract any.
+
+    A second seed among near copies would end up with only itself, in a list that its neighbours do not probe.
+    """
+    seeds = np.full((count, points.shape[1]), 100.0)
+    for number in range(count):
+        if len(points):
+            seeds[number] = points[0]
+            points = points[np.linalg.norm(points - points[0], axis=1) > radius]
+    return seeds
+
+
+def _k_means(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    """Lloyd's steps from these first centroids."""
     for _ in range(CLUSTERING_STEPS):
         nearest, sums = _nearest(points, centroids), np.zeros_like(centroids)
         np.add.at(sums, nearest, points)
@@ -73,10 +89,6 @@ class Quantiser:
         """The length of the vectors that it takes."""
         return self.levels.shape[2]
 
-    @property
-    def _radius(self) -> float:
-        return 2 * np.sin(self.angle / 2)
-
     def _lists_within(self, points: np.ndarray, depth: int, reach: float | None) -> tuple[np.ndarray, ...]:
         """The lists within reach of the points, or for None their own: point, list and residual, by point."""
         point, lists, spent = np.arange(len(points)), np.zeros(len(points), np.int64), np.zeros(len(points))
@@ -135,7 +147,7 @@ class Quantiser:
         distances = np.zeros((len(codes), len(queries)), np.float32)
         for part, codebook, code in zip(parts, self.codebooks, codes.T):
             distances += _squared_distances(codebook, part).astype(np.float32)[code]
-        return distances <= ((self._radius + errors) ** 2 + _SLACK)[:, None]
+        return distances <= ((_chord(self.angle) + errors) ** 2 + _SLACK)[:, None]
 
     def _reach_needed(self, seekers: np.ndarray, sought: np.ndarray) -> np.ndarray:
         needed = np.zeros(len(seekers))
@@ -152,7 +164,7 @@ class Quantiser:
         For a recall of 1 it is the reach that no near pair can exceed.
         """
         if recall >= 1:
-            return replace(self, reach=len(self.levels) * self._radius**2)
+            return replace(self, reach=len(self.levels) * _chord(self.angle) ** 2)
         random = np.random.default_rng(0)
         ones, towards, away = sample[random.integers(len(sample), size=(3, TRIAL_PAIRS))]
         steps = towards - away + 1e-9 * random.standard_normal(ones.shape)
@@ -179,9 +191,10 @@ def train_quantiser(sample: np.ndarray, cosine: float, depth: int, recall: float
     angle, residuals, levels = float(np.arccos(cosine)), sample, []
     width = int(np.clip(len(sample) // VECTORS_PER_CENTROID, 1, CENTROIDS_PER_LEVEL))
     for level in range(depth):
-        levels.append(_k_means(np.roll(residuals, -level * width, axis=0), width))
+        seeds = _spaced_seeds(np.roll(residuals, -level * width, axis=0), width, _chord(angle))
+        levels.append(_k_means(residuals, seeds))
         residuals = residuals - levels[-1][_nearest(residuals, levels[-1])]
     parts = np.array_split(residuals, min(SUBSPACES, sample.shape[1]), axis=1)
-    codebooks = tuple(_k_means(np.ascontiguousarray(part), CODES) for part in parts)
+    codebooks = tuple(_k_means(np.ascontiguousarray(part), part[:CODES]) for part in parts)
     unprobed = Quantiser(angle, np.array(levels), _crowds(sample, angle, least_crowd), codebooks, 0.0)
     return unprobed.with_recall(sample, recall)

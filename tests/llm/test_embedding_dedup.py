@@ -70,7 +70,9 @@ def test_full_recall_equals_comparing_all_pairs(spark, monkeypatch, size):
 
 def test_the_query_finds_nearly_every_link_and_no_false_one(spark, tmp_path):
     rows = [(row["vec_id"], row["embedding"], row["label"]) for row in stored_rows(data_dir("sf0.1"), "embeddings")]
-    copies = turned(unit_rows(np.array([row[1] for row in rows[:1_000]])), np.linspace(0.975, 0.99, 1_000), 5)
+    # No pair lies on the threshold itself, where the last bit of a sum would decide.
+    cosines = np.linspace(0.975, 0.99, 1_000) + 1e-12
+    copies = turned(unit_rows(np.array([row[1] for row in rows[:1_000]])), cosines, 5)
     rows += [(-1 - place, copy, rows[place][2]) for place, copy in enumerate(copies.tolist())]
     embeddings(spark, rows).write.parquet(str(tmp_path / "embeddings.parquet"))
     found = {row.vec_id: row.n_links for row in queries.embedding_near_duplicates(spark, str(tmp_path)).collect()}
@@ -97,6 +99,18 @@ def test_few_probes_and_few_candidates_reach_the_recall(depth):
         assert candidates[np.arange(len(filed)), filed].all() and candidates.mean() < 0.02
 
 
+@pytest.mark.parametrize("scattered", [0, 1_500])
+def test_no_member_of_a_dense_group_is_filed_out_of_reach_of_the_others(scattered):
+    random = np.random.default_rng(8)
+    points = unit_rows(random.standard_normal((scattered + 1, 64)))
+    group = turned(points[:1].repeat(700, axis=0), random.uniform(0.993, 0.999, 700), 9)
+    sample = random.permutation(np.vstack([points[1:], group]))
+    quantiser = train_quantiser(sample, 0.98, 2, embedding_dedup.RECALL, least_crowd=len(sample) + 1)
+    homes, *_ = quantiser.file(group, 2)
+    probes = set(zip(*quantiser.probes(group, homes, 2)))
+    assert all((one, homes[other]) in probes or (other, homes[one]) in probes for one, other in np.ndindex(700, 700))
+
+
 def test_a_constant_label_compares_all_rows(spark):
     rows = embeddings(spark, [(2, [1.0, 0.0], 1), (1, [3.0, 1.0], None), (3, [0.0, 1.0], 1)])
     found = near_duplicate_embeddings(rows, cosine=0.9, label=F.lit(0))
