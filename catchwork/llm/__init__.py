@@ -6,6 +6,8 @@ Documents are rows with a whole-number `doc_id` and a `text`. Unless an operator
 - every row is a document, so a repeated row is a copy, and `doc_id` may repeat or be null;
 - other columns are passed on, except that a column with the name of an output is replaced by it;
 - a table without rows gives a table without rows.
+
+Embeddings are rows with a `vec_id` and an array `embedding`. Their operators say what becomes of odd vectors.
 """
 
 import sys

@@ -217,4 +217,5 @@ def test_every_term_that_leans_to_toxic_counts_however_many_there_are(spark):
     rows = [(number, " ".join([prose(number, 20), *(insults if number < 10 else [])])) for number in range(40)]
     labels = spark.createDataFrame([(number, int(number < 10)) for number in range(40)], "doc_id bigint, toxic int")
     model = train_toxicity_model(documents(spark, rows), labels)
-    assert without_toxic(documents(spark, list(enumerate(insults))), model).isEmpty()
+    scored = score_toxicity(documents(spark, list(enumerate(insults))), model).collect()
+    assert [[near.doc_id < 10 for near in row.evidence] for row in scored] == [[True] * 10] * len(insults)
