@@ -301,7 +301,7 @@ def test_exact_provisioning_reports_what_it_could_not_find(spark, district, outp
     assert rows_of(output.read("failures"), "full_name error") == [("Ben Tembo", "Unknown error")]
     assert csv_lines(output.path("handout")) == [
         "Facility,Full Name,Username,Password,Assigned Org Unit,Phone Number,Email",
-        ",Ada Moyo,adamoyo,made-up-secret,Riverside CA,0001,",
+        "Alpha,Ada Moyo,adamoyo,made-up-secret,Riverside CA,0001,",
     ]
 
 
