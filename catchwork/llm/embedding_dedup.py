@@ -12,7 +12,6 @@ near each other, so their links are counted without comparing them.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
