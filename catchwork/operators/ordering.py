@@ -44,8 +44,9 @@ class _Slices:
         for_all_tasks = min(SLICES_PER_TASK * parallelism(rows.sparkSession), math.ceil(size / LEAST_SLICE_ROWS))
         self._most_cuts = for_all_tasks if size > uncut else 0
         no_cuts = F.array().cast(ArrayType(keyed.schema[_KEY].dataType))
-        self._cuts = self._sample(keyed, size).scalar() if self._most_cuts else no_cuts
-        self.rows = self._search(keyed, _SLICE, lambda cut: cut < F.col(_KEY))
+        self._stored = self._sample(keyed, size) if self._most_cuts else None
+        self._cuts = self._stored.scalar() if self._most_cuts else no_cuts
+        self.rows = self._search(keyed, _SLICE, lambda number: self.cut(number) < F.col(_KEY))
 
     def _sample(self, keyed: DataFrame, size: int) -> DataFrame:
         """A stored array of evenly spaced keys, from a sample whose size follows the number of cuts."""
@@ -59,18 +60,17 @@ class _Slices:
         rows, below = rows.withColumn(name, F.lit(0)), F.col(name)
         for power in reversed(range(self._most_cuts.bit_length())):
             further = below + 2**power
-            rows = rows.withColumn(name, F.when(is_below(self.cut(further - 1)), further).otherwise(below))
+            rows = rows.withColumn(name, F.when(is_below(further - 1), further).otherwise(below))
         return rows
 
     def to_own_slices(self, per_group: DataFrame) -> DataFrame:
         """Each row of a table with one row per group, once for every slice that its group can reach."""
-
-        def group_of(cut: Column) -> Column:
-            return F.when(cut.isNotNull(), F.struct(*(cut[name].alias(name) for name in self._group)))
-
-        keyed = per_group.withColumn(_KEY, F.struct(*self._group))
-        keyed = self._search(keyed, _HOME_SLICE, lambda cut: group_of(cut) < F.col(_KEY))
-        keyed = self._search(keyed, _SLICE, lambda cut: group_of(cut) <= F.col(_KEY))
+        if not self._most_cuts:
+            return per_group.withColumn(_SLICE, F.lit(0))
+        of_cuts = F.transform("cuts", lambda cut: F.struct(*(cut[name].alias(name) for name in self._group)))
+        groups, keyed = self._stored.select(of_cuts).scalar(), per_group.withColumn(_KEY, F.struct(*self._group))
+        keyed = self._search(keyed, _HOME_SLICE, lambda number: F.get(groups, number) < F.col(_KEY))
+        keyed = self._search(keyed, _SLICE, lambda number: F.get(groups, number) <= F.col(_KEY))
         return keyed.select(*per_group.columns, F.explode(F.sequence(_HOME_SLICE, _SLICE)).alias(_SLICE))
 
     def cut(self, number: Column) -> Column:

@@ -124,12 +124,14 @@ def run_facility_plan(spark: SparkSession, registrations: Source, output: str, r
         report.write("rejects", export.quarantine)
 
     rows = facility_rows(export.registrations)
-    (totals, facilities), order = together(
-        spark, lambda: materialize_counted(facility_totals(rows)), lambda: _list_order(rows)
-    )
+
+    def count_and_label() -> tuple[DataFrame, int, DataFrame]:
+        counted = materialize_counted(facility_totals(rows))
+        return *counted, labelled_facilities(*counted)
+
+    (totals, facilities, labels), order = together(spark, count_and_label, lambda: _list_order(rows))
 
     def write_labelled_lists() -> None:
-        labels = labelled_facilities(totals, facilities)
         lists = _as_lists(order.numbered(labels.select("facility", "label")))
         write_lists(report, lists, "facility", lambda: facility_index(labels, facilities))
 

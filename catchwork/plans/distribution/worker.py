@@ -139,12 +139,14 @@ def run_worker_plan(spark: SparkSession, registrations: Source, output: str, run
     (rows, size), _ = together(
         spark, lambda: materialize_counted(worker_rows(export.registrations)), lambda: report.write("rejects", rejects)
     )
-    (totals, workers), order = together(
-        spark, lambda: materialize_counted(worker_totals(rows)), lambda: _list_order(rows, size)
-    )
+
+    def count_and_label() -> tuple[DataFrame, int, DataFrame]:
+        counted = materialize_counted(worker_totals(rows))
+        return *counted, labelled_workers(*counted)
+
+    (totals, workers, labels), order = together(spark, count_and_label, lambda: _list_order(rows, size))
 
     def write_labelled_lists() -> None:
-        labels = labelled_workers(totals, workers)
         lists = _as_lists(order.numbered(labels.select("created_by", "label")))
         write_lists(report, lists, "created_by", lambda: worker_index(labels, workers))
 
