@@ -36,6 +36,7 @@ _OPTION_HELP = {
     "concept_files": "a CSV file, a folder of them, or a Parquet table of their lines",
     "responses": "the delivery log, a Parquet table",
     "batch": "the output folder of a provisioning run",
+    "batch_ids": "the batches of a shared log to report, as their outboxes name them (default: all)",
     "envelope": "the key under which JSON files list their entries",
     "scorer": "'edit', or 'blocks', which is kinder to swapped letters (default: %(default)s)",
     "source_label": "what location descriptions call the tree's own system (default: %(default)s)",

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catchwork.plans.delivery.outcomes import REQUEST_KEY, request_outcomes
+from catchwork.operators.columns import require_columns
+from catchwork.plans.delivery.outcomes import REQUEST_KEY, is_shared, request_key, request_outcomes
 from catchwork.sinks.outbox import CONCEPT, LOCATION, USER_EXACT, USER_FUZZY
 from catchwork.sinks.report import CSV_OPTIONS
 from catchwork.sinks.tables import OutputFolder
@@ -31,22 +32,38 @@ def named_concept_lines(lines: DataFrame) -> DataFrame:
     return named.withColumnRenamed("line_id", "source_row")
 
 
+def _require_one_batch(responses: DataFrame, jobs: Sequence[str]) -> None:
+    batches = responses.where(F.col("job").isin(*jobs)).groupBy("job")
+    ends = batches.agg(F.min("batch_id").alias("one"), F.max("batch_id").alias("other"))
+    if mixed := ends.where(F.col("one") != F.col("other")).orderBy("job").first():
+        raise ValueError(
+            f"The log holds several batches of {mixed.job}, such as {mixed.one!r} and {mixed.other!r}; "
+            "say in batch_ids which of them the given source belongs to"
+        )
+
+
 def failed_records(responses: DataFrame, sources: Mapping[str, DataFrame]) -> DataFrame:
     """Each request that never succeeded, with its last error and its record among the named `sources` of its job.
 
-    A request whose record is unknown, or whose job has no source, stays with `source_found` false.
+    A request whose record is unknown, or whose job has no source, stays with `source_found` false. In a shared log,
+    so does one that names no batch. A source fits only one batch, so its job must not have several.
     """
+    key, found = request_key(responses), F.isnotnull("found")
+    if is_shared(responses):
+        _require_one_batch(responses, list(sources))
+        found &= F.isnotnull("batch_id")
     records = responses.sparkSession.createDataFrame([], _RECORDS).limit(0)
     for job, named in sources.items():
         records = records.unionByName(named.withColumn("job", F.lit(job)), allowMissingColumns=True)
     return (
-        request_outcomes(responses)
+        request_outcomes(responses, key)
         .where(F.col("outcome") == "failed")
         .join(records.withColumn("found", F.lit(True)), REQUEST_KEY, "left")
         .select(
-            *REQUEST_KEY,
-            F.isnotnull("found").alias("source_found"),
-            *("record_name", "file_name", "line_no", "attempts", "http_status", "error"),
+            *key,
+            found.alias("source_found"),
+            *(F.when(found, F.col(name)).alias(name) for name in ("record_name", "file_name", "line_no")),
+            *("attempts", "http_status", "error"),
         )
     )
 
@@ -59,11 +76,16 @@ def run_failure_report(
     exact_roster: Source | None = None,
     org_units: Source | None = None,
     concept_files: Source | None = None,
+    batch_ids: Sequence[str] | None = None,
 ) -> DataFrame:
     """Replace each job's CSV list of failed requests, and return them all.
 
     Failures are named from the sources that are given. Only names are taken from those, never a password or payload.
+    Of a shared log, `batch_ids` picks the batches to report.
     """
+    log = load_table(spark, responses, "responses")
+    if batch_ids is not None:
+        log = require_columns(log, ["batch_id"]).where(F.col("batch_id").isin(*batch_ids))
     sources = {}
     if fuzzy_roster is not None:
         sources[USER_FUZZY] = named_records(load_roster(spark, fuzzy_roster, FUZZY_ROSTER), F.col("full_name"))
@@ -76,6 +98,7 @@ def run_failure_report(
         sources[CONCEPT] = named_concept_lines(load_concept_lines(spark, concept_files))
 
     folder = OutputFolder(spark, output)
-    failures = folder.write("failures", failed_records(load_table(spark, responses, "responses"), sources))
-    folder.publish("failure_lists", failures.orderBy(REQUEST_KEY).write.partitionBy("job").options(**CSV_OPTIONS).csv)
+    failures = folder.write("failures", failed_records(log, sources))
+    lists = failures.orderBy(request_key(log)).write.partitionBy("job").options(**CSV_OPTIONS)
+    folder.publish("failure_lists", lists.csv)
     return failures

@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 from catchwork.functions.clock import HOUR, period_number
 from catchwork.operators.ordering import number_rows
-from catchwork.plans.delivery.outcomes import REQUEST_KEY, is_fault
+from catchwork.plans.delivery.outcomes import is_fault, request_key
 from catchwork.storage import materialize
 
 
 def find_outages(responses: DataFrame) -> DataFrame:
     """Each run of UTC hours in which at least half of the responses were faults, with the requests it hit."""
     timed = responses.withColumns({"hour": period_number("sent_at", HOUR), "fault": is_fault()})
-    attempts = materialize(timed.select("response_id", *REQUEST_KEY, "hour", "fault").distinct())
+    # As one value, a request's key also joins where it names no batch.
+    request = F.struct(*request_key(responses)).alias("request")
+    attempts = materialize(timed.select("response_id", request, "hour", "fault").distinct())
     hours = attempts.groupBy("hour").agg((2 * F.count_if("fault") >= F.count("*")).alias("bad"))
     # Along consecutive hours, the hour and its place among all bad hours rise in step.
     outage = F.col("hour") - F.col("position")
@@ -22,7 +24,7 @@ def find_outages(responses: DataFrame) -> DataFrame:
 
     per_request = (
         attempts.join(bad_hours, "hour")
-        .groupBy("outage", *REQUEST_KEY)
+        .groupBy("outage", "request")
         .agg(
             F.min("hour").alias("first_hour"),
             F.max("hour").alias("last_hour"),
@@ -30,10 +32,10 @@ def find_outages(responses: DataFrame) -> DataFrame:
             F.count_if("fault").alias("faults"),
         )
     )
-    last_tries = attempts.groupBy(*REQUEST_KEY).agg(F.max("hour").alias("last_try"))
+    last_tries = attempts.groupBy("request").agg(F.max("hour").alias("last_try"))
     given_up = (F.col("faults") == F.col("responses")) & (F.col("last_try") == F.col("last_hour"))
     return (
-        per_request.join(last_tries, REQUEST_KEY)
+        per_request.join(last_tries, "request")
         .groupBy("outage")
         .agg(
             F.timestamp_seconds(F.min("first_hour") * HOUR).alias("started_at"),

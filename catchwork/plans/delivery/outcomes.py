@@ -24,9 +24,24 @@ def is_fault() -> Column:
     return F.coalesce(F.col("http_status") >= FIRST_SERVER_FAULT, F.lit(True))
 
 
+def is_shared(responses: DataFrame) -> bool:
+    """Whether a log names each response's batch. One that does not is taken to be a single batch's own."""
+    return "batch_id" in responses.columns
+
+
+def request_key(responses: DataFrame) -> list[str]:
+    """The columns that tell this log's requests apart."""
+    return ["job", "batch_id", "source_row"] if is_shared(responses) else REQUEST_KEY
+
+
+def answers_in(batch_id: str | None, responses: DataFrame) -> DataFrame:
+    """The responses to the requests of one batch."""
+    return responses.where(F.col("batch_id") == batch_id) if is_shared(responses) else responses
+
+
 def answers_to(batch: OutputFolder, responses: DataFrame) -> DataFrame:
-    """The responses to the requests of one batch. A log without a `batch_id` column is taken to be that batch's own."""
-    return responses.where(F.col("batch_id") == batch.batch_id()) if "batch_id" in responses.columns else responses
+    """The responses to the requests of the batch that a folder stands for."""
+    return answers_in(batch.batch_id(), responses)
 
 
 def judge_responses(responses: DataFrame) -> DataFrame:
@@ -78,15 +93,18 @@ def with_delivery(requests: DataFrame, responses: DataFrame, job: str, source_ro
 
 
 def commonest_errors(responses: DataFrame, places: int = 5) -> DataFrame:
-    """The commonest reasons why each job's requests finally failed."""
+    """The commonest reasons why each job's requests finally failed. A shared log's examples name their batch."""
+    examples = {"example_row": F.min("source_row")}
+    if is_shared(responses):
+        examples["example_batch"] = F.min(F.struct("source_row", "batch_id"))["batch_id"]
     reasons = (
-        request_outcomes(responses)
+        request_outcomes(responses, request_key(responses))
         .where(F.col("outcome") == "failed")
         .groupBy("job", or_empty("error").alias("error"))
         .agg(
             F.count("*").alias("requests"),
             F.sum("attempts").alias("attempts"),
-            F.min("source_row").alias("example_row"),
+            *(example.alias(name) for name, example in examples.items()),
         )
     )
     reasons = materialize(reasons)
@@ -95,5 +113,5 @@ def commonest_errors(responses: DataFrame, places: int = 5) -> DataFrame:
     return (
         top_per_group(reasons, ["job"], [F.desc("requests"), "error"], places)
         .join(failures, "job")
-        .select("job", "place", "error", "requests", "attempts", share.alias("share"), "example_row")
+        .select("job", "place", "error", "requests", "attempts", share.alias("share"), *examples)
     )

@@ -12,7 +12,8 @@ from catchwork.storage import scratch_folder
 
 def delivery_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One outcome per request, with the assigned UUID or the error text."""
-    return outcomes.request_outcomes(read_table(spark, data_dir, "responses")).drop("created_at", "last_sent_at")
+    responses = read_table(spark, data_dir, "responses")
+    return outcomes.request_outcomes(responses, outcomes.request_key(responses)).drop("created_at", "last_sent_at")
 
 
 def delivery_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,33 +14,43 @@ from catchwork.plans.accounts.exact import stage_exact_plan
 from catchwork.plans.accounts.fuzzy import account_requests, stage_fuzzy_plan
 from catchwork.plans.accounts.passwords import PasswordPolicy
 from catchwork.plans.concepts.importing import concept_requests, plan_concepts
-from catchwork.plans.delivery.outcomes import REQUEST_KEY, request_outcomes
+from catchwork.plans.delivery.outcomes import REQUEST_KEY, answers_in, request_key, request_outcomes
 from catchwork.plans.hierarchy.catchments import extract_catchments
-from catchwork.plans.locations.sync import location_requests, place_units, plan_locations, resume_locations
+from catchwork.plans.locations import sync
 from catchwork.session import together
-from catchwork.sinks.outbox import USER_EXACT, USER_FUZZY, as_requests, write_outbox
-from catchwork.sinks.tables import OutputFolder
-from catchwork.sources.tables import read_table, read_tables
+from catchwork.sinks.outbox import USER_EXACT, USER_FUZZY, as_requests, in_batch, write_outbox
+from catchwork.sinks.tables import OutputFolder, batch_digest
+from catchwork.sources.concept_files import load_concept_lines
+from catchwork.sources.rosters import EXACT_ROSTER, FUZZY_ROSTER, load_roster
+from catchwork.sources.tables import read_tables, table_path
 
 
 def unfinished_requests(requests: Iterable[DataFrame], responses: DataFrame) -> DataFrame:
     """The requests of any jobs that no response reports as created, with their `attempts` so far."""
-    outcomes = request_outcomes(responses).select(*REQUEST_KEY, "outcome", "attempts")
+    key = request_key(responses)
+    outcomes = request_outcomes(responses, key).select(*key, "outcome", "attempts")
     return (
         reduce(DataFrame.unionByName, requests)
-        .join(outcomes, REQUEST_KEY, "left")
+        .join(outcomes, key, "left")
         .where(~F.col("outcome").eqNullSafe("created"))
-        .select(*REQUEST_KEY, "request_id", "wave", F.coalesce("attempts", F.lit(0)).alias("attempts"), "payload")
+        .fillna(0, "attempts")
+        .select(*REQUEST_KEY, "request_id", "wave", "attempts", "payload", "batch_id")
     )
 
 
 def run_outbox_rebuild(
-    spark: SparkSession, data_dir: str, output: str, run_at: datetime, derive_passwords: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output: str,
+    run_at: datetime,
+    derive_passwords: bool = False,
+    scorer: str = "edit",
 ) -> DataFrame:
     """Replace the outbox by all account, location and concept requests that are not done, and return it.
 
     Account plans are kept in the sub-folders `user_fuzzy` and `user_exact`. Plans found there are
-    used as they are, so a request that is sent again asks for the same username.
+    used as they are, so a request that is sent again asks for the same username. Given the same
+    tables and options, every request is in the batch that its own job put it in.
     """
     units, users, groups, locations, responses = read_tables(
         spark, data_dir, "org_units", "existing_users", "user_groups", "locations", "responses"
@@ -48,20 +58,24 @@ def run_outbox_rebuild(
     folder, passwords = OutputFolder(spark, output), PasswordPolicy(run_at, derive_passwords)
 
     def fuzzy_accounts() -> DataFrame:
-        roster = read_table(spark, data_dir, "roster_fuzzy")
-        inputs = roster, lambda: extract_catchments(units), users, passwords
-        return account_requests(stage_fuzzy_plan(folder.folder(USER_FUZZY), *inputs, least_score=ACCEPTED_SCORE))
+        roster = load_roster(spark, table_path(data_dir, "roster_fuzzy"), FUZZY_ROSTER)
+        batch, inputs = folder.folder(USER_FUZZY), (roster, lambda: extract_catchments(units), users, passwords)
+        plan = stage_fuzzy_plan(batch, *inputs, scorer, least_score=ACCEPTED_SCORE)
+        return in_batch(account_requests(plan), batch.batch_id())
 
     def exact_accounts() -> DataFrame:
-        roster = read_table(spark, data_dir, "roster_exact")
-        plan = stage_exact_plan(folder.folder(USER_EXACT), roster, units, groups, users, passwords)
-        return as_requests(plan, USER_EXACT, "row_order")
+        roster = load_roster(spark, table_path(data_dir, "roster_exact"), EXACT_ROSTER)
+        batch = folder.folder(USER_EXACT)
+        plan = stage_exact_plan(batch, roster, units, groups, users, passwords)
+        return in_batch(as_requests(plan, USER_EXACT, "row_order"), batch.batch_id())
 
     def new_locations() -> DataFrame:
-        return location_requests(resume_locations(plan_locations(place_units(units), locations), responses))
+        batch_id, plan = sync.tree_batch_id(units), sync.plan_locations(sync.place_units(units), locations)
+        return in_batch(sync.location_requests(sync.resume_locations(plan, answers_in(batch_id, responses))), batch_id)
 
     def concepts() -> DataFrame:
-        return concept_requests(plan_concepts(read_table(spark, data_dir, "concept_lines")))
+        lines = load_concept_lines(spark, table_path(data_dir, "concept_lines"))
+        return in_batch(concept_requests(plan_concepts(lines)), batch_digest(lines))
 
     requests = together(spark, fuzzy_accounts, exact_accounts, new_locations, concepts)
     return write_outbox(folder, unfinished_requests(requests, responses))

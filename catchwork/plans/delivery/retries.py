@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catchwork.functions.clock import MICROS_PER_SECOND, MINUTE
-from catchwork.plans.delivery.outcomes import REQUEST_KEY, is_fault, request_outcomes
+from catchwork.plans.delivery.outcomes import is_fault, request_key, request_outcomes
 
 # HTTP statuses that ask the sender to slow down, and those that refuse the sender instead of the request.
 THROTTLED = (408, 429)
@@ -33,9 +33,10 @@ def plan_retries(responses: DataFrame) -> DataFrame:
     )
     pause = FIRST_PAUSE * F.pow(2, F.least(F.col("attempts") - 1, F.lit(MOST_DOUBLINGS))).cast("bigint")
     retry_at = F.timestamp_micros(F.unix_micros("last_sent_at") + pause * MICROS_PER_SECOND)
-    failed = request_outcomes(responses).where(F.col("outcome") == "failed")
+    key = request_key(responses)
+    failed = request_outcomes(responses, key).where(F.col("outcome") == "failed")
     return failed.select(
-        *REQUEST_KEY,
+        *key,
         "attempts",
         "http_status",
         action.alias("action"),

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from catchwork.operators.keyed import first_by_name, lookup
 from catchwork.operators.trees import climb
-from catchwork.plans.delivery.outcomes import with_delivery
+from catchwork.plans.delivery.outcomes import answers_in, is_shared, with_delivery
 from catchwork.plans.hierarchy.units import flat_units
-from catchwork.plans.locations.sync import load_locations, place_units, plan_locations
+from catchwork.plans.locations.sync import load_locations, place_units, plan_locations, tree_batch_id
 from catchwork.sinks.outbox import LOCATION
 from catchwork.sinks.tables import OutputFolder
 from catchwork.sources.snapshots import load_snapshot
@@ -20,7 +20,8 @@ from catchwork.storage import materialize
 def located_names(org_units: DataFrame, locations: DataFrame, responses: DataFrame) -> DataFrame:
     """Each `unit_name` that has a `location_uuid`, with its `origin`: 'existing', or 'created' by the tree copy."""
     existing = first_by_name(locations, "location_name", "location_uuid")
-    sent = with_delivery(plan_locations(place_units(org_units), locations), responses, LOCATION, "row_order")
+    answers = answers_in(tree_batch_id(org_units), responses) if is_shared(responses) else responses
+    sent = with_delivery(plan_locations(place_units(org_units), locations), answers, LOCATION, "row_order")
     created = sent.dropna(subset="created_uuid").select("location_name", "created_uuid", F.lit("created"))
     both = existing.select("location_name", "location_uuid", F.lit("existing")).union(created)
     return both.toDF("unit_name", "location_uuid", "origin")

@@ -1,7 +1,7 @@
 """Copy the organisation tree into the clinical system, which knows a location by its name alone.
 
 A child's request needs the UUID that its parent was given, so the copy goes in waves: plan, send
-what is ready, then resume with the responses until nothing is left.
+what is ready, then resume with the responses until nothing is left. All waves of one tree are one batch.
 """
 
 from __future__ import annotations
@@ -13,11 +13,11 @@ from catchwork.functions.payloads import DEFAULT_SOURCE_LABEL, location_json
 from catchwork.operators.keyed import first_by_name, keep_first, lookup
 from catchwork.operators.ordering import number_after
 from catchwork.operators.trees import climb, ring_places
-from catchwork.plans.delivery.outcomes import with_delivery
+from catchwork.plans.delivery.outcomes import answers_in, with_delivery
 from catchwork.plans.hierarchy.units import with_parent_unit
 from catchwork.session import together
-from catchwork.sinks.outbox import LOCATION, as_requests, write_outbox
-from catchwork.sinks.tables import OutputFolder
+from catchwork.sinks.outbox import LOCATION, as_requests, in_batch, write_outbox
+from catchwork.sinks.tables import OutputFolder, batch_digest
 from catchwork.sources.snapshots import load_snapshot
 from catchwork.sources.tables import Source, empty_table, load_table
 from catchwork.storage import materialize
@@ -35,6 +35,11 @@ def place_units(org_units: DataFrame) -> DataFrame:
     return climb(units).withColumns({"depth": F.col("steps"), "parent_id": parent_id, "rooted": F.col("ends")})
 
 
+def tree_batch_id(org_units: DataFrame) -> str:
+    """The batch of a tree's requests. It changes whenever a row number comes to mean another unit or name."""
+    return batch_digest(org_units.select("row_order", "unit_id", "unit_name"))
+
+
 def name_winners(placed: DataFrame) -> DataFrame:
     """The unit that stands for each name, among its `namesakes`.
 
@@ -93,13 +98,14 @@ def run_location_plan(
 
     `source_label` names the tree's own system in each location's description.
     """
-    placed = place_units(load_snapshot(spark, org_units, "org_units"))
+    units = load_snapshot(spark, org_units, "org_units")
+    placed, batch_id = together(spark, lambda: place_units(units), lambda: tree_batch_id(units))
     existing, folder = load_locations(spark, locations), OutputFolder(spark, output)
     reason = F.when(F.col("in_ring"), "in_ring").otherwise("below_ring").alias("reason")
 
     def write_requests() -> DataFrame:
         planned = materialize(plan_locations(placed, existing))
-        write_outbox(folder, location_requests(planned, source_label))
+        write_outbox(folder, in_batch(location_requests(planned, source_label), batch_id))
         return planned
 
     plan, _ = together(
@@ -128,15 +134,16 @@ def run_location_resume(
 
     The folder's `locations` table becomes the given locations together with the created ones.
     """
-    existing = load_locations(spark, locations)
-    plan = plan_locations(place_units(load_snapshot(spark, org_units, "org_units")), existing)
-    progress = materialize(resume_locations(plan, load_table(spark, responses, "responses")))
+    units, existing = load_snapshot(spark, org_units, "org_units"), load_locations(spark, locations)
+    placed, batch_id = together(spark, lambda: place_units(units), lambda: tree_batch_id(units))
+    answers = answers_in(batch_id, load_table(spark, responses, "responses"))
+    progress = materialize(resume_locations(plan_locations(placed, existing), answers))
     folder = OutputFolder(spark, output)
     failures = progress.where(F.col("state") == "failed").select("unit_id", "location_name", "wave", "error")
     together(
         spark,
         lambda: folder.write("failures", failures),
         lambda: folder.write("locations", _with_created(existing, progress)),
-        lambda: write_outbox(folder, location_requests(progress.where("ready"), source_label)),
+        lambda: write_outbox(folder, in_batch(location_requests(progress.where("ready"), source_label), batch_id)),
     )
     return progress.select("location_name", "wave", "state", "location_uuid", "parent_uuid", "ready", "error")

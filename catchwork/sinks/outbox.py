@@ -1,6 +1,6 @@
 """The outbox: JSON requests for a sender to deliver, wave by wave. Nothing here sends anything.
 
-Row numbers, and so request IDs, start again in every roster and every set of concept files. `batch_id` tells those
+Row numbers, and so request IDs, start again in every roster, tree and set of concept files. `batch_id` tells those
 apart: a sender may skip a request only if it has sent one with the same `batch_id` and `request_id`.
 
 Account requests can hold passwords, so keep the outbox as you would keep a secret.
@@ -35,7 +35,15 @@ def as_requests(rows: DataFrame, job: str, source_row: str, wave: Column | int =
     )
 
 
+def in_batch(requests: DataFrame, batch_id: str | None) -> DataFrame:
+    """Name the batch that these requests belong to."""
+    return requests.withColumn("batch_id", F.lit(batch_id).cast("string"))
+
+
 def write_outbox(output: OutputFolder, requests: DataFrame) -> DataFrame:
-    """Replace the folder's outbox, with a sub-folder per job and wave, and return the requests as read back."""
-    of_batch = requests.withColumn("batch_id", F.lit(output.batch_id()).cast("string"))
+    """Replace the folder's outbox, with a sub-folder per job and wave, and return the requests as read back.
+
+    Requests without a `batch_id` column are in the folder's own batch.
+    """
+    of_batch = requests if "batch_id" in requests.columns else in_batch(requests, output.batch_id())
     return output.write("outbox", of_batch, partition_by=["job", "wave"]).drop("batch_id")

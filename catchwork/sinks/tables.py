@@ -36,6 +36,12 @@ def current_versions(spark: SparkSession, folder: str, tables: str = "") -> list
     return sorted({storage.parent(path): path for path in sorted(finished, key=version_number)}.values())
 
 
+def batch_digest(rows: DataFrame, **options: str) -> str:
+    """A short name for these rows and options, whatever the order of the rows."""
+    size, digest = rows.agg(F.count("*"), F.bit_xor(F.xxhash64(F.to_json(F.struct("*"))))).first()
+    return hashlib.sha256(repr((size, digest, sorted(options.items()))).encode()).hexdigest()[:16]
+
+
 @dataclass(frozen=True)
 class OutputFolder:
     """The tables that a job keeps in one folder."""
@@ -109,8 +115,7 @@ class OutputFolder:
 
     def claim(self, rows: DataFrame, **options: str) -> None:
         """Tie the folder to this input and these options, so that finished stages are never taken for another run's."""
-        size, digest = rows.agg(F.count("*"), F.bit_xor(F.xxhash64(F.to_json(F.struct("*"))))).first()
-        batch_id = hashlib.sha256(repr((size, digest, sorted(options.items()))).encode()).hexdigest()[:16]
+        batch_id = batch_digest(rows, **options)
         if self.batch_id() not in (None, batch_id):
             raise ValueError(f"{self.root} holds a run with other rows or options; give each its own output folder")
         storage.touch(self.spark, self.path(_INPUT_MARKER + batch_id))

@@ -45,14 +45,22 @@ SCHEMAS = {
         "http_status int, body string"
     ),
 }
+# Only a delivery log that several batches share has to name them.
+_OPTIONAL_COLUMNS = {"responses": ["batch_id string"]}
 _DEEPEST_PARTITION = 3
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a folder of input tables keeps this one."""
+    return child(data_dir, f"{name}.parquet")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table `<data_dir>/<name>.parquet` under its fixed schema. A column that it lacks is absent, not null."""
-    path = child(data_dir, f"{name}.parquet")
+    path = table_path(data_dir, name)
     stored = read_parquet(spark, [path]).columns
-    present = [field for field in StructType.fromDDL(SCHEMAS[name]) if field.name in stored]
+    known = StructType.fromDDL(", ".join([SCHEMAS[name], *_OPTIONAL_COLUMNS.get(name, [])]))
+    present = [field for field in known if field.name in stored]
     return read_parquet(spark, [path], StructType(present))
 
 
