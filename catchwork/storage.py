@@ -82,9 +82,14 @@ def _matches(spark: SparkSession, folder: str, pattern: str):
     return files.globStatus(target) or []
 
 
+def count_matches(spark: SparkSession, folder: str, pattern: str) -> int:
+    """How many things in a folder match a glob pattern."""
+    return len(_matches(spark, folder, pattern))
+
+
 def holds(spark: SparkSession, folder: str, pattern: str) -> bool:
     """Whether anything in a folder matches a glob pattern."""
-    return len(_matches(spark, folder, pattern)) > 0
+    return count_matches(spark, folder, pattern) > 0
 
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:

@@ -4,24 +4,39 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
-from itertools import zip_longest
+from itertools import pairwise, zip_longest
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from catchwork.sinks.merged import MergedTable
 from catchwork.sinks.tables import OutputFolder
 from catchwork.sources.tables import SCHEMAS
-from catchwork.storage import child, literal, scratch_folder
+from catchwork.storage import child, count_matches, literal, scratch_folder
 
 # Spark would skip a file that is dated a week before the newest one, as a late copy from a device can be.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 
-def read_feed(spark: SparkSession, inbox: str, columns: str) -> DataFrame:
+def read_feed(spark: SparkSession, inbox: str, columns: str, **options: str | int) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with a fixed schema."""
-    return spark.readStream.schema(columns).options(**ANY_FILE_AGE).parquet(literal(inbox))
+    return spark.readStream.schema(columns).options(**ANY_FILE_AGE, **options).parquet(literal(inbox))
+
+
+def replay(spark: SparkSession, batches: Sequence[DataFrame], columns: str) -> DataFrame:
+    """Stored batches as one stream, in their order. It is cut by a number of files, so about where they are."""
+    inbox, files = scratch_folder(spark, "inbox"), [0]
+    for rows in batches:
+        rows.write.mode("append").parquet(inbox)
+        files.append(count_matches(spark, inbox, "*.parquet"))
+    return read_feed(spark, inbox, columns, maxFilesPerTrigger=max(after - before for before, after in pairwise(files)))
+
+
+def this_batch() -> Column:
+    """A mark that tells a stream's current batch from earlier ones: its time, which a repeated batch keeps."""
+    return F.current_timestamp()
 
 
 def without_copies(stream: DataFrame) -> DataFrame:
@@ -63,6 +78,8 @@ class StreamJob(ABC):
     """A job whose tables and checkpoints share one output folder, so that a restart goes on where it stopped."""
 
     feeds: Sequence[str]
+    # Whether a backfill must bring each batch whole through all of the job's queries before the next one comes.
+    batch_by_batch = False
 
     def __init__(self, output: OutputFolder):
         self.output = output
@@ -87,9 +104,8 @@ class StreamJob(ABC):
         """Start the job with a trigger such as `processingTime='5 minutes'`."""
         return [self._start(name, writer, **trigger) for name, writer in self.writers(*streams).items()]
 
-    def catch_up(self, *inboxes: str) -> DataFrame:
-        """Process whatever has arrived in the feeds' folders since the last run, and return the result."""
-        for name, writer in self.writers(*self.open_feeds(*inboxes)).items():
+    def _drain(self, *streams: DataFrame) -> DataFrame:
+        for name, writer in self.writers(*streams).items():
             query = self._start(name, writer, availableNow=True)
             try:
                 query.awaitTermination()
@@ -97,8 +113,15 @@ class StreamJob(ABC):
                 query.stop()
         return self.result()
 
+    def catch_up(self, *inboxes: str) -> DataFrame:
+        """Process whatever has arrived in the feeds' folders since the last run, and return the result."""
+        return self._drain(*self.open_feeds(*inboxes))
+
     def backfill(self, *deliveries: Sequence[DataFrame]) -> DataFrame:
         """Run a new job over stored rows, given for each feed as the batches in which they arrived."""
+        if not self.batch_by_batch:
+            feeds = zip(deliveries, self.feeds, strict=True)
+            return self._drain(*(replay(self.output.spark, batches, SCHEMAS[table]) for batches, table in feeds))
         root = scratch_folder(self.output.spark, "inbox")
         inboxes = [child(root, table) for table in self.feeds]
         for arrivals in zip_longest(*deliveries):

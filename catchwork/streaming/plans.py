@@ -27,7 +27,7 @@ from catchwork.sources.exports import (
     parse_exports,
 )
 from catchwork.storage import literal, make_folder, materialize
-from catchwork.streaming.job import ANY_FILE_AGE, StreamJob, in_batches, merging, read_feed, without_copies
+from catchwork.streaming.job import ANY_FILE_AGE, StreamJob, in_batches, read_feed, this_batch
 
 FILES_PER_BATCH = 10_000
 
@@ -37,7 +37,11 @@ _FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content
 
 
 class LiveFacilityPlan(StreamJob):
-    """Each facility's need. A household may come again at any time, so the state keeps every ID."""
+    """Each facility's need. A household may come again at any time, so the state keeps every ID.
+
+    One aggregate holds each facility's totals and the batch in which each of its households first came. Tasks reduce
+    their own rows before the shuffle, so a placeholder ID costs no more than any other.
+    """
 
     feeds = ("registrations",)
 
@@ -47,22 +51,34 @@ class LiveFacilityPlan(StreamJob):
         self._plan = MergedTable(output, "plan", ["facility"], columns)
 
     def writers(self, registrations: DataFrame) -> dict[str, DataStreamWriter]:
-        rows = facility_rows(registrations)
-        # A stream cannot count distinct values, but it can count each one's first appearance.
-        first_seen = without_copies(rows.select("facility", "household_id"))
-        totals = (
-            rows.select("facility", "members", "nets", "synced_at")
-            .unionByName(first_seen, allowMissingColumns=True)
-            .groupBy("facility")
+        # Every row has an ID by now, so a null one can stand for the whole facility.
+        seen = (
+            facility_rows(registrations)
+            .withColumn("household_id", F.explode(F.array("household_id", F.lit(None))))
+            .withColumn("batch", this_batch())
+            .groupBy("facility", "household_id")
             .agg(
-                F.count("household_id").alias("households"),
+                F.min("batch").alias("earliest"),
+                F.max("batch").alias("latest"),
                 F.sum("members").alias("population"),
                 F.count_if(F.col("members") <= 0).alias("unallocated"),
                 F.sum("nets").alias("nets"),
                 F.max("synced_at").alias("last_synced_at"),
             )
         )
-        return {"plan": merging(totals, self._plan)}
+        # A stream cannot count distinct values, but it can report those that only one batch has had so far.
+        news = seen.where(F.isnull("household_id") | (F.col("earliest") == F.col("latest")))
+        return {"plan": in_batches(news, self._add, "update")}
+
+    def _add(self, news: DataFrame, batch: int) -> None:
+        totals = F.when(F.isnull("household_id"), F.struct("population", "unallocated", "nets", "last_synced_at"))
+        changed = (
+            news.groupBy("facility")
+            .agg(F.count("household_id").alias("new"), F.max(totals).alias("totals"))
+            .join(self._plan.read().select("facility", "households"), "facility", "left")
+            .withColumn("households", F.coalesce("households", F.lit(0)) + F.col("new"))
+        )
+        self._plan.merge(batch, changed.select("facility", "households", "totals.*"))
 
     def result(self) -> DataFrame:
         return (
@@ -80,6 +96,7 @@ class LiveWorkerPlan(StreamJob):
     """
 
     feeds = ("registrations",)
+    batch_by_batch = True
 
     def __init__(self, output: OutputFolder):
         super().__init__(output)
@@ -89,11 +106,9 @@ class LiveWorkerPlan(StreamJob):
     def writers(self, registrations: DataFrame) -> dict[str, DataStreamWriter]:
         make_folder(self.output.spark, self._visits)
         visits = read_feed(self.output.spark, self._visits, _VISIT_COLUMNS)
-        # In a stream this is the time of the batch, even when that is repeated, so it tells its rows from earlier ones.
-        this_batch = F.current_timestamp()
-        visit = F.struct("row_order", "members", this_batch.alias("batch"))
+        visit = F.struct("row_order", "members", this_batch().alias("batch"))
         seen = visits.withColumn("visit", visit).groupBy(HOUSEHOLD_KEY).agg(F.collect_list("visit").alias("visits"))
-        earlier = F.filter("visits", lambda known: known["batch"] != this_batch)
+        earlier = F.filter("visits", lambda known: known["batch"] != this_batch())
         added, taken_back = (self._shares(F.array_max(known)["members"]) for known in (F.col("visits"), earlier))
         changes = seen.select("created_by", *((added[name] - taken_back[name]).alias(name) for name in MEASURES))
         return {"visits": in_batches(registrations, self._reduce), "plan": in_batches(changes, self._add, "update")}
@@ -131,6 +146,7 @@ class LiveFolderTotals(StreamJob):
     """Each drop folder's totals from its newest usable export. A file must arrive within one batch."""
 
     feeds = ("export_lines",)
+    batch_by_batch = True
 
     def __init__(self, output: OutputFolder):
         super().__init__(output)

@@ -14,7 +14,7 @@ from catchwork.sources.tables import read_table
 from catchwork.statements import statement
 from catchwork.streaming import runner
 from catchwork.streaming.fieldwork import DistrictHours, WorkerOutings
-from catchwork.streaming.plans import LiveFolderTotals, LiveWorkerPlan
+from catchwork.streaming.plans import LiveFacilityPlan, LiveFolderTotals, LiveWorkerPlan
 from tests.support import NOON, connect, contents, drop, rows_of, table
 
 JOBS = {
@@ -73,6 +73,19 @@ def test_a_restart_loses_nothing_and_counts_nothing_twice(spark, datasets, tmp_p
     assert contents(result.toArrow()) == contents(connect(folder).sql(statement(name)).to_arrow_table())
 
 
+def test_a_backfill_stores_the_plan_after_each_batch_and_counts_a_returning_household_once(spark, output):
+    def uploads(*households: tuple):
+        rows = (("Hill (Alpha)", *household) for household in households)
+        return table(spark, "registrations", "org_unit_name household_id members", *rows).coalesce(1)
+
+    batches = [uploads(("H1", 2), ("H1", 2), (None, 0)), uploads(("H1", 3)), uploads((None, 1), ("H2", 8))]
+    LiveFacilityPlan(output).backfill(batches)
+    versions = spark.read.parquet(output.path("plan"))
+    assert rows_of(versions, "version households population unallocated nets") == [
+        (1, 2, 4, 1, 2), (2, 2, 7, 1, 4), (3, 3, 16, 1, 9)
+    ]
+
+
 def test_a_correction_takes_back_its_household_and_an_older_row_changes_nothing(spark, output):
     def visits(*rows: tuple):
         columns = "created_by row_order household_id members"
