@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from catchwork.sinks.merged import MergedTable
 from catchwork.sinks.tables import OutputFolder
 from catchwork.sources.tables import SCHEMAS
-from catchwork.storage import child, count_matches, literal, scratch_folder
+from catchwork.storage import child, count_matches, literal, make_folder, scratch_folder
 
 # Spark would skip a file that is dated a week before the newest one, as a late copy from a device can be.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
@@ -28,10 +28,12 @@ def read_feed(spark: SparkSession, inbox: str, columns: str, **options: str | in
 def replay(spark: SparkSession, batches: Sequence[DataFrame], columns: str) -> DataFrame:
     """Stored batches as one stream, in their order. It is cut by a number of files, so about where they are."""
     inbox, files = scratch_folder(spark, "inbox"), [0]
+    make_folder(spark, inbox)
     for rows in batches:
         rows.write.mode("append").parquet(inbox)
         files.append(count_matches(spark, inbox, "*.parquet"))
-    return read_feed(spark, inbox, columns, maxFilesPerTrigger=max(after - before for before, after in pairwise(files)))
+    most_files = max((after - before for before, after in pairwise(files)), default=1)
+    return read_feed(spark, inbox, columns, maxFilesPerTrigger=most_files)
 
 
 def this_batch() -> Column:

@@ -86,6 +86,10 @@ def test_a_backfill_stores_the_plan_after_each_batch_and_counts_a_returning_hous
     ]
 
 
+def test_a_backfill_without_batches_gives_an_empty_plan(output):
+    assert LiveFacilityPlan(output).backfill([]).isEmpty()
+
+
 def test_a_correction_takes_back_its_household_and_an_older_row_changes_nothing(spark, output):
     def visits(*rows: tuple):
         columns = "created_by row_order household_id members"
