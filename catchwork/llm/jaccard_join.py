@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from catchwork.llm.arrays import readable_text, text_function
 from catchwork.llm.expressions import by_doc_id, sha256
 from catchwork.llm.shingles import SIGNATURES, Likeness
-from catchwork.llm.tables import Store, gathered, one_row_per_key, stored, working_tables
+from catchwork.llm.tables import Store, gathered, measured_broadcasts, one_row_per_key, stored, working_tables
 from catchwork.operators.graphs import connected_groups
 from catchwork.operators.keyed import join_in_blocks, lookup, top_per_group
 
@@ -53,7 +53,7 @@ def similar_pairs(docs: DataFrame, likeness: Likeness = Likeness()) -> tuple[Dat
 
     A text goes by the smallest `doc_id` that has it. The copies of a text with words are linked too, but not listed.
     """
-    with working_tables(docs.sparkSession) as store:
+    with measured_broadcasts(docs.sparkSession), working_tables(docs.sparkSession) as store:
         join = _Join(docs, likeness, store)
         sets = join.unfinished(join.sets)
         signatures, probes = join.allocate(sets)
@@ -66,7 +66,7 @@ def similar_pairs(docs: DataFrame, likeness: Likeness = Likeness()) -> tuple[Dat
 
 
 def _components(docs: DataFrame, likeness: Likeness) -> DataFrame:
-    with working_tables(docs.sparkSession) as store:
+    with measured_broadcasts(docs.sparkSession), working_tables(docs.sparkSession) as store:
         join = _Join(docs, likeness, store)
         labels = join.merged(join.sets.drop("text"), join.verified(join.likeliest_partners(), join.sets))
         sets, allowance = join.sets, CANDIDATES_PER_SET * join.sets.count()

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, suppress
 from itertools import count
 
+from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +18,13 @@ Store = Callable[..., DataFrame]
 
 # Shuffle partitions are sized for the texts, so a file for each of them would leave slimmer tables in crumbs.
 PARTITIONS_PER_SLIM_FILE = 16
+# Beyond this share of its limit, the heap of the session's JVM is cleared of finished steps.
+RESTING_HEAP_SHARE = 1 / 3
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_JVM_COMMANDS = "com.sun.management:type=DiagnosticCommand"
+_BROADCAST_BY_ESTIMATE = "spark.sql.autoBroadcastJoinThreshold"
+_BROADCAST_BY_MEASURE = "spark.sql.adaptive.autoBroadcastJoinThreshold"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -46,17 +52,58 @@ def gathered(rows: DataFrame) -> DataFrame:
     return rows.repartition(_slim_files(rows.sparkSession))
 
 
+@contextmanager
+def _with_settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def measured_broadcasts(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block Spark broadcasts a table only once it has measured it, under the session's own threshold.
+
+    Its estimates go by the size of files, and near copies compress to a tiny part of what they take in memory.
+    """
+    threshold = spark.conf.get(_BROADCAST_BY_MEASURE, None) or spark.conf.get(_BROADCAST_BY_ESTIMATE)
+    return _with_settings(spark, {_BROADCAST_BY_ESTIMATE: "-1", _BROADCAST_BY_MEASURE: threshold})
+
+
+def _trim_native_memory(spark: SparkSession) -> None:
+    """Hand back the memory in which the JVM has compiled code, if it is a JVM that can."""
+    jvm = spark._jvm
+    with suppress(Py4JError):
+        # The bean server's own class is hidden, so its method has to come from the interface.
+        methods = jvm.java.lang.Class.forName("javax.management.MBeanServer").getMethods()
+        invoke = next(method for method in methods if method.getName() == "invoke")
+        command = [jvm.javax.management.ObjectName(_JVM_COMMANDS), "systemTrimNativeHeap", None, None]
+        beans = jvm.java.lang.management.ManagementFactory.getPlatformMBeanServer()
+        invoke.invoke(beans, jvm.java.util.ArrayList(command).toArray())
+
+
+def _release_finished_steps(spark: SparkSession) -> None:
+    """Spark frees a step's plans and broadcasts only after a garbage collection, and the JVM would sooner grow."""
+    runtime = spark._jvm.java.lang.Runtime.getRuntime()
+    if runtime.totalMemory() > RESTING_HEAP_SHARE * runtime.maxMemory():
+        runtime.gc()
+        _trim_native_memory(spark)
+
+
 def _write(rows: DataFrame, path: str, bulky: bool) -> DataFrame:
     """Once the table is written nothing needs the shuffles that led to it, so Spark may drop their files at once."""
-    spark, settings = rows.sparkSession, rows.sparkSession.conf
+    spark = rows.sparkSession
     if not bulky:
         rows = rows.coalesce(_slim_files(spark))
-    before = settings.get(_DROP_SHUFFLE_FILES)
-    settings.set(_DROP_SHUFFLE_FILES, "true")
-    try:
+    with _with_settings(spark, {_DROP_SHUFFLE_FILES: "true"}):
         rows.write.parquet(path, compression="zstd")
-    finally:
-        settings.set(_DROP_SHUFFLE_FILES, before)
+    _release_finished_steps(spark)
     return read_parquet(spark, [path], rows.schema)
 
 
