@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from catchwork.functions.numbers import units_needed, whole_times
 from catchwork.functions.similarity import grams
+from catchwork.operators.columns import computed_once
 from catchwork.operators.keyed import spread
 from catchwork.storage import materialize
 
@@ -116,17 +117,29 @@ def _signatures(shared: Fraction, paired: Column, single: Column) -> Column:
     )
 
 
+def _sketch(half: int) -> Column:
+    """One half of 128 bits, of which each trigram sets one. Sets differ in at least as many trigrams as bits."""
+
+    def with_trigram(bits: Column, lot: Column) -> Column:
+        is_here = F.getbit(lot, F.lit(6)) == half
+        return bits.bitwiseOR(F.call_function("shiftleft", is_here.cast("bigint"), lot))
+
+    return F.aggregate(F.transform("trigrams", lambda trigram: F.hash(trigram)), F.lit(0).cast("bigint"), with_trigram)
+
+
 def similar_by_trigrams(texts: DataFrame, threshold: Fraction) -> DataFrame:
     """`text_a`, `text_b` and `similarity` for all distinct `text`s whose trigram Jaccard reaches `threshold`.
 
     With trigrams sorted rarest first, two similar texts share some of their first few (prefix
     filtering; Xiao, Wang, Lin and Yu, 2008). A language has few trigrams, so all become common in
-    a large table; texts of usual length therefore meet on pairs of them.
+    a large table; texts of usual length therefore meet on pairs of them. Chance meetings still grow
+    faster than the table, so each is judged in the task where it happens, and only similar pairs move on.
     """
     pieces = spread(texts, "text").distinct().select("text", F.explode(grams("text", 3)).alias("trigram"))
     rarest_first = F.array_sort(F.collect_list(F.struct("count", "trigram")))["trigram"]
     counted = pieces.join(materialize(pieces.groupBy("trigram").count()), "trigram", "left")
-    sets = materialize(spread(counted, "text").groupBy("text").agg(rarest_first.alias("trigrams")))
+    sets = spread(counted, "text").groupBy("text").agg(rarest_first.alias("trigrams"))
+    sets = spread(materialize(sets.withColumns({"low": _sketch(0), "high": _sketch(1)})), "text")
 
     # The smaller set of a pair decides the kind of signature; the larger one offers all that may apply.
     size = F.size("trigrams")
@@ -134,20 +147,29 @@ def similar_by_trigrams(texts: DataFrame, threshold: Fraction) -> DataFrame:
     least_partner = units_needed(size * threshold.numerator, threshold.denominator)
     as_smaller = _signatures(2 * threshold / (1 + threshold), usual, ~usual)
     as_larger = _signatures(threshold, least_partner <= PAIRED_TRIGRAMS, ~usual | (least_partner < 2))
-    smaller = sets.select(F.explode(as_smaller), size, "text").toDF("signature", "small_size", "small")
-    larger = sets.select(F.explode(as_larger), size, least_partner, "text").toDF("signature", "size", "least", "large")
-    candidates = (
-        larger.join(smaller.hint("merge"), "signature")
-        .where(F.col("small_size").between(F.col("least"), F.col("size")) & (F.col("small") != F.col("large")))
-        .select(F.least("small", "large").alias("text_a"), F.greatest("small", "large").alias("text_b"))
-        .distinct()
-    )
 
-    shared = F.size(F.array_intersect("set_a", "set_b"))
-    either = F.size("set_a") + F.size("set_b") - shared
+    def side(name: str, signatures: Column) -> DataFrame:
+        carried = (f"{name}_{column}" for column in ("size", "low", "high"))
+        return sets.select(F.explode(signatures), "text", size, "low", "high").toDF("signature", name, *carried)
+
+    small_size, large_size = F.col("small_size"), F.col("large_size")
+    sizes = small_size + large_size
+    low, high = (F.bit_count(F.col(f"small_{half}").bitwiseXOR(F.col(f"large_{half}"))) for half in ("low", "high"))
+
+    def suffices(shared: Column) -> Column:
+        return shared * threshold.denominator >= (sizes - shared) * threshold.numerator
+
+    likely = (
+        side("large", as_larger)
+        .join(side("small", as_smaller).hint("merge"), "signature")
+        .where(suffices((sizes - low - high) / 2) & (small_size <= large_size) & suffices(small_size))
+        .where((small_size < large_size) | (F.col("small") < F.col("large")))
+    )
+    shared = F.col("shared")
     return (
-        candidates.join(sets.toDF("text_a", "set_a"), "text_a")
-        .join(sets.toDF("text_b", "set_b"), "text_b")
-        .where(shared * threshold.denominator >= either * threshold.numerator)
-        .select("text_a", "text_b", (shared / either).alias("similarity"))
+        computed_once(likely, shared=F.size(F.array_intersect(grams("small", 3), grams("large", 3))))
+        .where(suffices(shared))
+        .select(F.least("small", "large"), F.greatest("small", "large"), shared / (sizes - shared))
+        .toDF("text_a", "text_b", "similarity")
+        .distinct()
     )

@@ -5,11 +5,12 @@ from functools import cache
 from multiprocessing import get_context
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from catchwork import catalog
 from catchwork.sinks.tables import OutputFolder
 from tests.awkward import awkward_tables
-from tests.support import data_dir, local_session, rows_of, run_query, table, write_tables
+from tests.support import data_dir, exchanges, local_session, rows_of, run_query, table, write_tables
 
 QUERY_PROCESSES = 3
 
@@ -80,6 +81,19 @@ def run(spark, tmp_path):
     return run_on
 
 
+@pytest.fixture
+def shuffles(monkeypatch):
+    """The `exchanges` of a result, and of all tables that the test has written so far."""
+    seen, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer: DataFrameWriter, path: str) -> None:
+        seen.extend(exchanges(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    return lambda result: [*seen, *exchanges(result)]
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""

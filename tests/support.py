@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 from collections import Counter
+from collections.abc import Iterator
 from datetime import datetime, timezone
 from functools import cache
 from pathlib import Path
@@ -88,6 +89,21 @@ def rows_of(frame: DataFrame, columns: str = "*") -> list[tuple]:
     )
 
 
+def exchanges(frame: DataFrame) -> Iterator[tuple[list[str], int]]:
+    """Run a plan, and give the columns and the number of rows of each of its shuffles."""
+    frame.collect()
+    nodes = [frame._jdf.queryExecution().executedPlan()]
+    for node in nodes:
+        kind, children = node.getClass().getSimpleName(), node.children()
+        nodes.extend(map(children.apply, range(children.size())))
+        if kind == "AdaptiveSparkPlanExec":
+            nodes.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            nodes.append(node.plan())
+        elif kind == "ShuffleExchangeExec":
+            yield list(node.schema().fieldNames()), node.metrics().apply("shuffleRecordsWritten").value()
+
+
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     connection.sql("SET TimeZone = 'UTC'")
