@@ -25,12 +25,13 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from catchwork.functions.numbers import units_needed, whole_times
 from catchwork.functions.similarity import block_score, edit_score
 from catchwork.operators.columns import computed_once
+from catchwork.operators.key_filter import KeyFilter
 from catchwork.operators.keyed import keep_last, lookup, spread, top_per_group
 from catchwork.operators.prefix_search import Ceiling, PrefixTree, block_ceiling, edit_ceiling
 from catchwork.operators.score_tiles import TileScorer, block_tile, edit_tile, tile_leaders
@@ -77,6 +78,8 @@ class Search:
 
     edits: int
     seed_lengths: Sequence[int]
+    # The choices that hold one seed are dealt to so many tasks.
+    lanes: int = 1
 
     def edits_in(self, text: Column | str) -> Column:
         """The edits to allow for in a text; a short one is not acceptable with as many."""
@@ -92,7 +95,8 @@ class Search:
 UNCHANGED = Search(edits=0, seed_lengths=(1, 3, 5, 7, 10))
 MISTYPED = Search(edits=2, seed_lengths=(1, 2, 3, 4, 5))
 # No text is long enough for this many edits, so the search uses all seeds and misses nothing acceptable.
-ACCEPTABLE = Search(edits=2**31 // CHARACTERS_PER_EDIT, seed_lengths=MISTYPED.seed_lengths)
+# Among those are seeds that a large share of all choices holds.
+ACCEPTABLE = Search(edits=2**31 // CHARACTERS_PER_EDIT, seed_lengths=MISTYPED.seed_lengths, lanes=16)
 
 
 def _both_sides(names: DataFrame, choices: DataFrame, floor: Column | int = 0) -> DataFrame:
@@ -136,6 +140,14 @@ def _runs(texts: DataFrame, search: Search) -> DataFrame:
     )
 
 
+def _rarest(seeds: DataFrame, runs: DataFrame, search: Search) -> DataFrame:
+    """As many of each text's rarest seeds as the search needs, less those that equal no run."""
+    counts = KeyFilter(seeds.select(_SEED_KEY)).passing(runs).groupBy(_SEED_KEY).count()
+    counted = lookup(seeds.hint("merge"), counts, _SEED_KEY)
+    rarest = top_per_group(counted, ["scope", "in_name", "short"], ["count", "seed_at"], search.edits + 1)
+    return materialize(rarest.where(F.isnotnull("count")).select(seeds.columns))
+
+
 def _lined_up(meetings: DataFrame, search: Search) -> DataFrame:
     """The meetings of a seed and a run around which the texts are close. Each edit can have moved the seed by one."""
     short, edits = F.col("short.text"), search.edits_in("short.text")
@@ -150,21 +162,26 @@ def _lined_up(meetings: DataFrame, search: Search) -> DataFrame:
 
 
 def close_pairs(names: DataFrame, choices: DataFrame, search: Search = MISTYPED) -> DataFrame:
-    """All acceptable pairs within the search's edits, and hardly any others."""
+    """All acceptable pairs within the search's edits, and hardly any others. A pair comes once for each meeting.
+
+    A text has several runs for each of its letters. They are never stored, they are counted without their texts,
+    and only those that a chosen seed asks for take their text into a shuffle.
+    """
     texts = spread(_both_sides(names, choices), "scope", "text")
-    seeds = materialize(_seeds(texts, search))
-    runs = materialize(_runs(texts, search).join(seeds, _SEED_KEY, "semi"))
-    counted = lookup(seeds, runs.groupBy(_SEED_KEY).count(), _SEED_KEY)
-    rarest = top_per_group(counted, ["scope", "in_name", "short"], ["count", "seed_at"], search.edits + 1)
+    seeds, runs = _seeds(texts, search), _runs(texts, search)
+    chosen = seeds if search == ACCEPTABLE else _rarest(seeds, runs, search)
+    runs = KeyFilter(chosen.select(_SEED_KEY)).passing(runs)
+    lanes = F.when(F.col("in_name"), 1).otherwise(search.lanes)
+    chosen = chosen.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    runs = runs.withColumn("lane", F.pmod(F.hash("long.text"), lanes))
 
     name = F.when(F.col("in_name"), F.col("long")).otherwise(F.col("short"))
     choice = F.when(F.col("in_name"), F.col("short")).otherwise(F.col("long"))
-    meetings = (
-        _lined_up(rarest.join(runs.hint("merge"), _SEED_KEY), search)
+    return (
+        _lined_up(chosen.join(runs.hint("merge"), [*_SEED_KEY, "lane"]), search)
         .select("scope", name["text"], choice["text"], choice["rank"], choice["copies"])
         .toDF(*NAME_KEY, "choice", "rank", "copies")
     )
-    return spread(meetings, *NAME_KEY, "choice").distinct()
 
 
 def scan_leaders(
@@ -201,8 +218,8 @@ class _Narrowing:
     may have missed. It is settled once the floor is the higher.
     """
 
-    def __init__(self, names: DataFrame, choices: DataFrame, scorer: Scorer, places: int | None):
-        self._choices, self._scorer, self._places = choices, scorer, places
+    def __init__(self, names: DataFrame, choices: DataFrame, scorer: Scorer, places: int | None, ties: bool):
+        self._choices, self._scorer, self._places, self._ties = choices, scorer, places, ties
         self.unsettled, self._waiting = materialize_measured(names.withColumn("unseen", F.lit(100)), F.count("*"))
         self.settled_pairs: list[DataFrame] = []
 
@@ -210,9 +227,18 @@ class _Narrowing:
     def _tree(self) -> PrefixTree:
         return PrefixTree(self._choices)
 
+    def _contenders(self, scored: DataFrame) -> DataFrame:
+        """Each pair that may take one of its name's places, once. Every task drops the others before the shuffle."""
+        if not self._places:
+            return scored.distinct()
+        order = [F.desc("score")] if self._ties else [F.desc("score"), "rank", "choice"]
+        placed = scored.withColumn("place", F.dense_rank().over(Window.partitionBy(*NAME_KEY).orderBy(*order)))
+        return placed.where(F.col("place") <= self._places).drop("place").distinct()
+
     def _take_in(self, candidates: DataFrame, unseen: Column) -> None:
         scored = computed_once(candidates, score=self._scorer.pair(F.col("name"), F.col("choice")))
-        found, names = materialize(scored), self.unsettled.withColumn("unseen", F.least("unseen", unseen))
+        found = materialize(self._contenders(scored))
+        names = self.unsettled.withColumn("unseen", F.least("unseen", unseen))
         if self._places:
             leaders = top_per_group(found, NAME_KEY, [F.desc("score")], self._places)
             to_beat = leaders.where(F.col("place") == self._places).select(*NAME_KEY, "score")
@@ -244,9 +270,17 @@ class _Narrowing:
 
 
 def leading_pairs(
-    names: DataFrame, choices: DataFrame, scorer: Scorer = EDIT, places: int | None = 1, floor: Column | int = 0
+    names: DataFrame,
+    choices: DataFrame,
+    scorer: Scorer = EDIT,
+    places: int | None = 1,
+    floor: Column | int = 0,
+    ties: bool = True,
 ) -> DataFrame:
-    """Scored pairs that hold each name's first `places` choices, or all of them, from its `floor` up."""
+    """Scored pairs that hold each name's first `places` choices, or all of them, from its `floor` up.
+
+    Without `ties`, the pairs' `copies` need not add up to all the units that have a name's best score.
+    """
     most_edits = F.greatest(F.floor(F.log(float(CHOICES_PER_EDIT), "count")), F.lit(1))
     most_lost = units_needed(most_edits, scorer.edits_per_letter).alias("most_lost")
     large = choices.groupBy("scope").count().where(F.col("count") >= INDEXED_CHOICES).select("scope", most_lost)
@@ -256,7 +290,7 @@ def leading_pairs(
 
     asked = names.select(*NAME_KEY, F.lit(floor).alias("floor"))
     indexed = choices.join(large_scopes, "scope", "semi")
-    narrowing = _Narrowing(asked.join(large_scopes, "scope"), indexed, scorer, places)
+    narrowing = _Narrowing(asked.join(large_scopes, "scope"), indexed, scorer, places, ties)
     if places:
         narrowing.by_seeds(UNCHANGED)
         narrowing.by_seeds(MISTYPED)
@@ -296,4 +330,4 @@ def best_choices(names: DataFrame, choices: DataFrame, scorer: Scorer = EDIT, fl
 
 def accepted_choices(names: DataFrame, choices: DataFrame) -> DataFrame:
     """The best `choice` and its edit `score` for every name that has an acceptable one."""
-    return best_choices(names, choices, floor=ACCEPTED_SCORE).drop("n_tied")
+    return _best_of(leading_pairs(names, choices, floor=ACCEPTED_SCORE, ties=False)).drop("n_tied")

@@ -257,3 +257,16 @@ def test_the_first_places_of_an_indexed_scope_are_exact(spellings, monkeypatch):
     for scope, name in names:
         rated = [(-brute_force.edit_score(name, text), rank) for within, text, rank, _ in choices if within == scope]
         assert sorted(found[scope, name])[:3] == sorted(rated)[:3]
+
+
+def test_a_name_that_fits_many_choices_moves_only_its_best_one(spark, monkeypatch, shuffles):
+    monkeypatch.setattr(name_matching, "INDEXED_CHOICES", 16)
+    names = [("", f"clini{letter}") for letter in "abcdefghijklmnopqrst"]
+    choices = [("", f"{number} clinic", number, 1) for number in range(100, 400)]
+    accepted = name_matching.accepted_choices(
+        spark.createDataFrame(names, "scope string, name string"),
+        spark.createDataFrame(choices, "scope string, choice string, rank bigint, copies bigint"),
+    )
+    assert max(rows for columns, rows in shuffles(accepted) if {"name", "choice"} <= set(columns)) < 10 * len(names)
+    expected = [(name, "100 clinic", 100 if name == "clinic" else 83) for _, name in names]
+    assert rows_of(accepted, "name choice score") == expected
