@@ -16,7 +16,7 @@ from catchwork.session import together
 from catchwork.sinks.merged import MergedTable
 from catchwork.sinks.tables import OutputFolder
 from catchwork.sources.tables import Source, load_table
-from catchwork.storage import materialize
+from catchwork.storage import materialize, materialize_counted
 
 _VISIT = ["household_id", "row_order", "registered_at", "org_unit_name", "created_by", "members"]
 _STORED = (
@@ -25,6 +25,16 @@ _STORED = (
 )
 
 
+def _latest_visits(visits: DataFrame) -> DataFrame:
+    return keep_last(
+        visits,
+        ["household_id"],
+        ["registered_at", "row_order"],
+        uploads=F.sum("uploads"),
+        first_synced_at=F.min("first_synced_at"),
+    )
+
+
 class HouseholdRegistry:
     """A stored table of each household's latest visit, with a log of the uploads that it has counted."""
 
@@ -32,14 +42,20 @@ class HouseholdRegistry:
         self._output = output
         self._households = MergedTable(output, "households", ["household_id"], _STORED)
 
+    def _uncounted(self, uploads: DataFrame, batch: int) -> DataFrame:
+        """The uploads that no earlier batch has counted. Unless some are replayed, only their numbers are shuffled."""
+        # Uploads count once their batch is merged. The range lets the scan skip most of the log.
+        first, last = uploads.agg(F.min("row_order"), F.max("row_order")).first()
+        is_counted = (F.col("batch") < batch) & F.col("row_order").between(first, last)
+        counted = self._output.read_batches("uploads").where(is_counted).hint("merge")
+        replayed, replays = materialize_counted(uploads.select("row_order").join(counted, "row_order", "semi"))
+        return materialize(uploads.join(replayed, "row_order", "anti")) if replays else uploads
+
     def merge(self, uploads: DataFrame) -> None:
         """Apply the uploads that no finished batch has counted, if there are any, as the next batch."""
         batch = self._households.next_batch()
         if batch > 0:
-            # Uploads count once their batch is merged. The range lets the scan skip most of the log.
-            first, last = uploads.agg(F.min("row_order"), F.max("row_order")).first()
-            is_counted = (F.col("batch") < batch) & F.col("row_order").between(first, last)
-            uploads = uploads.join(self._output.read_batches("uploads").where(is_counted), "row_order", "anti")
+            uploads = self._uncounted(uploads, batch)
             if uploads.isEmpty():
                 return
         identified, rejects = split_null_keys(uploads, "household_id", "no_household_id")
@@ -50,15 +66,7 @@ class HouseholdRegistry:
         )
 
         visits = identified.select(*_VISIT, F.lit(1).alias("uploads"), F.col("synced_at").alias("first_synced_at"))
-        known = self._households.read(matching=visits.select("household_id").distinct())
-        merged = keep_last(
-            known.unionByName(visits),
-            ["household_id"],
-            ["registered_at", "row_order"],
-            uploads=F.sum("uploads"),
-            first_synced_at=F.min("first_synced_at"),
-        )
-        self._households.merge(batch, merged)
+        self._households.merge(batch, visits, _latest_visits)
 
     def merge_all(self, batches: Iterable[DataFrame]) -> None:
         """Apply batches in turn, going on with the first that an earlier run did not finish."""

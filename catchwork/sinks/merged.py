@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from catchwork import storage
+from catchwork.operators.key_filter import KeyFilter
 from catchwork.sinks.tables import OutputFolder
 
 _BATCH_MARKER = "_batch-"
 
+# Makes one row of all rows of each key, and leaves a key's only row as it is.
+Combine = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class MergedTable:
@@ -42,14 +47,30 @@ class MergedTable:
         rows = self.folder.read(self.name, self.columns)
         return rows if matching is None else rows.join(matching, list(self.key), "semi").select(rows.columns)
 
-    def merge(self, batch: int, changed: DataFrame) -> None:
-        """Insert the `changed` rows or let them replace those of their keys, unless this batch is in already."""
+    def _combined(self, rows: DataFrame, combine: Combine) -> DataFrame:
+        """Only hashes are shuffled to find the keys with several rows. Nearly all other rows are simply copied."""
+        hashed = rows.withColumn("_lot", F.xxhash64(*self.key))
+        repeated = hashed.groupBy("_lot").count().where(F.col("count") > 1).select("_lot")
+        several, single = (part.drop("_lot") for part in KeyFilter(repeated).split(hashed))
+        return single.unionByName(combine(several))
+
+    def merge(self, batch: int, changed: DataFrame, combine: Combine | None = None) -> None:
+        """Insert the `changed` rows or let them replace those of their keys, unless this batch is in already.
+
+        With `combine`, a key may have many changed rows, and gets what that makes of them and its stored row.
+        The changes are then read several times, so they should come straight from a table.
+        """
         stored = self.read()
-        # Computing the changes once, even for a repeated batch, is also what moves the state of a stream on.
-        changed = storage.materialize(changed.select(*(changed[name].cast(kind) for name, kind in stored.dtypes)))
+        changed = changed.select(*(changed[name].cast(kind) for name, kind in stored.dtypes))
+        if not combine:
+            # Computing the changes once, even for a repeated batch, is also what moves the state of a stream on.
+            changed = storage.materialize(changed)
         if batch < self.next_batch():
             return
-        merged = changed.unionByName(stored.join(changed, list(self.key), "anti"))
+        if combine:
+            merged = self._combined(stored.unionByName(changed), combine)
+        else:
+            merged = changed.unionByName(stored.join(changed, list(self.key), "anti"))
 
         def save(path: str) -> None:
             storage.touch(self.folder.spark, storage.child(path, f"{_BATCH_MARKER}{batch}"))

@@ -167,3 +167,12 @@ def test_a_later_run_adds_its_new_uploads_to_the_registry(spark, output):
     run_registry_merge(spark, uploads.where("row_order <= 5"), output.root, batches=2)
     registry = run_registry_merge(spark, uploads.where("row_order > 3"), output.root, batches=2)
     assert rows_of(registry, "household_id members uploads") == [("H0", 8, 2), ("H1", 5, 2), ("H2", 6, 2), ("H3", 7, 2)]
+
+
+def test_a_merge_shuffles_only_the_households_that_have_several_rows(spark, output, shuffles):
+    rows = [(f"H{number % 890}", number, NOON + timedelta(hours=number)) for number in range(900)]
+    uploads = table(spark, "registrations", "household_id members synced_at", *rows)
+    registry = run_registry_merge(spark, uploads, output.root)
+    assert sum(moved for columns, moved in shuffles(registry) if "household_id" in columns) < 50
+    expected = {household: (household, members, 1 + members // 890) for household, members, _ in rows}
+    assert rows_of(registry, "household_id members uploads") == sorted(expected.values())
