@@ -69,7 +69,8 @@ def _close_in_bucket(shorter: DataFrame, longer: DataFrame, max_edits: int) -> D
 def within_edits(texts: DataFrame, max_edits: int) -> DataFrame:
     """Pairs of different texts of one block at most `max_edits` apart, from distinct `block`, `text` rows.
 
-    Returns `block`, `text_a`, `text_b` and `distance`. The shorter text is cut into one segment more
+    Returns `block`, `text_a`, `text_b` and `distance`. A block of usual size is one bucket, so its texts
+    are not copied for each signature. In a crowded block the shorter text is cut into one segment more
     than there may be edits, so one segment survives and can have moved only a little (Pass-Join; Li,
     Deng, Wang and Feng, 2011). Where many texts share a segment, such as a common first name, their
     rests must be as close as they are, so that bucket is split in the same way instead of compared.
@@ -90,13 +91,13 @@ def within_edits(texts: DataFrame, max_edits: int) -> DataFrame:
 
     found = []
     while True:
-        shorter, longer = _by_segment(shorter, unmoved, segments), _by_segment(longer, moved, segments)
         divisible = shorter.where(F.length("rest") >= segments)
         crowded = materialize(divisible.groupBy("bucket").count().where(F.col("count") > BUCKET_TEXTS))
         if crowded.isEmpty():
             return reduce(DataFrame.union, found, _close_in_bucket(shorter, longer, max_edits)).distinct()
-        found.append(_close_in_bucket(shorter.join(crowded, "bucket", "anti"), longer, max_edits))
+        found.append(_close_in_bucket(*(side.join(crowded, "bucket", "anti") for side in (shorter, longer)), max_edits))
         shorter, longer = (materialize(side.join(crowded, "bucket", "semi")) for side in (shorter, longer))
+        shorter, longer = _by_segment(shorter, unmoved, segments), _by_segment(longer, moved, segments)
 
 
 def _prefix(shared: Fraction, spare: int) -> Column:

@@ -10,6 +10,7 @@ from catchwork.functions.nets import bale_columns
 from catchwork.functions.numbers import total
 from catchwork.functions.text import fold, is_blank
 from catchwork.operators.graphs import connected_groups
+from catchwork.operators.key_filter import KeyFilter
 from catchwork.operators.keyed import join_in_blocks, keep_last, lookup
 from catchwork.operators.near_duplicates import within_edits
 from catchwork.plans.distribution.facility import with_need
@@ -44,8 +45,7 @@ def similar_heads(registrations: DataFrame, max_edits: int = 2) -> DataFrame:
     households = materialize(
         latest.where(F.isnotnull("org_unit_name") & ~is_blank("village") & ~is_blank("head_name"))
         .select("household_id", "head_id", place.alias("place"), fold("head_name").alias("text"))
-        .withColumn("block", F.xxhash64("place"))
-    )
+    ).withColumn("block", F.xxhash64("place"))
 
     # Each spelling is compared once, however many households use it.
     spellings = materialize(households.groupBy("block", "text").count())
@@ -56,9 +56,12 @@ def similar_heads(registrations: DataFrame, max_edits: int = 2) -> DataFrame:
         close = close.join(repeated.toDF("block", f"text_{name}", size), ["block", f"text_{name}"], "left")
     close = materialize(close.fillna(1, ["left_rows", "right_rows"]))
 
+    # Most households are in no pair, and stay out of the joins.
+    paired = KeyFilter(close.select("block", F.explode(F.array("text_a", "text_b")).alias("text"))).passing(households)
+
     def side(name: str) -> DataFrame:
         household = F.struct("household_id", "head_id", "place")
-        spelt = households.select("block", F.col("text").alias(f"text_{name}"), household.alias(name))
+        spelt = paired.select("block", F.col("text").alias(f"text_{name}"), household.alias(name))
         return close.join(spelt, ["block", f"text_{name}"])
 
     a, b = F.col("a.household_id"), F.col("b.household_id")
